@@ -1,0 +1,72 @@
+"""Run a Python helper over rows that are megabytes each, within bounded memory."""
+
+from collections.abc import Callable, Iterable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+MAX_BATCH_BYTES = 16 * 2**20
+
+
+def extend_rows(
+    rows: DataFrame, compute: Callable[..., dict | None], reads: Sequence[str], adds: str, drop: Sequence[str] = ()
+) -> DataFrame:
+    """Add the columns `adds` that `compute` derives from the columns `reads`, and leave out `drop`.
+
+    `compute` gives a dict, in which absent columns are null, or None to leave the row out. List columns reach
+    it as NumPy arrays. A scalar UDF would have to hold the results for a whole input batch, which for ten
+    thousand file names are gigabytes; here results go back to Spark as soon as they fill a batch.
+    """
+    kept = [name for name in rows.columns if name not in drop]
+    added = StructType.fromDDL(adds)
+    added_fields = list(to_arrow_schema(added))
+
+    def assemble(batch, results):
+        places = pa.array(list(results), pa.int32())
+        columns = {name: batch[name].take(places) for name in kept}
+        for field in added_fields:
+            columns[field.name] = _to_arrow([result.get(field.name) for result in results.values()], field.type)
+        return pa.record_batch(columns)
+
+    def extend(batches):
+        for batch in batches:
+            results, n_bytes = {}, 0
+            for place, values in enumerate(zip(*(_cells(batch[name]) for name in reads))):
+                if (result := compute(*values)) is not None:
+                    results[place] = result
+                    n_bytes += sum(map(_weight, result.values()))
+                if n_bytes >= MAX_BATCH_BYTES:
+                    yield assemble(batch, results)
+                    results, n_bytes = {}, 0
+            if results:
+                yield assemble(batch, results)
+
+    return rows.mapInArrow(extend, StructType([rows.schema[name] for name in kept] + added.fields))
+
+
+def to_numpy(cell: pa.ListScalar) -> np.ndarray | None:
+    """A list as a vector, or a list of equally long lists as a matrix, without copying."""
+    if not cell.is_valid:
+        return None
+    if pa.types.is_list(cell.values.type):
+        return cell.values.flatten().to_numpy().reshape(len(cell), -1)
+    return cell.values.to_numpy()
+
+
+def _cells(column: pa.Array) -> Iterable:
+    return map(to_numpy, column) if pa.types.is_list(column.type) else column.to_pylist()
+
+
+def _to_arrow(values: list, arrow_type: pa.DataType) -> pa.Array:
+    if not (pa.types.is_list(arrow_type) and pa.types.is_list(arrow_type.value_type)):
+        return pa.array(values, arrow_type)
+    lines = np.concatenate(values)
+    inner = pa.ListArray.from_arrays(np.arange(len(lines) + 1, dtype=np.int32) * lines.shape[1], lines.ravel())
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, values)], dtype=np.int32), inner)
+
+
+def _weight(value) -> int:
+    return len(value) if isinstance(value, (bytes, str)) else getattr(value, "nbytes", 8)

@@ -1,0 +1,26 @@
+"""A Spark session set up for tables that hold audio."""
+
+from collections.abc import Mapping
+
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
+
+DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Audio grows 20 to 30 times when read, so scans take small splits and few rows at a time.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(app_name: str = "speechprep", conf: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with `DEFAULTS`, each of which `conf` may override."""
+    settings = SparkConf().setAll(list({**DEFAULTS, **(conf or {})}.items()))
+    return SparkSession.builder.appName(app_name).config(conf=settings).getOrCreate()

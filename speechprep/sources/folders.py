@@ -1,0 +1,193 @@
+"""Flat folders of whole files, read and written from tasks.
+
+Spark's `binaryFile` source leaves out empty files and names that start with `_` or `.`, and Spark has no
+sink that writes one named file per row. A cache folder needs all of these, so here file names are ordinary
+rows, and each task opens the files of its own rows. Bytes are thus read last and never shuffled.
+"""
+
+from __future__ import annotations
+
+import contextlib
+import hashlib
+import itertools
+import os
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs as pafs
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from speechprep.errors import InputError
+from speechprep.functions.batches import extend_rows
+
+FORBIDDEN_IN_NAMES = r"[/\x00]"
+MAX_NAME_BYTES = 255
+NAMES_PER_BATCH = 10_000
+
+
+def qualify(spark: SparkSession, path: str) -> tuple[str, str, str]:
+    """Scheme, authority and absolute path that Spark itself would take `path` to mean."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    uri = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toUri()
+    return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A folder on storage that every executor can reach."""
+
+    fs: pafs.FileSystem
+    root: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Folder:
+        scheme, authority, absolute = qualify(spark, path)
+        if scheme == "file":
+            return cls(pafs.LocalFileSystem(), absolute)
+        scheme = "s3" if scheme == "s3a" else scheme
+        return cls(*pafs.FileSystem.from_uri(f"{scheme}://{authority}{quote(absolute)}"))
+
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> Folder:
+        folder = cls.at(spark, path)
+        if not folder.exists():
+            raise InputError(f"folder {path} does not exist")
+        return folder
+
+    def exists(self) -> bool:
+        return self.fs.get_file_info(self.root).type == pafs.FileType.Directory
+
+    def create(self) -> Folder:
+        self.fs.create_dir(self.root)
+        return self
+
+    def names(self) -> Iterator[str]:
+        """Names of the files directly in the folder, in no particular order."""
+        if isinstance(self.fs, pafs.LocalFileSystem):
+            with os.scandir(self.root) as entries:
+                yield from (entry.name for entry in entries if entry.is_file())
+        else:
+            entries = self.fs.get_file_info(pafs.FileSelector(self.root))
+            yield from (entry.base_name for entry in entries if entry.is_file)
+
+    def size(self, name: str) -> int | None:
+        """The file's size, or None if there is no such file directly in the folder."""
+        if re.search(FORBIDDEN_IN_NAMES, name) or len(name.encode()) > MAX_NAME_BYTES:
+            return None
+        info = self.fs.get_file_info(f"{self.root}/{name}")
+        return info.size if info.is_file else None
+
+    def open(self, name: str) -> pa.NativeFile:
+        return self.fs.open_input_file(f"{self.root}/{name}")
+
+    def read(self, name: str) -> bytes:
+        with self.open(name) as source:
+            return source.read()
+
+    def draft_path(self, name: str) -> str:
+        """Where `name` is written before it is complete.
+
+        The path depends on the name alone, so the next try finishes a draft that a killed one left behind.
+        """
+        return f"{self.root}/.{hashlib.sha256(name.encode()).hexdigest()[:32]}.part"
+
+    def publish(self, name: str, content: bytes) -> None:
+        """Write a file that appears under its name whole or not at all."""
+        draft = self.draft_path(name)
+        is_own_draft = not self.fs.get_file_info(draft).is_file
+        try:
+            self._write(draft, content)
+            self.fs.move(draft, f"{self.root}/{name}")
+        except OSError:
+            if is_own_draft:
+                with contextlib.suppress(OSError):
+                    self.fs.delete_file(draft)
+            raise
+
+    def _write(self, path: str, content: bytes) -> None:
+        if isinstance(self.fs, pafs.LocalFileSystem):
+            # Opened without emptying it: a speculative twin of this task may be about to rename the same draft.
+            with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as target:
+                target.write(content)
+                target.truncate()
+        else:
+            with self.fs.open_output_stream(path, compression=None) as target:
+                target.write(content)
+
+
+def is_plain_name(name: Column) -> Column:
+    """Whether a file can have this name and still lie inside its folder."""
+    return ~name.rlike(FORBIDDEN_IN_NAMES) & (F.octet_length(name) <= MAX_NAME_BYTES)
+
+
+def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    """One `file_name` per file. A flat folder has a single cursor; its names are dealt out at once."""
+
+    def list_names(_):
+        names = folder.names()
+        while chunk := list(itertools.islice(names, NAMES_PER_BATCH)):
+            yield pa.record_batch({"file_name": pa.array(chunk, pa.string())})
+
+    listing = spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string")
+    return listing.repartition(spark.sparkContext.defaultParallelism, "file_name")
+
+
+def with_size(names: DataFrame, folder: Folder) -> DataFrame:
+    """Add `n_bytes` to each `file_name`, null if the folder lacks it, without listing the folder."""
+    return extend_rows(names, lambda name: {"n_bytes": folder.size(name)}, ["file_name"], "n_bytes bigint")
+
+
+def with_checksum(names: DataFrame, folder: Folder) -> DataFrame:
+    """Add `n_bytes` and `sha256` of each `file_name` as it lies in the folder, null if it does not."""
+
+    def measure(name):
+        if folder.size(name) is None:
+            return {}
+        content = folder.read(name)
+        return {"n_bytes": len(content), "sha256": hashlib.sha256(content).hexdigest()}
+
+    return extend_rows(names, measure, ["file_name"], "n_bytes bigint, sha256 string")
+
+
+def read_files(names: DataFrame, folder: Folder) -> DataFrame:
+    """Add `content` to each `file_name` that the folder has; it is null if access is denied."""
+
+    def read(name):
+        if folder.size(name) is None:
+            return None
+        try:
+            return {"content": folder.read(name)}
+        except PermissionError:
+            return {}
+
+    return extend_rows(names, read, ["file_name"], "content binary")
+
+
+def scan_folder(spark: SparkSession, folder: Folder, wanted: Column | None = None) -> DataFrame:
+    """`file_name` and `content` of the folder's files; only those whose name is `wanted` are opened."""
+    names = list_files(spark, folder)
+    return read_files(names if wanted is None else names.where(wanted), folder)
+
+
+def write_files(files: DataFrame, folder: Folder) -> DataFrame:
+    """Write each `content` under its `file_name`, and give `n_bytes` or an `error` in its place.
+
+    A file that is there already is left alone and counts as written, so a task can run again safely.
+    """
+
+    def write(name, content):
+        if content is None:
+            return {"error": "the source could not be read"}
+        try:
+            if folder.size(name) is None:
+                folder.publish(name, content)
+        except OSError as error:
+            if folder.size(name) is None:
+                return {"error": str(error)}
+        return {"n_bytes": folder.size(name)}
+
+    return extend_rows(files, write, ["file_name", "content"], "n_bytes bigint, error string", drop=["content"])

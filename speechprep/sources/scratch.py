@@ -1,0 +1,43 @@
+"""Working space in the shared folder named by `spark.checkpoint.dir`."""
+
+import atexit
+import contextlib
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from speechprep.errors import InputError
+from speechprep.sources.folders import Folder
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a single-machine session may do without the setting."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is None:
+        if not context.master.startswith("local"):
+            raise InputError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="speechprep-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, onto storage that outlives any executor."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def scratch_dir(spark: SparkSession, label: str) -> str:
+    """Make a new shared folder that lasts until this process ends."""
+    path = f"{shared_root(spark)}/speechprep-{label}-{uuid.uuid4().hex}"
+    made = Folder.at(spark, path).create()
+
+    @atexit.register
+    def remove_made_folder():
+        with contextlib.suppress(OSError):
+            made.fs.delete_dir(made.root)
+
+    return path
