@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from speechprep.sources.scratch import checkpoint
+
 # A key that is not among the thousand most frequent has under a thousandth of the rows, and joins unsalted.
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
@@ -19,8 +21,12 @@ PAYLOADS_PER_SALT = 200
 
 
 def deal_out(rows: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of rows that are small but stand for much work, such as file names."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+    """Give every core a share of rows that are small but stand for much work, such as file names.
+
+    The key is hashed first: Spark would skip a shuffle by columns that the rows were just grouped by, and
+    then merge those partitions for being small.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*key))
 
 
 def salted_join(
@@ -47,7 +53,7 @@ def attach_payload(
 
     Compressed payloads look small enough to broadcast when they are not; the hint builds on `rows` instead.
     """
-    salted, copies = _salt(rows, payloads, on, spread_by, rows_per_salt)
+    salted, copies = _salt(checkpoint(rows), payloads, on, spread_by, rows_per_salt)
     key = [*on, "_salt"]
     return salted.hint("shuffle_hash").join(copies.join(salted, key, "left_semi"), key, "left").drop("_salt")
 

@@ -20,8 +20,9 @@ log = logging.getLogger(__name__)
 TITLES = {BASELINE: "Baseline", TUNED: "Fine-tuned"}
 
 
-def read_benchmark(spark: SparkSession, path: str) -> DataFrame:
-    return read_checked(spark, path, ["utterance_id", "lang", "split", "raw_transcription"], "the benchmark")
+def read_benchmark(spark: SparkSession, path: str, with_audio: bool = False) -> DataFrame:
+    required = ["utterance_id", "lang", "split", "raw_transcription", *(["audio"] if with_audio else [])]
+    return read_checked(spark, path, required, "the benchmark")
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:

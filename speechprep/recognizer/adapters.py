@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from speechprep.errors import InputError
 from speechprep.functions.batches import extend_rows
 from speechprep.functions.draws import SEED
 from speechprep.functions.labels import LOSS_MASK
@@ -42,7 +43,7 @@ class Tuning:
 
     def __post_init__(self):
         if self.max_steps <= 0 or self.max_steps % self.save_every or self.save_every % self.eval_every:
-            raise ValueError("max_steps must be a positive multiple of save_every, and that one of eval_every")
+            raise InputError("max_steps must be a positive multiple of save_every, and that one of eval_every")
 
     def rate_at(self, step: int) -> float:
         """Rises evenly during the warm-up, and then falls evenly towards zero."""
@@ -123,9 +124,11 @@ def _take_steps(samples, model, adapter, done, tuning, random) -> tuple[np.ndarr
         thinned = inputs * (random.random(inputs.shape, np.float32) >= tuning.dropout) * (adapter.scale / (1 - tuning.dropout))
         hidden = thinned @ down
         scores = inputs @ model.weights + hidden @ up.T + bias
-        chances = np.exp(scores - scores.max(axis=1, keepdims=True))
-        chances /= chances.sum(axis=1, keepdims=True)
-        losses.append(-np.log(chances[targets] + 1e-12).mean())
+        scores -= scores.max(axis=1, keepdims=True)
+        chances = np.exp(scores)
+        norms = chances.sum(axis=1, keepdims=True)
+        losses.append(np.log(norms).mean() - scores[targets].mean())
+        chances /= norms
         chances[targets] -= 1
         gradient = np.vstack([thinned.T @ (chances @ up), chances.T @ hidden]) / len(inputs)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2

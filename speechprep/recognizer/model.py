@@ -20,8 +20,8 @@ SILENCE = " "
 FULL_LEVEL = 255
 N_INPUTS = N_MELS + 1
 
-# What a frame costs that the transcript does not explain, as after the first segment of a longer recording.
-UNEXPLAINED_PENALTY = 3.0
+# How far below its best score a frame counts when it does not sound like what the transcript says.
+UNRECOGNISED_PENALTY = 3.0
 
 
 def to_levels(features: np.ndarray) -> bytes:
@@ -88,20 +88,29 @@ class Recognizer:
         return "".join(reversed(heard)).strip(SILENCE)
 
     def align(self, levels: bytes, text: str) -> np.ndarray:
-        """Each frame's place in `alphabet` on the best path that spells `text`, or the loss mask if it has none."""
+        """Each frame's place in `alphabet` on the best path that spells `text`, or the loss mask if it has none.
+
+        A character either earns its own scores or goes unrecognised at a flat cost. One that the model gets
+        wrong thus keeps all its frames, which are the ones that there is most to learn from.
+        """
         scores = inputs_of(levels) @ self.weights
-        scores = np.column_stack([scores, scores.max(axis=1) - UNEXPLAINED_PENALTY])
-        # The added last column, place -1, stands for unknown characters and for whatever follows the text.
-        states = np.array([0, *np.repeat([self.alphabet.find(each) for each in text], 2), 0, -1], int)
-        places = np.full(len(scores), -1)
-        if len(states) <= len(scores):
-            totals = np.append(0, np.full(len(states), -np.inf))
-            advanced = np.empty((len(scores), len(states)), bool)
-            for now, frame in enumerate(scores):
-                advanced[now] = totals[:-1] > totals[1:]
-                totals[1:], totals[0] = np.maximum(totals[:-1], totals[1:]) + frame[states], -np.inf
-            state = len(states) - 1
-            for now in reversed(range(len(scores))):
-                places[now] = states[state]
-                state -= advanced[now, state]
-        return np.where(places < 0, LOSS_MASK, places)
+        # Place -1 is a character outside the alphabet, or the speech that may follow the text.
+        places = np.array([*map(self.alphabet.find, f"{SILENCE}{text}{SILENCE}"), -1])
+        entering = holding = np.full((2, len(places)), -np.inf)
+        since, starts = np.zeros(entering.shape, np.int32), []
+        before = np.append(0, holding[0, 1:])
+        for now, frame in enumerate(scores):
+            earned = np.full(entering.shape, frame.max() - UNRECOGNISED_PENALTY)
+            np.copyto(earned[0], frame[places], where=places >= 0)
+            since[entering > holding] = now - 1
+            holding, entering = np.maximum(entering, holding) + earned, before + earned
+            before = np.append(-np.inf, holding.max(axis=0)[:-1])
+            starts.append(np.where(holding[0] >= holding[1], since[0], since[1]))
+
+        targets, end = np.full(len(scores), LOSS_MASK), len(scores)
+        finals = holding.max(axis=0)[-3:]
+        if np.isfinite(finals.max()):
+            for index in reversed(range(len(places) - 2 + finals.argmax())):
+                start = starts[end - 1][index]
+                targets[start:end], end = places[index] if places[index] >= 0 else LOSS_MASK, start
+        return targets

@@ -18,11 +18,14 @@ from speechprep.recognizer.model import FULL_LEVEL, N_INPUTS, SILENCE, Recognize
 from speechprep.sources.scratch import checkpoint
 
 N_PASSES = 2
-SHRINKAGE = 0.05
+VARIANCE_FLOOR = 0.05**2
 
 # Frames overlap, so each is less than a whole piece of evidence.
 FRAME_WEIGHT = 0.3
 
+# Aligning takes memory for frames times characters; recordings of many minutes keep their first alignment.
+MAX_ALIGNMENT_CELLS = 2**26
+
 
 def waveform_levels(waveforms: DataFrame) -> DataFrame:
     """The model's input `levels` in place of 16 kHz `samples`, window after window up to their end."""
@@ -67,7 +70,8 @@ def _frame_sums(examples: DataFrame, alphabet: str, model: Recognizer | None) ->
         for example in (row for batch in batches for row in batch.to_pylist()):
             levels, text = example["levels"], example["text"]
             frames = frames_of(levels).astype(np.float64)
-            places = model.align(levels, text) if model else _spread_evenly(len(frames), text, alphabet)
+            can_align = model and len(frames) * len(text) <= MAX_ALIGNMENT_CELLS
+            places = model.align(levels, text) if can_align else _spread_evenly(len(frames), text, alphabet)
             frames, places = frames[places != LOSS_MASK], places[places != LOSS_MASK]
             np.add.at(sums, places, frames.astype(np.int64))
             sums[len(alphabet) :] += (frames.T @ frames).astype(np.int64)
@@ -85,12 +89,13 @@ def sum_cells(cells: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
 
 
 def _discriminant(alphabet: str, sums: np.ndarray) -> Recognizer:
-    """Gaussians with a mean per character and one shared, shrunk covariance, as linear scores."""
+    """Gaussians with a mean per character and one shared covariance, as linear scores."""
     by_character, products = sums[: len(alphabet)] / FULL_LEVEL, sums[len(alphabet) :] / FULL_LEVEL**2
     counts = by_character[:, N_MELS]
     means = by_character[:, :N_MELS].T / np.maximum(counts, 1)
     covariance = (products[:N_MELS, :N_MELS] - (means * counts) @ means.T) / max(counts.sum(), 1)
-    covariance += np.eye(N_MELS) * (SHRINKAGE * covariance.diagonal().mean() + 1 / FULL_LEVEL**2)
+    # Without a floor, very uniform audio would make the model too sure of itself ever to be adapted.
+    covariance += np.eye(N_MELS) * VARIANCE_FLOOR
     slopes = np.linalg.solve(covariance, means)
     weights = FRAME_WEIGHT * np.vstack([slopes, -0.5 * (means * slopes).sum(axis=0)])
     return Recognizer(alphabet, weights.astype(np.float32), np.log((counts + 1) / (counts + 1).sum()))

@@ -68,9 +68,11 @@ class FileStore:
 
     def _visit(self, requests: DataFrame, take, adds: str) -> DataFrame:
         def visit(url):
+            if url is None or not url.startswith(STORE_SCHEME):
+                return {}
             # URLs come from a hand-edited sheet and must not lead out of the mirror.
             steps = url.removeprefix(STORE_SCHEME).split("/")
-            if not url.startswith(STORE_SCHEME) or len(steps) < 2 or {"", ".", ".."} & set(steps):
+            if len(steps) < 2 or {"", ".", ".."} & set(steps):
                 return {}
             try:
                 with self.fs.open_input_file(self.prefix + "/".join(steps)) as source:

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from speechprep.session import build_session
+from tests.helpers import SMALL_VOCAB
+from tests.odd_corpus import odd_tables, write_corpus
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +32,13 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_corpus(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_corpus(tmp_path_factory.mktemp("empty"), {"vocab": SMALL_VOCAB})

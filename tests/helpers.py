@@ -2,7 +2,9 @@
 
 import math
 import struct
+from collections import Counter
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -14,6 +16,14 @@ from pyspark.sql.types import StructType
 
 from speechprep.sources.tables import SCHEMAS
 
+# The ids are sparse and the special tokens come last, so that nothing can lean on the usual layout.
+SMALL_VOCAB = [
+    {"token": token, "token_id": 100_000_000 * place + 7, "is_special": token.startswith("<")}
+    for place, token in enumerate(
+        ["a", "b", "c", " ", "\t", "aa", "ab", " a", " ab", "abc", "<eos>", "<bos>", "<unk>", "<pad>", "<hi>", "<transcribe>"]
+    )
+]
+
 
 def arrow_table(rows, schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
@@ -40,6 +50,28 @@ def by_key(result: DataFrame, key: str) -> dict:
     return keyed
 
 
+def evaluated(spark, expression, inputs, kind: str = "string") -> dict:
+    """What a column function makes of each input."""
+    values = frame(spark, [(each,) for each in inputs], f"input {kind}")
+    return {row["input"]: row["output"] for row in rows_of(values.withColumn("output", expression(values["input"])))}
+
+
+def files_frame(spark, contents: dict[str, bytes]) -> DataFrame:
+    return frame(spark, contents.items(), "file_name string, content binary")
+
+
+def fill(folder: Path, contents: dict[str, bytes]) -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def contents_of(folder: Path) -> dict[str, bytes]:
+    return {path.name: path.read_bytes() for path in folder.iterdir() if path.is_file()}
+
+
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -69,6 +101,15 @@ def assert_same_rows(result: DataFrame, expected: list[dict], tolerance: float =
                 assert got[name] == value, (name, got, wanted)
 
 
+def assert_fair_split(rows, percent: int, stratum: str | None = None) -> None:
+    """The validation set has its share taken upwards, and each stratum its own to within one row."""
+    sizes = Counter(row.get(stratum) for row in rows)
+    held_out = Counter(row.get(stratum) for row in rows if row["split"] == "validation")
+    assert {row["split"] for row in rows} == {"train", "validation"}
+    assert held_out.total() == -(-sizes.total() * percent // 100)
+    assert all(abs(held_out[key] * 100 - size * percent) < 100 for key, size in sizes.items())
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -6,6 +6,7 @@ import pkgutil
 import pytest
 
 from speechprep import queries
+from speechprep.errors import InputError
 from tests.helpers import assert_same_rows, run_sql
 
 
@@ -18,6 +19,23 @@ def stated_queries():
                     yield pytest.param(query, statements[name.upper()], id=name)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_agrees_with_sql(spark, data_dir, query, sql):
+for_each_query = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+
+
+@for_each_query
+def test_on_the_stored_corpus(spark, data_dir, query, sql):
     assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+
+
+@for_each_query
+def test_on_odd_rows(spark, odd_dir, query, sql):
+    assert_same_rows(query(spark, odd_dir), run_sql(sql, odd_dir))
+
+
+@for_each_query
+def test_on_empty_tables(spark, empty_dir, query, sql):
+    if query.__name__ in ("training_manifest", "download_and_assemble"):
+        with pytest.raises(InputError, match="no valid pair"):
+            query(spark, empty_dir)
+    else:
+        assert_same_rows(query(spark, empty_dir), run_sql(sql, empty_dir))
