@@ -17,8 +17,9 @@ from speechprep.operators.tokenizer import Tokenizer
 from speechprep.plans import assemble, audit, download, evaluate, prepare, recognize
 from speechprep.recognizer.adapters import Tuning
 from speechprep.recognizer.model import Recognizer
-from speechprep.session import build_session
-from speechprep.sources.folders import Folder
+from speechprep.runtime.folder import Folder
+from speechprep.runtime.session import build_session
+from speechprep.sources.caches import FolderCache
 from speechprep.sources.sheets import read_manifest
 from speechprep.sources.stores import FileStore
 from speechprep.sources.tables import read_checked, write_table
@@ -55,8 +56,8 @@ def _manifest(spark, args) -> DataFrame:
     return read_manifest(spark, args.manifest, multiline=not args.single_line)
 
 
-def _corpus(spark, args) -> tuple[DataFrame, Folder]:
-    return _manifest(spark, args), Folder.existing(spark, args.cache)
+def _corpus(spark, args) -> tuple[DataFrame, FolderCache]:
+    return _manifest(spark, args), FolderCache(Folder.existing(spark, args.cache))
 
 
 def _transfer(spark, args) -> tuple:
@@ -85,7 +86,8 @@ def _assemble(spark, args):
 
 def _audit(spark, args):
     """Check under which name each recording's audio is cached."""
-    write_table(audit.audit_cache(*_corpus(spark, args)), f"{args.output}/audit")
+    manifest, cache = _corpus(spark, args)
+    write_table(audit.audit_cache(manifest, cache.folder), f"{args.output}/audit")
 
 
 def _prepare(spark, args):

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from speechprep.functions.batches import to_numpy
+from speechprep.runtime.batches import to_numpy
 
 
 def change_speed(samples: Column, factor: Column) -> Column:

@@ -10,19 +10,19 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from speechprep.functions.batches import extend_rows
 from speechprep.functions.signal import SAMPLING_RATE, WINDOW_SECONDS, log_mel, resample, rms
-from speechprep.functions.wav import WavHeader, header_of, mono_samples, read_header
+from speechprep.functions.wav import WavHeader, header_of, mono_samples
 from speechprep.functions.waveforms import augmented
 from speechprep.operators.augment import PARAMETERS
 from speechprep.operators.cache import AUDIO, is_kind
-from speechprep.sources.folders import Folder
+from speechprep.runtime.batches import extend_rows
 
 FORMAT_COLUMNS = "status string, sampling_rate int, channels int, n_samples bigint"
 FEATURE_COLUMNS = "n_samples bigint, n_frames int, feature_rms double, features array<array<float>>"
 
 
-def _format(header: WavHeader | None) -> dict:
+def describe_format(header: WavHeader | None) -> dict:
+    """The values of `FORMAT_COLUMNS`."""
     if header is None:
         return {"status": "bad"}
     return {"status": "ok" if header.n_samples else "empty", **header._asdict()}
@@ -43,23 +43,11 @@ def _features(samples: np.ndarray) -> dict:
 
 def audio_formats(files: DataFrame) -> DataFrame:
     """The audio files with `FORMAT_COLUMNS` in place of their `content`; `status` is 'ok', 'empty' or 'bad'."""
-    wavs = files.where(is_kind(AUDIO))
-    return extend_rows(wavs, lambda content: _format(header_of(content)), ["content"], FORMAT_COLUMNS, ["content"])
 
+    def inspect(content):
+        return describe_format(header_of(content))
 
-def audio_formats_in(names: DataFrame, folder: Folder) -> DataFrame:
-    """`audio_formats` for those names that the folder has, reading only the files' headers."""
-
-    def inspect(name):
-        if folder.size(name) is None:
-            return None
-        try:
-            with folder.open(name) as source:
-                return _format(read_header(source))
-        except PermissionError:
-            return _format(None)
-
-    return extend_rows(names, inspect, ["file_name"], FORMAT_COLUMNS)
+    return extend_rows(files.where(is_kind(AUDIO)), inspect, ["content"], FORMAT_COLUMNS, ["content"])
 
 
 def undecodable(files: DataFrame) -> DataFrame:
@@ -73,9 +61,9 @@ def audio_levels(files: DataFrame) -> DataFrame:
     def measure(content):
         header = header_of(content)
         if header is None or not header.n_samples:
-            return _format(header)
+            return describe_format(header)
         samples = mono_samples(content, header)
-        return {**_format(header), "peak": np.abs(samples).max(), "rms": rms(samples)}
+        return {**describe_format(header), "peak": np.abs(samples).max(), "rms": rms(samples)}
 
     adds = f"{FORMAT_COLUMNS}, peak double, rms double"
     return extend_rows(files.where(is_kind(AUDIO)), measure, ["content"], adds, ["content"])
@@ -97,26 +85,25 @@ def resampled(files: DataFrame) -> DataFrame:
 
 def file_features(files: DataFrame) -> DataFrame:
     """The audio files that hold sound, with `source_rate` and `FEATURE_COLUMNS` in place of their `content`."""
-    return _with_file_features(files.where(is_kind(AUDIO)), "content", lambda content: content)
+    return sample_features(files.where(is_kind(AUDIO)))
 
 
-def sample_features(samples: DataFrame, cache: Folder) -> DataFrame:
-    """`file_features` of each sample's `audio_file`, after the augmentation that its columns ask for."""
-    return _with_file_features(samples, "audio_file", cache.read)
+def sample_features(samples: DataFrame, source: str = "content", load: Callable[..., bytes] | None = None) -> DataFrame:
+    """Features of the WAV bytes in the column `source`, or of those that `load` finds by it, in its place.
 
-
-def _with_file_features(rows: DataFrame, source: str, load: Callable[..., bytes]) -> DataFrame:
-    parameters = [name for name in PARAMETERS if name in rows.columns]
+    Samples that carry `PARAMETERS` are augmented by them first; `n_source` is their length before that.
+    """
+    parameters = [name for name in PARAMETERS if name in samples.columns]
 
     def compute(file, *values):
-        if (sound := _at_16k(load(file))) is None:
+        if (sound := _at_16k(load(file) if load else file)) is None:
             return None
-        source_rate, samples = sound
-        changed = augmented(samples, **dict(zip(parameters, values)))
-        return {"source_rate": source_rate, "n_source": len(samples), **_features(changed)}
+        source_rate, waveform = sound
+        changed = augmented(waveform, **dict(zip(parameters, values)))
+        return {"source_rate": source_rate, "n_source": len(waveform), **_features(changed)}
 
     adds = f"source_rate int, n_source bigint, {FEATURE_COLUMNS}"
-    return extend_rows(rows, compute, [source, *parameters], adds, [source])
+    return extend_rows(samples, compute, [source, *parameters], adds, [source])
 
 
 def has_sound() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechprep.operators.skew import deal_out, salted_join
-from speechprep.sources.folders import is_plain_name
+from speechprep.runtime.folder import is_plain_name
 
 AUDIO, TRANSCRIPT = "audio", "transcript"
 
@@ -35,15 +35,15 @@ def claimed_names(manifest: DataFrame, kind: str) -> DataFrame:
     return deal_out(claimed.distinct(), "file_name")
 
 
-def readings(files: DataFrame, kinds: tuple[str, ...] = (AUDIO, TRANSCRIPT)) -> DataFrame:
+def readings(files: DataFrame) -> DataFrame:
     """Each file once per `recording_id`, `kind` and `rank` of spelling that its name can stand for.
 
     `7_audio.wav` is both the variant name of recording `7` and the standard name of recording `7_audio`.
     """
     spellings = [
         F.struct(F.lit(kind).alias("kind"), F.lit(rank).alias("rank"), F.lit(suffix).alias("suffix"))
-        for kind in kinds
-        for rank, suffix in enumerate(SUFFIXES[kind])
+        for kind, suffixes in SUFFIXES.items()
+        for rank, suffix in enumerate(suffixes)
     ]
     return (
         files.select("*", F.inline(F.array(*spellings)))
@@ -53,24 +53,18 @@ def readings(files: DataFrame, kinds: tuple[str, ...] = (AUDIO, TRANSCRIPT)) ->
     )
 
 
-def match_files(manifest: DataFrame, audio: DataFrame, transcripts: DataFrame | None = None) -> DataFrame:
+def match_files(manifest: DataFrame, files: DataFrame) -> DataFrame:
     """Add to every manifest row the structs `audio` and `transcript`: its preferred files' rows, or null."""
-
-    def candidates(files, kind):
-        return readings(files, (kind,)).select("recording_id", F.struct("rank", *files.columns).alias(kind))
-
-    found = candidates(audio, AUDIO)
-    if transcripts is not None:
-        found = found.unionByName(candidates(transcripts, TRANSCRIPT), allowMissingColumns=True)
-    chosen = found.groupBy("recording_id").agg(*(F.min(kind).alias(kind) for kind in found.columns[1:]))
+    file = F.struct("rank", *files.columns)
+    preferred = (F.min(F.when(F.col("kind") == kind, file)).alias(kind) for kind in SUFFIXES)
+    chosen = readings(files).groupBy("recording_id").agg(*preferred)
     return salted_join(manifest, chosen, ["recording_id"], ["row_no"], "left")
 
 
 def locate_pairs(manifest: DataFrame, files: DataFrame) -> DataFrame:
     """The manifest rows that have both an `audio_file` and a `transcript_file`, whatever these hold."""
-    names = files.select("file_name")
     return (
-        match_files(manifest, names, names)
+        match_files(manifest, files.select("file_name"))
         .select(
             "row_no",
             "recording_id",
@@ -84,7 +78,7 @@ def locate_pairs(manifest: DataFrame, files: DataFrame) -> DataFrame:
 def audit(manifest: DataFrame, files: DataFrame) -> DataFrame:
     """For every manifest row, whether its audio is a 'match', a 'variant' or 'missing'."""
     rank = F.col("audio.rank")
-    return match_files(manifest, files.select("file_name")).select(
+    return match_files(manifest, files.where(is_kind(AUDIO)).select("file_name")).select(
         "row_no",
         "recording_id",
         standard_name(F.col("recording_id"), F.lit(AUDIO)).alias("expected_name"),

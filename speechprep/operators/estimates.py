@@ -1,4 +1,4 @@
-"""Quantiles, bootstrap intervals and curve fits, all as aggregations that Spark combines task by task."""
+"""Quantiles and bootstrap intervals, as aggregations that Spark combines task by task."""
 
 import math
 from collections.abc import Sequence
@@ -7,17 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speechprep.functions.draws import SEED, random_bits, uniform
-from speechprep.functions.numbers import percent, ratio
-from speechprep.sources.scratch import checkpoint
+from speechprep.functions.numbers import percent
 
 QUANTILE_ACCURACY = 10_000
 MAX_WEIGHT = 12
 
-# Each search narrows the range of the time constant 24-fold; four of them fix it to a few millionths.
-TAU_GRID = 49
-TAU_SEARCHES = 4
-MAX_EXPONENT = 600
-
 
 def quantiles(values: DataFrame, by: str, percentiles: Sequence[int]) -> DataFrame:
     """Per group and percentile `pct`, an `estimate` of `value` that is off by at most 0.01% in rank."""
@@ -78,49 +72,3 @@ def _poisson(share: Column) -> Column:
         below += math.exp(-1) / math.factorial(k)
         count = count.when(share < below, k)
     return count.otherwise(MAX_WEIGHT)
-
-
-def fit_decay(evaluations: DataFrame, tau_range: tuple[float, float] = (50, 5000), min_points: int = 6) -> DataFrame:
-    """Fit `wer = plateau + amplitude * exp(-step / tau)` to each run by least squares.
-
-    For a given `tau` the fit is a linear regression, which is an aggregate. So all runs try a grid of values
-    at once, and then a finer grid around their own best one.
-    """
-    lowest, highest = tau_range
-    points = checkpoint(evaluations.where(F.col("step") > 0))
-    # A run that starts late gets a floor on `tau`, or its amplitude at step 0 would not fit into a double.
-    floor = F.least(F.greatest(F.lit(lowest), F.col("first_step") / MAX_EXPONENT), F.lit(highest))
-    fits = (
-        points.groupBy("run_id")
-        .agg(F.count("*").cast("int").alias("n_points"), F.min("step").alias("first_step"))
-        .where(F.col("n_points") >= min_points)
-        .withColumn("tau", F.lit(math.sqrt(lowest * highest)))
-    )
-    spacing = math.log(highest / lowest) / (TAU_GRID - 1)
-    for _ in range(TAU_SEARCHES):
-        tau = F.least(F.greatest(F.col("tau") * F.exp(F.col("offset") * spacing), floor), F.lit(highest))
-        offsets = F.explode(F.sequence(F.lit(-(TAU_GRID // 2)), F.lit(TAU_GRID // 2)))
-        fits = _best_fit(points.join(fits, "run_id").withColumn("offset", offsets).withColumn("tau", tau))
-        spacing /= TAU_GRID // 2
-    amplitude = F.col("slope") * F.exp(F.col("first_step") / F.col("tau"))
-    return fits.select("run_id", "n_points", "plateau", amplitude.alias("amplitude"), "tau", "sse")
-
-
-def _best_fit(tries: DataFrame) -> DataFrame:
-    run = ["run_id", "n_points", "first_step"]
-    wer, decay = F.col("wer"), F.col("decay")
-    slope = F.coalesce(ratio(F.covar_pop(wer, decay), F.var_pop(decay)), F.lit(0.0))
-    fit = F.struct(
-        F.greatest((F.var_pop(wer) - slope * F.covar_pop(wer, decay)) * F.col("n_points"), F.lit(0.0)).alias("sse"),
-        "tau",
-        slope.alias("slope"),
-        (F.avg(wer) - slope * F.avg(decay)).alias("plateau"),
-    )
-    return (
-        tries.withColumn("decay", F.exp((F.col("first_step") - F.col("step")) / F.col("tau")))
-        .groupBy(*run, "offset", "tau")
-        .agg(fit.alias("fit"))
-        .groupBy(run)
-        .agg(F.min("fit").alias("fit"))
-        .select(*run, "fit.*")
-    )

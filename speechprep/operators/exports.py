@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speechprep.functions.cells import cells, decimal_number, null_if_missing, records, unquote
+from speechprep.functions.numbers import floor_div
 
 REQUIRED_COLUMNS = ("recording_id", "rec_url_gcp", "transcription_url_gcp", "duration")
 
+# A file is one value and is cut into records where it is read; its cells are parsed block by block, anywhere.
+RECORDS_PER_BLOCK = 2000
+
 CURRENT_SCHEMA = (
     "recording_id string, rec_url_gcp string, transcription_url_gcp string, duration double, "
     "origin struct<exported_at: timestamp, file_name: string, record_no: bigint>, in_manifest boolean"
@@ -27,6 +31,7 @@ def _records(exports: DataFrame) -> DataFrame:
         .withColumn("header", header)
         .withColumns({"places": places, "n_columns": F.array_size("header")})
         .select(*file_columns, "places", "n_columns", F.posexplode_outer("records").alias("record_no", "record"))
+        .repartition("file_name", floor_div(F.col("record_no"), RECORDS_PER_BLOCK))
         .withColumn("cells", cells(F.col("record")))
         .withColumns({name: F.get("cells", F.col("places")[i]) for i, name in enumerate(REQUIRED_COLUMNS)})
     )

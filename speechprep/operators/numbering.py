@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from speechprep.sources.scratch import checkpoint
+from speechprep.runtime.scratch import checkpoint
 
 # `monotonically_increasing_id` holds a row's place within its partition in the lowest 33 bits.
 PLACE_MASK = 2**33 - 1

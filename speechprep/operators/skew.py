@@ -10,23 +10,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechprep.sources.scratch import checkpoint
+from speechprep.runtime.scratch import checkpoint
+from speechprep.runtime.session import parallelism
 
 # A key that is not among the thousand most frequent has under a thousandth of the rows, and joins unsalted.
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
 
 ROWS_PER_SALT = 100_000
-PAYLOADS_PER_SALT = 200
+PAYLOADS_PER_SALT = 20
 
 
-def deal_out(rows: DataFrame, *key: str) -> DataFrame:
+def deal_out(rows: DataFrame, *key: str, n_tasks: int | None = None) -> DataFrame:
     """Give every core a share of rows that are small but stand for much work, such as file names.
 
     The key is hashed first: Spark would skip a shuffle by columns that the rows were just grouped by, and
     then merge those partitions for being small.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*key))
+    return rows.repartition(n_tasks or parallelism(rows.sparkSession), F.xxhash64(*key))
 
 
 def salted_join(
@@ -43,19 +44,17 @@ def salted_join(
 
 
 def attach_payload(
-    rows: DataFrame,
-    payloads: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    rows_per_salt: int = PAYLOADS_PER_SALT,
+    rows: DataFrame, payloads: DataFrame, on: Sequence[str], spread_by: Sequence[str], n_tasks: int | None = None
 ) -> DataFrame:
-    """A left join to large values, such as audio, which are neither broadcast nor sorted.
+    """A left join to large values, such as audio, of which only the wanted ones are shuffled.
 
-    Compressed payloads look small enough to broadcast when they are not; the hint builds on `rows` instead.
+    Compressed payloads look small when they are not. So the hint keeps Spark from broadcasting or sorting them,
+    and the explicit number of tasks from merging their partitions.
     """
-    salted, copies = _salt(checkpoint(rows), payloads, on, spread_by, rows_per_salt)
-    key = [*on, "_salt"]
-    return salted.hint("shuffle_hash").join(copies.join(salted, key, "left_semi"), key, "left").drop("_salt")
+    key, n_tasks = [*on, "_salt"], n_tasks or parallelism(rows.sparkSession)
+    salted, copies = _salt(checkpoint(rows), payloads, on, spread_by, PAYLOADS_PER_SALT)
+    wanted = copies.join(salted, key, "left_semi").repartition(n_tasks, *key)
+    return salted.repartition(n_tasks, *key).hint("shuffle_hash").join(wanted, key, "left").drop("_salt")
 
 
 def _salt(rows, lookup, on, spread_by, rows_per_salt) -> tuple[DataFrame, DataFrame]:

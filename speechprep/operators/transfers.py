@@ -118,10 +118,11 @@ def repair_gain(manifest: DataFrame, live_urls: DataFrame, web_prefix: str = WEB
             repair_url(F.col("raw_url"), web_prefix).alias("repaired"),
         )
         .count()
+        # Repeats are counted away by now; unparsable URLs would still share one join key if theirs stayed null.
+        .withColumn("raw", F.coalesce("raw", F.concat(F.lit("unparsable "), "repaired")))
     )
-    for form, other in (("raw", "repaired"), ("repaired", "raw")):
-        live = live_urls.select(F.col("url").alias(form), F.lit(True).alias(f"{form}_works"))
-        forms = salted_join(forms, live, [form], [other], "left")
+    for form in ("raw", "repaired"):
+        forms = forms.join(live_urls.select(F.col("url").alias(form), F.lit(True).alias(f"{form}_works")), form, "left")
     raw, repaired = F.col("raw_works").isNotNull(), F.col("repaired_works").isNotNull()
     classes = {
         "n_both": raw & repaired,

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from speechprep.errors import InputError
 from speechprep.functions.urls import WEB_PREFIX
-from speechprep.operators.audio import audio_formats_in
-from speechprep.operators.cache import AUDIO, TRANSCRIPT, claimed_names, match_files
+from speechprep.operators.cache import match_files
 from speechprep.operators.samples import loaded_samples, transcript_rejects
-from speechprep.operators.transcripts import extract_transcripts
 from speechprep.plans.download import download_corpus
-from speechprep.sources.folders import Folder, read_files
-from speechprep.sources.scratch import checkpoint
+from speechprep.runtime.folder import Folder
+from speechprep.runtime.scratch import checkpoint
+from speechprep.sources.caches import Cache, FolderCache
 from speechprep.sources.stores import ObjectStore
 from speechprep.sources.tables import report_skipped, require_columns, write_table
 
@@ -19,21 +18,12 @@ SAMPLE_COLUMNS = ("row_no", "recording_id", "duration")
 NO_PAIRS = "no valid pair of audio and transcript is left; an audit of the cache shows how its files are named"
 
 
-def sample_rows(manifest: DataFrame) -> DataFrame:
-    """The columns of the manifest that samples carry; only the speaker is optional."""
+def match_cache(manifest: DataFrame, cache: Cache, with_headers: bool = True) -> DataFrame:
+    """What samples need of each manifest row, with its inspected `audio` and `transcript`. A speaker is optional."""
     require_columns(manifest.columns, SAMPLE_COLUMNS, "the manifest")
     speaker = F.col("speaker_id") if "speaker_id" in manifest.columns else F.lit(None).cast("bigint")
-    return manifest.select(*SAMPLE_COLUMNS, speaker.alias("speaker_id"))
-
-
-def match_folder(manifest: DataFrame, cache: Folder) -> DataFrame:
-    """The manifest's rows with the header of their audio and the text of their transcript.
-
-    Tasks look up the names that the manifest claims, so the folder is never listed.
-    """
-    rows = sample_rows(manifest)
-    audio = audio_formats_in(claimed_names(rows, AUDIO), cache)
-    return match_files(rows, audio, extract_transcripts(read_files(claimed_names(rows, TRANSCRIPT), cache)))
+    rows = manifest.select(*SAMPLE_COLUMNS, speaker.alias("speaker_id"))
+    return match_files(rows, cache.inspect(rows, with_headers))
 
 
 def list_rejects(matched: DataFrame, report_dir: str) -> DataFrame:
@@ -41,9 +31,9 @@ def list_rejects(matched: DataFrame, report_dir: str) -> DataFrame:
     return report_skipped(transcript_rejects(matched), f"{report_dir}/rejected_transcripts", "rejected transcripts")
 
 
-def assemble_samples(matched: DataFrame, report_dir: str) -> DataFrame:
-    """The loaded samples of `match_files` rows. Rejected transcripts are listed, and no samples is an error."""
-    matched = checkpoint(matched)
+def assemble_samples(manifest: DataFrame, cache: Cache, report_dir: str) -> DataFrame:
+    """The loaded samples, whose audio is not examined. Rejected transcripts are listed; no samples is an error."""
+    matched = checkpoint(match_cache(manifest, cache, with_headers=False))
     list_rejects(matched, report_dir)
     samples = loaded_samples(matched)
     if samples.isEmpty():
@@ -52,10 +42,12 @@ def assemble_samples(matched: DataFrame, report_dir: str) -> DataFrame:
 
 
 def download_and_assemble(
-    manifest: DataFrame, store: ObjectStore, cache: Folder, output_dir: str, web_prefix: str = WEB_PREFIX
+    manifest: DataFrame, store: ObjectStore, folder: Folder, output_dir: str, web_prefix: str = WEB_PREFIX
 ) -> DataFrame:
     """Complete the cache, and write the table `samples`; `is_new` marks those that the download made possible."""
-    before = checkpoint(loaded_samples(match_folder(manifest, cache)).select("row_no", F.lit(False).alias("is_new")))
-    download_corpus(manifest, store, cache, output_dir, web_prefix)
-    after = assemble_samples(match_folder(manifest, cache), output_dir)
+    cache = FolderCache(folder)
+    known = loaded_samples(match_cache(manifest, cache, with_headers=False))
+    before = checkpoint(known.select("row_no", F.lit(False).alias("is_new")))
+    download_corpus(manifest, store, folder, output_dir, web_prefix)
+    after = assemble_samples(manifest, cache, output_dir)
     return write_table(after.join(before, "row_no", "left").fillna({"is_new": True}), f"{output_dir}/samples")

@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame
 
 from speechprep.operators.cache import audit, summarize_audit
-from speechprep.sources.folders import Folder, list_files
-from speechprep.sources.scratch import checkpoint
+from speechprep.runtime.folder import Folder
+from speechprep.runtime.scratch import checkpoint
+from speechprep.sources.files import list_files
 
 log = logging.getLogger(__name__)
 

@@ -11,8 +11,9 @@ from speechprep.functions.urls import WEB_PREFIX, object_url
 from speechprep.operators.cache import standard_name
 from speechprep.operators.skew import deal_out
 from speechprep.operators.transfers import distinct_requests, first_requests, parsed_urls, task_outcomes, transfer_tasks
-from speechprep.sources.folders import Folder, is_plain_name, with_size, write_files
-from speechprep.sources.scratch import scratch_dir
+from speechprep.runtime.folder import Folder, is_plain_name
+from speechprep.runtime.scratch import scratch_dir
+from speechprep.sources.files import with_size, write_files
 from speechprep.sources.stores import ObjectStore
 from speechprep.sources.tables import report_skipped, write_table
 from speechprep.sources.versioned import AppendTable

@@ -10,7 +10,7 @@ from speechprep.operators.benchmark import TEST_SET, Slice
 from speechprep.operators.checkpoints import choose_checkpoints
 from speechprep.operators.scoring import BASELINE, TUNED, rates_on_test_set
 from speechprep.operators.tokenizer import Tokenizer
-from speechprep.sources.scratch import checkpoint
+from speechprep.runtime.scratch import checkpoint
 from speechprep.sources.sheets import write_result_sheet
 from speechprep.sources.tables import read_checked, write_table
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechprep.operators import exports as sheet
-from speechprep.sources.folders import Folder, scan_folder
-from speechprep.sources.scratch import checkpoint
+from speechprep.runtime.folder import Folder
+from speechprep.runtime.scratch import checkpoint
+from speechprep.sources.files import scan_folder
 from speechprep.sources.tables import report_skipped
 from speechprep.sources.versioned import KeyedTable
 

@@ -19,9 +19,10 @@ from speechprep.operators.batching import assign_batches, collate
 from speechprep.operators.samples import MIN_SECONDS, loaded_samples, valid_samples
 from speechprep.operators.splits import TRAIN, VALIDATION, VALIDATION_SHARE, split
 from speechprep.operators.tokenizer import BOS, Tokenizer
-from speechprep.plans.assemble import NO_PAIRS, list_rejects, match_folder
-from speechprep.sources.folders import Folder
-from speechprep.sources.scratch import checkpoint
+from speechprep.plans.assemble import NO_PAIRS, list_rejects, match_cache
+from speechprep.runtime.scratch import checkpoint
+from speechprep.runtime.session import parallelism
+from speechprep.sources.caches import Cache
 from speechprep.sources.tables import SIGNAL_OPTIONS, report_skipped, write_table
 
 log = logging.getLogger(__name__)
@@ -46,13 +47,13 @@ DOCUMENTED = Recipe(HEAVY, normalize_text=True, validation_share=0.15, stratify_
 
 
 def prepare_training_set(
-    manifest: DataFrame, cache: Folder, tokenizer: Tokenizer, output_dir: str, recipe: Recipe = STANDARD
+    manifest: DataFrame, cache: Cache, tokenizer: Tokenizer, output_dir: str, recipe: Recipe = STANDARD
 ) -> DataFrame:
     """Write the tables `train` and `validation` in place of older ones, and return both as read back.
 
     What is skipped is listed in `rejected_transcripts` and `undecodable_audio`.
     """
-    matched = checkpoint(match_folder(manifest, cache))
+    matched = checkpoint(match_cache(manifest, cache))
     list_rejects(matched, output_dir)
     damaged = matched.where(F.col("audio.status") != "ok").select("row_no", "audio.file_name", "audio.status")
     report_skipped(damaged, f"{output_dir}/undecodable_audio", "rows with undecodable audio")
@@ -65,9 +66,10 @@ def prepare_training_set(
     log.info("%(loaded)d samples are loaded: %(train)d for training, %(validation)d for validation", sizes)
 
     def write(name):
-        n_tasks = max(manifest.sparkSession.sparkContext.defaultParallelism, sizes[name] // SAMPLES_PER_TASK)
-        side = samples.where(F.col("split") == name).repartition(n_tasks, "row_no")
-        return write_table(_featurize(side, cache, tokenizer, recipe), f"{output_dir}/{name}", **SIGNAL_OPTIONS)
+        labelled = _with_labels(samples.where(F.col("split") == name), tokenizer, recipe)
+        n_tasks = max(parallelism(manifest.sparkSession), sizes[name] // SAMPLES_PER_TASK)
+        table = cache.with_features(labelled, n_tasks).drop("selected", "noise_seed")
+        return write_table(table, f"{output_dir}/{name}", **SIGNAL_OPTIONS)
 
     return write(TRAIN).unionByName(write(VALIDATION))
 
@@ -81,11 +83,10 @@ def _plan_samples(matched: DataFrame, recipe: Recipe) -> DataFrame:
     return planned.withColumn("augmented", F.coalesce("speed_factor", "noise_amp", "gain").isNotNull())
 
 
-def _featurize(samples: DataFrame, cache: Folder, tokenizer: Tokenizer, recipe: Recipe) -> DataFrame:
+def _with_labels(samples: DataFrame, tokenizer: Tokenizer, recipe: Recipe) -> DataFrame:
     if recipe.normalize_text:
         samples = samples.withColumn("transcription", normalize(F.col("transcription")))
-    labelled = tokenizer.encode(samples, "transcription").drop("transcription", "selected")
-    return audio.sample_features(labelled, cache).drop("noise_seed")
+    return tokenizer.encode(samples, "transcription").drop("transcription")
 
 
 def prepare_benchmark_set(

@@ -19,7 +19,8 @@ from speechprep.plans.prepare import STANDARD, Recipe, prepare_benchmark_set, pr
 from speechprep.recognizer.adapters import Adapter, Tuning, fine_tune
 from speechprep.recognizer.model import Recognizer, load_arrays, save_arrays
 from speechprep.recognizer.training import feature_levels, train, transcribe, waveform_levels
-from speechprep.sources.folders import Folder
+from speechprep.runtime.folder import Folder
+from speechprep.sources.caches import Cache
 from speechprep.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -97,7 +98,7 @@ def transcribe_benchmark(
 def finetune_and_evaluate(
     model: Recognizer,
     manifest: DataFrame,
-    cache: Folder,
+    cache: Cache,
     tokenizer: Tokenizer,
     utterances: DataFrame,
     output_dir: str,

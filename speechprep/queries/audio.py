@@ -8,8 +8,8 @@ from speechprep.operators import audio
 from speechprep.operators.augment import Augmentation, augment, plan_augmentation
 from speechprep.operators.cache import AUDIO, is_kind
 from speechprep.plans.prepare import store_waveforms
-from speechprep.sources.folders import scan_folder
-from speechprep.sources.scratch import scratch_dir
+from speechprep.runtime.scratch import scratch_dir
+from speechprep.sources.files import scan_folder
 from speechprep.sources.snapshot import Snapshot
 
 

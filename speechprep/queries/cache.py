@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from speechprep.operators import cache
 from speechprep.plans.audit import audit_cache
-from speechprep.sources.scratch import scratch_dir
+from speechprep.runtime.scratch import scratch_dir
 from speechprep.sources.snapshot import Snapshot
 
 

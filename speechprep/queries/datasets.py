@@ -10,7 +10,8 @@ from speechprep.operators.tokenizer import BOS
 from speechprep.operators.validation import EVALUATION, SAMPLE, label_lengths, labelled
 from speechprep.plans import prepare
 from speechprep.queries.samples import valid_samples
-from speechprep.sources.scratch import scratch_dir
+from speechprep.runtime.scratch import scratch_dir
+from speechprep.sources.caches import FolderCache
 from speechprep.sources.snapshot import Snapshot
 from speechprep.sources.tables import write_table
 
@@ -58,14 +59,11 @@ def benchmark_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark.describe(benchmark.TEST_SET.of(stored))
 
 
-def _prepared(spark: SparkSession, data_dir: str, recipe: prepare.Recipe) -> DataFrame:
-    corpus, work = Snapshot(spark, data_dir), scratch_dir(spark, "prepare")
-    return prepare.prepare_training_set(*corpus.unpack(work), corpus.tokenizer(), work, recipe)
-
-
 def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write train and validation tables of augmented features and labels, and describe each sample."""
-    return _prepared(spark, data_dir, prepare.STANDARD).select(
+    corpus, work = Snapshot(spark, data_dir), scratch_dir(spark, "prepare")
+    manifest, folder = corpus.unpack(work)
+    return prepare.prepare_training_set(manifest, FolderCache(folder), corpus.tokenizer(), work).select(
         "row_no",
         "recording_id",
         "duration",
@@ -81,7 +79,9 @@ def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_documented_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same tables with normalised text, heavier augmentation and an 85/15 split stratified by speaker."""
-    return _prepared(spark, data_dir, prepare.DOCUMENTED).select(
+    corpus, work = Snapshot(spark, data_dir), scratch_dir(spark, "prepare")
+    inputs = corpus["manifest"], corpus.cache(), corpus.tokenizer()
+    return prepare.prepare_training_set(*inputs, work, prepare.DOCUMENTED).select(
         "row_no",
         "speaker_id",
         "labels",

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from speechprep.operators import transfers
 from speechprep.plans import assemble, download
-from speechprep.sources.folders import Folder, is_plain_name, with_checksum
-from speechprep.sources.scratch import scratch_dir
+from speechprep.runtime.folder import Folder, is_plain_name
+from speechprep.runtime.scratch import scratch_dir
+from speechprep.sources.files import with_checksum
 from speechprep.sources.snapshot import Snapshot
-from speechprep.sources.stores import TableStore
 
 
 def transfer_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def transfer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: how many files a download would leave ready, and how many bytes it would move."""
     corpus, tasks = Snapshot(spark, data_dir), transfer_tasks(spark, data_dir)
     requests = transfers.distinct_requests(tasks).where(is_plain_name(F.col("file_name")))
-    available = TableStore(corpus["bucket_objects"]).available(requests)
+    available = corpus.store().available(requests)
     return transfers.summarize_outcomes(transfers.task_outcomes(tasks, corpus.cache_listing(), available))
 
 
@@ -33,20 +33,19 @@ def download_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download all files of the manifest that the cache folder lacks, and give each task's outcome."""
     corpus, work = Snapshot(spark, data_dir), scratch_dir(spark, "download")
     manifest, cache = corpus.unpack(work)
-    return download.download_corpus(manifest, TableStore(corpus["bucket_objects"]), cache, work)
+    return download.download_corpus(manifest, corpus.store(), cache, work)
 
 
 def download_and_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the cache, then build the sample table and mark the samples that the download added."""
     corpus, work = Snapshot(spark, data_dir), scratch_dir(spark, "assemble")
     cache = corpus.unpack_files("cache_files", f"{work}/cache")
-    store = TableStore(corpus["bucket_objects"])
-    return assemble.download_and_assemble(corpus["manifest"], store, cache, work).drop("speaker_id")
+    return assemble.download_and_assemble(corpus["manifest"], corpus.store(), cache, work).drop("speaker_id")
 
 
 def object_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every URL as typed into a file of its own, and give the size and checksum of what arrived."""
     corpus, work = Snapshot(spark, data_dir), scratch_dir(spark, "fetch")
     target = Folder.at(spark, f"{work}/objects")
-    outcomes = download.fetch_objects(corpus["manifest"], TableStore(corpus["bucket_objects"]), target, work)
+    outcomes = download.fetch_objects(corpus["manifest"], corpus.store(), target, work)
     return with_checksum(outcomes.drop("raw_url"), target).drop("file_name")

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from speechprep.functions.urls import repair_url
 from speechprep.operators import exports, transfers
 from speechprep.plans.manifest import StoredManifest, scan_export_folder
-from speechprep.sources.scratch import scratch_dir
+from speechprep.runtime.scratch import scratch_dir
 from speechprep.sources.snapshot import Snapshot
-from speechprep.sources.stores import TableStore
 
 
 def manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +48,4 @@ def object_url_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_repair_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per bucket the URLs that the repair rescues, breaks or leaves dead."""
     corpus = Snapshot(spark, data_dir)
-    return transfers.repair_gain(corpus["manifest"], TableStore(corpus["bucket_objects"]).readable())
+    return transfers.repair_gain(corpus["manifest"], corpus.store().readable())

@@ -7,14 +7,14 @@ from speechprep.plans import recognize
 from speechprep.plans.prepare import prepare_training_set
 from speechprep.recognizer.adapters import Tuning
 from speechprep.recognizer.model import Recognizer
-from speechprep.sources.folders import Folder
-from speechprep.sources.scratch import scratch_dir
+from speechprep.runtime.folder import Folder
+from speechprep.runtime.scratch import scratch_dir
 from speechprep.sources.snapshot import Snapshot
 
 
 def _pretrain_and_tune(corpus: Snapshot, work: str) -> tuple[Recognizer, DataFrame]:
     model, tokenizer = recognize.pretrain(corpus["eval_utterances"], work), corpus.tokenizer()
-    prepared = prepare_training_set(*corpus.unpack(work), tokenizer, work)
+    prepared = prepare_training_set(corpus["manifest"], corpus.cache(), tokenizer, work)
     return model, recognize.tune_adapter(model, prepared, tokenizer, work, Tuning())
 
 
@@ -43,5 +43,5 @@ def finetune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole way: prepare samples, fine-tune, transcribe the benchmark with both models and compare them."""
     corpus, work = Snapshot(spark, data_dir), scratch_dir(spark, "tuning")
     utterances = corpus["eval_utterances"]
-    model = recognize.pretrain(utterances, work)
-    return recognize.finetune_and_evaluate(model, *corpus.unpack(work), corpus.tokenizer(), utterances, work)
+    model, tokenizer = recognize.pretrain(utterances, work), corpus.tokenizer()
+    return recognize.finetune_and_evaluate(model, corpus["manifest"], corpus.cache(), tokenizer, utterances, work)

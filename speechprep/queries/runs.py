@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from speechprep.functions.numbers import finite
 from speechprep.operators import estimates, validation
 from speechprep.operators.checkpoints import choose_checkpoints, logged_evaluations
+from speechprep.operators.curves import fit_decay
 from speechprep.operators.tokenizer import Tokenizer
 from speechprep.plans import evaluate
-from speechprep.sources.scratch import scratch_dir
+from speechprep.runtime.scratch import scratch_dir
 from speechprep.sources.snapshot import Snapshot
 
 
@@ -65,7 +66,7 @@ def wer_sampled_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wer_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a decay curve to each run's error rates, to tell whether and where training levels off."""
-    return estimates.fit_decay(logged_evaluations(Snapshot(spark, data_dir)["trainer_log"]))
+    return fit_decay(logged_evaluations(Snapshot(spark, data_dir)["trainer_log"]))
 
 
 def length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,20 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from speechprep.operators import samples, transcripts
-from speechprep.operators.audio import audio_formats
-from speechprep.operators.cache import TRANSCRIPT, is_kind, match_files
-from speechprep.plans.assemble import SAMPLE_COLUMNS, assemble_samples, list_rejects, sample_rows
-from speechprep.sources.folders import scan_folder
-from speechprep.sources.scratch import scratch_dir
+from speechprep.operators.cache import TRANSCRIPT, is_kind
+from speechprep.plans.assemble import SAMPLE_COLUMNS, assemble_samples, list_rejects, match_cache
+from speechprep.runtime.scratch import scratch_dir
+from speechprep.sources.files import scan_folder
 from speechprep.sources.snapshot import Snapshot
 from speechprep.sources.tables import read_checked
 
 
-def _matched(corpus: Snapshot, manifest: DataFrame | None = None, inspect_audio: bool = False) -> DataFrame:
-    files = corpus["cache_files"].select("file_name", "content")
-    audio = audio_formats(files) if inspect_audio else files.select("file_name")
-    rows = sample_rows(corpus["manifest"] if manifest is None else manifest)
-    return match_files(rows, audio, transcripts.extract_transcripts(files))
+def _matched(spark: SparkSession, data_dir: str, with_headers: bool = False) -> DataFrame:
+    corpus = Snapshot(spark, data_dir)
+    return match_cache(corpus["manifest"], corpus.cache(), with_headers)
 
 
 def transcript_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,36 +35,36 @@ def text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transcript_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that are lost to their transcript, with the reason, so that the files can be fixed."""
-    return list_rejects(_matched(Snapshot(spark, data_dir)), scratch_dir(spark, "rejects"))
+    return list_rejects(_matched(spark, data_dir), scratch_dir(spark, "rejects"))
 
 
 def training_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of audio file, text, duration and id; missing columns and no samples are errors."""
     corpus = Snapshot(spark, data_dir)
     manifest = read_checked(spark, corpus.path("manifest"), SAMPLE_COLUMNS, "the manifest")
-    return assemble_samples(_matched(corpus, manifest), scratch_dir(spark, "samples")).drop("speaker_id")
+    return assemble_samples(manifest, corpus.cache(), scratch_dir(spark, "samples")).drop("speaker_id")
 
 
 def valid_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the samples that have text and are not listed as shorter than one second."""
-    return samples.valid_samples(_matched(Snapshot(spark, data_dir))).drop("speaker_id")
+    return samples.valid_samples(_matched(spark, data_dir)).drop("speaker_id")
 
 
 def sample_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every manifest row: how many reach training, and how many are lost at each stage."""
-    return samples.funnel(_matched(Snapshot(spark, data_dir), inspect_audio=True))
+    return samples.funnel(_matched(spark, data_dir, with_headers=True))
 
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many samples are loaded, valid, and on each side of the split, without computing features."""
-    return samples.split_sizes(_matched(Snapshot(spark, data_dir), inspect_audio=True))
+    return samples.split_sizes(_matched(spark, data_dir, with_headers=True))
 
 
 def corpus_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the usable corpus per speaker in samples, recordings, hours and words."""
-    return samples.hours_by_speaker(_matched(Snapshot(spark, data_dir)))
+    return samples.hours_by_speaker(_matched(spark, data_dir))
 
 
 def duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare listed with real durations, to find the samples that the one-second filter judges wrongly."""
-    return samples.duration_audit(_matched(Snapshot(spark, data_dir), inspect_audio=True))
+    return samples.duration_audit(_matched(spark, data_dir, with_headers=True))

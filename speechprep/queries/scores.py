@@ -7,7 +7,7 @@ from speechprep.operators import reports, scoring
 from speechprep.operators.benchmark import TEST_SET
 from speechprep.operators.estimates import gain_intervals
 from speechprep.plans import evaluate
-from speechprep.sources.scratch import scratch_dir
+from speechprep.runtime.scratch import scratch_dir
 from speechprep.sources.snapshot import Snapshot
 
 

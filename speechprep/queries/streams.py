@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from speechprep.sources.folders import with_checksum
-from speechprep.sources.scratch import scratch_dir
+from speechprep.runtime.scratch import scratch_dir
+from speechprep.sources.files import with_checksum
 from speechprep.sources.snapshot import Snapshot
-from speechprep.sources.stores import TableStore
 from speechprep.streaming.backfill import backfill
 from speechprep.streaming.downloads import Downloader, WorkList
 from speechprep.streaming.landings import AudioFeatures, CacheProgress, PairsReady, TranscriptLabels
@@ -21,7 +20,7 @@ def stream_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the cache folder filled while manifest rows arrive, and give the files that were added."""
     corpus, work = Snapshot(spark, data_dir), scratch_dir(spark, "downloader")
     cache = corpus.unpack_files("cache_files", f"{work}/cache")
-    job = Downloader(spark, work, TableStore(corpus["bucket_objects"]), cache)
+    job = Downloader(spark, work, corpus.store(), cache)
     return with_checksum(backfill(job, corpus["manifest"], "row_no").drop("n_bytes"), cache)
 
 

@@ -9,7 +9,7 @@ from speechprep.operators.benchmark import transcribed
 from speechprep.operators.tokenizer import PAD, coverage
 from speechprep.operators.transcripts import usable_transcripts
 from speechprep.operators.word_vocab import build_vocab, encode_words
-from speechprep.sources.scratch import scratch_dir
+from speechprep.runtime.scratch import scratch_dir
 from speechprep.sources.snapshot import Snapshot
 from speechprep.sources.tables import write_table
 

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speechprep.errors import InputError
-from speechprep.functions.batches import extend_rows
 from speechprep.functions.draws import SEED
 from speechprep.functions.labels import LOSS_MASK
 from speechprep.operators.batching import BATCH_SIZE, BATCHES_PER_STEP, shuffle_epoch
 from speechprep.operators.checkpoints import EVAL_EVERY, SAVE_EVERY
 from speechprep.recognizer.model import N_INPUTS, Recognizer, frames_of, inputs_of
 from speechprep.recognizer.training import sum_cells
-from speechprep.sources.scratch import checkpoint
+from speechprep.runtime.batches import extend_rows
+from speechprep.runtime.scratch import checkpoint
 
 SAMPLES_PER_SHARD = 256
 

@@ -14,7 +14,7 @@ import numpy as np
 from speechprep.errors import InputError
 from speechprep.functions.labels import LOSS_MASK
 from speechprep.functions.signal import N_MELS
-from speechprep.sources.folders import Folder
+from speechprep.runtime.folder import Folder
 
 SILENCE = " "
 FULL_LEVEL = 255

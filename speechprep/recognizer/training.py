@@ -11,11 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechprep.functions.batches import extend_rows
 from speechprep.functions.labels import LOSS_MASK
 from speechprep.functions.signal import N_MELS, WINDOW_SAMPLES, log_mel
 from speechprep.recognizer.model import FULL_LEVEL, N_INPUTS, SILENCE, Recognizer, frames_of, to_levels
-from speechprep.sources.scratch import checkpoint
+from speechprep.runtime.batches import extend_rows
+from speechprep.runtime.scratch import checkpoint
 
 N_PASSES = 2
 VARIANCE_FLOOR = 0.05**2

@@ -1,15 +1,9 @@
-"""Flat folders of whole files, read and written from tasks.
-
-Spark's `binaryFile` source leaves out empty files and names that start with `_` or `.`, and Spark has no
-sink that writes one named file per row. A cache folder needs all of these, so here file names are ordinary
-rows, and each task opens the files of its own rows. Bytes are thus read last and never shuffled.
-"""
+"""Whole files in a flat folder, on any file system that both Spark and Arrow can reach."""
 
 from __future__ import annotations
 
 import contextlib
 import hashlib
-import itertools
 import os
 import re
 from collections.abc import Iterator
@@ -18,15 +12,13 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as pafs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from speechprep.errors import InputError
-from speechprep.functions.batches import extend_rows
 
 FORBIDDEN_IN_NAMES = r"[/\x00]"
 MAX_NAME_BYTES = 255
-NAMES_PER_BATCH = 10_000
 
 
 def qualify(spark: SparkSession, path: str) -> tuple[str, str, str]:
@@ -122,72 +114,3 @@ class Folder:
 def is_plain_name(name: Column) -> Column:
     """Whether a file can have this name and still lie inside its folder."""
     return ~name.rlike(FORBIDDEN_IN_NAMES) & (F.octet_length(name) <= MAX_NAME_BYTES)
-
-
-def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """One `file_name` per file. A flat folder has a single cursor; its names are dealt out at once."""
-
-    def list_names(_):
-        names = folder.names()
-        while chunk := list(itertools.islice(names, NAMES_PER_BATCH)):
-            yield pa.record_batch({"file_name": pa.array(chunk, pa.string())})
-
-    listing = spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string")
-    return listing.repartition(spark.sparkContext.defaultParallelism, "file_name")
-
-
-def with_size(names: DataFrame, folder: Folder) -> DataFrame:
-    """Add `n_bytes` to each `file_name`, null if the folder lacks it, without listing the folder."""
-    return extend_rows(names, lambda name: {"n_bytes": folder.size(name)}, ["file_name"], "n_bytes bigint")
-
-
-def with_checksum(names: DataFrame, folder: Folder) -> DataFrame:
-    """Add `n_bytes` and `sha256` of each `file_name` as it lies in the folder, null if it does not."""
-
-    def measure(name):
-        if folder.size(name) is None:
-            return {}
-        content = folder.read(name)
-        return {"n_bytes": len(content), "sha256": hashlib.sha256(content).hexdigest()}
-
-    return extend_rows(names, measure, ["file_name"], "n_bytes bigint, sha256 string")
-
-
-def read_files(names: DataFrame, folder: Folder) -> DataFrame:
-    """Add `content` to each `file_name` that the folder has; it is null if access is denied."""
-
-    def read(name):
-        if folder.size(name) is None:
-            return None
-        try:
-            return {"content": folder.read(name)}
-        except PermissionError:
-            return {}
-
-    return extend_rows(names, read, ["file_name"], "content binary")
-
-
-def scan_folder(spark: SparkSession, folder: Folder, wanted: Column | None = None) -> DataFrame:
-    """`file_name` and `content` of the folder's files; only those whose name is `wanted` are opened."""
-    names = list_files(spark, folder)
-    return read_files(names if wanted is None else names.where(wanted), folder)
-
-
-def write_files(files: DataFrame, folder: Folder) -> DataFrame:
-    """Write each `content` under its `file_name`, and give `n_bytes` or an `error` in its place.
-
-    A file that is there already is left alone and counts as written, so a task can run again safely.
-    """
-
-    def write(name, content):
-        if content is None:
-            return {"error": "the source could not be read"}
-        try:
-            if folder.size(name) is None:
-                folder.publish(name, content)
-        except OSError as error:
-            if folder.size(name) is None:
-                return {"error": str(error)}
-        return {"n_bytes": folder.size(name)}
-
-    return extend_rows(files, write, ["file_name", "content"], "n_bytes bigint, error string", drop=["content"])

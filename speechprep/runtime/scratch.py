@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from speechprep.errors import InputError
-from speechprep.sources.folders import Folder
+from speechprep.runtime.folder import Folder
+from speechprep.runtime.session import is_single_machine
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -16,7 +17,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise InputError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="speechprep-")
     if context.getCheckpointDir() is None:

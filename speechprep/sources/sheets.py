@@ -11,7 +11,7 @@ from speechprep.errors import InputError
 from speechprep.functions.cells import MISSING_SPELLINGS, decimal_number, null_if_missing
 from speechprep.operators.exports import REQUIRED_COLUMNS
 from speechprep.operators.numbering import number_rows
-from speechprep.sources.folders import Folder
+from speechprep.runtime.folder import Folder
 from speechprep.sources.tables import require_columns
 
 # Quotes are doubled, backslashes are plain, and spaces belong to the cell.

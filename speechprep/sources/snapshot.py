@@ -6,18 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechprep.operators.tokenizer import Tokenizer
-from speechprep.sources.folders import Folder, write_files
+from speechprep.runtime.folder import Folder
+from speechprep.runtime.session import AUDIO_DEFAULTS, set_defaults
+from speechprep.sources.caches import TableCache
+from speechprep.sources.files import write_files
 from speechprep.sources.sheets import read_manifest, write_manifest
+from speechprep.sources.stores import TableStore
 from speechprep.sources.tables import SCHEMAS
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables of `SCHEMAS`, each at `<folder>/<name>.parquet`."""
+    """The tables of `SCHEMAS`, each at `<folder>/<name>.parquet`.
+
+    Spark's own scan sizes do not suit audio, so a session that has none set gets `AUDIO_DEFAULTS`.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self):
+        set_defaults(self.spark, AUDIO_DEFAULTS)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
@@ -27,6 +37,12 @@ class Snapshot:
     def tokenizer(self) -> Tokenizer:
         return Tokenizer.load(self["vocab"])
 
+    def store(self) -> TableStore:
+        return TableStore(self["bucket_objects"])
+
+    def cache(self) -> TableCache:
+        return TableCache(self["cache_files"])
+
     def cache_listing(self) -> DataFrame:
         return self["cache_files"].select("file_name", F.length("content").cast("bigint").alias("n_bytes"))
 

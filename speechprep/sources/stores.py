@@ -10,10 +10,10 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechprep.functions.batches import extend_rows
 from speechprep.functions.urls import STORE_SCHEME, object_url
 from speechprep.operators.skew import attach_payload, deal_out, salted_join
-from speechprep.sources.folders import Folder
+from speechprep.runtime.batches import extend_rows
+from speechprep.runtime.folder import Folder
 
 
 class ObjectStore(Protocol):

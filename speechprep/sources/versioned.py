@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from speechprep.sources.folders import Folder
+from speechprep.runtime.folder import Folder
 
 PARTIAL, FULL = "partial", "full"
 

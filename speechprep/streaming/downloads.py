@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from speechprep.functions.urls import WEB_PREFIX
 from speechprep.operators.transfers import task_outcomes, transfer_tasks
 from speechprep.plans.download import REQUEST_SCHEMA, failed_urls, fetch_missing
-from speechprep.sources.folders import Folder
+from speechprep.runtime.folder import Folder
 from speechprep.sources.stores import ObjectStore
 from speechprep.sources.versioned import AppendTable
 from speechprep.streaming.job import StreamJob, first_arrivals

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from speechprep.runtime.session import parallelism, set_defaults
+
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,9 +52,7 @@ class StreamJob(ABC):
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so these need to hold only for that moment."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
+    unset = set_defaults(spark, {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(parallelism(spark))})
     try:
         yield
     finally:

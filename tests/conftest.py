@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from speechprep.session import build_session
+from speechprep.runtime.session import build_session
 from tests.helpers import SMALL_VOCAB
 from tests.odd_corpus import odd_tables, write_corpus
 

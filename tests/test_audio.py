@@ -6,12 +6,12 @@ import pytest
 
 from speechprep.functions.signal import log_mel, resample
 from speechprep.functions.wav import header_of, mono_samples
-from speechprep.operators import audio
 from speechprep.plans.prepare import store_waveforms
 from speechprep.queries import audio as queries
-from speechprep.sources.folders import Folder
+from speechprep.runtime.folder import Folder
+from speechprep.sources.caches import FolderCache, TableCache
 from tests import brute_force
-from tests.helpers import by_key, chunk, files_frame, fill, format_chunk, riff, rows_of, stored, tone, wav
+from tests.helpers import by_key, chunk, files_frame, fill, format_chunk, frame, riff, rows_of, stored, tone, wav
 
 HALVES = [-1.0, 0.0, 0.5]
 
@@ -66,9 +66,9 @@ def test_damaged_files_have_no_header(name):
 
 def test_headers_from_a_folder_equal_those_from_bytes(spark, tmp_path):
     contents = {f"{name}.wav": each[0] for name, each in SOUND.items()} | {f"{name}.wav": BAD[name] for name in BAD}
-    names = files_frame(spark, contents | {"absent.wav": b""}).select("file_name")
-    from_folder = audio.audio_formats_in(names, Folder.at(spark, fill(tmp_path, contents)))
-    assert by_key(from_folder, "file_name") == by_key(audio.audio_formats(files_frame(spark, contents)), "file_name")
+    manifest = frame(spark, enumerate([*SOUND, *BAD, "absent"]), "manifest")
+    folder, table = FolderCache(Folder.at(spark, fill(tmp_path, contents))), TableCache(files_frame(spark, contents))
+    assert by_key(folder.inspect(manifest), "file_name") == by_key(table.inspect(manifest), "file_name")
 
 
 def test_stored_files_decode(spark, data_dir, decoded):

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from speechprep.plans.assemble import download_and_assemble
 from speechprep.plans.download import download_corpus, fetch_objects
-from speechprep.sources.folders import Folder
+from speechprep.runtime.folder import Folder
 from speechprep.sources.stores import FileStore, TableStore
 from tests.helpers import contents_of, fill, frame
 

@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from speechprep.operators.estimates import fit_decay, gain_intervals
+from speechprep.operators.curves import fit_decay
+from speechprep.operators.estimates import gain_intervals
 from speechprep.queries import runs, scores
 from speechprep.queries.runs_sql import LATEST_ENTRIES, SCORED
 from speechprep.queries.scores_sql import PAIRS

@@ -12,19 +12,45 @@ from speechprep.plans.prepare import DOCUMENTED, STANDARD, prepare_benchmark_set
 from speechprep.queries import datasets as queries
 from speechprep.queries.common_sql import normalized
 from speechprep.queries.samples_sql import VALID_SAMPLES
-from speechprep.sources.folders import Folder
+from speechprep.runtime.folder import Folder
+from speechprep.sources.caches import FolderCache, TableCache
 from tests import brute_force
-from tests.helpers import SMALL_VOCAB, assert_fair_split, by_key, fill, frame, rows_of, run_sql, stored, tone, wav
+from tests.helpers import (
+    SMALL_VOCAB,
+    assert_fair_split,
+    by_key,
+    files_frame,
+    fill,
+    frame,
+    rows_of,
+    run_sql,
+    stored,
+    tone,
+    wav,
+)
+
+# Twelve sound recordings, and made-up damage: an error page, a cut-off transcript and a blank one.
+FILES = {
+    **{f"{n}.wav": wav(tone(100 * n, 0.1)) for n in range(1, 16)},
+    **{f"{n}_trans.json": b'[" AB  ab"]' for n in range(1, 16)},
+    "13.wav": b"<error/>",
+    "14_trans.json": b'["cut',
+    "15_trans.json": b'[" "]',
+}
 
 
 @pytest.fixture
-def corpus(spark, tmp_path):
-    """Twelve sound recordings, of which the first has twelve rows, and made-up damaged ones."""
-    files = {f"{n}.wav": wav(tone(100 * n, 0.1)) for n in range(1, 13)} | {f"{n}_trans.json": b'[" AB  ab"]' for n in range(1, 14)}
-    files |= {"13.wav": b"<error/>", "14.wav": files["1.wav"], "14_trans.json": b'["cut', "15.wav": files["1.wav"], "15_trans.json": b'[" "]'}
-    rows = [{"row_no": n, "recording_id": str(n if n <= 16 else 1), "speaker_id": n % 2} for n in range(1, 28)]
-    tokenizer = Tokenizer.load(frame(spark, SMALL_VOCAB, "vocab"))
-    return frame(spark, rows, "manifest"), Folder.at(spark, fill(tmp_path / "cache", files)), tokenizer
+def tokenizer(spark):
+    return Tokenizer.load(frame(spark, SMALL_VOCAB, "vocab"))
+
+
+@pytest.fixture(params=["folder", "table"])
+def corpus(spark, tokenizer, tmp_path, request):
+    """Manifest, cache and tokenizer; the first recording has twelve rows."""
+    rows = [(n, str(n if n <= 16 else 1), n % 2) for n in range(1, 28)]
+    if request.param == "table":
+        return frame(spark, rows, "manifest"), TableCache(files_frame(spark, FILES)), tokenizer
+    return frame(spark, rows, "manifest"), FolderCache(Folder.at(spark, fill(tmp_path / "cache", FILES))), tokenizer
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +70,7 @@ def test_tables_hold_features_and_skipped_rows_are_listed(spark, corpus, tmp_pat
     )
     assert (len(train), len(validation), list(rejected), list(undecodable)) == (21, 3, [14], [13])
     for row in validation.values():
-        samples = brute_force.decode_wav(corpus[1].read(f"{row['recording_id']}.wav"))[2]
+        samples = brute_force.decode_wav(FILES[f"{row['recording_id']}.wav"])[2]
         np.testing.assert_allclose(row["features"], brute_force.log_mel(samples), atol=1e-6)
     assert not any(row["augmented"] for row in train.values())
 
@@ -111,10 +137,10 @@ def test_benchmark_batches(spark, request, corpus_dir):
         assert list(row.values()) == [source["utterance_id"], place // 4, padded, len(frames), pytest.approx(brute_force.rms(frames))]
 
 
-def test_another_slice_and_its_unusable_utterances(spark, corpus, tmp_path):
+def test_another_slice_and_its_unusable_utterances(spark, tokenizer, tmp_path):
     sounds = [("a", ([0.5], 16_000)), (None, ([0.5], 16_000)), ("a", None), ("a", ([], 16_000)), ("a", ([0.5], None))]
     utterances = frame(spark, [(key, "mr_in", "train", None, *each) for key, each in enumerate(sounds)], "eval_utterances")
-    batches = prepare_benchmark_set(utterances, corpus[2], str(tmp_path), Slice("mr_in", "train"))
+    batches = prepare_benchmark_set(utterances, tokenizer, str(tmp_path), Slice("mr_in", "train"))
     assert list(by_key(batches, "utterance_id")) == [0]
     assert not {"audio", "samples", "raw_transcription"} & set(batches.columns)
     assert dict(spark.read.parquet(f"{tmp_path}/unusable").collect()) == {1: "no_text", 2: "no_audio", 3: "no_audio", 4: "wrong_rate"}

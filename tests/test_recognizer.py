@@ -11,7 +11,7 @@ from speechprep.queries import models as queries
 from speechprep.recognizer.adapters import Tuning, fine_tune
 from speechprep.recognizer.model import Recognizer, load_arrays, to_levels
 from speechprep.recognizer.training import train
-from speechprep.sources.folders import Folder
+from speechprep.runtime.folder import Folder
 from speechprep.sources.snapshot import Snapshot
 from tests import brute_force
 from tests.helpers import SMALL_VOCAB, by_key, frame, rows_of, run_sql, tone

@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from speechprep.functions import batches
 from speechprep.operators import skew
 from speechprep.operators.numbering import number_rows
+from speechprep.runtime import batches
 from tests.helpers import assert_same_rows, plan_of, rows_of
 
 
@@ -48,7 +48,7 @@ def test_salting_does_not_change_a_join(skewed, lookup, monkeypatch, how, max_ho
 
 
 def test_a_hot_payload_is_spread_and_never_broadcast(skewed, lookup):
-    attached = skew.attach_payload(skewed, lookup, ["key"], ["id"], rows_per_salt=20)
+    attached = skew.attach_payload(skewed, lookup, ["key"], ["id"])
     assert "ShuffledHashJoin" in plan_of(attached)
     assert_same_rows(attached, rows_of(skewed.join(lookup, "key", "left")))
     tasks = attached.select("key", "value", F.spark_partition_id().alias("task")).toPandas().query("key == 0").task

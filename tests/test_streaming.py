@@ -9,7 +9,6 @@ from speechprep.queries import streams, streams_sql
 from speechprep.queries.downloads_sql import DOWNLOAD_CORPUS
 from speechprep.queries.samples_sql import TRANSCRIPT_EXTRACT
 from speechprep.sources.snapshot import Snapshot
-from speechprep.sources.stores import TableStore
 from speechprep.sources.tables import SCHEMAS
 from speechprep.sources.versioned import AppendTable, KeyedTable
 from speechprep.streaming.backfill import backfill
@@ -56,7 +55,7 @@ def test_work_list_after_a_crash(spark, corpus, tmp_path):
 
 def test_downloads_after_a_crash(spark, corpus, tmp_path):
     cache = corpus.unpack_files("cache_files", f"{tmp_path}/cache")
-    job = Downloader(spark, str(tmp_path), TableStore(corpus["bucket_objects"]), cache)
+    job = Downloader(spark, str(tmp_path), corpus.store(), cache)
     result = deliver_with_a_crash(job, corpus, "manifest", "row_no < 0")
     assert_same_rows(result, run_sql(f"SELECT * EXCLUDE (sha256) FROM ({streams_sql.STREAM_DOWNLOAD})", corpus.folder))
     failed = f"SELECT row_no, file_name, url FROM ({DOWNLOAD_CORPUS}) WHERE status = 'failed'"
