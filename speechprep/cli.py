@@ -1,6 +1,7 @@
 """The command line: one command per batch job."""
 
 import argparse
+import contextlib
 import logging
 import sys
 from collections.abc import Sequence
@@ -171,8 +172,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parse(argv)
     logging.basicConfig(stream=sys.stdout, format="%(message)s")
     log.setLevel(logging.INFO)
+    active = SparkSession.getActiveSession()
     try:
-        args.run(SparkSession.getActiveSession() or build_session(f"speechprep {args.command}"), args)
+        with contextlib.nullcontext(active) if active else build_session(f"speechprep {args.command}") as spark:
+            args.run(spark, args)
     except InputError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

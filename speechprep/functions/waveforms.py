@@ -13,9 +13,16 @@ from speechprep.runtime.batches import to_numpy
 
 def change_speed(samples: Column, factor: Column) -> Column:
     """Play `factor` times as fast by picking the nearest sample, halves going to the even position."""
-    steps = F.sequence(F.lit(0), (F.array_size(samples) / factor).cast("int"))
-    picked = F.transform(steps, lambda step: F.get(samples, F.rint(step * factor).cast("int")))
-    return F.when(factor.isNull(), samples).otherwise(F.array_compact(picked))
+    n_source = F.array_size(samples)
+
+    def position(step):
+        return F.rint(step * factor).cast("int")
+
+    # The quotient names the last step inside the waveform, give or take one for halves and floating point.
+    near = ((n_source - 0.5) / factor).cast("int")
+    last = F.when(position(near + 1) < n_source, near + 1).when(position(near) < n_source, near).otherwise(near - 1)
+    picked = F.transform(F.sequence(F.lit(0), last), lambda step: F.get(samples, position(step)))
+    return F.when(factor.isNull(), samples).otherwise(picked)
 
 
 def change_volume(samples: Column, gain: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from speechprep.functions.draws import SEED, random_bits, uniform
 from speechprep.functions.numbers import percent
+from speechprep.operators.skew import deal_out
 
 QUANTILE_ACCURACY = 10_000
 MAX_WEIGHT = 12
@@ -31,25 +32,31 @@ def gain_intervals(compared: DataFrame, n_resamples: int = 1000, level: float =
     In this Poisson bootstrap every utterance draws for itself how often it occurs in each resample, so a
     resample is a weighted sum and never has to be put together.
     """
+    walked = F.col("start") + F.col("stride") * F.col("resample")
+    # Resample 0 takes every utterance once, and so gives the figure itself.
+    is_original = F.col("resample") == 0
     weight = F.col("weight")
     resamples = (
-        compared.withColumns(_strata_walk(n_resamples, seed))
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(n_resamples))))
-        .withColumn("weight", _poisson(F.pmod(F.col("start") + F.col("stride") * F.col("resample"), F.lit(1.0))))
+        deal_out(compared, "model", "utterance_id")
+        .withColumns(_strata_walk(n_resamples, seed))
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(n_resamples))))
+        .withColumn("share", walked - F.floor(walked))
+        .withColumn("weight", F.when(is_original, 1).otherwise(_poisson(F.col("share"))))
         .groupBy("model", "resample")
         .agg(
             F.count("*").alias("n_pairs"),
-            percent(F.sum("saved"), F.sum("ref_words")).alias("improvement"),
-            percent(F.sum(weight * F.col("saved")), F.sum(weight * F.col("ref_words"))).alias("resampled"),
+            percent(F.sum(weight * F.col("saved")), F.sum(weight * F.col("ref_words"))).alias("gain"),
         )
     )
+    ends = F.percentile(F.when(~is_original, F.col("gain")), [(1 - level) / 2, (1 + level) / 2])
     return (
-        resamples.where(F.col("improvement").isNotNull())
-        .groupBy("model", "n_pairs", "improvement")
+        resamples.groupBy("model", "n_pairs")
         .agg(
-            F.percentile("resampled", (1 - level) / 2).alias("ci_low"),
-            F.percentile("resampled", (1 + level) / 2).alias("ci_high"),
+            F.max(F.when(is_original, F.col("gain"))).alias("improvement"),
+            ends[0].alias("ci_low"),
+            ends[1].alias("ci_high"),
         )
+        .where(F.col("improvement").isNotNull())
     )
 
 

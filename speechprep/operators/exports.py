@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from speechprep.functions.cells import cells, decimal_number, null_if_missing, records, unquote
 from speechprep.functions.numbers import floor_div
+from speechprep.functions.structs import computed_once
 
 REQUIRED_COLUMNS = ("recording_id", "rec_url_gcp", "transcription_url_gcp", "duration")
 
@@ -25,25 +26,26 @@ def _records(exports: DataFrame) -> DataFrame:
     """One row per record, the header or an empty file being record 0, with the required columns' values."""
     file_columns = [name for name in exports.columns if name != "content"]
     header = F.transform(cells(F.coalesce(F.get("records", 0), F.lit(""))), unquote)
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in REQUIRED_COLUMNS))
-    cut = (
+    places = F.transform(F.lit(list(REQUIRED_COLUMNS)), lambda name: F.array_position("header", name).cast("int") - 1)
+    unparsed = (
         exports.select(*file_columns, records(F.col("content").cast("string")).alias("records"))
         .withColumn("header", header)
         .withColumns({"places": places, "n_columns": F.array_size("header")})
         .select(*file_columns, "places", "n_columns", F.posexplode_outer("records").alias("record_no", "record"))
         .repartition("file_name", floor_div(F.col("record_no"), RECORDS_PER_BLOCK))
-        .withColumn("cells", cells(F.col("record")))
-        .withColumns({name: F.get("cells", F.col("places")[i]) for i, name in enumerate(REQUIRED_COLUMNS)})
     )
-    values = {name: null_if_missing(unquote(F.col(name))) for name in REQUIRED_COLUMNS}
-    values["duration"] = decimal_number(values["duration"])
-    return cut.withColumns({**values, "record_no": F.coalesce("record_no", F.lit(0)).cast("bigint")}).select(
-        *file_columns,
-        "record_no",
-        *REQUIRED_COLUMNS,
-        "places",
+    parts = F.struct(
+        F.transform("places", lambda place: null_if_missing(unquote(F.get("cells", place)))).alias("values"),
         (F.array_size("cells") != F.col("n_columns")).alias("is_ragged"),
     )
+    return (
+        unparsed.withColumn("cells", cells(F.col("record")))
+        .select(*file_columns, "record_no", "places", computed_once(parts))
+        .withColumns({name: F.get("values", place) for place, name in enumerate(REQUIRED_COLUMNS)})
+        .withColumn("duration", decimal_number(F.col("duration")))
+        .withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("bigint"))
+        .drop("values")
+    )
 
 
 def _is_complete() -> Column:

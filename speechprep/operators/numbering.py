@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from speechprep.operators.skew import counted_join
 from speechprep.runtime.scratch import checkpoint
 
 # `monotonically_increasing_id` holds a row's place within its partition in the lowest 33 bits.
@@ -33,7 +34,8 @@ def _shift_in_table(ranges: DataFrame) -> DataFrame:
     # One number per partition is collected, whatever the number of rows.
     sizes = dict(ranges.groupBy("_range").count().collect())
     shifts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    return ranges.withColumn("_shift", F.get(F.lit(list(shifts)), F.col("_range")))
+    by_range = F.from_json(F.lit(str(list(shifts))), "array<bigint>")
+    return ranges.withColumn("_shift", F.get(by_range, F.col("_range")))
 
 
 def _shift_in_groups(ranges: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -45,4 +47,4 @@ def _shift_in_groups(ranges: DataFrame, within: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))
         .select(*piece, (so_far - F.col("size") - F.col("first_place")).alias("_shift"))
     )
-    return ranges.join(shifts, piece, "left")
+    return counted_join(ranges, shifts, piece, ["_place"])

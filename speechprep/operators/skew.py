@@ -19,6 +19,7 @@ MAX_SALTS = 4096
 
 ROWS_PER_SALT = 100_000
 PAYLOADS_PER_SALT = 20
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def deal_out(rows: DataFrame, *key: str, n_tasks: int | None = None) -> DataFrame:
@@ -43,6 +44,19 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def counted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join to an aggregate of a few numbers per key, which is broadcast if a count shows it to be small.
+
+    Spark would take the aggregate to be as large as its input, and shuffle `rows` before it learns better.
+    """
+    lookup = checkpoint(lookup)
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, spread_by, how)
+
+
 def attach_payload(
     rows: DataFrame, payloads: DataFrame, on: Sequence[str], spread_by: Sequence[str], n_tasks: int | None = None
 ) -> DataFrame:

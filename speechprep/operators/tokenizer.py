@@ -7,6 +7,7 @@ corpus, so they are normally broadcast; one that fails the size check is joined
 from __future__ import annotations
 
 import functools
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 
@@ -39,7 +40,7 @@ class Tokenizer(ABC):
         vocab = vocab.select("token", F.col("token_id").cast("int"), "is_special")
         head = vocab.limit(max_broadcast_tokens + 1).toArrow()
         if len(head) <= max_broadcast_tokens:
-            return BroadcastTokenizer(head, vocab.sparkSession.sparkContext)
+            return BroadcastTokenizer(head)
         return JoinedTokenizer(vocab)
 
     def id_of(self, special: str) -> int:
@@ -62,33 +63,35 @@ class Tokenizer(ABC):
 
 
 class BroadcastTokenizer(Tokenizer):
-    """Works within each task, without a shuffle."""
+    """Sends the vocabulary along with the tasks, and so needs no shuffle."""
 
-    def __init__(self, vocab: pa.Table, context):
-        super().__init__(vocab.filter(pc.field("is_special")))
-        self._plain = context.broadcast(vocab.filter(~pc.field("is_special")))
+    def __init__(self, vocab: pa.Table):
+        super().__init__(vocab.filter(vocab["is_special"]))
+        self._ranks = _ids_by_token(vocab.filter(pc.invert(vocab["is_special"])))
 
     def pieces(self, rows: DataFrame, text: str, into: str) -> DataFrame:
-        plain, unknown_id = self._plain, self.id_of(UNKNOWN)
+        ranks, unknown_id = self._ranks, self.id_of(UNKNOWN)
 
         @F.arrow_udf("array<int>")
         def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode = _encoder(_ids_by_token(plain.value), unknown_id)
+            encode = _encoder(ranks, unknown_id)
             for texts in batches:
                 yield pa.array(map(encode, texts.to_pylist()), pa.list_(pa.int32()))
 
         return rows.withColumn(into, piece_ids(text))
 
     def decode(self, rows: DataFrame, **ids_by_name: str) -> DataFrame:
-        plain = self._plain
+        # Spark searches a map from end to end, so the tokens lie in many tiny maps, found by the id's remainder.
+        buckets = [{} for _ in range(len(self._ranks) | 1)]
+        for token, token_id in self._ranks.items():
+            buckets[token_id % len(buckets)][token_id] = token
+        constant = F.from_json(F.lit(json.dumps(buckets, ensure_ascii=False)), "array<map<string, string>>")
+        table = constant.cast("array<map<int, string>>")
 
-        @F.arrow_udf("string")
-        def decoded(lists: pa.Array) -> pa.Array:
-            places = pc.index_in(lists.values, plain.value["token_id"])
-            tokens = plain.value["token"].combine_chunks().take(places).fill_null("")
-            return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens, mask=lists.is_null()), "")
+        def token_of(token_id):
+            return F.try_element_at(F.get(table, F.pmod(token_id, len(buckets))), token_id)
 
-        return rows.withColumns({name: decoded(ids) for name, ids in ids_by_name.items()})
+        return rows.withColumns({name: _joined(ids, F.transform(ids, token_of)) for name, ids in ids_by_name.items()})
 
 
 class JoinedTokenizer(Tokenizer):
@@ -116,7 +119,7 @@ class JoinedTokenizer(Tokenizer):
 
     def decode(self, rows: DataFrame, **ids_by_name: str) -> DataFrame:
         for name, ids in ids_by_name.items():
-            text = F.when(F.col(ids).isNotNull(), F.concat_ws("", "_tokens.token"))
+            text = _joined(ids, F.col("_tokens.token"))
             rows = self._with_tokens(rows, ids, F.col(ids), "token_id").withColumn(name, text).drop("_tokens")
         return rows
 
@@ -132,6 +135,10 @@ class JoinedTokenizer(Tokenizer):
         return salted_join(keyed, found, ["_digest"], rows.columns, "left").drop("_digest")
 
 
+def _joined(ids: str, tokens: Column) -> Column:
+    return F.when(F.col(ids).isNotNull(), F.concat_ws("", tokens))
+
+
 def _ids_by_token(vocab: pa.Table) -> dict[str, int]:
     return dict(zip(vocab["token"].to_pylist(), vocab["token_id"].to_pylist()))
 

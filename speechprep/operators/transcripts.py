@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from speechprep.functions.structs import computed_once
 from speechprep.functions.text import normalize, word_count
 from speechprep.functions.transcript_json import parse_transcript
 from speechprep.operators.cache import TRANSCRIPT, is_kind
 
 
 def _parsed(files: DataFrame) -> DataFrame:
-    # Unpacked by a generator, because a filter on a plain projection would have every file parsed twice.
-    parts = F.inline(F.array(parse_transcript(F.col("content"))))
-    return files.where(is_kind(TRANSCRIPT)).select("*", parts).drop("content")
+    return files.where(is_kind(TRANSCRIPT)).select("*", computed_once(parse_transcript(F.col("content")))).drop("content")
 
 
 def extract_transcripts(files: DataFrame) -> DataFrame:

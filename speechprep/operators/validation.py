@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from speechprep.functions.draws import SEED, chance
 from speechprep.functions.edits import word_errors
 from speechprep.functions.labels import GENERATION_LIMIT, without_mask
-from speechprep.functions.numbers import ratio
+from speechprep.functions.numbers import ratio, total
 from speechprep.functions.text import words
 from speechprep.operators.scoring import error_sums
-from speechprep.operators.skew import salted_join
+from speechprep.operators.skew import counted_join
 from speechprep.operators.tokenizer import EOS, PAD, Tokenizer
 
 EVALUATION = ["run_id", "step"]
@@ -56,7 +56,7 @@ def with_best_so_far(rates: DataFrame) -> DataFrame:
 def at_last_step(predictions: DataFrame) -> DataFrame:
     """The labelled rows of each run's last evaluation, picked before anything is decoded."""
     rows = labelled(predictions)
-    return salted_join(rows, rows.groupBy("run_id").agg(F.max("step").alias("step")), EVALUATION, ["row_no"])
+    return counted_join(rows, rows.groupBy("run_id").agg(F.max("step").alias("step")), EVALUATION, ["row_no"])
 
 
 def rates_by_speaker(scored: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -121,21 +121,27 @@ def limit_hits(predictions: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def word_variety(predictions: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Per run, the exact numbers of predicted and label words, and estimates of how many of them differ."""
-    texts = decode(predictions, tokenizer).select(*SAMPLE, F.col("hypothesis").alias("hyp"), F.col("reference").alias("ref"))
-    uses = texts.distinct().unpivot("run_id", ["hyp", "ref"], "side", "text")
-    word_of = {side: F.when(F.col("side") == side, F.col("word")) for side in ("hyp", "ref")}
-    return (
-        uses.select("run_id", "side", F.explode_outer(words(F.col("text"))).alias("word"))
+    """Per run, the exact numbers of predicted and label words, and estimates of how many of them differ.
+
+    Repeated rows cannot change a sketch, so only the counts are made distinct, and no word is shuffled.
+    """
+    texts = decode(predictions, tokenizer).fillna("")
+    hypothesis, reference = words(F.col("hypothesis")), words(F.col("reference"))
+    counts = (
+        texts.select(*SAMPLE, F.array_size(hypothesis).alias("hyp"), F.array_size(reference).alias("ref"))
+        .distinct()
+        .groupBy("run_id")
+        .agg(total("hyp").alias("hyp_words"), total("ref").alias("ref_words"))
+    )
+    estimates = (
+        texts.select("run_id", F.inline(F.arrays_zip(hypothesis, reference)).alias("hyp", "ref"))
         .groupBy("run_id")
         .agg(
-            *(F.count(word).alias(f"{side}_words") for side, word in word_of.items()),
-            *(
-                F.hll_sketch_estimate(F.hll_sketch_agg(word, SKETCH_BITS)).alias(f"{side}_distinct")
-                for side, word in word_of.items()
-            ),
+            F.hll_sketch_estimate(F.hll_sketch_agg("hyp", SKETCH_BITS)).alias("hyp_distinct"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("ref", SKETCH_BITS)).alias("ref_distinct"),
         )
     )
+    return counts.join(estimates, "run_id", "left").fillna(0)
 
 
 def label_lengths(predictions: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Audio fills the link to a Python worker in both directions at once, which can stall loopback TCP for good.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Recording a Python call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
