@@ -28,6 +28,10 @@ LIGHT = Augmentation()
 HEAVY = Augmentation(share=0.7, speed_chance=1, speed_range=(0.85, 1.15), noise_chance=1, gain_chance=1)
 OFF = Augmentation(share=0)
 
+SPEED_ONLY = Augmentation(share=1, speed_chance=1, noise_chance=0)
+NOISE_ONLY = Augmentation(share=1, speed_chance=0, noise_chance=1)
+VOLUME_ONLY = Augmentation(share=1, speed_chance=0, noise_chance=0, gain_chance=1)
+
 
 def plan_augmentation(rows: DataFrame, key: str, how: Augmentation = LIGHT, seed: int = SEED) -> DataFrame:
     """Add `selected` and the `PARAMETERS`, drawn from `key` alone; a change that is left out has a null one."""
@@ -55,13 +59,10 @@ def augment(waveforms: DataFrame, key: str, how: Augmentation = LIGHT, seed: int
     """
     rows = plan_augmentation(waveforms, key, how, seed)
     rows = rows.withColumn("n_source", F.array_size("samples").cast("bigint"))
-    samples = F.col("samples")
-    changes = [
-        (how.speed_chance, change_speed(samples, F.col("speed_factor"))),
-        (how.noise_chance, add_noise(samples, F.col("noise_amp"), F.col("noise_seed"))),
-        (how.gain_chance, change_volume(samples, F.col("gain"))),
-    ]
-    for probability, changed in changes:
-        if how.share and probability:
-            rows = rows.withColumn("samples", changed)
+    if how.share and how.speed_chance:
+        rows = rows.withColumn("samples", change_speed(F.col("samples"), F.col("speed_factor")))
+    if how.share and how.noise_chance:
+        rows = rows.withColumn("samples", add_noise(F.col("samples"), F.col("noise_amp"), F.col("noise_seed")))
+    if how.share and how.gain_chance:
+        rows = rows.withColumn("samples", change_volume(F.col("samples"), F.col("gain")))
     return rows.withColumn("n_samples", F.array_size("samples").cast("bigint"))

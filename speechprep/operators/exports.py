@@ -62,6 +62,7 @@ def check_exports(exports: DataFrame) -> DataFrame:
     is_record = F.col("record_no") > 0
     missing = F.filter(F.lit(list(REQUIRED_COLUMNS)), lambda _, i: F.get("places", i) < 0)
     n_records = F.count_if(is_record)
+    status = F.when(~_is_complete(), "missing_columns").when(n_records == 0, "no_records").otherwise("ok")
 
     def n_without(name):
         return F.when(_is_complete(), F.count_if(is_record & F.col(name).isNull()))
@@ -70,7 +71,7 @@ def check_exports(exports: DataFrame) -> DataFrame:
         _records(exports)
         .groupBy("file_name", "places")
         .agg(
-            F.when(~_is_complete(), "missing_columns").when(n_records == 0, "no_records").otherwise("ok").alias("status"),
+            status.alias("status"),
             missing.alias("missing_columns"),
             n_records.alias("n_records"),
             F.count_if(is_record & F.col("is_ragged")).alias("n_ragged"),
@@ -83,7 +84,7 @@ def check_exports(exports: DataFrame) -> DataFrame:
 
 def _latest(versions: DataFrame, origin: Column) -> DataFrame:
     values = F.struct(origin.alias("origin"), *REQUIRED_COLUMNS[1:])
-    latest = versions.where(F.col("recording_id").isNotNull()).groupBy("recording_id").agg(F.max(values).alias("latest"))
+    latest = versions.dropna(subset="recording_id").groupBy("recording_id").agg(F.max(values).alias("latest"))
     return latest.select("recording_id", "latest.*")
 
 

@@ -82,7 +82,8 @@ def rates_on_test_set(test_set: DataFrame, predictions: DataFrame, models: Seque
         .groupBy("model")
         .agg(total("change").alias("change"), F.count("change").alias("n_predictions"))
         .withColumn("all_words", all_words)
-        .select("model", percent(F.col("all_words") + F.col("change"), "all_words").alias("wer_percent"), "n_predictions")
+        .withColumn("wer_percent", percent(F.col("all_words") + F.col("change"), "all_words"))
+        .select("model", "wer_percent", "n_predictions")
     )
 
 

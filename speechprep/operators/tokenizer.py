@@ -28,7 +28,7 @@ PAD, UNKNOWN, BOS, EOS = "<pad>", "<unk>", "<bos>", "<eos>"
 # What stands before the text in every label list: start, language and task.
 PROMPT = (BOS, "<hi>", "<transcribe>")
 
-MAX_BROADCAST_TOKENS = 1_000_000
+MAX_BROADCAST_TOKENS = 300_000
 
 
 class Tokenizer(ABC):
@@ -126,7 +126,8 @@ class JoinedTokenizer(Tokenizer):
     def _with_tokens(self, rows: DataFrame, source: str, candidates: Column, on: str) -> DataFrame:
         """Add `_tokens`: the vocabulary's entries for the `candidates` of the column `source`, in their order."""
         keyed = rows.withColumn("_digest", F.sha2(F.to_json(F.struct(source)), 256))
-        wanted = keyed.select("_digest", source).distinct().select("_digest", F.posexplode(candidates).alias("place", on))
+        sources = keyed.select("_digest", source).distinct()
+        wanted = sources.select("_digest", F.posexplode(candidates).alias("place", on))
         found = (
             salted_join(wanted, self._plain, [on], ["_digest"])
             .groupBy("_digest")

@@ -10,7 +10,8 @@ from speechprep.operators.cache import TRANSCRIPT, is_kind
 
 
 def _parsed(files: DataFrame) -> DataFrame:
-    return files.where(is_kind(TRANSCRIPT)).select("*", computed_once(parse_transcript(F.col("content")))).drop("content")
+    parts = computed_once(parse_transcript(F.col("content")))
+    return files.where(is_kind(TRANSCRIPT)).select("*", parts).drop("content")
 
 
 def extract_transcripts(files: DataFrame) -> DataFrame:

@@ -50,6 +50,7 @@ def evaluations(scored: DataFrame) -> DataFrame:
 
 
 def with_best_so_far(rates: DataFrame) -> DataFrame:
+    """Add the run's lowest rate up to each step. The window sees one row per evaluation, not the samples."""
     return rates.withColumn("best_so_far", F.min("wer").over(Window.partitionBy("run_id").orderBy("step")))
 
 

@@ -105,9 +105,9 @@ def prepare_benchmark_set(
     return write_table(batches, f"{output_dir}/batches", **SIGNAL_OPTIONS)
 
 
-def store_benchmark(utterances: DataFrame, path: str) -> DataFrame:
-    """Write the benchmark in one folder per language and split, so that reading a slice opens no other."""
-    return write_table(utterances, path, partition_by=["lang", "split"], **SIGNAL_OPTIONS)
+def store_benchmark(utterances: DataFrame, output_dir: str) -> DataFrame:
+    """Write the table `utterances` in one folder per language and split, so that reading a slice opens no other."""
+    return write_table(utterances, f"{output_dir}/utterances", partition_by=["lang", "split"], **SIGNAL_OPTIONS)
 
 
 def store_waveforms(files: DataFrame, output_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from speechprep.operators.tokenizer import Tokenizer
 from speechprep.plans.evaluate import write_evaluation_report
 from speechprep.plans.prepare import STANDARD, Recipe, prepare_benchmark_set, prepare_training_set
 from speechprep.recognizer.adapters import Adapter, Tuning, fine_tune
-from speechprep.recognizer.model import Recognizer, load_arrays, save_arrays
+from speechprep.recognizer.model import Recognizer
 from speechprep.recognizer.training import feature_levels, train, transcribe, waveform_levels
 from speechprep.runtime.folder import Folder
 from speechprep.sources.caches import Cache
@@ -25,6 +24,8 @@ from speechprep.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+KEPT_ADAPTER = "adapter"
+
 
 def pretrain(utterances: DataFrame, model_dir: str, lang: str = TEST_SET.lang) -> Recognizer:
     """Train on the training split of one benchmark language, save the model, and return it as loaded back."""
@@ -46,51 +47,59 @@ def train_and_test(utterances: DataFrame, output_dir: str, part: Slice = TEST_SE
     return transcripts
 
 
-def tune_adapter(model: Recognizer, prepared: DataFrame, tokenizer: Tokenizer, output_dir: str, tuning: Tuning) -> DataFrame:
+def tune_adapter(
+    model: Recognizer, prepared: DataFrame, tokenizer: Tokenizer, output_dir: str, tuning: Tuning
+) -> DataFrame:
     """Fine-tune on prepared samples, save the checkpoints, and keep the best one as `adapter.npz`.
 
     Returns the table `trainer_log`, one row per evaluation, with `is_best` marking the one that was kept.
     """
-    folder, adapters, losses = Folder.at(prepared.sparkSession, output_dir), {}, []
-    examples = prepared.select("split", "row_no", "labels", "features")
-
-    def side(name, text):
-        return feature_levels(tokenizer.decode(examples.where(F.col("split") == name), **{text: "labels"}).drop("split", "labels"))
-
-    for step, adapter, loss in fine_tune(model, side(TRAIN, "text"), tuning):
+    folder, snapshots, losses = Folder.at(prepared.sparkSession, output_dir), {}, []
+    for step, adapter, loss in fine_tune(model, _examples(prepared, TRAIN, tokenizer), tuning):
         log.info("step %d: loss %s", step, loss)
-        adapters[step] = adapter
+        snapshots[str(step)] = adapter.applied_to(model)
         losses.append(loss)
         if step % tuning.save_every == 0:
-            save_arrays(folder, f"checkpoint-{step}", **asdict(adapter))
+            adapter.save(folder, f"checkpoint-{step}")
 
     # No evaluation steers the training, so all of them share one pass over the validation samples.
-    heard = transcribe(side(VALIDATION, "reference"), {str(step): each.applied_to(model) for step, each in adapters.items()})
+    heard = transcribe(_examples(prepared, VALIDATION, tokenizer), snapshots).withColumnRenamed("text", "reference")
     rates = score_pairs(heard).groupBy(F.col("model").cast("bigint").alias("step")).agg(*error_sums("n_samples"))
-    loss = F.element_at(F.lit(losses).cast("array<double>"), (F.col("step") / tuning.eval_every).cast("int"))
-    entries = rates.withColumns({"loss": loss, "is_saved": is_saved(tuning.save_every)})
+    own_loss = F.element_at(F.lit(losses).cast("array<double>"), (F.col("step") / tuning.eval_every).cast("int"))
+    entries = rates.withColumns({"loss": own_loss, "is_saved": is_saved(tuning.save_every)})
     trainer_log = write_table(entries, f"{output_dir}/trainer_log")
 
     best_step = trainer_log.agg(best_saved(tuning.save_every)["step"]).first()[0] or tuning.max_steps
-    save_arrays(folder, "adapter", **load_arrays(folder, f"checkpoint-{best_step}"))
+    Adapter.load(folder, f"checkpoint-{best_step}").save(folder, KEPT_ADAPTER)
     return trainer_log.withColumn("is_best", F.col("step") == best_step)
 
 
+def _examples(prepared: DataFrame, side: str, tokenizer: Tokenizer) -> DataFrame:
+    samples = tokenizer.decode(prepared.where(F.col("split") == side), text="labels")
+    return feature_levels(samples.select("row_no", "text", "features"))
+
+
 def load_tuned(model: Recognizer, folder: Folder) -> Recognizer:
     """The model with the adapter that `tune_adapter` kept in `folder`."""
-    arrays = load_arrays(folder, "adapter")
-    return Adapter(arrays["factors"], float(arrays["scale"])).applied_to(model)
+    return Adapter.load(folder, KEPT_ADAPTER).applied_to(model)
 
 
 def transcribe_benchmark(
-    models: Mapping[str, Recognizer], utterances: DataFrame, tokenizer: Tokenizer, output_dir: str, part: Slice = TEST_SET
+    models: Mapping[str, Recognizer],
+    utterances: DataFrame,
+    tokenizer: Tokenizer,
+    output_dir: str,
+    part: Slice = TEST_SET,
 ) -> DataFrame:
     """Write the table `predictions`: what each model hears in the evaluation batches, up to the token limit."""
-    batches = prepare_benchmark_set(utterances, tokenizer, output_dir, part).select("utterance_id", "batch_no", "features")
-    generated = tokenizer.encode(transcribe(feature_levels(batches), models), "hypothesis", into="pred_ids")
+    batches = prepare_benchmark_set(utterances, tokenizer, output_dir, part)
+    heard = transcribe(feature_levels(batches.select("utterance_id", "batch_no", "features")), models)
+    generated = tokenizer.encode(heard, "hypothesis", into="pred_ids")
     limited = generated.withColumn("pred_ids", F.slice("pred_ids", 1, GENERATION_LIMIT))
-    predictions = tokenizer.decode(limited, hypothesis="pred_ids").select(
-        F.monotonically_increasing_id().alias("prediction_id"), "model", "utterance_id", "batch_no", "pred_ids", "hypothesis"
+    predictions = (
+        tokenizer.decode(limited, hypothesis="pred_ids")
+        .withColumn("prediction_id", F.monotonically_increasing_id())
+        .select("prediction_id", "model", "utterance_id", "batch_no", "pred_ids", "hypothesis")
     )
     return write_table(predictions, f"{output_dir}/predictions")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from speechprep.functions.waveforms import peak
 from speechprep.operators import audio
-from speechprep.operators.augment import Augmentation, augment, plan_augmentation
+from speechprep.operators.augment import NOISE_ONLY, SPEED_ONLY, VOLUME_ONLY, augment, plan_augmentation
 from speechprep.operators.cache import AUDIO, is_kind
 from speechprep.plans.prepare import store_waveforms
 from speechprep.runtime.scratch import scratch_dir
@@ -49,21 +49,21 @@ def augment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def augment_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed every waveform up or slow it down by a random factor."""
-    changed = augment(_waveforms(spark, data_dir), "utterance_id", Augmentation(share=1, speed_chance=1, noise_chance=0))
+    changed = augment(_waveforms(spark, data_dir), "utterance_id", SPEED_ONLY)
     return changed.select("utterance_id", "n_source", "speed_factor", "n_samples", "samples")
 
 
 def augment_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add Gaussian noise of a random strength to every waveform."""
-    changed = augment(_waveforms(spark, data_dir), "utterance_id", Augmentation(share=1, speed_chance=0, noise_chance=1))
+    changed = augment(_waveforms(spark, data_dir), "utterance_id", NOISE_ONLY)
     return changed.select("utterance_id", "noise_amp", "n_samples", "samples")
 
 
 def augment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale every waveform by a random gain, and give its peak before and after."""
     waveforms = _waveforms(spark, data_dir).withColumn("source_peak", peak(F.col("samples")))
-    changed = augment(waveforms, "utterance_id", Augmentation(share=1, speed_chance=0, noise_chance=0, gain_chance=1))
-    return changed.select("utterance_id", "gain", "n_samples", "source_peak", peak(F.col("samples")).alias("peak"), "samples")
+    changed = augment(waveforms, "utterance_id", VOLUME_ONLY).withColumn("peak", peak(F.col("samples")))
+    return changed.select("utterance_id", "gain", "n_samples", "source_peak", "peak", "samples")
 
 
 def augment_audio(spark: SparkSession, data_dir: str) -> DataFrame:

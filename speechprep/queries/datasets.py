@@ -55,7 +55,7 @@ def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the benchmark by language and split, and load only the Hindi test split."""
     utterances = Snapshot(spark, data_dir)["eval_utterances"]
-    stored = prepare.store_benchmark(utterances, f"{scratch_dir(spark, 'benchmark')}/utterances")
+    stored = prepare.store_benchmark(utterances, scratch_dir(spark, "benchmark"))
     return benchmark.describe(benchmark.TEST_SET.of(stored))
 
 
@@ -97,6 +97,6 @@ def prepare_documented_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_benchmark_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the Hindi test split as evaluation batches of features and padded labels."""
-    corpus = Snapshot(spark, data_dir)
-    batches = prepare.prepare_benchmark_set(corpus["eval_utterances"], corpus.tokenizer(), scratch_dir(spark, "benchmark"))
+    corpus, work = Snapshot(spark, data_dir), scratch_dir(spark, "benchmark")
+    batches = prepare.prepare_benchmark_set(corpus["eval_utterances"], corpus.tokenizer(), work)
     return batches.select("utterance_id", "batch_no", "labels", "n_frames", "feature_rms")

@@ -20,7 +20,8 @@ outcomes AS (
                 WHEN content IS NOT NULL OR fetched.row_no < tasks.row_no THEN 'cached'
                 WHEN fetched.row_no = tasks.row_no THEN 'fetched'
                 ELSE 'failed' END AS status,
-           CASE WHEN status IN ('cached', 'fetched') THEN coalesce(octet_length(content), fetched.n_bytes) END AS n_bytes
+           CASE WHEN status IN ('cached', 'fetched')
+                THEN coalesce(octet_length(content), fetched.n_bytes) END AS n_bytes
     FROM tasks LEFT JOIN cache_files USING (file_name) LEFT JOIN fetched USING (file_name))"""
 
 TRANSFER_TASKS = f"WITH {TASKS} SELECT * FROM tasks"

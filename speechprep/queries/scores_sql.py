@@ -11,7 +11,8 @@ texts AS (
     SELECT model, utterance_id, lang, split, gender, raw_transcription, coalesce(hypothesis, '') AS answer,
            {words("raw_transcription")} AS said, {words("answer")} AS heard
     FROM latest JOIN eval_utterances USING (utterance_id) WHERE raw_transcription IS NOT NULL),
-pairs AS (SELECT *, len(said) AS ref_words, len(heard) AS hyp_words, {edit_cost("said", "heard")} AS edits FROM texts)"""
+pairs AS (
+    SELECT *, len(said) AS ref_words, len(heard) AS hyp_words, {edit_cost("said", "heard")} AS edits FROM texts)"""
 
 WER_PAIRS = f"""
 WITH {PAIRS}
@@ -25,13 +26,15 @@ rates AS (
     SELECT model, count(*) AS n_pairs, sum(edits)::BIGINT AS edits, sum(ref_words)::BIGINT AS ref_words,
            sum(edits) / nullif(sum(ref_words), 0) AS wer
     FROM pairs GROUP BY model)
-SELECT *, CASE WHEN wer IS NOT NULL THEN 1 + (SELECT count(*) FROM rates other WHERE other.wer < rates.wer)::INT END AS place
+SELECT *, CASE WHEN wer IS NOT NULL
+               THEN 1 + (SELECT count(*) FROM rates other WHERE other.wer < rates.wer)::INT END AS place
 FROM rates"""
 
 WER_BY_SLICE = f"""
 WITH {PAIRS},
 sliced AS (
-    SELECT model, edits, ref_words, unnest(['lang', 'split', 'gender']) AS dimension, unnest([lang, split, gender]) AS value
+    SELECT model, edits, ref_words,
+           unnest(['lang', 'split', 'gender']) AS dimension, unnest([lang, split, gender]) AS value
     FROM pairs),
 rates AS (
     SELECT model, dimension, coalesce(value, 'unknown') AS slice_value, count(*) AS n_pairs,
@@ -48,7 +51,8 @@ aligned AS (
            (ref_words + hyp_words - edits - swapped) // 2 AS matched
     FROM pairs)
 SELECT model, sum(matched)::BIGINT AS hits, sum(swapped)::BIGINT AS substitutions,
-       sum(ref_words - matched - swapped)::BIGINT AS deletions, sum(hyp_words - matched - swapped)::BIGINT AS insertions,
+       sum(ref_words - matched - swapped)::BIGINT AS deletions,
+       sum(hyp_words - matched - swapped)::BIGINT AS insertions,
        count(*) FILTER (edits = 0) AS n_perfect
 FROM aligned GROUP BY model"""
 

@@ -5,6 +5,8 @@ shard takes the steps between two evaluations on its own, and Spark averages the
 (Stich, 2019). More data makes more shards, not larger ones.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -18,13 +20,17 @@ from speechprep.functions.draws import SEED
 from speechprep.functions.labels import LOSS_MASK
 from speechprep.operators.batching import BATCH_SIZE, BATCHES_PER_STEP, shuffle_epoch
 from speechprep.operators.checkpoints import EVAL_EVERY, SAVE_EVERY
-from speechprep.recognizer.model import N_INPUTS, Recognizer, frames_of, inputs_of
-from speechprep.recognizer.training import sum_cells
+from speechprep.recognizer.model import N_INPUTS, Recognizer, frames_of, inputs_of, load_arrays, save_arrays
+from speechprep.recognizer.training import CELL_SCHEMA, sum_cells
 from speechprep.runtime.batches import extend_rows
+from speechprep.runtime.folder import Folder
 from speechprep.runtime.scratch import checkpoint
 
 SAMPLES_PER_SHARD = 256
 
+# How slowly Adam forgets the mean and the square of the gradient.
+MEAN_DECAY, SQUARE_DECAY = 0.9, 0.999
+
 # Adapters are averaged as whole multiples of this, so the order of additions cannot change the result.
 RESOLUTION = 2.0**-24
 
@@ -60,7 +66,16 @@ class Adapter:
     scale: float
 
     def applied_to(self, model: Recognizer) -> Recognizer:
-        return replace(model, weights=model.weights + self.scale * self.factors[:N_INPUTS] @ self.factors[N_INPUTS:].T)
+        down, up = np.split(self.factors, [N_INPUTS])
+        return replace(model, weights=model.weights + self.scale * down @ up.T)
+
+    def save(self, folder: Folder, name: str) -> None:
+        save_arrays(folder, name, factors=self.factors, scale=np.array(self.scale))
+
+    @classmethod
+    def load(cls, folder: Folder, name: str) -> Adapter:
+        arrays = load_arrays(folder, name)
+        return cls(arrays["factors"], float(arrays["scale"]))
 
 
 def fine_tune(model: Recognizer, examples: DataFrame, tuning: Tuning) -> Iterator[tuple[int, Adapter, float | None]]:
@@ -95,42 +110,54 @@ def _aligned_shards(model: Recognizer, examples: DataFrame, seed: int) -> DataFr
     )
 
 
-def _advance(shards: DataFrame, model: Recognizer, adapter: Adapter, done: int, tuning: Tuning) -> tuple[Adapter, float | None]:
+def _advance(
+    shards: DataFrame, model: Recognizer, adapter: Adapter, done: int, tuning: Tuning
+) -> tuple[Adapter, float | None]:
     """Let every shard take the steps up to the next evaluation, and average their adapters and losses."""
 
     def train_shards(batches):
         for shard in (row for batch in batches for row in batch.to_pylist()):
-            random = np.random.default_rng([tuning.seed, shard["shard"], done])
-            factors, loss = _take_steps(shard["samples"], model, adapter, done, tuning, random)
+            factors, loss = _take_steps(shard, model, adapter, done, tuning)
             values = np.rint(np.append(factors, [loss, 1]) / RESOLUTION).astype(np.int64)
             yield pa.record_batch({"cell": np.arange(len(values)), "value": values})
 
-    sums = sum_cells(shards.mapInArrow(train_shards, "cell bigint, value bigint"), (adapter.factors.size + 2,))
-    if not sums[-1]:
+    sums = sum_cells(shards.mapInArrow(train_shards, CELL_SCHEMA), (adapter.factors.size + 2,))
+    factors, loss, weight = sums[:-2].reshape(adapter.factors.shape), *sums[-2:].tolist()
+    if not weight:
         return adapter, None
-    means = sums / sums[-1]
-    return replace(adapter, factors=means[:-2].reshape(adapter.factors.shape).astype(np.float32)), float(means[-2])
+    return replace(adapter, factors=(factors / weight).astype(np.float32)), loss / weight
 
 
-def _take_steps(samples, model, adapter, done, tuning, random) -> tuple[np.ndarray, float]:
-    """Adam on the cross-entropy of the frames' targets, one batch of the shuffled shard per step."""
-    factors, losses = adapter.factors.copy(), []
-    down, up, bias = factors[:N_INPUTS], factors[N_INPUTS:], model.log_priors.astype(np.float32)
-    mean, square = np.zeros_like(factors), np.zeros_like(factors)
+def _take_steps(shard: dict, model: Recognizer, start: Adapter, done: int, tuning: Tuning) -> tuple[np.ndarray, float]:
+    """Adam on one batch of the shuffled shard per step; gives the new factors and the mean loss."""
+    samples, random = shard["samples"], np.random.default_rng([tuning.seed, shard["shard"], done])
     batches = np.resize(random.permutation(len(samples)), (tuning.eval_every, BATCH_SIZE))
+    adapter, mean, square, losses = start, 0, 0, []
     for taken, batch in enumerate(batches, start=1):
         inputs = inputs_of(b"".join(samples[each]["frames"] for each in batch))
-        targets = np.arange(len(inputs)), np.frombuffer(b"".join(samples[each]["targets"] for each in batch), np.int32)
-        thinned = inputs * (random.random(inputs.shape, np.float32) >= tuning.dropout) * (adapter.scale / (1 - tuning.dropout))
-        hidden = thinned @ down
-        scores = inputs @ model.weights + hidden @ up.T + bias
-        scores -= scores.max(axis=1, keepdims=True)
-        chances = np.exp(scores)
-        norms = chances.sum(axis=1, keepdims=True)
-        losses.append(np.log(norms).mean() - scores[targets].mean())
-        chances /= norms
-        chances[targets] -= 1
-        gradient = np.vstack([thinned.T @ (chances @ up), chances.T @ hidden]) / len(inputs)
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-        factors -= tuning.rate_at(done + taken) * mean / (1 - 0.9**taken) / (np.sqrt(square / (1 - 0.999**taken)) + 1e-8)
-    return factors, float(np.mean(losses))
+        targets = np.frombuffer(b"".join(samples[each]["targets"] for each in batch), np.int32)
+        thinned = inputs * (random.random(inputs.shape, np.float32) >= tuning.dropout) / (1 - tuning.dropout)
+        loss, gradient = _cross_entropy(model, adapter, inputs, thinned, targets)
+        losses.append(loss)
+
+        mean = MEAN_DECAY * mean + (1 - MEAN_DECAY) * gradient
+        square = SQUARE_DECAY * square + (1 - SQUARE_DECAY) * gradient**2
+        direction = mean / (1 - MEAN_DECAY**taken) / (np.sqrt(square / (1 - SQUARE_DECAY**taken)) + 1e-8)
+        adapter = replace(adapter, factors=adapter.factors - tuning.rate_at(done + taken) * direction)
+    return adapter.factors, float(np.mean(losses))
+
+
+def _cross_entropy(
+    model: Recognizer, adapter: Adapter, inputs: np.ndarray, thinned: np.ndarray, targets: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The frames' mean loss and its gradient by the factors. Only the adapter sees the inputs `thinned` by dropout."""
+    down, up = np.split(adapter.factors, [N_INPUTS])
+    hidden, at_targets = adapter.scale * (thinned @ down), (np.arange(len(targets)), targets)
+    scores = inputs @ model.weights + hidden @ up.T + model.log_priors
+    scores -= scores.max(axis=1, keepdims=True)
+    errors = np.exp(scores)
+    norms = errors.sum(axis=1, keepdims=True)
+    errors /= norms
+    errors[at_targets] -= 1
+    gradient = np.vstack([adapter.scale * (thinned.T @ (errors @ up)), errors.T @ hidden]) / len(targets)
+    return np.log(norms).mean() - scores[at_targets].mean(), gradient

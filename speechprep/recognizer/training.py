@@ -26,6 +26,8 @@ FRAME_WEIGHT = 0.3
 # Aligning takes memory for frames times characters; recordings of many minutes keep their first alignment.
 MAX_ALIGNMENT_CELLS = 2**26
 
+CELL_SCHEMA = "cell bigint, value bigint"
+
 
 def waveform_levels(waveforms: DataFrame) -> DataFrame:
     """The model's input `levels` in place of 16 kHz `samples`, window after window up to their end."""
@@ -77,7 +79,7 @@ def _frame_sums(examples: DataFrame, alphabet: str, model: Recognizer | None) ->
             sums[len(alphabet) :] += (frames.T @ frames).astype(np.int64)
         yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
-    return sum_cells(examples.mapInArrow(add_up, "cell bigint, value bigint"), shape)
+    return sum_cells(examples.mapInArrow(add_up, CELL_SCHEMA), shape)
 
 
 def sum_cells(cells: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
@@ -98,7 +100,8 @@ def _discriminant(alphabet: str, sums: np.ndarray) -> Recognizer:
     covariance += np.eye(N_MELS) * VARIANCE_FLOOR
     slopes = np.linalg.solve(covariance, means)
     weights = FRAME_WEIGHT * np.vstack([slopes, -0.5 * (means * slopes).sum(axis=0)])
-    return Recognizer(alphabet, weights.astype(np.float32), np.log((counts + 1) / (counts + 1).sum()))
+    log_priors = np.log((counts + 1) / (counts + 1).sum())
+    return Recognizer(alphabet, weights.astype(np.float32), log_priors.astype(np.float32))
 
 
 def transcribe(rows: DataFrame, models: Mapping[str, Recognizer]) -> DataFrame:

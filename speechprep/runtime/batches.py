@@ -47,6 +47,11 @@ def extend_rows(
     return rows.mapInArrow(extend, StructType([rows.schema[name] for name in kept] + added.fields))
 
 
+def drain(rows: DataFrame) -> None:
+    """Compute all rows for what that does on the side, and discard them."""
+    rows.write.format("noop").mode("append").save()
+
+
 def to_numpy(cell: pa.ListScalar) -> np.ndarray | None:
     """A list as a vector, or a list of equally long lists as a matrix, without copying."""
     if not cell.is_valid:

@@ -80,35 +80,35 @@ class Folder:
         with self.open(name) as source:
             return source.read()
 
-    def draft_path(self, name: str) -> str:
-        """Where `name` is written before it is complete.
-
-        The path depends on the name alone, so the next try finishes a draft that a killed one left behind.
-        """
-        return f"{self.root}/.{hashlib.sha256(name.encode()).hexdigest()[:32]}.part"
+    def write(self, name: str, content: bytes) -> None:
+        """Write a file in place, where a reader could see it unfinished."""
+        path = f"{self.root}/{name}"
+        if isinstance(self.fs, pafs.LocalFileSystem):
+            # Opened without emptying it: a speculative twin of this task may just have finished the same file.
+            with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as target:
+                target.write(content)
+                target.truncate()
+        else:
+            with self.fs.open_output_stream(path, compression=None) as target:
+                target.write(content)
 
     def publish(self, name: str, content: bytes) -> None:
         """Write a file that appears under its name whole or not at all."""
-        draft = self.draft_path(name)
-        is_own_draft = not self.fs.get_file_info(draft).is_file
+        draft = draft_name(name)
+        is_own_draft = self.size(draft) is None
         try:
-            self._write(draft, content)
-            self.fs.move(draft, f"{self.root}/{name}")
+            self.write(draft, content)
+            self.fs.move(f"{self.root}/{draft}", f"{self.root}/{name}")
         except OSError:
             if is_own_draft:
                 with contextlib.suppress(OSError):
-                    self.fs.delete_file(draft)
+                    self.fs.delete_file(f"{self.root}/{draft}")
             raise
 
-    def _write(self, path: str, content: bytes) -> None:
-        if isinstance(self.fs, pafs.LocalFileSystem):
-            # Opened without emptying it: a speculative twin of this task may be about to rename the same draft.
-            with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as target:
-                target.write(content)
-                target.truncate()
-        else:
-            with self.fs.open_output_stream(path, compression=None) as target:
-                target.write(content)
+
+def draft_name(name: str) -> str:
+    """What a file is called until it is complete: always the same, so the next try finishes a killed one's draft."""
+    return f".{hashlib.sha256(name.encode()).hexdigest()[:32]}.part"
 
 
 def is_plain_name(name: Column) -> Column:

@@ -9,6 +9,9 @@ START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Audio fills the link to a Python worker in both directions at once, which can stall loopback TCP for good.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Lets every start of a stream reuse the Python workers and the generated code that are there already.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

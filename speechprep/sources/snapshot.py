@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechprep.operators.tokenizer import Tokenizer
-from speechprep.runtime.folder import Folder
+from speechprep.runtime.batches import drain, extend_rows
+from speechprep.runtime.folder import Folder, is_plain_name
 from speechprep.runtime.session import AUDIO_DEFAULTS, set_defaults
 from speechprep.sources.caches import TableCache
-from speechprep.sources.files import write_files
 from speechprep.sources.sheets import read_manifest, write_manifest
 from speechprep.sources.stores import TableStore
 from speechprep.sources.tables import SCHEMAS
@@ -53,10 +53,11 @@ class Snapshot:
         return manifest, self.unpack_files("cache_files", f"{work_dir}/cache")
 
     def unpack_files(self, name: str, path: str) -> Folder:
-        """Write a table of `file_name` and `content` as a folder of files."""
+        """Write a table of `file_name` and `content` as a new folder of files."""
         folder = Folder.at(self.spark, path).create()
-        files = self[name].select("file_name", F.col("content").cast("binary"))
-        error = write_files(files, folder).agg(F.min("error")).first()[0]
-        if error is not None:
-            raise OSError(f"cannot unpack {name} into {path}: {error}")
+        name_inside = F.when(is_plain_name(F.col("file_name")), F.col("file_name")).otherwise(
+            F.raise_error(F.concat(F.lit("not a plain file name: "), "file_name"))
+        )
+        files = self[name].select(name_inside.alias("file_name"), F.col("content").cast("binary"))
+        drain(extend_rows(files, folder.write, files.columns, "written boolean", drop=files.columns))
         return folder

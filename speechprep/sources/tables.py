@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from speechprep.errors import InputError
+from speechprep.runtime.folder import Folder
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,9 @@ SCHEMAS = {
 # Waveforms and spectrograms make rows of a megabyte that never repeat: no dictionary, and frequent size checks.
 SIGNAL_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "4"}
 
+# How the names of the files begin that Spark writes for a table.
+TABLE_FILE_PREFIXES = ("part-", "_", ".")
+
 EXAMPLES_IN_LOG = 5
 
 
@@ -56,7 +60,10 @@ def read_checked(spark: SparkSession, path: str, required: Sequence[str], what:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
-    """Write `rows` in place of an older table, and return the table as read back."""
+    """Write `rows` in place of an older table, but of nothing else, and return the table as read back."""
+    target = Folder.at(rows.sparkSession, path)
+    if target.exists() and not all(name.startswith(TABLE_FILE_PREFIXES) for name in target.names()):
+        raise InputError(f"{path} holds other files than those of a table; choose another output folder")
     rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from speechprep.runtime.batches import drain
 from speechprep.runtime.folder import Folder
 
 PARTIAL, FULL = "partial", "full"
@@ -27,13 +28,13 @@ class _VersionedTable:
         found = sorted((int(version), extent) for version, extent in markers)
         return {version: extent for version, extent in found if before is None or version < before}
 
-    def _commit(self, rows: DataFrame, version: int, extent: str, drain: bool) -> DataFrame:
+    def _commit(self, rows: DataFrame, version: int, extent: str, stateful: bool) -> DataFrame:
         if version not in self.commits():
             writer = rows.select(self.columns).write.options(**self.options)
             writer.parquet(f"{self.path}/version={version}", mode="overwrite")
             self._markers.publish(f"{version}.{extent}", b"")
-        elif drain:
-            rows.write.format("noop").mode("append").save()
+        elif stateful:
+            drain(rows)
         return self._scan([version]).drop("version")
 
     def _scan(self, versions: Sequence[int]) -> DataFrame:
@@ -44,12 +45,12 @@ class _VersionedTable:
 class AppendTable(_VersionedTable):
     """A table that only grows."""
 
-    def append(self, rows: DataFrame, version: int, drain: bool = False) -> DataFrame:
+    def append(self, rows: DataFrame, version: int, stateful: bool = False) -> DataFrame:
         """Store `rows` as `version` unless that is stored already, and return what the version holds.
 
-        With `drain` the rows are computed even then: a stateful stream saves its state only that way.
+        The rows of a `stateful` stream are computed even then, because only that saves its state.
         """
-        return self._commit(rows, version, PARTIAL, drain)
+        return self._commit(rows, version, PARTIAL, stateful)
 
     def read(self) -> DataFrame:
         return self._scan(list(self.commits())).drop("version")
@@ -66,15 +67,15 @@ class KeyedTable(_VersionedTable):
         super().__init__(spark, path, schema)
         self.key, self.compact_after = list(key), compact_after
 
-    def upsert(self, changes: DataFrame, version: int | None = None, drain: bool = False) -> DataFrame:
+    def upsert(self, changes: DataFrame, version: int | None = None, stateful: bool = False) -> DataFrame:
         """Replace or add one row per key of `changes`; otherwise like `append`, by default as the next version."""
         if version is None:
             version = max(self.commits(), default=-1) + 1
         earlier = self._live_versions(before=version)
         if len(earlier) < self.compact_after:
-            return self._commit(changes, version, PARTIAL, drain)
+            return self._commit(changes, version, PARTIAL, stateful)
         newest = changes.select(*self.columns, F.lit(version).alias("version"))
-        return self._commit(self._current(self._scan(earlier).unionByName(newest)), version, FULL, drain)
+        return self._commit(self._current(self._scan(earlier).unionByName(newest)), version, FULL, stateful)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, optionally as they were before a version."""

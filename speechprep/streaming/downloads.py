@@ -25,7 +25,7 @@ class WorkList(StreamJob):
         return first_arrivals(tasks, ["file_name"], ["row_no", "kind", "url"])
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        self.tasks.append(batch, batch_id, drain=True)
+        self.tasks.append(batch, batch_id, stateful=True)
 
     def result(self) -> DataFrame:
         return self.tasks.read()
@@ -37,7 +37,9 @@ class Downloader(StreamJob):
     The cache folder is all the state there is. A repeated batch finds its journal and finishes what it began.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, store: ObjectStore, cache: Folder, web_prefix: str = WEB_PREFIX):
+    def __init__(
+        self, spark: SparkSession, folder: str, store: ObjectStore, cache: Folder, web_prefix: str = WEB_PREFIX
+    ):
         super().__init__(spark, folder)
         self.store, self.cache, self.web_prefix = store, cache, web_prefix
         self.fetched = AppendTable(spark, f"{folder}/fetched", REQUEST_SCHEMA)

@@ -7,6 +7,7 @@ from speechprep.operators.audio import FEATURE_COLUMNS, file_features, undecodab
 from speechprep.operators.cache import AUDIO, TRANSCRIPT, is_kind, readings
 from speechprep.operators.tokenizer import Tokenizer
 from speechprep.operators.transcripts import extract_transcripts
+from speechprep.runtime.scratch import checkpoint
 from speechprep.sources.tables import SIGNAL_OPTIONS
 from speechprep.sources.versioned import AppendTable, KeyedTable
 from speechprep.streaming.job import StreamJob
@@ -35,7 +36,7 @@ class CacheProgress(StreamJob):
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.upsert(batch, batch_id, drain=True)
+        self.hours.upsert(batch, batch_id, stateful=True)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -46,13 +47,16 @@ class PairsReady(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, manifest: DataFrame):
         super().__init__(spark, folder)
-        self.listed = manifest.select("recording_id").distinct()
-        schema = "recording_id string, audio_at timestamp, transcript_at timestamp, ready_at timestamp, wait_seconds double"
+        self.listed = checkpoint(manifest.select("recording_id").distinct())
+        schema = (
+            "recording_id string, audio_at timestamp, transcript_at timestamp, ready_at timestamp, wait_seconds double"
+        )
         self.pairs = KeyedTable(spark, f"{folder}/pairs", schema, ["recording_id"])
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         earliest = [
-            F.min(F.when(F.col("kind") == kind, F.col("modified_at"))).alias(f"{kind}_at") for kind in (AUDIO, TRANSCRIPT)
+            F.min(F.when(F.col("kind") == kind, F.col("modified_at"))).alias(f"{kind}_at")
+            for kind in (AUDIO, TRANSCRIPT)
         ]
         wait = F.abs(F.unix_micros("audio_at") - F.unix_micros("transcript_at")) / 1e6
         return (
@@ -65,7 +69,7 @@ class PairsReady(StreamJob):
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        self.pairs.upsert(batch, batch_id, drain=True)
+        self.pairs.upsert(batch, batch_id, stateful=True)
 
     def result(self) -> DataFrame:
         return self.pairs.read()

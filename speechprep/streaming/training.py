@@ -42,7 +42,7 @@ class ValidationScores(StreamJob):
                 F.count("row_no").alias("n_added"),
             )
         )
-        self.scores.upsert(totals.where(F.col("n_added") > 0), batch_id, drain=True)
+        self.scores.upsert(totals.where(F.col("n_added") > 0), batch_id, stateful=True)
 
     def result(self) -> DataFrame:
         return self.scores.read()
@@ -70,7 +70,7 @@ class RunProgress(StreamJob):
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.entries.upsert(batch, batch_id, drain=True)
+        touched = self.entries.upsert(batch, batch_id, stateful=True)
         runs = (
             self.entries.read()
             .join(touched.select("run_id").distinct(), "run_id")

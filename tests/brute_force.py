@@ -62,7 +62,8 @@ def encoder(vocab):
 
 
 def csv_records(content):
-    return [cells for cells in csv.reader(io.StringIO(content.removeprefix("\N{BYTE ORDER MARK}"), newline="")) if cells]
+    lines = io.StringIO(content.removeprefix("\N{BYTE ORDER MARK}"), newline="")
+    return [cells for cells in csv.reader(lines) if cells]
 
 
 def decode_wav(content):

@@ -5,7 +5,7 @@ import pytest
 
 from speechprep.runtime.session import build_session
 from tests.helpers import SMALL_VOCAB
-from tests.odd_corpus import odd_tables, write_corpus
+from tests.odd_corpus import OddRows, write_corpus
 
 
 @pytest.fixture(scope="session")
@@ -37,7 +37,7 @@ def data_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
-    return write_corpus(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+    return write_corpus(tmp_path_factory.mktemp("odd"), OddRows(1).tables())
 
 
 @pytest.fixture(scope="session")

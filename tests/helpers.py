@@ -20,14 +20,16 @@ from speechprep.sources.tables import SCHEMAS
 SMALL_VOCAB = [
     {"token": token, "token_id": 100_000_000 * place + 7, "is_special": token.startswith("<")}
     for place, token in enumerate(
-        ["a", "b", "c", " ", "\t", "aa", "ab", " a", " ab", "abc", "<eos>", "<bos>", "<unk>", "<pad>", "<hi>", "<transcribe>"]
+        ["a", "b", "c", " ", "\t", "aa", "ab", " a", " ab", "abc"]
+        + ["<eos>", "<bos>", "<unk>", "<pad>", "<hi>", "<transcribe>"]
     )
 ]
 
 
 def arrow_table(rows, schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark, rows, schema: str) -> DataFrame:

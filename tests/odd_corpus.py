@@ -11,74 +11,91 @@ from speechprep.sources.tables import SCHEMAS
 from tests.helpers import SMALL_VOCAB, arrow_table, tone, wav
 
 NAN, INFINITY = float("nan"), float("inf")
-IDS = ["7", "007", "7 ", "7_audio", "", "NA", "_x", ".x", "a:b*[c]%20", 'q"u,o\nte', "\N{DEVANAGARI LETTER KA}", "A", "a"]
+KA, NBSP, SMILE = "\N{DEVANAGARI LETTER KA}", "\N{NO-BREAK SPACE}", "\N{SLIGHTLY SMILING FACE}"
+
+IDS = ["7", "007", "7 ", "7_audio", "", "NA", "_x", ".x", "a:b*[c]%20", 'q"u,o\nte', KA, "A", "a"]
 SUFFIXES = [".wav", "_audio.wav", "_trans.json", "_transcription.json", ".WAV", ".wav.tmp"]
-AUDIO = [wav(tone(300, 1.0)), wav(tone(500, 0.2, 8000), 8000), wav(tone(200, 30.5, 1000), 1000), wav([]), b"", b"<error/>"]
+PATHS = [f"{folder}/hi/{n}{suffix}" for folder in ("hq", "hq_data") for n in "012" for suffix in (".wav", ".json")]
+SOUND_FILES = [wav(tone(300, 1.0)), wav(tone(500, 0.2, 8000), 8000), wav(tone(200, 30.5, 1000), 1000)]
+AUDIO_FILES = [*SOUND_FILES, wav([]), b"", b"<error/>"]
+ODD_WAVEFORMS = [None, (None, 16_000), ([], 16_000), ([0.5], None), ([0.5], 0), ([0.5], 8000)]
+WAVEFORMS = ODD_WAVEFORMS + [(list(tone(400, 0.1)), 16_000)] * 6
+TEXT_PARTS = ["a", "b", "A", "ab", " ", " ", " ", "\t", "\r\n", NBSP, "<bos>", SMILE]
+DURATIONS = [None, NAN, INFINITY, -INFINITY, -1.0, 0.0, 0.99, 1.0, 1.0, 2.5, 45.0]
+RATES = [None, NAN, INFINITY, 0.5, 0.5, 0.25, 1.5]
+MODELS = ["baseline", "tuned", "Zed", 'a,"b"', " x" * 20]
+STEPS = [-200, 0, 100, 200, 300, 400]
 
 
-def odd_tables(seed: int) -> dict[str, list]:
-    dice = random.Random(seed)
-    pick = dice.choice
+class OddRows(random.Random):
+    def moment(self):
+        return datetime(2025, 3, 1, tzinfo=UTC) + timedelta(seconds=self.choice([0, 3600, self.uniform(0, 20_000)]))
 
-    def moment():
-        return datetime(2025, 3, 1, tzinfo=UTC) + timedelta(seconds=pick([0, 3600, dice.uniform(0, 20_000)]))
+    def text(self):
+        return "".join(self.choices(TEXT_PARTS, k=self.choice([0, 1, 6, 12, 25])))
 
-    def text():
-        parts = ["a", "b", "A", "ab", " ", " ", " ", "\t", "\r\n", "\N{NO-BREAK SPACE}", "<bos>", "\N{SLIGHTLY SMILING FACE}"]
-        return "".join(dice.choices(parts, k=pick([0, 1, 6, 12, 25])))
+    def text_or_null(self):
+        return self.choice([None, *[self.text()] * 6])
 
-    def content(name):
+    def content(self, name):
         if not name.endswith(".json"):
-            return pick(AUDIO)
+            return self.choice(AUDIO_FILES)
+        text = self.text
         shapes = [{"text": text()}, {"transcription": text(), "text": "b"}, [text(), text()], [{"text": text()}, 3], []]
-        return pick([*(json.dumps(shape).encode() for shape in shapes * 2), b"", b"\xff", b'{"text": "a'])
+        return self.choice([*(json.dumps(shape).encode() for shape in shapes * 2), b"", b"\xff", b'{"text": "a'])
 
-    def url(suffix):
-        start = pick(["gs://", "gs://", " https://storage.example.com/", "http://storage.example.com/"])
-        whole = f"{start}{pick('xy')}/{pick(['hq', 'hq_data'])}/hi/{pick('0123')}{suffix}"
-        return pick([whole] * 8 + [None, " ", "gs://x", "NA"])
+    def url(self, suffix):
+        start = self.choice(["gs://", "gs://", " https://storage.example.com/", "http://storage.example.com/"])
+        whole = f"{start}{self.choice('xy')}/{self.choice(['hq', 'hq_data'])}/hi/{self.choice('0123')}{suffix}"
+        return self.choice([whole] * 8 + [None, " ", "gs://x", "NA"])
 
-    def token_ids():
+    def token_ids(self):
         ids = [row["token_id"] for row in SMALL_VOCAB] + [-100, 5]
-        return pick([None, [], ids[3:5] * 113] + [dice.choices(ids, k=pick([1, 9, 20])) for _ in range(8)] + [ids[11:] + ids] * 9)
-
-    def repeated(rows):
-        return dice.sample(rows, len(rows)) + dice.choices(rows, k=len(rows) // 4)
-
-    names = sorted({pick(IDS) + pick(SUFFIXES) for _ in range(60)})
-    paths = [f"{folder}/hi/{n}{suffix}" for folder in ("hq", "hq_data") for n in "012" for suffix in (".wav", ".json")]
-    durations = [None, NAN, INFINITY, -INFINITY, -1.0, 0.0, 0.99, 1.0, 1.0, 2.5, 45.0]
-    sounds = [None, (None, 16_000), ([], 16_000), ([0.5], None), ([0.5], 0), ([0.5], 8000), *[(list(tone(400, 0.1)), 16_000)] * 6]
-    models = ["baseline", "tuned", "Zed", 'a,"b"', " x" * 20]
-    steps = [-200, 0, 100, 200, 300, 400]
-    return {
-        "manifest": [
-            (row_no * 7 - 90, pick([*IDS, None, "../up", "7"]), pick([None, 1, 1, 2]), url(".wav"), url(".json"), pick(durations))
-            for row_no in dice.sample(range(90), 90)
-        ],
-        "cache_files": [(name, moment(), content(name)) for name in names],
-        "bucket_objects": [(bucket, path, pick([None, *[content(path)] * 3])) for bucket in "xy" for path in paths],
-        "eval_utterances": [
-            (key, pick(["hi_in"] * 5 + ["HI_IN", None]), pick(["test"] * 4 + ["train", None]), pick([None, "unknown", "male"]), pick([None, *[text()] * 6]), pick(sounds))
-            for key in range(-5, 35)
-        ],
-        "test_predictions": repeated(
-            [(key, pick(models), dice.randrange(-8, 35), pick([None, *[text()] * 6]), moment()) for key in range(200)]
-            + [(200, "unmatched", 99, "a", moment())]
-        ),
-        "val_predictions": repeated(
-            [
-                (run, step, row_no * 7 - 90, token_ids(), token_ids(), moment())
-                for run in range(4)
-                for step in steps
-                for row_no in dice.sample(range(85, 95), pick([0, 1, 4, 9]))
-            ]
-        ),
-        "trainer_log": repeated(
-            [(key, dice.randrange(9), pick(steps), 1.0, pick([None, NAN, INFINITY, 0.5, 0.5, 0.25, 1.5]), moment()) for key in range(70)]
-        ),
-        "vocab": SMALL_VOCAB,
-    }
+        jumbled = [self.choices(ids, k=self.choice([1, 9, 20])) for _ in range(8)]
+        looping, from_the_start = ids[3:5] * 113, ids[11:] + ids
+        return self.choice([None, [], looping, *jumbled, *[from_the_start] * 9])
+
+    def manifest_row(self, number):
+        recording_id, speaker_id = self.choice([*IDS, None, "../up", "7"]), self.choice([None, 1, 1, 2])
+        return number * 7 - 90, recording_id, speaker_id, self.url(".wav"), self.url(".json"), self.choice(DURATIONS)
+
+    def stored_object(self, bucket, path):
+        return bucket, path, self.choice([None, *[self.content(path)] * 3])
+
+    def utterance(self, key):
+        lang, split = self.choice(["hi_in"] * 5 + ["HI_IN", None]), self.choice(["test"] * 4 + ["train", None])
+        return key, lang, split, self.choice([None, "unknown", "male"]), self.text_or_null(), self.choice(WAVEFORMS)
+
+    def predictions(self):
+        for key in range(200):
+            yield key, self.choice(MODELS), self.randrange(-8, 35), self.text_or_null(), self.moment()
+        yield 200, "unmatched", 99, "a", self.moment()
+
+    def token_outputs(self):
+        for run_id in range(4):
+            for step in STEPS:
+                for number in self.sample(range(85, 95), self.choice([0, 1, 4, 9])):
+                    yield run_id, step, number * 7 - 90, self.token_ids(), self.token_ids(), self.moment()
+
+    def log_entry(self, key):
+        return key, self.randrange(9), self.choice(STEPS), 1.0, self.choice(RATES), self.moment()
+
+    def with_repeats(self, rows):
+        rows = list(rows)
+        return self.sample(rows, len(rows)) + self.choices(rows, k=len(rows) // 4)
+
+    def tables(self) -> dict[str, list]:
+        names = sorted({self.choice(IDS) + self.choice(SUFFIXES) for _ in range(60)})
+        return {
+            "manifest": [self.manifest_row(number) for number in self.sample(range(90), 90)],
+            "cache_files": [(name, self.moment(), self.content(name)) for name in names],
+            "bucket_objects": [self.stored_object(bucket, path) for bucket in "xy" for path in PATHS],
+            "eval_utterances": [self.utterance(key) for key in range(-5, 35)],
+            "test_predictions": self.with_repeats(self.predictions()),
+            "val_predictions": self.with_repeats(self.token_outputs()),
+            "trainer_log": self.with_repeats(map(self.log_entry, range(70))),
+            "vocab": SMALL_VOCAB,
+        }
 
 
 def write_corpus(folder: Path, tables: dict[str, list]) -> str:

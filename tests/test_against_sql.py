@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,6 +10,8 @@ from speechprep import queries
 from speechprep.errors import InputError
 from tests.helpers import assert_same_rows, run_sql
 
+NEED_SAMPLES = ("training_manifest", "download_and_assemble")
+
 
 def stated_queries():
     for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
@@ -19,23 +22,28 @@ def stated_queries():
                     yield pytest.param(query, statements[name.upper()], id=name)
 
 
-for_each_query = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-
-
-@for_each_query
-def test_on_the_stored_corpus(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+def compare(spark, query, sql, folder):
+    assert_same_rows(query(spark, folder), run_sql(sql, folder))
 
 
-@for_each_query
-def test_on_odd_rows(spark, odd_dir, query, sql):
-    assert_same_rows(query(spark, odd_dir), run_sql(sql, odd_dir))
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, several at a time, since small queries mostly wait for their planning."""
+    cases = [item.callspec for item in request.session.items if item.module is request.module]
+    pool, started = ThreadPoolExecutor(4), {}
+    for case in cases:
+        folder = request.getfixturevalue(case.params["corpus_dir"])
+        started[case.id] = pool.submit(compare, spark, case.params["query"], case.params["sql"], folder)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@for_each_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    if query.__name__ in ("training_manifest", "download_and_assemble"):
+@pytest.mark.parametrize("corpus_dir", ["data_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+def test_query_agrees_with_its_statement(comparisons, request, query, sql, corpus_dir):
+    comparison = comparisons[request.node.callspec.id]
+    if corpus_dir == "empty_dir" and query.__name__ in NEED_SAMPLES:
         with pytest.raises(InputError, match="no valid pair"):
-            query(spark, empty_dir)
+            comparison.result()
     else:
-        assert_same_rows(query(spark, empty_dir), run_sql(sql, empty_dir))
+        comparison.result()

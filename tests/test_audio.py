@@ -84,7 +84,9 @@ def test_stored_files_decode(spark, data_dir, decoded):
         assert list(rows[name].values())[1:] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(("rate", "n"), [(8000, 800), (11025, 3001), (22050, 2205), (44100, 700_000), (44101, 5000), (48000, 4801)])
+@pytest.mark.parametrize(
+    ("rate", "n"), [(8000, 800), (11025, 3001), (22050, 2205), (44100, 700_000), (44101, 5000), (48000, 4801)]
+)
 def test_resampled_noise_is_close_to_the_ideal(rate, n):
     spectrum = np.fft.rfft(np.random.default_rng(rate).normal(size=n))
     samples = np.fft.irfft(spectrum * (np.fft.rfftfreq(n, 1 / rate) < 7900), n)

@@ -1,16 +1,15 @@
 import logging
 import os
 from dataclasses import dataclass
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from speechprep.plans.assemble import download_and_assemble
 from speechprep.plans.download import download_corpus, fetch_objects
-from speechprep.runtime.folder import Folder
+from speechprep.runtime.folder import Folder, draft_name
 from speechprep.sources.stores import FileStore, TableStore
-from tests.helpers import contents_of, fill, frame
+from tests.helpers import by_key, contents_of, fill, frame
 
 OBJECTS = {"b/hq/hi/one": b"first", "b/two": b"second", "b/empty": b"", "b/text": b'["hello"]'}
 
@@ -71,11 +70,11 @@ def test_a_download_and_its_rerun(spark, manifest, store, cache, tmp_path, caplo
 
 def test_a_killed_download_resumes(manifest, mirror, cache, tmp_path):
     class DyingFolder(Folder):
-        def _write(self, path, content):
+        def write(self, name, content):
             if content == b"first":
-                super()._write(path, content[:2])
+                super().write(name, content[:2])
                 raise RuntimeError("killed")
-            super()._write(path, content)
+            super().write(name, content)
 
     with pytest.raises(PySparkException, match="killed"):
         download_corpus(manifest, mirror, DyingFolder(cache.fs, cache.root), f"{tmp_path}/report")
@@ -104,7 +103,7 @@ def test_a_vanishing_object_hands_over_to_the_next_url(manifest, mirror, cache,
 
 
 def test_a_longer_draft_is_cut_to_size(cache):
-    Path(cache.draft_path("a.wav")).write_bytes(b"left over from another object")
+    cache.write(draft_name("a.wav"), b"left over from another object")
     cache.publish("a.wav", b"new")
     assert sorted(os.listdir(cache.root)) == ["a.wav", "old.wav"]
     assert cache.read("a.wav") == b"new"
@@ -112,8 +111,8 @@ def test_a_longer_draft_is_cut_to_size(cache):
 
 def test_fetching_as_typed_writes_one_file_per_working_url(spark, manifest, store, tmp_path):
     outcomes = fetch_objects(manifest, store, Folder.at(spark, f"{tmp_path}/objects"), f"{tmp_path}/report")
-    assert statuses(outcomes, "transcript") == ["fetched", "invalid", "failed", "fetched", "invalid", "failed", "fetched"]
-    assert set(contents_of(tmp_path / "objects")) == {row.file_name for row in outcomes.where("status = 'fetched'").collect()}
+    assert statuses(outcomes, "transcript") == ["fetched", "invalid", "failed"] * 2 + ["fetched"]
+    assert set(contents_of(tmp_path / "objects")) == set(by_key(outcomes.where("status = 'fetched'"), "file_name"))
     assert spark.read.parquet(f"{tmp_path}/report/failed_urls").count() == 7
 
 
@@ -123,4 +122,5 @@ def test_assembling_again_gives_the_same_samples(spark, manifest, mirror, cache,
         assert sorted(map(tuple, samples.select("row_no", "transcription", "is_new").collect())) == [
             (row_no, "hello", is_new) for row_no in (1, 2, 3)
         ]
-    assert tuple(spark.read.parquet(f"{tmp_path}/out/rejected_transcripts").first()) == (4, "old", "old_trans.json", "empty_file")
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected_transcripts")
+    assert tuple(rejected.first()) == (4, "old", "old_trans.json", "empty_file")

@@ -1,5 +1,6 @@
 """Estimates lie within their stated error of the exact answer."""
 
+import itertools
 import math
 
 import numpy as np
@@ -36,7 +37,8 @@ def test_an_interval_that_one_looping_hypothesis_dominates(spark):
 def test_intervals_of_the_stored_models(spark, data_root):
     folder = str(data_root / "sf0.1")
     pairs = pd.DataFrame(run_sql(f"WITH {PAIRS} SELECT * FROM pairs WHERE lang = 'hi_in' AND split = 'test'", folder))
-    shared = pairs.query("model != 'baseline'").merge(pairs.query("model == 'baseline'"), on="utterance_id", suffixes=("", "_base"))
+    baseline = pairs.query("model == 'baseline'")
+    shared = pairs.query("model != 'baseline'").merge(baseline, on="utterance_id", suffixes=("", "_base"))
     rows = by_key(scores.wer_gain_interval(spark, folder), "model")
     for model, own in shared.groupby("model"):
         assert_close_to_resampling(rows.pop(model), (own.edits_base - own.edits).to_numpy(), own.ref_words.to_numpy())
@@ -50,7 +52,7 @@ def test_quantiles(spark, data_dir):
                             FROM outputs WHERE label_ids IS NOT NULL""",
     }
     rows = rows_of(runs.length_quantiles(spark, data_dir).orderBy("measure", "pct"))
-    assert [(row["measure"], row["pct"]) for row in rows] == [(name, pct) for name in statements for pct in (1, 10, 50, 90, 99)]
+    assert [(row["measure"], row["pct"]) for row in rows] == list(itertools.product(statements, [1, 10, 50, 90, 99]))
     for row in rows:
         values = sorted(each["value"] for each in run_sql(statements[row["measure"]], data_dir))
         ranks = np.flatnonzero(np.equal(values, row["estimate"])) + 1
@@ -73,7 +75,8 @@ def test_distinct_words(spark, request, corpus_dir):
 
 def test_sampled_rates(spark, data_dir):
     rows = by_key(runs.wer_sampled_estimate(spark, data_dir), "step")
-    for step, scored in pd.DataFrame(run_sql(f"WITH {SCORED} SELECT step, edits, ref_words FROM scored", data_dir)).groupby("step"):
+    exact = pd.DataFrame(run_sql(f"WITH {SCORED} SELECT step, edits, ref_words FROM scored", data_dir))
+    for step, scored in exact.groupby("step"):
         row, rate = rows.pop(step), scored.edits.sum() / scored.ref_words.sum()
         standard_error = 3 * np.linalg.norm(scored.edits - rate * scored.ref_words) / scored.ref_words.sum()
         assert row["n_rows"] == len(scored)
@@ -99,12 +102,13 @@ def test_exact_curves_are_found(spark):
 
 
 def test_fits_of_the_stored_runs(spark, data_dir):
-    points = run_sql(f"WITH {LATEST_ENTRIES} SELECT run_id, step, wer FROM entries WHERE step > 0 AND isfinite(wer)", data_dir)
+    points = run_sql(f"WITH {LATEST_ENTRIES} SELECT * FROM entries WHERE step > 0 AND isfinite(wer)", data_dir)
     fits = by_key(runs.wer_curve_fit(spark, data_dir), "run_id")
     for run_id, own in pd.DataFrame(points).groupby("run_id"):
         if len(own) >= 6:
             fit, steps, rates = fits.pop(run_id), own.step.to_numpy(), own.wer.to_numpy()
-            least = min(np.polyfit(np.exp(-steps / tau), rates, 1, full=True)[1][0] for tau in np.geomspace(50, 5000, 500))
+            decays = (np.exp(-steps / tau) for tau in np.geomspace(50, 5000, 500))
+            least = min(np.polyfit(decay, rates, 1, full=True)[1][0] for decay in decays)
             assert (fit["n_points"], fit["sse"]) == (len(own), pytest.approx(squared_error(fit, steps, rates)))
             assert 50 <= fit["tau"] <= 5000
             assert fit["sse"] <= least * 1.0001

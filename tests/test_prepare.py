@@ -59,7 +59,8 @@ def decodable(data_dir):
     files = {row["file_name"]: row["content"] for row in stored(data_dir, "cache_files")}
     rows = run_sql(f"SELECT *, {normalized('transcription')} AS normalized FROM ({VALID_SAMPLES})", data_dir)
     sounds = ((row, brute_force.decode_wav(files[row["audio_file"]])) for row in rows)
-    return {row["row_no"]: row | {"rate": sound[0], "samples": sound[2]} for row, sound in sounds if sound and len(sound[2])}
+    audible = (row | {"rate": sound[0], "samples": sound[2]} for row, sound in sounds if sound and len(sound[2]))
+    return {row["row_no"]: row for row in audible}
 
 
 def test_tables_hold_features_and_skipped_rows_are_listed(spark, corpus, tmp_path):
@@ -77,8 +78,10 @@ def test_tables_hold_features_and_skipped_rows_are_listed(spark, corpus, tmp_pat
 
 def test_a_rerun_replaces_the_tables_with_the_same_rows(corpus, tmp_path):
     manifest, cache, tokenizer = corpus
-    first = by_key(prepare_training_set(manifest, cache, tokenizer, f"{tmp_path}/out", DOCUMENTED), "row_no")
-    second = by_key(prepare_training_set(manifest.repartition(5), cache, tokenizer, f"{tmp_path}/out", DOCUMENTED), "row_no")
+    first, second = (
+        by_key(prepare_training_set(rows, cache, tokenizer, f"{tmp_path}/out", DOCUMENTED), "row_no")
+        for rows in (manifest, manifest.repartition(5))
+    )
     assert first == second
     assert 15 not in first
     assert first[1]["labels"] == brute_force.encoder(SMALL_VOCAB)("ab ab")
@@ -93,7 +96,8 @@ def test_missing_columns_and_no_samples_fail_clearly(corpus, tmp_path):
 
 
 def test_the_standard_recipe_on_the_stored_corpus(spark, data_dir, decodable):
-    rows, encode = by_key(queries.prepare_training_set(spark, data_dir), "row_no"), brute_force.encoder(stored(data_dir, "vocab"))
+    rows = by_key(queries.prepare_training_set(spark, data_dir), "row_no")
+    encode = brute_force.encoder(stored(data_dir, "vocab"))
     assert set(rows) == set(decodable)
     assert_fair_split(rows.values(), 10)
     for row_no, sample in decodable.items():
@@ -109,7 +113,8 @@ def test_the_standard_recipe_on_the_stored_corpus(spark, data_dir, decodable):
 
 
 def test_the_documented_recipe_on_the_stored_corpus(spark, data_dir, decodable):
-    rows, encode = by_key(queries.prepare_documented_recipe(spark, data_dir), "row_no"), brute_force.encoder(stored(data_dir, "vocab"))
+    rows = by_key(queries.prepare_documented_recipe(spark, data_dir), "row_no")
+    encode = brute_force.encoder(stored(data_dir, "vocab"))
     assert set(rows) == {row_no for row_no, sample in decodable.items() if sample["normalized"]}
     assert_fair_split(rows.values(), 15, "speaker_id")
     assert np.mean([row["gain"] is not None for row in rows.values()]) == pytest.approx(0.7, abs=0.15)
@@ -133,14 +138,16 @@ def test_benchmark_batches(spark, request, corpus_dir):
     rows = rows_of(queries.prepare_benchmark_set(spark, folder).orderBy("utterance_id"))
     for place, (row, source, labels) in enumerate(zip(rows, usable, lists, strict=True)):
         frames, longest = brute_force.log_mel(source["samples"]), max(map(len, lists[place // 4 * 4 :][:4]))
-        padded = labels + [-100] * (longest - len(labels))
-        assert list(row.values()) == [source["utterance_id"], place // 4, padded, len(frames), pytest.approx(brute_force.rms(frames))]
+        padded, level = labels + [-100] * (longest - len(labels)), pytest.approx(brute_force.rms(frames))
+        assert list(row.values()) == [source["utterance_id"], place // 4, padded, len(frames), level]
 
 
 def test_another_slice_and_its_unusable_utterances(spark, tokenizer, tmp_path):
     sounds = [("a", ([0.5], 16_000)), (None, ([0.5], 16_000)), ("a", None), ("a", ([], 16_000)), ("a", ([0.5], None))]
-    utterances = frame(spark, [(key, "mr_in", "train", None, *each) for key, each in enumerate(sounds)], "eval_utterances")
+    rows = [(key, "mr_in", "train", None, *each) for key, each in enumerate(sounds)]
+    utterances = frame(spark, rows, "eval_utterances")
     batches = prepare_benchmark_set(utterances, tokenizer, str(tmp_path), Slice("mr_in", "train"))
     assert list(by_key(batches, "utterance_id")) == [0]
     assert not {"audio", "samples", "raw_transcription"} & set(batches.columns)
-    assert dict(spark.read.parquet(f"{tmp_path}/unusable").collect()) == {1: "no_text", 2: "no_audio", 3: "no_audio", 4: "wrong_rate"}
+    reasons = dict(spark.read.parquet(f"{tmp_path}/unusable").collect())
+    assert reasons == {1: "no_text", 2: "no_audio", 3: "no_audio", 4: "wrong_rate"}

@@ -8,8 +8,8 @@ from speechprep.functions.signal import log_mel
 from speechprep.operators.tokenizer import Tokenizer
 from speechprep.plans import recognize
 from speechprep.queries import models as queries
-from speechprep.recognizer.adapters import Tuning, fine_tune
-from speechprep.recognizer.model import Recognizer, load_arrays, to_levels
+from speechprep.recognizer.adapters import Adapter, Tuning, fine_tune
+from speechprep.recognizer.model import Recognizer, to_levels
 from speechprep.recognizer.training import train
 from speechprep.runtime.folder import Folder
 from speechprep.sources.snapshot import Snapshot
@@ -26,6 +26,10 @@ def spoken(text, voice=STANDARD):
     return np.concatenate([tone(voice[each], 0.05) for each in f" {text} "])
 
 
+def heard(recognizer, text, voice=STANDARD):
+    return recognizer.transcribe(to_levels(log_mel(spoken(text, voice))))
+
+
 def texts(n, seed):
     dice = random.Random(seed)
     return [" ".join(dice.choices(["ac", "cb", "c", "cacbc"], k=3)) for _ in range(n)]
@@ -50,7 +54,8 @@ def test_held_out_character_error_rate(spark, data_root, size, limit):
            AND text IS NOT NULL AND audio.sampling_rate = 16000 AND len(audio.samples) > 0""",
         folder,
     )
-    assert {key: row["ref_chars"] for key, row in rows.items()} == {each["utterance_id"]: len(each["text"]) for each in expected}
+    lengths = {each["utterance_id"]: len(each["text"]) for each in expected}
+    assert {key: row["ref_chars"] for key, row in rows.items()} == lengths
     for each in expected[:10]:
         row = rows[each["utterance_id"]]
         assert row["char_edits"] == brute_force.edits(each["text"], row["hypothesis"])
@@ -73,7 +78,7 @@ def test_without_training_data_nothing_is_heard(spark):
 def test_a_saved_model_transcribes_new_texts(spark, model, tmp_path):
     model.save(Folder.at(spark, str(tmp_path)))
     loaded = Recognizer.load(Folder.at(spark, str(tmp_path)))
-    assert [loaded.transcribe(to_levels(log_mel(spoken(text)))) for text in texts(5, seed=1)] == texts(5, seed=1)
+    assert [heard(loaded, text) for text in texts(5, seed=1)] == texts(5, seed=1)
     assert loaded.transcribe(to_levels(log_mel(np.ones(1)))) == ""
 
 
@@ -85,8 +90,9 @@ def test_alignment_masks_what_the_text_does_not_explain(model):
 
 def test_fine_tuning_is_repeatable_and_leaves_the_model_frozen(spark, model):
     frozen, accented = model.weights.copy(), examples(spark, 20, ACCENT)
-    (*_, (_, first, _)), (*_, (_, second, _)) = (fine_tune(model, accented.repartition(n), SHORT) for n in (1, 3))
-    assert np.array_equal(first.factors, second.factors)
+    runs = (fine_tune(model, accented.repartition(n), SHORT) for n in (1, 3))
+    first, second = ([adapter.factors for _, adapter, _ in run] for run in runs)
+    assert np.array_equal(first, second)
     assert np.array_equal(model.weights, frozen)
 
 
@@ -104,10 +110,11 @@ def test_the_kept_adapter_has_learnt_an_accent(spark, model, tmp_path):
     assert entries[-1]["loss"] < entries[0]["loss"]
     (best,) = (entry for entry in entries if entry["is_best"])
     assert best == min(entries[1::2], key=lambda entry: entry["wer"])
-    assert np.array_equal(load_arrays(folder, "adapter")["factors"], load_arrays(folder, f"checkpoint-{best['step']}")["factors"])
+    kept, saved = (Adapter.load(folder, name) for name in ("adapter", f"checkpoint-{best['step']}"))
+    assert np.array_equal(kept.factors, saved.factors)
 
     def errors(recognizer):
-        return sum(brute_force.edits(text, recognizer.transcribe(to_levels(log_mel(spoken(text, ACCENT))))) for text in texts(10, seed=3))
+        return sum(brute_force.edits(text, heard(recognizer, text, ACCENT)) for text in texts(10, seed=3))
 
     assert errors(recognize.load_tuned(model, folder)) < errors(model) / 2
 
@@ -116,7 +123,8 @@ def test_generation_stops_at_the_limit(spark, model, tmp_path):
     said = {1: "ac cb", 2: " ".join(["cb"] * 100)}
     rows = [(key, "hi_in", "test", None, text, (spoken(text), 16_000)) for key, text in said.items()]
     tokenizer = Tokenizer.load(frame(spark, SMALL_VOCAB, "vocab"))
-    predictions = recognize.transcribe_benchmark({"m": model}, frame(spark, rows, "eval_utterances"), tokenizer, str(tmp_path))
+    utterances = frame(spark, rows, "eval_utterances")
+    predictions = recognize.transcribe_benchmark({"m": model}, utterances, tokenizer, str(tmp_path))
     short, long = rows_of(predictions.orderBy("utterance_id"))
     assert short["hypothesis"] == said[1]
     assert (len(long["pred_ids"]), long["hypothesis"]) == (225, said[2][:222])

@@ -31,7 +31,8 @@ def test_all_kernels_agree_with_the_textbook(spark):
         said, heard = brute_force.words(row["reference"]), brute_force.words(row["hypothesis"])
         edits, minus_hits = brute_force.edit_table(said, heard)[-1][-1]
         assert (row["ref_words"], row["hyp_words"], row["edits"]) == (len(said), len(heard), edits)
-        assert list(row["errors"].values()) == [len(said), len(heard), edits, len(said) + len(heard) - edits + 2 * minus_hits]
+        substitutions = len(said) + len(heard) - edits + 2 * minus_hits
+        assert list(row["errors"].values()) == [len(said), len(heard), edits, substitutions]
         assert [tuple(swap.values()) for swap in row["swaps"]] == brute_force.substitutions(said, heard)
 
 
@@ -47,7 +48,8 @@ def test_a_batch_of_only_empty_texts(spark):
 
 
 def test_the_rate_is_a_ratio_of_sums_and_ties_share_a_place(spark):
-    pairs = [("m", "a b c d", "a x c"), ("m", "e", "e"), ("tie", "a b c d e", "a b c"), ("bad", "a", ""), ("none", "", "a")]
+    pairs = [("m", "a b c d", "a x c"), ("m", "e", "e"), ("tie", "a b c d e", "a b c")]
+    pairs += [("bad", "a", ""), ("none", "", "a")]
     ranked = rank_models(score_pairs(frame(spark, pairs, "model string, reference string, hypothesis string")))
     assert {row.model: (row.wer, row.place) for row in ranked.collect()} == {
         "m": (0.4, 1),
@@ -58,7 +60,8 @@ def test_the_rate_is_a_ratio_of_sums_and_ties_share_a_place(spark):
 
 
 def test_numbers_are_shortened_last(spark):
-    rates = frame(spark, [("a", 68.116), ("baseline", 74.144), ("b", 74.146), ("c", None)], "model string, wer_percent double")
+    percents = {"a": 68.116, "baseline": 74.144, "b": 74.146, "c": None}
+    rates = frame(spark, percents.items(), "model string, wer_percent double")
     assert {row.model: row.notes for row in with_notes(rates).collect()} == {
         "baseline": "Baseline",
         "a": "Improvement: 6.03%",

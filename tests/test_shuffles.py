@@ -66,5 +66,14 @@ def test_results_keep_their_rows_across_full_batches(spark, monkeypatch):
     def grid(n):
         return {"grid": np.full((n, 3), n, np.float32)} if n % 3 else None
 
-    extended = batches.extend_rows(spark.range(20, numPartitions=1), grid, ["id"], "grid array<array<float>>, unset int")
+    numbers = spark.range(20, numPartitions=1)
+    extended = batches.extend_rows(numbers, grid, ["id"], "grid array<array<float>>, unset int")
     assert rows_of(extended) == [{"id": n, "grid": [[n] * 3] * n, "unset": None} for n in range(20) if n % 3]
+
+
+@pytest.mark.parametrize(("limit", "is_salted"), [(400, False), (399, True)])
+def test_a_lookup_is_broadcast_only_up_to_its_limit(skewed, lookup, monkeypatch, limit, is_salted):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    joined = skew.counted_join(skewed, lookup, ["key"], ["id"])
+    assert ("_salt" in plan_of(joined)) == is_salted
+    assert_same_rows(joined, rows_of(skewed.join(lookup, "key")))

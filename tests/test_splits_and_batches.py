@@ -15,7 +15,9 @@ def held_out(sides) -> set[int]:
     return {row.id for row in sides.where("split = 'validation'").collect()}
 
 
-@pytest.mark.parametrize(("n", "share", "expected"), [(103, 0.1, 11), (103, 0.15, 16), (100, 0.07, 7), (1, 0.1, 1), (0, 0.1, 0)])
+@pytest.mark.parametrize(
+    ("n", "share", "expected"), [(103, 0.1, 11), (103, 0.15, 16), (100, 0.07, 7), (1, 0.1, 1), (0, 0.1, 0)]
+)
 def test_the_validation_set_has_its_exact_size(spark, n, share, expected):
     assert len(held_out(split(spark.range(n), "id", share))) == expected
 
@@ -33,10 +35,13 @@ def test_hot_small_and_null_strata_all_get_their_share(spark):
     assert_fair_split(rows_of(sides), 15, "speaker_id")
 
 
-@pytest.mark.parametrize(("query", "percent", "stratum"), [(queries.split_random, 10, None), (queries.split_stratified, 15, "speaker_id")])
+@pytest.mark.parametrize(
+    ("query", "percent", "stratum"), [(queries.split_random, 10, None), (queries.split_stratified, 15, "speaker_id")]
+)
 def test_the_stored_manifest_is_split_whole(spark, data_dir, query, percent, stratum):
     sides, column = by_key(query(spark, data_dir), "row_no"), stratum or "recording_id"
-    assert {key: row[column] for key, row in sides.items()} == {row["row_no"]: row[column] for row in stored(data_dir, "manifest")}
+    listed = {row["row_no"]: row[column] for row in stored(data_dir, "manifest")}
+    assert {key: row[column] for key, row in sides.items()} == listed
     assert_fair_split(sides.values(), percent, stratum)
 
 
@@ -55,7 +60,8 @@ def test_the_start_token_goes_only_if_the_whole_batch_has_it(spark):
 
 def test_each_epoch_has_its_own_repeatable_order(spark):
     first, again, second = (
-        by_key(shuffle_epoch(spark.range(200, numPartitions=n), "id", epoch), "id") for n, epoch in [(1, 0), (6, 0), (1, 1)]
+        by_key(shuffle_epoch(spark.range(200, numPartitions=n), "id", epoch), "id")
+        for n, epoch in [(1, 0), (6, 0), (1, 1)]
     )
     assert first == again != second
 

@@ -76,15 +76,17 @@ def test_pairs_with_late_files_after_a_crash(spark, corpus, tmp_path):
 def test_every_transcript_lands_in_one_table_after_a_crash(spark, corpus, tmp_path):
     job = TranscriptLabels(spark, str(tmp_path), corpus.tokenizer())
     labelled = deliver_with_a_crash(job, corpus, "cache_files", "hash(file_name) > 0").selectExpr("file_name", "'ok'")
-    assert_same_rows(job.quarantine.read().union(labelled), run_sql(f"SELECT file_name, status FROM ({TRANSCRIPT_EXTRACT})", corpus.folder))
+    expected = run_sql(f"SELECT file_name, status FROM ({TRANSCRIPT_EXTRACT})", corpus.folder)
+    assert_same_rows(job.quarantine.read().union(labelled), expected)
 
 
 def test_every_audio_file_lands_in_one_table_after_a_crash(spark, corpus, tmp_path):
     job = AudioFeatures(spark, str(tmp_path))
     result = deliver_with_a_crash(job, corpus, "cache_files", "hash(file_name) > 0")
-    assert by_key(result, "file_name") == by_key(file_features(corpus["cache_files"]).select(result.columns), "file_name")
+    in_one_batch = file_features(corpus["cache_files"]).select(result.columns)
+    assert by_key(result, "file_name") == by_key(in_one_batch, "file_name")
     names = job.quarantine.read().select("file_name").union(result.select("file_name"))
-    assert_same_rows(names, run_sql("SELECT file_name FROM cache_files WHERE ends_with(file_name, '.wav')", corpus.folder))
+    assert_same_rows(names, run_sql("SELECT file_name FROM cache_files WHERE file_name LIKE '%.wav'", corpus.folder))
 
 
 @pytest.mark.parametrize("max_broadcast_tokens", [1000, 1])
