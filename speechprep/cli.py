@@ -40,6 +40,8 @@ OPTIONS = {
     "single-line": {"action": "store_true", "help": "no cell of the manifest has a line break, so it can be split"},
     "recipe": {"default": "standard", "choices": list(RECIPES), "help": "how to clean, augment and split"},
     "no-augment": {"action": "store_true", "help": "leave all waveforms unchanged"},
+    "clean-validation": {"action": "store_true", "help": "augment only the training samples"},
+    "all-segments": {"action": "store_true", "help": "use all segments of a transcript, not only the first"},
     "seed": {"default": SEED, "type": int, "help": "the seed of all random choices"},
     "steps": {"default": Tuning.max_steps, "type": int, "help": "the number of optimiser steps"},
     "lang": {"default": TEST_SET.lang, "help": "the benchmark language"},
@@ -47,7 +49,7 @@ OPTIONS = {
 }
 CORPUS = ("manifest", "single-line", "cache")
 STORE = ("store", "web-prefix")
-RECIPE = ("vocab", "recipe", "no-augment", "seed")
+RECIPE = ("vocab", "recipe", "no-augment", "clean-validation", "all-segments", "seed")
 BENCHMARK = ("benchmark", "lang", "split")
 
 log = logging.getLogger("speechprep")
@@ -71,8 +73,14 @@ def _tokenizer(spark, args) -> Tokenizer:
 
 
 def _recipe(args) -> prepare.Recipe:
-    recipe = replace(RECIPES[args.recipe], seed=args.seed)
-    return replace(recipe, augmentation=OFF) if args.no_augment else recipe
+    recipe = RECIPES[args.recipe]
+    return replace(
+        recipe,
+        augmentation=OFF if args.no_augment else recipe.augmentation,
+        augment_validation=not args.clean_validation,
+        join_segments=args.all_segments,
+        seed=args.seed,
+    )
 
 
 def _download(spark, args):

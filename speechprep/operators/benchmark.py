@@ -44,11 +44,11 @@ def usable(utterances: DataFrame) -> DataFrame:
     return transcribed(utterances).where(is_model_input()).select("utterance_id", "raw_transcription", "audio.samples")
 
 
-def unusable(utterances: DataFrame) -> DataFrame:
-    """`utterance_id` and `reason` of the others."""
+def screen(utterances: DataFrame) -> DataFrame:
+    """`utterance_id` and `raw_transcription` of all utterances, with a `reason` for those that are not `usable`."""
     reason = (
         F.when(F.col("raw_transcription").isNull(), "no_text")
         .when(~has_sound(), "no_audio")
         .when(~is_model_input(), "wrong_rate")
     )
-    return utterances.select("utterance_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return utterances.select("utterance_id", "raw_transcription", reason.alias("reason"))

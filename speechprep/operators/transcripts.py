@@ -1,6 +1,6 @@
 """Transcript files to text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speechprep.functions.structs import computed_once
@@ -14,12 +14,16 @@ def _parsed(files: DataFrame) -> DataFrame:
     return files.where(is_kind(TRANSCRIPT)).select("*", parts).drop("content")
 
 
-def extract_transcripts(files: DataFrame) -> DataFrame:
+def _full_text() -> Column:
+    return F.array_join(F.array_remove("texts", ""), " ")
+
+
+def extract_transcripts(files: DataFrame, join_segments: bool = False) -> DataFrame:
     """The transcript files with a `status` of 'ok', 'empty' or 'corrupt' in place of their `content`.
 
-    An 'ok' file has the text of its first segment as `transcription`; any other has a `reason`.
+    An 'ok' file has the text of its first segment, or of all, as `transcription`; any other has a `reason`.
     """
-    text, damage = F.nullif(F.get("texts", 0), F.lit("")), F.col("damage")
+    text, damage = F.nullif(_full_text() if join_segments else F.get("texts", 0), F.lit("")), F.col("damage")
     return (
         _parsed(files)
         .withColumns(
@@ -39,15 +43,14 @@ def usable_transcripts(files: DataFrame) -> DataFrame:
 
 def all_segments(files: DataFrame) -> DataFrame:
     """For transcripts that are lists: the text of all segments, and how many words lie beyond the first."""
-    full_text = F.array_join(F.array_remove("texts", ""), " ")
-    n_words = word_count(full_text).cast("bigint")
+    n_words = word_count(_full_text()).cast("bigint")
     return (
         _parsed(files)
         .where("is_list")
         .select(
             "file_name",
             F.array_size("texts").alias("n_segments"),
-            full_text.alias("full_text"),
+            _full_text().alias("full_text"),
             n_words.alias("n_words"),
             (n_words - F.coalesce(word_count(F.get("texts", 0)), F.lit(0))).alias("n_words_lost"),
         )

@@ -14,8 +14,8 @@ STATUSES = ("no_url", "cached", "fetched", "failed")
 
 def manifest_urls(manifest: DataFrame) -> DataFrame:
     """Two rows per manifest row: `row_no`, `recording_id`, `kind` and the URL as typed, `raw_url`."""
-    urls = [F.col(column).alias(kind) for kind, column in URL_COLUMNS.items()]
-    return manifest.unpivot(["row_no", "recording_id"], urls, "kind", "raw_url")
+    urls = [F.struct(F.lit(kind).alias("kind"), F.col(column).alias("raw_url")) for kind, column in URL_COLUMNS.items()]
+    return manifest.select("row_no", "recording_id", F.inline(F.array(*urls)))
 
 
 def parsed_urls(manifest: DataFrame, web_prefix: str = WEB_PREFIX) -> DataFrame:

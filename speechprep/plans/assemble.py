@@ -7,6 +7,7 @@ from speechprep.errors import InputError
 from speechprep.functions.urls import WEB_PREFIX
 from speechprep.operators.cache import match_files
 from speechprep.operators.samples import loaded_samples, transcript_rejects
+from speechprep.operators.transcripts import extract_transcripts
 from speechprep.plans.download import download_corpus
 from speechprep.runtime.folder import Folder
 from speechprep.runtime.scratch import checkpoint
@@ -18,12 +19,14 @@ SAMPLE_COLUMNS = ("row_no", "recording_id", "duration")
 NO_PAIRS = "no valid pair of audio and transcript is left; an audit of the cache shows how its files are named"
 
 
-def match_cache(manifest: DataFrame, cache: Cache, with_headers: bool = True) -> DataFrame:
+def match_cache(manifest: DataFrame, cache: Cache, with_headers: bool = True, join_segments: bool = False) -> DataFrame:
     """What samples need of each manifest row, with its inspected `audio` and `transcript`. A speaker is optional."""
     require_columns(manifest.columns, SAMPLE_COLUMNS, "the manifest")
     speaker = F.col("speaker_id") if "speaker_id" in manifest.columns else F.lit(None).cast("bigint")
     rows = manifest.select(*SAMPLE_COLUMNS, speaker.alias("speaker_id"))
-    return match_files(rows, cache.inspect(rows, with_headers))
+    files = cache.inspect(rows, with_headers)
+    texts = extract_transcripts(files.transcripts, join_segments)
+    return match_files(rows, files.audio.unionByName(texts, allowMissingColumns=True))
 
 
 def list_rejects(matched: DataFrame, report_dir: str) -> DataFrame:

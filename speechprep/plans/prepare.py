@@ -14,7 +14,7 @@ from speechprep.errors import InputError
 from speechprep.functions.draws import SEED
 from speechprep.functions.text import normalize, strip
 from speechprep.operators import audio, benchmark
-from speechprep.operators.augment import HEAVY, LIGHT, Augmentation, plan_augmentation
+from speechprep.operators.augment import HEAVY, LIGHT, OFF, Augmentation, plan_augmentation
 from speechprep.operators.batching import assign_batches, collate
 from speechprep.operators.samples import MIN_SECONDS, loaded_samples, valid_samples
 from speechprep.operators.splits import TRAIN, VALIDATION, VALIDATION_SHARE, split
@@ -32,7 +32,11 @@ SAMPLES_PER_TASK = 500
 
 @dataclass(frozen=True)
 class Recipe:
+    """How samples are made. By default only a transcript's first segment counts, and both sides are augmented."""
+
     augmentation: Augmentation = LIGHT
+    augment_validation: bool = True
+    join_segments: bool = False
     normalize_text: bool = False
     validation_share: float = VALIDATION_SHARE
     stratify_by: str | None = None
@@ -53,40 +57,45 @@ def prepare_training_set(
 
     What is skipped is listed in `rejected_transcripts` and `undecodable_audio`.
     """
-    matched = checkpoint(match_cache(manifest, cache))
+    matched = checkpoint(match_cache(manifest, cache, join_segments=recipe.join_segments))
     list_rejects(matched, output_dir)
     damaged = matched.where(F.col("audio.status") != "ok").select("row_no", "audio.file_name", "audio.status")
     report_skipped(damaged, f"{output_dir}/undecodable_audio", "rows with undecodable audio")
 
-    samples = _plan_samples(matched, recipe)
+    samples = _split_samples(matched, recipe)
     counted = samples.select("split").union(loaded_samples(matched).select(F.lit("loaded")))
     sizes = {TRAIN: 0, VALIDATION: 0, **dict(counted.groupBy("split").count().collect())}
     if not sizes[TRAIN] + sizes[VALIDATION]:
         raise InputError(NO_PAIRS)
     log.info("%(loaded)d samples are loaded: %(train)d for training, %(validation)d for validation", sizes)
 
-    def write(name):
-        labelled = _with_labels(samples.where(F.col("split") == name), tokenizer, recipe)
-        n_tasks = max(parallelism(manifest.sparkSession), sizes[name] // SAMPLES_PER_TASK)
-        table = cache.with_features(labelled, n_tasks).drop("selected", "noise_seed")
-        return write_table(table, f"{output_dir}/{name}", **SIGNAL_OPTIONS)
+    def write(side):
+        n_tasks = max(parallelism(manifest.sparkSession), sizes[side] // SAMPLES_PER_TASK)
+        table = cache.with_features(_plan_side(samples, side, tokenizer, recipe), n_tasks).drop("noise_seed")
+        return write_table(table, f"{output_dir}/{side}", **SIGNAL_OPTIONS)
 
     return write(TRAIN).unionByName(write(VALIDATION))
 
 
-def _plan_samples(matched: DataFrame, recipe: Recipe) -> DataFrame:
+def _split_samples(matched: DataFrame, recipe: Recipe) -> DataFrame:
     samples = valid_samples(matched.where(F.col("audio.status") == "ok"), recipe.min_seconds)
     if recipe.normalize_text:
+        # These are just the texts that normalising will leave non-empty.
         samples = samples.where(strip(F.col("transcription")) != "")
-    sides = split(samples, "row_no", recipe.validation_share, recipe.seed, recipe.stratify_by)
-    planned = plan_augmentation(sides, "row_no", recipe.augmentation, recipe.seed)
-    return planned.withColumn("augmented", F.coalesce("speed_factor", "noise_amp", "gain").isNotNull())
+    return split(samples, "row_no", recipe.validation_share, recipe.seed, recipe.stratify_by)
 
 
-def _with_labels(samples: DataFrame, tokenizer: Tokenizer, recipe: Recipe) -> DataFrame:
+def _plan_side(samples: DataFrame, side: str, tokenizer: Tokenizer, recipe: Recipe) -> DataFrame:
+    """The samples of one side with their `labels` and the parameters of their augmentation."""
+    how = recipe.augmentation if side == TRAIN or recipe.augment_validation else OFF
+    planned = plan_augmentation(samples.where(F.col("split") == side), "row_no", how, recipe.seed)
     if recipe.normalize_text:
-        samples = samples.withColumn("transcription", normalize(F.col("transcription")))
-    return tokenizer.encode(samples, "transcription").drop("transcription")
+        planned = planned.withColumn("transcription", normalize(F.col("transcription")))
+    return (
+        tokenizer.encode(planned, "transcription")
+        .withColumn("augmented", F.coalesce("speed_factor", "noise_amp", "gain").isNotNull())
+        .drop("transcription", "selected")
+    )
 
 
 def prepare_benchmark_set(
@@ -94,14 +103,15 @@ def prepare_benchmark_set(
 ) -> DataFrame:
     """Write the table `batches` of features and padded labels; what cannot be used is listed in `unusable`."""
     chosen = part.of(utterances)
-    report_skipped(benchmark.unusable(chosen), f"{output_dir}/unusable", "unusable utterances")
-    usable = benchmark.usable(chosen)
-    batched = assign_batches(usable.drop("samples"), ["utterance_id"])
+    screened = checkpoint(benchmark.screen(chosen))
+    unusable = screened.where(F.col("reason").isNotNull()).drop("raw_transcription")
+    report_skipped(unusable, f"{output_dir}/unusable", "unusable utterances")
+
+    batched = assign_batches(screened.where(F.col("reason").isNull()), ["utterance_id"])
     layout = collate(tokenizer.encode(batched, "raw_transcription"), tokenizer.id_of(BOS))
+    features = audio.waveform_features(benchmark.usable(chosen).drop("raw_transcription"))
     # The kept side of an outer join is never broadcast, however small its compressed source looks.
-    batches = audio.waveform_features(usable.drop("raw_transcription")).join(
-        layout.select("utterance_id", "batch_no", "labels"), "utterance_id", "left"
-    )
+    batches = features.join(layout.select("utterance_id", "batch_no", "labels"), "utterance_id", "left")
     return write_table(batches, f"{output_dir}/batches", **SIGNAL_OPTIONS)
 
 
@@ -112,5 +122,6 @@ def store_benchmark(utterances: DataFrame, output_dir: str) -> DataFrame:
 
 def store_waveforms(files: DataFrame, output_dir: str) -> DataFrame:
     """Write the table `waveforms` of all audio as 16 kHz mono; the rest is listed in `undecodable_audio`."""
+    waveforms = write_table(audio.resampled(files), f"{output_dir}/waveforms", **SIGNAL_OPTIONS)
     report_skipped(audio.undecodable(files), f"{output_dir}/undecodable_audio", "undecodable files")
-    return write_table(audio.resampled(files), f"{output_dir}/waveforms", **SIGNAL_OPTIONS)
+    return waveforms

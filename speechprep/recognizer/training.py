@@ -16,6 +16,7 @@ from speechprep.functions.signal import N_MELS, WINDOW_SAMPLES, log_mel
 from speechprep.recognizer.model import FULL_LEVEL, N_INPUTS, SILENCE, Recognizer, frames_of, to_levels
 from speechprep.runtime.batches import extend_rows
 from speechprep.runtime.scratch import checkpoint
+from speechprep.runtime.session import parallelism
 
 N_PASSES = 2
 VARIANCE_FLOOR = 0.05**2
@@ -84,9 +85,9 @@ def _frame_sums(examples: DataFrame, alphabet: str, model: Recognizer | None) ->
 
 def sum_cells(cells: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
     """Add up the tasks' `value` for each `cell` of an array; only that one array is collected."""
-    totals = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    totals = cells.repartition(parallelism(cells.sparkSession), "cell").groupBy("cell").sum("value").toArrow()
     array = np.zeros(shape)
-    array.flat[totals["cell"].to_numpy()] = totals["value"].to_numpy()
+    array.flat[totals["cell"].to_numpy()] = totals["sum(value)"].to_numpy()
     return array
 
 

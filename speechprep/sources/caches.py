@@ -1,24 +1,32 @@
 """The two forms of a cache that samples are made from: a folder of files, and a table of them."""
 
+import functools
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechprep.functions.wav import read_header
-from speechprep.operators.audio import FORMAT_COLUMNS, audio_formats, describe_format, sample_features
-from speechprep.operators.cache import AUDIO, TRANSCRIPT, claimed_names, is_kind
+from speechprep.functions.wav import header_of, read_header
+from speechprep.operators.audio import FORMAT_COLUMNS, describe_format, sample_features
+from speechprep.operators.cache import AUDIO, SUFFIXES, TRANSCRIPT, claimed_names, is_kind
 from speechprep.operators.skew import attach_payload, deal_out
-from speechprep.operators.transcripts import extract_transcripts
 from speechprep.runtime.batches import extend_rows
 from speechprep.runtime.folder import Folder
-from speechprep.sources.files import read_files
+from speechprep.runtime.scratch import checkpoint
+from speechprep.sources.files import read_files, with_size
+
+
+class CachedFiles(NamedTuple):
+    """Audio files by name and, if asked for, with their format; and transcript files with their `content`."""
+
+    audio: DataFrame
+    transcripts: DataFrame
 
 
 class Cache(Protocol):
-    def inspect(self, manifest: DataFrame, with_headers: bool = True) -> DataFrame:
-        """The files that `manifest` may use: transcripts as extracted, and audio with its format or by name only."""
+    def inspect(self, manifest: DataFrame, with_headers: bool = True) -> CachedFiles:
+        """At least those files that `manifest` can use."""
 
     def with_features(self, samples: DataFrame, n_tasks: int) -> DataFrame:
         """`sample_features` of each sample's `audio_file`, spread evenly however often a file is used."""
@@ -30,23 +38,13 @@ class FolderCache:
 
     folder: Folder
 
-    def inspect(self, manifest: DataFrame, with_headers: bool = True) -> DataFrame:
-        folder = self.folder
-
-        def look_at(name):
-            if folder.size(name) is None:
-                return None
-            if not with_headers:
-                return {}
-            try:
-                with folder.open(name) as source:
-                    return describe_format(read_header(source))
-            except PermissionError:
-                return describe_format(None)
-
-        sounds = extend_rows(claimed_names(manifest, AUDIO), look_at, ["file_name"], FORMAT_COLUMNS)
-        texts = extract_transcripts(read_files(claimed_names(manifest, TRANSCRIPT), folder))
-        return sounds.unionByName(texts, allowMissingColumns=True)
+    def inspect(self, manifest: DataFrame, with_headers: bool = True) -> CachedFiles:
+        names = claimed_names(manifest, AUDIO)
+        if with_headers:
+            audio = extend_rows(names, functools.partial(_read_format, self.folder), ["file_name"], FORMAT_COLUMNS)
+        else:
+            audio = with_size(names, self.folder).dropna().select("file_name")
+        return CachedFiles(audio, read_files(claimed_names(manifest, TRANSCRIPT), self.folder))
 
     def with_features(self, samples: DataFrame, n_tasks: int) -> DataFrame:
         return sample_features(deal_out(samples, "row_no", n_tasks=n_tasks), "audio_file", self.folder.read)
@@ -58,11 +56,29 @@ class TableCache:
 
     files: DataFrame
 
-    def inspect(self, manifest: DataFrame, with_headers: bool = True) -> DataFrame:
-        files = self.files.select("file_name", "content")
-        sounds = audio_formats(files) if with_headers else files.where(is_kind(AUDIO)).select("file_name")
-        return sounds.unionByName(extract_transcripts(files), allowMissingColumns=True)
+    def inspect(self, manifest: DataFrame, with_headers: bool = True) -> CachedFiles:
+        files = self.files.where(is_kind(AUDIO) | is_kind(TRANSCRIPT)).select("file_name", "content")
+        if with_headers:
+            # Both kinds lie in the same column, which is thus read once and kept without the audio.
+            adds = f"{FORMAT_COLUMNS}, content binary"
+            files = checkpoint(extend_rows(files, _without_samples, files.columns, adds, drop=["content"]))
+        transcripts = files.where(is_kind(TRANSCRIPT)).select("file_name", "content")
+        return CachedFiles(files.where(is_kind(AUDIO)).drop("content"), transcripts)
 
     def with_features(self, samples: DataFrame, n_tasks: int) -> DataFrame:
         sounds = self.files.where(is_kind(AUDIO)).select(F.col("file_name").alias("audio_file"), "content")
         return sample_features(attach_payload(samples, sounds, ["audio_file"], ["row_no"], n_tasks).drop("audio_file"))
+
+
+def _read_format(folder: Folder, name: str) -> dict | None:
+    if folder.size(name) is None:
+        return None
+    try:
+        with folder.open(name) as source:
+            return describe_format(read_header(source))
+    except PermissionError:
+        return describe_format(None)
+
+
+def _without_samples(name: str, content: bytes) -> dict:
+    return describe_format(header_of(content)) if name.endswith(SUFFIXES[AUDIO]) else {"content": content}

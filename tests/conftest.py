@@ -17,6 +17,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.codegen.fallback": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -68,7 +68,7 @@ def test_headers_from_a_folder_equal_those_from_bytes(spark, tmp_path):
     contents = {f"{name}.wav": each[0] for name, each in SOUND.items()} | {f"{name}.wav": BAD[name] for name in BAD}
     manifest = frame(spark, enumerate([*SOUND, *BAD, "absent"]), "manifest")
     folder, table = FolderCache(Folder.at(spark, fill(tmp_path, contents))), TableCache(files_frame(spark, contents))
-    assert by_key(folder.inspect(manifest), "file_name") == by_key(table.inspect(manifest), "file_name")
+    assert by_key(folder.inspect(manifest).audio, "file_name") == by_key(table.inspect(manifest).audio, "file_name")
 
 
 def test_stored_files_decode(spark, data_dir, decoded):

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from speechprep.errors import InputError
-from speechprep.operators.augment import OFF
+from speechprep.operators.augment import NOISE_ONLY, OFF
 from speechprep.operators.benchmark import Slice
 from speechprep.operators.tokenizer import Tokenizer
 from speechprep.plans.prepare import DOCUMENTED, STANDARD, prepare_benchmark_set, prepare_training_set
@@ -32,7 +32,7 @@ from tests.helpers import (
 # Twelve sound recordings, and made-up damage: an error page, a cut-off transcript and a blank one.
 FILES = {
     **{f"{n}.wav": wav(tone(100 * n, 0.1)) for n in range(1, 16)},
-    **{f"{n}_trans.json": b'[" AB  ab"]' for n in range(1, 16)},
+    **{f"{n}_trans.json": b'[" AB  ab", "c"]' for n in range(1, 16)},
     "13.wav": b"<error/>",
     "14_trans.json": b'["cut',
     "15_trans.json": b'[" "]',
@@ -87,6 +87,13 @@ def test_a_rerun_replaces_the_tables_with_the_same_rows(corpus, tmp_path):
     assert first[1]["labels"] == brute_force.encoder(SMALL_VOCAB)("ab ab")
 
 
+def test_whole_transcripts_and_a_clean_validation_set(corpus, tmp_path):
+    recipe = replace(STANDARD, augmentation=NOISE_ONLY, augment_validation=False, join_segments=True)
+    rows = by_key(prepare_training_set(*corpus, f"{tmp_path}/out", recipe), "row_no")
+    assert all(row["augmented"] == (row["split"] == "train") for row in rows.values())
+    assert rows[1]["labels"] == brute_force.encoder(SMALL_VOCAB)(" AB  ab c")
+
+
 def test_missing_columns_and_no_samples_fail_clearly(corpus, tmp_path):
     manifest, cache, tokenizer = corpus
     with pytest.raises(InputError, match=r"lacks the columns \['duration'\]; it has \['row_no'"):
