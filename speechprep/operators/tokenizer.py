@@ -37,9 +37,10 @@ class Tokenizer(ABC):
 
     @staticmethod
     def load(vocab: DataFrame, max_broadcast_tokens: int = MAX_BROADCAST_TOKENS) -> Tokenizer:
+        """Broadcast the vocabulary if its ids, and so its size, stay below the limit."""
         vocab = vocab.select("token", F.col("token_id").cast("int"), "is_special")
         head = vocab.limit(max_broadcast_tokens + 1).toArrow()
-        if len(head) <= max_broadcast_tokens:
+        if all(token_id < max_broadcast_tokens for token_id in head["token_id"].to_pylist()):
             return BroadcastTokenizer(head)
         return JoinedTokenizer(vocab)
 
@@ -81,17 +82,16 @@ class BroadcastTokenizer(Tokenizer):
         return rows.withColumn(into, piece_ids(text))
 
     def decode(self, rows: DataFrame, **ids_by_name: str) -> DataFrame:
-        # Spark searches a map from end to end, so the tokens lie in many tiny maps, found by the id's remainder.
-        buckets = [{} for _ in range(len(self._ranks) | 1)]
+        # One constant array indexed by id, as Spark would search a map from end to end for every token.
+        tokens = [None] * (max(self._ranks.values(), default=0) + 1)
         for token, token_id in self._ranks.items():
-            buckets[token_id % len(buckets)][token_id] = token
-        constant = F.from_json(F.lit(json.dumps(buckets, ensure_ascii=False)), "array<map<string, string>>")
-        table = constant.cast("array<map<int, string>>")
+            tokens[token_id] = token
+        by_id = F.from_json(F.lit(json.dumps(tokens, ensure_ascii=False)), "array<string>")
 
-        def token_of(token_id):
-            return F.try_element_at(F.get(table, F.pmod(token_id, len(buckets))), token_id)
+        def text_of(ids):
+            return _joined(ids, F.transform(ids, lambda token_id: F.get(by_id, token_id)))
 
-        return rows.withColumns({name: _joined(ids, F.transform(ids, token_of)) for name, ids in ids_by_name.items()})
+        return rows.withColumns({name: text_of(ids) for name, ids in ids_by_name.items()})
 
 
 class JoinedTokenizer(Tokenizer):

@@ -23,7 +23,7 @@ MAX_NAME_BYTES = 255
 
 def qualify(spark: SparkSession, path: str) -> tuple[str, str, str]:
     """Scheme, authority and absolute path that Spark itself would take `path` to mean."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     uri = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toUri()
     return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 

@@ -37,10 +37,10 @@ def data_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def odd_dir(spark, tmp_path_factory) -> str:
     return write_corpus(tmp_path_factory.mktemp("odd"), OddRows(1).tables())
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
+def empty_dir(spark, tmp_path_factory) -> str:
     return write_corpus(tmp_path_factory.mktemp("empty"), {"vocab": SMALL_VOCAB})

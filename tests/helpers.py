@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 
 from speechprep.sources.tables import SCHEMAS
 
-# The ids are sparse and the special tokens come last, so that nothing can lean on the usual layout.
+# The ids have gaps and the special tokens come last, so that nothing can lean on the usual layout.
 SMALL_VOCAB = [
-    {"token": token, "token_id": 100_000_000 * place + 7, "is_special": token.startswith("<")}
+    {"token": token, "token_id": 10 * place + 7, "is_special": token.startswith("<")}
     for place, token in enumerate(
         ["a", "b", "c", " ", "\t", "aa", "ab", " a", " ab", "abc"]
         + ["<eos>", "<bos>", "<unk>", "<pad>", "<hi>", "<transcribe>"]
