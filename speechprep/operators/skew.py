@@ -7,7 +7,7 @@ file, so frequent keys are salted explicitly.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechprep.runtime.scratch import checkpoint
@@ -19,9 +19,15 @@ MAX_SALTS = 4096
 
 ROWS_PER_SALT = 100_000
 PAYLOADS_PER_SALT = 20
+FILES_PER_TASK = 1000
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def tasks_for_files(spark: SparkSession, n_files: int) -> int:
+    """Enough tasks for every core, and none that has much to do over if its executor is lost."""
+    return max(parallelism(spark), n_files // FILES_PER_TASK)
+
+
 def deal_out(rows: DataFrame, *key: str, n_tasks: int | None = None) -> DataFrame:
     """Give every core a share of rows that are small but stand for much work, such as file names.
 
@@ -57,21 +63,26 @@ def counted_join(
     return salted_join(rows, lookup, on, spread_by, how)
 
 
-def attach_payload(
-    rows: DataFrame, payloads: DataFrame, on: Sequence[str], spread_by: Sequence[str], n_tasks: int | None = None
-) -> DataFrame:
-    """A left join to large values, such as audio, of which only the wanted ones are shuffled.
+def attach_payload(rows: DataFrame, payloads: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """A left join to large values, such as audio, which are shuffled once.
 
     Compressed payloads look small when they are not. So the hint keeps Spark from broadcasting or sorting them,
     and the explicit number of tasks from merging their partitions.
     """
-    key, n_tasks = [*on, "_salt"], n_tasks or parallelism(rows.sparkSession)
-    salted, copies = _salt(checkpoint(rows), payloads, on, spread_by, PAYLOADS_PER_SALT)
-    wanted = copies.join(salted, key, "left_semi").repartition(n_tasks, *key)
-    return salted.repartition(n_tasks, *key).hint("shuffle_hash").join(wanted, key, "left").drop("_salt")
-
-
-def _salt(rows, lookup, on, spread_by, rows_per_salt) -> tuple[DataFrame, DataFrame]:
+    rows = checkpoint(rows)
+    n_rows = rows.count()
+    if n_rows <= MAX_BROADCAST_ROWS:
+        wanted = rows.select(F.xxhash64(*on).alias("_wanted"))
+        payloads = payloads.join(F.broadcast(wanted), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
+    key, n_tasks = [*on, "_salt"], tasks_for_files(rows.sparkSession, n_rows)
+    salted, copies = _salt(rows, payloads, on, spread_by, PAYLOADS_PER_SALT)
+    built = salted.repartition(n_tasks, *key).hint("shuffle_hash")
+    return built.join(copies.repartition(n_tasks, *key), key, "left").drop("_salt")
+
+
+def _salt(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], rows_per_salt: int
+) -> tuple[DataFrame, DataFrame]:
     """Give each row of a hot key one of several salts, and the key's lookup row all of them."""
     key_hash = F.xxhash64(*on).alias("_key")
     hot_keys = (

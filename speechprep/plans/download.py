@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from speechprep.errors import InputError
 from speechprep.functions.urls import WEB_PREFIX, object_url
 from speechprep.operators.cache import standard_name
 from speechprep.operators.skew import deal_out
@@ -82,6 +83,8 @@ def fetch_objects(
 
     Returns `row_no`, `kind`, `raw_url`, `file_name` and a `status` of 'fetched', 'failed' or 'invalid'.
     """
+    if any(target.create().names()):
+        raise InputError(f"{target.root} must be empty, or old files would pass for fetched ones")
     requests = parsed_urls(manifest, web_prefix).select(
         "row_no",
         "kind",
@@ -90,7 +93,7 @@ def fetch_objects(
         object_url(F.col("bucket_name"), F.col("object_path")).alias("url"),
     )
     status = F.when(F.col("url").isNull(), "invalid").when(F.col("error").isNull(), "fetched").otherwise("failed")
-    copied = write_files(store.fetch(requests), target.create()).withColumn("status", status)
+    copied = write_files(store.fetch(requests), target).withColumn("status", status)
     outcomes = write_table(copied, f"{report_dir}/outcomes")
     failures = outcomes.where(F.col("status") != "fetched").select("row_no", "kind", "raw_url", "status")
     report_skipped(failures, f"{report_dir}/failed_urls", "failed URLs")

@@ -21,14 +21,11 @@ from speechprep.operators.splits import TRAIN, VALIDATION, VALIDATION_SHARE, spl
 from speechprep.operators.tokenizer import BOS, Tokenizer
 from speechprep.plans.assemble import NO_PAIRS, list_rejects, match_cache
 from speechprep.runtime.scratch import checkpoint
-from speechprep.runtime.session import parallelism
 from speechprep.sources.caches import Cache
 from speechprep.sources.tables import SIGNAL_OPTIONS, report_skipped, write_table
 
 log = logging.getLogger(__name__)
 
-SAMPLES_PER_TASK = 500
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -70,8 +67,7 @@ def prepare_training_set(
     log.info("%(loaded)d samples are loaded: %(train)d for training, %(validation)d for validation", sizes)
 
     def write(side):
-        n_tasks = max(parallelism(manifest.sparkSession), sizes[side] // SAMPLES_PER_TASK)
-        table = cache.with_features(_plan_side(samples, side, tokenizer, recipe), n_tasks).drop("noise_seed")
+        table = cache.with_features(_plan_side(samples, side, tokenizer, recipe)).drop("noise_seed")
         return write_table(table, f"{output_dir}/{side}", **SIGNAL_OPTIONS)
 
     return write(TRAIN).unionByName(write(VALIDATION))

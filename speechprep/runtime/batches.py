@@ -47,6 +47,11 @@ def extend_rows(
     return rows.mapInArrow(extend, StructType([rows.schema[name] for name in kept] + added.fields))
 
 
+def for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
+    """Call `action` in the tasks with the values of every row."""
+    drain(extend_rows(rows, action, rows.columns, "unused boolean", drop=rows.columns))
+
+
 def drain(rows: DataFrame) -> None:
     """Compute all rows for what that does on the side, and discard them."""
     rows.write.format("noop").mode("append").save()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from speechprep.functions.wav import header_of, read_header
 from speechprep.operators.audio import FORMAT_COLUMNS, describe_format, sample_features
 from speechprep.operators.cache import AUDIO, SUFFIXES, TRANSCRIPT, claimed_names, is_kind
-from speechprep.operators.skew import attach_payload, deal_out
+from speechprep.operators.skew import attach_payload, deal_out, tasks_for_files
 from speechprep.runtime.batches import extend_rows
 from speechprep.runtime.folder import Folder
 from speechprep.runtime.scratch import checkpoint
@@ -28,7 +28,7 @@ class Cache(Protocol):
     def inspect(self, manifest: DataFrame, with_headers: bool = True) -> CachedFiles:
         """At least those files that `manifest` can use."""
 
-    def with_features(self, samples: DataFrame, n_tasks: int) -> DataFrame:
+    def with_features(self, samples: DataFrame) -> DataFrame:
         """`sample_features` of each sample's `audio_file`, spread evenly however often a file is used."""
 
 
@@ -46,7 +46,8 @@ class FolderCache:
             audio = with_size(names, self.folder).dropna().select("file_name")
         return CachedFiles(audio, read_files(claimed_names(manifest, TRANSCRIPT), self.folder))
 
-    def with_features(self, samples: DataFrame, n_tasks: int) -> DataFrame:
+    def with_features(self, samples: DataFrame) -> DataFrame:
+        n_tasks = tasks_for_files(samples.sparkSession, samples.count())
         return sample_features(deal_out(samples, "row_no", n_tasks=n_tasks), "audio_file", self.folder.read)
 
 
@@ -65,9 +66,9 @@ class TableCache:
         transcripts = files.where(is_kind(TRANSCRIPT)).select("file_name", "content")
         return CachedFiles(files.where(is_kind(AUDIO)).drop("content"), transcripts)
 
-    def with_features(self, samples: DataFrame, n_tasks: int) -> DataFrame:
+    def with_features(self, samples: DataFrame) -> DataFrame:
         sounds = self.files.where(is_kind(AUDIO)).select(F.col("file_name").alias("audio_file"), "content")
-        return sample_features(attach_payload(samples, sounds, ["audio_file"], ["row_no"], n_tasks).drop("audio_file"))
+        return sample_features(attach_payload(samples, sounds, ["audio_file"], ["row_no"]).drop("audio_file"))
 
 
 def _read_format(folder: Folder, name: str) -> dict | None:

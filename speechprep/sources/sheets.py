@@ -14,6 +14,8 @@ from speechprep.operators.numbering import number_rows
 from speechprep.runtime.folder import Folder
 from speechprep.sources.tables import require_columns
 
+TEXT_COLUMNS = ("recording_id", "speaker_id", "rec_url_gcp", "transcription_url_gcp")
+
 # Quotes are doubled, backslashes are plain, and spaces belong to the cell.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -26,9 +28,9 @@ def read_manifest(
 ) -> DataFrame:
     """Read the sheet of recordings from a CSV file, or from a folder of parts that share a header.
 
-    Columns are found by name, and cells spelled like one of `missing` are null. A sheet without a `row_no`
-    column is numbered from 1 in file order. Spark reads a file in several tasks only if its cells hold no
-    line breaks, which `multiline=False` promises.
+    Columns are found by name, ids stay text, and cells spelled like one of `missing` are null. A sheet without a
+    `row_no` column is numbered from 1 in file order. Spark reads a file in several tasks only if its cells
+    hold no line breaks, which `multiline=False` promises.
     """
     try:
         sheet = spark.read.options(**READ_OPTIONS).option("multiLine", multiline).csv(path)
@@ -37,15 +39,10 @@ def read_manifest(
     require_columns(sheet.columns, REQUIRED_COLUMNS, f"the manifest at {path}")
 
     def cell(name):
-        return null_if_missing(F.col(name), missing) if name in sheet.columns else F.lit(None)
-
-    values = [
-        cell("recording_id").alias("recording_id"),
-        cell("speaker_id").try_cast("bigint").alias("speaker_id"),
-        cell("rec_url_gcp").alias("rec_url_gcp"),
-        cell("transcription_url_gcp").alias("transcription_url_gcp"),
-        decimal_number(cell("duration"), allow_infinite=True).alias("duration"),
-    ]
+        return null_if_missing(F.col(name), missing) if name in sheet.columns else F.lit(None).cast("string")
+
+    values = [cell(name).alias(name) for name in TEXT_COLUMNS]
+    values.append(decimal_number(cell("duration"), allow_infinite=True).alias("duration"))
     if "row_no" in sheet.columns:
         return sheet.select(F.col("row_no").cast("bigint"), *values)
 
@@ -55,7 +52,7 @@ def read_manifest(
 
 
 def write_manifest(manifest: DataFrame, path: str) -> None:
-    """Write a new folder of CSV parts that `read_manifest(..., missing=())` reads back unchanged."""
+    """Write a new folder of CSV parts that `read_manifest(..., missing=())` reads back without loss."""
     manifest.write.options(**DIALECT).csv(path, header=True)
 
 

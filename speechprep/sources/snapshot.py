@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechprep.operators.tokenizer import Tokenizer
-from speechprep.runtime.batches import drain, extend_rows
+from speechprep.runtime.batches import for_each_row
 from speechprep.runtime.folder import Folder, is_plain_name
 from speechprep.runtime.session import AUDIO_DEFAULTS, set_defaults
 from speechprep.sources.caches import TableCache
@@ -58,6 +58,5 @@ class Snapshot:
         name_inside = F.when(is_plain_name(F.col("file_name")), F.col("file_name")).otherwise(
             F.raise_error(F.concat(F.lit("not a plain file name: "), "file_name"))
         )
-        files = self[name].select(name_inside.alias("file_name"), F.col("content").cast("binary"))
-        drain(extend_rows(files, folder.write, files.columns, "written boolean", drop=files.columns))
+        for_each_row(self[name].select(name_inside.alias("file_name"), F.col("content").cast("binary")), folder.write)
         return folder

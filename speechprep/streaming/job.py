@@ -64,12 +64,12 @@ def first_arrivals(arrivals: DataFrame, key: Sequence[str], values: Sequence[str
     """Each `key` once, in the micro-batch that first brings it, with the least of its `values` there.
 
     `dropDuplicates` would send all copies of a key to one task and keep an arbitrary one. An aggregation
-    combines copies before the shuffle; a key is new if its earliest batch time is that of this batch.
+    combines copies before the shuffle, and an updated key is new if all its rows bear the same batch time.
     """
     return (
-        arrivals.withColumn("_seen_at", F.current_timestamp())
+        arrivals.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*key)
-        .agg(F.min(F.struct("_seen_at", *values)).alias("first"))
-        .where(F.col("first._seen_at") == F.current_timestamp())
-        .select(*key, *(f"first.{name}" for name in values))
+        .agg(F.min(F.struct(*values)).alias("least"), (F.min("_batch_time") == F.max("_batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(*key, "least.*")
     )

@@ -17,6 +17,10 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.default.parallelism": "4",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.sql.codegen.fallback": "false",
             "spark.ui.showConsoleProgress": "false",
         },
