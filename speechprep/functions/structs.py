@@ -1,4 +1,6 @@
-"""Unpacking structs that are costly to compute."""
+"""Values that are costly to compute, and must be computed only once a row."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,3 +12,8 @@ def computed_once(struct: Column) -> Column:
     Spark copies a plain projection into every filter on it, which would parse each file or record twice.
     """
     return F.inline(F.array(struct))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`. Spark would compute or copy a value anew for each element of an array that a lambda visits."""
+    return F.get(F.transform(F.array(value), body), 0)

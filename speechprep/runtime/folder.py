@@ -21,10 +21,16 @@ FORBIDDEN_IN_NAMES = r"[/\x00]"
 MAX_NAME_BYTES = 255
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The JVM's file system and full path that Spark itself would take `path` to mean."""
+    parsed = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    file_system = parsed.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(parsed)
+
+
 def qualify(spark: SparkSession, path: str) -> tuple[str, str, str]:
-    """Scheme, authority and absolute path that Spark itself would take `path` to mean."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    uri = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toUri()
+    """Scheme, authority and absolute path of `path`."""
+    uri = hadoop_path(spark, path)[1].toUri()
     return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
 

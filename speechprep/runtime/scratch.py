@@ -1,15 +1,16 @@
 """Working space in the shared folder named by `spark.checkpoint.dir`."""
 
-import atexit
-import contextlib
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from speechprep.errors import InputError
-from speechprep.runtime.folder import Folder
-from speechprep.runtime.session import is_single_machine
+from speechprep.runtime.folder import hadoop_path
+from speechprep.runtime.session import is_single_machine, settings
+
+# Once a table is written nothing needs the shuffles behind it, yet Spark would keep them until a garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -26,7 +27,7 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, onto storage that outlives any executor."""
+    """Compute `rows` once, onto storage that outlives any executor, in the partitions they have."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
 
@@ -34,11 +35,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Make a new shared folder that lasts until this process ends."""
     path = f"{shared_root(spark)}/speechprep-{label}-{uuid.uuid4().hex}"
-    made = Folder.at(spark, path).create()
+    file_system, made = hadoop_path(spark, path)
+    file_system.mkdirs(made)
+    file_system.deleteOnExit(made)
+    return path
 
-    @atexit.register
-    def remove_made_folder():
-        with contextlib.suppress(OSError):
-            made.fs.delete_dir(made.root)
 
-    return path
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once, into a scratch table. Unlike a checkpoint it is compressed and can be read by column."""
+    spark = rows.sparkSession
+    path = f"{scratch_dir(spark, label)}/table"
+    with settings(spark, FREE_SHUFFLES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,6 +1,7 @@
 """Spark settings for tables that hold audio. Whatever the user has set is left as it is."""
 
-from collections.abc import Mapping
+import contextlib
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -40,8 +41,19 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     return unset
 
 
+@contextlib.contextmanager
+def settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """`set_defaults` for the length of a block."""
+    applied = set_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def parallelism(spark: SparkSession) -> int:

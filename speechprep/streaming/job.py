@@ -5,14 +5,13 @@ micro-batch becomes one version of the job's tables, and a batch that is repeate
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from speechprep.runtime.session import parallelism, set_defaults
+from speechprep.runtime.session import parallelism, settings
 
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,23 +42,13 @@ class StreamJob(ABC):
     def start(self, arrivals: DataFrame, **trigger) -> StreamingQuery:
         """Start on a streaming DataFrame; without a `trigger` the job stops when it has caught up."""
         writer = self.changes(arrivals).writeStream.outputMode("update").foreachBatch(self.commit)
-        with _state_defaults(self.spark):
+        # A stream copies the session's settings as it starts, so these need to hold only for that moment.
+        with settings(self.spark, {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(parallelism(self.spark))}):
             return writer.trigger(**(trigger or {"availableNow": True})).start(
                 checkpointLocation=f"{self.folder}/checkpoint"
             )
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so these need to hold only for that moment."""
-    unset = set_defaults(spark, {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(parallelism(spark))})
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def first_arrivals(arrivals: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Each `key` once, in the micro-batch that first brings it, with the least of its `values` there.
 
