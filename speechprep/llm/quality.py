@@ -62,13 +62,15 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
 
 
 def fit_quality_model(
-    measured: DataFrame, labels: DataFrame, n_trees: int = 200, points_per_tree: int = 256, seed: int = SEED
+    measured: DataFrame, labels: DataFrame, n_trees: int = 400, points_per_tree: int = 32, seed: int = SEED
 ) -> QualityModel:
     """Grow a forest on the rows of `rule_statistics` that pass the fixed rules, and find its threshold.
 
-    Each tree sees `points_per_tree` rows, as the method prescribes, so at most `n_trees` times that many reach
-    the driver. The threshold makes the fewest mistakes on all such rows that `labels` (`doc_id`, `quality` 0 or 1)
-    covers; null labels are ignored. Of equally good ones, as with no labels, the nearest to 0.6 is taken.
+    Each tree sees `points_per_tree` rows, so at most `n_trees` times that many reach the driver. The samples are
+    small because junk comes in clusters, whose members would shield each other in a larger one.
+
+    The threshold makes the fewest mistakes on all such rows that `labels` (`doc_id`, `quality` 0 or 1) covers; null
+    labels are ignored. Of equally good ones, as with no labels or no rows at all, the nearest to 0.6 is taken.
     """
     points = stage(measured.where(~F.col("base_failed")).select("doc_id", _features().alias("point")), "quality")
     sample = bounded_sample(points, n_trees * points_per_tree, seed).toArrow()["point"]
@@ -92,11 +94,11 @@ def judge_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def _features() -> Column:
-    """Shares rather than counts, so that length alone makes no text unusual."""
+    """Square roots of shares: length alone makes no text unusual, and rare and frequent events vary alike."""
     per_word = ("word_chars", "n_dup_lines", "n_repeat_words", "n_top_word", "n_symbols")
     return F.array(
-        *(F.col(name) / F.greatest("n_words", F.lit(1)) for name in per_word),
-        *(F.col(name) / F.greatest("word_chars", F.lit(1)) for name in CHARACTER_CLASSES),
+        *(F.sqrt(F.col(name) / F.greatest("n_words", F.lit(1))) for name in per_word),
+        *(F.sqrt(F.col(name) / F.greatest("word_chars", F.lit(1))) for name in CHARACTER_CLASSES),
     )
 
 
