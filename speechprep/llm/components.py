@@ -57,4 +57,4 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their components; a node without links is its own."""
     labels = components.select(F.col("node").alias(column), F.col("component").alias("new_label"))
     joined = counted_join(rows, labels, [column], rows.columns, "left")
-    return joined.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
+    return joined.withColumn(column, F.coalesce("new_label", column)).select(rows.columns)
