@@ -20,7 +20,8 @@ RUN_SCHEMA = "line_hash binary, keeper bigint"
 
 MERGE_SETTINGS = {
     **FREE_SHUFFLES,
-    # Lets the planner rely on the order of a bucket that is one file, and not sort it again.
+    # Each bucket is read by one task and so written as one file, whose order the planner may then rely on.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
