@@ -6,6 +6,7 @@ seven characters followed by `*`, which stands for all words that begin with it.
 
 import string
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,22 +21,45 @@ from speechprep.runtime.scratch import stage
 STEM_LENGTHS = range(4, 8)
 PUNCTUATION = string.punctuation + "¡¿«»„“”‘’…"
 
-MIN_PRECISION = 0.9
 MAX_CANDIDATES = 2000
 CANDIDATES_PER_TEXT = 64
 MIN_TEXTS_EXPLAINED = 2
 
 
+class Strictness(NamedTuple):
+    """What it takes to enter a lexicon.
+
+    `precision` is the share of a term's texts that must be positive. `evidence` is how unlikely that must be by
+    chance, with 1 for a level that about one of all terms reaches by chance. Each positive text is explained by up
+    to `terms_per_text` terms.
+    """
+
+    precision: float
+    evidence: float
+    terms_per_text: int
+
+
+SURE, LIKELY = Strictness(0.9, 1.0, 1), Strictness(0.7, 0.6, 3)
+
+
+class Hits(NamedTuple):
+    """For each occurrence of a term its `text`, its `term`, and its `word`, counted through all the texts."""
+
+    text: np.ndarray
+    term: np.ndarray
+    word: np.ndarray
+    words_per_text: np.ndarray
+
+
 def _plain_words(texts: pa.Array) -> Words:
     words = Words.of(texts)
     plain = pc.utf8_trim(pc.utf8_lower(words.vocabulary), PUNCTUATION).dictionary_encode()
     return Words(plain.dictionary, plain.indices.to_numpy()[words.codes], words.offsets)
 
 
-def find_terms(texts: pa.Array, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The index of the text and the index of the term, for each occurrence of one of the distinct `terms`."""
-    words = _plain_words(texts)
-    owners, found = words.owners(), []
+def find_terms(texts: pa.Array, terms: Sequence[str]) -> Hits:
+    """All occurrences of the distinct `terms`."""
+    words, found = _plain_words(texts), []
     for length in {None, *(len(term) - 1 for term in terms if term.endswith("*"))}:
         if length is None:
             forms, wanted = words.vocabulary, terms
@@ -43,8 +67,9 @@ def find_terms(texts: pa.Array, terms: Sequence[str]) -> tuple[np.ndarray, np.nd
             forms = pc.utf8_slice_codeunits(words.vocabulary, 0, length)
             wanted = [term[:length] if term[length:] == "*" else None for term in terms]
         matches = pc.index_in(forms, pa.array(wanted, forms.type)).fill_null(-1).to_numpy()[words.codes]
-        found.append(np.stack([owners[matches >= 0], matches[matches >= 0]]))
-    return tuple(np.hstack(found))
+        found.append(np.stack([np.flatnonzero(matches >= 0), matches[matches >= 0]]))
+    word, term = np.hstack(found)
+    return Hits(np.searchsorted(words.offsets, word, side="right") - 1, term, word, np.diff(words.offsets))
 
 
 def as_sets(owners: np.ndarray, members: np.ndarray, n_owners: int) -> pa.ListArray:
@@ -53,39 +78,55 @@ def as_sets(owners: np.ndarray, members: np.ndarray, n_owners: int) -> pa.ListAr
     return pa.ListArray.from_arrays(np.searchsorted(pairs >> 32, np.arange(n_owners + 1)), pairs.astype(np.int32))
 
 
-def telling_terms(labelled: DataFrame) -> list[str]:
-    """The terms that are found almost only in texts with `label` 1, and too often for chance; the surest first.
+def learn_lexicons(labelled: DataFrame, levels: Sequence[Strictness]) -> list[list[str]]:
+    """One lexicon of each strictness from rows of `text` and `label`, whose number the caller keeps bounded."""
+    counts = _count_terms(labelled)
+    return [_covering_terms(labelled, _telling_terms(counts, level), level.terms_per_text) for level in levels]
 
-    Chance is judged by the Chernoff bound on the binomial tail, allowing for the number of terms that are tried.
-    """
+
+def _count_terms(labelled: DataFrame) -> DataFrame:
     words = labelled.select("label", "text").mapInArrow(_count_words, "word string, n_texts bigint, n_positive bigint")
     sums = [F.sum(name).alias(name) for name in ("n_texts", "n_positive")]
     stems = (F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LENGTHS)
     forms = words.groupBy("word").agg(*sums).withColumn("term", F.explode(F.array("word", *stems)))
-    terms = stage(forms.where("term != ''").groupBy("term").agg(*sums).where("n_texts > 1"), "term-counts")
+    return stage(forms.where("term != ''").groupBy("term").agg(*sums).where("n_texts > 1"), "term-counts")
 
+
+def _telling_terms(terms: DataFrame, level: Strictness) -> list[str]:
+    """The terms that meet `level`, the surest first. Chance is judged by the Chernoff bound on the binomial tail."""
     n_terms, n_texts, n_positive = terms.select(F.count("*"), total("n_texts"), total("n_positive")).first()
     if not 0 < n_positive < n_texts:
         return []
     usual, precision = n_positive / n_texts, F.col("n_positive") / F.col("n_texts")
     rest = F.coalesce((1 - precision) * F.log((1 - precision) / (1 - usual)), F.lit(0.0))
     surprise = F.col("n_texts") * (precision * F.log(precision / usual) + rest)
-    telling = terms.where((precision >= max(MIN_PRECISION, usual)) & (surprise >= float(np.log(n_terms))))
+    is_surprising = surprise >= level.evidence * float(np.log(n_terms))
+    telling = terms.where((precision >= max(level.precision, usual)) & is_surprising)
     return [row.term for row in telling.orderBy(surprise.desc(), "term").limit(MAX_CANDIDATES).collect()]
 
 
-def covering_terms(labelled: DataFrame, candidates: Sequence[str]) -> list[str]:
+def _covering_terms(labelled: DataFrame, candidates: Sequence[str], terms_per_text: int) -> list[str]:
     """Few of the `candidates` that explain the positive texts, each taken for explaining the most that are left.
 
     All words of a positive text with many copies look telling; this leaves them out, since its real cause comes first.
     """
-    found = map_texts(lambda texts: as_sets(*find_terms(texts, candidates), len(texts)), "text", "array<int>")
-    surest = labelled.where("label = 1").select(F.slice(found, 1, CANDIDATES_PER_TEXT)).toArrow()[0].combine_chunks()
+
+    def find(texts: pa.Array) -> pa.ListArray:
+        hits = find_terms(texts, candidates)
+        return as_sets(hits.text, hits.term, len(texts))
+
+    found = F.slice(map_texts(find, "text", "array<int>"), 1, CANDIDATES_PER_TEXT)
+    surest = labelled.where("label = 1").select(found).toArrow()[0].combine_chunks()
     texts, terms = pc.list_parent_indices(surest).to_numpy(), surest.flatten().to_numpy()
-    chosen = []
+    stems = np.array([term.removesuffix("*") for term in candidates], np.dtypes.StringDType())
+    chosen, n_wanted = [], np.full(len(surest), terms_per_text)
     while len(terms) and (gains := np.bincount(terms)).max() >= MIN_TEXTS_EXPLAINED:
-        chosen.append(candidates[gains.argmax()])
-        is_left = ~np.isin(texts, texts[terms == gains.argmax()])
+        best = gains.argmax()
+        chosen.append(candidates[best])
+        explained = texts[terms == best]
+        n_wanted[explained] -= 1
+        is_akin = np.strings.startswith(stems, stems[best]) | np.strings.startswith(stems[best], stems)
+        is_left = (n_wanted[texts] > 0) & ~(is_akin[terms] & np.isin(texts, explained))
         texts, terms = texts[is_left], terms[is_left]
     return chosen
 

@@ -20,11 +20,11 @@ from speechprep.errors import InputError
 from speechprep.llm.arrays import map_texts
 from speechprep.llm.documents import bounded_sample, known_labels
 from speechprep.llm.label_model import UNLABELLED, LabelModel, sigmoid
-from speechprep.llm.lexicons import as_sets, covering_terms, find_terms, telling_terms
+from speechprep.llm.lexicons import LIKELY, SURE, Hits, as_sets, find_terms, learn_lexicons
 from speechprep.runtime.scratch import stage
 
 MAX_LABELLED_ROWS = 50_000
-LEARNED_LEXICONS = 8
+MAX_LEARNED_VOTERS = 8
 
 # The driver holds one count for each pattern of votes that occurs, of which there are at most 2^MAX_VOTERS.
 MAX_VOTERS = 20
@@ -32,15 +32,26 @@ MAX_VOTERS = 20
 
 @dataclass(frozen=True)
 class Voter:
-    """Fires on a text with one of the `terms` (see `lexicons`) or a match of the RE2 `pattern`, and else abstains.
+    """Fires on a text that matches the RE2 `pattern`, or has enough words among the `terms`, and else abstains.
 
-    `trust` is the share of such texts that are believed to be toxic before any data is seen.
+    Enough is at least `min_hits` words and `min_share` of all its words. `trust` is the share of such texts that are
+    believed to be toxic before any data is seen.
     """
 
     name: str
     trust: float
     terms: Sequence[str] = ()
     pattern: str | None = None
+    min_hits: int = 1
+    min_share: float = 0.0
+
+    def fires_on(self, texts: pa.Array, hits: Hits, all_terms: Sequence[str]) -> np.ndarray:
+        own = set(self.terms)
+        is_own = np.array([term in own for term in all_terms], bool)[hits.term]
+        _, once_a_word = np.unique(hits.word[is_own], return_index=True)
+        n_hits = np.bincount(hits.text[is_own][once_a_word], minlength=len(texts))
+        fires = n_hits >= np.maximum(self.min_hits, self.min_share * hits.words_per_text)
+        return fires | np.asarray(pc.match_substring_regex(texts, self.pattern)) if self.pattern else fires
 
 
 # English voters to start from. Other languages, and a corpus's own slang, come from the labelled rows.
@@ -67,15 +78,9 @@ class Signals:
 
     def find(self, texts: pa.Array) -> pa.ListArray:
         """The signals that each text gives."""
-        holders, terms = find_terms(texts, self.terms)
-        owners, signals = [holders], [terms + len(self.voters)]
-        for index, voter in enumerate(self.voters):
-            fired = holders[np.isin(terms, [self.terms.index(term) for term in voter.terms])]
-            if voter.pattern:
-                fired = np.append(fired, np.flatnonzero(pc.match_substring_regex(texts, voter.pattern)))
-            owners.append(fired)
-            signals.append(np.full(len(fired), index))
-        return as_sets(np.concatenate(owners), np.concatenate(signals), len(texts))
+        hits = find_terms(texts, self.terms)
+        voter, text = np.nonzero([voter.fires_on(texts, hits, self.terms) for voter in self.voters])
+        return as_sets(np.append(text, hits.text), np.append(voter, hits.term + len(self.voters)), len(texts))
 
 
 @dataclass(frozen=True)
@@ -96,21 +101,17 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Train on the texts of all `docs`, helped by at most `max_labelled_rows` of `labels` (`doc_id`, `toxic`).
 
-    Those labels, chosen by a hash, yield up to eight further lexicons and anchor the label model. Null labels are
+    Those labels, chosen by a hash, yield up to eight further voters and anchor the label model. Null labels are
     ignored, and there need be none at all. Without documents the model scores every text by the prior.
     """
-    if not 0 < len(voters) <= MAX_VOTERS - LEARNED_LEXICONS:
-        raise InputError(f"give 1 to {MAX_VOTERS - LEARNED_LEXICONS} voters")
+    if not 0 < len(voters) <= MAX_VOTERS - MAX_LEARNED_VOTERS:
+        raise InputError(f"give 1 to {MAX_VOTERS - MAX_LEARNED_VOTERS} voters")
     known = F.broadcast(stage(bounded_sample(known_labels(labels, "toxic"), max_labelled_rows), "toxicity-labels"))
     texts = docs.select("doc_id", _valid_text().alias("text"))
 
     labelled = texts.join(known, "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    labelled = stage(labelled, "toxicity-examples")
-    candidates = telling_terms(labelled)
-    learned = covering_terms(labelled, candidates)
-    n_learned = min(len(learned), LEARNED_LEXICONS)
-    voters = [*voters, *(Voter(f"learned {n + 1}", 0.9, learned[n::n_learned]) for n in range(n_learned))]
-    signals = Signals(voters, list(dict.fromkeys([term for voter in voters for term in voter.terms] + candidates)))
+    voters = [*voters, *_learned_voters(stage(labelled, "toxicity-examples"))]
+    signals = Signals(voters, sorted({term for voter in voters for term in voter.terms}))
 
     found = texts.join(known, "doc_id", "left").select(
         F.coalesce("label", F.lit(UNLABELLED)).alias("label"),
@@ -146,14 +147,27 @@ def _valid_text() -> Column:
     return F.make_valid_utf8("text")
 
 
+def _learned_voters(labelled: DataFrame) -> list[Voter]:
+    """A sure term counts by itself; the likely ones count for more the more of them a text has."""
+    sure, likely = learn_lexicons(labelled, [SURE, LIKELY])
+    voters = [
+        *(Voter(f"sure terms {part + 1}", 0.9, sure[part::4]) for part in range(4)),
+        Voter("a likely term", 0.5, sure + likely),
+        Voter("two likely terms", 0.9, sure + likely, min_hits=2),
+        Voter("four likely terms", 0.9, sure + likely, min_hits=4),
+        Voter("dense likely terms", 0.8, sure + likely, min_share=0.005),
+    ]
+    return [voter for voter in voters if voter.terms]
+
+
 def _fit_label_model(counted: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel, DataFrame]:
     """The model, and its `posterior` for each `ballot`, which has one bit for each voter."""
 
     def votes_of(ballots: np.ndarray) -> np.ndarray:
         return (ballots[:, None] >> np.arange(len(voters)) & 1).astype(float)
 
-    tally = counted.groupBy("ballot", "label").agg(F.sum("count")).toArrow()
-    ballots, labels, counts = (each.to_numpy() for each in tally.sort_by([("ballot", "ascending"), ("label", "ascending")]))
+    tally = counted.groupBy("ballot", "label").agg(F.sum("count")).toArrow().sort_by("label").sort_by("ballot")
+    ballots, labels, counts = (column.to_numpy() for column in tally.columns)
     model = LabelModel.fit(votes_of(ballots), counts, labels, [voter.trust for voter in voters])
     seen = np.unique(ballots)
     posteriors = pa.table({"ballot": seen, "posterior": model.posterior(votes_of(seen))})
