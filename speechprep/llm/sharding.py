@@ -23,6 +23,9 @@ from speechprep.runtime.scratch import stage
 DIMENSIONS = ("size", "n_tokens", "n_rows")
 GROUPS_PER_LANE = 50_000
 
+# Loads are stretched by these factors: where few groups leave a choice, even bytes matter most.
+EMPHASIS = (4.0, 1.0, 1.0)
+
 # A group is heavy from this share of a shard on, so there are at most 1 / HEAVY_SHARE of them for each shard.
 HEAVY_SHARE = 1 / 256
 
@@ -77,16 +80,17 @@ def place(loads: np.ndarray, residual: np.ndarray) -> np.ndarray:
 def _place_groups(groups: DataFrame, n_shards: int, groups_per_lane: int) -> DataFrame:
     n_groups, *totals = groups.select(F.count("*"), *map(total, DIMENSIONS)).first()
     capacity = np.maximum(totals, 1) / n_shards
-    share = sum(F.col(name) / float(limit) for name, limit in zip(DIMENSIONS, capacity)) / len(DIMENSIONS)
+    scale = EMPHASIS / capacity
+    share = sum(F.col(name) * float(factor) for name, factor in zip(DIMENSIONS, scale)) / sum(EMPHASIS)
     largest_first = [share.desc(), F.col("group")]
 
     def loads_of(table: pa.Table) -> np.ndarray:
-        return np.column_stack([table[name].to_numpy() for name in DIMENSIONS]) / capacity
+        return np.column_stack([table[name].to_numpy() for name in DIMENSIONS]) * scale
 
     heavy = groups.where(share >= HEAVY_SHARE).orderBy(*largest_first).toArrow()
-    residual = np.ones((n_shards, len(DIMENSIONS)))
+    residual = np.tile(EMPHASIS, (n_shards, 1))
     heavy_shards = pa.table({"group": heavy["group"], "shard": place(loads_of(heavy), residual)})
-    all_light = np.maximum(residual.sum(axis=0), 1 / capacity)
+    all_light = np.maximum(residual.sum(axis=0), scale)
 
     def place_lane(lane: pa.Table):
         loads = loads_of(lane)
