@@ -6,6 +6,7 @@ import contextlib
 import hashlib
 import os
 import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -34,20 +35,39 @@ def qualify(spark: SparkSession, path: str) -> tuple[str, str, str]:
     return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
 
+def entries(spark: SparkSession, path: str) -> Iterator[tuple[str, bool]]:
+    """The name of everything directly in a folder, and whether it is a folder. Remote stores are read page by page."""
+    scheme, _, absolute = qualify(spark, path)
+    if scheme == "file":
+        yield from local_entries(absolute)
+        return
+    file_system, folder = hadoop_path(spark, path)
+    listing = file_system.listStatusIterator(folder)
+    while listing.hasNext():
+        entry = listing.next()
+        yield entry.getPath().getName(), entry.isDirectory()
+
+
+def local_entries(path: str) -> Iterator[tuple[str, bool]]:
+    with os.scandir(path) as listing:
+        yield from ((entry.name, not entry.is_file()) for entry in listing)
+
+
 @dataclass(frozen=True)
 class Folder:
-    """A folder on storage that every executor can reach."""
+    """A folder on storage that every executor can reach: at `root` of `fs` for tasks, and at `path` for Spark."""
 
     fs: pafs.FileSystem
     root: str
+    path: str
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Folder:
         scheme, authority, absolute = qualify(spark, path)
         if scheme == "file":
-            return cls(pafs.LocalFileSystem(), absolute)
+            return cls(pafs.LocalFileSystem(), absolute, path)
         scheme = "s3" if scheme == "s3a" else scheme
-        return cls(*pafs.FileSystem.from_uri(f"{scheme}://{authority}{quote(absolute)}"))
+        return cls(*pafs.FileSystem.from_uri(f"{scheme}://{authority}{quote(absolute)}"), path)
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> Folder:
@@ -63,14 +83,14 @@ class Folder:
         self.fs.create_dir(self.root)
         return self
 
+    @property
+    def is_mounted(self) -> bool:
+        return isinstance(self.fs, pafs.LocalFileSystem)
+
     def names(self) -> Iterator[str]:
-        """Names of the files directly in the folder, in no particular order."""
-        if isinstance(self.fs, pafs.LocalFileSystem):
-            with os.scandir(self.root) as entries:
-                yield from (entry.name for entry in entries if entry.is_file())
-        else:
-            entries = self.fs.get_file_info(pafs.FileSelector(self.root))
-            yield from (entry.base_name for entry in entries if entry.is_file)
+        """Names of the files directly in the folder, in no order. Tasks can list only a mounted folder."""
+        found = local_entries(self.root) if self.is_mounted else entries(SparkSession.active(), self.path)
+        return (name for name, is_folder in found if not is_folder)
 
     def size(self, name: str) -> int | None:
         """The file's size, or None if there is no such file directly in the folder."""
@@ -89,7 +109,7 @@ class Folder:
     def write(self, name: str, content: bytes) -> None:
         """Write a file in place, where a reader could see it unfinished."""
         path = f"{self.root}/{name}"
-        if isinstance(self.fs, pafs.LocalFileSystem):
+        if self.is_mounted:
             # Opened without emptying it: a speculative twin of this task may just have finished the same file.
             with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as target:
                 target.write(content)
@@ -99,8 +119,11 @@ class Folder:
                 target.write(content)
 
     def publish(self, name: str, content: bytes) -> None:
-        """Write a file that appears under its name whole or not at all."""
-        draft = draft_name(name)
+        """Write a file that appears under its name whole or not at all.
+
+        Off a mount, opening a draft empties it, so each attempt has its own and cannot cut a twin's short.
+        """
+        draft = draft_name(name if self.is_mounted else uuid.uuid4().hex)
         is_own_draft = self.size(draft) is None
         try:
             self.write(draft, content)

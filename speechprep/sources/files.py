@@ -6,27 +6,39 @@ rows, and each task opens the files of its own rows. Bytes are thus read last an
 """
 
 import hashlib
+import io
 import itertools
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from speechprep.operators.skew import deal_out
 from speechprep.runtime.batches import extend_rows
 from speechprep.runtime.folder import Folder
+from speechprep.runtime.scratch import scratch_dir
 
 NAMES_PER_BATCH = 10_000
 
 
 def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """One `file_name` per file. A flat folder has a single cursor; its names are dealt out at once."""
+    """One `file_name` per file, dealt out to all cores.
 
-    def list_names(_):
-        names = folder.names()
-        while chunk := list(itertools.islice(names, NAMES_PER_BATCH)):
-            yield pa.record_batch({"file_name": pa.array(chunk, pa.string())})
+    A flat folder has a single cursor, of which only one page is ever held. A task follows that of a mount. Arrow
+    would list a remote store whole, so its pages come from Hadoop and are spooled to the shared folder.
+    """
+
+    def pages(_=None):
+        for names in itertools.batched(folder.names(), NAMES_PER_BATCH):
+            yield pa.record_batch({"file_name": pa.array(names, pa.string())})
 
-    return deal_out(spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string"), "file_name")
+    if folder.is_mounted:
+        return deal_out(spark.range(1, numPartitions=1).mapInArrow(pages, "file_name string"), "file_name")
+    spool = Folder.at(spark, scratch_dir(spark, "listing"))
+    for number, page in enumerate(pages()):
+        pq.write_table(pa.table(page), encoded := io.BytesIO())
+        spool.write(f"page-{number}.parquet", encoded.getvalue())
+    return deal_out(spark.read.schema("file_name string").parquet(spool.path), "file_name")
 
 
 def with_size(names: DataFrame, folder: Folder) -> DataFrame:
@@ -69,12 +81,13 @@ def scan_folder(spark: SparkSession, folder: Folder, wanted: Column | None = Non
 def write_files(files: DataFrame, folder: Folder) -> DataFrame:
     """Write each `content` under its `file_name`, and give `n_bytes` or an `error` in its place.
 
-    A file that is there already is left alone and counts as written, so a task can run again safely.
+    A file that is there already is left alone and counts as written, so a task can run again safely. Rows without
+    content pass through.
     """
 
     def write(name, content):
         if content is None:
-            return {"error": "the source could not be read"}
+            return {}
         try:
             if folder.size(name) is None:
                 folder.publish(name, content)

@@ -3,6 +3,7 @@
 import posixpath
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from speechprep.functions.cells import MISSING_SPELLINGS, decimal_number, null_i
 from speechprep.operators.exports import REQUIRED_COLUMNS
 from speechprep.operators.numbering import number_rows
 from speechprep.runtime.folder import Folder
+from speechprep.runtime.scratch import checkpoint
 from speechprep.sources.tables import require_columns
 
 TEXT_COLUMNS = ("recording_id", "speaker_id", "rec_url_gcp", "transcription_url_gcp")
@@ -26,14 +28,14 @@ READ_OPTIONS = {**DIALECT, "header": "true", "multiLine": "true", "nullValue": "
 def read_manifest(
     spark: SparkSession, path: str, missing: Sequence[str] = MISSING_SPELLINGS, multiline: bool = True
 ) -> DataFrame:
-    """Read the sheet of recordings from a CSV file, or from a folder of parts that share a header.
+    """Read the sheet of recordings from a CSV file, or from a folder of parts, which must share their header.
 
     Columns are found by name, ids stay text, and cells spelled like one of `missing` are null. A sheet without a
     `row_no` column is numbered from 1 in file order. Spark reads a file in several tasks only if its cells
     hold no line breaks, which `multiline=False` promises.
     """
     try:
-        sheet = spark.read.options(**READ_OPTIONS).option("multiLine", multiline).csv(path)
+        sheet = spark.read.options(**READ_OPTIONS).csv(path, multiLine=multiline, enforceSchema=False)
     except AnalysisException as error:
         raise InputError(f"cannot read the manifest at {path}: {error.getCondition()}") from error
     require_columns(sheet.columns, REQUIRED_COLUMNS, f"the manifest at {path}")
@@ -43,12 +45,17 @@ def read_manifest(
 
     values = [cell(name).alias(name) for name in TEXT_COLUMNS]
     values.append(decimal_number(cell("duration"), allow_infinite=True).alias("duration"))
-    if "row_no" in sheet.columns:
-        return sheet.select(F.col("row_no").cast("bigint"), *values)
-
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    placed = sheet.select(place.alias("place"), *values)
-    return number_rows(placed, ["place"]).select((F.col("position") + 1).alias("row_no"), *placed.columns[1:])
+    # Either way the sheet is parsed here and only here, and Spark compares each part's header as it opens the part.
+    try:
+        if "row_no" in sheet.columns:
+            return checkpoint(sheet.select(F.col("row_no").cast("bigint"), *values))
+        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        placed = sheet.select(place.alias("place"), *values)
+        return number_rows(placed, ["place"]).select((F.col("position") + 1).alias("row_no"), *placed.columns[1:])
+    except Py4JJavaError as error:
+        if "CSV header" not in str(error):
+            raise
+        raise InputError(f"the parts of the manifest at {path} differ in their headers") from error
 
 
 def write_manifest(manifest: DataFrame, path: str) -> None:

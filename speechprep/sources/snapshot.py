@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from speechprep.operators.tokenizer import Tokenizer
 from speechprep.runtime.batches import for_each_row
 from speechprep.runtime.folder import Folder, is_plain_name
-from speechprep.runtime.session import AUDIO_DEFAULTS, set_defaults
 from speechprep.sources.caches import TableCache
 from speechprep.sources.sheets import read_manifest, write_manifest
 from speechprep.sources.stores import TableStore
@@ -17,17 +16,11 @@ from speechprep.sources.tables import SCHEMAS
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables of `SCHEMAS`, each at `<folder>/<name>.parquet`.
-
-    Spark's own scan sizes do not suit audio, so a session that has none set gets `AUDIO_DEFAULTS`.
-    """
+    """The tables of `SCHEMAS`, each at `<folder>/<name>.parquet`. `build_session` sets scan sizes that suit them."""
 
     spark: SparkSession
     folder: str
 
-    def __post_init__(self):
-        set_defaults(self.spark, AUDIO_DEFAULTS)
-
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -1,13 +1,14 @@
 """Parquet tables and the schemas of the corpus."""
 
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from speechprep.errors import InputError
-from speechprep.runtime.folder import Folder
+from speechprep.runtime.folder import entries, hadoop_path
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +38,9 @@ SCHEMAS = {
 # Waveforms and spectrograms make rows of a megabyte that never repeat: no dictionary, and frequent size checks.
 SIGNAL_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "4"}
 
-# How the names of the files begin that Spark writes for a table.
-TABLE_FILE_PREFIXES = ("part-", "_", ".")
+# The files that Spark writes for a table with their checksums, and the folders that an unfinished write leaves.
+TABLE_FILE = re.compile(r"\.?(_SUCCESS|part-\d+-[0-9a-f-]{36}[\w.-]*\.parquet)(\.crc)?")
+WORK_FOLDER = re.compile(r"_temporary|\.spark-staging-[0-9a-f-]{36}")
 
 EXAMPLES_IN_LOG = 5
 
@@ -61,13 +63,34 @@ def read_checked(spark: SparkSession, path: str, required: Sequence[str], what:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Write `rows` in place of an older table, but of nothing else, and return the table as read back."""
-    target = Folder.at(rows.sparkSession, path)
-    if target.exists() and not all(name.startswith(TABLE_FILE_PREFIXES) for name in target.names()):
+    file_system, target = hadoop_path(rows.sparkSession, path)
+    is_in_the_way = file_system.isFile(target)
+    if is_in_the_way or file_system.exists(target) and not _is_table(rows.sparkSession, path, partition_by):
         raise InputError(f"{path} holds other files than those of a table; choose another output folder")
     rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_in_parts(parts: Iterable[DataFrame], path: str, **options: str) -> DataFrame:
+    """`write_table` for one or more parts that are computed one after the other."""
+    parts = iter(parts)
+    first = write_table(next(parts), path, **options)
+    for part in parts:
+        part.write.options(**options).parquet(path, mode="append")
+    return first.sparkSession.read.schema(first.schema).parquet(path)
+
+
+def _is_table(spark: SparkSession, path: str, partition_by: Sequence[str]) -> bool:
+    """Whether a folder holds nothing but what Spark writes for a table with these partitions."""
+
+    def belongs(name: str, is_folder: bool) -> bool:
+        if is_folder and partition_by and name.startswith(f"{partition_by[0]}="):
+            return _is_table(spark, f"{path}/{name}", partition_by[1:])
+        return bool((WORK_FOLDER if is_folder else TABLE_FILE).fullmatch(name))
+
+    return all(belongs(*entry) for entry in entries(spark, path))
+
+
 def report_skipped(rows: DataFrame, path: str, what: str) -> DataFrame:
     """List all `rows` in a table, and point to it in the log with a few examples."""
     listed = write_table(rows, path)

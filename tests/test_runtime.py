@@ -2,13 +2,16 @@ import os
 from types import SimpleNamespace
 
 import pytest
+from pyarrow import fs as pafs
 
 from speechprep.errors import InputError
-from speechprep.runtime.scratch import scratch_dir, shared_root
+from speechprep.runtime.folder import Folder
+from speechprep.runtime.scratch import scratch_dir, shared_root, stage
 from speechprep.runtime.session import parallelism, set_defaults
+from speechprep.sources import files
 from speechprep.sources.snapshot import Snapshot
 from speechprep.sources.tables import write_table
-from tests.helpers import contents_of, fill
+from tests.helpers import fill
 from tests.odd_corpus import write_corpus
 
 
@@ -41,10 +44,40 @@ def test_defaults_yield_to_what_the_user_has_set(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_a_table_replaces_only_a_table(spark, tmp_path):
+def test_reading_and_staging_leave_a_session_as_it_was(spark, empty_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert stage(Snapshot(session, empty_dir)["vocab"], "test").count() == 16
+    assert session.conf.getAll == before
+
+
+@pytest.mark.parametrize("name", ["1.wav", "speaker1/a.wav", "_notes", "part-1.txt", "id=0/a.wav", "key=0/_SUCCESS"])
+def test_a_table_replaces_only_a_table(spark, tmp_path, name):
     with pytest.raises(InputError, match="holds other files"):
-        write_table(spark.range(1), fill(tmp_path / "train", {"1.wav": b"keep"}))
-    assert contents_of(tmp_path / "train") == {"1.wav": b"keep"}
+        write_table(spark.range(1).selectExpr("id", "1 AS value"), fill(tmp_path / "train", {name: b"keep"}), ["id"])
+    assert (tmp_path / "train" / name).read_bytes() == b"keep"
+
+
+def test_a_table_does_not_replace_a_file(spark, tmp_path):
+    with pytest.raises(InputError):
+        write_table(spark.range(1), f"{fill(tmp_path, {'train': b'keep'})}/train")
+    assert (tmp_path / "train").read_bytes() == b"keep"
+
+
+def test_a_partitioned_table_is_replaced(spark, tmp_path):
+    for n_rows in (3, 2):
+        assert write_table(spark.range(n_rows).selectExpr("1 AS value", "id"), str(tmp_path), ["id"]).count() == n_rows
+
+
+def test_a_remote_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch):
+    names = [".hidden", "_empty", "a b%20", *(f"{n}.wav" for n in range(7))]
+    fill(tmp_path, dict.fromkeys([*names, "below/not.wav"], b""))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.listed.link./cache", tmp_path.as_uri())
+    remote = Folder(pafs.SubTreeFileSystem(str(tmp_path), pafs.LocalFileSystem()), "", "viewfs://listed/cache")
+    monkeypatch.setattr(files, "NAMES_PER_BATCH", 4)
+    listing = files.list_files(spark, remote)
+    assert len(listing.inputFiles()) == 3
+    assert sorted(row.file_name for row in listing.collect()) == sorted(names)
 
 
 def test_unpacking_never_writes_outside_the_folder(spark, tmp_path):
