@@ -1,5 +1,8 @@
 """Arithmetic that is explicit about NaN, empty groups and division by zero."""
 
+import itertools
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +33,8 @@ def floor_div(count: Column, divisor: int) -> Column:
 
 def ceil_div(count: Column, divisor: int) -> Column:
     return floor_div(count + (divisor - 1), divisor)
+
+
+def next_prime(least: int) -> int:
+    """The smallest odd prime that is not below `least`."""
+    return next(n for n in itertools.count(max(least, 3)) if all(n % d for d in range(2, math.isqrt(n) + 1)))

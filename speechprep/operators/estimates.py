@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speechprep.functions.draws import SEED, random_bits, uniform
-from speechprep.functions.numbers import percent
+from speechprep.functions.numbers import next_prime, percent
 from speechprep.operators.skew import deal_out
 
 QUANTILE_ACCURACY = 10_000
-MAX_WEIGHT = 12
 
 
 def quantiles(values: DataFrame, by: str, percentiles: Sequence[int]) -> DataFrame:
@@ -66,16 +65,14 @@ def _strata_walk(n_resamples: int, seed: int) -> dict[str, Column]:
     Its weights over all resamples then follow their distribution almost exactly. With plain draws, one
     looping hypothesis that happens to come up too often could move an end of the interval a long way.
     """
-    n_strata = next(n for n in range(max(n_resamples, 3), 2 * n_resamples + 4) if all(n % d for d in range(2, n)))
+    n_strata = next_prime(n_resamples)
     stride = F.pmod(random_bits(seed, "bootstrap stride", "utterance_id"), F.lit(n_strata - 1)) + 1
     return {"start": uniform(seed, "bootstrap start", "utterance_id"), "stride": stride / n_strata}
 
 
 def _poisson(share: Column) -> Column:
-    """The quantile of the Poisson distribution with mean 1."""
-    below = math.exp(-1)
-    count = F.when(share < below, 0)
-    for k in range(1, MAX_WEIGHT):
-        below += math.exp(-1) / math.factorial(k)
-        count = count.when(share < below, k)
-    return count.otherwise(MAX_WEIGHT)
+    """The quantile of the Poisson distribution with mean 1, as far as a double can tell its sums from 1."""
+    cases, count, below = F, 0, 0.0
+    while below < (up_to := below + math.exp(-1) / math.factorial(count)):
+        cases, count, below = cases.when(share < up_to, count), count + 1, up_to
+    return cases.otherwise(count)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from speechprep.errors import InputError
 from speechprep.functions.labels import GENERATION_LIMIT
-from speechprep.functions.numbers import ratio
+from speechprep.functions.numbers import next_prime, ratio
 from speechprep.functions.subwords import CHUNK, join_pieces
 from speechprep.functions.text import word_count
 from speechprep.operators.skew import salted_join
@@ -37,12 +37,16 @@ class Tokenizer(ABC):
 
     @staticmethod
     def load(vocab: DataFrame, max_broadcast_tokens: int = MAX_BROADCAST_TOKENS) -> Tokenizer:
-        """Broadcast the vocabulary if its ids, and so its size, stay below the limit."""
+        """Broadcast the vocabulary if it has no more rows than the limit, whatever its ids."""
         vocab = vocab.select("token", F.col("token_id").cast("int"), "is_special")
-        head = vocab.limit(max_broadcast_tokens + 1).toArrow()
-        if all(token_id < max_broadcast_tokens for token_id in head["token_id"].to_pylist()):
-            return BroadcastTokenizer(head)
-        return JoinedTokenizer(vocab)
+        if (n_rows := vocab.count()) <= max_broadcast_tokens:
+            table = vocab.toArrow()
+            n_distinct = [pc.count_distinct(table[name]).as_py() for name in ("token", "token_id")]
+        else:
+            table, n_distinct = None, vocab.agg(F.count_distinct("token"), F.count_distinct("token_id")).first()
+        if min(n_distinct) < n_rows:
+            raise InputError("every row of the vocabulary needs a token and an id of its own")
+        return JoinedTokenizer(vocab) if table is None else BroadcastTokenizer(table)
 
     def id_of(self, special: str) -> int:
         if special not in self._special_ids:
@@ -54,6 +58,10 @@ class Tokenizer(ABC):
         prompt, end = F.lit([self.id_of(each) for each in PROMPT]), F.lit([self.id_of(EOS)])
         return self.pieces(rows, text, into).withColumn(into, F.concat(prompt, into, end))
 
+    def length_bound(self) -> Callable[[str], int]:
+        """A function for use in tasks: how many ids at least `encode` gives a text before its end token."""
+        return lambda text: len(PROMPT) + len(CHUNK.findall(text))
+
     @abstractmethod
     def pieces(self, rows: DataFrame, text: str, into: str) -> DataFrame:
         """Add the ids of the pieces of the column `text`, without any framing."""
@@ -70,6 +78,10 @@ class BroadcastTokenizer(Tokenizer):
         super().__init__(vocab.filter(vocab["is_special"]))
         self._ranks = _ids_by_token(vocab.filter(pc.invert(vocab["is_special"])))
 
+    def length_bound(self) -> Callable[[str], int]:
+        ranks = self._ranks
+        return lambda text: len(PROMPT) + sum(len(join_pieces(chunk, ranks)) for chunk in CHUNK.findall(text))
+
     def pieces(self, rows: DataFrame, text: str, into: str) -> DataFrame:
         ranks, unknown_id = self._ranks, self.id_of(UNKNOWN)
 
@@ -82,14 +94,10 @@ class BroadcastTokenizer(Tokenizer):
         return rows.withColumn(into, piece_ids(text))
 
     def decode(self, rows: DataFrame, **ids_by_name: str) -> DataFrame:
-        # One constant array indexed by id, as Spark would search a map from end to end for every token.
-        tokens = [None] * (max(self._ranks.values(), default=0) + 1)
-        for token, token_id in self._ranks.items():
-            tokens[token_id] = token
-        by_id = F.from_json(F.lit(json.dumps(tokens, ensure_ascii=False)), "array<string>")
+        token_of = _token_lookup({token_id: token for token, token_id in self._ranks.items()})
 
         def text_of(ids):
-            return _joined(ids, F.transform(ids, lambda token_id: F.get(by_id, token_id)))
+            return _joined(ids, F.transform(ids, token_of))
 
         return rows.withColumns({name: text_of(ids) for name, ids in ids_by_name.items()})
 
@@ -136,6 +144,27 @@ class JoinedTokenizer(Tokenizer):
         return salted_join(keyed, found, ["_digest"], rows.columns, "left").drop("_digest")
 
 
+def _token_lookup(tokens: Mapping[int, str]) -> Callable[[Column], Column]:
+    """From an id to its token or null, through constant arrays, as Spark would search a map from end to end.
+
+    Low ids are their own places. The others lie in tiny maps, one for each remainder by a prime.
+    """
+
+    def constant(values: list, kind: str) -> Column:
+        return F.from_json(F.lit(json.dumps(values, ensure_ascii=False)), kind)
+
+    n_low = 2 * len(tokens)
+    low = constant([tokens.get(token_id) for token_id in range(n_low)], "array<string>")
+    high_ids = [token_id for token_id in tokens if not 0 <= token_id < n_low]
+    if not high_ids:
+        return lambda token_id: F.get(low, token_id)
+    maps = [{} for _ in range(next_prime(len(high_ids)))]
+    for token_id in high_ids:
+        maps[token_id % len(maps)][token_id] = tokens[token_id]
+    high = constant(maps, "array<map<string, string>>").cast("array<map<int, string>>")
+    return lambda token_id: F.coalesce(F.get(low, token_id), F.get(high, F.pmod(token_id, F.lit(len(maps))))[token_id])
+
+
 def _joined(ids: str, tokens: Column) -> Column:
     return F.when(F.col(ids).isNotNull(), F.concat_ws("", tokens))
 

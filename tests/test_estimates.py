@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 from speechprep.operators.curves import fit_decay
 from speechprep.operators.estimates import gain_intervals
@@ -92,13 +93,20 @@ def squared_error(fit, steps, rates):
 def test_exact_curves_are_found(spark):
     steps = np.arange(100, 2001, 100)
     curves = {tau: (steps, 0.3 + 2 * np.exp(-steps / tau)) for tau in (50, 137, 900, 5000)}
-    curves |= {1: (steps, np.full(20, 0.5)), 2: (steps + 200_000, np.linspace(1, 0.9, 20)), 3: (steps[:5], np.ones(5))}
+    curves |= {1: (steps, np.full(20, 0.5)), 2: (steps + 33_900, curves[50][1]), 3: (steps[:5], np.ones(5))}
+    curves |= {4: (steps + 200_000, curves[900][1])}
     points = [(run_id, int(step), rate) for run_id, curve in curves.items() for step, rate in zip(*curve)]
     fits = by_key(fit_decay(frame(spark, points, "run_id bigint, step bigint, wer double")), "run_id")
     assert set(fits) == set(curves) - {3}
     for run_id, fit in fits.items():
         assert fit["sse"] == pytest.approx(squared_error(fit, *curves[run_id]), abs=1e-12)
-        assert run_id == 2 or fit["sse"] < 1e-10
+        assert fit["sse"] < 1e-10
+
+
+def test_a_run_without_a_finite_amplitude_is_named(spark):
+    points = frame(spark, [(7, 4_000_000 + 100 * n, 1 / n) for n in range(1, 9)], "run_id int, step bigint, wer double")
+    with pytest.raises(PySparkException, match="run 7 starts too late"):
+        fit_decay(points).collect()
 
 
 def test_fits_of_the_stored_runs(spark, data_dir):
