@@ -15,8 +15,10 @@ N_MELS = 80
 WINDOW_SAMPLES = WINDOW_SECONDS * SAMPLING_RATE
 MAX_FRAMES = WINDOW_SAMPLES // HOP_LENGTH
 
+# A block's samples at the higher of the two rates, and the source samples on either side of it. Where one source
+# sample becomes very many, the margin narrows to keep the block small.
 RESAMPLE_BLOCK = 2**18
-RESAMPLE_MARGIN = 2**11
+WIDEST_MARGIN, NARROWEST_MARGIN = 2**11, 2**6
 
 
 def rms(values: np.ndarray) -> float:
@@ -29,14 +31,19 @@ def resample(samples: np.ndarray, source_rate: int) -> np.ndarray:
         return samples.astype(np.float32)
     up, down = Fraction(SAMPLING_RATE, source_rate).limit_denominator(2**20).as_integer_ratio()
     # Lengths are counted in periods of `down` source samples, after which both sample grids meet again.
-    n_periods, margin = -(-len(samples) // down), -(-RESAMPLE_MARGIN // down)
-    span = _fast_length(min(n_periods, -(-RESAMPLE_BLOCK // down)) + 2 * margin)
+    n_margin = min(WIDEST_MARGIN, max(RESAMPLE_BLOCK * down // up, min(NARROWEST_MARGIN, 4 * len(samples))))
+    n_periods, margin = -(-len(samples) // down), -(-n_margin // down)
+    span = _fast_length(min(n_periods, max(-(-RESAMPLE_BLOCK // max(up, down)), margin)) + 2 * margin)
     padded = np.pad(samples.astype(np.float32), (margin * down, 0))
-    blocks = []
+    resampled = np.zeros(-(-len(samples) * SAMPLING_RATE // source_rate), np.float32)
     for start in range(0, n_periods, span - 2 * margin):
         spectrum = np.fft.rfft(padded[start * down : (start + span) * down], span * down, norm="forward")
-        blocks.append(np.fft.irfft(spectrum, span * up, norm="forward")[margin * up : -margin * up])
-    return np.concatenate(blocks)[: -(-len(samples) * SAMPLING_RATE // source_rate)]
+        if up > down and span * down % 2 == 0:
+            # In a longer spectrum the highest frequency gains a mirror image, with which it must share its weight.
+            spectrum[-1] /= 2
+        block = resampled[start * up : (start + span - 2 * margin) * up]
+        block[:] = np.fft.irfft(spectrum, span * up, norm="forward")[margin * up :][: len(block)]
+    return resampled
 
 
 def _fast_length(least: int) -> int:
@@ -63,6 +70,17 @@ def log_mel(samples: np.ndarray) -> np.ndarray:
 
     Frames that would hold nothing but the window's zero padding are neither computed nor returned.
     """
+    return log_mel_and_silence(samples)[0]
+
+
+def whole_log_mel(samples: np.ndarray) -> tuple[np.ndarray, float]:
+    """`log_mel_and_silence` of window after window, up to the waveform's end."""
+    windows = [log_mel_and_silence(samples[start:]) for start in range(0, len(samples), WINDOW_SAMPLES)]
+    return np.concatenate([frames for frames, _ in windows]), windows[-1][1]
+
+
+def log_mel_and_silence(samples: np.ndarray) -> tuple[np.ndarray, float]:
+    """`log_mel`, and the value that all bands of the frames of padding would have."""
     half = FRAME_LENGTH // 2
     n = min(len(samples), WINDOW_SAMPLES)
     window = np.zeros(min(n + FRAME_LENGTH + HOP_LENGTH, WINDOW_SAMPLES))
@@ -72,5 +90,6 @@ def log_mel(samples: np.ndarray) -> np.ndarray:
     n_audible = min(-(-(n + half) // HOP_LENGTH), MAX_FRAMES)
     spectrum = np.fft.rfft(sliding_window_view(mirrored, FRAME_LENGTH)[::HOP_LENGTH][:n_audible] * HANN_WINDOW)
     levels = np.log10(np.maximum((spectrum.real**2 + spectrum.imag**2) @ MEL_FILTERS, 1e-10))
-    floored = np.maximum(levels[: -(-n // HOP_LENGTH)], levels.max() - 8)
-    return ((floored + 4) / 4).astype(np.float32)
+    floor = max(levels.max() - 8, -10)
+    floored = np.maximum(levels[: -(-n // HOP_LENGTH)], floor)
+    return ((floored + 4) / 4).astype(np.float32), (floor + 4) / 4

@@ -5,11 +5,16 @@ import struct
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Format tags of the WAVE standard, and the sample widths that are read for each.
 PCM, IEEE_FLOAT, EXTENSIBLE = 1, 3, 0xFFFE
 SAMPLE_BITS = {PCM: (8, 16, 24, 32), IEEE_FLOAT: (32,)}
 
+# Most files have nothing but a format chunk of 16 bytes between their start and their samples.
+PLAIN_HEADER_BYTES = 44
+
 
 class WavHeader(NamedTuple):
     encoding: int
@@ -57,6 +62,27 @@ def header_of(content: bytes | None) -> WavHeader | None:
     return read_header(io.BytesIO(content or b""))
 
 
+def plain_format(content: Column) -> Column:
+    """A struct of `sampling_rate`, `channels` and `n_samples` if the header is plain and readable, else null."""
+
+    def field(offset: int, n_bytes: int) -> Column:
+        return F.substring(content, offset + 1, n_bytes)
+
+    def number(offset: int, n_bytes: int) -> Column:
+        highest_first = F.concat(*(field(offset + place, 1) for place in reversed(range(n_bytes))))
+        return F.conv(F.hex(highest_first), 16, 10).cast("bigint")
+
+    encoding, channels, rate, bits = number(20, 2), number(22, 2), number(24, 4), number(34, 2)
+    n_after_header = F.octet_length(content) - PLAIN_HEADER_BYTES
+    is_plain = F.concat(field(0, 4), field(8, 12), field(36, 4)) == F.lit(b"RIFFWAVEfmt \x10\0\0\0data")
+    layouts = [tag << 16 | width for tag, widths in SAMPLE_BITS.items() for width in widths]
+    is_readable = (F.shiftleft(encoding, 16) + bits).isin(layouts) & (channels > 0) & rate.between(1, 2**31 - 1)
+    n_samples = F.floor(F.try_divide(F.least(number(40, 4), n_after_header) * 8, channels * bits))
+    values = F.struct(rate.try_cast("int"), channels.cast("int"), n_samples)
+    named = values.cast("struct<sampling_rate int, channels int, n_samples bigint>")
+    return F.when((n_after_header >= 0) & is_plain & is_readable, named)
+
+
 def mono_samples(content: bytes, header: WavHeader) -> np.ndarray:
     """The waveform scaled to -1..1, with the channels averaged."""
     width = header.bits // 8

@@ -7,11 +7,23 @@ task, and only the last result goes back to Spark.
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from speechprep.functions.signal import SAMPLING_RATE, WINDOW_SECONDS, log_mel, resample, rms
-from speechprep.functions.wav import WavHeader, header_of, mono_samples
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from speechprep.functions.signal import (
+    N_MELS,
+    SAMPLING_RATE,
+    WINDOW_SECONDS,
+    log_mel_and_silence,
+    resample,
+    rms,
+    whole_log_mel,
+)
+from speechprep.functions.structs import computed_once
+from speechprep.functions.wav import WavHeader, header_of, mono_samples, plain_format
 from speechprep.functions.waveforms import augmented
 from speechprep.operators.augment import PARAMETERS
 from speechprep.operators.cache import AUDIO, is_kind
@@ -36,23 +48,43 @@ def _at_16k(content: bytes | None) -> tuple[int, np.ndarray] | None:
     return header.sampling_rate, resample(mono_samples(content, header), header.sampling_rate)
 
 
-def _features(samples: np.ndarray) -> dict:
-    frames = log_mel(samples)
-    return {"n_samples": len(samples), "n_frames": len(frames), "feature_rms": rms(frames), "features": frames}
+def _features(samples: np.ndarray, whole: bool = False) -> dict:
+    frames, silence = whole_log_mel(samples) if whole else log_mel_and_silence(samples)
+    measures = {"n_samples": len(samples), "n_frames": len(frames), "feature_rms": rms(frames)}
+    return {**measures, "features": frames, "silence_level": silence}
 
 
-def audio_formats(files: DataFrame) -> DataFrame:
-    """The audio files with `FORMAT_COLUMNS` in place of their `content`; `status` is 'ok', 'empty' or 'bad'."""
+def with_format(files: DataFrame, source: str = "content") -> DataFrame:
+    """`FORMAT_COLUMNS` in place of the WAV bytes in `source`; `status` is 'ok', 'empty' or 'bad'.
 
-    def inspect(content):
-        return describe_format(header_of(content))
+    Plain headers are read in the JVM. Only files of another layout go to Python, whole, to be searched for chunks.
+    """
+    kind = to_arrow_type(StructType.fromDDL(FORMAT_COLUMNS))
 
-    return extend_rows(files.where(is_kind(AUDIO)), inspect, ["content"], FORMAT_COLUMNS, ["content"])
+    @F.arrow_udf(FORMAT_COLUMNS)
+    def searched(contents: pa.Array) -> pa.Array:
+        return pa.array([describe_format(header_of(each) if each else None) for each in contents.to_pylist()], kind)
 
+    plain = F.col("plain_format")
+    others = [name for name in files.columns if name != source]
+    split_up = files.withColumn("plain_format", plain_format(F.col(source)))
+    # The generator keeps Spark from queueing the bytes of plain files beside the Python stage.
+    thinned = split_up.select(*others, computed_once(F.struct(plain, F.when(plain.isNull(), F.col(source)).alias(source))))
+    status = F.when(plain.n_samples > 0, "ok").otherwise("empty").alias("status")
+    known = F.when(plain.isNotNull(), F.struct(status, "plain_format.*"))
+    return thinned.withColumn("format", F.coalesce(known, searched(source))).select(*others, "format.*")
 
-def undecodable(files: DataFrame) -> DataFrame:
-    """`file_name` and `status` of the audio files that hold no sound."""
-    return audio_formats(files.select("file_name", "content")).where("status != 'ok'").select("file_name", "status")
+
+def audio_formats(files: DataFrame) -> DataFrame:
+    """The audio files `with_format`."""
+    return with_format(files.where(is_kind(AUDIO)))
+
+
+def undecodable(files: DataFrame, decoded: DataFrame) -> DataFrame:
+    """`file_name` and `status` of the audio files that hold no sound, which are those that `decoded` lacks."""
+    is_plainly_sound = F.coalesce(plain_format(F.col("content")).n_samples > 0, F.lit(False))
+    doubtful = files.where(is_kind(AUDIO) & ~is_plainly_sound).select("file_name", "content")
+    return with_format(doubtful.join(decoded, "file_name", "left_anti")).select("file_name", "status")
 
 
 def audio_levels(files: DataFrame) -> DataFrame:
@@ -88,10 +120,13 @@ def file_features(files: DataFrame) -> DataFrame:
     return sample_features(files.where(is_kind(AUDIO)))
 
 
-def sample_features(samples: DataFrame, source: str = "content", load: Callable[..., bytes] | None = None) -> DataFrame:
+def sample_features(
+    samples: DataFrame, source: str = "content", load: Callable[..., bytes] | None = None, whole: bool = False
+) -> DataFrame:
     """Features of the WAV bytes in the column `source`, or of those that `load` finds by it, in its place.
 
-    Samples that carry `PARAMETERS` are augmented by them first; `n_source` is their length before that.
+    Samples that carry `PARAMETERS` are augmented by them first; `n_source` is their length before that. Features
+    cover the first 30 seconds unless they are to be `whole`, and `silence_level` is the value that pads them.
     """
     parameters = [name for name in PARAMETERS if name in samples.columns]
 
@@ -100,9 +135,9 @@ def sample_features(samples: DataFrame, source: str = "content", load: Callable[
             return None
         source_rate, waveform = sound
         changed = augmented(waveform, **dict(zip(parameters, values)))
-        return {"source_rate": source_rate, "n_source": len(waveform), **_features(changed)}
+        return {"source_rate": source_rate, "n_source": len(waveform), **_features(changed, whole)}
 
-    adds = f"source_rate int, n_source bigint, {FEATURE_COLUMNS}"
+    adds = f"source_rate int, n_source bigint, {FEATURE_COLUMNS}, silence_level float"
     return extend_rows(samples, compute, [source, *parameters], adds, [source])
 
 
@@ -121,6 +156,12 @@ def waveform_features(waveforms: DataFrame) -> DataFrame:
     return extend_rows(waveforms, _features, ["samples"], FEATURE_COLUMNS, ["samples"])
 
 
+def stored_rms(features: Column, n_frames: Column) -> Column:
+    """The root mean square of the first `n_frames` frames of stored, and perhaps padded, `features`."""
+    values = F.flatten(F.slice(features, 1, n_frames)).cast("array<double>")
+    return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value) / (n_frames * N_MELS))
+
+
 def window_truncation(formats: DataFrame) -> DataFrame:
     """Per sampling rate, the seconds that the feature window keeps, cuts off and fills with padding."""
     seconds, window = F.col("n_samples") / F.col("sampling_rate"), F.lit(float(WINDOW_SECONDS))

@@ -7,9 +7,9 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechprep.functions.wav import header_of, read_header
-from speechprep.operators.audio import FORMAT_COLUMNS, describe_format, sample_features
-from speechprep.operators.cache import AUDIO, SUFFIXES, TRANSCRIPT, claimed_names, is_kind
+from speechprep.functions.wav import read_header
+from speechprep.operators.audio import FORMAT_COLUMNS, describe_format, sample_features, with_format
+from speechprep.operators.cache import AUDIO, TRANSCRIPT, claimed_names, is_kind
 from speechprep.operators.skew import attach_payload, deal_out, tasks_for_files
 from speechprep.runtime.batches import extend_rows
 from speechprep.runtime.folder import Folder
@@ -28,7 +28,7 @@ class Cache(Protocol):
     def inspect(self, manifest: DataFrame, with_headers: bool = True) -> CachedFiles:
         """At least those files that `manifest` can use."""
 
-    def with_features(self, samples: DataFrame) -> DataFrame:
+    def with_features(self, samples: DataFrame, whole: bool = False) -> DataFrame:
         """`sample_features` of each sample's `audio_file`, spread evenly however often a file is used."""
 
 
@@ -46,9 +46,9 @@ class FolderCache:
             audio = with_size(names, self.folder).dropna().select("file_name")
         return CachedFiles(audio, read_files(claimed_names(manifest, TRANSCRIPT), self.folder))
 
-    def with_features(self, samples: DataFrame) -> DataFrame:
+    def with_features(self, samples: DataFrame, whole: bool = False) -> DataFrame:
         n_tasks = tasks_for_files(samples.sparkSession, samples.count())
-        return sample_features(deal_out(samples, "row_no", n_tasks=n_tasks), "audio_file", self.folder.read)
+        return sample_features(deal_out(samples, "row_no", n_tasks=n_tasks), "audio_file", self.folder.read, whole)
 
 
 @dataclass(frozen=True)
@@ -61,14 +61,16 @@ class TableCache:
         files = self.files.where(is_kind(AUDIO) | is_kind(TRANSCRIPT)).select("file_name", "content")
         if with_headers:
             # Both kinds lie in the same column, which is thus read once and kept without the audio.
-            adds = f"{FORMAT_COLUMNS}, content binary"
-            files = checkpoint(extend_rows(files, _without_samples, files.columns, adds, drop=["content"]))
+            content = F.col("content")
+            apart = {"wav": F.when(is_kind(AUDIO), content), "content": F.when(is_kind(TRANSCRIPT), content)}
+            files = checkpoint(with_format(files.withColumns(apart), "wav"))
         transcripts = files.where(is_kind(TRANSCRIPT)).select("file_name", "content")
         return CachedFiles(files.where(is_kind(AUDIO)).drop("content"), transcripts)
 
-    def with_features(self, samples: DataFrame) -> DataFrame:
+    def with_features(self, samples: DataFrame, whole: bool = False) -> DataFrame:
         sounds = self.files.where(is_kind(AUDIO)).select(F.col("file_name").alias("audio_file"), "content")
-        return sample_features(attach_payload(samples, sounds, ["audio_file"], ["row_no"]).drop("audio_file"))
+        attached = attach_payload(samples, sounds, ["audio_file"], ["row_no"])
+        return sample_features(attached.drop("audio_file"), whole=whole)
 
 
 def _read_format(folder: Folder, name: str) -> dict | None:
@@ -79,7 +81,3 @@ def _read_format(folder: Folder, name: str) -> dict | None:
             return describe_format(read_header(source))
     except PermissionError:
         return describe_format(None)
-
-
-def _without_samples(name: str, content: bytes) -> dict:
-    return describe_format(header_of(content)) if name.endswith(SUFFIXES[AUDIO]) else {"content": content}

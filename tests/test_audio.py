@@ -1,11 +1,13 @@
 import math
 import struct
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from speechprep.functions.signal import log_mel, resample
-from speechprep.functions.wav import header_of, mono_samples
+from speechprep.functions.wav import header_of, mono_samples, plain_format
+from speechprep.operators.audio import describe_format, with_format
 from speechprep.plans.prepare import store_waveforms
 from speechprep.queries import audio as queries
 from speechprep.runtime.folder import Folder
@@ -142,3 +144,28 @@ def test_log_mel_of_stored_utterances(spark, data_dir):
             expected = brute_force.log_mel(row["audio"]["samples"])
             np.testing.assert_allclose(frames.pop(row["utterance_id"]), expected, atol=1e-6)
     assert not frames
+
+
+@pytest.mark.parametrize(("n_samples", "rate"), [(4, 1), (400, 1), (5000, 40)])
+def test_a_very_low_rate_takes_memory_in_proportion_to_the_output(n_samples, rate):
+    source = np.sin(np.arange(n_samples) * 0.7) * np.hanning(n_samples)
+    tracemalloc.start()
+    resampled = resample(source, rate)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(resampled) == n_samples * 16_000 // rate
+    assert peak < min(30 * resampled.nbytes, resampled.nbytes + 60e6)
+    np.testing.assert_allclose(resampled[:: 16_000 // rate], source, atol=1e-4)
+
+
+def test_the_jvm_reads_plain_headers_as_python_does(spark):
+    # A sound file, and made-up damage to each byte of its header.
+    plain = wav(tone(440, 0.01))
+    damaged = [plain[:place] + bytes([byte]) + plain[place + 1 :] for place in range(44) for byte in (0, 3, 32, 255)]
+    contents = [plain, None, *(plain[:length] for length in (0, 43, 44, 47)), *damaged]
+    contents += [content for content, _ in SOUND.values()]
+    files = frame(spark, enumerate(contents), "id int, content binary")
+    assert files.select(plain_format(files.content)).first()[0] == (16_000, 1, 160)
+    for key, row in by_key(with_format(files), "id").items():
+        expected = describe_format(header_of(contents[key])) | {"id": key}
+        assert row == {name: expected.get(name) for name in row}
