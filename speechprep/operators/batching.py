@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from speechprep.functions.draws import SEED, random_bits
 from speechprep.functions.labels import pad_with_mask, without_first
 from speechprep.functions.numbers import floor_div, ratio
+from speechprep.functions.signal import N_MELS
 from speechprep.operators.numbering import number_rows
 
 # Samples per batch, and batches whose gradients add up to one optimiser step.
@@ -27,20 +28,42 @@ def collate(batched: DataFrame, bos_id: int, within: Sequence[str] = ()) -> Data
 
     The model puts its own start token in front. `bos_stripped` tells whether the batch lost one.
     """
+    return pad_labels(measure_batches(measure_labels(batched, bos_id), within))
+
+
+def measure_labels(rows: DataFrame, bos_id: int) -> DataFrame:
+    """Add all that a layout needs to know of `labels`, so that the lists themselves need not be moved for it."""
+    return rows.withColumns({"n_labels": F.array_size("labels"), "has_bos": F.get("labels", 0).eqNullSafe(bos_id)})
+
+
+def measure_batches(batched: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The batch's `bos_stripped` and `batch_labels` in place of the row's own values from `measure_labels`."""
     batch = Window.partitionBy(*within, "batch_no")
-    padded = batched.withColumns(
-        {
-            "bos_stripped": F.bool_and(F.get("labels", 0).eqNullSafe(bos_id)).over(batch),
-            "labels": pad_with_mask(F.col("labels"), F.max(F.array_size("labels")).over(batch)),
-        }
-    )
+    measures = {"bos_stripped": F.bool_and("has_bos").over(batch), "batch_labels": F.max("n_labels").over(batch)}
+    return batched.withColumns(measures).drop("n_labels", "has_bos")
+
+
+def pad_labels(rows: DataFrame) -> DataFrame:
+    """Collate each row's `labels` by the values of `measure_batches`."""
+    padded = rows.withColumn("labels", pad_with_mask(F.col("labels"), F.col("batch_labels"))).drop("batch_labels")
     labels = F.col("labels")
     return padded.withColumn("labels", F.when(F.col("bos_stripped"), without_first(labels)).otherwise(labels))
 
 
+def pad_features(rows: DataFrame) -> DataFrame:
+    """Fill `features` up to `batch_frames` with frames of the row's `silence_level`."""
+    silence = F.array_repeat(F.array_repeat("silence_level", N_MELS), F.col("batch_frames") - F.array_size("features"))
+    return rows.withColumn("features", F.concat("features", silence))
+
+
+def epoch_order(key: str, epoch: int = 0, seed: int = SEED) -> list[Column]:
+    """A random order of the rows that is new for each epoch."""
+    return [random_bits(seed, f"epoch {epoch}", key), F.col(key)]
+
+
 def shuffle_epoch(samples: DataFrame, key: str, epoch: int = 0, seed: int = SEED) -> DataFrame:
-    """Add `sample_no` in a random order that is new for each epoch, its `batch_no` and its optimiser `step`."""
-    batched = assign_batches(samples, [random_bits(seed, f"epoch {epoch}", key), key])
+    """Add `sample_no` in the `epoch_order`, its `batch_no` and its optimiser `step`."""
+    batched = assign_batches(samples, epoch_order(key, epoch, seed))
     step = floor_div(F.col("batch_no"), BATCHES_PER_STEP) + 1
     return batched.withColumnRenamed("position", "sample_no").withColumn("step", step)
 

@@ -1,12 +1,13 @@
 """Row numbers over a whole table, or over huge groups, without sorting either in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from speechprep.operators.skew import counted_join
+from speechprep.functions.numbers import floor_div
+from speechprep.operators.skew import MAX_BROADCAST_ROWS, counted_join
 from speechprep.runtime.scratch import checkpoint
 
 # `monotonically_increasing_id` holds a row's place within its partition in the lowest 33 bits.
@@ -30,6 +31,22 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], within: Seque
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias("position"))
 
 
+def join_in_ranges(wide: DataFrame, narrow: DataFrame, on: Sequence[str]) -> Iterator[DataFrame]:
+    """The parts of an inner join in which the rows of `wide` never move, however many `narrow` has.
+
+    `narrow` is cut into ranges of `on` that are small enough to broadcast. Each part reads only its range of the
+    first column of `on`, which should therefore be one that `wide` is stored by.
+    """
+    narrow = checkpoint(narrow)
+    if narrow.count() <= MAX_BROADCAST_ROWS:
+        yield wide.join(F.broadcast(narrow), list(on))
+        return
+    parted = number_rows(narrow, on).withColumn("position", floor_div(F.col("position"), MAX_BROADCAST_ROWS))
+    for part, low, high in parted.groupBy("position").agg(F.min(on[0]), F.max(on[0])).collect():
+        own = parted.where(F.col("position") == part).drop("position")
+        yield wide.where(F.col(on[0]).between(low, high)).join(F.broadcast(own), list(on))
+
+
 def _shift_in_table(ranges: DataFrame) -> DataFrame:
     # One number per partition is collected, whatever the number of rows.
     sizes = dict(ranges.groupBy("_range").count().collect())

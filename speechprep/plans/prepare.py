@@ -7,29 +7,36 @@ features go straight into the table.
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from speechprep.errors import InputError
 from speechprep.functions.draws import SEED
+from speechprep.functions.labels import without_mask
 from speechprep.functions.text import normalize, strip
-from speechprep.operators import audio, benchmark
+from speechprep.operators import audio, batching, benchmark
 from speechprep.operators.augment import HEAVY, LIGHT, OFF, Augmentation, plan_augmentation
-from speechprep.operators.batching import assign_batches, collate
+from speechprep.operators.numbering import join_in_ranges
 from speechprep.operators.samples import MIN_SECONDS, loaded_samples, valid_samples
 from speechprep.operators.splits import TRAIN, VALIDATION, VALIDATION_SHARE, split
 from speechprep.operators.tokenizer import BOS, Tokenizer
 from speechprep.plans.assemble import NO_PAIRS, list_rejects, match_cache
 from speechprep.runtime.scratch import checkpoint
 from speechprep.sources.caches import Cache
-from speechprep.sources.tables import SIGNAL_OPTIONS, report_skipped, write_table
+from speechprep.sources.tables import SIGNAL_OPTIONS, read_checked, report_skipped, write_in_parts, write_table
 
 log = logging.getLogger(__name__)
 
+SIDES = (TRAIN, VALIDATION)
+
 
 @dataclass(frozen=True)
 class Recipe:
-    """How samples are made. By default only a transcript's first segment counts, and both sides are augmented."""
+    """How samples are made.
+
+    By default only a transcript's first segment counts, both sides are augmented, and features cover a window of 30
+    seconds. `whole_audio` is for models that have no such window.
+    """
 
     augmentation: Augmentation = LIGHT
     augment_validation: bool = True
@@ -38,6 +45,7 @@ class Recipe:
     validation_share: float = VALIDATION_SHARE
     stratify_by: str | None = None
     min_seconds: float = MIN_SECONDS
+    whole_audio: bool = False
     seed: int = SEED
 
 
@@ -67,7 +75,7 @@ def prepare_training_set(
     log.info("%(loaded)d samples are loaded: %(train)d for training, %(validation)d for validation", sizes)
 
     def write(side):
-        table = cache.with_features(_plan_side(samples, side, tokenizer, recipe)).drop("noise_seed")
+        table = cache.with_features(_plan_side(samples, side, tokenizer, recipe), recipe.whole_audio).drop("noise_seed")
         return write_table(table, f"{output_dir}/{side}", **SIGNAL_OPTIONS)
 
     return write(TRAIN).unionByName(write(VALIDATION))
@@ -103,12 +111,46 @@ def prepare_benchmark_set(
     unusable = screened.where(F.col("reason").isNotNull()).drop("raw_transcription")
     report_skipped(unusable, f"{output_dir}/unusable", "unusable utterances")
 
-    batched = assign_batches(screened.where(F.col("reason").isNull()), ["utterance_id"])
-    layout = collate(tokenizer.encode(batched, "raw_transcription"), tokenizer.id_of(BOS))
-    features = audio.waveform_features(benchmark.usable(chosen).drop("raw_transcription"))
-    # The kept side of an outer join is never broadcast, however small its compressed source looks.
-    batches = features.join(layout.select("utterance_id", "batch_no", "labels"), "utterance_id", "left")
-    return write_table(batches, f"{output_dir}/batches", **SIGNAL_OPTIONS)
+    texts = tokenizer.encode(screened.where(F.col("reason").isNull()), "raw_transcription")
+    lengths = batching.measure_labels(texts.select("utterance_id", "labels"), tokenizer.id_of(BOS)).drop("labels")
+    layout = batching.measure_batches(batching.assign_batches(lengths, ["utterance_id"])).drop("position")
+
+    def finish(placed: DataFrame) -> DataFrame:
+        labelled = batching.pad_labels(tokenizer.encode(placed, "raw_transcription"))
+        return audio.waveform_features(labelled.drop("raw_transcription", "bos_stripped"))
+
+    parts = join_in_ranges(benchmark.usable(chosen), layout, ["utterance_id"])
+    return write_in_parts(map(finish, parts), f"{output_dir}/batches", **SIGNAL_OPTIONS)
+
+
+def write_feature_batches(
+    spark: SparkSession, prepared_dir: str, tokenizer: Tokenizer, output_dir: str, epoch: int = 0, seed: int = SEED
+) -> DataFrame:
+    """Write the tables of `prepare_training_set` as `train_batches` and `validation_batches`, and return both.
+
+    Training samples are shuffled for the `epoch`, validation samples keep the sheet's order. Each row has its
+    `batch_no`, and features and labels padded to the longest of that batch. Features are read once and never shuffled.
+    """
+    required = ["row_no", "labels", "n_frames", "features", "silence_level"]
+    tables = {side: read_checked(spark, f"{prepared_dir}/{side}", required, f"the {side} table") for side in SIDES}
+
+    def finish(placed: DataFrame) -> DataFrame:
+        padded = batching.pad_features(batching.pad_labels(placed)).drop("stored_in", "bos_stripped")
+        return padded.withColumn("n_tokens", F.array_size(without_mask(F.col("labels"))))
+
+    def write(side: str) -> DataFrame:
+        samples = tables[side].select("*", F.col("_metadata.file_path").alias("stored_in"))
+        measured = batching.measure_labels(samples["stored_in", "row_no", "n_frames", "labels"], tokenizer.id_of(BOS))
+        order = batching.epoch_order("row_no", epoch, seed) if side == TRAIN else ["row_no"]
+        layout = (
+            batching.measure_batches(batching.assign_batches(measured.drop("labels"), order))
+            .withColumn("n_frames", F.max("n_frames").over(Window.partitionBy("batch_no")))
+            .withColumnsRenamed({"position": "sample_no", "n_frames": "batch_frames"})
+        )
+        parts = join_in_ranges(samples, layout, ["stored_in", "row_no"])
+        return write_in_parts(map(finish, parts), f"{output_dir}/{side}_batches", **SIGNAL_OPTIONS)
+
+    return write(TRAIN).unionByName(write(VALIDATION))
 
 
 def store_benchmark(utterances: DataFrame, output_dir: str) -> DataFrame:
@@ -119,5 +161,5 @@ def store_benchmark(utterances: DataFrame, output_dir: str) -> DataFrame:
 def store_waveforms(files: DataFrame, output_dir: str) -> DataFrame:
     """Write the table `waveforms` of all audio as 16 kHz mono; the rest is listed in `undecodable_audio`."""
     waveforms = write_table(audio.resampled(files), f"{output_dir}/waveforms", **SIGNAL_OPTIONS)
-    report_skipped(audio.undecodable(files), f"{output_dir}/undecodable_audio", "undecodable files")
+    report_skipped(audio.undecodable(files, waveforms), f"{output_dir}/undecodable_audio", "undecodable files")
     return waveforms

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from speechprep.functions.labels import without_mask
 from speechprep.operators import batching, benchmark
+from speechprep.operators.audio import stored_rms
 from speechprep.operators.splits import split
 from speechprep.operators.tokenizer import BOS
 from speechprep.operators.validation import EVALUATION, SAMPLE, label_lengths, labelled
@@ -95,6 +96,17 @@ def prepare_documented_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the written train and validation tables out as batches of four with padded features and labels."""
+    corpus, work = Snapshot(spark, data_dir), scratch_dir(spark, "batches")
+    tokenizer = corpus.tokenizer()
+    prepare.prepare_training_set(corpus["manifest"], corpus.cache(), tokenizer, work)
+    batches = prepare.write_feature_batches(spark, work, tokenizer, work)
+    place, sizes = ["split", "sample_no", "batch_no"], ["n_frames", "batch_frames"]
+    level = stored_rms(F.col("features"), F.col("n_frames")).alias("feature_rms")
+    return batches.select("row_no", *place, "augmented", "n_tokens", "labels", *sizes, level)
+
+
 def prepare_benchmark_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the Hindi test split as evaluation batches of features and padded labels."""
     corpus, work = Snapshot(spark, data_dir), scratch_dir(spark, "benchmark")

@@ -5,23 +5,28 @@ import numpy as np
 import pytest
 
 from speechprep.errors import InputError
+from speechprep.operators import numbering
 from speechprep.operators.augment import NOISE_ONLY, OFF
 from speechprep.operators.benchmark import Slice
 from speechprep.operators.tokenizer import Tokenizer
+from speechprep.plans import prepare
 from speechprep.plans.prepare import DOCUMENTED, STANDARD, prepare_benchmark_set, prepare_training_set
 from speechprep.queries import datasets as queries
 from speechprep.queries.common_sql import normalized
 from speechprep.queries.samples_sql import VALID_SAMPLES
 from speechprep.runtime.folder import Folder
+from speechprep.runtime.session import settings
 from speechprep.sources.caches import FolderCache, TableCache
 from tests import brute_force
 from tests.helpers import (
     SMALL_VOCAB,
     assert_fair_split,
+    assert_same_rows,
     by_key,
     files_frame,
     fill,
     frame,
+    plan_of,
     rows_of,
     run_sql,
     stored,
@@ -158,3 +163,60 @@ def test_another_slice_and_its_unusable_utterances(spark, tokenizer, tmp_path):
     assert not {"audio", "samples", "raw_transcription"} & set(batches.columns)
     reasons = dict(spark.read.parquet(f"{tmp_path}/unusable").collect())
     assert reasons == {1: "no_text", 2: "no_audio", 3: "no_audio", 4: "wrong_rate"}
+
+
+@pytest.fixture
+def part_plans(spark, monkeypatch):
+    """The plans of the parts that are written, when no more than nine rows may be broadcast."""
+    plans, write = [], prepare.write_in_parts
+
+    def recording(parts, *args, **options):
+        return write((plans.append(plan_of(part)) or part for part in parts), *args, **options)
+
+    monkeypatch.setattr(numbering, "MAX_BROADCAST_ROWS", 9)
+    monkeypatch.setattr(prepare, "write_in_parts", recording)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield plans
+
+
+def test_benchmark_audio_is_never_shuffled(spark, tokenizer, tmp_path, part_plans):
+    rows = [(-key, "hi_in", "test", None, "c" * key, ([0.5], 16_000)) for key in range(22)]
+    batches = rows_of(prepare_benchmark_set(frame(spark, rows, "eval_utterances"), tokenizer, str(tmp_path)))
+    assert sorted((row["utterance_id"], row["batch_no"], len(row["labels"])) for row in batches) == [
+        (place - 21, place // 4, 24 - place // 4 * 4) for place in range(22)
+    ]
+    assert len(part_plans) == 3
+    assert not any("partitioning" in plan for plan in part_plans)
+
+
+def test_feature_batches_are_padded_with_silence_where_they_lie(spark, tokenizer, tmp_path, part_plans):
+    sounds = {n: wav(tone(100 * n, 0.01 * n) / n**3) for n in range(1, 16)}
+    files = {f"{n}.wav": sounds[n] for n in sounds} | {f"{n}_trans.json": b'["%b"]' % (b"c" * n) for n in sounds}
+    manifest = frame(spark, [(n, str(n)) for n in sounds], "manifest")
+    recipe = replace(STANDARD, augmentation=OFF, validation_share=0.3)
+    prepare_training_set(manifest, TableCache(files_frame(spark, files)), tokenizer, f"{tmp_path}/in", recipe)
+
+    rows = rows_of(prepare.write_feature_batches(spark, f"{tmp_path}/in", tokenizer, f"{tmp_path}/out"))
+    rows.sort(key=lambda row: (row["split"], row["sample_no"]))
+    assert [(row["sample_no"], row["batch_no"]) for row in rows] == [(n, n // 4) for n in [*range(10), *range(5)]]
+    order = [row["row_no"] for row in rows]
+    assert order[:10] != sorted(order[:10]) and order[10:] == sorted(order[10:])
+    for row in rows:
+        n = row["row_no"]
+        batch = [each for each in rows if (each["split"], each["batch_no"]) == (row["split"], row["batch_no"])]
+        longest = max(each["row_no"] for each in batch)
+        assert (row["n_frames"], row["batch_frames"], row["n_tokens"]) == (n, longest, n + 3)
+        assert row["labels"] == brute_force.encoder(SMALL_VOCAB)("c" * n)[1:] + [-100] * (longest - n)
+        with_silence = brute_force.log_mel(np.pad(brute_force.decode_wav(sounds[n])[2], (0, 8000)))
+        np.testing.assert_allclose(row["features"], [*with_silence[:n], *[with_silence[-1]] * (longest - n)], atol=1e-6)
+    assert len(part_plans) == 3
+    assert not any("partitioning" in plan for plan in part_plans)
+    with pytest.raises(InputError, match="cannot read the train table"):
+        prepare.write_feature_batches(spark, f"{tmp_path}/out", tokenizer, f"{tmp_path}/out")
+
+
+def test_feature_batches_of_the_stored_corpus(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    batched, prepared = queries.feature_batches(spark, folder), queries.prepare_training_set(spark, folder)
+    shared = ["row_no", "split", "augmented", "n_frames", "feature_rms"]
+    assert_same_rows(batched.select(shared), rows_of(prepared.select(shared)))
