@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 from speechprep.runtime.scratch import checkpoint
 from speechprep.runtime.session import parallelism
 
-# A key that is not among the thousand most frequent has under a thousandth of the rows, and joins unsalted.
-MAX_HOT_KEYS = 1000
-MAX_SALTS = 4096
-
+MIN_HOT_KEYS = 1000
 ROWS_PER_SALT = 100_000
 PAYLOADS_PER_SALT = 20
 FILES_PER_TASK = 1000
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_LISTED_KEYS = 200
 
 
 def tasks_for_files(spark: SparkSession, n_files: int) -> int:
@@ -46,7 +44,7 @@ def salted_join(
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """An inner or left join to a `lookup` with few rows per key; `spread_by` tells a hot key's rows apart."""
-    salted, copies = _salt(rows, lookup, on, spread_by, rows_per_salt)
+    salted, copies = _salt(rows, lookup, on, spread_by, rows_per_salt, parallelism(rows.sparkSession))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
@@ -63,6 +61,20 @@ def counted_join(
     return salted_join(rows, lookup, on, spread_by, how)
 
 
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have the values of a row of `keys`, which should be cheap to read.
+
+    `rows` is shuffled only if the keys are too many to broadcast. If their first column has few values, these reach
+    the scan as a filter, which skips the other parts of a table that is sorted by it.
+    """
+    first = keys.columns[0]
+    counts = keys.groupBy(first).count().take(MAX_LISTED_KEYS + 1)
+    if is_listed := len(counts) <= MAX_LISTED_KEYS:
+        rows = rows.where(F.col(first).isin([value for value, _ in counts]))
+    n_keys = sum(count for _, count in counts) if is_listed else keys.count()
+    return rows.join(F.broadcast(keys) if n_keys <= MAX_BROADCAST_ROWS else keys, keys.columns, "left_semi")
+
+
 def attach_payload(rows: DataFrame, payloads: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """A left join to large values, such as audio, which are shuffled once.
 
@@ -75,23 +87,28 @@ def attach_payload(rows: DataFrame, payloads: DataFrame, on: Sequence[str], spre
         wanted = rows.select(F.xxhash64(*on).alias("_wanted"))
         payloads = payloads.join(F.broadcast(wanted), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
     key, n_tasks = [*on, "_salt"], tasks_for_files(rows.sparkSession, n_rows)
-    salted, copies = _salt(rows, payloads, on, spread_by, PAYLOADS_PER_SALT)
+    salted, copies = _salt(rows, payloads, on, spread_by, PAYLOADS_PER_SALT, n_tasks)
     built = salted.repartition(n_tasks, *key).hint("shuffle_hash")
     return built.join(copies.repartition(n_tasks, *key), key, "left").drop("_salt")
 
 
 def _salt(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], rows_per_salt: int
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], rows_per_salt: int, n_tasks: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each row of a hot key one of several salts, and the key's lookup row all of them."""
+    """Give each row of a hot key one of several salts, and the key's lookup row all of them.
+
+    Both bounds follow the join's `n_tasks`: a key that is not among that many of the most frequent has less than a
+    task's share of the rows, and more salts than tasks would spread nothing further.
+    """
+    n_tasks = max(n_tasks, MIN_HOT_KEYS)
     key_hash = F.xxhash64(*on).alias("_key")
     hot_keys = (
         rows.groupBy(key_hash)
         .count()
         .where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), "_key")
-        .limit(MAX_HOT_KEYS)
-        .select("_key", F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
+        .limit(min(n_tasks, MAX_BROADCAST_ROWS))
+        .select("_key", F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(n_tasks)).alias("_salts"))
     )
     n_salts = F.coalesce("_salts", F.lit(1))
 

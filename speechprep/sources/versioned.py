@@ -1,15 +1,18 @@
 """Parquet tables that take each numbered change once, however often a job repeats it.
 
-Change `n` lies in `version=n` and counts from the moment its marker appears in `_commits`. A table has one
-writer at a time.
+Change `n` lies in `version=n` and counts from the moment its marker appears in `_commits`. Changes are numbered
+from 0 without gaps, so markers are looked up by name and never listed. A table has one writer at a time.
 """
 
+import bisect
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from speechprep.errors import InputError
+from speechprep.operators.skew import among
 from speechprep.runtime.batches import drain
 from speechprep.runtime.folder import Folder
 
@@ -22,14 +25,21 @@ class _VersionedTable:
         self.columns = StructType.fromDDL(schema).fieldNames()
         self._markers = Folder.at(spark, f"{path}/_commits").create()
 
-    def commits(self, before: int | None = None) -> dict[int, str]:
-        """The committed versions in order, each with whether it holds part of the table or all of it."""
-        markers = (name.split(".") for name in self._markers.names() if not name.startswith("."))
-        found = sorted((int(version), extent) for version, extent in markers)
-        return {version: extent for version, extent in found if before is None or version < before}
+    def n_versions(self) -> int:
+        """How many versions are committed, by doubling and then halving."""
+        beyond = 1
+        while self._extent(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, beyond // 2, key=lambda version: not self._extent(version))
+
+    def _extent(self, version: int) -> str | None:
+        """Whether a version holds part of the table or all of it; None unless it is committed."""
+        return next((each for each in (PARTIAL, FULL) if self._markers.size(f"{version}.{each}") is not None), None)
 
     def _commit(self, rows: DataFrame, version: int, extent: str, stateful: bool) -> DataFrame:
-        if version not in self.commits():
+        if not self._extent(version):
+            if version and not self._extent(version - 1):
+                raise InputError(f"the table at {self.path} lacks version {version - 1}")
             writer = rows.select(self.columns).write.options(**self.options)
             writer.parquet(f"{self.path}/version={version}", mode="overwrite")
             self._markers.publish(f"{version}.{extent}", b"")
@@ -53,14 +63,14 @@ class AppendTable(_VersionedTable):
         return self._commit(rows, version, PARTIAL, stateful)
 
     def read(self) -> DataFrame:
-        return self._scan(list(self.commits())).drop("version")
+        return self._scan(range(self.n_versions())).drop("version")
 
 
 class KeyedTable(_VersionedTable):
     """A table with one current row per key.
 
     An upsert writes only the changed rows. After `compact_after` of them the whole table is written anew,
-    so a reader never merges more versions than that.
+    so a reader never merges more versions than that. It is then sorted, so a reader of few keys skips most of it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_after: int = 16):
@@ -70,23 +80,26 @@ class KeyedTable(_VersionedTable):
     def upsert(self, changes: DataFrame, version: int | None = None, stateful: bool = False) -> DataFrame:
         """Replace or add one row per key of `changes`; otherwise like `append`, by default as the next version."""
         if version is None:
-            version = max(self.commits(), default=-1) + 1
+            version = self.n_versions()
         earlier = self._live_versions(before=version)
         if len(earlier) < self.compact_after:
             return self._commit(changes, version, PARTIAL, stateful)
         newest = changes.select(*self.columns, F.lit(version).alias("version"))
-        return self._commit(self._current(self._scan(earlier).unionByName(newest)), version, FULL, stateful)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, optionally as they were before a version."""
-        versions = self._live_versions(before)
-        stored = self._scan(versions)
-        return self._current(stored) if len(versions) > 1 else stored.drop("version")
-
-    def _live_versions(self, before: int | None) -> list[int]:
-        commits = self.commits(before)
-        start = max((version for version, extent in commits.items() if extent == FULL), default=0)
-        return [version for version in commits if version >= start]
+        whole = self._current(self._scan(earlier).unionByName(newest)).orderBy(self.key)
+        return self._commit(whole, version, FULL, stateful)
+
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, optionally as they were `before` a version.
+
+        `only` has the first or more of the key's columns, and no other rows than those with its values are merged.
+        """
+        versions = self._live_versions(self.n_versions() if before is None else before)
+        stored = self._scan(versions) if only is None else among(self._scan(versions), only)
+        return self._current(stored) if len(versions) > 1 else stored.select(self.columns)
+
+    def _live_versions(self, before: int) -> range:
+        start = next((version for version in reversed(range(before)) if self._extent(version) == FULL), 0)
+        return range(start, before)
 
     def _current(self, stored: DataFrame) -> DataFrame:
         values = [F.max_by(name, "version").alias(name) for name in self.columns if name not in self.key]

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from speechprep.operators.audio import FEATURE_COLUMNS, file_features, undecodable
 from speechprep.operators.cache import AUDIO, TRANSCRIPT, is_kind, readings
+from speechprep.operators.skew import among
 from speechprep.operators.tokenizer import Tokenizer
 from speechprep.operators.transcripts import extract_transcripts
-from speechprep.runtime.scratch import checkpoint
+from speechprep.runtime.scratch import checkpoint, stage
 from speechprep.sources.tables import SIGNAL_OPTIONS
 from speechprep.sources.versioned import AppendTable, KeyedTable
 from speechprep.streaming.job import StreamJob
@@ -47,7 +48,7 @@ class PairsReady(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, manifest: DataFrame):
         super().__init__(spark, folder)
-        self.listed = checkpoint(manifest.select("recording_id").distinct())
+        self.listed = stage(manifest.select("recording_id").distinct().orderBy("recording_id"), "listed")
         schema = (
             "recording_id string, audio_at timestamp, transcript_at timestamp, ready_at timestamp, wait_seconds double"
         )
@@ -61,7 +62,6 @@ class PairsReady(StreamJob):
         wait = F.abs(F.unix_micros("audio_at") - F.unix_micros("transcript_at")) / 1e6
         return (
             readings(arrivals.select("file_name", "modified_at"))
-            .join(self.listed, "recording_id")
             .groupBy("recording_id")
             .agg(*earliest)
             .withColumns({"ready_at": F.greatest("audio_at", "transcript_at"), "wait_seconds": wait})
@@ -69,7 +69,8 @@ class PairsReady(StreamJob):
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        self.pairs.upsert(batch, batch_id, stateful=True)
+        complete = checkpoint(batch)
+        self.pairs.upsert(complete.join(among(self.listed, complete.select("recording_id")), "recording_id"), batch_id)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
@@ -111,9 +112,8 @@ class AudioFeatures(StreamJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        # Reading the headers once more is cheaper than keeping the features for a second write.
-        self.features.append(file_features(batch), batch_id)
-        self.quarantine.append(undecodable(batch), batch_id)
+        decoded = self.features.append(file_features(batch), batch_id)
+        self.quarantine.append(undecodable(batch, decoded), batch_id)
 
     def result(self) -> DataFrame:
         return self.features.read()

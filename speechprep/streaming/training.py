@@ -7,6 +7,7 @@ from speechprep.functions.numbers import finite, ratio
 from speechprep.operators.checkpoints import best_saved, is_saved
 from speechprep.operators.tokenizer import BroadcastTokenizer, Tokenizer
 from speechprep.operators.validation import EVALUATION, SAMPLE, score_rows
+from speechprep.runtime.scratch import checkpoint
 from speechprep.sources.versioned import KeyedTable
 from speechprep.streaming.job import StreamJob, first_arrivals
 
@@ -32,22 +33,22 @@ class ValidationScores(StreamJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         scored = batch if self.scores_early else score_rows(batch, self.tokenizer)
         added = scored.withColumns({"n_samples": F.lit(1), "last_logged_at": F.col("logged_at")})
-        totals = (
-            added.unionByName(self.scores.read(before=batch_id), allowMissingColumns=True)
-            .groupBy(EVALUATION)
-            .agg(
-                *(F.sum(name).alias(name) for name in ("n_samples", "edits", "ref_words")),
-                ratio(F.sum("edits"), F.sum("ref_words")).alias("wer"),
-                F.max("last_logged_at").alias("last_logged_at"),
-                F.count("row_no").alias("n_added"),
-            )
-        )
-        self.scores.upsert(totals.where(F.col("n_added") > 0), batch_id, stateful=True)
+        added = checkpoint(_totals(added))
+        earlier = self.scores.read(before=batch_id, only=added.select(EVALUATION))
+        self.scores.upsert(_totals(added.unionByName(earlier)), batch_id)
 
     def result(self) -> DataFrame:
         return self.scores.read()
 
 
+def _totals(scores: DataFrame) -> DataFrame:
+    return scores.groupBy(EVALUATION).agg(
+        *(F.sum(name).alias(name) for name in ("n_samples", "edits", "ref_words")),
+        ratio(F.sum("edits"), F.sum("ref_words")).alias("wer"),
+        F.max("last_logged_at").alias("last_logged_at"),
+    )
+
+
 class RunProgress(StreamJob):
     """Keeps each run's current step and best checkpoint from the live log.
 
@@ -70,10 +71,10 @@ class RunProgress(StreamJob):
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.entries.upsert(batch, batch_id, stateful=True)
+        touched = checkpoint(batch)
+        self.entries.upsert(touched, batch_id)
         runs = (
-            self.entries.read()
-            .join(touched.select("run_id").distinct(), "run_id")
+            self.entries.read(before=batch_id + 1, only=touched.select("run_id"))
             .groupBy("run_id")
             .agg(
                 F.max_by("step", "entry_id").alias("current_step"),

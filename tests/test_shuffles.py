@@ -42,7 +42,7 @@ def test_a_hot_group_is_numbered_in_several_tasks(skewed):
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("max_hot_keys", [1, 1000])
 def test_salting_does_not_change_a_join(skewed, lookup, monkeypatch, how, max_hot_keys):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_hot_keys)
     salted = skew.salted_join(skewed, lookup, ["key"], ["id"], how, rows_per_salt=5)
     assert_same_rows(salted, rows_of(skewed.join(lookup, "key", how)))
 
