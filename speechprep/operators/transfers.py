@@ -70,7 +70,8 @@ def task_outcomes(tasks: DataFrame, cached: DataFrame, fetched: DataFrame) -> Da
     """Give each task the `status` and `n_bytes` it would get if tasks ran one by one in sheet order.
 
     `cached` has `file_name` and `n_bytes` of the files present at the start. `fetched` has those of the
-    objects that could be copied, with the `row_no` that asked; a cached file or an earlier row beats it.
+    objects that could be copied, with the `row_no` that asked; a cached file or an earlier row beats it. The row
+    that wins is the file's `fetched_by`.
     """
     files = (
         cached.select("file_name", "n_bytes", F.lit(None).alias("row_no"))
@@ -88,6 +89,7 @@ def task_outcomes(tasks: DataFrame, cached: DataFrame, fetched: DataFrame) -> Da
         *tasks.columns,
         status.alias("status"),
         F.when(status.isin("cached", "fetched"), F.col("n_bytes")).alias("n_bytes"),
+        "fetched_by",
     )
 
 

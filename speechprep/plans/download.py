@@ -4,14 +4,14 @@ import itertools
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechprep.errors import InputError
 from speechprep.functions.urls import WEB_PREFIX, object_url
 from speechprep.operators.cache import standard_name
-from speechprep.operators.skew import deal_out
-from speechprep.operators.transfers import distinct_requests, first_requests, parsed_urls, task_outcomes, transfer_tasks
+from speechprep.operators.skew import deal_out, salted_join
+from speechprep.operators.transfers import distinct_requests, parsed_urls, task_outcomes, transfer_tasks
 from speechprep.runtime.folder import Folder, is_plain_name
 from speechprep.runtime.scratch import scratch_dir
 from speechprep.sources.files import with_size, write_files
@@ -23,57 +23,87 @@ log = logging.getLogger(__name__)
 
 REQUEST_SCHEMA = "file_name string, row_no bigint, url string, n_bytes bigint"
 
+# A pass hands the store this many of a file's URLs. If none of them works, the next pass goes on with the others.
+URLS_PER_PASS = 1000
+
 
 class Transfers(NamedTuple):
-    """The requests whose file was there at the start, and those that brought their file in."""
+    """The requests whose file was there at the start, those that brought their file in, and those tried in vain."""
 
     cached: DataFrame
     fetched: DataFrame
+    failed: DataFrame
+
+
+class DownloadReport(NamedTuple):
+    outcomes: DataFrame
+    failed_urls: DataFrame
 
 
 def fetch_missing(tasks: DataFrame, store: ObjectStore, cache: Folder, journal_dir: str) -> Transfers:
-    """Copy each missing file once, from the first of its URLs that works.
+    """Copy each missing file once, from the first of its URLs that works. Only these are asked of the store.
 
     What the cache holds is written to the journal before anything is copied, and so is each pass of copies.
     Neither a lost executor nor a second call with the same journal can then mistake new files for old ones.
     """
-    spark = tasks.sparkSession
+    spark, row_no = tasks.sparkSession, F.col("row_no")
     requests = deal_out(distinct_requests(tasks), "file_name", "url")
     plan = AppendTable(spark, f"{journal_dir}/plan", REQUEST_SCHEMA).append(with_size(requests, cache.create()), 0)
-    missing = plan.where(F.col("n_bytes").isNull() & is_plain_name(F.col("file_name"))).drop("n_bytes")
-
-    copies = AppendTable(spark, f"{journal_dir}/copies", f"{REQUEST_SCHEMA}, error string, source_lost boolean")
-    for attempt in itertools.count():
-        objects = store.fetch(first_requests(store.available(missing).drop("n_bytes")))
-        copied = write_files(objects.withColumn("source_lost", F.col("content").isNull()), cache)
-        # An object that vanishes between the look and the copy hands its file on to the next URL.
-        lost = copies.append(copied, attempt).where("source_lost").select("file_name", F.col("row_no").alias("tried"))
-        if lost.isEmpty():
+    has_file = F.col("n_bytes").isNotNull()
+    missing = plan.where(~has_file & is_plain_name(F.col("file_name"))).drop("n_bytes")
+
+    copies = AppendTable(spark, f"{journal_dir}/copies", f"{REQUEST_SCHEMA}, turn int, cause string, message string")
+    turn = F.row_number().over(Window.partitionBy("file_name").orderBy(row_no))
+    for number in itertools.count():
+        if missing.isEmpty():
             break
-        missing = missing.join(lost, "file_name").where(F.col("row_no") > F.col("tried")).drop("tried")
+        due = missing.withColumn("turn", turn).where(F.col("turn") <= URLS_PER_PASS)
+        copied = copies.append(_copy(due, store, cache), number)
+        goes_on = ~has_file & ((F.col("turn") == URLS_PER_PASS) | (F.col("cause") == "unwritable"))
+        reached = copied.where(goes_on).select("file_name", row_no.alias("last"))
+        missing = missing.join(reached, "file_name").where(row_no > F.col("last")).drop("last")
 
-    has_file = F.col("n_bytes").isNotNull()
-    return Transfers(plan.where(has_file), copies.read().where(has_file).select(plan.columns))
+    tried = copies.read()
+    return Transfers(plan.where(has_file), tried.where(has_file).select(plan.columns), tried.where(~has_file))
+
+
+def _copy(requests: DataFrame, store: ObjectStore, target: Folder) -> DataFrame:
+    """The requests that were tried, with the file's `n_bytes`, or else a `cause` and `message`."""
+    written = write_files(store.fetch(requests), target)
+    cause = F.when(F.col("error").isNotNull(), "unwritable").otherwise(F.col("cause"))
+    return written.withColumns({"cause": cause, "message": F.coalesce("error", "message")}).drop("error")
 
 
 def download_corpus(
     manifest: DataFrame, store: ObjectStore, cache: Folder, report_dir: str, web_prefix: str = WEB_PREFIX
-) -> DataFrame:
-    """Fetch what the cache lacks, and return the outcome of every task; running it again resumes.
-
-    `report_dir` gets the tables `outcomes` and `failed_urls`.
-    """
+) -> DownloadReport:
+    """Fetch what the cache lacks, and write the report's two tables to `report_dir`; running it again resumes."""
     tasks = transfer_tasks(manifest, web_prefix)
     transfers = fetch_missing(tasks, store, cache, scratch_dir(manifest.sparkSession, "journal"))
-    outcomes = write_table(task_outcomes(tasks, *transfers), f"{report_dir}/outcomes")
-    report_skipped(failed_urls(outcomes), f"{report_dir}/failed_urls", "failed URLs")
-    n_ready, n_tasks = outcomes.agg(F.count("n_bytes"), F.count("*")).first()
-    log.info("%d of %d files are ready", n_ready, n_tasks)
-    return outcomes
+    outcomes = write_table(task_outcomes(tasks, transfers.cached, transfers.fetched), f"{report_dir}/outcomes")
+    failures = report_skipped(failed_urls(outcomes, transfers.failed), f"{report_dir}/failed_urls", "failed URLs")
+    if log.isEnabledFor(logging.INFO):
+        for cause, n_failed in sorted(failures.groupBy("cause").count().collect()):
+            log.info("%d failed as %s", n_failed, cause)
+        log.info("%d of %d files are ready", *outcomes.agg(F.count("n_bytes"), F.count("*")).first())
+    return DownloadReport(outcomes.drop("fetched_by"), failures)
+
 
+def failed_urls(outcomes: DataFrame, failed_requests: DataFrame) -> DataFrame:
+    """The failed tasks with their `cause` and `message`, and the later row that their file was `recovered_by`.
 
-def failed_urls(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where(F.col("status") == "failed").select("row_no", "file_name", "url")
+    Beside the store's causes there are 'bad_name', for which it is never asked, and 'unwritable'.
+    """
+    causes = failed_requests.select("file_name", "url", "cause", "message")
+    return salted_join(outcomes.where("status = 'failed'"), causes, ["file_name", "url"], ["row_no"], "left").select(
+        "row_no",
+        "kind",
+        "file_name",
+        "url",
+        F.coalesce("cause", F.lit("bad_name")).alias("cause"),
+        F.coalesce("message", F.lit("no file in the cache folder can have this name")).alias("message"),
+        F.col("fetched_by").alias("recovered_by"),
+    )
 
 
 def fetch_objects(
@@ -92,9 +122,11 @@ def fetch_objects(
         standard_name(F.col("row_no").cast("string"), F.col("kind")).alias("file_name"),
         object_url(F.col("bucket_name"), F.col("object_path")).alias("url"),
     )
-    status = F.when(F.col("url").isNull(), "invalid").when(F.col("error").isNull(), "fetched").otherwise("failed")
-    copied = write_files(store.fetch(requests), target).withColumn("status", status)
-    outcomes = write_table(copied, f"{report_dir}/outcomes")
-    failures = outcomes.where(F.col("status") != "fetched").select("row_no", "kind", "raw_url", "status")
+    is_invalid = F.col("url").isNull()
+    copied = _copy(requests.where(~is_invalid), store, target)
+    status = F.when(is_invalid, "invalid").when(F.col("cause").isNull(), "fetched").otherwise("failed")
+    all_requests = copied.unionByName(requests.where(is_invalid), allowMissingColumns=True)
+    outcomes = write_table(all_requests.withColumn("status", status), f"{report_dir}/outcomes")
+    failures = outcomes.where("status != 'fetched'").select("row_no", "kind", "raw_url", "status", "cause", "message")
     report_skipped(failures, f"{report_dir}/failed_urls", "failed URLs")
     return outcomes.select("row_no", "kind", "raw_url", "file_name", "status")

@@ -29,13 +29,22 @@ def transfer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfers.summarize_outcomes(transfers.task_outcomes(tasks, corpus.cache_listing(), available))
 
 
-def download_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Download all files of the manifest that the cache folder lacks, and give each task's outcome."""
+def _download(spark: SparkSession, data_dir: str) -> download.DownloadReport:
     corpus, work = Snapshot(spark, data_dir), scratch_dir(spark, "download")
     manifest, cache = corpus.unpack(work)
     return download.download_corpus(manifest, corpus.store(), cache, work)
 
 
+def download_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download all files of the manifest that the cache folder lacks, and give each task's outcome."""
+    return _download(spark, data_dir).outcomes
+
+
+def download_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download, and give the cause for each task that fails for good, and the later row that made up for it."""
+    return _download(spark, data_dir).failed_urls
+
+
 def download_and_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the cache, then build the sample table and mark the samples that the download added."""
     corpus, work = Snapshot(spark, data_dir), scratch_dir(spark, "assemble")

@@ -2,28 +2,44 @@
 
 from __future__ import annotations
 
+import errno
+import functools
+import itertools
+import re
+import time
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from speechprep.errors import InputError
 from speechprep.functions.urls import STORE_SCHEME, object_url
 from speechprep.operators.skew import attach_payload, deal_out, salted_join
-from speechprep.runtime.batches import extend_rows
 from speechprep.runtime.folder import Folder
+from speechprep.runtime.scratch import stage
 
+OBJECT_URL = f"(?s)^({STORE_SCHEME}[^/]+)/(.+)"
 
-class ObjectStore(Protocol):
-    """Requests are rows with a `url` and the `file_name` that its object is wanted for."""
+# How stores word a refusal. Arrow raises most of them as a plain OSError.
+REFUSAL = re.compile(r"(?i)(access|permission)[ _]?denied|forbidden|unauthenticated|unauthorized|credentials")
+
+FILES_AT_ONCE = 8
 
-    def available(self, requests: DataFrame) -> DataFrame:
-        """The requests whose object can be read, with its size as `n_bytes`."""
 
+class ObjectStore(Protocol):
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """The requests with their object's `content`, null where it cannot be read."""
+        """Try each `file_name`'s requests in the order of their `row_no`, up to the first `url` that works.
+
+        Returns the requests that were tried, with the object's `content` or else a `message` and a `cause`: 'bad_url',
+        'no_bucket', 'no_object', 'denied' or 'unavailable'. The caller keeps the requests for one file bounded.
+        """
 
 
 @dataclass(frozen=True)
@@ -32,52 +48,110 @@ class TableStore:
 
     objects: DataFrame
 
+    @functools.cached_property
+    def index(self) -> DataFrame:
+        """`bucket`, `url` and `n_bytes` of all objects, made once so that looking them up reads no content."""
+        bucket = F.concat(F.lit(STORE_SCHEME), "bucket_name").alias("bucket")
+        n_bytes = F.length("content").cast("bigint").alias("n_bytes")
+        return stage(self._with_url().select(bucket, "url", n_bytes), "store-index")
+
     def available(self, requests: DataFrame) -> DataFrame:
-        sizes = self.readable().select("url", F.length("content").cast("bigint").alias("n_bytes"))
-        return salted_join(requests, sizes, ["url"], spread_by=["file_name"])
+        """The requests whose object can be read, with its size as `n_bytes`."""
+        return salted_join(requests, self.index.drop("bucket").dropna(), ["url"], spread_by=["file_name"])
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        return attach_payload(requests, self.readable(), ["url"], spread_by=["file_name"])
+        url, wanted = F.col("url"), F.regexp_extract("url", OBJECT_URL, 1)
+        cause = (
+            F.when(wanted == "", "bad_url")
+            .when(~wanted.isin(self.index.select("bucket").distinct()), "no_bucket")
+            .when(F.col("bucket").isNull(), "no_object")
+            .when(F.col("n_bytes").isNull(), "denied")
+        )
+        works = F.col("cause").isNull()
+        first_working = F.min(F.when(works, F.col("row_no"))).over(Window.partitionBy("file_name"))
+        looked_up = salted_join(requests, self.index, ["url"], ["file_name"], "left").withColumn("cause", cause)
+        tried = looked_up.withColumn("is_late", F.col("row_no") > first_working).where("is_late IS NOT TRUE")
+        message = F.concat(url, F.lit(": "), F.replace("cause", F.lit("_"), F.lit(" "))).alias("message")
+        tried = stage(tried.select(*requests.columns, "cause", message), "store-requests")
+        fetched = attach_payload(tried.where(works), self.readable(), ["url"], spread_by=["file_name"])
+        return fetched.unionByName(tried.where(~works), allowMissingColumns=True)
 
     def readable(self) -> DataFrame:
-        url = object_url(F.col("bucket_name"), F.col("object_path"))
-        return self.objects.where(F.col("content").isNotNull()).select(url.alias("url"), "content")
+        return self._with_url().where(F.col("content").isNotNull()).select("url", "content")
+
+    def _with_url(self) -> DataFrame:
+        return self.objects.withColumn("url", object_url(F.col("bucket_name"), F.col("object_path")))
 
 
 @dataclass(frozen=True)
 class FileStore:
-    """A store whose objects tasks open directly, so that no byte passes through a shuffle."""
+    """A store whose objects tasks open directly, several at a time, so that no byte passes through a shuffle.
+
+    An error that may pass, such as a timeout or throttling, is given `n_tries` with doubling pauses between them.
+    """
 
     fs: pafs.FileSystem
     prefix: str
+    n_tries: int = 4
+    first_pause_seconds: float = 0.5
+
+    def __post_init__(self):
+        if self.n_tries < 1:
+            raise InputError("an object needs at least one try")
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str) -> FileStore:
+    def at(cls, spark: SparkSession, location: str, n_tries: int = n_tries) -> FileStore:
         """The cloud store itself for `gs://`, else a mirror laid out as `<location>/<bucket>/<path>`."""
         if location == STORE_SCHEME:
-            return cls(pafs.GcsFileSystem(), "")
+            return cls(pafs.GcsFileSystem(), "", n_tries)
         mirror = Folder.existing(spark, location)
-        return cls(mirror.fs, f"{mirror.root}/")
-
-    def available(self, requests: DataFrame) -> DataFrame:
-        sized = self._visit(requests, lambda source: {"n_bytes": source.size()}, "n_bytes bigint")
-        return sized.where(F.col("n_bytes").isNotNull())
+        return cls(mirror.fs, f"{mirror.root}/", n_tries)
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        return self._visit(requests, lambda source: {"content": source.read()}, "content binary")
-
-    def _visit(self, requests: DataFrame, take, adds: str) -> DataFrame:
-        def visit(url):
-            if url is None or not url.startswith(STORE_SCHEME):
-                return {}
-            # URLs come from a hand-edited sheet and must not lead out of the mirror.
-            steps = url.removeprefix(STORE_SCHEME).split("/")
-            if len(steps) < 2 or {"", ".", ".."} & set(steps):
-                return {}
+        schema = StructType([*requests.schema, *StructType.fromDDL("content binary, cause string, message string")])
+        fields = to_arrow_schema(schema)
+
+        def fetch_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in batch.to_pylist())
+            files = (list(own) for _, own in itertools.groupby(rows, lambda row: row["file_name"]))
+            with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+                for some in itertools.batched(files, FILES_AT_ONCE):
+                    yield pa.RecordBatch.from_pylist([row for own in pool.map(self._try, some) for row in own], fields)
+
+        return deal_out(requests, "file_name").sortWithinPartitions("file_name", "row_no").mapInArrow(fetch_all, schema)
+
+    def _try(self, requests: list[dict]) -> list[dict]:
+        tried = []
+        for request in requests:
+            tried.append(request | self._get(request["url"]))
+            if "content" in tried[-1]:
+                break
+        return tried
+
+    def _get(self, url: str) -> dict:
+        # URLs come from a hand-edited sheet and must not lead out of the mirror.
+        steps = url.removeprefix(STORE_SCHEME).split("/")
+        if not re.match(OBJECT_URL, url) or {"", ".", ".."} & set(steps):
+            return {"cause": "bad_url", "message": f"{url} is not of the form {STORE_SCHEME}<bucket>/<path>"}
+        for n_failed in itertools.count(1):
             try:
-                with self.fs.open_input_file(self.prefix + "/".join(steps)) as source:
-                    return take(source)
-            except (OSError, pa.ArrowInvalid):
-                return {}
-
-        return extend_rows(deal_out(requests, "file_name", "url"), visit, ["url"], adds)
+                return self._read(self.prefix + steps[0], self.prefix + "/".join(steps))
+            except pa.ArrowInvalid as error:
+                return {"cause": "bad_url", "message": repr(error)}
+            except OSError as error:
+                if isinstance(error, PermissionError) or REFUSAL.search(str(error).replace("/".join(steps), "")):
+                    return {"cause": "denied", "message": repr(error)}
+                if n_failed == self.n_tries:
+                    return {"cause": "unavailable", "message": repr(error)}
+            time.sleep(self.first_pause_seconds * 2 ** (n_failed - 1))
+
+    def _read(self, bucket: str, path: str) -> dict:
+        try:
+            with self.fs.open_input_file(path) as source:
+                return {"content": source.read()}
+        except OSError as error:
+            is_absent = isinstance(error, (FileNotFoundError, NotADirectoryError)) or error.errno == errno.ENAMETOOLONG
+            if not is_absent and self.fs.get_file_info(path).type != pafs.FileType.Directory:
+                raise
+            has_bucket = self.fs.get_file_info(bucket).type == pafs.FileType.Directory
+            return {"cause": "no_object" if has_bucket else "no_bucket", "message": repr(error)}

@@ -43,13 +43,15 @@ class Downloader(StreamJob):
         super().__init__(spark, folder)
         self.store, self.cache, self.web_prefix = store, cache, web_prefix
         self.fetched = AppendTable(spark, f"{folder}/fetched", REQUEST_SCHEMA)
-        self.failed = AppendTable(spark, f"{folder}/failed_urls", "row_no bigint, file_name string, url string")
+        schema = "row_no bigint, file_name string, url string, cause string, message string"
+        self.failed = AppendTable(spark, f"{folder}/failed_urls", schema)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         tasks = transfer_tasks(batch, self.web_prefix)
         transfers = fetch_missing(tasks, self.store, self.cache, f"{self.folder}/journal/{batch_id}")
         self.fetched.append(transfers.fetched, batch_id)
-        self.failed.append(failed_urls(task_outcomes(tasks, *transfers)), batch_id)
+        outcomes = task_outcomes(tasks, transfers.cached, transfers.fetched)
+        self.failed.append(failed_urls(outcomes, transfers.failed), batch_id)
 
     def result(self) -> DataFrame:
         return self.fetched.read()

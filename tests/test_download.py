@@ -1,10 +1,12 @@
 import logging
 import os
-from dataclasses import dataclass
+from dataclasses import replace
 
 import pytest
+from pyarrow import fs as pafs
 from pyspark.errors import PySparkException
 
+from speechprep.plans import download
 from speechprep.plans.assemble import download_and_assemble
 from speechprep.plans.download import download_corpus, fetch_objects
 from speechprep.runtime.folder import Folder, draft_name
@@ -55,7 +57,7 @@ def statuses(outcomes, kind):
 
 def test_a_download_and_its_rerun(spark, manifest, store, cache, tmp_path, caplog):
     caplog.set_level(logging.INFO, "speechprep")
-    outcomes = download_corpus(manifest, store, cache, f"{tmp_path}/report")
+    outcomes, _ = download_corpus(manifest, store, cache, f"{tmp_path}/report")
     assert statuses(outcomes, "audio") == ["failed", "fetched", "cached", "cached", "failed", "failed"]
     assert statuses(outcomes, "transcript") == ["fetched", "no_url", "cached", "fetched", "no_url", "failed"]
     assert contents_of(tmp_path / "cache") == AT_THE_END
@@ -63,7 +65,7 @@ def test_a_download_and_its_rerun(spark, manifest, store, cache, tmp_path, caplo
     assert spark.read.parquet(f"{tmp_path}/report/failed_urls").count() == 4
 
     written_at = (tmp_path / "cache" / "1.wav").stat().st_mtime_ns
-    again = download_corpus(manifest, store, cache, f"{tmp_path}/report")
+    again, _ = download_corpus(manifest, store, cache, f"{tmp_path}/report")
     assert again.where("status = 'fetched'").isEmpty()
     assert (tmp_path / "cache" / "1.wav").stat().st_mtime_ns == written_at
 
@@ -77,7 +79,7 @@ def test_a_killed_download_resumes(manifest, mirror, cache, tmp_path):
             super().write(name, content)
 
     with pytest.raises(PySparkException, match="killed"):
-        download_corpus(manifest, mirror, DyingFolder(cache.fs, cache.root), f"{tmp_path}/report")
+        download_corpus(manifest, mirror, DyingFolder(cache.fs, cache.root, cache.path), f"{tmp_path}/report")
     assert cache.size("1.wav") is None
     assert b"fi" in contents_of(tmp_path / "cache").values()
 
@@ -87,19 +89,74 @@ def test_a_killed_download_resumes(manifest, mirror, cache, tmp_path):
 
 def test_a_failed_write_leaves_nothing_and_stops_nothing(manifest, mirror, cache, tmp_path):
     fill(tmp_path / "cache", {"1.wav/in the way": b""})
-    assert statuses(download_corpus(manifest, mirror, cache, f"{tmp_path}/report"), "audio")[:3] == ["failed"] * 3
+    outcomes, failures = download_corpus(manifest, mirror, cache, f"{tmp_path}/report")
+    assert statuses(outcomes, "audio")[:3] == ["failed"] * 3
+    causes = dict(failures.where("file_name = '1.wav'")["row_no", "cause"].collect())
+    assert causes == {1: "no_object", 2: "unwritable", 3: "unwritable"}
     assert set(contents_of(tmp_path / "cache")) == set(AT_THE_END) - {"1.wav"}
 
 
-def test_a_vanishing_object_hands_over_to_the_next_url(manifest, mirror, cache, tmp_path):
-    @dataclass(frozen=True)
-    class LosingStore(FileStore):
-        def fetch(self, requests):
-            return super().fetch(requests.replace("gs://b/hq/hi/one", "gs://b/vanished", ["url"]))
+def unreliable(mirror: FileStore, error: OSError, n_failures: int, n_tries: int) -> FileStore:
+    """The mirror, failing its first requests for the object 'one'."""
 
-    outcomes = download_corpus(manifest, LosingStore(mirror.fs, mirror.prefix), cache, f"{tmp_path}/report")
-    assert statuses(outcomes, "audio")[:3] == ["failed", "failed", "fetched"]
-    assert cache.read("1.wav") == b"second"
+    class Unreliable:
+        n_asked = 0
+
+        def get_file_info(self, path):
+            return mirror.fs.get_file_info(path)
+
+        def open_input_file(self, path):
+            self.n_asked += path.endswith("/one")
+            if path.endswith("/one") and self.n_asked <= n_failures:
+                raise error
+            return mirror.fs.open_input_file(path)
+
+    return replace(mirror, fs=Unreliable(), n_tries=n_tries, first_pause_seconds=0)
+
+
+@pytest.mark.parametrize(
+    ("error", "n_failures", "cause"),
+    [
+        (TimeoutError("slow"), 2, None),
+        (TimeoutError("slow"), 3, "unavailable"),
+        (OSError("ACCESS_DENIED"), 1, "denied"),
+        (FileNotFoundError("vanished"), 1, "no_object"),
+    ],
+)
+def test_only_passing_errors_are_retried_before_the_next_url(manifest, mirror, cache, tmp_path, error, n_failures, cause):
+    _, failures = download_corpus(manifest, unreliable(mirror, error, n_failures, 3), cache, f"{tmp_path}/report")
+    found = failures.where("row_no = 2")["cause", "message", "recovered_by"].collect()
+    assert found == ([(cause, repr(error), 3)] if cause else [])
+    assert cache.read("1.wav") == (b"second" if cause else b"first")
+
+
+def test_causes_over_several_passes(spark, store, cache, tmp_path, monkeypatch):
+    monkeypatch.setattr(download, "URLS_PER_PASS", 2)
+    urls = ["b/two", "gs://b/", "gs://other/two", "gs://b/hq", "gs://b/two", "gs://b/empty", "b/two"]
+    rows = [(row_no, "1", None, url) for row_no, url in enumerate(urls)] + [(9, "a/b", None, "gs://b/two")]
+    _, failures = download_corpus(frame(spark, rows, "manifest"), store, cache, f"{tmp_path}/report")
+    assert sorted(failures["row_no", "cause", "recovered_by"].collect()) == [
+        *((row_no, cause, 4) for row_no, cause in enumerate(["bad_url", "bad_url", "no_bucket", "no_object"])),
+        (9, "bad_name", None),
+    ]
+
+
+def test_a_complete_cache_asks_the_store_for_nothing(manifest, cache, tmp_path):
+    cache.write("old_trans.json", b"")
+    outcomes, _ = download_corpus(manifest.where("row_no = 4"), object(), cache, f"{tmp_path}/report")
+    assert [row.status for row in outcomes.collect()] == ["cached"] * 2
+
+
+def test_twins_on_a_remote_store_do_not_share_a_draft(cache):
+    class Overtaken(Folder):
+        def write(self, name, content):
+            super().write(name, content)
+            remote.publish("a.wav", content)
+
+    remote = Folder(pafs.SubTreeFileSystem("/", pafs.LocalFileSystem()), cache.root.lstrip("/"), cache.path)
+    Overtaken(remote.fs, remote.root, remote.path).publish("a.wav", b"whole")
+    assert sorted(os.listdir(cache.root)) == ["a.wav", "old.wav"]
+    assert cache.read("a.wav") == b"whole"
 
 
 def test_a_longer_draft_is_cut_to_size(cache):

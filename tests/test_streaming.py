@@ -3,11 +3,13 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from speechprep.operators import skew
 from speechprep.operators.audio import file_features
 from speechprep.operators.tokenizer import Tokenizer
 from speechprep.queries import streams, streams_sql
-from speechprep.queries.downloads_sql import DOWNLOAD_CORPUS
+from speechprep.queries.downloads_sql import DOWNLOAD_RETRY
 from speechprep.queries.samples_sql import TRANSCRIPT_EXTRACT
+from speechprep.runtime.folder import Folder
 from speechprep.sources.snapshot import Snapshot
 from speechprep.sources.tables import SCHEMAS
 from speechprep.sources.versioned import AppendTable, KeyedTable
@@ -16,7 +18,7 @@ from speechprep.streaming.downloads import Downloader, WorkList
 from speechprep.streaming.landings import AudioFeatures, CacheProgress, PairsReady, TranscriptLabels
 from speechprep.streaming.training import RunProgress, ValidationScores
 from tests import brute_force
-from tests.helpers import assert_same_rows, by_key, frame, rows_of, run_sql, stored
+from tests.helpers import assert_same_rows, by_key, frame, plan_of, rows_of, run_sql, stored
 
 
 def deliver(job, rows, table, crash=False):
@@ -58,7 +60,7 @@ def test_downloads_after_a_crash(spark, corpus, tmp_path):
     job = Downloader(spark, str(tmp_path), corpus.store(), cache)
     result = deliver_with_a_crash(job, corpus, "manifest", "row_no < 0")
     assert_same_rows(result, run_sql(f"SELECT * EXCLUDE (sha256) FROM ({streams_sql.STREAM_DOWNLOAD})", corpus.folder))
-    failed = f"SELECT row_no, file_name, url FROM ({DOWNLOAD_CORPUS}) WHERE status = 'failed'"
+    failed = f"SELECT row_no, file_name, url, cause, message FROM ({DOWNLOAD_RETRY})"
     assert_same_rows(job.failed.read(), run_sql(failed, corpus.folder))
 
 
@@ -113,7 +115,7 @@ def test_a_newer_entry_dethrones_and_an_older_one_does_not(spark, tmp_path):
 def test_a_backfill_takes_several_batches(spark, corpus, tmp_path):
     job = WorkList(spark, str(tmp_path))
     backfill(job, corpus["manifest"], "row_no")
-    assert list(job.tasks.commits()) == [0, 1, 2]
+    assert job.tasks.n_versions() == 3
 
 
 def test_stored_transcripts(spark, data_dir):
@@ -145,3 +147,28 @@ def test_compaction_keeps_the_current_rows_and_bounds_the_files_read(spark, tmp_
     assert dict(table.read().collect()) == {1: None, 2: 5, 3: 3}
     assert dict(table.read(before=2).collect()) == {1: 1, 2: 2}
     assert all("version=4" in path for path in table.read().inputFiles())
+
+
+@pytest.mark.parametrize(("max_listed", "max_broadcast"), [(200, 1000), (0, 1000), (0, 0)])
+def test_only_the_wanted_keys_are_merged(spark, tmp_path, monkeypatch, max_listed, max_broadcast):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", max_listed)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast)
+    table = KeyedTable(spark, str(tmp_path), "run int, step int, value int", ["run", "step"])
+    table.upsert(frame(spark, [(run, step, 0) for run in range(5) for step in range(2)], table.schema))
+    table.upsert(frame(spark, [(3, 1, 9), (4, 1, 9)], table.schema))
+    wanted = table.read(only=frame(spark, [(3,), (3,)], "run int"))
+    plan = plan_of(wanted)
+    assert plan.rindex("Aggregate") < plan.index("LeftSemi")
+    assert ("EqualTo(run,3)" in plan) == bool(max_listed)
+    assert sorted(wanted.collect()) == [(3, 0, 0), (3, 1, 9)]
+
+
+def test_finding_commits_does_not_grow_with_history(spark, tmp_path, monkeypatch):
+    table, asked, size = AppendTable(spark, str(tmp_path), "id bigint"), [], Folder.size
+    for version in range(1000):
+        assert table.n_versions() == version
+        (tmp_path / "_commits" / f"{version}.partial").touch()
+    monkeypatch.delattr(Folder, "names")
+    monkeypatch.setattr(Folder, "size", lambda folder, name: asked.append(name) or size(folder, name))
+    assert table.append(spark.range(2), 1000).count() == 2
+    assert len(asked) < 10
