@@ -17,7 +17,6 @@ from speechprep.operators.benchmark import TEST_SET, Slice
 from speechprep.operators.tokenizer import Tokenizer
 from speechprep.plans import assemble, audit, download, evaluate, prepare, recognize
 from speechprep.recognizer.adapters import Tuning
-from speechprep.recognizer.model import Recognizer
 from speechprep.runtime.folder import Folder
 from speechprep.runtime.session import build_session
 from speechprep.sources.caches import FolderCache
@@ -35,6 +34,10 @@ OPTIONS = {
     "benchmark": {"required": True, "help": "the benchmark utterances, as Parquet"},
     "predictions": {"required": True, "help": "the models' output, as Parquet"},
     "model": {"required": True, "help": "the folder that the command 'train' wrote"},
+    "adapter": {"required": True, "help": "the folder that the command 'finetune' wrote"},
+    "prepared": {"required": True, "help": "the folder that the command 'prepare' wrote"},
+    "epoch": {"default": 0, "type": int, "help": "which shuffle of the training samples to lay out"},
+    "tries": {"default": FileStore.n_tries, "type": int, "help": "how often to ask for an object if errors may pass"},
     "store": {"default": STORE_SCHEME, "help": "gs:// or a mirror folder with one subfolder per bucket"},
     "web-prefix": {"default": WEB_PREFIX, "help": "how the store's web addresses begin"},
     "single-line": {"action": "store_true", "help": "no cell of the manifest has a line break, so it can be split"},
@@ -48,7 +51,7 @@ OPTIONS = {
     "split": {"default": TEST_SET.split, "help": "the benchmark split"},
 }
 CORPUS = ("manifest", "single-line", "cache")
-STORE = ("store", "web-prefix")
+STORE = ("store", "web-prefix", "tries")
 RECIPE = ("vocab", "recipe", "no-augment", "clean-validation", "all-segments", "seed")
 BENCHMARK = ("benchmark", "lang", "split")
 
@@ -64,7 +67,7 @@ def _corpus(spark, args) -> tuple[DataFrame, FolderCache]:
 
 
 def _transfer(spark, args) -> tuple:
-    store, cache = FileStore.at(spark, args.store), Folder.at(spark, args.cache)
+    store, cache = FileStore.at(spark, args.store, args.tries), Folder.at(spark, args.cache)
     return _manifest(spark, args), store, cache, args.output, args.web_prefix
 
 
@@ -104,6 +107,11 @@ def _prepare(spark, args):
     prepare.prepare_training_set(*_corpus(spark, args), _tokenizer(spark, args), args.output, _recipe(args))
 
 
+def _batch(spark, args):
+    """Lay the prepared tables out as batches of padded features and labels."""
+    prepare.write_feature_batches(spark, args.prepared, _tokenizer(spark, args), args.output, args.epoch, args.seed)
+
+
 def _prepare_benchmark(spark, args):
     """Write one benchmark slice as evaluation batches."""
     utterances = evaluate.read_benchmark(spark, args.benchmark, with_audio=True)
@@ -119,7 +127,7 @@ def _train(spark, args):
 def _finetune(spark, args):
     """Prepare the corpus, fine-tune a recogniser on it, and compare both models on the benchmark."""
     recognize.finetune_and_evaluate(
-        Recognizer.load(Folder.existing(spark, args.model)),
+        Folder.existing(spark, args.model),
         *_corpus(spark, args),
         _tokenizer(spark, args),
         evaluate.read_benchmark(spark, args.benchmark, with_audio=True),
@@ -130,6 +138,13 @@ def _finetune(spark, args):
     )
 
 
+def _evaluate(spark, args):
+    """Transcribe the benchmark with a saved recogniser, without and with a saved adapter, and compare the two."""
+    saved = Folder.existing(spark, args.model), Folder.existing(spark, args.adapter)
+    utterances = evaluate.read_benchmark(spark, args.benchmark, with_audio=True)
+    recognize.evaluate_saved(*saved, utterances, _tokenizer(spark, args), args.output, Slice(args.lang, args.split))
+
+
 def _select_checkpoints(spark, args):
     """Score the token output of training runs, and pick each run's best checkpoint."""
     required = ["run_id", "step", "row_no", "pred_ids", "label_ids"]
@@ -156,9 +171,11 @@ COMMANDS = {
     "assemble": (_assemble, [*CORPUS, *STORE]),
     "audit": (_audit, CORPUS),
     "prepare": (_prepare, [*CORPUS, *RECIPE]),
+    "batch": (_batch, ["prepared", "vocab", "epoch", "seed"]),
     "prepare-benchmark": (_prepare_benchmark, [*BENCHMARK, "vocab"]),
     "train": (_train, BENCHMARK),
     "finetune": (_finetune, ["model", *CORPUS, *RECIPE, "steps", *BENCHMARK]),
+    "evaluate": (_evaluate, ["model", "adapter", "vocab", *BENCHMARK]),
     "select-checkpoints": (_select_checkpoints, ["predictions", "vocab"]),
     "rescore": (_rescore, [*BENCHMARK, "predictions"]),
     "report": (_report, [*BENCHMARK, "predictions"]),

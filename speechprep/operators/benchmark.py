@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speechprep.operators.audio import has_sound, is_model_input
@@ -52,3 +52,17 @@ def screen(utterances: DataFrame) -> DataFrame:
         .when(~is_model_input(), "wrong_rate")
     )
     return utterances.select("utterance_id", "raw_transcription", reason.alias("reason"))
+
+
+def audible(utterances: DataFrame) -> DataFrame:
+    """`utterance_id`, `samples` and `sampling_rate` of the utterances with sound at any rate, with text or without."""
+    return utterances.where(_silence_reason().isNull()).select("utterance_id", "audio.samples", "audio.sampling_rate")
+
+
+def inaudible(utterances: DataFrame) -> DataFrame:
+    """`utterance_id` and `reason` of those that are not `audible`."""
+    return utterances.select("utterance_id", _silence_reason().alias("reason")).dropna(subset="reason")
+
+
+def _silence_reason() -> Column:
+    return F.when(~has_sound(), "no_audio").when(F.coalesce("audio.sampling_rate", F.lit(0)) <= 0, "no_rate")

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from speechprep.functions.numbers import finite
 
-# A run is evaluated every 100 steps, and saves a checkpoint every 200.
+# A run logs its loss every 50 steps, is evaluated every 100, saves a checkpoint every 200, and ends after 2000.
+LOG_EVERY = 50
 EVAL_EVERY = 100
 SAVE_EVERY = 200
+LAST_STEP = 2000
 
 
 def is_saved(save_every: int = SAVE_EVERY) -> Column:

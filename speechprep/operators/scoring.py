@@ -63,7 +63,7 @@ def rank_models(scored: DataFrame) -> DataFrame:
 
 
 def rates_on_test_set(test_set: DataFrame, predictions: DataFrame, models: Sequence[str] = ()) -> DataFrame:
-    """`wer_percent` on the whole `test_set` and `n_predictions` in it, for `models` or else all that predicted.
+    """`wer_percent` and its sums on the whole `test_set`, and `n_predictions` in it, for `models` or else all.
 
     An utterance that a model skipped costs all its words. So a model's edits are the words of the whole set
     plus what each of its pairs adds or saves, and the missing pairs never have to be made up.
@@ -81,9 +81,10 @@ def rates_on_test_set(test_set: DataFrame, predictions: DataFrame, models: Seque
         changes.unionByName(names, allowMissingColumns=True)
         .groupBy("model")
         .agg(total("change").alias("change"), F.count("change").alias("n_predictions"))
-        .withColumn("all_words", all_words)
-        .withColumn("wer_percent", percent(F.col("all_words") + F.col("change"), "all_words"))
-        .select("model", "wer_percent", "n_predictions")
+        .withColumn("ref_words", all_words)
+        .withColumn("edits", F.col("ref_words") + F.col("change"))
+        .withColumn("wer_percent", percent(F.col("edits"), "ref_words"))
+        .select("model", "wer_percent", "n_predictions", "ref_words", "edits")
     )
 
 

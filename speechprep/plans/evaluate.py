@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechprep.operators import reports, validation
-from speechprep.operators.benchmark import TEST_SET, Slice
+from speechprep.operators.benchmark import TEST_SET, Slice, transcribed
 from speechprep.operators.checkpoints import choose_checkpoints
 from speechprep.operators.scoring import BASELINE, TUNED, rates_on_test_set
 from speechprep.operators.tokenizer import Tokenizer
@@ -31,6 +31,20 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
 
 def rescore_models(utterances: DataFrame, predictions: DataFrame, path: str, part: Slice = TEST_SET) -> DataFrame:
     """Score the baseline and the tuned model, write the CSV file `Model,WER`, and log the comparison table."""
+    return _write_comparison(utterances, predictions, path, part)[0]
+
+
+def compare_models(utterances: DataFrame, predictions: DataFrame, path: str, part: Slice = TEST_SET) -> DataFrame:
+    """`rescore_models`, with the counts behind each rate. An utterance without a prediction is unheard."""
+    written, rates = _write_comparison(utterances, predictions, path, part)
+    n_utterances = F.lit(transcribed(part.of(utterances)).count()).cast("bigint")
+    counts = [n_utterances.alias("n_utterances"), (n_utterances - F.col("n_predictions")).alias("n_unheard")]
+    return written.join(rates, "model").select("model", *counts, "ref_words", "edits", "wer", "improvement")
+
+
+def _write_comparison(
+    utterances: DataFrame, predictions: DataFrame, path: str, part: Slice
+) -> tuple[DataFrame, DataFrame]:
     scores = rates_on_test_set(part.of(utterances), predictions, list(TITLES))
     rates = checkpoint(scores.replace(TITLES, subset=["model"]).coalesce(1))
     for absent in rates.where(F.col("n_predictions") == 0).collect():
@@ -40,7 +54,7 @@ def rescore_models(utterances: DataFrame, predictions: DataFrame, path: str, par
     written = write_result_sheet(ordered, ["Model", "WER"], path)
     lines = sorted(reports.text_table(written, TITLES[BASELINE]).collect())
     log.info("\n".join(row.line for row in lines))
-    return reports.with_improvement(written, TITLES[BASELINE]).withColumnRenamed("wer_percent", "wer")
+    return reports.with_improvement(written, TITLES[BASELINE]).withColumnRenamed("wer_percent", "wer"), rates
 
 
 def write_evaluation_report(

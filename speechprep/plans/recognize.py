@@ -2,25 +2,29 @@
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechprep.functions.labels import GENERATION_LIMIT
+from speechprep.errors import InputError
 from speechprep.operators import benchmark
+from speechprep.operators.batching import assign_batches
 from speechprep.operators.benchmark import TEST_SET, Slice
-from speechprep.operators.checkpoints import best_saved, is_saved
+from speechprep.operators.checkpoints import is_saved
 from speechprep.operators.scoring import BASELINE, TUNED, error_sums, score_pairs
 from speechprep.operators.splits import TRAIN, VALIDATION
 from speechprep.operators.tokenizer import Tokenizer
-from speechprep.plans.evaluate import write_evaluation_report
-from speechprep.plans.prepare import STANDARD, Recipe, prepare_benchmark_set, prepare_training_set
-from speechprep.recognizer.adapters import Adapter, Tuning, fine_tune
+from speechprep.plans.evaluate import compare_models, write_evaluation_report
+from speechprep.plans.prepare import STANDARD, Recipe, prepare_training_set
+from speechprep.recognizer.adapters import Adapter, Tuning, align_samples, fine_tune
 from speechprep.recognizer.model import Recognizer
-from speechprep.recognizer.training import feature_levels, train, transcribe, waveform_levels
+from speechprep.recognizer.training import feature_levels, generate, train, transcribe, waveform_levels
 from speechprep.runtime.folder import Folder
+from speechprep.runtime.scratch import stage
 from speechprep.sources.caches import Cache
-from speechprep.sources.tables import write_table
+from speechprep.sources.tables import report_skipped, write_table
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +42,7 @@ def pretrain(utterances: DataFrame, model_dir: str, lang: str = TEST_SET.lang) -
 def train_and_test(utterances: DataFrame, output_dir: str, part: Slice = TEST_SET) -> DataFrame:
     """Pretrain a model, write its scored hypotheses for `part` to the table `transcripts`, and log its rate."""
     model = pretrain(utterances, output_dir, part.lang)
-    heard = transcribe(waveform_levels(benchmark.usable(part.of(utterances))), {BASELINE: model})
+    heard = transcribe(waveform_levels(benchmark.usable(part.of(utterances))), model)
     scored = score_pairs(heard.withColumnRenamed("raw_transcription", "reference")).withColumns(
         {"ref_chars": F.length("reference"), "char_edits": F.levenshtein("reference", "hypothesis")}
     )
@@ -47,31 +51,57 @@ def train_and_test(utterances: DataFrame, output_dir: str, part: Slice = TEST_SE
     return transcripts
 
 
+def prepare_and_tune(
+    model: Recognizer,
+    manifest: DataFrame,
+    cache: Cache,
+    tokenizer: Tokenizer,
+    output_dir: str,
+    recipe: Recipe = STANDARD,
+    tuning: Tuning | None = None,
+) -> DataFrame:
+    """`prepare_training_set` with every recording heard to its end, and then `tune_adapter`."""
+    prepared = prepare_training_set(manifest, cache, tokenizer, output_dir, replace(recipe, whole_audio=True))
+    return tune_adapter(model, prepared, tokenizer, output_dir, tuning or Tuning(seed=recipe.seed))
+
+
 def tune_adapter(
     model: Recognizer, prepared: DataFrame, tokenizer: Tokenizer, output_dir: str, tuning: Tuning
 ) -> DataFrame:
-    """Fine-tune on prepared samples, save the checkpoints, and keep the best one as `adapter.npz`.
+    """Fine-tune on prepared samples, save the checkpoints, and keep the one with the fewest edits as `adapter.npz`.
 
-    Returns the table `trainer_log`, one row per evaluation, with `is_best` marking the one that was kept.
+    Writes the tables `trainer_log` and `unusable_samples`. Returns one row per evaluation, with the mean `loss` since
+    the one before, and `is_best` marking the checkpoint that was kept.
     """
-    folder, snapshots, losses = Folder.at(prepared.sparkSession, output_dir), {}, []
-    for step, adapter, loss in fine_tune(model, _examples(prepared, TRAIN, tokenizer), tuning):
-        log.info("step %d: loss %s", step, loss)
+    spark = prepared.sparkSession
+    aligned = stage(align_samples(model, _examples(prepared, TRAIN, tokenizer)), "aligned")
+    report_skipped(aligned["row_no", "reason"].dropna(), f"{output_dir}/unusable_samples", "unusable samples")
+    samples = aligned.where(F.col("reason").isNull()).drop("reason")
+    held_out = stage(_examples(prepared, VALIDATION, tokenizer).withColumnRenamed("text", "reference"), "validation")
+    if not (n_samples := samples.count()) or held_out.isEmpty():
+        raise InputError("fine-tuning needs at least one usable training sample and one validation sample")
+
+    folder, snapshots, entries = Folder.at(spark, output_dir), {}, []
+    for step, adapter, losses in fine_tune(model, samples, tuning):
         snapshots[str(step)] = adapter.applied_to(model)
-        losses.append(loss)
+        for logged, loss in zip(range(step - tuning.eval_every + tuning.log_every, step + 1, tuning.log_every), losses):
+            log.info("step %d: loss %.4f", logged, loss)
+            entries.append({"step": logged, "samples_seen": tuning.samples_seen(logged, n_samples), "loss": loss})
         if step % tuning.save_every == 0:
             adapter.save(folder, f"checkpoint-{step}")
 
     # No evaluation steers the training, so all of them share one pass over the validation samples.
-    heard = transcribe(_examples(prepared, VALIDATION, tokenizer), snapshots).withColumnRenamed("text", "reference")
-    rates = score_pairs(heard).groupBy(F.col("model").cast("bigint").alias("step")).agg(*error_sums("n_samples"))
-    own_loss = F.element_at(F.lit(losses).cast("array<double>"), (F.col("step") / tuning.eval_every).cast("int"))
-    entries = rates.withColumns({"loss": own_loss, "is_saved": is_saved(tuning.save_every)})
+    heard = score_pairs(generate(assign_batches(held_out, ["row_no"]), snapshots, tokenizer))
+    rates = heard.groupBy(F.col("model").cast("bigint").alias("step")).agg(*error_sums("n_validation"))
+    entries = spark.createDataFrame(pa.Table.from_pylist(entries)).join(rates, "step", "left")
     trainer_log = write_table(entries, f"{output_dir}/trainer_log")
 
-    best_step = trainer_log.agg(best_saved(tuning.save_every)["step"]).first()[0] or tuning.max_steps
+    best_step = trainer_log.where(is_saved(tuning.save_every)).orderBy("edits", "step").first().step
     Adapter.load(folder, f"checkpoint-{best_step}").save(folder, KEPT_ADAPTER)
-    return trainer_log.withColumn("is_best", F.col("step") == best_step)
+    summary = [(F.avg if name == "loss" else F.max)(name).alias(name) for name in trainer_log.columns]
+    evaluations = trainer_log.groupBy(F.ceil(F.col("step") / tuning.eval_every)).agg(*summary)
+    marks = [is_saved(tuning.save_every).alias("saved"), (F.col("step") == best_step).alias("is_best")]
+    return evaluations.select(*trainer_log.columns, *marks)
 
 
 def _examples(prepared: DataFrame, side: str, tokenizer: Tokenizer) -> DataFrame:
@@ -79,9 +109,10 @@ def _examples(prepared: DataFrame, side: str, tokenizer: Tokenizer) -> DataFrame
     return feature_levels(samples.select("row_no", "text", "features"))
 
 
-def load_tuned(model: Recognizer, folder: Folder) -> Recognizer:
-    """The model with the adapter that `tune_adapter` kept in `folder`."""
-    return Adapter.load(folder, KEPT_ADAPTER).applied_to(model)
+def load_models(model_folder: Folder, adapter_folder: Folder) -> dict[str, Recognizer]:
+    """A saved recogniser as 'baseline', and as 'tuned' with the adapter that `tune_adapter` kept."""
+    model = Recognizer.load(model_folder)
+    return {BASELINE: model, TUNED: Adapter.load(adapter_folder, KEPT_ADAPTER).applied_to(model)}
 
 
 def transcribe_benchmark(
@@ -91,21 +122,40 @@ def transcribe_benchmark(
     output_dir: str,
     part: Slice = TEST_SET,
 ) -> DataFrame:
-    """Write the table `predictions`: what each model hears in the evaluation batches, up to the token limit."""
-    batches = prepare_benchmark_set(utterances, tokenizer, output_dir, part)
-    heard = transcribe(feature_levels(batches.select("utterance_id", "batch_no", "features")), models)
-    generated = tokenizer.encode(heard, "hypothesis", into="pred_ids")
-    limited = generated.withColumn("pred_ids", F.slice("pred_ids", 1, GENERATION_LIMIT))
-    predictions = (
-        tokenizer.decode(limited, hypothesis="pred_ids")
-        .withColumn("prediction_id", F.monotonically_increasing_id())
-        .select("prediction_id", "model", "utterance_id", "batch_no", "pred_ids", "hypothesis")
+    """Write the table `predictions`: what each model hears in audio of any rate and length, up to the token limit.
+
+    The utterances without usable audio are listed in `unheard`.
+    """
+    chosen = part.of(utterances)
+    report_skipped(benchmark.inaudible(chosen), f"{output_dir}/unheard", "utterances without usable audio")
+    levels = stage(waveform_levels(benchmark.audible(chosen)), "levels")
+    predictions = generate(assign_batches(levels, ["utterance_id"]), models, tokenizer).select(
+        F.monotonically_increasing_id().alias("prediction_id"),
+        "model",
+        "utterance_id",
+        "batch_no",
+        "pred_ids",
+        "hypothesis",
     )
     return write_table(predictions, f"{output_dir}/predictions")
 
 
+def evaluate_saved(
+    model_folder: Folder,
+    adapter_folder: Folder,
+    utterances: DataFrame,
+    tokenizer: Tokenizer,
+    output_dir: str,
+    part: Slice = TEST_SET,
+) -> DataFrame:
+    """Transcribe the benchmark with and without a saved adapter, and compare the two in `comparison.csv`."""
+    models = load_models(model_folder, adapter_folder)
+    predictions = transcribe_benchmark(models, utterances, tokenizer, output_dir, part)
+    return compare_models(utterances, predictions, f"{output_dir}/comparison.csv", part)
+
+
 def finetune_and_evaluate(
-    model: Recognizer,
+    model_folder: Folder,
     manifest: DataFrame,
     cache: Cache,
     tokenizer: Tokenizer,
@@ -115,9 +165,8 @@ def finetune_and_evaluate(
     tuning: Tuning | None = None,
     part: Slice = TEST_SET,
 ) -> DataFrame:
-    """Prepare the corpus, fine-tune `model` on it, and compare both models in `report.csv`."""
-    prepared = prepare_training_set(manifest, cache, tokenizer, output_dir, recipe)
-    tune_adapter(model, prepared, tokenizer, output_dir, tuning or Tuning(seed=recipe.seed))
-    models = {BASELINE: model, TUNED: load_tuned(model, Folder.at(manifest.sparkSession, output_dir))}
+    """Prepare the corpus, fine-tune a saved recogniser on it, and compare both models in `report.csv`."""
+    prepare_and_tune(Recognizer.load(model_folder), manifest, cache, tokenizer, output_dir, recipe, tuning)
+    models = load_models(model_folder, Folder.at(manifest.sparkSession, output_dir))
     predictions = transcribe_benchmark(models, utterances, tokenizer, output_dir, part)
     return write_evaluation_report(utterances, predictions, f"{output_dir}/report.csv", part)

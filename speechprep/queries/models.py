@@ -2,20 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from speechprep.operators.scoring import BASELINE, TUNED
 from speechprep.plans import recognize
-from speechprep.plans.prepare import prepare_training_set
-from speechprep.recognizer.adapters import Tuning
-from speechprep.recognizer.model import Recognizer
 from speechprep.runtime.folder import Folder
 from speechprep.runtime.scratch import scratch_dir
 from speechprep.sources.snapshot import Snapshot
 
 
-def _pretrain_and_tune(corpus: Snapshot, work: str) -> tuple[Recognizer, DataFrame]:
-    model, tokenizer = recognize.pretrain(corpus["eval_utterances"], work), corpus.tokenizer()
-    prepared = prepare_training_set(corpus["manifest"], corpus.cache(), tokenizer, work)
-    return model, recognize.tune_adapter(model, prepared, tokenizer, work, Tuning())
+def _pretrain_and_tune(corpus: Snapshot) -> tuple[Folder, DataFrame]:
+    """The folder that holds the recogniser and its adapter, and the evaluations of the training run."""
+    work = scratch_dir(corpus.spark, "tuning")
+    model = recognize.pretrain(corpus["eval_utterances"], work)
+    evaluations = recognize.prepare_and_tune(model, corpus["manifest"], corpus.cache(), corpus.tokenizer(), work)
+    return Folder.at(corpus.spark, work), evaluations
 
 
 def recognizer_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,22 +24,30 @@ def recognizer_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adapter_finetune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fine-tune a rank-8 adapter on the corpus for 2000 steps, and give loss and error rate at each evaluation."""
-    _, trainer_log = _pretrain_and_tune(Snapshot(spark, data_dir), scratch_dir(spark, "tuning"))
-    return trainer_log
+    return _pretrain_and_tune(Snapshot(spark, data_dir))[1]
 
 
 def transcribe_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transcribe the test split's batches with the pretrained and the adapted model, up to 225 tokens each."""
-    corpus, work = Snapshot(spark, data_dir), scratch_dir(spark, "tuning")
-    model, _ = _pretrain_and_tune(corpus, work)
-    models = {BASELINE: model, TUNED: recognize.load_tuned(model, Folder.at(spark, work))}
+    corpus = Snapshot(spark, data_dir)
+    saved, _ = _pretrain_and_tune(corpus)
+    models, work = recognize.load_models(saved, saved), scratch_dir(spark, "transcripts")
     predictions = recognize.transcribe_benchmark(models, corpus["eval_utterances"], corpus.tokenizer(), work)
     return predictions.drop("prediction_id")
 
 
+def evaluate_saved_adapter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a saved recogniser and adapter, and score the benchmark's test split without and with the adapter."""
+    corpus = Snapshot(spark, data_dir)
+    saved, _ = _pretrain_and_tune(corpus)
+    work = scratch_dir(spark, "evaluation")
+    return recognize.evaluate_saved(saved, saved, corpus["eval_utterances"], corpus.tokenizer(), work)
+
+
 def finetune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole way: prepare samples, fine-tune, transcribe the benchmark with both models and compare them."""
     corpus, work = Snapshot(spark, data_dir), scratch_dir(spark, "tuning")
     utterances = corpus["eval_utterances"]
-    model, tokenizer = recognize.pretrain(utterances, work), corpus.tokenizer()
-    return recognize.finetune_and_evaluate(model, corpus["manifest"], corpus.cache(), tokenizer, utterances, work)
+    recognize.pretrain(utterances, work)
+    inputs = corpus["manifest"], corpus.cache(), corpus.tokenizer(), utterances
+    return recognize.finetune_and_evaluate(Folder.at(spark, work), *inputs, work)

@@ -1,14 +1,16 @@
 """Fine-tuning a frozen recogniser through a low-rank adapter (Hu et al., 2021).
 
-A Spark job per optimiser step would spend its time on scheduling. So the samples are dealt into shards, each
-shard takes the steps between two evaluations on its own, and Spark averages the shards' adapters: local SGD
-(Stich, 2019). More data makes more shards, not larger ones.
+A Spark job per optimiser step would spend its time on scheduling. So each batch of a step has a lane of its own, each
+lane takes the steps between two evaluations by itself, and then the lanes' adapters and optimiser states are averaged:
+local SGD (Stich, 2019). A step takes the same number of samples from a corpus of any size.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,24 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speechprep.errors import InputError
-from speechprep.functions.draws import SEED
+from speechprep.functions.draws import SEED, random_bits
 from speechprep.functions.labels import LOSS_MASK
-from speechprep.operators.batching import BATCH_SIZE, BATCHES_PER_STEP, shuffle_epoch
-from speechprep.operators.checkpoints import EVAL_EVERY, SAVE_EVERY
+from speechprep.functions.numbers import floor_div
+from speechprep.operators.batching import BATCH_SIZE, BATCHES_PER_STEP, assign_batches
+from speechprep.operators.checkpoints import EVAL_EVERY, LAST_STEP, LOG_EVERY, SAVE_EVERY
 from speechprep.recognizer.model import N_INPUTS, Recognizer, frames_of, inputs_of, load_arrays, save_arrays
-from speechprep.recognizer.training import CELL_SCHEMA, sum_cells
 from speechprep.runtime.batches import extend_rows
 from speechprep.runtime.folder import Folder
 from speechprep.runtime.scratch import checkpoint
 
-SAMPLES_PER_SHARD = 256
-
 # How slowly Adam forgets the mean and the square of the gradient.
 MEAN_DECAY, SQUARE_DECAY = 0.9, 0.999
 
-# Adapters are averaged as whole multiples of this, so the order of additions cannot change the result.
-RESOLUTION = 2.0**-24
-
 
 @dataclass(frozen=True)
 class Tuning:
@@ -41,15 +38,31 @@ class Tuning:
     alpha: float = 32
     dropout: float = 0.1
     learning_rate: float = 1e-3
+    batch_size: int = BATCH_SIZE
+    batches_per_step: int = BATCHES_PER_STEP
     warmup_steps: int = 100
-    max_steps: int = 2000
+    max_steps: int = LAST_STEP
+    log_every: int = LOG_EVERY
     eval_every: int = EVAL_EVERY
     save_every: int = SAVE_EVERY
     seed: int = SEED
 
     def __post_init__(self):
-        if self.max_steps <= 0 or self.max_steps % self.save_every or self.save_every % self.eval_every:
-            raise InputError("max_steps must be a positive multiple of save_every, and that one of eval_every")
+        periods = (self.log_every, self.eval_every, self.save_every, self.max_steps)
+        if min(periods) <= 0 or any(longer % shorter for shorter, longer in itertools.pairwise(periods)):
+            raise InputError("each of log_every, eval_every, save_every and max_steps must divide the next")
+
+    @property
+    def samples_per_step(self) -> int:
+        return self.batch_size * self.batches_per_step
+
+    def steps_per_pass(self, n_samples: int) -> int:
+        return -(-n_samples // self.samples_per_step)
+
+    def samples_seen(self, step: int, n_samples: int) -> int:
+        """Repeats included. Only the last step of a pass over the samples takes fewer than `samples_per_step`."""
+        n_passes, n_steps = divmod(step, self.steps_per_pass(n_samples))
+        return n_passes * n_samples + n_steps * self.samples_per_step
 
     def rate_at(self, step: int) -> float:
         """Rises evenly during the warm-up, and then falls evenly towards zero."""
@@ -67,6 +80,8 @@ class Adapter:
 
     def applied_to(self, model: Recognizer) -> Recognizer:
         down, up = np.split(self.factors, [N_INPUTS])
+        if len(up) != len(model.alphabet):
+            raise InputError("the adapter was made for another recogniser")
         return replace(model, weights=model.weights + self.scale * down @ up.T)
 
     def save(self, folder: Folder, name: str) -> None:
@@ -78,73 +93,91 @@ class Adapter:
         return cls(arrays["factors"], float(arrays["scale"]))
 
 
-def fine_tune(model: Recognizer, examples: DataFrame, tuning: Tuning) -> Iterator[tuple[int, Adapter, float | None]]:
-    """Learn from rows of `row_no`, `levels` and `text`; give step, adapter and mean loss at every evaluation."""
-    shards = _aligned_shards(model, examples, tuning.seed)
-    # The second factor starts at zero, so training starts from the frozen model itself.
-    down = np.random.default_rng(tuning.seed).normal(0, N_INPUTS**-0.5, (N_INPUTS, tuning.rank))
-    adapter = Adapter(np.pad(down, ((0, len(model.alphabet)), (0, 0))).astype(np.float32), tuning.alpha / tuning.rank)
-    for done in range(0, tuning.max_steps, tuning.eval_every):
-        adapter, loss = _advance(shards, model, adapter, done, tuning)
-        yield done + tuning.eval_every, adapter, loss
+class Progress(NamedTuple):
+    """Where training stands at an evaluation; `losses` are the means of each `log_every` steps since the last one."""
+
+    step: int
+    adapter: Adapter
+    losses: list[float]
 
 
-def _aligned_shards(model: Recognizer, examples: DataFrame, seed: int) -> DataFrame:
-    """One row per shard of at most `SAMPLES_PER_SHARD` samples, with each frame's target by the frozen model."""
+def align_samples(model: Recognizer, examples: DataFrame) -> DataFrame:
+    """`frames` and their `targets` by the frozen model in place of `levels` and `text`, or the `reason` for none."""
 
     def align(levels, text):
         targets = model.align(levels, text)
         counts = targets != LOSS_MASK
         if not counts.any():
-            return None
+            return {"reason": "fewer_frames_than_characters" if len(targets) < len(text) else "no_known_character"}
         return {"frames": frames_of(levels)[counts].tobytes(), "targets": targets[counts].astype(np.int32).tobytes()}
 
-    aligned = extend_rows(examples, align, ["levels", "text"], "frames binary, targets binary", ["levels", "text"])
-    dealt = shuffle_epoch(checkpoint(aligned), "row_no", seed=seed)
-    n_shards = max(BATCHES_PER_STEP, -(-dealt.count() // SAMPLES_PER_SHARD))
-    return checkpoint(
-        dealt.withColumn("shard", (F.col("sample_no") % n_shards).cast("int"))
-        .repartitionById(n_shards, "shard")
-        .groupBy("shard")
-        .agg(F.sort_array(F.collect_list(F.struct("sample_no", "frames", "targets"))).alias("samples"))
+    adds = "frames binary, targets binary, reason string"
+    return extend_rows(examples, align, ["levels", "text"], adds, ["levels", "text"])
+
+
+def schedule(samples: DataFrame, n_samples: int, tuning: Tuning) -> DataFrame:
+    """`row_no`, `step` and `lane` of every use of a sample, in passes that are each shuffled anew."""
+    steps_per_pass, batch_no = tuning.steps_per_pass(n_samples), F.col("batch_no")
+    passes = F.sequence(F.lit(0), F.lit((tuning.max_steps - 1) // steps_per_pass))
+    uses = samples.select("row_no", F.explode(passes).alias("pass"))
+    order = [random_bits(tuning.seed, "tuning", "pass", "row_no"), "row_no"]
+    step = F.col("pass") * steps_per_pass + floor_div(batch_no, tuning.batches_per_step) + 1
+    return (
+        assign_batches(uses, order, ["pass"], tuning.batch_size)
+        .select("row_no", step.alias("step"), (batch_no % tuning.batches_per_step).cast("int").alias("lane"))
+        .where(F.col("step") <= tuning.max_steps)
     )
 
 
+def fine_tune(model: Recognizer, samples: DataFrame, tuning: Tuning) -> Iterator[Progress]:
+    """Learn from one or more rows of `row_no`, `frames` and `targets`."""
+    uses = schedule(samples, samples.count(), tuning).groupBy("lane", "row_no").agg(F.collect_list("step").alias("steps"))
+    lanes = checkpoint(samples.join(uses, "row_no").repartitionById(tuning.batches_per_step, "lane"))
+    # The factors and Adam's two moments. The second factor starts at zero, and so training from the frozen model.
+    state = np.zeros((3, N_INPUTS + len(model.alphabet), tuning.rank), np.float32)
+    state[0, :N_INPUTS] = np.random.default_rng(tuning.seed).normal(0, N_INPUTS**-0.5, (N_INPUTS, tuning.rank))
+    for done in range(0, tuning.max_steps, tuning.eval_every):
+        state, losses = _advance(lanes, model, state, done, tuning)
+        logged = losses.reshape(-1, tuning.log_every).mean(axis=1).tolist()
+        yield Progress(done + tuning.eval_every, Adapter(state[0], tuning.alpha / tuning.rank), logged)
+
+
 def _advance(
-    shards: DataFrame, model: Recognizer, adapter: Adapter, done: int, tuning: Tuning
-) -> tuple[Adapter, float | None]:
-    """Let every shard take the steps up to the next evaluation, and average their adapters and losses."""
-
-    def train_shards(batches):
-        for shard in (row for batch in batches for row in batch.to_pylist()):
-            factors, loss = _take_steps(shard, model, adapter, done, tuning)
-            values = np.rint(np.append(factors, [loss, 1]) / RESOLUTION).astype(np.int64)
-            yield pa.record_batch({"cell": np.arange(len(values)), "value": values})
-
-    sums = sum_cells(shards.mapInArrow(train_shards, CELL_SCHEMA), (adapter.factors.size + 2,))
-    factors, loss, weight = sums[:-2].reshape(adapter.factors.shape), *sums[-2:].tolist()
-    if not weight:
-        return adapter, None
-    return replace(adapter, factors=(factors / weight).astype(np.float32)), loss / weight
-
-
-def _take_steps(shard: dict, model: Recognizer, start: Adapter, done: int, tuning: Tuning) -> tuple[np.ndarray, float]:
-    """Adam on one batch of the shuffled shard per step; gives the new factors and the mean loss."""
-    samples, random = shard["samples"], np.random.default_rng([tuning.seed, shard["shard"], done])
-    batches = np.resize(random.permutation(len(samples)), (tuning.eval_every, BATCH_SIZE))
-    adapter, mean, square, losses = start, 0, 0, []
-    for taken, batch in enumerate(batches, start=1):
-        inputs = inputs_of(b"".join(samples[each]["frames"] for each in batch))
-        targets = np.frombuffer(b"".join(samples[each]["targets"] for each in batch), np.int32)
+    lanes: DataFrame, model: Recognizer, state: np.ndarray, done: int, tuning: Tuning
+) -> tuple[np.ndarray, np.ndarray]:
+    """Let every lane take the steps up to the next evaluation; give their mean state and each step's mean loss."""
+
+    def train_lane(batches):
+        if samples := [row for batch in batches for row in batch.to_pylist()]:
+            reached, losses = _take_steps(samples, model, state, done, tuning)
+            yield pa.record_batch({"lane": [samples[0]["lane"]], "state": [reached.ravel()], "losses": [losses]})
+
+    due = F.filter("steps", lambda step: step.between(done + 1, done + tuning.eval_every))
+    trained = lanes.withColumn("steps", due).where(F.size("steps") > 0)
+    results = sorted(trained.mapInArrow(train_lane, "lane bigint, state array<float>, losses array<double>").collect())
+    mean_state = np.mean([row.state for row in results], axis=0).reshape(state.shape).astype(np.float32)
+    return mean_state, np.nanmean([row.losses for row in results], axis=0)
+
+
+def _take_steps(
+    samples: list[dict], model: Recognizer, state: np.ndarray, done: int, tuning: Tuning
+) -> tuple[np.ndarray, np.ndarray]:
+    """Adam on one lane's batches. A step in which the lane has no batch has the loss NaN."""
+    random = np.random.default_rng([tuning.seed, samples[0]["lane"], done])
+    uses = sorted((step, each["row_no"], each["frames"], each["targets"]) for each in samples for step in each["steps"])
+    (factors, mean, square), losses = state, np.full(tuning.eval_every, np.nan)
+    for step, batch in itertools.groupby(uses, lambda use: use[0]):
+        _, _, frames, targets = zip(*batch)
+        inputs, targets = inputs_of(b"".join(frames)), np.frombuffer(b"".join(targets), np.int32)
         thinned = inputs * (random.random(inputs.shape, np.float32) >= tuning.dropout) / (1 - tuning.dropout)
-        loss, gradient = _cross_entropy(model, adapter, inputs, thinned, targets)
-        losses.append(loss)
+        adapter = Adapter(factors, tuning.alpha / tuning.rank)
+        losses[step - done - 1], gradient = _cross_entropy(model, adapter, inputs, thinned, targets)
 
         mean = MEAN_DECAY * mean + (1 - MEAN_DECAY) * gradient
         square = SQUARE_DECAY * square + (1 - SQUARE_DECAY) * gradient**2
-        direction = mean / (1 - MEAN_DECAY**taken) / (np.sqrt(square / (1 - SQUARE_DECAY**taken)) + 1e-8)
-        adapter = replace(adapter, factors=adapter.factors - tuning.rate_at(done + taken) * direction)
-    return adapter.factors, float(np.mean(losses))
+        direction = mean / (1 - MEAN_DECAY**step) / (np.sqrt(square / (1 - SQUARE_DECAY**step)) + 1e-8)
+        factors = factors - tuning.rate_at(step) * direction
+    return np.array([factors, mean, square], np.float32), losses
 
 
 def _cross_entropy(

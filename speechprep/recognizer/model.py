@@ -1,12 +1,14 @@
 """The model: a linear score of every character in every frame, and the best path through those scores.
 
-A character lasts at least two frames, and the space doubles as silence. The model's size depends on the
+A character is heard only if it lasts two frames, and the space doubles as silence. The model's size depends on the
 alphabet alone, never on the amount of audio.
 """
 
 from __future__ import annotations
 
 import io
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +25,12 @@ N_INPUTS = N_MELS + 1
 # How far below its best score a frame counts when it does not sound like what the transcript says.
 UNRECOGNISED_PENALTY = 3.0
 
+# What it costs to give a character of the transcript a single frame.
+HURRY_PENALTY = 30.0
+
+# Decoding and alignment go through the frames in stretches of this many.
+STRETCH_FRAMES = 512
+
 
 def to_levels(features: np.ndarray) -> bytes:
     """Log-mel frames relative to their loudest value, and a constant for the bias, at one byte each.
@@ -71,46 +79,98 @@ class Recognizer:
         return cls("".join(map(chr, arrays["code_points"])), arrays["weights"], arrays["log_priors"])
 
     def transcribe(self, levels: bytes) -> str:
-        """The characters along the best path, by the Viterbi algorithm."""
-        entering = holding = np.full(len(self.alphabet), -np.inf)
-        since, best, endings = np.zeros(len(self.alphabet), int), 0.0, []
-        for now, scores in enumerate(inputs_of(levels) @ self.weights):
-            since[entering > holding] = now - 1
-            holding = np.maximum(entering, holding) + scores
-            entering = best + self.log_priors + scores
-            winner = holding.argmax()
-            best = holding[winner]
-            endings.append((winner, since[winner]))
-        heard, end = [], len(endings)
-        while end > 1:
-            character, end = endings[end - 1]
-            heard.append(self.alphabet[character])
-        return "".join(reversed(heard)).strip(SILENCE)
+        return decode_batch([self], [levels])[0][0]
 
     def align(self, levels: bytes, text: str) -> np.ndarray:
         """Each frame's place in `alphabet` on the best path that spells `text`, or the loss mask if it has none.
 
         A character either earns its own scores or goes unrecognised at a flat cost. One that the model gets
         wrong thus keeps all its frames, which are the ones that there is most to learn from.
+
+        Only the state before each stretch of frames is kept, and a stretch is swept again on the way back. So memory
+        grows with the characters times the square root of the frames.
         """
-        scores = inputs_of(levels) @ self.weights
+        inputs = inputs_of(levels)
         # Place -1 is a character outside the alphabet, or the speech that may follow the text.
         places = np.array([*map(self.alphabet.find, f"{SILENCE}{text}{SILENCE}"), -1])
-        entering = holding = np.full((2, len(places)), -np.inf)
-        since, starts = np.zeros(entering.shape, np.int32), []
-        before = np.append(0, holding[0, 1:])
-        for now, frame in enumerate(scores):
-            earned = np.full(entering.shape, frame.max() - UNRECOGNISED_PENALTY)
-            np.copyto(earned[0], frame[places], where=places >= 0)
-            since[entering > holding] = now - 1
-            holding, entering = np.maximum(entering, holding) + earned, before + earned
-            before = np.append(-np.inf, holding.max(axis=0)[:-1])
-            starts.append(np.where(holding[0] >= holding[1], since[0], since[1]))
-
-        targets, end = np.full(len(scores), LOSS_MASK), len(scores)
-        finals = holding.max(axis=0)[-3:]
-        if np.isfinite(finals.max()):
-            for index in reversed(range(len(places) - 2 + finals.argmax())):
-                start = starts[end - 1][index]
-                targets[start:end], end = places[index] if places[index] >= 0 else LOSS_MASK, start
+        length = max(STRETCH_FRAMES, math.isqrt(16 * len(inputs)))
+
+        def sweep(first: int, state: tuple) -> tuple[tuple, list[np.ndarray]]:
+            """The state after a stretch, and for each of its frames where each character that ends there began."""
+            entering, holding, since, before, _ = state
+            starts = []
+            for now, frame in enumerate(inputs[first : first + length] @ self.weights, first):
+                earned = np.full(entering.shape, frame.max() - UNRECOGNISED_PENALTY)
+                np.copyto(earned[0], frame[places], where=places >= 0)
+                since = np.where(entering > holding, np.int32(now - 1), since)
+                holding, entering = np.maximum(entering, holding) + earned, before + earned
+                held, hurried = np.maximum(*holding), np.maximum(*entering) - HURRY_PENALTY
+                starts.append(np.where(hurried > held, np.int32(now), np.where(holding[0] >= holding[1], *since)))
+                ended = np.maximum(held, hurried)
+                before = np.concatenate([[-np.inf], ended[:-1]])
+            return (entering, holding, since, before, ended), starts
+
+        # A path begins with the silence or with the first character.
+        never, at_start = np.full((2, len(places)), -np.inf), np.where(np.arange(len(places)) < 2, 0, -np.inf)
+        state, states = (never, never, np.zeros(never.shape, np.int32), at_start, never[0]), {}
+        for first in range(0, len(inputs), length):
+            states[first] = state
+            state, starts = sweep(first, state)
+
+        targets, end, finals = np.full(len(inputs), LOSS_MASK), len(inputs), state[-1][-3:]
+        index = len(places) - 3 + finals.argmax()
+        while end and np.isfinite(finals.max()):
+            if end <= first:
+                first = (end - 1) // length * length
+                _, starts = sweep(first, states[first])
+            start = starts[end - 1 - first][index]
+            targets[start:end] = places[index] if places[index] >= 0 else LOSS_MASK
+            end, index = start, index - 1
         return targets
+
+
+def decode_batch(
+    models: Sequence[Recognizer], batch: Sequence[bytes], is_enough: Callable[[str], bool] = lambda text: False
+) -> list[list[str]]:
+    """For each utterance's levels the text along each model's best path. The models share their alphabet.
+
+    All pairs of them take each step of the Viterbi algorithm together. A pair is finished early once the words that
+    no later frame can change any more are enough.
+    """
+    alphabet, frames = models[0].alphabet, [inputs_of(levels) for levels in batch]
+    pairs = [(own, model) for own in frames for model in models]
+    priors, rows = np.array([model.log_priors for _, model in pairs]), np.arange(len(pairs))
+    entering = holding = np.full(priors.shape, -np.inf)
+    since, best = np.zeros(priors.shape, np.int32), np.zeros((len(pairs), 1))
+    # For each frame and pair, the best character to end there and the frame at which it began.
+    endings = np.zeros((max(map(len, frames)), 2, len(pairs)), np.int32)
+
+    def text_before(row: int, ends: set[int]) -> str:
+        """What all the paths that end before one of the frames `ends` have in common."""
+        heard = []
+        while (end := max(ends)) > 1:
+            character, start = endings[end - 1, :, row].tolist()
+            if len(ends) == 1:
+                heard.append(alphabet[character])
+            ends = ends - {end} | {start}
+        return "".join(reversed(heard)).lstrip(SILENCE)
+
+    texts = {}
+    for first in range(0, len(endings), STRETCH_FRAMES):
+        reached = min(first + STRETCH_FRAMES, len(endings))
+        scores = np.zeros((reached - first, *priors.shape), np.float32)
+        for row, (own, model) in enumerate(pairs):
+            scores[: len(own[first:reached]), row] = own[first:reached] @ model.weights
+        for now, frame in enumerate(scores, first):
+            since[entering > holding] = now - 1
+            holding, entering = np.maximum(entering, holding) + frame, best + priors + frame
+            winners = holding.argmax(axis=1)
+            best, endings[now] = holding[rows, winners, None], (winners, since[rows, winners])
+        for row in set(rows.tolist()) - texts.keys():
+            if (n_frames := len(pairs[row][0])) <= reached:
+                texts[row] = text_before(row, {n_frames}).rstrip(SILENCE)
+            elif is_enough(words := text_before(row, {*since[row], reached - 1, reached}).rpartition(SILENCE)[0]):
+                texts[row] = words
+        if len(texts) == len(pairs):
+            break
+    return [[texts[row] for row in own] for own in rows.reshape(len(batch), -1).tolist()]

@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechprep.functions.labels import LOSS_MASK
-from speechprep.functions.signal import N_MELS, WINDOW_SAMPLES, log_mel
-from speechprep.recognizer.model import FULL_LEVEL, N_INPUTS, SILENCE, Recognizer, frames_of, to_levels
+from speechprep.functions.labels import GENERATION_LIMIT, LOSS_MASK
+from speechprep.functions.signal import N_MELS, SAMPLING_RATE, resample, whole_log_mel
+from speechprep.operators.tokenizer import Tokenizer
+from speechprep.recognizer.model import FULL_LEVEL, N_INPUTS, SILENCE, Recognizer, decode_batch, frames_of, to_levels
 from speechprep.runtime.batches import extend_rows
 from speechprep.runtime.scratch import checkpoint
 from speechprep.runtime.session import parallelism
@@ -24,20 +25,17 @@ VARIANCE_FLOOR = 0.05**2
 # Frames overlap, so each is less than a whole piece of evidence.
 FRAME_WEIGHT = 0.3
 
-# Aligning takes memory for frames times characters; recordings of many minutes keep their first alignment.
-MAX_ALIGNMENT_CELLS = 2**26
-
 CELL_SCHEMA = "cell bigint, value bigint"
 
 
 def waveform_levels(waveforms: DataFrame) -> DataFrame:
-    """The model's input `levels` in place of 16 kHz `samples`, window after window up to their end."""
+    """The model's input `levels` in place of whole `samples` and of their `sampling_rate`, by default 16 kHz."""
 
-    def convert(samples):
-        windows = [log_mel(samples[start:]) for start in range(0, len(samples), WINDOW_SAMPLES)]
-        return {"levels": to_levels(np.concatenate(windows))}
+    def convert(samples, rate=SAMPLING_RATE):
+        return {"levels": to_levels(whole_log_mel(resample(samples, rate))[0])}
 
-    return extend_rows(waveforms, convert, ["samples"], "levels binary", ["samples"])
+    sound = [name for name in ("samples", "sampling_rate") if name in waveforms.columns]
+    return extend_rows(waveforms, convert, sound, "levels binary", sound)
 
 
 def feature_levels(rows: DataFrame) -> DataFrame:
@@ -59,9 +57,7 @@ def train(examples: DataFrame, n_passes: int = N_PASSES) -> Recognizer:
 def _spread_evenly(n_frames: int, text: str, alphabet: str) -> np.ndarray:
     """The first guess at an alignment: all characters, and a silence at each end, last equally long."""
     places = np.array([alphabet.index(each) for each in f"{SILENCE}{text}{SILENCE}"])
-    if not text or n_frames < 2 * len(places):
-        return np.full(n_frames, LOSS_MASK)
-    return places[np.arange(n_frames) * len(places) // n_frames]
+    return places[np.arange(n_frames) * len(places) // n_frames] if text else np.full(n_frames, LOSS_MASK)
 
 
 def _frame_sums(examples: DataFrame, alphabet: str, model: Recognizer | None) -> np.ndarray:
@@ -73,17 +69,18 @@ def _frame_sums(examples: DataFrame, alphabet: str, model: Recognizer | None) ->
         for example in (row for batch in batches for row in batch.to_pylist()):
             levels, text = example["levels"], example["text"]
             frames = frames_of(levels).astype(np.float64)
-            can_align = model and len(frames) * len(text) <= MAX_ALIGNMENT_CELLS
+            # No path spells a text with more characters than frames, so its first guess stands.
+            can_align = model and len(text) <= len(frames)
             places = model.align(levels, text) if can_align else _spread_evenly(len(frames), text, alphabet)
             frames, places = frames[places != LOSS_MASK], places[places != LOSS_MASK]
             np.add.at(sums, places, frames.astype(np.int64))
             sums[len(alphabet) :] += (frames.T @ frames).astype(np.int64)
         yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
-    return sum_cells(examples.mapInArrow(add_up, CELL_SCHEMA), shape)
+    return _sum_cells(examples.mapInArrow(add_up, CELL_SCHEMA), shape)
 
 
-def sum_cells(cells: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+def _sum_cells(cells: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
     """Add up the tasks' `value` for each `cell` of an array; only that one array is collected."""
     totals = cells.repartition(parallelism(cells.sparkSession), "cell").groupBy("cell").sum("value").toArrow()
     array = np.zeros(shape)
@@ -105,11 +102,38 @@ def _discriminant(alphabet: str, sums: np.ndarray) -> Recognizer:
     return Recognizer(alphabet, weights.astype(np.float32), log_priors.astype(np.float32))
 
 
-def transcribe(rows: DataFrame, models: Mapping[str, Recognizer]) -> DataFrame:
-    """Each row once per named `model`, with the `hypothesis` in place of `levels`, which are read once."""
+def transcribe(rows: DataFrame, model: Recognizer) -> DataFrame:
+    """The whole `hypothesis` in place of `levels`."""
 
     def listen(levels):
-        return {"heard": [(name, model.transcribe(levels)) for name, model in models.items()]}
-
-    heard = extend_rows(rows, listen, ["levels"], "heard array<struct<model: string, hypothesis: string>>", ["levels"])
-    return heard.select("*", F.inline("heard")).drop("heard")
+        return {"hypothesis": model.transcribe(levels)}
+
+    return extend_rows(rows, listen, ["levels"], "hypothesis string", ["levels"])
+
+
+def generate(batched: DataFrame, models: Mapping[str, Recognizer], tokenizer: Tokenizer) -> DataFrame:
+    """Each row once per named `model`, with `pred_ids` and their text, `hypothesis`, in place of `levels`.
+
+    The rows of one `batch_no` are decoded together, and decoding stops once they have reached the token limit.
+    """
+    n_ids, others = tokenizer.length_bound(), [name for name in batched.columns if name != "levels"]
+
+    @F.arrow_udf("array<array<string>>")
+    def listen(batches: pa.Array) -> pa.Array:
+        heard = [
+            decode_batch(list(models.values()), batch.as_py(), lambda text: n_ids(text) >= GENERATION_LIMIT)
+            for batch in batches
+        ]
+        return pa.array(heard, pa.list_(pa.list_(pa.string())))
+
+    members = F.collect_list(F.struct(F.struct(*others).alias("row"), "levels")).alias("members")
+    heard = (
+        batched.repartition(parallelism(batched.sparkSession), "batch_no")
+        .groupBy("batch_no")
+        .agg(members)
+        .select(F.inline(F.arrays_zip("members.row", listen("members.levels"))).alias("row", "texts"))
+        .select("row.*", F.inline(F.arrays_zip(F.lit(list(models)), "texts")).alias("model", "hypothesis"))
+    )
+    generated = tokenizer.encode(heard, "hypothesis", into="pred_ids")
+    limited = generated.withColumn("pred_ids", F.slice("pred_ids", 1, GENERATION_LIMIT))
+    return tokenizer.decode(limited, hypothesis="pred_ids")

@@ -1,14 +1,18 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from speechprep.functions.signal import log_mel
+from speechprep.errors import InputError
+from speechprep.functions.signal import log_mel, whole_log_mel
 from speechprep.operators.tokenizer import Tokenizer
 from speechprep.plans import recognize
 from speechprep.queries import models as queries
-from speechprep.recognizer.adapters import Adapter, Tuning, fine_tune
+from speechprep.queries.samples_sql import SPLIT_COUNTS
+from speechprep.recognizer import model as decoding
+from speechprep.recognizer.adapters import Adapter, Tuning, align_samples, fine_tune, schedule
 from speechprep.recognizer.model import Recognizer, to_levels
 from speechprep.recognizer.training import train
 from speechprep.runtime.folder import Folder
@@ -19,11 +23,11 @@ from tests.helpers import SMALL_VOCAB, by_key, frame, rows_of, run_sql, tone
 # Made-up speech: one tone per character. The accent says 'a' the way the standard says 'b', and the reverse.
 STANDARD = {" ": 0, "a": 500, "b": 1500, "c": 3000}
 ACCENT = STANDARD | {"a": STANDARD["b"], "b": STANDARD["a"]}
-SHORT = Tuning(learning_rate=0.01, warmup_steps=10, max_steps=120, eval_every=30, save_every=60)
+SHORT = Tuning(learning_rate=0.01, warmup_steps=10, max_steps=120, log_every=30, eval_every=30, save_every=60)
 
 
-def spoken(text, voice=STANDARD):
-    return np.concatenate([tone(voice[each], 0.05) for each in f" {text} "])
+def spoken(text, voice=STANDARD, rate=16_000):
+    return np.concatenate([tone(voice[each], 0.05, rate) for each in f" {text} "])
 
 
 def heard(recognizer, text, voice=STANDARD):
@@ -88,8 +92,43 @@ def test_alignment_masks_what_the_text_does_not_explain(model):
     assert set(model.align(levels, "ac" * 100)) == {-100}
 
 
+def test_a_character_may_take_a_single_frame(model):
+    targets = model.align(to_levels(log_mel(spoken("ac"))), "ac" * 10)
+    assert "".join(model.alphabet[place] for place in targets) == "ac" * 10
+
+
+def test_stretches_change_neither_alignment_nor_decoding(model, monkeypatch):
+    text = " ".join(texts(70, seed=4))
+    levels = to_levels(whole_log_mel(spoken(text))[0])
+    in_stretches = model.align(levels, text)
+    assert decoding.decode_batch([model], [levels, to_levels(log_mel(spoken("ac")))]) == [[text], ["ac"]]
+    monkeypatch.setattr(decoding, "STRETCH_FRAMES", len(levels))
+    assert np.array_equal(in_stretches, model.align(levels, text))
+    assert len(in_stretches) > 3000 and in_stretches.min() >= 0
+
+
+def test_decoding_stops_once_enough_is_settled(model):
+    text = " ".join(texts(70, seed=4))
+    ((start,),) = decoding.decode_batch([model], [to_levels(log_mel(spoken(text)))], lambda heard: len(heard) > 150)
+    assert text.startswith(f"{start} ")
+    assert 150 < len(start) < 250
+
+
+@pytest.mark.parametrize("n_samples", [100, 5000])
+def test_a_step_takes_32_samples_from_a_corpus_of_any_size(spark, n_samples):
+    tuning = Tuning(max_steps=400)
+    uses = schedule(spark.range(n_samples).toDF("row_no"), n_samples, tuning).toPandas()
+    a_pass = [32] * (n_samples // 32) + [n_samples % 32]
+    assert uses.groupby("step").size().tolist() == (a_pass * 400)[:400]
+    assert uses.groupby(["step", "lane"]).size().max() == 4
+    assert len(uses) == tuning.samples_seen(400, n_samples)
+    first, second = (uses[(uses.step - 1) // len(a_pass) == n].sort_values("row_no") for n in (0, 1))
+    assert first.row_no.tolist() == second.row_no.tolist() == list(range(n_samples))
+    assert first.lane.tolist() != second.lane.tolist()
+
+
 def test_fine_tuning_is_repeatable_and_leaves_the_model_frozen(spark, model):
-    frozen, accented = model.weights.copy(), examples(spark, 20, ACCENT)
+    frozen, accented = model.weights.copy(), align_samples(model, examples(spark, 20, ACCENT))
     runs = (fine_tune(model, accented.repartition(n), SHORT) for n in (1, 3))
     first, second = ([adapter.factors for _, adapter, _ in run] for run in runs)
     assert np.array_equal(first, second)
@@ -102,11 +141,19 @@ def test_the_kept_adapter_has_learnt_an_accent(spark, model, tmp_path):
         ("train" if key >= 8 else "validation", key, encode(text), log_mel(spoken(text, ACCENT)).tolist())
         for key, text in enumerate(texts(48, seed=2))
     ]
+    rows.append(("train", 99, encode("ac" * 50), log_mel(spoken("a")).tolist()))
     prepared = frame(spark, rows, "split string, row_no bigint, labels array<int>, features array<array<float>>")
     tokenizer = Tokenizer.load(frame(spark, SMALL_VOCAB, "vocab"))
+    with pytest.raises(InputError, match="one validation sample"):
+        recognize.tune_adapter(model, prepared.where("split = 'train'"), tokenizer, str(tmp_path), Tuning())
     entries = rows_of(recognize.tune_adapter(model, prepared, tokenizer, str(tmp_path), Tuning()).orderBy("step"))
 
-    assert [(entry["step"], entry["is_saved"]) for entry in entries] == [(100 * n, n % 2 == 0) for n in range(1, 21)]
+    assert [(entry["step"], entry["saved"]) for entry in entries] == [(100 * n, n % 2 == 0) for n in range(1, 21)]
+    assert spark.read.parquet(f"{tmp_path}/unusable_samples").collect() == [(99, "fewer_frames_than_characters")]
+    assert entries[0]["samples_seen"] == 50 * 40
+    logged = spark.read.parquet(f"{tmp_path}/trainer_log").orderBy("step").collect()
+    assert [(row.step, row.wer is None) for row in logged] == [(50 * n, n % 2 == 1) for n in range(1, 41)]
+    assert entries[0]["loss"] == pytest.approx((logged[0].loss + logged[1].loss) / 2)
     assert entries[-1]["loss"] < entries[0]["loss"]
     (best,) = (entry for entry in entries if entry["is_best"])
     assert best == min(entries[1::2], key=lambda entry: entry["wer"])
@@ -116,7 +163,7 @@ def test_the_kept_adapter_has_learnt_an_accent(spark, model, tmp_path):
     def errors(recognizer):
         return sum(brute_force.edits(text, heard(recognizer, text, ACCENT)) for text in texts(10, seed=3))
 
-    assert errors(recognize.load_tuned(model, folder)) < errors(model) / 2
+    assert errors(kept.applied_to(model)) < errors(model) / 2
 
 
 def test_generation_stops_at_the_limit(spark, model, tmp_path):
@@ -130,6 +177,46 @@ def test_generation_stops_at_the_limit(spark, model, tmp_path):
     assert (len(long["pred_ids"]), long["hypothesis"]) == (225, said[2][:222])
 
 
+def test_audio_of_any_rate_and_length_is_heard(spark, model, tmp_path):
+    late = np.concatenate([spoken("ac"), np.zeros(31 * 16_000), spoken("cb")])
+    sounds = [(spoken("ac cb", rate=8000), 8000), (late, 16_000), ([], 16_000), ([0.5], 0), ([0.5], None), None]
+    utterances = frame(spark, [(n, "hi_in", "test", None, None, each) for n, each in enumerate(sounds)], "eval_utterances")
+    tokenizer = Tokenizer.load(frame(spark, SMALL_VOCAB, "vocab"))
+    predictions = recognize.transcribe_benchmark({"m": model}, utterances, tokenizer, str(tmp_path))
+    assert dict(predictions["utterance_id", "hypothesis"].collect()) == {0: "ac cb", 1: "ac cb"}
+    reasons = dict(spark.read.parquet(f"{tmp_path}/unheard").collect())
+    assert reasons == {2: "no_audio", 3: "no_rate", 4: "no_rate", 5: "no_audio"}
+
+
+def test_one_stored_run_from_its_log_to_its_scores(spark, data_dir, monkeypatch):
+    run = queries._pretrain_and_tune(Snapshot(spark, data_dir))
+    monkeypatch.setattr(queries, "_pretrain_and_tune", lambda corpus: run)
+    (counts,) = run_sql(SPLIT_COUNTS, data_dir)
+    n_used = counts["n_train"] - spark.read.parquet(f"{run[0].path}/unusable_samples").count()
+    evaluations = queries.adapter_finetune(spark, data_dir).orderBy("step")
+    assert evaluations.columns == "step samples_seen loss n_validation edits ref_words wer saved is_best".split()
+    assert evaluations["samples_seen", "n_validation"].collect() == [
+        (Tuning().samples_seen(step, n_used), counts["n_validation"]) for step in range(100, 2001, 100)
+    ]
+
+    test_set = run_sql(
+        """SELECT utterance_id AS id, raw_transcription AS text, audio.sampling_rate > 0 AND len(audio.samples) > 0 AS ok
+           FROM eval_utterances WHERE lang = 'hi_in' AND split = 'test' ORDER BY id""",
+        data_dir,
+    )
+    predictions = queries.transcribe_benchmark(spark, data_dir)
+    scores = by_key(queries.evaluate_saved_adapter(spark, data_dir), "model")
+    for name, title in [("baseline", "Baseline"), ("tuned", "Fine-tuned")]:
+        own = by_key(predictions.where(F.col("model") == name), "utterance_id")
+        assert [own[row["id"]]["batch_no"] for row in test_set if row["ok"]] == [n // 4 for n in range(len(own))]
+        sums = Counter()
+        for row in (row for row in test_set if row["text"] is not None):
+            said, heard = (brute_force.words(text) for text in (row["text"], own.get(row["id"], {}).get("hypothesis", "")))
+            sums.update(n_utterances=1, n_unheard=not row["ok"], ref_words=len(said), edits=brute_force.edits(said, heard))
+        assert scores[title].items() >= sums.items()
+    assert scores["Fine-tuned"]["improvement"] == pytest.approx(scores["Baseline"]["wer"] - scores["Fine-tuned"]["wer"])
+
+
 def test_fine_tuning_on_the_stored_corpus_helps_on_the_benchmark(spark, data_dir):
     rates = {row.model: row.wer_percent for row in queries.finetune_and_evaluate(spark, data_dir).collect()}
     assert rates["tuned"] < rates["baseline"] < 60
