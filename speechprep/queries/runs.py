@@ -7,6 +7,7 @@ from speechprep.functions.numbers import finite
 from speechprep.operators import estimates, validation
 from speechprep.operators.checkpoints import choose_checkpoints, logged_evaluations
 from speechprep.operators.curves import fit_decay
+from speechprep.operators.progress import summarize_runs
 from speechprep.operators.tokenizer import Tokenizer
 from speechprep.plans import evaluate
 from speechprep.runtime.scratch import scratch_dir
@@ -36,6 +37,11 @@ def best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen.select("run_id", "best_step", "best_wer", "n_evaluations", "unsaved_better")
 
 
+def training_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which runs finished, stopped early or diverged, and how long the unfinished ones still need."""
+    return summarize_runs(Snapshot(spark, data_dir)["trainer_log"])
+
+
 def wer_by_speaker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the speakers whom trained models recognise worst, from the last evaluation of every run."""
     predictions, tokenizer = _token_output(spark, data_dir)

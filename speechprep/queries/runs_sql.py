@@ -58,3 +58,24 @@ SELECT step, count(*) AS n_rows, count(*) FILTER (pred_ids IS NULL) AS n_failed,
        count(*) FILTER (length >= 225 AND NOT list_contains(pred_ids, eos)) AS n_cut,
        count(*) FILTER (hypothesis = '') AS n_empty, avg(length) AS mean_length
 FROM measured GROUP BY step"""
+
+TRAINING_RUN_SUMMARY = f"""
+WITH {LATEST_ENTRIES},
+moves AS (
+    SELECT *, step - lag(step) OVER run AS n_steps, epoch_us(logged_at) - lag(epoch_us(logged_at)) OVER run AS n_micros
+    FROM (SELECT DISTINCT * FROM trainer_log) WINDOW run AS (PARTITION BY run_id ORDER BY entry_id)),
+pace AS (
+    SELECT run_id, last(step ORDER BY entry_id) AS last_step, count(*) FILTER (n_steps <= 0) AS n_resumes,
+           sum(n_micros) FILTER (n_steps > 0) / 1e6 / sum(n_steps) FILTER (n_steps > 0) AS seconds_per_step
+    FROM moves GROUP BY run_id),
+losses AS (
+    SELECT run_id, first(loss ORDER BY step) FILTER (isfinite(loss)) AS first_loss,
+           last(loss ORDER BY step) FILTER (isfinite(loss)) AS last_loss,
+           min(step) FILTER (NOT isfinite(loss)) AS diverged_at
+    FROM entries GROUP BY run_id)
+SELECT run_id,
+       CASE WHEN diverged_at IS NOT NULL THEN 'diverged' WHEN last_step >= 2000 THEN 'finished' ELSE 'unfinished' END
+           AS status,
+       last_step, n_resumes, first_loss, last_loss, diverged_at, seconds_per_step,
+       CASE WHEN status = 'unfinished' THEN (2000 - last_step) * seconds_per_step / 3600 END AS hours_left
+FROM pace JOIN losses USING (run_id)"""
