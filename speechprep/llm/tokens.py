@@ -1,77 +1,101 @@
 """Token ids of whole texts by a `tokenizers` file, cut into pieces that fit a training sequence."""
 
+import functools
 import re
-import struct
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from speechprep.llm.arrays import as_bytes, text_chunks
+from speechprep.llm.arrays import Words, mix, text_chunks
 from speechprep.llm.documents import with_derived
 
-ID_BYTES = 4
-MAX_CACHED_WORDS = 750_000
-MAX_CACHED_WORD_BYTES = 64
+ID_TYPE = np.dtype("<u4")
+ID_LISTS = pa.list_(pa.uint32())
+
+# One slot of the word cache is 64 bytes, so a Python worker's cache is at most 128 MB.
+KEY_BYTES, IDS_PER_SLOT, SLOT_BITS = 24, 9, 21
+SLOT = np.dtype([("key", "u8", KEY_BYTES // 8), ("n_ids", "i4"), ("ids", "u4", IDS_PER_SLOT)])
 
 LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
-PLAIN_WORD = re.compile(f"([{LETTERS}]+)([.,;:!?]*)")
+MARKS = '.,;:!?")*#$%&'
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{MARKS}]{{0,8}})")
 
 # A tokenizer is run word by word only if that gives the same ids as running it on the whole of this text.
-PROBE = f" It's 2024, isn't\tit?  Straße;\n\nÉté. (a-b) {LETTERS}! {' '.join(LETTERS)} ".encode()
-
-
-def pack_ids(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+PROBE = f" It's 2024, isn't\tit?  Straße;\n\nÉté. (a-b) {LETTERS}{MARKS[:8]} {' '.join(LETTERS)}: "
 
 
-def text_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    """From a UTF-8 text to its packed ids, without added special tokens, truncation or padding."""
+def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
+    """From texts to their ids, without added special tokens, truncation or padding."""
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def whole(text: bytes) -> bytes:
-        return pack_ids(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    def whole(texts: pa.Array) -> pa.ListArray:
+        return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], ID_LISTS)
 
     if getattr(tokenizer.model, "end_of_word_suffix", None) and tokenizer.normalizer and tokenizer.pre_tokenizer:
-        by_word = _WordCache(tokenizer, whole).encode
-        if by_word(PROBE) == whole(PROBE):
+        by_word = _WordEncoder(tokenizer).encode
+        if by_word(pa.array([PROBE])) == whole(pa.array([PROBE])):
             return by_word
     return whole
 
 
-class _WordCache(dict):
+class _WordEncoder:
     """For tokenizers that mark word ends and drop white space, where a text's ids are those of its words in turn.
 
-    Most of a tokenizer's time goes into normalising and splitting. Words come again, so they are looked up; and a
-    run of Latin letters needs no splitting, so it goes to the tokenizer's model directly.
+    Most of a tokenizer's time goes into normalising and splitting. Words come again, so each is remembered in the
+    slot of its hash until another takes that slot. A run of Latin letters needs no splitting, so a new one goes to
+    the tokenizer's model directly.
     """
 
-    def __init__(self, tokenizer: Tokenizer, whole: Callable[[bytes], bytes]):
-        super().__init__()
-        self.model, self.whole = tokenizer.model, whole
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.model, self.slots = tokenizer, tokenizer.model, np.zeros(2**SLOT_BITS, SLOT)
         split, normalize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.normalizer.normalize_str
         self.spelling = {ord(letter): "".join(part for part, _ in split(normalize(letter))) for letter in LETTERS}
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        plain = PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if plain is None:
-            ids = self.whole(word)
-        elif n_marks := len(plain[2]):
-            ids = self[word[:-n_marks]] + self[word[-n_marks:]]
-        else:
-            ids = pack_ids([token.id for token in self.model.tokenize(plain[1].translate(self.spelling))])
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        if len(word) <= MAX_CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
+        self.mark_ids = functools.lru_cache(1024)(lambda marks: tokenizer.encode(marks, add_special_tokens=False).ids)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        words = Words.of(texts)
+        ids = self._look_up(words.vocabulary.cast(pa.string())).take(words.codes)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+    def _look_up(self, words: pa.StringArray) -> pa.ListArray:
+        # A key is the word itself, filled up with spaces. That of a word which is too long matches no stored key.
+        padded = pc.binary_slice(pc.ascii_rpad(words, KEY_BYTES).cast(pa.binary()), 0, KEY_BYTES)
+        keys = np.frombuffer(padded.buffers()[2], SLOT["key"], len(words))
+        places = mix(mix(mix(keys[:, 0]) + keys[:, 1]) + keys[:, 2]) >> 64 - SLOT_BITS
+        stored = self.slots.take(places)
+        is_known = (stored["key"] == keys).all(axis=1) & (stored["n_ids"] > 0)
+        n_ids = stored["n_ids"] * is_known
+        known = pa.ListArray.from_arrays(np.append(0, np.cumsum(n_ids)), stored["ids"][_is_used(n_ids)])
+
+        new = np.flatnonzero(~is_known)
+        computed = pa.array([self._tokenize(word) for word in words.take(new).to_pylist()], ID_LISTS)
+        lengths = computed.value_lengths().to_numpy()
+        fits = (lengths <= IDS_PER_SLOT) & (pc.binary_length(words).to_numpy()[new] < KEY_BYTES)
+        entries = np.zeros(fits.sum(), SLOT)
+        entries["key"], entries["n_ids"] = keys[new[fits]], lengths[fits]
+        entries["ids"][_is_used(lengths[fits])] = computed.filter(fits).flatten()
+        self.slots.put(places[new[fits]].astype(np.intp), entries)
+
+        sources = np.arange(len(words))
+        sources[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays([known, computed]).take(sources)
+
+    def _tokenize(self, word: str) -> list[int]:
+        if plain := PLAIN_WORD.fullmatch(word):
+            tokens = self.model.tokenize(plain[1].translate(self.spelling))
+            return [token.id for token in tokens] + self.mark_ids(plain[2])
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+
+def _is_used(n_ids: np.ndarray) -> np.ndarray:
+    return np.arange(IDS_PER_SLOT) < n_ids[:, None]
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -81,27 +105,29 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_i
     unsigned 32-bit numbers). A null or empty text is one piece that holds `end_id`. Every row is cut by itself,
     repeated or not. Only the submitting machine needs the tokenizer's file.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    ending, piece_bytes = pack_ids([end_id]), max_tokens * ID_BYTES
+    # A worker keeps a broadcast's value from one task to the next, and with it the encoder and its cache.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
-    def cut(ids: bytes) -> list[dict]:
-        starts = range(0, len(ids), piece_bytes)
-        return [{"piece": piece, "ids": ids[start : start + piece_bytes]} for piece, start in enumerate(starts)]
+    def cut(text_ids: pa.ListScalar) -> list[tuple[int, bytes]]:
+        ids = np.append(text_ids.values, end_id).astype(ID_TYPE)
+        return list(enumerate(ids[start : start + max_tokens].tobytes() for start in range(0, len(ids), max_tokens)))
 
     def tokenized(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = text_encoder(Tokenizer.from_str(definition))
+        if "encode" not in shared.value:
+            shared.value["encode"] = text_encoder(Tokenizer.from_str(shared.value["definition"]))
         kind = pa.list_(pa.struct([("piece", pa.int32()), ("ids", pa.binary())]))
         for texts in batches:
             for chunk in text_chunks(texts):
-                yield pa.array([cut(encode(text) + ending) for text in as_bytes(chunk)], kind)
+                yield pa.array([cut(ids) for ids in shared.value["encode"](chunk)], kind)
 
     def columns(cut_off: Column) -> dict[str, Column]:
         return {
             "piece": cut_off.piece,
             "start": cut_off.piece.cast("bigint") * max_tokens,
-            "length": (F.octet_length(cut_off.ids) / ID_BYTES).cast("bigint"),
+            "length": (F.octet_length(cut_off.ids) / ID_TYPE.itemsize).cast("bigint"),
             "ids": cut_off.ids,
         }
 
     pieces = F.arrow_udf(tokenized, "array<struct<piece int, ids binary>>").asNondeterministic()
-    return with_derived(docs.withColumn("text", pieces("text")), F.explode("text"), columns).drop("text")
+    cut_up = docs.withColumn("text", pieces(F.make_valid_utf8("text")))
+    return with_derived(cut_up, F.explode("text"), columns).drop("text")
