@@ -14,8 +14,9 @@ UNLABELLED = -1
 EM_ROUNDS = 25
 RIDGE = 0.02
 
-# Prior beliefs enter as made-up labelled rows: some with a single vote for each voter, and some without any vote.
-PRIOR_ROWS_PER_VOTER = 1
+# Prior beliefs enter as made-up labelled rows: a few for each pattern that occurs, one for each voter firing alone,
+# and some without any vote.
+PRIOR_ROWS_PER_PATTERN = 3
 PRIOR_SILENT_ROWS = 20
 
 # Unlabelled rows together weigh no more than the labelled ones, or than this. Otherwise, on a large corpus, the hidden
@@ -51,11 +52,13 @@ class LabelModel:
         scale = max(counts[is_known].sum(), MIN_UNLABELLED_WEIGHT) / max(counts[~is_known].sum(), 1)
         counts = np.where(is_known, counts, counts * min(scale, 1))
 
-        votes = np.vstack([votes, np.eye(n_voters + 1, n_voters)])
-        counts = np.concatenate([counts, [PRIOR_ROWS_PER_VOTER] * n_voters, [PRIOR_SILENT_ROWS]])
-        given = np.concatenate([labels, trust, [0]])
+        made_up = np.vstack([votes[~is_known], np.eye(n_voters + 1, n_voters)])
+        made_up_counts = [*np.minimum(counts[~is_known], PRIOR_ROWS_PER_PATTERN), *[1] * n_voters, PRIOR_SILENT_ROWS]
+        votes, counts = np.vstack([votes, made_up]), np.append(counts, made_up_counts)
+        believed = 1 - np.prod(1 - votes * trust, axis=1)
+        given = np.append(labels, believed[len(labels) :])
         is_known = given != UNLABELLED
-        positive = np.where(is_known, given, 1 - np.prod(1 - votes * trust, axis=1))
+        positive = np.where(is_known, given, believed)
         # Where there are labels, the first guess rests on them alone.
         in_use = counts * is_known if (labels == 1).any() else counts
 

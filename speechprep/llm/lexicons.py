@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 
 from speechprep.functions.numbers import total
 from speechprep.llm.arrays import Words, distinct, map_texts, text_chunks
+from speechprep.llm.superminhash import shingle_sets
 from speechprep.runtime.scratch import stage
 
 STEM_LENGTHS = range(4, 8)
 PUNCTUATION = string.punctuation + "¡¿«»„“”‘’…"
 
+SHINGLE_WORDS = 5
 MAX_CANDIDATES = 2000
 CANDIDATES_PER_TEXT = 64
+
+# A positive text is explained by up to three terms, and a term must explain at least two texts.
+TERMS_PER_TEXT = 3
 MIN_TEXTS_EXPLAINED = 2
 
 
@@ -30,16 +35,14 @@ class Strictness(NamedTuple):
     """What it takes to enter a lexicon.
 
     `precision` is the share of a term's texts that must be positive. `evidence` is how unlikely that must be by
-    chance, with 1 for a level that about one of all terms reaches by chance. Each positive text is explained by up
-    to `terms_per_text` terms.
+    chance, with 1 for a level that about one of all terms reaches by chance.
     """
 
     precision: float
     evidence: float
-    terms_per_text: int
 
 
-SURE, LIKELY = Strictness(0.9, 1.0, 1), Strictness(0.7, 0.6, 3)
+SURE, LIKELY = Strictness(0.9, 1.0), Strictness(0.7, 0.8)
 
 
 class Hits(NamedTuple):
@@ -79,9 +82,18 @@ def as_sets(owners: np.ndarray, members: np.ndarray, n_owners: int) -> pa.ListAr
 
 
 def learn_lexicons(labelled: DataFrame, levels: Sequence[Strictness]) -> list[list[str]]:
-    """One lexicon of each strictness from rows of `text` and `label`, whose number the caller keeps bounded."""
+    """One lexicon of each strictness from rows of `text` and `label`, whose number the caller keeps bounded.
+
+    Texts with the same least shingle count once, or every rare word of a text with many copies would look telling.
+    """
+
+    def least_shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([shingles[:1].tobytes() for shingles in shingle_sets(texts, SHINGLE_WORDS)], pa.binary())
+
+    sketched = labelled.withColumn("sketch", map_texts(least_shingles, "text", "binary"))
+    labelled = stage(sketched.groupBy("sketch", "label").agg(F.max("text").alias("text")), "lexicon-examples")
     counts = _count_terms(labelled)
-    return [_covering_terms(labelled, _telling_terms(counts, level), level.terms_per_text) for level in levels]
+    return [_covering_terms(labelled, _telling_terms(counts, level)) for level in levels]
 
 
 def _count_terms(labelled: DataFrame) -> DataFrame:
@@ -105,10 +117,10 @@ def _telling_terms(terms: DataFrame, level: Strictness) -> list[str]:
     return [row.term for row in telling.orderBy(surprise.desc(), "term").limit(MAX_CANDIDATES).collect()]
 
 
-def _covering_terms(labelled: DataFrame, candidates: Sequence[str], terms_per_text: int) -> list[str]:
+def _covering_terms(labelled: DataFrame, candidates: Sequence[str]) -> list[str]:
     """Few of the `candidates` that explain the positive texts, each taken for explaining the most that are left.
 
-    All words of a positive text with many copies look telling; this leaves them out, since its real cause comes first.
+    This leaves out the terms that merely stand beside the real causes.
     """
 
     def find(texts: pa.Array) -> pa.ListArray:
@@ -119,7 +131,7 @@ def _covering_terms(labelled: DataFrame, candidates: Sequence[str], terms_per_te
     surest = labelled.where("label = 1").select(found).toArrow()[0].combine_chunks()
     texts, terms = pc.list_parent_indices(surest).to_numpy(), surest.flatten().to_numpy()
     stems = np.array([term.removesuffix("*") for term in candidates], np.dtypes.StringDType())
-    chosen, n_wanted = [], np.full(len(surest), terms_per_text)
+    chosen, n_wanted = [], np.full(len(surest), TERMS_PER_TEXT)
     while len(terms) and (gains := np.bincount(terms)).max() >= MIN_TEXTS_EXPLAINED:
         best = gains.argmax()
         chosen.append(candidates[best])

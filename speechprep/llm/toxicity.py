@@ -11,12 +11,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speechprep.errors import InputError
+from speechprep.functions.draws import SEED, uniform
 from speechprep.llm.arrays import map_texts
 from speechprep.llm.documents import bounded_sample, known_labels
 from speechprep.llm.label_model import UNLABELLED, LabelModel, sigmoid
@@ -24,8 +23,12 @@ from speechprep.llm.lexicons import LIKELY, SURE, Hits, as_sets, find_terms, lea
 from speechprep.runtime.scratch import stage
 
 MAX_LABELLED_ROWS = 50_000
+MAX_EXAMPLES = 100_000
 MAX_LEARNED_VOTERS = 8
 
+RIDGE = 0.05
+DESCENT_SWEEPS = 100
+
 # The driver holds one count for each pattern of votes that occurs, of which there are at most 2^MAX_VOTERS.
 MAX_VOTERS = 20
 
@@ -98,11 +101,15 @@ def train_toxicity(
     labels: DataFrame,
     voters: Sequence[Voter] = DEFAULT_VOTERS,
     max_labelled_rows: int = MAX_LABELLED_ROWS,
+    max_examples: int = MAX_EXAMPLES,
 ) -> ToxicityModel:
     """Train on the texts of all `docs`, helped by at most `max_labelled_rows` of `labels` (`doc_id`, `toxic`).
 
     Those labels, chosen by a hash, yield up to eight further voters and anchor the label model. Null labels are
     ignored, and there need be none at all. Without documents the model scores every text by the prior.
+
+    The label model sees the votes on all documents. For the classifier, documents with the same signals are one
+    weighted example, and it is fitted on at most `max_examples` of these. The same rows give exactly the same model.
     """
     if not 0 < len(voters) <= MAX_VOTERS - MAX_LEARNED_VOTERS:
         raise InputError(f"give 1 to {MAX_VOTERS - MAX_LEARNED_VOTERS} voters")
@@ -110,18 +117,16 @@ def train_toxicity(
     texts = docs.select("doc_id", _valid_text().alias("text"))
 
     labelled = texts.join(known, "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    voters = [*voters, *_learned_voters(stage(labelled, "toxicity-examples"))]
+    voters = [*voters, *_learned_voters(labelled)]
     signals = Signals(voters, sorted({term for voter in voters for term in voter.terms}))
 
     found = texts.join(known, "doc_id", "left").select(
         F.coalesce("label", F.lit(UNLABELLED)).alias("label"),
         map_texts(signals.find, "text", "array<int>").alias("signals"),
     )
-    ballot = sum(F.array_contains("signals", index).cast("int") * 2**index for index in range(len(voters)))
-    counted = stage(found.groupBy("label", "signals").count().withColumn("ballot", ballot), "toxicity-signals")
-    label_model, posteriors = _fit_label_model(counted, voters)
-    weights, intercept = _fit_classifier(counted.join(F.broadcast(posteriors), "ballot"), len(signals), label_model)
-    return ToxicityModel(signals, label_model, weights, intercept)
+    counted = stage(found.groupBy("label", "signals").count(), "toxicity-signals")
+    label_model = _fit_label_model(counted, voters)
+    return _fit_classifier(*_sample_examples(counted, max_examples), signals, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -150,44 +155,54 @@ def _valid_text() -> Column:
 def _learned_voters(labelled: DataFrame) -> list[Voter]:
     """A sure term counts by itself; the likely ones count for more the more of them a text has."""
     sure, likely = learn_lexicons(labelled, [SURE, LIKELY])
+    # The terms that were chosen last are the least certain, so each quarter gets an accuracy of its own.
+    quarter = -(-len(sure) // 4)
     voters = [
-        *(Voter(f"sure terms {part + 1}", 0.9, sure[part::4]) for part in range(4)),
+        *(Voter(f"sure terms {part + 1}", 0.9, sure[part * quarter :][:quarter]) for part in range(4)),
         Voter("a likely term", 0.5, sure + likely),
         Voter("two likely terms", 0.9, sure + likely, min_hits=2),
         Voter("four likely terms", 0.9, sure + likely, min_hits=4),
-        Voter("dense likely terms", 0.8, sure + likely, min_share=0.005),
+        Voter("dense likely terms", 0.9, sure + likely, min_hits=2, min_share=0.005),
     ]
     return [voter for voter in voters if voter.terms]
 
 
-def _fit_label_model(counted: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel, DataFrame]:
-    """The model, and its `posterior` for each `ballot`, which has one bit for each voter."""
+def _fit_label_model(counted: DataFrame, voters: Sequence[Voter]) -> LabelModel:
+    ballot = sum(F.array_contains("signals", index).cast("int") * 2**index for index in range(len(voters)))
+    tally = counted.groupBy(ballot.alias("ballot"), "label").agg(F.sum("count")).toArrow()
+    ballots, labels, counts = (column.to_numpy() for column in tally.sort_by("label").sort_by("ballot").columns)
+    votes = ballots[:, None] >> np.arange(len(voters)) & 1
+    return LabelModel.fit(votes, counts, labels, [voter.trust for voter in voters])
 
-    def votes_of(ballots: np.ndarray) -> np.ndarray:
-        return (ballots[:, None] >> np.arange(len(voters)) & 1).astype(float)
 
-    tally = counted.groupBy("ballot", "label").agg(F.sum("count")).toArrow().sort_by("label").sort_by("ballot")
-    ballots, labels, counts = (column.to_numpy() for column in tally.columns)
-    model = LabelModel.fit(votes_of(ballots), counts, labels, [voter.trust for voter in voters])
-    seen = np.unique(ballots)
-    posteriors = pa.table({"ballot": seen, "posterior": model.posterior(votes_of(seen))})
-    return model, counted.sparkSession.createDataFrame(posteriors)
+def _sample_examples(counted: DataFrame, max_examples: int) -> tuple[pa.ListArray, np.ndarray]:
+    """Sets of signals and their weights by priority sampling: frequent ones for certain, rare ones for their like."""
+    priority = F.col("count") / (1 - uniform(SEED, "examples", "signals"))
+    examples = counted.groupBy("signals").agg(F.sum("count").alias("count")).withColumn("priority", priority)
+    drawn = examples.orderBy(F.desc("priority")).limit(max_examples + 1).toArrow()
+    first_left_out = drawn["priority"][max_examples:].to_numpy().sum()
+    kept = drawn[:max_examples]
+    return kept["signals"].combine_chunks(), np.maximum(kept["count"].to_numpy(), first_left_out)
 
 
-def _fit_classifier(counted: DataFrame, n_signals: int, label_model: LabelModel) -> tuple[np.ndarray, float]:
-    """Weights and intercept. A soft label is one example of each class, weighted by its probability."""
-    (n_documents,) = counted.select(F.sum("count")).first()
-    if not n_documents:
-        return np.zeros(n_signals), float(np.log(label_model.prior / (1 - label_model.prior)))
-    posterior = F.greatest(F.least("posterior", F.lit(1 - 1e-4)), F.lit(1e-4))
-    examples = counted.withColumn("label", F.explode(F.lit([0.0, 1.0]))).select(
-        "label",
-        (F.col("count") * F.when(F.col("label") == 1, posterior).otherwise(1 - posterior)).alias("weight"),
-        F.col("signals").cast("array<string>"),
-    )
-    names = [str(signal) for signal in range(n_signals)]
-    vectors = CountVectorizerModel.from_vocabulary(names, "signals", "features").transform(examples)
-    regression = LogisticRegression(weightCol="weight", regParam=0.05 / n_documents, standardization=False, maxIter=40)
-    fitted = regression.fit(vectors)
-    # Rounded, so that the order in which Spark happens to add gradients does not show in the scores.
-    return fitted.coefficients.toArray().round(4), round(fitted.intercept, 4)
+def _fit_classifier(
+    found: pa.ListArray, counts: np.ndarray, signals: Signals, label_model: LabelModel
+) -> ToxicityModel:
+    """Ridge logistic regression on the label model's posteriors, by Newton steps along one weight at a time."""
+    examples, given = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
+    holders = [examples[given == signal] for signal in range(len(signals))]
+    votes = np.zeros((len(counts), len(signals.voters)))
+    for voter in range(len(signals.voters)):
+        votes[holders[voter], voter] = 1
+    soft_labels = label_model.posterior(votes)
+
+    prior_odds = np.log(label_model.prior / (1 - label_model.prior))
+    weights, log_odds = np.zeros(len(signals) + 1), np.full(len(counts), prior_odds)
+    for _ in range(DESCENT_SWEEPS):
+        for place, rows in enumerate([np.arange(len(counts)), *holders]):
+            scores = sigmoid(log_odds[rows])
+            slope = counts[rows] @ (scores - soft_labels[rows]) + RIDGE * weights[place]
+            step = np.clip(slope / (counts[rows] @ (scores * (1 - scores)) + RIDGE), -1, 1)
+            weights[place] -= step
+            log_odds[rows] -= step
+    return ToxicityModel(signals, label_model, weights[1:], float(prior_odds + weights[0]))
