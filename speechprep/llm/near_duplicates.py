@@ -5,7 +5,7 @@
    buckets of one pivot make a *neighbourhood*.
 3. Each pivot is verified against its neighbourhood. That unites a group of near copies in linear work.
 4. Nodes that are then still outside the main component of a neighbourhood are verified against all of it. So every
-   pair in a bucket is either connected or has been compared, without any cap.
+   pair in a bucket is connected, compared, or ruled out by an exact bound (see `_thin_out`), without any cap.
 
 Comparisons run in tiles of bounded size, and a tile returns a spanning forest rather than all its pairs.
 """
@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from speechprep.functions.numbers import total
 from speechprep.llm.arrays import map_groups, map_texts, run_starts, runs, text_chunks
 from speechprep.llm.components import connected_components, relabel, union_find
 from speechprep.llm.documents import KEY, NO_ID, key_columns, unused_name, with_findings
@@ -90,9 +91,10 @@ def _find_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     labelled = nodes.select("digest", "first", F.col("node").alias("component"))
     members = members.withColumn("component", F.col("node"))
-    for choose_probes in (_pivots, _outsiders):
-        components = connected_components(_verified_links(choose_probes(members), texts, similarity))
-        members, labelled = relabel(members, "component", components), relabel(labelled, "component", components)
+    stars = connected_components(_verified_links(_pivots(members), texts, similarity))
+    doubtful = _thin_out(_outsiders(relabel(members, "component", stars)), texts, similarity)
+    rest = connected_components(_verified_links(doubtful, texts, similarity))
+    labelled = relabel(relabel(labelled, "component", stars), "component", rest)
 
     firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
     by_digest = counted_join(labelled.drop("first"), firsts, ["component"], ["digest"]).select("digest", "first")
@@ -141,11 +143,47 @@ def _outsiders(members: DataFrame) -> DataFrame:
     return joined.withColumn("is_probe", F.col("component") != F.col("main")).drop("main")
 
 
+def _n_blocks(counts: Column, similarity: Similarity) -> Column:
+    """An aggregate: the blocks that are filled by those members for which `counts` holds."""
+    return F.ceil(total(F.when(counts, F.col("n_shingles") + NODE_WEIGHT)) / similarity.block_weight)
+
+
+def _thin_out(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Spare neighbourhoods with more than a block of probes, such as the pages of one template, their hopeless pairs.
+
+    Let a node's *oddity* be its shingles that no other node there has, over its remaining ones. Two nodes can reach the
+    similarity s only if their oddities add up to at most (1 - s) / s. So a node beyond that has no partner, and every
+    link has an end within half of it. Those ends serve as the probes wherever they are the fewer.
+    """
+    members, is_probe = stage(members, "doubtful-members"), F.col("is_probe")
+    crowded = members.groupBy("pivot").agg(_n_blocks(is_probe, similarity).alias("height")).where("height > 1")
+    if crowded.isEmpty():
+        return members
+    marked = counted_join(members, crowded, ["pivot"], ["node"], "left")
+    crowd = marked.where(F.col("height").isNotNull())
+
+    def as_lists(chunk: pa.Array) -> pa.ListArray:
+        return pa.array([each.view(np.int64) for each in shingle_sets(chunk, similarity.shingle_words)])
+
+    sets = texts.join(crowd, "node", "left_semi").withColumn("set", map_texts(as_lists, "text", "array<bigint>"))
+    sole_holder = F.when(F.count("*") == 1, F.min("node")).alias("node")
+    shingles = sets.select("node", F.explode("set").alias("shingle")).groupBy("shingle").agg(sole_holder)
+    own = shingles.dropna().groupBy("node").count()
+    n_own = F.coalesce("count", F.lit(0))
+    used, room = n_own * similarity.min_percent, (F.col("n_shingles") - n_own) * (100 - similarity.min_percent)
+    viable = stage(crowd.join(own, "node", "left").where(used <= room), "viable-members")
+
+    is_end = 2 * used <= room
+    choice = viable.groupBy("pivot").agg((F.count_if(is_end) < F.count_if(is_probe)).alias("by_ends"))
+    chosen = counted_join(viable, choice, ["pivot"], ["node"])
+    thinned = chosen.withColumn("is_probe", F.when(F.col("by_ends"), is_end).otherwise(is_probe))
+    return thinned.select(members.columns).union(marked.where(F.col("height").isNull()).select(members.columns))
+
+
 def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links `a`-`b` between components, from comparing each neighbourhood's probes with all its members."""
-    blocks = (F.col("n_shingles") + NODE_WEIGHT) / similarity.block_weight
     grids = members.groupBy("pivot").agg(
-        F.ceil(F.sum(F.when(F.col("is_probe"), blocks))).alias("height"), F.ceil(F.sum(blocks)).alias("width")
+        _n_blocks(F.col("is_probe"), similarity).alias("height"), _n_blocks(F.lit(True), similarity).alias("width")
     )
     placed = counted_join(members, grids.where("height > 0"), ["pivot"], ["node"])
 
