@@ -53,16 +53,13 @@ class LineRuns:
         self.runs.append(own)
 
         while len(full := [run for run in self.runs if run.level == self.runs[-1].level]) >= self.fanout:
-            merged = self._write(self._union(full).repartition(self.n_buckets, "line_hash"), full[0].level + 1)
+            merged = self._write(reduce(_merge, map(self._open, full)), full[0].level + 1)
             self.runs = [run for run in self.runs if run not in full] + [merged]
         return self._open(own)
 
     def read(self) -> DataFrame:
         """Every `line_hash` so far, and its `keeper`."""
-        return self._union(self.runs) if self.runs else self.spark.createDataFrame([], RUN_SCHEMA)
-
-    def _union(self, runs: Sequence[Run]) -> DataFrame:
-        return reduce(DataFrame.unionByName, map(self._open, runs))
+        return self.spark.read.schema(RUN_SCHEMA).parquet(*(run.path for run in self.runs))
 
     # Spark knows of buckets only through its catalog, so a run is entered there for a moment as an external table.
 
@@ -83,3 +80,8 @@ class LineRuns:
             return self.spark.table(name)
         finally:
             self.spark.sql(f"DROP TABLE {name}")
+
+
+def _merge(older: DataFrame, newer: DataFrame) -> DataFrame:
+    both = older.join(newer.withColumnRenamed("keeper", "newer").hint("merge"), "line_hash", "full")
+    return both.select("line_hash", F.coalesce("keeper", "newer").alias("keeper"))
