@@ -40,14 +40,16 @@ WITH {OUTCOMES}
 SELECT failed.row_no, kind, file_name, failed.url,
        CASE WHEN contains(file_name, '/') THEN 'bad_name'
             WHEN NOT regexp_full_match(failed.url, '(?s)gs://[^/]+/.+') THEN 'bad_url'
-            WHEN split_part(failed.url, '/', 3) NOT IN (SELECT bucket_name FROM bucket_objects) THEN 'no_bucket'
+            WHEN buckets.bucket_name IS NULL THEN 'no_bucket'
             WHEN store.object_path IS NULL THEN 'no_object'
             ELSE 'denied' END AS cause,
        if(cause = 'bad_name', 'no file in the cache folder can have this name',
           failed.url || ': ' || replace(cause, '_', ' ')) AS message,
        fetched.row_no AS recovered_by
 FROM (FROM outcomes WHERE status = 'failed') failed LEFT JOIN fetched USING (file_name)
-LEFT JOIN bucket_objects store ON failed.url = 'gs://' || store.bucket_name || '/' || store.object_path"""
+LEFT JOIN bucket_objects store ON failed.url = 'gs://' || store.bucket_name || '/' || store.object_path
+LEFT JOIN (SELECT DISTINCT bucket_name FROM bucket_objects) buckets
+       ON split_part(failed.url, '/', 3) = buckets.bucket_name"""
 
 TRANSFER_SUMMARY = f"""
 WITH {OUTCOMES}
