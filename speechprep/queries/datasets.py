@@ -32,8 +32,9 @@ def collate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch each evaluation's labels in fours, pad them, and strip a start token that the whole batch shares."""
     corpus = Snapshot(spark, data_dir)
     lists = labelled(corpus["val_predictions"]).select(*SAMPLE, without_mask(F.col("label_ids")).alias("labels"))
-    batched = batching.assign_batches(lists.distinct(), ["row_no"], EVALUATION)
-    collated = batching.collate(batched, corpus.tokenizer().id_of(BOS), EVALUATION)
+    lengths = batching.measure_labels(lists, corpus.tokenizer().id_of(BOS)).drop("labels").distinct()
+    layout = batching.measure_batches(batching.assign_batches(lengths, ["row_no"], EVALUATION), EVALUATION)
+    collated = batching.pad_labels(lists.dropDuplicates(SAMPLE).join(layout, SAMPLE))
     return collated.select(*SAMPLE, "batch_no", "labels", "bos_stripped")
 
 
