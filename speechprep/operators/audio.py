@@ -68,8 +68,9 @@ def with_format(files: DataFrame, source: str = "content") -> DataFrame:
     plain = F.col("plain_format")
     others = [name for name in files.columns if name != source]
     split_up = files.withColumn("plain_format", plain_format(F.col(source)))
+    unread = F.when(plain.isNull(), F.col(source)).alias(source)
     # The generator keeps Spark from queueing the bytes of plain files beside the Python stage.
-    thinned = split_up.select(*others, computed_once(F.struct(plain, F.when(plain.isNull(), F.col(source)).alias(source))))
+    thinned = split_up.select(*others, computed_once(F.struct(plain, unread)))
     status = F.when(plain.n_samples > 0, "ok").otherwise("empty").alias("status")
     known = F.when(plain.isNotNull(), F.struct(status, "plain_format.*"))
     return thinned.withColumn("format", F.coalesce(known, searched(source))).select(*others, "format.*")

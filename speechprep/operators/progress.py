@@ -47,7 +47,7 @@ def _pace(trainer_log: DataFrame) -> DataFrame:
     """Each entry meets the one before it by a join on their positions, so no task sees a long run whole."""
     distinct = trainer_log.select("run_id", "entry_id", "step", F.unix_micros("logged_at").alias("micros")).distinct()
     entries = number_rows(distinct, ["run_id", "entry_id"])
-    before = entries.select("run_id", (F.col("position") + 1).alias("position"), F.struct("step", "micros").alias("was"))
+    before = entries.selectExpr("run_id", "position + 1 AS position", "struct(step, micros) AS was")
     n_steps, n_micros = F.col("step") - F.col("was.step"), F.col("micros") - F.col("was.micros")
     seconds_per_step = ratio(F.sum(F.when(n_steps > 0, n_micros)) / 1e6, F.sum(F.when(n_steps > 0, n_steps)))
     return (

@@ -131,7 +131,8 @@ def schedule(samples: DataFrame, n_samples: int, tuning: Tuning) -> DataFrame:
 
 def fine_tune(model: Recognizer, samples: DataFrame, tuning: Tuning) -> Iterator[Progress]:
     """Learn from one or more rows of `row_no`, `frames` and `targets`."""
-    uses = schedule(samples, samples.count(), tuning).groupBy("lane", "row_no").agg(F.collect_list("step").alias("steps"))
+    steps = F.collect_list("step").alias("steps")
+    uses = schedule(samples, samples.count(), tuning).groupBy("lane", "row_no").agg(steps)
     lanes = checkpoint(samples.join(uses, "row_no").repartitionById(tuning.batches_per_step, "lane"))
     # The factors and Adam's two moments. The second factor starts at zero, and so training from the frozen model.
     state = np.zeros((3, N_INPUTS + len(model.alphabet), tuning.rank), np.float32)

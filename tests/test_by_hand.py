@@ -131,7 +131,7 @@ EXPECTED = {
         (3, "transcript", "v_trans.json", "gs://b/hq/hi/old.json", "no_object", 5),
     ],
     cache.cache_audit: [
-        *((row_no, name, f"{name}.wav", "match", f"{name}.wav") for row_no, name in zip((1, 2, 6, 9, 10, 11), "aaehcn")),
+        *((row, name, f"{name}.wav", "match", f"{name}.wav") for row, name in zip((1, 2, 6, 9, 10, 11), "aaehcn")),
         *((row_no, "v", "v.wav", "variant", "v_audio.wav") for row_no in (3, 4, 5)),
         (7, "7", "7.wav", "missing", None),
         (8, None, None, "missing", None),

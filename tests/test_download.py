@@ -123,7 +123,7 @@ def unreliable(mirror: FileStore, error: OSError, n_failures: int, n_tries: int)
         (FileNotFoundError("vanished"), 1, "no_object"),
     ],
 )
-def test_only_passing_errors_are_retried_before_the_next_url(manifest, mirror, cache, tmp_path, error, n_failures, cause):
+def test_only_passing_errors_are_retried(manifest, mirror, cache, tmp_path, error, n_failures, cause):
     _, failures = download_corpus(manifest, unreliable(mirror, error, n_failures, 3), cache, f"{tmp_path}/report")
     found = failures.where("row_no = 2")["cause", "message", "recovered_by"].collect()
     assert found == ([(cause, repr(error), 3)] if cause else [])

@@ -180,7 +180,8 @@ def test_generation_stops_at_the_limit(spark, model, tmp_path):
 def test_audio_of_any_rate_and_length_is_heard(spark, model, tmp_path):
     late = np.concatenate([spoken("ac"), np.zeros(31 * 16_000), spoken("cb")])
     sounds = [(spoken("ac cb", rate=8000), 8000), (late, 16_000), ([], 16_000), ([0.5], 0), ([0.5], None), None]
-    utterances = frame(spark, [(n, "hi_in", "test", None, None, each) for n, each in enumerate(sounds)], "eval_utterances")
+    rows = [(key, "hi_in", "test", None, None, each) for key, each in enumerate(sounds)]
+    utterances = frame(spark, rows, "eval_utterances")
     tokenizer = Tokenizer.load(frame(spark, SMALL_VOCAB, "vocab"))
     predictions = recognize.transcribe_benchmark({"m": model}, utterances, tokenizer, str(tmp_path))
     assert dict(predictions["utterance_id", "hypothesis"].collect()) == {0: "ac cb", 1: "ac cb"}
@@ -200,7 +201,8 @@ def test_one_stored_run_from_its_log_to_its_scores(spark, data_dir, monkeypatch)
     ]
 
     test_set = run_sql(
-        """SELECT utterance_id AS id, raw_transcription AS text, audio.sampling_rate > 0 AND len(audio.samples) > 0 AS ok
+        """SELECT utterance_id AS id, raw_transcription AS text,
+                  audio.sampling_rate > 0 AND len(audio.samples) > 0 AS ok
            FROM eval_utterances WHERE lang = 'hi_in' AND split = 'test' ORDER BY id""",
         data_dir,
     )
@@ -211,8 +213,9 @@ def test_one_stored_run_from_its_log_to_its_scores(spark, data_dir, monkeypatch)
         assert [own[row["id"]]["batch_no"] for row in test_set if row["ok"]] == [n // 4 for n in range(len(own))]
         sums = Counter()
         for row in (row for row in test_set if row["text"] is not None):
-            said, heard = (brute_force.words(text) for text in (row["text"], own.get(row["id"], {}).get("hypothesis", "")))
-            sums.update(n_utterances=1, n_unheard=not row["ok"], ref_words=len(said), edits=brute_force.edits(said, heard))
+            said = brute_force.words(row["text"])
+            edits = brute_force.edits(said, brute_force.words(own[row["id"]]["hypothesis"] if row["ok"] else ""))
+            sums.update(n_utterances=1, n_unheard=not row["ok"], ref_words=len(said), edits=edits)
         assert scores[title].items() >= sums.items()
     assert scores["Fine-tuned"]["improvement"] == pytest.approx(scores["Baseline"]["wer"] - scores["Fine-tuned"]["wer"])
 
