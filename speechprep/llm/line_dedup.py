@@ -37,7 +37,8 @@ def hash_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
         offsets = np.searchsorted(counted, first_lines)
         numbers = pa.array(counted - np.repeat(first_lines[:-1], np.diff(offsets)), pa.int32())
         hashes = pa.array(map(xxhash.xxh3_128_digest, as_bytes(keys.take(counted))), pa.binary())
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([numbers, hashes], ["line_no", "line_hash"]))
+        entries = pa.StructArray.from_arrays([numbers, hashes], ["line_no", "line_hash"])
+        return pa.ListArray.from_arrays(offsets, entries)
 
     lines = map_texts(hashed, "text", "array<struct<line_no int, line_hash binary>>")
     return docs.select(*key_columns(), lines.alias("lines")).select(*KEY, F.inline("lines"))

@@ -110,7 +110,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict: by the longest `rule` of the site policy that fits, else by the globs for low-value sites."""
+    """Each page's verdict: by the longest `rule` of the site policy that fits, else by globs for low-value sites."""
     rules = [*url_filter.site_rules(SITE_POLICY), *url_filter.low_value_rules()]
     judged = url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict", "glob")

@@ -96,7 +96,7 @@ def _owner() -> list[Column]:
 
 
 def _cut(docs: DataFrame, repeats: Repeats, with_content: bool) -> DataFrame:
-    """The segments of the windows in `ranges`: their owner and `bucket`, and if asked `lead`, `content` and `copies`."""
+    """The segments of the windows in `ranges`: owner and `bucket`, and if asked `lead`, `content` and `copies`."""
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretches in _stretches(batches, repeats.window):

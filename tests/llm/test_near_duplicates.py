@@ -52,7 +52,8 @@ def hard_rows() -> list[tuple]:
     texts += [" ".join(numbers[start : start + 100]) for start in range(400, 700, 8)]
     texts += [edited(prose(1, 200), 1 + n % 6, n) for n in range(120)]
     texts += [f"{prose(2, 100)} {prose(1000 + n, 5 + n % 40)}" for n in range(120)]
-    texts += [prose(3, 30)] * 140 + [prose(3, 30).replace("k", "K").replace(" ", "\n\t"), "a b", "A  b", "b a", "é", "É"]
+    texts += [prose(3, 30)] * 140 + [prose(3, 30).replace("k", "K").replace(" ", "\n\t")]
+    texts += ["a b", "A  b", "b a", "é", "É"]
     return [*enumerate(texts), (None, prose(3, 30)), *odd_rows()]
 
 
@@ -103,7 +104,8 @@ def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
     own_words = [5, 5] + [18, 22, 40] * 100
     rows = [(n, " ".join([prose(2, 103), *(f"own{n}x{k}" for k in range(own))])) for n, own in enumerate(own_words)]
     grouped = group_near_duplicates(documents(spark, rows), Similarity(shingle_words=4, block_weight=1000))
-    assert [row["component_id"] for row in in_order(grouped, len(rows))] == [n * (k > 20) for n, k in enumerate(own_words)]
+    expected = [n if own > 20 else 0 for n, own in enumerate(own_words)]
+    assert [row["component_id"] for row in in_order(grouped, len(rows))] == expected
     assert n_probes[1] < 30
 
 

@@ -82,6 +82,7 @@ def test_held_out_accuracy(spark, data_dir):
     docs = queries.read_table(spark, data_dir, "documents")
     model = fit_quality_model(rule_statistics(docs), queries.training_labels(spark, data_dir))
     judged = judge_quality(rule_statistics(docs.where(queries.is_held_out())), model).where("NOT base_failed")
-    outcomes = Counter(judged.join(queries.read_table(spark, data_dir, "labels"), "doc_id")["quality", "kept"].collect())
+    labels = queries.read_table(spark, data_dir, "labels")
+    outcomes = Counter(judged.join(labels, "doc_id")["quality", "kept"].collect())
     assert outcomes[1, False] <= 0.02 * outcomes[1, True]
     assert outcomes[0, True] <= 0.2 * outcomes[0, False]

@@ -19,7 +19,8 @@ def best_by_hand(queries, candidates, k) -> Counter:
 
 
 def found_by_spark(spark, queries, candidates, k, **blocks) -> Counter:
-    return Counter(search.top_k(frame(spark, queries, VECTORS), frame(spark, candidates, VECTORS), k, **blocks).collect())
+    found = search.top_k(frame(spark, queries, VECTORS), frame(spark, candidates, VECTORS), k, **blocks)
+    return Counter(found.collect())
 
 
 def test_bounds_hold_and_tighten():

@@ -60,8 +60,9 @@ def test_equal_windows_get_equal_anchors(texts):
 
 def test_borders_overlaps_and_odd_rows(spark):
     one, two, three = (hashlib.sha256(bytes([n])).hexdigest()[:40] for n in range(3))
-    texts = [f"<{one}{two}>", f"({two}-{one})", f"[{three[:39]}]", three[:39], three[20:], three[:20], "z" * 41, "y" * 40]
-    texts += [f"é{three[::-1]}é", f"©{three[::-1]}è", prose(-6, 30_000)[::-1] * 2, "ab" * 100_000]
+    texts = [f"<{one}{two}>", f"({two}-{one})", f"[{three[:39]}]", three[:39], three[20:], three[:20]]
+    texts += ["z" * 41, "y" * 40, f"é{three[::-1]}é", f"©{three[::-1]}è"]
+    texts += [prose(-6, 30_000)[::-1] * 2, "ab" * 100_000]
     found = assert_cut_exactly(spark, [*enumerate(texts), *odd_rows()], Repeats(window=40))
     assert [row["kept_bytes"] for row in found[:2]] == [b"<>", b"(-)"]
     assert [row["n_removed"] for row in found[2:10]] == [0, 0, 0, 0, 41, 0, 42, 42]

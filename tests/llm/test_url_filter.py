@@ -21,7 +21,8 @@ RULES = [*url_filter.site_rules(SITE_POLICY), *url_filter.low_value_rules()]
     st.lists(st.text("ab/é*.😀\n", max_size=6), max_size=12),
 )
 def test_globs_match_like_regular_expressions(globs, texts):
-    expressions = [re.compile("".join(map(AS_REGEX.get, glob)).replace("[^/]*[^/]*", ".*"), re.DOTALL) for glob in globs]
+    patterns = ("".join(map(AS_REGEX.get, glob)).replace("[^/]*[^/]*", ".*") for glob in globs)
+    expressions = [re.compile(pattern, re.DOTALL) for pattern in patterns]
     expected = [next((n for n, each in enumerate(expressions) if each.fullmatch(text)), -1) for text in texts]
     automaton = GlobAutomaton.compile(["".join(glob) for glob in globs])
     assert automaton.first_matches([text.encode() for text in texts]).tolist() == expected
