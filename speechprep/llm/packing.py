@@ -6,6 +6,7 @@ hash, and each pool is packed by itself, longest first. They are shuffled once,
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -56,10 +57,11 @@ def pool_count(docs: DataFrame) -> int:
 
 
 def pack_pieces(pieces: DataFrame, max_tokens: int, n_pools: int) -> DataFrame:
-    """Add `sequence_id` and `offset` to pieces with `doc_id`, `piece` and a `length` from 1 to `max_tokens`.
+    """Add `sequence_id` and `offset` to pieces with a `length` from 1 to `max_tokens`.
 
-    A sequence's pieces lie end to end from offset 0. Equal lengths are taken in the order of their ids, null first,
-    and each repeated row gets a place of its own, so the layout does not depend on the input's order or partitions.
+    A sequence's pieces lie end to end from offset 0. Equal lengths are taken in the order of a hash of their rows, and
+    each repeated row gets a place of its own, so the layout does not depend on the input's order or partitions. Ids
+    may be null or repeated.
     """
 
     def placed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -75,10 +77,10 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, n_pools: int) -> DataFrame:
 
     # A place depends on the rows before it; the mark keeps Spark from dropping the sort or moving a filter below it.
     place = F.arrow_udf(placed, "sequence_id bigint, offset bigint").asNondeterministic()
-    pooled = wrap(pieces, pool=F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_pools)).cast("int"))
-    in_order = pooled.repartitionById(n_pools, "pool").sortWithinPartitions(
-        "pool", F.desc("row.length"), "row.doc_id", "row.piece"
-    )
+    hashable = [pieces[index] for index, (_, kind) in enumerate(pieces.dtypes) if not re.search("map<|variant", kind)]
+    drawn = wrap(pieces, draw=F.xxhash64(*hashable))
+    pooled = drawn.withColumn("pool", F.pmod("draw", F.lit(n_pools)).cast("int"))
+    in_order = pooled.repartitionById(n_pools, "pool").sortWithinPartitions("pool", F.desc("row.length"), "draw")
     packed = in_order.select("row", place("pool", "row.length").alias("place")).select("row", "place.*")
     return unwrap(packed, "sequence_id", "offset")
 
