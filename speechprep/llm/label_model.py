@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 UNLABELLED = -1
-EM_ROUNDS = 25
+EM_STEPS = 25
 RIDGE = 0.02
 
 # Prior beliefs enter as made-up labelled rows: a few for each pattern that occurs, one for each voter firing alone,
@@ -63,7 +63,7 @@ class LabelModel:
         in_use = counts * is_known if (labels == 1).any() else counts
 
         weights = np.zeros((2, n_voters, n_voters + 1))
-        for _ in range(EM_ROUNDS):
+        for _ in range(EM_STEPS):
             prior = float(np.average(positive, weights=in_use))
             for label, share in enumerate((1 - positive, positive)):
                 _refit(weights[label], votes, in_use * share)

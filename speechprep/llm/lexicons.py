@@ -23,6 +23,8 @@ STEM_LENGTHS = range(4, 8)
 PUNCTUATION = string.punctuation + "¡¿«»„“”‘’…"
 
 SHINGLE_WORDS = 5
+
+# A lexicon is chosen from this many terms, by looking at the surest few of them in each positive example.
 MAX_CANDIDATES = 2000
 CANDIDATES_PER_TEXT = 64
 

@@ -66,7 +66,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Grow a forest on the rows of `rule_statistics` that pass the fixed rules, and find its threshold.
 
-    Each tree sees `points_per_tree` rows, so at most `n_trees` times that many reach the driver. The samples are
+    Each tree sees `points_per_tree` rows, so at most `n_trees` times that many are collected. The samples are
     small because junk comes in clusters, whose members would shield each other in a larger one.
 
     The threshold makes the fewest mistakes on all such rows that `labels` (`doc_id`, `quality` 0 or 1) covers; null

@@ -29,7 +29,7 @@ MAX_LEARNED_VOTERS = 8
 RIDGE = 0.05
 DESCENT_SWEEPS = 100
 
-# The driver holds one count for each pattern of votes that occurs, of which there are at most 2^MAX_VOTERS.
+# One count is collected for each pattern of votes that occurs, of which there are at most 2^MAX_VOTERS.
 MAX_VOTERS = 20
 
 
