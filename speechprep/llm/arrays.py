@@ -28,6 +28,12 @@ def text_chunks(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[pa.Arra
         yield texts[start:end].fill_null("")
 
 
+def release_memory() -> None:
+    """Hand back what earlier tasks of this worker have freed, which Arrow's and NumPy's allocators would sit on."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
     """A column that `compute` makes of each chunk of texts."""
 

@@ -12,15 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from speechprep.llm.arrays import Words, mix, text_chunks
+from speechprep.llm.arrays import Words, mix, release_memory, text_chunks
 from speechprep.llm.documents import with_derived
 
 ID_TYPE = np.dtype("<u4")
 ID_LISTS = pa.list_(pa.uint32())
 
-# One slot of the word cache is 64 bytes, so a Python worker's cache is at most 128 MB.
-KEY_BYTES, IDS_PER_SLOT, SLOT_BITS = 24, 9, 21
-SLOT = np.dtype([("key", "u8", KEY_BYTES // 8), ("n_ids", "i4"), ("ids", "u4", IDS_PER_SLOT)])
+# A slot of the word cache takes 40 bytes if ids fit into 16 bits, so a Python worker's cache is at most 64 MB.
+N_SLOTS, KEY_BYTES, IDS_PER_SLOT = 1_600_000, 24, 7
+KEY_TYPE = np.dtype(("u8", KEY_BYTES // 8))
 
 LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
 MARKS = '.,;:!?")*#$%&'
@@ -54,7 +54,9 @@ class _WordEncoder:
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.model, self.slots = tokenizer, tokenizer.model, np.zeros(2**SLOT_BITS, SLOT)
+        id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
+        self.slots = np.zeros(N_SLOTS, [("key", KEY_TYPE), ("n_ids", "i2"), ("ids", id_type, IDS_PER_SLOT)])
+        self.tokenizer, self.model = tokenizer, tokenizer.model
         split, normalize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.normalizer.normalize_str
         self.spelling = {ord(letter): "".join(part for part, _ in split(normalize(letter))) for letter in LETTERS}
         self.mark_ids = functools.lru_cache(1024)(lambda marks: tokenizer.encode(marks, add_special_tokens=False).ids)
@@ -67,18 +69,18 @@ class _WordEncoder:
     def _look_up(self, words: pa.StringArray) -> pa.ListArray:
         # A key is the word itself, filled up with spaces. That of a word which is too long matches no stored key.
         padded = pc.binary_slice(pc.ascii_rpad(words, KEY_BYTES).cast(pa.binary()), 0, KEY_BYTES)
-        keys = np.frombuffer(padded.buffers()[2], SLOT["key"], len(words))
-        places = mix(mix(mix(keys[:, 0]) + keys[:, 1]) + keys[:, 2]) >> 64 - SLOT_BITS
+        keys = np.frombuffer(padded.buffers()[2], KEY_TYPE, len(words))
+        places = mix(mix(mix(keys[:, 0]) + keys[:, 1]) + keys[:, 2]) % N_SLOTS
         stored = self.slots.take(places)
         is_known = (stored["key"] == keys).all(axis=1) & (stored["n_ids"] > 0)
         n_ids = stored["n_ids"] * is_known
-        known = pa.ListArray.from_arrays(np.append(0, np.cumsum(n_ids)), stored["ids"][_is_used(n_ids)])
+        known = pa.ListArray.from_arrays(np.append(0, np.cumsum(n_ids)), stored["ids"][_is_used(n_ids)].astype(ID_TYPE))
 
         new = np.flatnonzero(~is_known)
         computed = pa.array([self._tokenize(word) for word in words.take(new).to_pylist()], ID_LISTS)
         lengths = computed.value_lengths().to_numpy()
         fits = (lengths <= IDS_PER_SLOT) & (pc.binary_length(words).to_numpy()[new] < KEY_BYTES)
-        entries = np.zeros(fits.sum(), SLOT)
+        entries = np.zeros(fits.sum(), self.slots.dtype)
         entries["key"], entries["n_ids"] = keys[new[fits]], lengths[fits]
         entries["ids"][_is_used(lengths[fits])] = computed.filter(fits).flatten()
         self.slots.put(places[new[fits]].astype(np.intp), entries)
@@ -114,6 +116,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_i
 
     def tokenized(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         if "encode" not in shared.value:
+            release_memory()
             shared.value["encode"] = text_encoder(Tokenizer.from_str(shared.value["definition"]))
         kind = pa.list_(pa.struct([("piece", pa.int32()), ("ids", pa.binary())]))
         for texts in batches:

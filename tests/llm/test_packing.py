@@ -41,7 +41,7 @@ def sequence_lengths(pieces: list[dict]) -> list[int]:
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_shortcuts_give_the_tokenizers_own_ids(name, monkeypatch):
-    monkeypatch.setattr(tokens, "SLOT_BITS", 4)
+    monkeypatch.setattr(tokens, "N_SLOTS", 16)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     encode = text_encoder(tokenizer)
 
@@ -72,7 +72,8 @@ def test_each_placement_minimises_the_sum_of_squares():
 
 def test_documents_come_back_out_of_their_sequences(spark, tokenizer):
     rows = [(n, prose(n, n % 70)) for n in range(200)] + [(200, "a " * 63), (201, "a " * 64), *odd_rows()]
-    packed = packing.pack_pieces(tokenize_pieces(documents(spark, rows), queries.tokenizer_path(), 64, 1), 64, 3).cache()
+    cut_up = tokenize_pieces(documents(spark, rows), queries.tokenizer_path(), max_tokens=64, end_id=1)
+    packed = packing.pack_pieces(cut_up, max_tokens=64, n_pools=3).cache()
     pieces = sorted(rows_of(packed), key=lambda piece: piece["piece"])
     sequences = {row["sequence_id"]: row["ids"] for row in rows_of(packing.assemble_sequences(packed))}
     packed.unpersist()
