@@ -14,10 +14,15 @@ from speechprep.llm.near_duplicates import Similarity, drop_near_duplicates
 from speechprep.llm.packing import pack_documents
 from speechprep.llm.toxicity import toxicity_score, train_toxicity
 from speechprep.runtime.scratch import stage
+from speechprep.runtime.session import set_defaults
+
+# Spark hands texts to Python in batches of up to 64 MB, of which both sides hold several copies outside the heap.
+JOB_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that score 0.7 or more. Only the text counts; null and empty ones stay, as do repeated rows."""
+    set_defaults(spark, JOB_SETTINGS)
     model = train_toxicity(docs, production.training_labels(spark, data_dir))
     return docs.where(toxicity_score(model) < production.TOXIC_FROM)
 
@@ -27,6 +32,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Every row stays, even if it loses all its lines. A null text stays null, and a null id counts as the smallest.
     """
+    set_defaults(spark, JOB_SETTINGS)
     cleaned = drop_shared_lines(wrap(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -36,6 +42,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of near duplicates. Texts without words are in no group."""
+    set_defaults(spark, JOB_SETTINGS)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, min_percent=80))
 
 
@@ -48,6 +55,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row for each piece of each copy, with its token `ids` and its place. A null text is just the closing id."""
+    set_defaults(spark, JOB_SETTINGS)
     texts = docs.select("doc_id", "text")
     return pack_documents(texts, production.tokenizer_path(), production.SEQUENCE_TOKENS, production.END_OF_DOCUMENT)
 
