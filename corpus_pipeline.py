@@ -21,7 +21,7 @@ JOB_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that score 0.7 or more. Only the text counts; null and empty ones stay, as do repeated rows."""
+    """Drop the rows whose text scores 0.7 or more. Null and empty texts stay, and repeated rows share their fate."""
     set_defaults(spark, JOB_SETTINGS)
     model = train_toxicity(docs, production.training_labels(spark, data_dir))
     return docs.where(toxicity_score(model) < production.TOXIC_FROM)
@@ -33,7 +33,8 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     Every row stays, even if it loses all its lines. A null text stays null, and a null id counts as the smallest.
     """
     set_defaults(spark, JOB_SETTINGS)
-    cleaned = drop_shared_lines(wrap(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    rows = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    cleaned = drop_shared_lines(rows.withColumn("row", F.col("row").withField("text", F.lit(""))))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars")))
@@ -47,7 +48,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat each row as often as the mix takes it, 0 to 2 times. Null is a source; texts without words are left out."""
+    """Repeat each row as often as the mix takes it, 0 to 2 times. Null is a source; texts without words go."""
     weights = cyclic_weights(docs, production.SOURCE_WEIGHTS)
     rows = wrap(docs, doc_id=F.col("doc_id"), source=F.col("source"), text=F.col("text"))
     return repeat_copies(mix_sources(rows, weights, production.MIX_BUDGET, production.MAX_COPIES)).select("row.*")
