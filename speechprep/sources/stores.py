@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from speechprep.errors import InputError
 from speechprep.functions.urls import STORE_SCHEME, object_url
-from speechprep.operators.skew import attach_payload, deal_out, salted_join
+from speechprep.operators.skew import attach_payload, counted_join, deal_out, salted_join
 from speechprep.runtime.folder import Folder
 from speechprep.runtime.scratch import stage
 
@@ -60,18 +60,22 @@ class TableStore:
         return salted_join(requests, self.index.drop("bucket").dropna(), ["url"], spread_by=["file_name"])
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        url, wanted = F.col("url"), F.regexp_extract("url", OBJECT_URL, 1)
         cause = (
-            F.when(wanted == "", "bad_url")
-            .when(~wanted.isin(self.index.select("bucket").distinct()), "no_bucket")
-            .when(F.col("bucket").isNull(), "no_object")
-            .when(F.col("n_bytes").isNull(), "denied")
+            F.when(F.col("bucket") == "", "bad_url")
+            .when(F.col("has_bucket").isNull(), "no_bucket")
+            .when(F.col("is_readable").isNull(), "no_object")
+            .when(~F.col("is_readable"), "denied")
         )
+        objects = self.index.select("url", F.col("n_bytes").isNotNull().alias("is_readable"))
+        buckets = self.index.select("bucket", F.lit(True).alias("has_bucket")).distinct()
+        asked = requests.withColumn("bucket", F.regexp_extract("url", OBJECT_URL, 1))
+        looked_up = salted_join(asked, objects, ["url"], ["file_name"], "left")
+        judged = counted_join(looked_up, buckets, ["bucket"], ["file_name"], "left").withColumn("cause", cause)
+
         works = F.col("cause").isNull()
         first_working = F.min(F.when(works, F.col("row_no"))).over(Window.partitionBy("file_name"))
-        looked_up = salted_join(requests, self.index, ["url"], ["file_name"], "left").withColumn("cause", cause)
-        tried = looked_up.withColumn("is_late", F.col("row_no") > first_working).where("is_late IS NOT TRUE")
-        message = F.concat(url, F.lit(": "), F.replace("cause", F.lit("_"), F.lit(" "))).alias("message")
+        tried = judged.withColumn("is_late", F.col("row_no") > first_working).where("is_late IS NOT TRUE")
+        message = F.concat("url", F.lit(": "), F.replace("cause", F.lit("_"), F.lit(" "))).alias("message")
         tried = stage(tried.select(*requests.columns, "cause", message), "store-requests")
         fetched = attach_payload(tried.where(works), self.readable(), ["url"], spread_by=["file_name"])
         return fetched.unionByName(tried.where(~works), allowMissingColumns=True)
