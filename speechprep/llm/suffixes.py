@@ -7,7 +7,6 @@ import numpy as np
 
 from speechprep.llm.arrays import fold_windows, mix, run_starts, window_hashes
 
-DIGIT_BYTES = 4
 POSITION_BITS = 24
 
 
@@ -55,15 +54,16 @@ def in_equal_groups(content: bytes, suffixes: np.ndarray, depth: int) -> np.ndar
     Each pass orders the groups that are still tied by their next digit, and splits them where it differs. A suffix
     that is left alone in its group is done with, so the later passes see only repeated text.
     """
-    width = min(DIGIT_BYTES, depth)
-    digits = np.ndarray(len(content), ">u4", content + bytes(DIGIT_BYTES), strides=1)
-    groups = np.zeros(len(suffixes), np.int64)
-    for reached in range(0, depth, width):
-        keys = groups << 32 | digits[suffixes + min(reached, depth - width)] >> 8 * (DIGIT_BYTES - width)
-        if (keys[1:] < keys[:-1]).any():
-            order = np.argsort(keys)
-            keys, suffixes = keys[order], suffixes[order]
-        is_first = run_starts(keys)
-        is_tied = ~(is_first & np.roll(is_first, -1))
-        suffixes, groups = suffixes[is_tied], np.cumsum(is_first[is_tied])
+    eight_bytes = np.ndarray(len(content), ">u8", content + bytes(8), strides=1).astype(np.uint64)
+    groups, reached = np.zeros(len(suffixes), np.uint64), 0
+    while reached < depth and len(suffixes):
+        # A digit is as many bytes as fit into one key beside the number of the group.
+        width = min((63 - int(groups[-1]).bit_length()) // 8, depth - reached)
+        keys = groups << 8 * width | eight_bytes[reached:][suffixes] >> 64 - 8 * width
+        # After the first pass keys are nearly in order, which the stable sort makes use of.
+        order = np.argsort(keys, stable=reached > 0)
+        is_first = run_starts(keys[order])
+        is_tied = ~(is_first & np.append(is_first[1:], True))
+        suffixes, groups = suffixes[order[is_tied]], np.cumsum(is_first[is_tied], dtype=np.uint64)
+        reached += width
     return suffixes
