@@ -106,13 +106,12 @@ def prepare_benchmark_set(
     utterances: DataFrame, tokenizer: Tokenizer, output_dir: str, part: benchmark.Slice = benchmark.TEST_SET
 ) -> DataFrame:
     """Write the table `batches` of features and padded labels; what cannot be used is listed in `unusable`."""
-    chosen = part.of(utterances)
-    screened = checkpoint(benchmark.screen(chosen))
-    unusable = screened.where(F.col("reason").isNotNull()).drop("raw_transcription")
-    report_skipped(unusable, f"{output_dir}/unusable", "unusable utterances")
+    chosen, bos_id = part.of(utterances), tokenizer.id_of(BOS)
+    measured = batching.measure_labels(tokenizer.encode(benchmark.screen(chosen), "raw_transcription"), bos_id)
+    screened = checkpoint(measured.drop("raw_transcription", "labels"))
+    report_skipped(screened["utterance_id", "reason"].dropna(), f"{output_dir}/unusable", "unusable utterances")
 
-    texts = tokenizer.encode(screened.where(F.col("reason").isNull()), "raw_transcription")
-    lengths = batching.measure_labels(texts.select("utterance_id", "labels"), tokenizer.id_of(BOS)).drop("labels")
+    lengths = screened.where(F.col("reason").isNull()).drop("reason")
     layout = batching.measure_batches(batching.assign_batches(lengths, ["utterance_id"])).drop("position")
 
     def finish(placed: DataFrame) -> DataFrame:
