@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speechprep.errors import InputError
+from speechprep.functions.numbers import total
 from speechprep.llm.documents import unwrap, wrap
 from speechprep.llm.tokens import tokenize_pieces
+from speechprep.operators.numbering import number_rows
+from speechprep.runtime.scratch import stage
 
 DOCUMENTS_PER_POOL = 10_000
 NO_SUCH_GAP = 2**30
@@ -52,16 +55,22 @@ class SumOfSquaresPacker:
         self.fewer[gap], self.more[gap] = 1 - 2 * count if count else NO_SUCH_GAP, 2 * count + 1
 
 
-def pool_count(docs: DataFrame) -> int:
-    return math.ceil(max(docs.count(), 1) / DOCUMENTS_PER_POOL)
+def plan_pools(docs: DataFrame) -> tuple[int, bool]:
+    """`n_pools` and `has_crowd` for `pack_pieces`, from the ids alone: equal rows also have the same `doc_id`."""
+    crowds = F.count_if(F.col("count") > DOCUMENTS_PER_POOL)
+    n_rows, n_crowds = docs.groupBy("doc_id").count().select(total("count"), crowds).first()
+    return math.ceil(max(n_rows, 1) / DOCUMENTS_PER_POOL), n_crowds > 0
 
 
-def pack_pieces(pieces: DataFrame, max_tokens: int, n_pools: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, max_tokens: int, n_pools: int, has_crowd: bool = False) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces with a `length` from 1 to `max_tokens`.
 
     A sequence's pieces lie end to end from offset 0. Equal lengths are taken in the order of a hash of their rows, and
     each repeated row gets a place of its own, so the layout does not depend on the input's order or partitions. Ids
     may be null or repeated.
+
+    No hash tells equal rows apart. `has_crowd` says that they may be more than one pool should get; the pieces are
+    then numbered, at the cost of another shuffle, and dealt to the pools in turn.
     """
 
     def placed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -79,6 +88,9 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, n_pools: int) -> DataFrame:
     place = F.arrow_udf(placed, "sequence_id bigint, offset bigint").asNondeterministic()
     hashable = [pieces[index] for index, (_, kind) in enumerate(pieces.dtypes) if not re.search("map<|variant", kind)]
     drawn = wrap(pieces, draw=F.xxhash64(*hashable))
+    if has_crowd:
+        serial = stage(drawn.withColumn("serial", F.monotonically_increasing_id()), "pieces")
+        drawn = number_rows(serial, ["draw", "serial"]).select("row", F.col("position").alias("draw"))
     pooled = drawn.withColumn("pool", F.pmod("draw", F.lit(n_pools)).cast("int"))
     in_order = pooled.repartitionById(n_pools, "pool").sortWithinPartitions("pool", F.desc("row.length"), "draw")
     packed = in_order.select("row", place("pool", "row.length").alias("place")).select("row", "place.*")
@@ -87,7 +99,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, n_pools: int) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int) -> DataFrame:
     """`tokenize_pieces`, then `pack_pieces`: only a document that is longer than a sequence is cut."""
-    return pack_pieces(tokenize_pieces(docs, tokenizer_path, max_tokens, end_id), max_tokens, pool_count(docs))
+    return pack_pieces(tokenize_pieces(docs, tokenizer_path, max_tokens, end_id), max_tokens, *plan_pools(docs))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

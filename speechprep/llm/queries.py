@@ -134,7 +134,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     pieces = tokenize_pieces(docs, tokenizer_path(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(digested, SEQUENCE_TOKENS, packing.pool_count(docs))
+    return packing.pack_pieces(digested, SEQUENCE_TOKENS, *packing.plan_pools(docs))
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,23 @@ def test_documents_come_back_out_of_their_sequences(spark, tokenizer):
     assert restored == {row_no: pack_ids([*each.ids, 1]) for row_no, each in enumerate(encoded)}
 
 
+def test_a_crowd_of_equal_rows_is_dealt_to_all_pools(spark, monkeypatch):
+    monkeypatch.setattr(packing, "DOCUMENTS_PER_POOL", 50)
+    rows = [(n, prose(n, n % 9), "a") for n in range(200)] + [(None, "one and the same", "a")] * 100
+    docs = documents(spark, rows).select("doc_id", "text")
+    assert packing.plan_pools(docs) == (6, True)
+    assert packing.plan_pools(docs.dropna()) == (4, False)
+
+    first, second = (
+        rows_of(packing.pack_documents(each, queries.tokenizer_path(), 64, 1).drop("ids"))
+        for each in (docs, docs.coalesce(1))
+    )
+    assert sorted(map(str, first)) == sorted(map(str, second))
+    assert Counter(piece["doc_id"] for piece in first if piece["piece"] == 0) == Counter(row[0] for row in rows)
+    assert max(sequence_lengths(first)) == 64
+    assert max(Counter(piece["sequence_id"] % 6 for piece in first if piece["doc_id"] is None).values()) == 17
+
+
 def test_no_documents(spark):
     assert packing.pack_documents(documents(spark, []), queries.tokenizer_path(), 64, 1).collect() == []
 
