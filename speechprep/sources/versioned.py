@@ -14,10 +14,13 @@ from pyspark.sql.types import StructType
 from speechprep.errors import InputError
 from speechprep.operators.skew import among
 from speechprep.runtime.batches import drain
-from speechprep.runtime.folder import Folder
+from speechprep.runtime.folder import Folder, hadoop_path
 
 PARTIAL, FULL = "partial", "full"
 
+MAX_MERGE_BYTES = 2**30
+MERGED_FILE_BYTES = 64 * 2**20
+
 
 class _VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None):
@@ -53,17 +56,63 @@ class _VersionedTable:
 
 
 class AppendTable(_VersionedTable):
-    """A table that only grows."""
+    """A table that only grows.
+
+    Every `fanout` versions are merged into one folder, every `fanout` of those into another, and so on, so a long
+    stream of small batches is read from few files. A merge is left out if it would copy more than `MAX_MERGE_BYTES`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None, fanout: int = 16
+    ):
+        super().__init__(spark, path, schema, options)
+        self.fanout = max(fanout, 2)
 
     def append(self, rows: DataFrame, version: int, stateful: bool = False) -> DataFrame:
         """Store `rows` as `version` unless that is stored already, and return what the version holds.
 
         The rows of a `stateful` stream are computed even then, because only that saves its state.
         """
-        return self._commit(rows, version, PARTIAL, stateful)
+        stored = self._commit(rows, version, PARTIAL, stateful)
+        end, span = version + 1, self.fanout
+        while end % span == 0 and self._merge(range(end - span, end)):
+            span *= self.fanout
+        return stored
 
     def read(self) -> DataFrame:
-        return self._scan(range(self.n_versions())).drop("version")
+        return self._open(self._folders(range(self.n_versions())))
+
+    def _merge(self, versions: range) -> bool:
+        """Bring `versions` into one folder unless they are too large, and tell whether they are in one."""
+        folders = self._folders(versions)
+        if len(folders) > 1:
+            located = (hadoop_path(self.spark, folder) for folder in folders)
+            n_bytes = sum(file_system.getContentSummary(path).getLength() for file_system, path in located)
+            if n_bytes > MAX_MERGE_BYTES:
+                return False
+            writer = self._open(folders).coalesce(n_bytes // MERGED_FILE_BYTES + 1).write.options(**self.options)
+            writer.parquet(f"{self.path}/{_merged_name(versions)}", mode="overwrite")
+            self._markers.publish(_merged_name(versions), b"")
+        return True
+
+    def _folders(self, versions: range) -> list[str]:
+        """The fewest folders that hold each of `versions` once."""
+        if len(versions) == 1:
+            return [f"{self.path}/version={versions.start}"]
+        if self._markers.size(_merged_name(versions)) is not None:
+            return [f"{self.path}/{_merged_name(versions)}"]
+        span = 1
+        while span * self.fanout < len(versions):
+            span *= self.fanout
+        parts = (versions[first : first + span] for first in range(0, len(versions), span))
+        return [folder for part in parts for folder in self._folders(part)]
+
+    def _open(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+
+def _merged_name(versions: range) -> str:
+    return f"merged-{versions.start}-{versions.stop - 1}"
 
 
 class KeyedTable(_VersionedTable):

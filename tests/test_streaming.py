@@ -140,6 +140,32 @@ def test_a_version_counts_once_and_only_when_committed(spark, tmp_path):
     assert table.read().count() == 2
 
 
+@pytest.mark.parametrize(
+    ("max_bytes", "folders"),
+    [(2**30, {"merged-0-3", "merged-4-5", "version=6"}), (0, {f"version={version}" for version in range(7)})],
+)
+def test_small_appends_are_merged_and_large_ones_are_not(spark, tmp_path, monkeypatch, max_bytes, folders):
+    monkeypatch.setattr("speechprep.sources.versioned.MAX_MERGE_BYTES", max_bytes)
+    table = AppendTable(spark, str(tmp_path), "id bigint", fanout=2)
+    for version in range(7):
+        table.append(spark.range(version, version + 2), version)
+    assert sorted(row.id for row in table.read().collect()) == sorted([*range(7), *range(1, 8)])
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == folders
+    assert table.read().columns == ["id"]
+
+
+def test_an_unfinished_merge_is_not_read_and_a_repeated_batch_finishes_it(spark, tmp_path):
+    unmerged, table = (AppendTable(spark, str(tmp_path), "id bigint", fanout=fanout) for fanout in (16, 2))
+    for version in range(2):
+        unmerged.append(spark.range(2), version)
+    spark.range(1).write.parquet(f"{tmp_path}/merged-0-1")
+    assert table.read().count() == 4
+    for _ in range(2):
+        table.append(spark.range(2), 1)
+        assert table.read().count() == 4
+        assert len(table.read().inputFiles()) == 1
+
+
 def test_compaction_keeps_the_current_rows_and_bounds_the_files_read(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], compact_after=2)
     for change in [(1, 1), (2, 2), (1, None), (3, 3), (2, 5)]:
