@@ -20,6 +20,8 @@ CHUNK_BYTES = 2**20
 GOLDEN_GAMMA = 0x9E3779B97F4A7C15
 MIX_MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
+LOW_BYTES = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
+
 
 def text_chunks(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about `n_bytes`, made of whole texts. Null becomes the empty text."""
@@ -112,6 +114,22 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each whole string: the sum of its blocks of eight bytes, each scrambled with its place."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, content = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
+    padded = content.to_pybytes() + bytes(8)
+    block_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+
+    n_blocks = np.diff(bounds) // 8 + 1
+    firsts = np.cumsum(n_blocks) - n_blocks
+    starts = np.repeat(bounds[:-1] - 8 * firsts, n_blocks) + np.arange(0, 8 * n_blocks.sum(), 8)
+    n_left = np.repeat(bounds[1:], n_blocks) - starts
+    blocks = block_at[starts] & LOW_BYTES[np.minimum(n_left, 8)]
+    return np.add.reduceat(mix(blocks ^ mix(n_left)), firsts)
+
+
 def fold_windows(values: np.ndarray, width: int, join: Callable) -> np.ndarray:
     """Fold every `width` consecutive values in log2(width) passes of `join(left, right, span)`. Halves may overlap."""
     span = 1
@@ -127,6 +145,18 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return fold_windows(hashes, width, lambda left, right, span: left * pow(GOLDEN_GAMMA, span, 2**64) + right)
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The `string_hashes` of all `Words` in turn, and the offsets at which each text's begin."""
+    pieces, is_word, offsets = _split_words(texts)
+    return string_hashes(pieces)[is_word], offsets
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    pieces = pc.ascii_split_whitespace(texts)
+    is_word = pc.binary_length(pieces.values).to_numpy() > 0
+    return pieces.values, is_word, np.append(0, np.cumsum(is_word))[pieces.offsets.to_numpy()]
+
+
 @dataclass(frozen=True)
 class Words:
     """The pieces of texts between ASCII white space: text i is `vocabulary[codes[offsets[i]:offsets[i + 1]]]`."""
@@ -137,10 +167,8 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
-        pieces = pc.ascii_split_whitespace(texts)
-        is_word = pc.binary_length(pieces.values).to_numpy() > 0
-        encoded = pieces.values.dictionary_encode()
-        offsets = np.append(0, np.cumsum(is_word))[pieces.offsets.to_numpy()]
+        pieces, is_word, offsets = _split_words(texts)
+        encoded = pieces.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy()[is_word], offsets)
 
     def owners(self) -> np.ndarray:

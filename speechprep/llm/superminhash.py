@@ -11,9 +11,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from speechprep.llm.arrays import GOLDEN_GAMMA, Words, as_bytes, distinct, mix, window_hashes
+from speechprep.llm.arrays import GOLDEN_GAMMA, distinct, mix, window_hashes, word_hashes
 
 FRACTION_BITS = 40
 NO_OFFER = 2**64 - 1
@@ -25,14 +24,13 @@ def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
 
     A shorter text has all its words as one shingle, and a text without words has none.
     """
-    words = Words.of(pc.ascii_lower(texts))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(words.vocabulary)), np.uint64)[words.codes]
+    hashes, offsets = word_hashes(pc.ascii_lower(texts))
     windows = window_hashes(hashes, n_words)
     return [
         distinct(windows[start : end - n_words + 1])
         if end - start >= n_words
         else window_hashes(hashes[start:end], int(end - start))
-        for start, end in pairwise(words.offsets)
+        for start, end in pairwise(offsets)
     ]
 
 

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from speechprep.llm.arrays import Words, map_groups, mix, text_chunks, window_hashes
+from speechprep.llm.arrays import Words, map_groups, mix, string_hashes, text_chunks, window_hashes, word_hashes
 from speechprep.llm.documents import bounded_sample
 from speechprep.runtime.session import settings as spark_settings
 from tests.llm.corpus import words_of
@@ -28,6 +28,18 @@ def test_only_equal_windows_have_equal_hashes(values, width):
     assert len(set(zip(windows, hashes, strict=True))) == len(set(windows)) == len(set(hashes))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(["a", "é", "\x00", "a" * 8, "b" * 8]), max_size=5).map("".join), min_size=2))
+def test_only_equal_strings_have_equal_hashes_wherever_they_lie(strings):
+    hashes = string_hashes(pa.array(strings)).tolist()
+    assert len(set(zip(strings, hashes, strict=True))) == len(set(strings)) == len(set(hashes))
+    assert string_hashes(pa.array(strings)[1:]).tolist() == hashes[1:]
+
+    of_words, offsets = word_hashes(pa.array([" \t".join(strings), "", strings[0]]))
+    assert of_words[: offsets[1]].tolist() == [each for string, each in zip(strings, hashes) if string]
+    assert np.diff(offsets)[1:].tolist() == [0, bool(strings[0])]
+
+
 def test_groups_arrive_whole_across_batches(spark):
     def count(group):
         yield {"keys": [group["key"].unique().to_pylist()], "n_rows": [len(group)]}
