@@ -1,7 +1,6 @@
 """Token ids of whole texts by a `tokenizers` file, cut into pieces that fit a training sequence."""
 
 import functools
-import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -24,7 +23,7 @@ KEY_TYPE = np.dtype(("u8", KEY_BYTES // 8))
 
 LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
 MARKS = '.,;:!?")*#$%&'
-PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{MARKS}]{{0,8}})")
+PLAIN_WORD = f"^[{LETTERS}]+[{MARKS}]{{0,8}}$"
 
 # A tokenizer is run word by word only if that gives the same ids as running it on the whole of this text.
 PROBE = f" It's 2024, isn't\tit?  Straße;\n\nÉté. (a-b) {LETTERS}{MARKS[:8]} {' '.join(LETTERS)}: "
@@ -34,10 +33,7 @@ def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
     """From texts to their ids, without added special tokens, truncation or padding."""
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def whole(texts: pa.Array) -> pa.ListArray:
-        return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], ID_LISTS)
-
+    whole = functools.partial(_encode_whole, tokenizer)
     if getattr(tokenizer.model, "end_of_word_suffix", None) and tokenizer.normalizer and tokenizer.pre_tokenizer:
         by_word = _WordEncoder(tokenizer).encode
         if by_word(pa.array([PROBE])) == whole(pa.array([PROBE])):
@@ -45,6 +41,10 @@ def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
     return whole
 
 
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], ID_LISTS)
+
+
 class _WordEncoder:
     """For tokenizers that mark word ends and drop white space, where a text's ids are those of its words in turn.
 
@@ -58,7 +58,8 @@ class _WordEncoder:
         self.slots = np.zeros(N_SLOTS, [("key", KEY_TYPE), ("n_ids", "i2"), ("ids", id_type, IDS_PER_SLOT)])
         self.tokenizer, self.model = tokenizer, tokenizer.model
         split, normalize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.normalizer.normalize_str
-        self.spelling = {ord(letter): "".join(part for part, _ in split(normalize(letter))) for letter in LETTERS}
+        self.spelling = ["".join(part for part, _ in split(normalize(chr(code)))) for code in range(0x100)]
+        self.spelling[ord(" ")] = " "
         self.mark_ids = functools.lru_cache(1024)(lambda marks: tokenizer.encode(marks, add_special_tokens=False).ids)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -77,7 +78,10 @@ class _WordEncoder:
         known = pa.ListArray.from_arrays(np.append(0, np.cumsum(n_ids)), stored["ids"][_is_used(n_ids)].astype(ID_TYPE))
 
         new = np.flatnonzero(~is_known)
-        computed = pa.array([self._tokenize(word) for word in words.take(new).to_pylist()], ID_LISTS)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new), PLAIN_WORD))
+        plain, other = new[is_plain], new[~is_plain]
+        parts = [self._encode_plain(words.take(plain)), _encode_whole(self.tokenizer, words.take(other))]
+        new, computed = np.append(plain, other), pa.concat_arrays(parts)
         lengths = computed.value_lengths().to_numpy()
         fits = (lengths <= IDS_PER_SLOT) & (pc.binary_length(words).to_numpy()[new] < KEY_BYTES)
         entries = np.zeros(fits.sum(), self.slots.dtype)
@@ -89,11 +93,11 @@ class _WordEncoder:
         sources[new] = len(words) + np.arange(len(new))
         return pa.concat_arrays([known, computed]).take(sources)
 
-    def _tokenize(self, word: str) -> list[int]:
-        if plain := PLAIN_WORD.fullmatch(word):
-            tokens = self.model.tokenize(plain[1].translate(self.spelling))
-            return [token.id for token in tokens] + self.mark_ids(plain[2])
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+    def _encode_plain(self, words: pa.StringArray) -> pa.ListArray:
+        stems = " ".join(np.asarray(pc.ascii_rtrim(words, MARKS))).translate(self.spelling).split(" ")
+        marks = map(self.mark_ids, np.asarray(pc.utf8_ltrim(words, LETTERS)))
+        tokenized = zip(map(self.model.tokenize, stems), marks)
+        return pa.array(([token.id for token in tokens] + ending for tokens, ending in tokenized), ID_LISTS)
 
 
 def _is_used(n_ids: np.ndarray) -> np.ndarray:
