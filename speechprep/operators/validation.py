@@ -124,25 +124,26 @@ def limit_hits(predictions: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 def word_variety(predictions: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per run, the exact numbers of predicted and label words, and estimates of how many of them differ.
 
-    Repeated rows cannot change a sketch, so only the counts are made distinct, and no word is shuffled.
+    Rows are decoded once, and no word is shuffled: repeats cannot change a sketch, and the words of rows that were
+    delivered n times are counted apart and divided by n.
     """
-    texts = decode(predictions, tokenizer).fillna("")
-    hypothesis, reference = words(F.col("hypothesis")), words(F.col("reference"))
-    counts = (
-        texts.select(*SAMPLE, F.array_size(hypothesis).alias("hyp"), F.array_size(reference).alias("ref"))
-        .distinct()
-        .groupBy("run_id")
-        .agg(total("hyp").alias("hyp_words"), total("ref").alias("ref_words"))
-    )
-    estimates = (
-        texts.select("run_id", F.inline(F.arrays_zip(hypothesis, reference)).alias("hyp", "ref"))
+    repeated = predictions.groupBy(SAMPLE).agg(F.count("*").alias("copies")).where("copies > 1")
+    texts = decode(counted_join(predictions, repeated, SAMPLE, SAMPLE, "left"), tokenizer).fillna("")
+    sides = ("hyp", "ref")
+    pairs = F.inline_outer(F.arrays_zip(words(F.col("hypothesis")), words(F.col("reference"))))
+    return (
+        texts.select("run_id", F.coalesce("copies", F.lit(1)).alias("copies"), pairs.alias(*sides))
+        .groupBy("run_id", "copies")
+        .agg(
+            *(F.expr(f"count({side}) div copies").alias(f"{side}_words") for side in sides),
+            *(F.hll_sketch_agg(side, SKETCH_BITS).alias(side) for side in sides),
+        )
         .groupBy("run_id")
         .agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg("hyp", SKETCH_BITS)).alias("hyp_distinct"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("ref", SKETCH_BITS)).alias("ref_distinct"),
+            *(total(f"{side}_words").alias(f"{side}_words") for side in sides),
+            *(F.hll_sketch_estimate(F.hll_union_agg(side)).alias(f"{side}_distinct") for side in sides),
         )
     )
-    return counts.join(estimates, "run_id", "left").fillna(0)
 
 
 def label_lengths(predictions: DataFrame) -> DataFrame:
