@@ -102,7 +102,7 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
-    return texts.cast(pa.large_binary()).to_pylist()
+    return np.asarray(texts.cast(pa.large_binary())).tolist()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
