@@ -1,8 +1,12 @@
 """Building small inputs, and comparing results."""
 
+import contextlib
+import functools
 import math
 import struct
+import uuid
 from collections import Counter
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -76,8 +80,8 @@ def contents_of(folder: Path) -> dict[str, bytes]:
 
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
@@ -136,3 +140,29 @@ def wav(samples, rate: int = 16_000) -> bytes:
 
 def tone(hertz: float, seconds: float, rate: int = 16_000) -> np.ndarray:
     return 0.5 * np.sin(2 * np.pi * hertz * np.arange(int(seconds * rate)) / rate)
+
+
+@contextlib.contextmanager
+def jobs_started(spark) -> Iterator[list[int]]:
+    """A list that holds, after the block, the ids of the Spark jobs that it started."""
+    group, jobs = uuid.uuid4().hex, []
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
+def record_plans(monkeypatch, module, *writers: str) -> list[str]:
+    """A list that gets the plan of every DataFrame that `module` hands to one of these functions."""
+    plans = []
+
+    def recording(write, rows, *args, **options):
+        plans.append(plan_of(rows))
+        return write(rows, *args, **options)
+
+    for name in writers:
+        monkeypatch.setattr(module, name, functools.partial(recording, getattr(module, name)))
+    return plans
