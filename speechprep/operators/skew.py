@@ -7,16 +7,21 @@ file, so frequent keys are salted explicitly.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from speechprep.functions.draws import SEED
+from speechprep.runtime.lineage import is_plain_scan
 from speechprep.runtime.scratch import checkpoint
 from speechprep.runtime.session import parallelism
 
 MIN_HOT_KEYS = 1000
 ROWS_PER_SALT = 100_000
+SAMPLED_PER_SALT = 100
 PAYLOADS_PER_SALT = 20
 FILES_PER_TASK = 1000
+BYTES_PER_TASK = 64 * 2**20
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_LISTED_KEYS = 200
 
@@ -26,6 +31,11 @@ def tasks_for_files(spark: SparkSession, n_files: int) -> int:
     return max(parallelism(spark), n_files // FILES_PER_TASK)
 
 
+def tasks_for_bytes(spark: SparkSession, n_bytes: int) -> int:
+    """Enough tasks for every core, and none with more than `BYTES_PER_TASK` once they are unpacked."""
+    return max(parallelism(spark), -(-n_bytes // BYTES_PER_TASK))
+
+
 def deal_out(rows: DataFrame, *key: str, n_tasks: int | None = None) -> DataFrame:
     """Give every core a share of rows that are small but stand for much work, such as file names.
 
@@ -43,9 +53,13 @@ def salted_join(
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """An inner or left join to a `lookup` with few rows per key; `spread_by` tells a hot key's rows apart."""
-    salted, copies = _salt(rows, lookup, on, spread_by, rows_per_salt, parallelism(rows.sparkSession))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    """An inner or left join to a `lookup` with few rows per key; `spread_by` tells a hot key's rows apart.
+
+    `rows` is computed once. Hot keys are found in a sample of the stored keys, and without any this is a plain join.
+    """
+    rows = rows if is_plain_scan(rows) else checkpoint(rows)
+    salted, copies, key = _salt(rows, lookup, on, spread_by, rows_per_salt, parallelism(rows.sparkSession))
+    return salted.join(copies, key, how).drop("_salt")
 
 
 def counted_join(
@@ -86,37 +100,47 @@ def attach_payload(rows: DataFrame, payloads: DataFrame, on: Sequence[str], spre
     if n_rows <= MAX_BROADCAST_ROWS:
         wanted = rows.select(F.xxhash64(*on).alias("_wanted"))
         payloads = payloads.join(F.broadcast(wanted), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
-    key, n_tasks = [*on, "_salt"], tasks_for_files(rows.sparkSession, n_rows)
-    salted, copies = _salt(rows, payloads, on, spread_by, PAYLOADS_PER_SALT, n_tasks)
+    n_tasks = tasks_for_files(rows.sparkSession, n_rows)
+    salted, copies, key = _salt(rows, payloads, on, spread_by, PAYLOADS_PER_SALT, n_tasks)
     built = salted.repartition(n_tasks, *key).hint("shuffle_hash")
     return built.join(copies.repartition(n_tasks, *key), key, "left").drop("_salt")
 
 
-def _salt(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], rows_per_salt: int, n_tasks: int
-) -> tuple[DataFrame, DataFrame]:
-    """Give each row of a hot key one of several salts, and the key's lookup row all of them.
+def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int, n_tasks: int) -> pa.Table:
+    """The hash `_key` of the keys that a sample shows to have over `rows_per_salt` rows, and the `_salts` they need.
 
     Both bounds follow the join's `n_tasks`: a key that is not among that many of the most frequent has less than a
     task's share of the rows, and more salts than tasks would spread nothing further.
     """
-    n_tasks = max(n_tasks, MIN_HOT_KEYS)
-    key_hash = F.xxhash64(*on).alias("_key")
-    hot_keys = (
-        rows.groupBy(key_hash)
+    n_tasks, per_salt = max(n_tasks, MIN_HOT_KEYS), min(SAMPLED_PER_SALT, rows_per_salt)
+    return (
+        rows.select(F.xxhash64(*on).alias("_key"))
+        .sample(per_salt / rows_per_salt, SEED)
+        .groupBy("_key")
         .count()
-        .where(F.col("count") > rows_per_salt)
+        .where(F.col("count") > per_salt)
         .orderBy(F.desc("count"), "_key")
         .limit(min(n_tasks, MAX_BROADCAST_ROWS))
-        .select("_key", F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(n_tasks)).alias("_salts"))
+        .select("_key", F.least(F.ceil(F.col("count") / per_salt), F.lit(n_tasks)).alias("_salts"))
+        .toArrow()
     )
-    n_salts = F.coalesce("_salts", F.lit(1))
+
+
+def _salt(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], rows_per_salt: int, n_tasks: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Give each row of a hot key one of several salts and the key's lookup row all of them, and name the join's key."""
+    hot = hot_keys(rows, on, rows_per_salt, n_tasks)
+    if not hot.num_rows:
+        return rows, lookup, list(on)
+    marks, n_salts = F.broadcast(rows.sparkSession.createDataFrame(hot)), F.coalesce("_salts", F.lit(1))
 
     def with_salt(side, salt):
-        marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key", "left")
+        marked = side.withColumn("_key", F.xxhash64(*on)).join(marks, "_key", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     return (
         with_salt(rows, F.pmod(F.xxhash64(*spread_by), n_salts)),
         with_salt(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1))),
+        [*on, "_salt"],
     )

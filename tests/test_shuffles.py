@@ -1,5 +1,7 @@
 """Numbering, salted joins and batch sizes: the parts that keep hot keys and large rows in hand."""
 
+import functools
+
 import numpy as np
 import pytest
 from pyspark.sql import Window
@@ -77,6 +79,26 @@ def test_results_keep_their_rows_across_full_batches(spark, monkeypatch):
 @pytest.mark.parametrize(("limit", "is_salted"), [(400, False), (399, True)])
 def test_a_lookup_is_broadcast_only_up_to_its_limit(skewed, lookup, monkeypatch, limit, is_salted):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    monkeypatch.setattr(skew, "salted_join", functools.partial(skew.salted_join, rows_per_salt=500))
     joined = skew.counted_join(skewed, lookup, ["key"], ["id"])
     assert ("_salt" in plan_of(joined)) == is_salted
     assert_same_rows(joined, rows_of(skewed.join(lookup, "key")))
+
+
+def test_the_left_side_of_a_salted_join_is_computed_once(spark, skewed, lookup):
+    n_computed = spark.sparkContext.accumulator(0)
+    costly = batches.extend_rows(skewed, lambda _: n_computed.add(1) or {}, ["id"], "unset int")
+    joined = skew.salted_join(costly, lookup, ["key"], ["id"], "left", rows_per_salt=500)
+    assert "_salt" in plan_of(joined)
+    assert len(rows_of(joined)) == n_computed.value == 6000
+
+
+def test_a_sample_of_one_row_in_a_thousand_finds_the_hot_key(spark):
+    rows = spark.range(3_000_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
+    (hot,) = skew.hot_keys(rows, ["key"], skew.ROWS_PER_SALT, 8).to_pylist()
+    assert hot["_key"] == rows.select(F.xxhash64("key")).first()[0]
+    assert 9 <= hot["_salts"] <= 12
+
+
+def test_without_hot_keys_nothing_is_salted(skewed, lookup):
+    assert "_salt" not in plan_of(skew.salted_join(skewed, lookup, ["key"], ["id"]))
