@@ -1,4 +1,4 @@
-"""Fitting `wer = plateau + amplitude * exp(-step / tau)` to every run at once, by least squares.
+"""Fitting `wer = plateau + amplitude * exp(-(step - first_step) / tau)` to every run at once, by least squares.
 
 For a given `tau` the fit is a linear regression, and needs only a few moments of the points. Those are smooth
 in `log(tau)`, so Spark aggregates them once at fixed Chebyshev nodes, and interpolation gives them for any other
@@ -10,7 +10,6 @@ from numpy.polynomial.chebyshev import chebpts1, chebvander
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechprep.errors import InputError
 from speechprep.operators.skew import salted_join
 from speechprep.runtime.batches import extend_rows
 
@@ -26,14 +25,11 @@ TO_COEFFICIENTS = np.linalg.inv(chebvander(NODES, DEGREE))
 GRID_POINTS = 201
 N_SEARCHES = 3
 
-MAX_LOG = np.log(np.finfo(float).max)
-
 
 def fit_decay(evaluations: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     """The parameters and the sum of squared residuals, `sse`, of each run with enough points after step 0.
 
-    Every `tau` is searched whose amplitude at step 0 fits into a double. If a run starts so late that none does, the
-    job fails and names it.
+    `amplitude` is the curve's height above the plateau at the run's `first_step`, however late that is.
     """
     points = evaluations.where(F.col("step") > 0)
     runs = (
@@ -52,14 +48,14 @@ def fit_decay(evaluations: DataFrame, min_points: int = MIN_POINTS) -> DataFrame
         .agg(F.sort_array(F.collect_list(F.struct("node", "moments")))["moments"].alias("moments"))
     )
     adds = "plateau double, amplitude double, tau double, sse double"
-    return extend_rows(at_nodes, _best_fit, at_nodes.columns, adds, ["first_step", "moments"])
+    return extend_rows(at_nodes, _best_fit, ["n_points", "moments"], adds, ["moments"])
 
 
 def _tau_at(places: np.ndarray) -> np.ndarray:
     return np.exp(np.interp(places, [-1, 1], np.log(TAU_RANGE))).clip(*TAU_RANGE)
 
 
-def _best_fit(run_id: int, n_points: int, first_step: int, moments: np.ndarray) -> dict:
+def _best_fit(n_points: int, moments: np.ndarray) -> dict:
     coefficients = TO_COEFFICIENTS @ moments
     low, high = -1, 1
     for _ in range(N_SEARCHES):
@@ -67,16 +63,11 @@ def _best_fit(run_id: int, n_points: int, first_step: int, moments: np.ndarray)
         mean_decay, decay_variance, covariance, mean_wer, wer_variance = (chebvander(places, DEGREE) @ coefficients).T
         slopes = covariance / decay_variance
         errors = n_points * (wer_variance - slopes * covariance)
-        with np.errstate(divide="ignore"):
-            log_amplitudes = np.log(np.abs(slopes)) + first_step / _tau_at(places)
-        if not (log_amplitudes < MAX_LOG).any():
-            raise InputError(f"run {run_id} starts too late for an amplitude at step 0; count its steps from its start")
-        best = np.where(log_amplitudes < MAX_LOG, errors, np.inf).argmin()
+        best = errors.argmin()
         low, high = places.take([best - 1, best + 1], mode="clip")
-    tau = _tau_at(places)[best]
     return {
         "plateau": mean_wer[best] - slopes[best] * mean_decay[best],
-        "amplitude": np.sign(slopes[best]) * np.exp(log_amplitudes[best]),
-        "tau": tau,
+        "amplitude": slopes[best],
+        "tau": _tau_at(places)[best],
         "sse": max(errors[best], 0.0),
     }

@@ -6,7 +6,6 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import PySparkException
 
 from speechprep.operators.curves import fit_decay
 from speechprep.operators.estimates import gain_intervals
@@ -87,7 +86,7 @@ def test_sampled_rates(spark, data_dir):
 
 
 def squared_error(fit, steps, rates):
-    return np.sum((rates - fit["plateau"] - fit["amplitude"] * np.exp(-steps / fit["tau"])) ** 2)
+    return np.sum((rates - fit["plateau"] - fit["amplitude"] * np.exp((fit["first_step"] - steps) / fit["tau"])) ** 2)
 
 
 def test_exact_curves_are_found(spark):
@@ -103,10 +102,13 @@ def test_exact_curves_are_found(spark):
         assert fit["sse"] < 1e-10
 
 
-def test_a_run_without_a_finite_amplitude_is_named(spark):
-    points = frame(spark, [(7, 4_000_000 + 100 * n, 1 / n) for n in range(1, 9)], "run_id int, step bigint, wer double")
-    with pytest.raises(PySparkException, match="run 7 starts too late"):
-        fit_decay(points).collect()
+def test_a_later_start_changes_only_the_first_step(spark):
+    points = [(start, start + 100 * n, 1 - 1 / n) for start in (0, 4_000_000, 2**62) for n in range(1, 9)]
+    fits = by_key(fit_decay(frame(spark, points, "run_id bigint, step bigint, wer double")), "run_id")
+    assert list(fits[0]) == ["run_id", "n_points", "first_step", "plateau", "amplitude", "tau", "sse"]
+    assert [fit.pop("first_step") - fit.pop("run_id") for fit in fits.values()] == [100] * 3
+    assert all(fit == pytest.approx(fits[0], rel=1e-4) for fit in fits.values())
+    assert fits[0]["amplitude"] < 0
 
 
 def test_fits_of_the_stored_runs(spark, data_dir):
