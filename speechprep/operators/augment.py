@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speechprep.functions.draws import SEED, chance, random_bits, uniform
@@ -33,9 +33,11 @@ NOISE_ONLY = Augmentation(share=1, speed_chance=0, noise_chance=1)
 VOLUME_ONLY = Augmentation(share=1, speed_chance=0, noise_chance=0, gain_chance=1)
 
 
-def plan_augmentation(rows: DataFrame, key: str, how: Augmentation = LIGHT, seed: int = SEED) -> DataFrame:
+def plan_augmentation(
+    rows: DataFrame, key: str, how: Augmentation = LIGHT, seed: int = SEED, eligible: Column | bool = True
+) -> DataFrame:
     """Add `selected` and the `PARAMETERS`, drawn from `key` alone; a change that is left out has a null one."""
-    selected = chance(how.share, seed, "selected", key)
+    selected = chance(how.share, seed, "selected", key) & eligible
 
     def parameter(name, probability, between):
         applies = selected & chance(probability, seed, f"has {name}", key)

@@ -39,19 +39,20 @@ def transcribed(utterances: DataFrame) -> DataFrame:
     return utterances.where(F.col("raw_transcription").isNotNull())
 
 
-def usable(utterances: DataFrame) -> DataFrame:
-    """`utterance_id`, `raw_transcription` and `samples` of the utterances that a model can be tried on."""
-    return transcribed(utterances).where(is_model_input()).select("utterance_id", "raw_transcription", "audio.samples")
+def usable(utterances: DataFrame, *more: str) -> DataFrame:
+    """`utterance_id`, `raw_transcription`, `samples` and `more` of the utterances that a model can be tried on."""
+    columns = ["utterance_id", "raw_transcription", "audio.samples", *more]
+    return transcribed(utterances).where(is_model_input()).select(columns)
 
 
-def screen(utterances: DataFrame) -> DataFrame:
-    """`utterance_id` and `raw_transcription` of all utterances, with a `reason` for those that are not `usable`."""
+def screen(utterances: DataFrame, *more: str) -> DataFrame:
+    """`utterance_id`, `raw_transcription` and `more` of all utterances, with a `reason` for those not `usable`."""
     reason = (
         F.when(F.col("raw_transcription").isNull(), "no_text")
         .when(~has_sound(), "no_audio")
         .when(~is_model_input(), "wrong_rate")
     )
-    return utterances.select("utterance_id", "raw_transcription", reason.alias("reason"))
+    return utterances.select("utterance_id", "raw_transcription", *more, reason.alias("reason"))
 
 
 def audible(utterances: DataFrame) -> DataFrame:

@@ -15,15 +15,15 @@ from speechprep.functions.draws import SEED
 from speechprep.functions.labels import without_mask
 from speechprep.functions.text import normalize, strip
 from speechprep.operators import audio, batching, benchmark
-from speechprep.operators.augment import HEAVY, LIGHT, OFF, Augmentation, plan_augmentation
-from speechprep.operators.numbering import join_in_ranges
+from speechprep.operators.augment import HEAVY, LIGHT, Augmentation, plan_augmentation
 from speechprep.operators.samples import MIN_SECONDS, loaded_samples, valid_samples
 from speechprep.operators.splits import TRAIN, VALIDATION, VALIDATION_SHARE, split
 from speechprep.operators.tokenizer import BOS, Tokenizer
 from speechprep.plans.assemble import NO_PAIRS, list_rejects, match_cache
 from speechprep.runtime.scratch import checkpoint
 from speechprep.sources.caches import Cache
-from speechprep.sources.tables import SIGNAL_OPTIONS, read_checked, report_skipped, write_in_parts, write_table
+from speechprep.sources.sidecars import PLACE, attach, with_places
+from speechprep.sources.tables import SIGNAL_OPTIONS, read_checked, report_skipped, write_table, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,8 @@ def prepare_training_set(
 ) -> DataFrame:
     """Write the tables `train` and `validation` in place of older ones, and return both as read back.
 
-    What is skipped is listed in `rejected_transcripts` and `undecodable_audio`.
+    Both come from one pass over the audio and are committed together. What is skipped is listed in
+    `rejected_transcripts` and `undecodable_audio`.
     """
     matched = checkpoint(match_cache(manifest, cache, join_segments=recipe.join_segments))
     list_rejects(matched, output_dir)
@@ -74,11 +75,14 @@ def prepare_training_set(
         raise InputError(NO_PAIRS)
     log.info("%(loaded)d samples are loaded: %(train)d for training, %(validation)d for validation", sizes)
 
-    def write(side):
-        table = cache.with_features(_plan_side(samples, side, tokenizer, recipe), recipe.whole_audio).drop("noise_seed")
-        return write_table(table, f"{output_dir}/{side}", **SIGNAL_OPTIONS)
+    featured = cache.with_features(_plan_samples(samples, tokenizer, recipe), recipe.whole_audio).drop("noise_seed")
+    return write_tables(featured, output_dir, "split", {side: side for side in SIDES}, **SIGNAL_OPTIONS)
 
-    return write(TRAIN).unionByName(write(VALIDATION))
+
+def read_prepared(spark: SparkSession, prepared_dir: str, side: str) -> DataFrame:
+    """One of the tables of `prepare_training_set`."""
+    required = ["row_no", "labels", "n_frames", "features", "silence_level"]
+    return read_checked(spark, f"{prepared_dir}/{side}", required, f"the {side} table").withColumn("split", F.lit(side))
 
 
 def _split_samples(matched: DataFrame, recipe: Recipe) -> DataFrame:
@@ -89,10 +93,10 @@ def _split_samples(matched: DataFrame, recipe: Recipe) -> DataFrame:
     return split(samples, "row_no", recipe.validation_share, recipe.seed, recipe.stratify_by)
 
 
-def _plan_side(samples: DataFrame, side: str, tokenizer: Tokenizer, recipe: Recipe) -> DataFrame:
-    """The samples of one side with their `labels` and the parameters of their augmentation."""
-    how = recipe.augmentation if side == TRAIN or recipe.augment_validation else OFF
-    planned = plan_augmentation(samples.where(F.col("split") == side), "row_no", how, recipe.seed)
+def _plan_samples(samples: DataFrame, tokenizer: Tokenizer, recipe: Recipe) -> DataFrame:
+    """The samples with their `labels` and the parameters of their augmentation."""
+    eligible = F.lit(recipe.augment_validation) | (F.col("split") == TRAIN)
+    planned = plan_augmentation(samples, "row_no", recipe.augmentation, recipe.seed, eligible)
     if recipe.normalize_text:
         planned = planned.withColumn("transcription", normalize(F.col("transcription")))
     return (
@@ -106,20 +110,17 @@ def prepare_benchmark_set(
     utterances: DataFrame, tokenizer: Tokenizer, output_dir: str, part: benchmark.Slice = benchmark.TEST_SET
 ) -> DataFrame:
     """Write the table `batches` of features and padded labels; what cannot be used is listed in `unusable`."""
-    chosen, bos_id = part.of(utterances), tokenizer.id_of(BOS)
-    measured = batching.measure_labels(tokenizer.encode(benchmark.screen(chosen), "raw_transcription"), bos_id)
+    chosen, bos_id = with_places(part.of(utterances)), tokenizer.id_of(BOS)
+    measured = batching.measure_labels(tokenizer.encode(benchmark.screen(chosen, *PLACE), "raw_transcription"), bos_id)
     screened = checkpoint(measured.drop("raw_transcription", "labels"))
     report_skipped(screened["utterance_id", "reason"].dropna(), f"{output_dir}/unusable", "unusable utterances")
 
     lengths = screened.where(F.col("reason").isNull()).drop("reason")
-    layout = batching.measure_batches(batching.assign_batches(lengths, ["utterance_id"])).drop("position")
-
-    def finish(placed: DataFrame) -> DataFrame:
-        labelled = batching.pad_labels(tokenizer.encode(placed, "raw_transcription"))
-        return audio.waveform_features(labelled.drop("raw_transcription", "bos_stripped"))
-
-    parts = join_in_ranges(benchmark.usable(chosen), layout, ["utterance_id"])
-    return write_in_parts(map(finish, parts), f"{output_dir}/batches", **SIGNAL_OPTIONS)
+    layout = batching.measure_batches(batching.assign_batches(lengths, ["utterance_id"]))
+    batched = attach(benchmark.usable(chosen, *PLACE), layout.drop("utterance_id", "position"))
+    labelled = batching.pad_labels(tokenizer.encode(batched, "raw_transcription"))
+    featured = audio.waveform_features(labelled.drop("raw_transcription", "bos_stripped"))
+    return write_table(featured, f"{output_dir}/batches", **SIGNAL_OPTIONS)
 
 
 def write_feature_batches(
@@ -130,26 +131,21 @@ def write_feature_batches(
     Training samples are shuffled for the `epoch`, validation samples keep the sheet's order. Each row has its
     `batch_no`, and features and labels padded to the longest of that batch. Features are read once and never shuffled.
     """
-    required = ["row_no", "labels", "n_frames", "features", "silence_level"]
-    tables = {side: read_checked(spark, f"{prepared_dir}/{side}", required, f"the {side} table") for side in SIDES}
-
-    def finish(placed: DataFrame) -> DataFrame:
-        padded = batching.pad_features(batching.pad_labels(placed)).drop("stored_in", "bos_stripped")
-        return padded.withColumn("n_tokens", F.array_size(without_mask(F.col("labels"))))
 
-    def write(side: str) -> DataFrame:
-        samples = tables[side].select("*", F.col("_metadata.file_path").alias("stored_in"))
-        measured = batching.measure_labels(samples["stored_in", "row_no", "n_frames", "labels"], tokenizer.id_of(BOS))
+    def batched(side: str) -> DataFrame:
+        samples = with_places(read_prepared(spark, prepared_dir, side))
+        measured = batching.measure_labels(samples.select(*PLACE, "row_no", "n_frames", "labels"), tokenizer.id_of(BOS))
         order = batching.epoch_order("row_no", epoch, seed) if side == TRAIN else ["row_no"]
         layout = (
             batching.measure_batches(batching.assign_batches(measured.drop("labels"), order))
             .withColumn("n_frames", F.max("n_frames").over(Window.partitionBy("batch_no")))
             .withColumnsRenamed({"position": "sample_no", "n_frames": "batch_frames"})
         )
-        parts = join_in_ranges(samples, layout, ["stored_in", "row_no"])
-        return write_in_parts(map(finish, parts), f"{output_dir}/{side}_batches", **SIGNAL_OPTIONS)
+        return attach(samples, layout.drop("row_no"))
 
-    return write(TRAIN).unionByName(write(VALIDATION))
+    padded = batching.pad_features(batching.pad_labels(batched(TRAIN).unionByName(batched(VALIDATION))))
+    counted = padded.drop("bos_stripped").withColumn("n_tokens", F.array_size(without_mask(F.col("labels"))))
+    return write_tables(counted, output_dir, "split", {side: f"{side}_batches" for side in SIDES}, **SIGNAL_OPTIONS)
 
 
 def store_benchmark(utterances: DataFrame, output_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -76,6 +76,9 @@ class Folder:
             raise InputError(f"folder {path} does not exist")
         return folder
 
+    def below(self, name: str) -> Folder:
+        return replace(self, root=f"{self.root}/{name}", path=f"{self.path}/{name}")
+
     def exists(self) -> bool:
         return self.fs.get_file_info(self.root).type == pafs.FileType.Directory
 
@@ -88,9 +91,10 @@ class Folder:
         return isinstance(self.fs, pafs.LocalFileSystem)
 
     def names(self) -> Iterator[str]:
-        """Names of the files directly in the folder, in no order. Tasks can list only a mounted folder."""
-        found = local_entries(self.root) if self.is_mounted else entries(SparkSession.active(), self.path)
-        return (name for name, is_folder in found if not is_folder)
+        """Names of the files directly in the folder, in no order. Off a mount, all are held at once."""
+        if self.is_mounted:
+            return (name for name, is_folder in local_entries(self.root) if not is_folder)
+        return (each.base_name for each in self.fs.get_file_info(pafs.FileSelector(self.root)) if each.is_file)
 
     def size(self, name: str) -> int | None:
         """The file's size, or None if there is no such file directly in the folder."""

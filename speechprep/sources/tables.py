@@ -2,13 +2,16 @@
 
 import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from speechprep.errors import InputError
 from speechprep.runtime.folder import entries, hadoop_path
+from speechprep.runtime.session import settings
+from speechprep.sources.commits import commit, draft_in, is_unfinished, parent_and_name
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +55,9 @@ def require_columns(found: Sequence[str], required: Sequence[str], what: str) ->
 
 
 def read_checked(spark: SparkSession, path: str, required: Sequence[str], what: str) -> DataFrame:
-    """Read a table that someone else wrote, failing clearly if it is absent or lacks a column."""
+    """Read a table that someone else wrote, failing clearly if it is absent or unfinished, or lacks a column."""
+    if is_unfinished(spark, path):
+        raise InputError(f"cannot read {what} at {path}: the job that writes it has not finished")
     try:
         table = spark.read.parquet(path)
     except AnalysisException as error:
@@ -62,22 +67,41 @@ def read_checked(spark: SparkSession, path: str, required: Sequence[str], what:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
-    """Write `rows` in place of an older table, but of nothing else, and return the table as read back."""
-    file_system, target = hadoop_path(rows.sparkSession, path)
-    is_in_the_way = file_system.isFile(target)
-    if is_in_the_way or file_system.exists(target) and not _is_table(rows.sparkSession, path, partition_by):
+    """Commit `rows` in place of an older table, but of nothing else, and return the table as read back."""
+    spark = rows.sparkSession
+    _refuse_other_files(spark, path, partition_by)
+    with draft_in(spark, parent_and_name(spark, path)[0]) as draft:
+        rows.write.options(**options).parquet(draft, partitionBy=list(partition_by))
+        commit(spark, {path: draft})
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def write_tables(rows: DataFrame, folder: str, by: str, names: Mapping[str, str], **options: str) -> DataFrame:
+    """`write_table` for several tables in one pass and one commit, and all of them as read back.
+
+    `names` has the table in `folder` for every value, a plain word, that the column `by` can have.
+    """
+    spark, paths = rows.sparkSession, {value: f"{folder}/{name}" for value, name in names.items()}
+    for path in paths.values():
+        _refuse_other_files(spark, path, ())
+    table = F.when(F.col(by).isin(*names), F.col(by)).otherwise(F.raise_error(f"a row's {by} names no table"))
+    # With a writer open for each table, tasks need not sort their rows by it.
+    open_writers = {"spark.sql.maxConcurrentOutputFileWriters": str(len(names) + 1)}
+    with draft_in(spark, folder) as draft, settings(spark, open_writers):
+        rows.withColumn("_table", table).write.options(**options).parquet(draft, partitionBy="_table")
+        drafts = {path: f"{draft}/_table={value}" for value, path in paths.items()}
+        for part in drafts.values():
+            file_system, written = hadoop_path(spark, part)
+            if not file_system.exists(written):
+                rows.limit(0).write.parquet(part)
+        commit(spark, drafts)
+    return spark.read.schema(rows.schema).parquet(*paths.values())
+
+
+def _refuse_other_files(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    file_system, target = hadoop_path(spark, path)
+    if file_system.isFile(target) or file_system.exists(target) and not _is_table(spark, path, partition_by):
         raise InputError(f"{path} holds other files than those of a table; choose another output folder")
-    rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def write_in_parts(parts: Iterable[DataFrame], path: str, **options: str) -> DataFrame:
-    """`write_table` for one or more parts that are computed one after the other."""
-    parts = iter(parts)
-    first = write_table(next(parts), path, **options)
-    for part in parts:
-        part.write.options(**options).parquet(path, mode="append")
-    return first.sparkSession.read.schema(first.schema).parquet(path)
 
 
 def _is_table(spark: SparkSession, path: str, partition_by: Sequence[str]) -> bool:

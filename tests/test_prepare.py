@@ -1,11 +1,12 @@
 import math
+import re
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from speechprep.errors import InputError
-from speechprep.operators import numbering
+from speechprep.operators import skew
 from speechprep.operators.augment import NOISE_ONLY, OFF
 from speechprep.operators.benchmark import Slice
 from speechprep.operators.tokenizer import Tokenizer
@@ -15,8 +16,9 @@ from speechprep.queries import datasets as queries
 from speechprep.queries.common_sql import normalized
 from speechprep.queries.samples_sql import VALID_SAMPLES
 from speechprep.runtime.folder import Folder
-from speechprep.runtime.session import settings
+from speechprep.sources import sidecars
 from speechprep.sources.caches import FolderCache, TableCache
+from speechprep.sources.tables import write_table
 from tests import brute_force
 from tests.helpers import (
     SMALL_VOCAB,
@@ -26,7 +28,8 @@ from tests.helpers import (
     files_frame,
     fill,
     frame,
-    plan_of,
+    jobs_started,
+    record_plans,
     rows_of,
     run_sql,
     stored,
@@ -166,30 +169,46 @@ def test_another_slice_and_its_unusable_utterances(spark, tokenizer, tmp_path):
 
 
 @pytest.fixture
-def part_plans(spark, monkeypatch):
-    """The plans of the parts that are written, when no more than nine rows may be broadcast."""
-    plans, write = [], prepare.write_in_parts
+def written_plans(monkeypatch):
+    """The plans of the large tables, when no more than three rows may be broadcast or share a sidecar."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 3)
+    monkeypatch.setattr(sidecars, "ROWS_PER_SIDECAR", 3)
+    return record_plans(monkeypatch, prepare, "write_table", "write_tables")
 
-    def recording(parts, *args, **options):
-        return write((plans.append(plan_of(part)) or part for part in parts), *args, **options)
 
-    monkeypatch.setattr(numbering, "MAX_BROADCAST_ROWS", 9)
-    monkeypatch.setattr(prepare, "write_in_parts", recording)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield plans
-
-
-def test_benchmark_audio_is_never_shuffled(spark, tokenizer, tmp_path, part_plans):
+def test_benchmark_audio_is_never_shuffled(spark, tokenizer, tmp_path, written_plans):
     rows = [(-key, "hi_in", "test", None, "c" * key, ([0.5], 16_000)) for key in range(22)]
     batches = rows_of(prepare_benchmark_set(frame(spark, rows, "eval_utterances"), tokenizer, str(tmp_path)))
     assert sorted((row["utterance_id"], row["batch_no"], len(row["labels"])) for row in batches) == [
         (place - 21, place // 4, 24 - place // 4 * 4) for place in range(22)
     ]
-    assert len(part_plans) == 3
-    assert not any("partitioning" in plan for plan in part_plans)
+    (plan,) = written_plans
+    assert plan.count("FileScan") == 1
+    assert "Exchange" not in plan
+
+
+def test_ten_times_the_unsorted_utterances_take_no_more_jobs(spark, tokenizer, tmp_path, written_plans):
+    n_jobs = []
+    for n_rows in (12, 120):
+        rows = [(key * 7 % n_rows, "hi_in", "test", None, "c", ([0.5], 16_000)) for key in range(n_rows)]
+        utterances = write_table(frame(spark, rows, "eval_utterances").repartition(3), f"{tmp_path}/in")
+        with jobs_started(spark) as jobs:
+            batches = prepare_benchmark_set(utterances, tokenizer, f"{tmp_path}/out")
+        n_jobs.append(len(jobs))
+        assert sorted(batches["utterance_id", "batch_no"].collect()) == [(key, key // 4) for key in range(n_rows)]
+    assert 0 < n_jobs[1] <= n_jobs[0]
+
+
+def test_audio_is_attached_once_for_both_sides(spark, tokenizer, tmp_path, written_plans):
+    cache = TableCache(write_table(files_frame(spark, FILES), f"{tmp_path}/files"))
+    manifest = frame(spark, [(n, str(n), n % 2) for n in range(1, 13)], "manifest")
+    prepared = prepare_training_set(manifest, cache, tokenizer, f"{tmp_path}/out", DOCUMENTED)
+    assert dict(prepared.groupBy("split").count().collect()) == {"train": 10, "validation": 2}
+    (plan,) = written_plans
+    assert len(re.findall(r"FileScan parquet \[[^]]*content#", plan)) == plan.count("ShuffledHashJoin") == 1
 
 
-def test_feature_batches_are_padded_with_silence_where_they_lie(spark, tokenizer, tmp_path, part_plans):
+def test_feature_batches_are_padded_with_silence_where_they_lie(spark, tokenizer, tmp_path, written_plans):
     sounds = {n: wav(tone(100 * n, 0.01 * n) / n**3) for n in range(1, 16)}
     files = {f"{n}.wav": sounds[n] for n in sounds} | {f"{n}_trans.json": b'["%b"]' % (b"c" * n) for n in sounds}
     manifest = frame(spark, [(n, str(n)) for n in sounds], "manifest")
@@ -209,8 +228,9 @@ def test_feature_batches_are_padded_with_silence_where_they_lie(spark, tokenizer
         assert row["labels"] == brute_force.encoder(SMALL_VOCAB)("c" * n)[1:] + [-100] * (longest - n)
         with_silence = brute_force.log_mel(np.pad(brute_force.decode_wav(sounds[n])[2], (0, 8000)))
         np.testing.assert_allclose(row["features"], [*with_silence[:n], *[with_silence[-1]] * (longest - n)], atol=1e-6)
-    assert len(part_plans) == 3
-    assert not any("partitioning" in plan for plan in part_plans)
+    _, plan = written_plans
+    assert plan.count("FileScan") == 2
+    assert "Exchange" not in plan
     with pytest.raises(InputError, match="cannot read the train table"):
         prepare.write_feature_batches(spark, f"{tmp_path}/out", tokenizer, f"{tmp_path}/out")
 

@@ -66,7 +66,8 @@ def test_a_table_does_not_replace_a_file(spark, tmp_path):
 
 def test_a_partitioned_table_is_replaced(spark, tmp_path):
     for n_rows in (3, 2):
-        assert write_table(spark.range(n_rows).selectExpr("1 AS value", "id"), str(tmp_path), ["id"]).count() == n_rows
+        rows = spark.range(n_rows).selectExpr("1 AS value", "id")
+        assert write_table(rows, f"{tmp_path}/table", ["id"]).count() == n_rows
 
 
 def test_a_remote_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch):
