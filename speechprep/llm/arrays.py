@@ -62,14 +62,15 @@ def map_groups(
     fields = to_arrow_schema(schema)
 
     def by_group(batches):
-        for group in _whole_groups(batches, key, min_rows):
+        for group in whole_groups(batches, key, min_rows):
             for columns in compute(group):
                 yield from pa.table(columns, fields).to_batches()
 
     return rows.repartition(task_count(rows), key).sortWithinPartitions(key, *order_by).mapInArrow(by_group, schema)
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], key: str, min_rows: int) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, min_rows: int = 1) -> Iterator[pa.Table]:
+    """Tables of at least `min_rows` consecutive rows, cut only where the `key` changes."""
     held, n_held, last_key = [], 0, None
     for batch in batches:
         keys, taken = batch[key].to_numpy(), 0
@@ -105,6 +106,24 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return np.asarray(texts.cast(pa.large_binary())).tolist()
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All ranges end to end: which range each number is from, and the number."""
+    owners = np.repeat(np.arange(len(starts)), lengths)
+    return owners, np.arange(len(owners)) + (starts + lengths - np.cumsum(lengths))[owners]
+
+
+def pack_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A binary column with the bytes of `values[offsets[i]:offsets[i + 1]]` in row i."""
+    buffers = [(offsets * values.itemsize).astype(np.int32), np.ascontiguousarray(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, buffers)])
+
+
+def unpack_rows(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that `pack_rows` was given. Null counts as empty."""
+    rows = as_bytes(column.fill_null(b""))
+    return np.frombuffer(b"".join(rows), kind), np.cumsum([0, *map(len, rows)]) // np.dtype(kind).itemsize
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit numbers."""
     mixed = values.astype(np.uint64) + GOLDEN_GAMMA

@@ -26,6 +26,21 @@ def union_find(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return parent
 
 
+def spanning_forest(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether each link connects nodes that the links before it do not, by Borůvka's algorithm."""
+    is_kept, links = np.zeros(len(left), bool), np.arange(len(left))
+    while (is_apart := left != right).any():
+        links, left, right = links[is_apart], left[is_apart], right[is_apart]
+        firsts = np.full(n_nodes, len(links))
+        for ends in (left, right):
+            np.minimum.at(firsts, ends, np.arange(len(links)))
+        chosen = firsts[firsts < len(links)]
+        is_kept[links[chosen]] = True
+        roots = union_find(n_nodes, left[chosen], right[chosen])
+        left, right = roots[left], roots[right]
+    return is_kept
+
+
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK, level: int = 0) -> DataFrame:
     """`node` and `component`, which is one of its nodes, for every node of the links `a`-`b`.
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from speechprep.llm import mixing, packing, quality, search, sharding, toxicity, url_filter
 from speechprep.llm.documents import word_count
+from speechprep.llm.jaccard_join import group_similar
 from speechprep.llm.line_dedup import drop_shared_lines
 from speechprep.llm.near_duplicates import Similarity, group_near_duplicates
+from speechprep.llm.prefix_filter import Threshold
 from speechprep.llm.substring_dedup import Repeats, remove_repeats
 from speechprep.llm.tokens import tokenize_pieces
 from speechprep.runtime.scratch import stage
@@ -142,3 +144,9 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeats(read_table(spark, data_dir, "documents"), Repeats(window=200))
     n_spans = F.size("spans").cast("bigint").alias("n_spans")
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group in an exact join at a Jaccard similarity of 0.9 between n-grams of three words."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return group_similar(docs, 3, Threshold(90)).select("doc_id", "n_shingles", "component_id")

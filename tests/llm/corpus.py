@@ -61,3 +61,19 @@ def in_order(result: DataFrame, n_rows: int) -> list[dict]:
     assert len({name.lower() for name in result.columns}) == len(result.columns)
     assert all(row[name] == "untouched" for row in rows for name in CLASHING if name != "Size")
     return rows
+
+
+def edited(text: str, n_edits: int, seed: int) -> str:
+    words = text.split()
+    for place in random.Random(seed).sample(range(len(words)), n_edits):
+        words[place] = f"edit{seed}"
+    return " ".join(words)
+
+
+def template_pages(n_pages: int, n_values: int) -> list[str]:
+    """Texts of 200 words that differ only in ten slots, each of which has one of `n_values`."""
+    chance = random.Random(n_pages)
+    return [
+        " ".join(f"slot{n}is{chance.randrange(n_values)}" if n % 20 == 10 else f"w{n}" for n in range(200))
+        for _ in range(n_pages)
+    ]
