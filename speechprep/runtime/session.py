@@ -5,6 +5,8 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -52,6 +54,22 @@ def settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]
             spark.conf.unset(key)
 
 
+@contextlib.contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply `values` for the length of a block, whatever the session has, and then put that back."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
@@ -59,4 +77,4 @@ def is_single_machine(spark: SparkSession) -> bool:
 def parallelism(spark: SparkSession) -> int:
     """How many tasks keep all cores busy. A cluster may still be waiting for most of its executors."""
     cores = spark.sparkContext.defaultParallelism
-    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from speechprep.runtime.session import parallelism, settings
+from speechprep.runtime.session import SHUFFLE_PARTITIONS, overridden, parallelism, settings
 
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,11 +39,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, arrivals: DataFrame, **trigger) -> StreamingQuery:
-        """Start on a streaming DataFrame; without a `trigger` the job stops when it has caught up."""
+    def start(self, arrivals: DataFrame, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start on a streaming DataFrame; without a `trigger` the job stops when it has caught up.
+
+        The first start fixes the `state_partitions` for good, so a job that will grow should name them. By default
+        they are the session's shuffle partitions if it sets any, and else one for each core.
+        """
         writer = self.changes(arrivals).writeStream.outputMode("update").foreachBatch(self.commit)
+        n_partitions = state_partitions or self.spark.conf.get(SHUFFLE_PARTITIONS, None) or parallelism(self.spark)
         # A stream copies the session's settings as it starts, so these need to hold only for that moment.
-        with settings(self.spark, {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(parallelism(self.spark))}):
+        with settings(self.spark, STATE_DEFAULTS), overridden(self.spark, {SHUFFLE_PARTITIONS: str(n_partitions)}):
             return writer.trigger(**(trigger or {"availableNow": True})).start(
                 checkpointLocation=f"{self.folder}/checkpoint"
             )

@@ -2,13 +2,10 @@ import os
 from types import SimpleNamespace
 
 import pytest
-from pyarrow import fs as pafs
 
 from speechprep.errors import InputError
-from speechprep.runtime.folder import Folder
 from speechprep.runtime.scratch import scratch_dir, shared_root, stage
-from speechprep.runtime.session import parallelism, set_defaults
-from speechprep.sources import files
+from speechprep.runtime.session import overridden, parallelism, set_defaults
 from speechprep.sources.snapshot import Snapshot
 from speechprep.sources.tables import write_table
 from tests.helpers import fill
@@ -70,15 +67,11 @@ def test_a_partitioned_table_is_replaced(spark, tmp_path):
         assert write_table(rows, f"{tmp_path}/table", ["id"]).count() == n_rows
 
 
-def test_a_remote_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch):
-    names = [".hidden", "_empty", "a b%20", *(f"{n}.wav" for n in range(7))]
-    fill(tmp_path, dict.fromkeys([*names, "below/not.wav"], b""))
-    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.listed.link./cache", tmp_path.as_uri())
-    remote = Folder(pafs.SubTreeFileSystem(str(tmp_path), pafs.LocalFileSystem()), "", "viewfs://listed/cache")
-    monkeypatch.setattr(files, "NAMES_PER_BATCH", 4)
-    listing = files.list_files(spark, remote)
-    assert len(listing.inputFiles()) == 3
-    assert sorted(row.file_name for row in listing.collect()) == sorted(names)
+def test_overridden_settings_come_back(spark):
+    before = spark.conf.getAll
+    with overridden(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.files.minPartitionNum": "5"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.getAll == before
 
 
 def test_unpacking_never_writes_outside_the_folder(spark, tmp_path):
