@@ -5,13 +5,15 @@ key, and only by its bytes. Lookups here are mostly such aggregates, and a small
 file, so frequent keys are salted explicitly.
 """
 
+import itertools
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechprep.functions.draws import SEED
+from speechprep.functions.numbers import total
 from speechprep.runtime.lineage import is_plain_scan
 from speechprep.runtime.scratch import checkpoint
 from speechprep.runtime.session import parallelism
@@ -23,6 +25,7 @@ PAYLOADS_PER_SALT = 20
 FILES_PER_TASK = 1000
 BYTES_PER_TASK = 64 * 2**20
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_LISTED_KEYS = 200
 
 
@@ -65,16 +68,27 @@ def salted_join(
 def counted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A join to an aggregate of a few numbers per key, which is broadcast if a count shows it to be small.
+    """A join to a `lookup` with few rows per key, which is broadcast if both its rows and its bytes prove to be few.
 
-    Spark would take the aggregate to be as large as its input, and shuffle `rows` before it learns better.
+    Spark would take an aggregate to be as large as its input, and shuffle `rows` before it learns better.
     """
     lookup = checkpoint(lookup)
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    n_rows, n_bytes = lookup.select(F.count("*"), total(_row_bytes(lookup))).first()
+    if n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, spread_by, how)
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """About what a row takes in memory: a word for each value, and the length of those that have one."""
+
+    def length(value: Column, kind: str) -> Column:
+        return F.coalesce(F.octet_length(F.to_json(value) if "<" in kind else value), F.lit(0)).cast("bigint")
+
+    varying = [(rows[name], kind) for name, kind in rows.dtypes if kind in ("string", "binary") or "<" in kind]
+    return sum(itertools.starmap(length, varying), F.lit(8 * len(rows.columns)))
+
+
 def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that have the values of a row of `keys`, which should be cheap to read.
 

@@ -85,6 +85,15 @@ def test_a_lookup_is_broadcast_only_up_to_its_limit(skewed, lookup, monkeypatch,
     assert_same_rows(joined, rows_of(skewed.join(lookup, "key")))
 
 
+@pytest.mark.parametrize("value", ["value", "array(value)"])
+def test_few_but_large_rows_are_not_broadcast(skewed, lookup, monkeypatch, value):
+    monkeypatch.setattr(skew, "salted_join", lambda *_: None)
+    for limit, is_broadcast in [(400 * 90, True), (400 * 64, False)]:
+        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
+        joined = skew.counted_join(skewed, lookup.withColumn("value", F.expr(value)), ["key"], ["id"])
+        assert (joined is not None) == is_broadcast
+
+
 def test_the_left_side_of_a_salted_join_is_computed_once(spark, skewed, lookup):
     n_computed = spark.sparkContext.accumulator(0)
     costly = batches.extend_rows(skewed, lambda _: n_computed.add(1) or {}, ["id"], "unset int")
