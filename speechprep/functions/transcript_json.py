@@ -1,7 +1,8 @@
 """The text inside transcript files of irregular shape.
 
-Spark's JSON functions accept text after the first value, refuse repeated keys and respell numbers, so a
-damaged file could pass for a sound one. The strict parser of the standard library decides instead.
+Sound files are parsed in the JVM, as `VARIANT` values. That parser accepts text after the first value, refuses repeated
+keys, respells numbers and is lax about some escapes. Every file for which this could matter is *doubtful*, and only
+those go to the strict parser of Python's standard library.
 """
 
 import json
@@ -11,10 +12,60 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from speechprep.functions.structs import let
+
+PARSED = "damage string, is_list boolean, texts array<string>"
+
 # The keys that may hold the text, the preferred one first.
 TEXT_KEYS = ("transcription", "text")
 
+# How the values that do not count as text are spelled, apart from zero.
+FALSY = ("null", "false", '""', "[]", "{}")
+
+# A \u without four hexadecimal digits, a high surrogate without a low one, or a low one without a high one.
+DOUBTFUL_ESCAPE = r"(?is)\\u(?:(?![0-9a-f]{4})|d[89ab]..(?!\\ud[c-f])|d[c-f](?<![^\\]\\ud[89ab].{6}))"
+
+# Text lies no deeper than in a value of an object in a list.
+TEXT_DEPTH = 3
+
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+_STRING_BRACKET_OR_REST = re.compile(r'(?s)"(?:[^"\\]++|\\.?)*+"?|[][{}]|[^][{}"]++')
+
+
+def parse_sound(content: Column) -> Column:
+    """A struct like that of `parse_strictly`, without leaving the JVM; null for a damaged or doubtful file.
+
+    The file is parsed as the first element of a list whose second is its own digest. Whatever follows its first value
+    breaks that list or takes the digest's place.
+    """
+    text, digest = content.cast("string"), F.md5(content)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+
+    def parsed(pair: Column) -> Column:
+        value, segments = F.try_variant_get(pair, "$[0]", "variant"), F.try_variant_get(pair, "$[0]", "array<variant>")
+        is_object = F.try_variant_get(value, "$", "map<string, variant>").isNotNull()
+        texts = F.transform(F.coalesce(segments, F.when(is_object, F.array(value)), F.array()), _variant_text)
+
+        def certain(texts: Column) -> Column:
+            found = F.struct(F.lit(None), segments.isNotNull(), texts).cast(f"struct<{PARSED}>")
+            return F.when(~F.exists(texts, F.isnull), found)
+
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == digest, let(texts, certain))
+
+    return let(F.when(F.is_valid_utf8(text) & ~text.rlike(DOUBTFUL_ESCAPE), sealed), parsed)
+
+
+def _variant_text(segment: Column) -> Column:
+    """A segment's possibly empty text, or null where a number decides it, whose spelling is lost."""
+    values = (F.try_variant_get(segment, f"$.{key}", "variant") for key in TEXT_KEYS)
+    taken = F.coalesce(*(F.when(~F.to_json(value).isin(*FALSY), value) for value in values), segment)
+
+    def text_of(taken: Column) -> Column:
+        kind = F.substring_index(F.schema_of_variant(taken), "<", 1)
+        has_no_text = kind.isin("VOID", "ARRAY", "OBJECT")
+        return F.when(kind.isin("STRING", "BOOLEAN"), taken.cast("string")).when(has_no_text, "")
+
+    return let(taken, text_of)
 
 
 class _Number(str):
@@ -36,24 +87,43 @@ def _text_of(value) -> str:
     return _LONE_SURROGATE.sub("\ufffd", str(value)) if isinstance(value, str) else ""
 
 
+def _decode(text: str, decoder: json.JSONDecoder):
+    """The value of a JSON text of any depth. Where recursion cannot follow it, what lies below any text is emptied."""
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        levels = [[]]
+    for piece in _STRING_BRACKET_OR_REST.findall(text):
+        if piece in ("[", "{"):
+            levels.append([])
+        levels[-1].append(piece)
+        if piece in ("]", "}") and len(levels) > 1:
+            closed = "".join(levels.pop())
+            decoder.decode(closed)
+            levels[-1].append("[]" if len(levels) > TEXT_DEPTH else closed)
+    if len(levels) > 1:
+        raise ValueError("a list or an object is never closed")
+    return decoder.decode("".join(levels[0]))
+
+
 def _parse(content: bytes | None, decoder: json.JSONDecoder) -> dict:
     if not content:
         return {"damage": "unreadable" if content is None else "empty_file"}
     try:
-        value = decoder.decode(content.decode("utf-8"))
+        value = _decode(content.decode("utf-8"), decoder)
     except UnicodeDecodeError:
         return {"damage": "not_utf8"}
-    except (ValueError, RecursionError):
+    except ValueError:
         return {"damage": "bad_json"}
     if isinstance(value, list):
         return {"is_list": True, "texts": [_text_of(segment) for segment in value]}
     return {"is_list": False, "texts": [_text_of(value)] if isinstance(value, dict) else []}
 
 
-def parse_transcript(content: Column) -> Column:
+def parse_strictly(content: Column) -> Column:
     """A struct of `damage`, null for a sound file, `is_list`, and the possibly empty `texts` of its segments."""
 
-    @F.arrow_udf("damage string, is_list boolean, texts array<string>")
+    @F.arrow_udf(PARSED)
     def parsed_transcript(contents: pa.Array) -> pa.Array:
         decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse_constant)
         fields = pa.struct({"damage": pa.string(), "is_list": pa.bool_(), "texts": pa.list_(pa.string())})

@@ -5,13 +5,20 @@ from pyspark.sql import functions as F
 
 from speechprep.functions.structs import computed_once
 from speechprep.functions.text import normalize, word_count
-from speechprep.functions.transcript_json import parse_transcript
+from speechprep.functions.transcript_json import parse_sound, parse_strictly
 from speechprep.operators.cache import TRANSCRIPT, is_kind
 
 
 def _parsed(files: DataFrame) -> DataFrame:
-    parts = computed_once(parse_transcript(F.col("content")))
-    return files.where(is_kind(TRANSCRIPT)).select("*", parts).drop("content")
+    """`damage`, `is_list` and `texts` in place of `content`, which reaches Python only if the file is doubtful."""
+    others, sound = files.drop("content").columns, F.col("sound")
+    tried = F.struct(parse_sound(F.col("content")).alias("sound"))
+    return (
+        files.where(is_kind(TRANSCRIPT))
+        .select("*", computed_once(tried))
+        .select(*others, computed_once(F.struct(sound, F.when(sound.isNull(), F.col("content")).alias("doubtful"))))
+        .select(*others, computed_once(F.coalesce(sound, parse_strictly(F.col("doubtful")))))
+    )
 
 
 def _full_text() -> Column:
@@ -41,6 +48,11 @@ def usable_transcripts(files: DataFrame) -> DataFrame:
     return extract_transcripts(files).where(F.col("status") == "ok").drop("status", "reason")
 
 
+def whole_transcripts(files: DataFrame) -> DataFrame:
+    """`file_name` of each transcript and the `full_text` of all its segments, null unless its first one has text."""
+    return _parsed(files).select("file_name", F.when(F.get("texts", 0) != "", _full_text()).alias("full_text"))
+
+
 def all_segments(files: DataFrame) -> DataFrame:
     """For transcripts that are lists: the text of all segments, and how many words lie beyond the first."""
     n_words = word_count(_full_text()).cast("bigint")
