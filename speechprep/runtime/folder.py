@@ -6,6 +6,7 @@ import contextlib
 import hashlib
 import os
 import re
+import string
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -21,6 +22,9 @@ from speechprep.errors import InputError
 FORBIDDEN_IN_NAMES = r"[/\x00]"
 MAX_NAME_BYTES = 255
 
+# The file systems of Spark's that Arrow knows too.
+REACHABLE_URI = re.compile("(?:file|hdfs|s3a?|gs):")
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The JVM's file system and full path that Spark itself would take `path` to mean."""
@@ -35,6 +39,12 @@ def qualify(spark: SparkSession, path: str) -> tuple[str, str, str]:
     return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
 
+def open_uri(uri: str) -> pa.NativeFile:
+    """Open, in a task, a file that Spark's `_metadata.file_path` names."""
+    file_system, path = pafs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=string.punctuation))
+    return file_system.open_input_file(path)
+
+
 def entries(spark: SparkSession, path: str) -> Iterator[tuple[str, bool]]:
     """The name of everything directly in a folder, and whether it is a folder. Remote stores are read page by page."""
     scheme, _, absolute = qualify(spark, path)

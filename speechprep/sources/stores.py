@@ -14,16 +14,17 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from speechprep.errors import InputError
 from speechprep.functions.urls import STORE_SCHEME, object_url
-from speechprep.operators.skew import attach_payload, counted_join, deal_out, salted_join
+from speechprep.operators.skew import counted_join, deal_out, salted_join
 from speechprep.runtime.folder import Folder
 from speechprep.runtime.scratch import stage
+from speechprep.sources.addresses import ADDRESS, read_addressed, with_addresses
 
 OBJECT_URL = f"(?s)^({STORE_SCHEME}[^/]+)/(.+)"
 
@@ -44,20 +45,27 @@ class ObjectStore(Protocol):
 
 @dataclass(frozen=True)
 class TableStore:
-    """A store kept as a table of `bucket_name`, `object_path` and `content`, null if access is denied."""
+    """A store kept as a table of `bucket_name`, `object_path` and `content`, null if access is denied.
+
+    The table is scanned once, for its `index`. After that a fetch opens only the data files that hold its objects.
+    """
 
     objects: DataFrame
 
     @functools.cached_property
     def index(self) -> DataFrame:
-        """`bucket`, `url` and `n_bytes` of all objects, made once so that looking them up reads no content."""
+        """`bucket`, `url`, `n_bytes` and `ADDRESS` of all objects."""
         bucket = F.concat(F.lit(STORE_SCHEME), "bucket_name").alias("bucket")
         n_bytes = F.length("content").cast("bigint").alias("n_bytes")
-        return stage(self._with_url().select(bucket, "url", n_bytes), "store-index")
+        return stage(with_addresses(self.objects).select(bucket, _url(), n_bytes, *ADDRESS), "store-index")
+
+    @functools.cached_property
+    def buckets(self) -> DataFrame:
+        return stage(self.index.select("bucket", F.lit(True).alias("has_bucket")).distinct(), "store-buckets")
 
     def available(self, requests: DataFrame) -> DataFrame:
         """The requests whose object can be read, with its size as `n_bytes`."""
-        return salted_join(requests, self.index.drop("bucket").dropna(), ["url"], spread_by=["file_name"])
+        return salted_join(requests, self.index["url", "n_bytes"].dropna(), ["url"], spread_by=["file_name"])
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         cause = (
@@ -66,25 +74,25 @@ class TableStore:
             .when(F.col("is_readable").isNull(), "no_object")
             .when(~F.col("is_readable"), "denied")
         )
-        objects = self.index.select("url", F.col("n_bytes").isNotNull().alias("is_readable"))
-        buckets = self.index.select("bucket", F.lit(True).alias("has_bucket")).distinct()
+        objects = self.index.select("url", F.col("n_bytes").isNotNull().alias("is_readable"), *ADDRESS)
         asked = requests.withColumn("bucket", F.regexp_extract("url", OBJECT_URL, 1))
         looked_up = salted_join(asked, objects, ["url"], ["file_name"], "left")
-        judged = counted_join(looked_up, buckets, ["bucket"], ["file_name"], "left").withColumn("cause", cause)
+        judged = counted_join(looked_up, self.buckets, ["bucket"], ["file_name"], "left").withColumn("cause", cause)
 
         works = F.col("cause").isNull()
         first_working = F.min(F.when(works, F.col("row_no"))).over(Window.partitionBy("file_name"))
         tried = judged.withColumn("is_late", F.col("row_no") > first_working).where("is_late IS NOT TRUE")
         message = F.concat("url", F.lit(": "), F.replace("cause", F.lit("_"), F.lit(" "))).alias("message")
-        tried = stage(tried.select(*requests.columns, "cause", message), "store-requests")
-        fetched = attach_payload(tried.where(works), self.readable(), ["url"], spread_by=["file_name"])
-        return fetched.unionByName(tried.where(~works), allowMissingColumns=True)
+        tried = stage(tried.select(*requests.columns, "cause", message, *ADDRESS), "store-requests")
+        fetched = read_addressed(tried.where(works), "content", spread_by="file_name")
+        return fetched.unionByName(tried.where(~works).drop(*ADDRESS), allowMissingColumns=True)
 
     def readable(self) -> DataFrame:
-        return self._with_url().where(F.col("content").isNotNull()).select("url", "content")
+        return self.objects.where(F.col("content").isNotNull()).select(_url(), "content")
+
 
-    def _with_url(self) -> DataFrame:
-        return self.objects.withColumn("url", object_url(F.col("bucket_name"), F.col("object_path")))
+def _url() -> Column:
+    return object_url(F.col("bucket_name"), F.col("object_path")).alias("url")
 
 
 @dataclass(frozen=True)
@@ -133,29 +141,43 @@ class FileStore:
         return tried
 
     def _get(self, url: str) -> dict:
-        # URLs come from a hand-edited sheet and must not lead out of the mirror.
-        steps = url.removeprefix(STORE_SCHEME).split("/")
-        if not re.match(OBJECT_URL, url) or {"", ".", ".."} & set(steps):
+        if not re.match(OBJECT_URL, url):
             return {"cause": "bad_url", "message": f"{url} is not of the form {STORE_SCHEME}<bucket>/<path>"}
+        location = url.removeprefix(STORE_SCHEME)
         for n_failed in itertools.count(1):
             try:
-                return self._read(self.prefix + steps[0], self.prefix + "/".join(steps))
-            except pa.ArrowInvalid as error:
-                return {"cause": "bad_url", "message": repr(error)}
+                return self._read(location)
             except OSError as error:
-                if isinstance(error, PermissionError) or REFUSAL.search(str(error).replace("/".join(steps), "")):
+                if isinstance(error, PermissionError) or REFUSAL.search(str(error).replace(location, "")):
                     return {"cause": "denied", "message": repr(error)}
                 if n_failed == self.n_tries:
                     return {"cause": "unavailable", "message": repr(error)}
             time.sleep(self.first_pause_seconds * 2 ** (n_failed - 1))
 
-    def _read(self, bucket: str, path: str) -> dict:
+    def _read(self, location: str) -> dict:
         try:
-            with self.fs.open_input_file(path) as source:
+            with self.fs.open_input_file(self._path(location)) as source:
                 return {"content": source.read()}
         except OSError as error:
-            is_absent = isinstance(error, (FileNotFoundError, NotADirectoryError)) or error.errno == errno.ENAMETOOLONG
-            if not is_absent and self.fs.get_file_info(path).type != pafs.FileType.Directory:
+            if not _is_absence(error) and not self._is_folder(location):
                 raise
-            has_bucket = self.fs.get_file_info(bucket).type == pafs.FileType.Directory
+            has_bucket = self._is_folder(location.partition("/")[0])
             return {"cause": "no_object" if has_bucket else "no_bucket", "message": repr(error)}
+
+    def _is_folder(self, location: str) -> bool:
+        try:
+            return self.fs.get_file_info(self._path(location)).type == pafs.FileType.Directory
+        except OSError as error:
+            if not _is_absence(error):
+                raise
+            return False
+
+    def _path(self, location: str) -> str:
+        """URLs come from a hand-edited sheet. They match exactly, and must not lead out of the mirror."""
+        if "\0" in location or {"", ".", ".."} & set(location.split("/")):
+            raise FileNotFoundError(errno.ENOENT, "no file can have this path", location)
+        return self.prefix + location
+
+
+def _is_absence(error: OSError) -> bool:
+    return isinstance(error, (FileNotFoundError, NotADirectoryError)) or error.errno == errno.ENAMETOOLONG

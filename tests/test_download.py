@@ -141,6 +141,17 @@ def test_causes_over_several_passes(spark, store, cache, tmp_path, monkeypatch):
     ]
 
 
+def test_both_stores_give_the_same_cause_for_odd_paths(spark, store):
+    expected = {
+        **dict.fromkeys(["gs://b/hq//hi/one", "gs://b/hq/", "gs://b/./two", "gs://b/../b/two"], "no_object"),
+        **dict.fromkeys(["gs://b/two/", "gs://b/two/more", "gs://b/\0", "gs://b/" + "x" * 5000], "no_object"),
+        **dict.fromkeys(["gs://../secret", "gs://./b/two", "gs://B/two", "gs://" + "x" * 300 + "/two"], "no_bucket"),
+        **dict.fromkeys(["gs:///b/two", "gs://b", "GS://b/two"], "bad_url"),
+    }
+    requests = frame(spark, [(url, 0, url) for url in expected], "file_name string, row_no bigint, url string")
+    assert dict(store.fetch(requests)["url", "cause"].collect()) == expected
+
+
 def test_a_complete_cache_asks_the_store_for_nothing(manifest, cache, tmp_path):
     cache.write("old_trans.json", b"")
     outcomes, _ = download_corpus(manifest.where("row_no = 4"), object(), cache, f"{tmp_path}/report")
