@@ -23,6 +23,7 @@ class WavHeader(NamedTuple):
     bits: int
     data_offset: int
     n_samples: int
+    is_cut_off: bool
 
 
 def read_header(source: BinaryIO) -> WavHeader | None:
@@ -43,7 +44,8 @@ def read_header(source: BinaryIO) -> WavHeader | None:
             if layout is None:
                 return None
             _, channels, _, bits = layout
-            return WavHeader(*layout, position, min(length, size - position) // (channels * bits // 8))
+            n_bytes = min(length, size - position)
+            return WavHeader(*layout, position, n_bytes // (channels * bits // 8), n_bytes < length)
         position += length + length % 2
     return None
 
@@ -96,3 +98,10 @@ def mono_samples(content: bytes, header: WavHeader) -> np.ndarray:
     else:
         values = raw.view(f"<i{width}") / 2.0 ** (header.bits - 1)
     return values if header.channels == 1 else values.reshape(-1, header.channels).mean(axis=1)
+
+
+def read_samples(source: BinaryIO, header: WavHeader, start: int, end: int) -> np.ndarray:
+    """The `mono_samples` from `start` to `end`, for which no other bytes are read."""
+    frame_bytes = header.channels * header.bits // 8
+    source.seek(header.data_offset + start * frame_bytes)
+    return mono_samples(source.read((end - start) * frame_bytes), header._replace(data_offset=0, n_samples=end - start))

@@ -30,11 +30,12 @@ from speechprep.operators.cache import AUDIO, is_kind
 from speechprep.runtime.batches import extend_rows
 
 FORMAT_COLUMNS = "status string, sampling_rate int, channels int, n_samples bigint"
+HEADER_COLUMNS = f"{FORMAT_COLUMNS}, is_cut_off boolean"
 FEATURE_COLUMNS = "n_samples bigint, n_frames int, feature_rms double, features array<array<float>>"
 
 
 def describe_format(header: WavHeader | None) -> dict:
-    """The values of `FORMAT_COLUMNS`."""
+    """The values of `HEADER_COLUMNS`."""
     if header is None:
         return {"status": "bad"}
     return {"status": "ok" if header.n_samples else "empty", **header._asdict()}
@@ -76,6 +77,11 @@ def with_format(files: DataFrame, source: str = "content") -> DataFrame:
     return thinned.withColumn("format", F.coalesce(known, searched(source))).select(*others, "format.*")
 
 
+def with_header(files: DataFrame) -> DataFrame:
+    """`HEADER_COLUMNS` in place of `content`. A file `is_cut_off` if it has fewer bytes of samples than it declares."""
+    return extend_rows(files, lambda wav: describe_format(header_of(wav)), ["content"], HEADER_COLUMNS, ["content"])
+
+
 def audio_formats(files: DataFrame) -> DataFrame:
     """The audio files `with_format`."""
     return with_format(files.where(is_kind(AUDIO)))

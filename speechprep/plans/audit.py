@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from speechprep.operators.cache import audit, summarize_audit
 from speechprep.runtime.folder import Folder
 from speechprep.runtime.scratch import checkpoint
-from speechprep.sources.files import list_files
+from speechprep.sources.listing import list_files
 
 log = logging.getLogger(__name__)
 

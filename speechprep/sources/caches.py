@@ -1,20 +1,17 @@
 """The two forms of a cache that samples are made from: a folder of files, and a table of them."""
 
-import functools
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechprep.functions.wav import read_header
-from speechprep.operators.audio import FORMAT_COLUMNS, describe_format, sample_features, with_format
+from speechprep.operators.audio import sample_features, with_format
 from speechprep.operators.cache import AUDIO, TRANSCRIPT, claimed_names, is_kind
 from speechprep.operators.skew import attach_payload, deal_out, tasks_for_files
-from speechprep.runtime.batches import extend_rows
 from speechprep.runtime.folder import Folder
 from speechprep.runtime.scratch import checkpoint
-from speechprep.sources.files import read_files, with_size
+from speechprep.sources.files import read_files, read_formats, with_size
 
 
 class CachedFiles(NamedTuple):
@@ -41,7 +38,7 @@ class FolderCache:
     def inspect(self, manifest: DataFrame, with_headers: bool = True) -> CachedFiles:
         names = claimed_names(manifest, AUDIO)
         if with_headers:
-            audio = extend_rows(names, functools.partial(_read_format, self.folder), ["file_name"], FORMAT_COLUMNS)
+            audio = read_formats(names, self.folder)
         else:
             audio = with_size(names, self.folder).dropna().select("file_name")
         return CachedFiles(audio, read_files(claimed_names(manifest, TRANSCRIPT), self.folder))
@@ -71,13 +68,3 @@ class TableCache:
         sounds = self.files.where(is_kind(AUDIO)).select(F.col("file_name").alias("audio_file"), "content")
         attached = attach_payload(samples, sounds, ["audio_file"], ["row_no"])
         return sample_features(attached.drop("audio_file"), whole=whole)
-
-
-def _read_format(folder: Folder, name: str) -> dict | None:
-    if folder.size(name) is None:
-        return None
-    try:
-        with folder.open(name) as source:
-            return describe_format(read_header(source))
-    except PermissionError:
-        return describe_format(None)

@@ -6,39 +6,14 @@ rows, and each task opens the files of its own rows. Bytes are thus read last an
 """
 
 import hashlib
-import io
-import itertools
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from speechprep.operators.skew import deal_out
+from speechprep.functions.wav import read_header
+from speechprep.operators.audio import HEADER_COLUMNS, describe_format
 from speechprep.runtime.batches import extend_rows
 from speechprep.runtime.folder import Folder
-from speechprep.runtime.scratch import scratch_dir
-
-NAMES_PER_BATCH = 10_000
-
-
-def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """One `file_name` per file, dealt out to all cores.
-
-    A flat folder has a single cursor, of which only one page is ever held. A task follows that of a mount. Arrow
-    would list a remote store whole, so its pages come from Hadoop and are spooled to the shared folder.
-    """
-
-    def pages(_=None):
-        for names in itertools.batched(folder.names(), NAMES_PER_BATCH):
-            yield pa.record_batch({"file_name": pa.array(names, pa.string())})
-
-    if folder.is_mounted:
-        return deal_out(spark.range(1, numPartitions=1).mapInArrow(pages, "file_name string"), "file_name")
-    spool = Folder.at(spark, scratch_dir(spark, "listing"))
-    for number, page in enumerate(pages()):
-        pq.write_table(pa.table(page), encoded := io.BytesIO())
-        spool.write(f"page-{number}.parquet", encoded.getvalue())
-    return deal_out(spark.read.schema("file_name string").parquet(spool.path), "file_name")
+from speechprep.sources.listing import list_files
 
 
 def with_size(names: DataFrame, folder: Folder) -> DataFrame:
@@ -72,6 +47,21 @@ def read_files(names: DataFrame, folder: Folder) -> DataFrame:
     return extend_rows(names, read, ["file_name"], "content binary")
 
 
+def read_formats(names: DataFrame, folder: Folder) -> DataFrame:
+    """Add `HEADER_COLUMNS` to each `file_name` that the folder has, without reading its samples."""
+
+    def read(name):
+        if folder.size(name) is None:
+            return None
+        try:
+            with folder.open(name) as source:
+                return describe_format(read_header(source))
+        except PermissionError:
+            return describe_format(None)
+
+    return extend_rows(names, read, ["file_name"], HEADER_COLUMNS)
+
+
 def scan_folder(spark: SparkSession, folder: Folder, wanted: Column | None = None) -> DataFrame:
     """`file_name` and `content` of the folder's files; only those whose name is `wanted` are opened."""
     names = list_files(spark, folder)
