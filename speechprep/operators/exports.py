@@ -2,6 +2,8 @@
 
 Spark's CSV reader applies one header to all files, skips empty ones and cannot tell how many cells a record
 had. Exports differ in just these things, so each is cut into records by expressions and keeps its own header.
+
+A large file may come as several rows, each with the header and the number of `records_before` it; see `csv_parts`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +15,7 @@ from speechprep.functions.structs import computed_once
 
 REQUIRED_COLUMNS = ("recording_id", "rec_url_gcp", "transcription_url_gcp", "duration")
 
-# A file is one value and is cut into records where it is read; its cells are parsed block by block, anywhere.
+# A whole file is cut into records where it is read; its cells are parsed block by block, anywhere.
 RECORDS_PER_BLOCK = 2000
 
 CURRENT_SCHEMA = (
@@ -22,18 +24,26 @@ CURRENT_SCHEMA = (
 )
 
 
-def _records(exports: DataFrame) -> DataFrame:
-    """One row per record, the header or an empty file being record 0, with the required columns' values."""
-    file_columns = [name for name in exports.columns if name != "content"]
+def _with_header(exports: DataFrame) -> DataFrame:
+    """The `records` in place of `content`, the header's `n_columns`, and the `places` of the required ones or -1."""
     header = F.transform(cells(F.coalesce(F.get("records", 0), F.lit(""))), unquote)
     places = F.transform(F.lit(list(REQUIRED_COLUMNS)), lambda name: F.array_position("header", name).cast("int") - 1)
-    unparsed = (
-        exports.select(*file_columns, records(F.col("content").cast("string")).alias("records"))
+    return (
+        exports.withColumn("records", records(F.col("content").cast("string")))
         .withColumn("header", header)
         .withColumns({"places": places, "n_columns": F.array_size("header")})
-        .select(*file_columns, "places", "n_columns", F.posexplode_outer("records").alias("record_no", "record"))
-        .repartition("file_name", floor_div(F.col("record_no"), RECORDS_PER_BLOCK))
+        .drop("content", "header")
     )
+
+
+def _records(exports: DataFrame) -> DataFrame:
+    """One row per record, the header or an empty file being record 0, with the required columns' values."""
+    file_columns, record_no = exports.drop("content", "records_before").columns, F.col("record_no")
+    unparsed = _with_header(exports).select("*", F.posexplode_outer("records").alias("record_no", "record"))
+    if "records_before" in exports.columns:
+        unparsed = unparsed.withColumn("record_no", F.when(record_no > 0, record_no + F.col("records_before")))
+    else:
+        unparsed = unparsed.drop("records").repartition("file_name", floor_div(record_no, RECORDS_PER_BLOCK))
     parts = F.struct(
         F.transform("places", lambda place: null_if_missing(unquote(F.get("cells", place)))).alias("values"),
         (F.array_size("cells") != F.col("n_columns")).alias("is_ragged"),
@@ -52,6 +62,16 @@ def _is_complete() -> Column:
     return F.array_min("places") >= 0
 
 
+def _missing_columns() -> Column:
+    return F.filter(F.lit(list(REQUIRED_COLUMNS)), lambda _, i: F.get("places", i) < 0).alias("missing_columns")
+
+
+def refused_exports(exports: DataFrame) -> DataFrame:
+    """`file_name` and `missing_columns` of the files that lack any, of which only the header's cells are parsed."""
+    headers = _with_header(exports).select("file_name", computed_once(F.struct("places")))
+    return headers.where(~_is_complete()).select("file_name", _missing_columns())
+
+
 def scan_exports(exports: DataFrame) -> DataFrame:
     """The typed records of the files that have all required columns, numbered from 1 within each file."""
     return _records(exports).where(_is_complete() & (F.col("record_no") > 0)).drop("places", "is_ragged")
@@ -60,7 +80,6 @@ def scan_exports(exports: DataFrame) -> DataFrame:
 def check_exports(exports: DataFrame) -> DataFrame:
     """One row per file: its missing columns, and how many records are ragged or lack an id or a duration."""
     is_record = F.col("record_no") > 0
-    missing = F.filter(F.lit(list(REQUIRED_COLUMNS)), lambda _, i: F.get("places", i) < 0)
     n_records = F.count_if(is_record)
     status = F.when(~_is_complete(), "missing_columns").when(n_records == 0, "no_records").otherwise("ok")
 
@@ -72,7 +91,7 @@ def check_exports(exports: DataFrame) -> DataFrame:
         .groupBy("file_name", "places")
         .agg(
             status.alias("status"),
-            missing.alias("missing_columns"),
+            _missing_columns(),
             n_records.alias("n_records"),
             F.count_if(is_record & F.col("is_ragged")).alias("n_ragged"),
             n_without("recording_id").alias("n_no_id"),

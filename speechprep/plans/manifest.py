@@ -5,18 +5,24 @@ from pyspark.sql import functions as F
 
 from speechprep.operators import exports as sheet
 from speechprep.runtime.folder import Folder
-from speechprep.runtime.scratch import checkpoint
-from speechprep.sources.files import scan_folder
+from speechprep.sources.csv_parts import BLOCK_BYTES, plan_parts, read_parts
+from speechprep.sources.files import with_size
+from speechprep.sources.listing import list_files
 from speechprep.sources.tables import report_skipped
 from speechprep.sources.versioned import KeyedTable
 
 
-def scan_export_folder(spark: SparkSession, folder: Folder, report_dir: str) -> DataFrame:
-    """The records of all exports in a folder. Files that lack a column are listed in `refused_files`."""
-    exports = checkpoint(scan_folder(spark, folder))
-    refused = sheet.check_exports(exports).where(F.col("status") == "missing_columns")
-    report_skipped(refused.select("file_name", "missing_columns"), f"{report_dir}/refused_files", "refused exports")
-    return sheet.scan_exports(exports)
+def scan_export_folder(
+    spark: SparkSession, folder: Folder, report_dir: str, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The records of all exports in a folder. Files that lack a column are listed in `refused_files`.
+
+    A file of more than `block_bytes` is read by several tasks, and no text is shuffled.
+    """
+    parts = plan_parts(with_size(list_files(spark, folder), folder).dropna(), folder.open, block_bytes)
+    refused = sheet.refused_exports(read_parts(parts.where(F.col("start") == 0), folder.open))
+    report_skipped(refused, f"{report_dir}/refused_files", "refused exports")
+    return sheet.scan_exports(read_parts(parts, folder.open))
 
 
 class StoredManifest:

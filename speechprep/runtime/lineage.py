@@ -24,3 +24,8 @@ def has_row_index(rows: DataFrame) -> bool:
     hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
     is_indexed = hidden.size() == 1 and "row_index" in hidden.head().dataType().catalogString()
     return is_indexed and steps_after_scan(rows) <= {"Project", "Filter"}
+
+
+def stored_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a DataFrame that comes straight from a reader, for which no job is run."""
+    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

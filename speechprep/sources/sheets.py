@@ -12,8 +12,11 @@ from speechprep.errors import InputError
 from speechprep.functions.cells import MISSING_SPELLINGS, decimal_number, null_if_missing
 from speechprep.operators.exports import REQUIRED_COLUMNS
 from speechprep.operators.numbering import number_rows
-from speechprep.runtime.folder import Folder
-from speechprep.runtime.scratch import checkpoint
+from speechprep.runtime.batches import for_each_row
+from speechprep.runtime.folder import REACHABLE_URI, Folder, open_uri
+from speechprep.runtime.lineage import stored_bytes
+from speechprep.runtime.scratch import checkpoint, scratch_dir
+from speechprep.sources.csv_parts import BLOCK_BYTES, plan_parts, read_parts
 from speechprep.sources.tables import require_columns
 
 TEXT_COLUMNS = ("recording_id", "speaker_id", "rec_url_gcp", "transcription_url_gcp")
@@ -24,21 +27,31 @@ DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhi
 # A null spelling that no sheet holds keeps the reader from turning a quoted empty cell into null.
 READ_OPTIONS = {**DIALECT, "header": "true", "multiLine": "true", "nullValue": "\0null\0"}
 
+# The endings by which Spark knows a compressed file, which can only be read from its start.
+COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
 
 def read_manifest(
-    spark: SparkSession, path: str, missing: Sequence[str] = MISSING_SPELLINGS, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    missing: Sequence[str] = MISSING_SPELLINGS,
+    multiline: bool = True,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Read the sheet of recordings from a CSV file, or from a folder of parts, which must share their header.
 
     Columns are found by name, ids stay text, and cells spelled like one of `missing` are null. A sheet without a
-    `row_no` column is numbered from 1 in file order. Spark reads a file in several tasks only if its cells
-    hold no line breaks, which `multiline=False` promises.
+    `row_no` column is numbered from 1 in file order. A file of more than `block_bytes` is first cut between its
+    records, so that several tasks read it. `multiline=False` saves that by promising that no cell has a line break.
     """
+    reader = spark.read.options(**READ_OPTIONS).options(multiLine=multiline, enforceSchema=False)
     try:
-        sheet = spark.read.options(**READ_OPTIONS).csv(path, multiLine=multiline, enforceSchema=False)
+        sheet = reader.csv(path)
     except AnalysisException as error:
         raise InputError(f"cannot read the manifest at {path}: {error.getCondition()}") from error
     require_columns(sheet.columns, REQUIRED_COLUMNS, f"the manifest at {path}")
+    if multiline and stored_bytes(sheet) > block_bytes:
+        sheet = reader.csv(in_small_parts(spark, path, block_bytes))
 
     def cell(name):
         return null_if_missing(F.col(name), missing) if name in sheet.columns else F.lit(None).cast("string")
@@ -58,6 +71,23 @@ def read_manifest(
         raise InputError(f"the parts of the manifest at {path} differ in their headers") from error
 
 
+def in_small_parts(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> str:
+    """A folder with the records of the CSV files at `path` in the same order, in files of about `block_bytes`.
+
+    It is `path` itself if that has no larger file, or if its files are compressed or get columns from their folders.
+    """
+    listing = spark.read.format("binaryFile").load(path)
+    files = listing.select(F.col("_metadata.file_path").alias("file_name"), F.col("length").alias("n_bytes"))
+    can_seek = F.col("file_name").rlike(f"^{REACHABLE_URI.pattern}") & ~F.col("file_name").rlike(COMPRESSED)
+    (is_worth_it,) = files.agg(F.bool_and(can_seek) & (F.max("n_bytes") > block_bytes)).first()
+    if not is_worth_it or listing.columns[-1] != "content":
+        return path
+    parts = read_parts(number_rows(plan_parts(files, open_uri, block_bytes), ["file_name", "start"]), open_uri)
+    folder = Folder.at(spark, scratch_dir(spark, "sheet-parts"))
+    for_each_row(parts.select(F.format_string("part-%012d.csv", "position").alias("name"), "content"), folder.write)
+    return folder.path
+
+
 def write_manifest(manifest: DataFrame, path: str) -> None:
     """Write a new folder of CSV parts that `read_manifest(..., missing=())` reads back without loss."""
     manifest.write.options(**DIALECT).csv(path, header=True)
