@@ -11,11 +11,13 @@ def _is_tag(offset: str, tag: str) -> str:
     return f"substr(digits, 2 * {offset} + 1, 8) = hex('{tag}')"
 
 
-SOUND_FILES = f"""sound_files AS (
+def readable_in(files: str) -> str:
+    """A statement of `file_name`, `sampling_rate`, `n_samples` and `is_cut_off` of the WAV files that are not bad."""
+    return f"""
     WITH RECURSIVE
     wavs AS (
         SELECT file_name, hex(content) AS digits, octet_length(content) AS size
-        FROM cache_files WHERE ends_with(file_name, '.wav') AND {_is_tag("0", "RIFF")} AND {_is_tag("8", "WAVE")}),
+        FROM {files} WHERE ends_with(file_name, '.wav') AND {_is_tag("0", "RIFF")} AND {_is_tag("8", "WAVE")}),
     chunks AS (
         SELECT file_name, 12::BIGINT AS start, NULL::BIGINT AS format FROM wavs
         UNION ALL
@@ -25,12 +27,18 @@ SOUND_FILES = f"""sound_files AS (
     headers AS (
         SELECT file_name, {_unsigned("format", 2)} AS encoding, {_unsigned("format + 2", 2)} AS channels,
                {_unsigned("format + 4", 4)} AS sampling_rate, {_unsigned("format + 14", 2)} AS bits,
-               least({_unsigned("start + 4", 4)}, size - start - 8) // nullif(channels * bits // 8, 0) AS n_samples
+               least({_unsigned("start + 4", 4)}, size - start - 8) // nullif(channels * bits // 8, 0) AS n_samples,
+               {_unsigned("start + 4", 4)} > size - start - 8 AS is_cut_off
         FROM chunks JOIN wavs USING (file_name) WHERE start + 8 <= size AND {_is_tag("start", "data")})
-    SELECT file_name, sampling_rate::INT AS sampling_rate, n_samples / sampling_rate AS seconds
+    SELECT file_name, sampling_rate::INT AS sampling_rate, n_samples, is_cut_off
     FROM headers
-    WHERE sampling_rate > 0 AND n_samples > 0
-      AND (encoding = 1 AND bits IN (8, 16, 24, 32) OR encoding = 3 AND bits = 32))"""
+    WHERE sampling_rate > 0 AND channels > 0
+      AND (encoding = 1 AND bits IN (8, 16, 24, 32) OR encoding = 3 AND bits = 32)"""
+
+
+SOUND_FILES = f"""sound_files AS (
+    SELECT file_name, sampling_rate, n_samples / sampling_rate AS seconds
+    FROM ({readable_in("cache_files")}) WHERE n_samples > 0)"""
 
 WINDOW_TRUNCATION = f"""
 WITH {SOUND_FILES}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechprep.operators import transfers
-from speechprep.plans import assemble, download
+from speechprep.plans import assemble, download, repair
 from speechprep.runtime.folder import Folder, is_plain_name
 from speechprep.runtime.scratch import scratch_dir
 from speechprep.sources.files import with_checksum
@@ -58,3 +58,10 @@ def object_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     target = Folder.at(spark, f"{work}/objects")
     outcomes = download.fetch_objects(corpus["manifest"], corpus.store(), target, work)
     return with_checksum(outcomes.drop("raw_url"), target).drop("file_name")
+
+
+def cache_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the cache's damaged files by sound copies from the store, and tell which are beyond repair."""
+    corpus, work = Snapshot(spark, data_dir), scratch_dir(spark, "repair")
+    manifest, cache = corpus.unpack(work)
+    return repair.repair_cache(manifest, corpus.store(), cache, Folder.at(spark, f"{work}/quarantine"), work)

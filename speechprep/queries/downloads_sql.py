@@ -1,7 +1,8 @@
 """The download queries in DuckDB SQL."""
 
+from speechprep.queries.audio_sql import readable_in
 from speechprep.queries.manifest_sql import OBJECTS, PARSED, URLS, repaired
-from speechprep.queries.samples_sql import samples_of
+from speechprep.queries.samples_sql import samples_of, transcripts_in
 
 TASKS = f"""{URLS},
 tasks AS (SELECT row_no, kind, file_name, nullif({repaired("raw")}, '') AS url FROM urls WHERE file_name IS NOT NULL)"""
@@ -76,3 +77,29 @@ completed AS (
     SELECT file_name, content FROM fetched JOIN bucket_objects USING (bucket_name, object_path))
 SELECT *, row_no NOT IN (SELECT row_no FROM ({samples_of("cache_files")})) AS is_new
 FROM ({samples_of("completed")})"""
+
+
+def _judged(files: str) -> str:
+    """A statement of `files` with their `damage`, which is null for a sound one."""
+    return f"""
+    WITH {transcripts_in(files)}
+    SELECT {files}.*,
+           CASE WHEN kind = 'transcript' THEN nullif(status, 'ok') WHEN n_samples IS NULL THEN 'bad'
+                WHEN n_samples = 0 THEN 'empty' WHEN is_cut_off THEN 'cut_off' END AS damage
+    FROM {files} LEFT JOIN transcripts USING (file_name) LEFT JOIN ({readable_in(files)}) USING (file_name)"""
+
+
+CACHE_REPAIR = f"""
+WITH {TASKS},
+named AS (SELECT DISTINCT file_name, kind, content FROM tasks JOIN cache_files USING (file_name)),
+damaged AS (FROM ({_judged("named")}) WHERE damage IS NOT NULL),
+offered AS (
+    SELECT row_no || ':' || tasks.file_name AS file_name, tasks.file_name AS target, kind, row_no, content
+    FROM tasks SEMI JOIN damaged USING (file_name)
+    JOIN bucket_objects ON url = 'gs://' || bucket_name || '/' || object_path WHERE content IS NOT NULL GROUP BY ALL),
+chosen AS (
+    SELECT target, min(row_no) AS source_row, arg_min(content, row_no) AS replacement
+    FROM ({_judged("offered")}) WHERE damage IS NULL GROUP BY target)
+SELECT file_name, kind, damage, if(source_row IS NULL, 'unrepaired', 'replaced') AS outcome, source_row,
+       octet_length(coalesce(replacement, content)) AS n_bytes, sha256(coalesce(replacement, content)) AS sha256
+FROM damaged LEFT JOIN chosen ON target = file_name"""
