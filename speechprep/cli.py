@@ -5,7 +5,7 @@ import contextlib
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +15,9 @@ from speechprep.functions.urls import STORE_SCHEME, WEB_PREFIX
 from speechprep.operators.augment import OFF
 from speechprep.operators.benchmark import TEST_SET, Slice
 from speechprep.operators.tokenizer import Tokenizer
-from speechprep.plans import assemble, audit, download, evaluate, prepare, recognize
-from speechprep.recognizer.adapters import Tuning
+from speechprep.plans import assemble, audit, download, evaluate, prepare, recognize, repair, tune
+from speechprep.recognizer.adapters import ACCUMULATED, Tuning
+from speechprep.recognizer.model import Recognizer
 from speechprep.runtime.folder import Folder
 from speechprep.runtime.session import build_session
 from speechprep.sources.caches import FolderCache
@@ -34,25 +35,33 @@ OPTIONS = {
     "benchmark": {"required": True, "help": "the benchmark utterances, as Parquet"},
     "predictions": {"required": True, "help": "the models' output, as Parquet"},
     "model": {"required": True, "help": "the folder that the command 'train' wrote"},
-    "adapter": {"required": True, "help": "the folder that the command 'finetune' wrote"},
+    "adapter": {"required": True, "help": "the folder that 'finetune' or 'train-adapter' wrote"},
+    "recordings": {"required": True, "help": "a folder of WAV files of any length"},
+    "quarantine": {"required": True, "help": "the folder that keeps the old bytes of replaced files"},
     "prepared": {"required": True, "help": "the folder that the command 'prepare' wrote"},
     "epoch": {"default": 0, "type": int, "help": "which shuffle of the training samples to lay out"},
     "tries": {"default": FileStore.n_tries, "type": int, "help": "how often to ask for an object if errors may pass"},
     "store": {"default": STORE_SCHEME, "help": "gs:// or a mirror folder with one subfolder per bucket"},
     "web-prefix": {"default": WEB_PREFIX, "help": "how the store's web addresses begin"},
-    "single-line": {"action": "store_true", "help": "no cell of the manifest has a line break, so it can be split"},
+    "single-line": {"action": "store_true", "help": "no cell of the manifest has a line break, which saves a pass"},
     "recipe": {"default": "standard", "choices": list(RECIPES), "help": "how to clean, augment and split"},
     "no-augment": {"action": "store_true", "help": "leave all waveforms unchanged"},
     "clean-validation": {"action": "store_true", "help": "augment only the training samples"},
     "all-segments": {"action": "store_true", "help": "use all segments of a transcript, not only the first"},
     "seed": {"default": SEED, "type": int, "help": "the seed of all random choices"},
-    "steps": {"default": Tuning.max_steps, "type": int, "help": "the number of optimiser steps"},
+    "steps": {"dest": "max_steps", "type": int, "help": "the number of optimiser steps"},
+    "warmup-steps": {"type": int, "help": "the steps over which the learning rate rises"},
+    "learning-rate": {"type": float, "help": "the learning rate after the warm-up"},
+    "batch-size": {"type": int, "help": "the samples in a batch"},
+    "batches-per-step": {"type": int, "help": "the batches in a step"},
+    "lanes": {"type": int, "help": "tasks that train side by side; with 1 each step is exactly one update"},
     "lang": {"default": TEST_SET.lang, "help": "the benchmark language"},
     "split": {"default": TEST_SET.split, "help": "the benchmark split"},
 }
 CORPUS = ("manifest", "single-line", "cache")
 STORE = ("store", "web-prefix", "tries")
 RECIPE = ("vocab", "recipe", "no-augment", "clean-validation", "all-segments", "seed")
+TUNING = ("steps", "warmup-steps", "learning-rate", "batch-size", "batches-per-step")
 BENCHMARK = ("benchmark", "lang", "split")
 
 log = logging.getLogger("speechprep")
@@ -86,6 +95,11 @@ def _recipe(args) -> prepare.Recipe:
     )
 
 
+def _tuning(args, defaults: Tuning) -> Tuning:
+    given = {field.name: getattr(args, field.name, None) for field in fields(Tuning)}
+    return replace(defaults, **{name: value for name, value in given.items() if value is not None})
+
+
 def _download(spark, args):
     """Fetch the manifest's files that the cache lacks; run it again to resume."""
     download.download_corpus(*_transfer(spark, args))
@@ -96,6 +110,13 @@ def _assemble(spark, args):
     assemble.download_and_assemble(*_transfer(spark, args))
 
 
+def _repair(spark, args):
+    """Replace the cache's damaged files by sound copies from the store, keeping the old bytes in quarantine."""
+    store, cache = FileStore.at(spark, args.store, args.tries), Folder.existing(spark, args.cache)
+    quarantine = Folder.at(spark, args.quarantine)
+    repair.repair_cache(_manifest(spark, args), store, cache, quarantine, args.output, args.web_prefix)
+
+
 def _audit(spark, args):
     """Check under which name each recording's audio is cached."""
     manifest, cache = _corpus(spark, args)
@@ -125,7 +146,7 @@ def _train(spark, args):
 
 
 def _finetune(spark, args):
-    """Prepare the corpus, fine-tune a recogniser on it, and compare both models on the benchmark."""
+    """Prepare the corpus, fine-tune a recogniser on it and compare both models; run it again to resume."""
     recognize.finetune_and_evaluate(
         Folder.existing(spark, args.model),
         *_corpus(spark, args),
@@ -133,11 +154,26 @@ def _finetune(spark, args):
         evaluate.read_benchmark(spark, args.benchmark, with_audio=True),
         args.output,
         _recipe(args),
-        Tuning(max_steps=args.steps, seed=args.seed),
+        _tuning(args, Tuning()),
         Slice(args.lang, args.split),
     )
 
 
+def _train_adapter(spark, args):
+    """Train an adapter with one update per step from all its batches, and log every update."""
+    model, tokenizer = Recognizer.load(Folder.existing(spark, args.model)), _tokenizer(spark, args)
+    tuning = _tuning(args, ACCUMULATED)
+    prepared = tune.prepare_whole(*_corpus(spark, args), tokenizer, args.output, _recipe(args))
+    tune.train_adapter(model, prepared, tokenizer, args.output, tuning)
+
+
+def _transcribe(spark, args):
+    """Write timed transcripts of all recordings in a folder, with a saved recogniser and adapter."""
+    saved = Folder.existing(spark, args.model), Folder.existing(spark, args.adapter)
+    recordings = Folder.existing(spark, args.recordings)
+    recognize.transcribe_folder(spark, *saved, _tokenizer(spark, args), recordings, args.output)
+
+
 def _evaluate(spark, args):
     """Transcribe the benchmark with a saved recogniser, without and with a saved adapter, and compare the two."""
     saved = Folder.existing(spark, args.model), Folder.existing(spark, args.adapter)
@@ -169,12 +205,15 @@ def _report(spark, args):
 COMMANDS = {
     "download": (_download, [*CORPUS, *STORE]),
     "assemble": (_assemble, [*CORPUS, *STORE]),
+    "repair": (_repair, [*CORPUS, *STORE, "quarantine"]),
     "audit": (_audit, CORPUS),
     "prepare": (_prepare, [*CORPUS, *RECIPE]),
     "batch": (_batch, ["prepared", "vocab", "epoch", "seed"]),
     "prepare-benchmark": (_prepare_benchmark, [*BENCHMARK, "vocab"]),
     "train": (_train, BENCHMARK),
-    "finetune": (_finetune, ["model", *CORPUS, *RECIPE, "steps", *BENCHMARK]),
+    "finetune": (_finetune, ["model", *CORPUS, *RECIPE, *TUNING, "lanes", *BENCHMARK]),
+    "train-adapter": (_train_adapter, ["model", *CORPUS, *RECIPE, *TUNING]),
+    "transcribe": (_transcribe, ["model", "adapter", "vocab", "recordings"]),
     "evaluate": (_evaluate, ["model", "adapter", "vocab", *BENCHMARK]),
     "select-checkpoints": (_select_checkpoints, ["predictions", "vocab"]),
     "rescore": (_rescore, [*BENCHMARK, "predictions"]),

@@ -55,14 +55,16 @@ def screen(utterances: DataFrame, *more: str) -> DataFrame:
     return utterances.select("utterance_id", "raw_transcription", *more, reason.alias("reason"))
 
 
-def audible(utterances: DataFrame) -> DataFrame:
-    """`utterance_id`, `samples` and `sampling_rate` of the utterances with sound at any rate, with text or without."""
-    return utterances.where(_silence_reason().isNull()).select("utterance_id", "audio.samples", "audio.sampling_rate")
+def audible(utterances: DataFrame, *more: str) -> DataFrame:
+    """`utterance_id`, `samples`, `sampling_rate` and `more` of those with sound at any rate, with text or without."""
+    columns = ["utterance_id", "audio.samples", "audio.sampling_rate", *more]
+    return utterances.where(_silence_reason().isNull()).select(columns)
 
 
-def inaudible(utterances: DataFrame) -> DataFrame:
-    """`utterance_id` and `reason` of those that are not `audible`."""
-    return utterances.select("utterance_id", _silence_reason().alias("reason")).dropna(subset="reason")
+def screen_audio(utterances: DataFrame, *more: str) -> DataFrame:
+    """`utterance_id`, `more` and `seconds` of all utterances, with a `reason` for those that are not `audible`."""
+    seconds = F.try_divide(F.array_size("audio.samples"), "audio.sampling_rate")
+    return utterances.select("utterance_id", *more, seconds.alias("seconds"), _silence_reason().alias("reason"))
 
 
 def _silence_reason() -> Column:

@@ -40,6 +40,12 @@ def score_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
+def score_characters(pairs: DataFrame) -> DataFrame:
+    """Add `ref_chars`, and the `char_edits` in code points between `reference` and `hypothesis`."""
+    char_edits = F.levenshtein("reference", "hypothesis")
+    return pairs.withColumns({"ref_chars": F.length("reference"), "char_edits": char_edits})
+
+
 def error_sums(count_as: str) -> list[Column]:
     """The aggregates of scored rows: their number, `edits`, `ref_words` and `wer`."""
     return [

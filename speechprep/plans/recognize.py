@@ -1,118 +1,71 @@
-"""Training, fine-tuning and comparing recognisers, from the corpus to the result files."""
+"""Training and comparing recognisers, and putting a tuned one to use."""
 
 import logging
 from collections.abc import Mapping
-from dataclasses import replace
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechprep.errors import InputError
+from speechprep.functions.signal import HOP_LENGTH, SAMPLING_RATE
 from speechprep.operators import benchmark
-from speechprep.operators.batching import assign_batches
 from speechprep.operators.benchmark import TEST_SET, Slice
-from speechprep.operators.checkpoints import is_saved
-from speechprep.operators.scoring import BASELINE, TUNED, error_sums, score_pairs
-from speechprep.operators.splits import TRAIN, VALIDATION
+from speechprep.operators.cache import AUDIO, is_kind, match_files
+from speechprep.operators.scoring import BASELINE, TUNED, error_sums, score_characters, score_pairs
+from speechprep.operators.splits import TRAIN
 from speechprep.operators.tokenizer import Tokenizer
+from speechprep.operators.transcripts import whole_transcripts
 from speechprep.plans.evaluate import compare_models, write_evaluation_report
-from speechprep.plans.prepare import STANDARD, Recipe, prepare_training_set
-from speechprep.recognizer.adapters import Adapter, Tuning, align_samples, fine_tune
+from speechprep.plans.prepare import STANDARD, Recipe
+from speechprep.plans.tune import start_or_resume
+from speechprep.recognizer.adapters import Adapter, Tuning
 from speechprep.recognizer.model import Recognizer
-from speechprep.recognizer.training import feature_levels, generate, train, transcribe, waveform_levels
+from speechprep.recognizer.recordings import join_segments, transcribe_segments
+from speechprep.recognizer.runs import Run
+from speechprep.recognizer.training import can_align, decoding_batches, generate, train, transcribe, waveform_levels
 from speechprep.runtime.folder import Folder
-from speechprep.runtime.scratch import stage
+from speechprep.runtime.scratch import checkpoint
 from speechprep.sources.caches import Cache
+from speechprep.sources.files import read_formats
+from speechprep.sources.listing import list_files
+from speechprep.sources.sidecars import PLACE, with_places
 from speechprep.sources.tables import report_skipped, write_table
 
 log = logging.getLogger(__name__)
 
-KEPT_ADAPTER = "adapter"
-
 
 def pretrain(utterances: DataFrame, model_dir: str, lang: str = TEST_SET.lang) -> Recognizer:
-    """Train on the training split of one benchmark language, save the model, and return it as loaded back."""
-    examples = waveform_levels(benchmark.usable(Slice(lang, TRAIN).of(utterances)))
+    """Train on the training split of one benchmark language, save the model, and return it as loaded back.
+
+    Utterances with more characters than frames teach nothing, and are listed in `unalignable`.
+    """
+    heard = waveform_levels(benchmark.usable(Slice(lang, TRAIN).of(utterances)))
+    examples = checkpoint(heard.withColumnRenamed("raw_transcription", "text"))
+    too_short = examples.where(~can_align()).select("utterance_id")
+    report_skipped(too_short, f"{model_dir}/unalignable", "utterances that are too short for their text")
     folder = Folder.at(utterances.sparkSession, model_dir)
-    train(examples.withColumnRenamed("raw_transcription", "text")).save(folder)
+    train(examples).save(folder)
     return Recognizer.load(folder)
 
 
+def load_or_pretrain(utterances: DataFrame, folder: Folder, lang: str = TEST_SET.lang) -> Recognizer:
+    """The folder's model, which is trained first only if there is none."""
+    return Recognizer.load(folder) if Recognizer.is_saved(folder) else pretrain(utterances, folder.path, lang)
+
+
 def train_and_test(utterances: DataFrame, output_dir: str, part: Slice = TEST_SET) -> DataFrame:
     """Pretrain a model, write its scored hypotheses for `part` to the table `transcripts`, and log its rate."""
     model = pretrain(utterances, output_dir, part.lang)
     heard = transcribe(waveform_levels(benchmark.usable(part.of(utterances))), model)
-    scored = score_pairs(heard.withColumnRenamed("raw_transcription", "reference")).withColumns(
-        {"ref_chars": F.length("reference"), "char_edits": F.levenshtein("reference", "hypothesis")}
-    )
+    scored = score_characters(score_pairs(heard.withColumnRenamed("raw_transcription", "reference")))
     transcripts = write_table(scored, f"{output_dir}/transcripts")
     log.info("word error rate on %s: %s", part, transcripts.agg(*error_sums("n_utterances")).first().wer)
     return transcripts
 
 
-def prepare_and_tune(
-    model: Recognizer,
-    manifest: DataFrame,
-    cache: Cache,
-    tokenizer: Tokenizer,
-    output_dir: str,
-    recipe: Recipe = STANDARD,
-    tuning: Tuning | None = None,
-) -> DataFrame:
-    """`prepare_training_set` with every recording heard to its end, and then `tune_adapter`."""
-    prepared = prepare_training_set(manifest, cache, tokenizer, output_dir, replace(recipe, whole_audio=True))
-    return tune_adapter(model, prepared, tokenizer, output_dir, tuning or Tuning(seed=recipe.seed))
-
-
-def tune_adapter(
-    model: Recognizer, prepared: DataFrame, tokenizer: Tokenizer, output_dir: str, tuning: Tuning
-) -> DataFrame:
-    """Fine-tune on prepared samples, save the checkpoints, and keep the one with the fewest edits as `adapter.npz`.
-
-    Writes the tables `trainer_log` and `unusable_samples`. Returns one row per evaluation, with the mean `loss` since
-    the one before, and `is_best` marking the checkpoint that was kept.
-    """
-    spark = prepared.sparkSession
-    aligned = stage(align_samples(model, _examples(prepared, TRAIN, tokenizer)), "aligned")
-    report_skipped(aligned["row_no", "reason"].dropna(), f"{output_dir}/unusable_samples", "unusable samples")
-    samples = aligned.where(F.col("reason").isNull()).drop("reason")
-    held_out = stage(_examples(prepared, VALIDATION, tokenizer).withColumnRenamed("text", "reference"), "validation")
-    if not (n_samples := samples.count()) or held_out.isEmpty():
-        raise InputError("fine-tuning needs at least one usable training sample and one validation sample")
-
-    folder, snapshots, entries = Folder.at(spark, output_dir), {}, []
-    for step, adapter, losses in fine_tune(model, samples, tuning):
-        snapshots[str(step)] = adapter.applied_to(model)
-        for logged, loss in zip(range(step - tuning.eval_every + tuning.log_every, step + 1, tuning.log_every), losses):
-            log.info("step %d: loss %.4f", logged, loss)
-            entries.append({"step": logged, "samples_seen": tuning.samples_seen(logged, n_samples), "loss": loss})
-        if step % tuning.save_every == 0:
-            adapter.save(folder, f"checkpoint-{step}")
-
-    # No evaluation steers the training, so all of them share one pass over the validation samples.
-    heard = score_pairs(generate(assign_batches(held_out, ["row_no"]), snapshots, tokenizer))
-    rates = heard.groupBy(F.col("model").cast("bigint").alias("step")).agg(*error_sums("n_validation"))
-    entries = spark.createDataFrame(pa.Table.from_pylist(entries)).join(rates, "step", "left")
-    trainer_log = write_table(entries, f"{output_dir}/trainer_log")
-
-    best_step = trainer_log.where(is_saved(tuning.save_every)).orderBy("edits", "step").first().step
-    Adapter.load(folder, f"checkpoint-{best_step}").save(folder, KEPT_ADAPTER)
-    summary = [(F.avg if name == "loss" else F.max)(name).alias(name) for name in trainer_log.columns]
-    evaluations = trainer_log.groupBy(F.ceil(F.col("step") / tuning.eval_every)).agg(*summary)
-    marks = [is_saved(tuning.save_every).alias("saved"), (F.col("step") == best_step).alias("is_best")]
-    return evaluations.select(*trainer_log.columns, *marks)
-
-
-def _examples(prepared: DataFrame, side: str, tokenizer: Tokenizer) -> DataFrame:
-    samples = tokenizer.decode(prepared.where(F.col("split") == side), text="labels")
-    return feature_levels(samples.select("row_no", "text", "features"))
-
-
 def load_models(model_folder: Folder, adapter_folder: Folder) -> dict[str, Recognizer]:
-    """A saved recogniser as 'baseline', and as 'tuned' with the adapter that `tune_adapter` kept."""
+    """A saved recogniser as 'baseline', and as 'tuned' with a saved adapter. It is an error if either is missing."""
     model = Recognizer.load(model_folder)
-    return {BASELINE: model, TUNED: Adapter.load(adapter_folder, KEPT_ADAPTER).applied_to(model)}
+    return {BASELINE: model, TUNED: Adapter.load(adapter_folder).applied_to(model)}
 
 
 def transcribe_benchmark(
@@ -126,10 +79,15 @@ def transcribe_benchmark(
 
     The utterances without usable audio are listed in `unheard`.
     """
-    chosen = part.of(utterances)
-    report_skipped(benchmark.inaudible(chosen), f"{output_dir}/unheard", "utterances without usable audio")
-    levels = stage(waveform_levels(benchmark.audible(chosen)), "levels")
-    predictions = generate(assign_batches(levels, ["utterance_id"]), models, tokenizer).select(
+    chosen = with_places(part.of(utterances))
+    screened = checkpoint(benchmark.screen_audio(chosen, *PLACE))
+    unheard = screened["utterance_id", "reason"].dropna()
+    report_skipped(unheard, f"{output_dir}/unheard", "utterances without usable audio")
+
+    n_frames = F.ceil(F.col("seconds") * SAMPLING_RATE / HOP_LENGTH).alias("n_frames")
+    lengths = screened.where(F.col("reason").isNull()).select(*PLACE, "utterance_id", n_frames)
+    batches = decoding_batches(waveform_levels(benchmark.audible(chosen, *PLACE)), lengths, "utterance_id")
+    predictions = generate(batches, models, tokenizer).select(
         F.monotonically_increasing_id().alias("prediction_id"),
         "model",
         "utterance_id",
@@ -162,11 +120,45 @@ def finetune_and_evaluate(
     utterances: DataFrame,
     output_dir: str,
     recipe: Recipe = STANDARD,
-    tuning: Tuning | None = None,
+    tuning: Tuning = Tuning(),
     part: Slice = TEST_SET,
 ) -> DataFrame:
-    """Prepare the corpus, fine-tune a saved recogniser on it, and compare both models in `report.csv`."""
-    prepare_and_tune(Recognizer.load(model_folder), manifest, cache, tokenizer, output_dir, recipe, tuning)
-    models = load_models(model_folder, Folder.at(manifest.sparkSession, output_dir))
-    predictions = transcribe_benchmark(models, utterances, tokenizer, output_dir, part)
+    """Fine-tune a saved recogniser on the corpus, or resume doing so, and compare both models in `report.csv`."""
+    run = Run.at(manifest.sparkSession, output_dir)
+    start_or_resume(run, Recognizer.load(model_folder), manifest, cache, tokenizer, recipe, tuning)
+    predictions = transcribe_benchmark(load_models(model_folder, run.folder), utterances, tokenizer, output_dir, part)
     return write_evaluation_report(utterances, predictions, f"{output_dir}/report.csv", part)
+
+
+def transcribe_folder(
+    spark: SparkSession,
+    model_folder: Folder,
+    adapter_folder: Folder,
+    tokenizer: Tokenizer,
+    recordings: Folder,
+    output_dir: str,
+) -> DataFrame:
+    """Write the timed `segments` and the whole `transcripts` of all WAV files in a folder, and return the latter.
+
+    It takes a saved recogniser and adapter, and no manifest. Files without sound are listed in `undecodable_audio`.
+    """
+    model = load_models(model_folder, adapter_folder)[TUNED]
+    formats = checkpoint(read_formats(list_files(spark, recordings).where(is_kind(AUDIO)), recordings))
+    has_sound = F.col("status") == "ok"
+    skipped = formats.where(~has_sound).select("file_name", "status")
+    report_skipped(skipped, f"{output_dir}/undecodable_audio", "undecodable files")
+    segments = transcribe_segments(formats.where(has_sound), recordings, model, tokenizer)
+    return write_table(join_segments(write_table(segments, f"{output_dir}/segments")), f"{output_dir}/transcripts")
+
+
+def compare_with_cache(transcripts: DataFrame, manifest: DataFrame, cache: Cache) -> DataFrame:
+    """Add `ref_chars` and `char_edits` to the rows of `transcribe_folder`, null for audio without a usable transcript.
+
+    The reference is the text of all segments of the transcript that the first manifest row pairs the audio with.
+    """
+    rows = manifest.select("row_no", "recording_id")
+    files = cache.inspect(rows, with_headers=False)
+    matched = match_files(rows, files.audio.unionByName(whole_transcripts(files.transcripts), allowMissingColumns=True))
+    paired = matched.select("row_no", "audio.file_name", "transcript.full_text").dropna()
+    references = paired.groupBy("file_name").agg(F.min_by("full_text", "row_no").alias("reference"))
+    return score_characters(transcripts.join(references, "file_name", "left")).drop("reference")

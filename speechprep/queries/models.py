@@ -2,18 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from speechprep.plans import recognize
+from speechprep.plans import recognize, tune
+from speechprep.recognizer.runs import Run
 from speechprep.runtime.folder import Folder
 from speechprep.runtime.scratch import scratch_dir
+from speechprep.sources.caches import FolderCache
 from speechprep.sources.snapshot import Snapshot
 
 
+def tune_snapshot(corpus: Snapshot, run: Run) -> DataFrame:
+    """Start a run on a snapshot or resume the one in its folder, which also holds the frozen model."""
+    model = recognize.load_or_pretrain(corpus["eval_utterances"], run.folder)
+    return tune.start_or_resume(run, model, corpus["manifest"], corpus.cache(), corpus.tokenizer())
+
+
 def _pretrain_and_tune(corpus: Snapshot) -> tuple[Folder, DataFrame]:
     """The folder that holds the recogniser and its adapter, and the evaluations of the training run."""
-    work = scratch_dir(corpus.spark, "tuning")
-    model = recognize.pretrain(corpus["eval_utterances"], work)
-    evaluations = recognize.prepare_and_tune(model, corpus["manifest"], corpus.cache(), corpus.tokenizer(), work)
-    return Folder.at(corpus.spark, work), evaluations
+    run = Run.at(corpus.spark, scratch_dir(corpus.spark, "tuning"))
+    return run.folder, tune_snapshot(corpus, run)
 
 
 def recognizer_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +30,15 @@ def recognizer_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adapter_finetune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fine-tune a rank-8 adapter on the corpus for 2000 steps, and give loss and error rate at each evaluation."""
-    return _pretrain_and_tune(Snapshot(spark, data_dir))[1]
+    return tune.learning_curve(_pretrain_and_tune(Snapshot(spark, data_dir))[1])
+
+
+def accumulated_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train an adapter with one update per step from eight batches of four, and give the log of all 2000 updates."""
+    corpus, work = Snapshot(spark, data_dir), scratch_dir(spark, "updates")
+    model, tokenizer = recognize.pretrain(corpus["eval_utterances"], work), corpus.tokenizer()
+    prepared = tune.prepare_whole(corpus["manifest"], corpus.cache(), tokenizer, work)
+    return tune.train_adapter(model, prepared, tokenizer, work)
 
 
 def transcribe_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +65,12 @@ def finetune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     recognize.pretrain(utterances, work)
     inputs = corpus["manifest"], corpus.cache(), corpus.tokenizer(), utterances
     return recognize.finetune_and_evaluate(Folder.at(spark, work), *inputs, work)
+
+
+def transcribe_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transcribe every recording of the cache folder whole with the saved tuned model, and compare with its text."""
+    corpus, work = Snapshot(spark, data_dir), scratch_dir(spark, "recordings")
+    saved, _ = _pretrain_and_tune(corpus)
+    recordings = corpus.unpack_files("cache_files", f"{work}/cache")
+    transcripts = recognize.transcribe_folder(spark, saved, saved, corpus.tokenizer(), recordings, work)
+    return recognize.compare_with_cache(transcripts, corpus["manifest"], FolderCache(recordings))

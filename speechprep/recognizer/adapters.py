@@ -1,45 +1,43 @@
-"""Fine-tuning a frozen recogniser through a low-rank adapter (Hu et al., 2021).
-
-A Spark job per optimiser step would spend its time on scheduling. So each batch of a step has a lane of its own, each
-lane takes the steps between two evaluations by itself, and then the lanes' adapters and optimiser states are averaged:
-local SGD (Stich, 2019). A step takes the same number of samples from a corpus of any size.
-"""
+"""Low-rank adapters of a frozen recogniser (Hu et al., 2021), their loss, and the optimiser that trains them."""
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from speechprep.errors import InputError
-from speechprep.functions.draws import SEED, random_bits
-from speechprep.functions.labels import LOSS_MASK
-from speechprep.functions.numbers import floor_div
-from speechprep.operators.batching import BATCH_SIZE, BATCHES_PER_STEP, assign_batches
+from speechprep.functions.draws import SEED
+from speechprep.operators.batching import BATCH_SIZE, BATCHES_PER_STEP
 from speechprep.operators.checkpoints import EVAL_EVERY, LAST_STEP, LOG_EVERY, SAVE_EVERY
-from speechprep.recognizer.model import N_INPUTS, Recognizer, frames_of, inputs_of, load_arrays, save_arrays
-from speechprep.runtime.batches import extend_rows
+from speechprep.recognizer.model import N_INPUTS, Recognizer, inputs_of, load_arrays, save_arrays
 from speechprep.runtime.folder import Folder
-from speechprep.runtime.scratch import checkpoint
 
 # How slowly Adam forgets the mean and the square of the gradient.
 MEAN_DECAY, SQUARE_DECAY = 0.9, 0.999
 
+# Lower scores would give subnormal probabilities, with which a processor calculates many times more slowly.
+NEGLIGIBLE_SCORE = -40
+
 
 @dataclass(frozen=True)
 class Tuning:
+    """A step takes `batches_per_step` batches of `batch_size` samples, from a corpus of any size.
+
+    With one lane their gradients are accumulated into the step's only update. Several `lanes` share the batches, each
+    updates a copy of the adapter, and the copies are averaged every `eval_every` steps: local SGD (Stich, 2019).
+    """
+
     rank: int = 8
     alpha: float = 32
     dropout: float = 0.1
     learning_rate: float = 1e-3
     batch_size: int = BATCH_SIZE
     batches_per_step: int = BATCHES_PER_STEP
+    lanes: int = BATCHES_PER_STEP
     warmup_steps: int = 100
     max_steps: int = LAST_STEP
     log_every: int = LOG_EVERY
@@ -48,9 +46,11 @@ class Tuning:
     seed: int = SEED
 
     def __post_init__(self):
-        periods = (self.log_every, self.eval_every, self.save_every, self.max_steps)
-        if min(periods) <= 0 or any(longer % shorter for shorter, longer in itertools.pairwise(periods)):
-            raise InputError("each of log_every, eval_every, save_every and max_steps must divide the next")
+        periods = (self.log_every, self.eval_every, self.save_every)
+        if min(*periods, self.rank, self.batch_size, self.batches_per_step, self.lanes, self.max_steps) <= 0:
+            raise InputError("the rank and the numbers of samples, batches, lanes and steps must be positive")
+        if any(longer % shorter for shorter, longer in itertools.pairwise(periods)):
+            raise InputError("each of log_every, eval_every and save_every must divide the next")
 
     @property
     def samples_per_step(self) -> int:
@@ -65,12 +65,16 @@ class Tuning:
         return n_passes * n_samples + n_steps * self.samples_per_step
 
     def rate_at(self, step: int) -> float:
-        """Rises evenly during the warm-up, and then falls evenly towards zero."""
+        """Rises evenly from zero during the warm-up, and then falls evenly towards zero."""
         if step <= self.warmup_steps:
-            return self.learning_rate * step / self.warmup_steps
+            return self.learning_rate * (step - 1) / self.warmup_steps
         return self.learning_rate * (self.max_steps - step + 1) / (self.max_steps - self.warmup_steps)
 
 
+# Small steps with exactly one update each, as they suit a large pretrained model.
+ACCUMULATED = Tuning(learning_rate=5e-6, lanes=1)
+
+
 @dataclass(frozen=True, eq=False)
 class Adapter:
     """Two thin matrices, stacked in `factors`, whose product times `scale` is added to the frozen weights."""
@@ -84,114 +88,71 @@ class Adapter:
             raise InputError("the adapter was made for another recogniser")
         return replace(model, weights=model.weights + self.scale * down @ up.T)
 
-    def save(self, folder: Folder, name: str) -> None:
+    def save(self, folder: Folder, name: str = "adapter") -> None:
         save_arrays(folder, name, factors=self.factors, scale=np.array(self.scale))
 
     @classmethod
-    def load(cls, folder: Folder, name: str) -> Adapter:
+    def load(cls, folder: Folder, name: str = "adapter") -> Adapter:
         arrays = load_arrays(folder, name)
         return cls(arrays["factors"], float(arrays["scale"]))
 
 
-class Progress(NamedTuple):
-    """Where training stands at an evaluation; `losses` are the means of each `log_every` steps since the last one."""
+class Optimizer(NamedTuple):
+    """All that the steps after `step` depend on: the adapter, and Adam's `mean` and `square` of its gradient."""
 
     step: int
     adapter: Adapter
-    losses: list[float]
-
-
-def align_samples(model: Recognizer, examples: DataFrame) -> DataFrame:
-    """`frames` and their `targets` by the frozen model in place of `levels` and `text`, or the `reason` for none."""
-
-    def align(levels, text):
-        targets = model.align(levels, text)
-        counts = targets != LOSS_MASK
-        if not counts.any():
-            return {"reason": "fewer_frames_than_characters" if len(targets) < len(text) else "no_known_character"}
-        return {"frames": frames_of(levels)[counts].tobytes(), "targets": targets[counts].astype(np.int32).tobytes()}
-
-    adds = "frames binary, targets binary, reason string"
-    return extend_rows(examples, align, ["levels", "text"], adds, ["levels", "text"])
-
-
-def schedule(samples: DataFrame, n_samples: int, tuning: Tuning) -> DataFrame:
-    """`row_no`, `step` and `lane` of every use of a sample, in passes that are each shuffled anew."""
-    steps_per_pass, batch_no = tuning.steps_per_pass(n_samples), F.col("batch_no")
-    passes = F.sequence(F.lit(0), F.lit((tuning.max_steps - 1) // steps_per_pass))
-    uses = samples.select("row_no", F.explode(passes).alias("pass"))
-    order = [random_bits(tuning.seed, "tuning", "pass", "row_no"), "row_no"]
-    step = F.col("pass") * steps_per_pass + floor_div(batch_no, tuning.batches_per_step) + 1
-    return (
-        assign_batches(uses, order, ["pass"], tuning.batch_size)
-        .select("row_no", step.alias("step"), (batch_no % tuning.batches_per_step).cast("int").alias("lane"))
-        .where(F.col("step") <= tuning.max_steps)
-    )
-
-
-def fine_tune(model: Recognizer, samples: DataFrame, tuning: Tuning) -> Iterator[Progress]:
-    """Learn from one or more rows of `row_no`, `frames` and `targets`."""
-    steps = F.collect_list("step").alias("steps")
-    uses = schedule(samples, samples.count(), tuning).groupBy("lane", "row_no").agg(steps)
-    lanes = checkpoint(samples.join(uses, "row_no").repartitionById(tuning.batches_per_step, "lane"))
-    # The factors and Adam's two moments. The second factor starts at zero, and so training from the frozen model.
-    state = np.zeros((3, N_INPUTS + len(model.alphabet), tuning.rank), np.float32)
-    state[0, :N_INPUTS] = np.random.default_rng(tuning.seed).normal(0, N_INPUTS**-0.5, (N_INPUTS, tuning.rank))
-    for done in range(0, tuning.max_steps, tuning.eval_every):
-        state, losses = _advance(lanes, model, state, done, tuning)
-        logged = losses.reshape(-1, tuning.log_every).mean(axis=1).tolist()
-        yield Progress(done + tuning.eval_every, Adapter(state[0], tuning.alpha / tuning.rank), logged)
-
-
-def _advance(
-    lanes: DataFrame, model: Recognizer, state: np.ndarray, done: int, tuning: Tuning
-) -> tuple[np.ndarray, np.ndarray]:
-    """Let every lane take the steps up to the next evaluation; give their mean state and each step's mean loss."""
-
-    def train_lane(batches):
-        if samples := [row for batch in batches for row in batch.to_pylist()]:
-            reached, losses = _take_steps(samples, model, state, done, tuning)
-            yield pa.record_batch({"lane": [samples[0]["lane"]], "state": [reached.ravel()], "losses": [losses]})
-
-    due = F.filter("steps", lambda step: step.between(done + 1, done + tuning.eval_every))
-    trained = lanes.withColumn("steps", due).where(F.size("steps") > 0)
-    results = sorted(trained.mapInArrow(train_lane, "lane bigint, state array<float>, losses array<double>").collect())
-    mean_state = np.mean([row.state for row in results], axis=0).reshape(state.shape).astype(np.float32)
-    return mean_state, np.nanmean([row.losses for row in results], axis=0)
-
-
-def _take_steps(
-    samples: list[dict], model: Recognizer, state: np.ndarray, done: int, tuning: Tuning
-) -> tuple[np.ndarray, np.ndarray]:
-    """Adam on one lane's batches. A step in which the lane has no batch has the loss NaN."""
-    random = np.random.default_rng([tuning.seed, samples[0]["lane"], done])
-    uses = sorted((step, each["row_no"], each["frames"], each["targets"]) for each in samples for step in each["steps"])
-    (factors, mean, square), losses = state, np.full(tuning.eval_every, np.nan)
-    for step, batch in itertools.groupby(uses, lambda use: use[0]):
-        _, _, frames, targets = zip(*batch)
-        inputs, targets = inputs_of(b"".join(frames)), np.frombuffer(b"".join(targets), np.int32)
-        thinned = inputs * (random.random(inputs.shape, np.float32) >= tuning.dropout) / (1 - tuning.dropout)
-        adapter = Adapter(factors, tuning.alpha / tuning.rank)
-        losses[step - done - 1], gradient = _cross_entropy(model, adapter, inputs, thinned, targets)
-
-        mean = MEAN_DECAY * mean + (1 - MEAN_DECAY) * gradient
-        square = SQUARE_DECAY * square + (1 - SQUARE_DECAY) * gradient**2
+    mean: np.ndarray
+    square: np.ndarray
+
+    @classmethod
+    def fresh(cls, model: Recognizer, tuning: Tuning) -> Optimizer:
+        """The second factor is zero, so training starts from the frozen model."""
+        factors, mean, square = np.zeros((3, N_INPUTS + len(model.alphabet), tuning.rank), np.float32)
+        factors[:N_INPUTS] = _random(tuning.seed).normal(0, N_INPUTS**-0.5, (N_INPUTS, tuning.rank))
+        return cls(0, Adapter(factors, tuning.alpha / tuning.rank), mean, square)
+
+    def arrays(self) -> np.ndarray:
+        return np.stack([self.adapter.factors, self.mean, self.square])
+
+    def moved_to(self, step: int, arrays: Sequence[np.ndarray]) -> Optimizer:
+        factors, mean, square = np.asarray(arrays, np.float32).reshape(3, *self.mean.shape)
+        return Optimizer(step, replace(self.adapter, factors=factors), mean, square)
+
+    def updated(self, step: int, gradient: np.ndarray, learning_rate: float) -> Optimizer:
+        mean = MEAN_DECAY * self.mean + (1 - MEAN_DECAY) * gradient
+        square = SQUARE_DECAY * self.square + (1 - SQUARE_DECAY) * gradient**2
         direction = mean / (1 - MEAN_DECAY**step) / (np.sqrt(square / (1 - SQUARE_DECAY**step)) + 1e-8)
-        factors = factors - tuning.rate_at(step) * direction
-    return np.array([factors, mean, square], np.float32), losses
+        return self.moved_to(step, [self.adapter.factors - learning_rate * direction, mean, square])
+
 
+def batch_loss(model: Recognizer, adapter: Adapter, batch: Sequence[dict], tuning: Tuning) -> tuple[float, np.ndarray]:
+    """The sum of the losses of samples with `step`, `row_no`, `frames` and `targets`, and its gradient by the factors.
+
+    A sample's loss is the mean cross-entropy of its frames, and zero if it has none. Dropout thins the inputs of the
+    adapter alone. It is drawn for each step and sample, so nothing depends on how samples are put into batches.
+    """
+    inputs = inputs_of(b"".join(sample["frames"] for sample in batch))
+    targets = np.frombuffer(b"".join(sample["targets"] for sample in batch), np.int32)
+    lengths = [len(sample["frames"]) // N_INPUTS for sample in batch]
+    draws = [
+        _random(tuning.seed, sample["step"], sample["row_no"]).random((length, N_INPUTS), np.float32)
+        for sample, length in zip(batch, lengths)
+    ]
+    thinned = inputs * (np.concatenate(draws) >= tuning.dropout) * np.float32(adapter.scale / (1 - tuning.dropout))
+    shares = 1 / np.repeat(np.float32(lengths), lengths)
 
-def _cross_entropy(
-    model: Recognizer, adapter: Adapter, inputs: np.ndarray, thinned: np.ndarray, targets: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """The frames' mean loss and its gradient by the factors. Only the adapter sees the inputs `thinned` by dropout."""
     down, up = np.split(adapter.factors, [N_INPUTS])
-    hidden, at_targets = adapter.scale * (thinned @ down), (np.arange(len(targets)), targets)
+    hidden, at_targets = thinned @ down, (np.arange(len(targets)), targets)
     scores = inputs @ model.weights + hidden @ up.T + model.log_priors
     scores -= scores.max(axis=1, keepdims=True)
-    errors = np.exp(scores)
-    norms = errors.sum(axis=1, keepdims=True)
-    errors /= norms
-    errors[at_targets] -= 1
-    gradient = np.vstack([adapter.scale * (thinned.T @ (errors @ up)), errors.T @ hidden]) / len(targets)
-    return np.log(norms).mean() - scores[at_targets].mean(), gradient
+    errors = np.exp(np.maximum(scores, NEGLIGIBLE_SCORE))
+    norms = errors.sum(axis=1)
+    errors *= (shares / norms)[:, None]
+    errors[at_targets] -= shares
+    loss = np.sum(shares * (np.log(norms) - scores[at_targets]), dtype=np.float64)
+    return loss, np.vstack([thinned.T @ (errors @ up), errors.T @ hidden], dtype=np.float64)
+
+
+def _random(*key: int) -> np.random.Generator:
+    return np.random.default_rng([part % 2**64 for part in key])

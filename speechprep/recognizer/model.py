@@ -78,6 +78,10 @@ class Recognizer:
         arrays = load_arrays(folder, "model")
         return cls("".join(map(chr, arrays["code_points"])), arrays["weights"], arrays["log_priors"])
 
+    @staticmethod
+    def is_saved(folder: Folder) -> bool:
+        return folder.size("model.npz") is not None
+
     def transcribe(self, levels: bytes) -> str:
         return decode_batch([self], [levels])[0][0]
 

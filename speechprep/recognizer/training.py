@@ -8,16 +8,21 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speechprep.functions.labels import GENERATION_LIMIT, LOSS_MASK
+from speechprep.functions.numbers import total
 from speechprep.functions.signal import N_MELS, SAMPLING_RATE, resample, whole_log_mel
+from speechprep.operators.batching import assign_batches
+from speechprep.operators.skew import tasks_for_bytes
 from speechprep.operators.tokenizer import Tokenizer
 from speechprep.recognizer.model import FULL_LEVEL, N_INPUTS, SILENCE, Recognizer, decode_batch, frames_of, to_levels
 from speechprep.runtime.batches import extend_rows
+from speechprep.runtime.lineage import is_plain_scan
 from speechprep.runtime.scratch import checkpoint
 from speechprep.runtime.session import parallelism
+from speechprep.sources.sidecars import PLACE, attach
 
 N_PASSES = 2
 VARIANCE_FLOOR = 0.05**2
@@ -43,9 +48,15 @@ def feature_levels(rows: DataFrame) -> DataFrame:
     return extend_rows(rows, lambda frames: {"levels": to_levels(frames)}, ["features"], "levels binary", ["features"])
 
 
+def can_align() -> Column:
+    """Whether `levels` has a frame for each character of `text`, without which no path spells it."""
+    return F.length("text").cast("bigint") * N_INPUTS <= F.octet_length("levels")
+
+
 def train(examples: DataFrame, n_passes: int = N_PASSES) -> Recognizer:
-    """Learn from rows of `levels` and `text`. Nothing is drawn at random, so the result is always the same."""
-    examples = checkpoint(examples.select("levels", "text"))
+    """Learn from those rows of `levels` and `text` that it `can_align`. Nothing is drawn at random."""
+    examples = examples.where(can_align()).select("levels", "text")
+    examples = examples if is_plain_scan(examples) else checkpoint(examples)
     characters = examples.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)."), 0))))
     alphabet = SILENCE + "".join(sorted({row[0] for row in characters.distinct().collect()} - {SILENCE}))
     model = None
@@ -69,9 +80,7 @@ def _frame_sums(examples: DataFrame, alphabet: str, model: Recognizer | None) ->
         for example in (row for batch in batches for row in batch.to_pylist()):
             levels, text = example["levels"], example["text"]
             frames = frames_of(levels).astype(np.float64)
-            # No path spells a text with more characters than frames, so its first guess stands.
-            can_align = model and len(text) <= len(frames)
-            places = model.align(levels, text) if can_align else _spread_evenly(len(frames), text, alphabet)
+            places = model.align(levels, text) if model else _spread_evenly(len(frames), text, alphabet)
             frames, places = frames[places != LOSS_MASK], places[places != LOSS_MASK]
             np.add.at(sums, places, frames.astype(np.int64))
             sums[len(alphabet) :] += (frames.T @ frames).astype(np.int64)
@@ -111,28 +120,38 @@ def transcribe(rows: DataFrame, model: Recognizer) -> DataFrame:
     return extend_rows(rows, listen, ["levels"], "hypothesis string", ["levels"])
 
 
-def generate(batched: DataFrame, models: Mapping[str, Recognizer], tokenizer: Tokenizer) -> DataFrame:
-    """Each row once per named `model`, with `pred_ids` and their text, `hypothesis`, in place of `levels`.
+def decoding_batches(rows: DataFrame, lengths: DataFrame, key: str) -> DataFrame:
+    """One row for each `batch_no` in the order of `key`, whose `members` are rows with `levels` and a `PLACE`.
+
+    `lengths` has the `PLACE`, `key` and `n_frames` of the same rows. Only these are numbered, and the numbers reach the
+    levels where those are computed. So levels are shuffled once, into as many tasks as their bytes call for.
+    """
+    layout = assign_batches(lengths, [key])
+    n_tasks = tasks_for_bytes(rows.sparkSession, layout.agg(total("n_frames")).first()[0] * N_INPUTS)
+    batched = attach(rows, layout.select(*PLACE, "batch_no")).repartition(n_tasks, "batch_no")
+    return batched.groupBy("batch_no").agg(F.collect_list(F.struct(*rows.drop(*PLACE).columns)).alias("members"))
+
+
+def generate(batches: DataFrame, models: Mapping[str, Recognizer], tokenizer: Tokenizer) -> DataFrame:
+    """Each member of `decoding_batches` once per named `model`, with `pred_ids` and their `hypothesis` for `levels`.
 
-    The rows of one `batch_no` are decoded together, and decoding stops once they have reached the token limit.
+    A batch is decoded together, and decoding stops once all its members have reached the token limit.
     """
-    n_ids, others = tokenizer.length_bound(), [name for name in batched.columns if name != "levels"]
+    n_ids = tokenizer.length_bound()
 
     @F.arrow_udf("array<array<string>>")
-    def listen(batches: pa.Array) -> pa.Array:
+    def listen(levels: pa.Array) -> pa.Array:
         heard = [
             decode_batch(list(models.values()), batch.as_py(), lambda text: n_ids(text) >= GENERATION_LIMIT)
-            for batch in batches
+            for batch in levels
         ]
         return pa.array(heard, pa.list_(pa.list_(pa.string())))
 
-    members = F.collect_list(F.struct(F.struct(*others).alias("row"), "levels")).alias("members")
+    rows = F.transform("members", lambda member: member.dropFields("levels"))
     heard = (
-        batched.repartition(parallelism(batched.sparkSession), "batch_no")
-        .groupBy("batch_no")
-        .agg(members)
-        .select(F.inline(F.arrays_zip("members.row", listen("members.levels"))).alias("row", "texts"))
-        .select("row.*", F.inline(F.arrays_zip(F.lit(list(models)), "texts")).alias("model", "hypothesis"))
+        batches.select("batch_no", rows.alias("rows"), listen("members.levels").alias("texts"))
+        .select("batch_no", F.inline(F.arrays_zip("rows", "texts")).alias("row", "texts"))
+        .select("batch_no", "row.*", F.inline(F.arrays_zip(F.lit(list(models)), "texts")).alias("model", "hypothesis"))
     )
     generated = tokenizer.encode(heard, "hypothesis", into="pred_ids")
     limited = generated.withColumn("pred_ids", F.slice("pred_ids", 1, GENERATION_LIMIT))

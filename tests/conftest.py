@@ -3,9 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from speechprep.operators.tokenizer import Tokenizer
+from speechprep.recognizer.training import train
 from speechprep.runtime.session import build_session
-from tests.helpers import SMALL_VOCAB
+from tests.helpers import SMALL_VOCAB, frame
 from tests.odd_corpus import OddRows, write_corpus
+from tests.speech import examples
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +53,14 @@ def odd_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_corpus(tmp_path_factory.mktemp("empty"), {"vocab": SMALL_VOCAB})
+
+
+@pytest.fixture(scope="session")
+def model(spark):
+    """A recogniser of the made-up speech."""
+    return train(examples(spark, 20))
+
+
+@pytest.fixture(scope="session")
+def tokenizer(spark) -> Tokenizer:
+    return Tokenizer.load(frame(spark, SMALL_VOCAB, "vocab"))

@@ -1,52 +1,37 @@
-import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from speechprep.errors import InputError
 from speechprep.functions.signal import log_mel, whole_log_mel
-from speechprep.operators.tokenizer import Tokenizer
+from speechprep.operators import skew
 from speechprep.plans import recognize
 from speechprep.queries import models as queries
-from speechprep.queries.samples_sql import SPLIT_COUNTS
+from speechprep.queries.audio_sql import SOUND_FILES
+from speechprep.queries.cache_sql import LOCATE_PAIRS
+from speechprep.queries.samples_sql import SPLIT_COUNTS, TRAINING_MANIFEST, TRANSCRIPT_ALL_SEGMENTS
 from speechprep.recognizer import model as decoding
-from speechprep.recognizer.adapters import Adapter, Tuning, align_samples, fine_tune, schedule
-from speechprep.recognizer.model import Recognizer, to_levels
+from speechprep.recognizer.adapters import Tuning
+from speechprep.recognizer.model import N_INPUTS, Recognizer, to_levels
 from speechprep.recognizer.training import train
 from speechprep.runtime.folder import Folder
 from speechprep.sources.snapshot import Snapshot
 from tests import brute_force
-from tests.helpers import SMALL_VOCAB, by_key, frame, rows_of, run_sql, tone
+from tests.helpers import by_key, frame, record_plans, rows_of, run_sql
+from tests.speech import examples, heard, spoken, texts
 
-# Made-up speech: one tone per character. The accent says 'a' the way the standard says 'b', and the reverse.
-STANDARD = {" ": 0, "a": 500, "b": 1500, "c": 3000}
-ACCENT = STANDARD | {"a": STANDARD["b"], "b": STANDARD["a"]}
-SHORT = Tuning(learning_rate=0.01, warmup_steps=10, max_steps=120, log_every=30, eval_every=30, save_every=60)
 
-
-def spoken(text, voice=STANDARD, rate=16_000):
-    return np.concatenate([tone(voice[each], 0.05, rate) for each in f" {text} "])
-
-
-def heard(recognizer, text, voice=STANDARD):
-    return recognizer.transcribe(to_levels(log_mel(spoken(text, voice))))
-
-
-def texts(n, seed):
-    dice = random.Random(seed)
-    return [" ".join(dice.choices(["ac", "cb", "c", "cacbc"], k=3)) for _ in range(n)]
-
-
-def examples(spark, n, voice=STANDARD):
-    rows = [(key, to_levels(log_mel(spoken(text, voice))), text) for key, text in enumerate(texts(n, seed=0))]
-    return frame(spark, rows, "row_no bigint, levels binary, text string")
+@pytest.fixture(scope="module")
+def stored_run(spark, data_dir):
+    return queries._pretrain_and_tune(Snapshot(spark, data_dir))
 
 
-@pytest.fixture(scope="module")
-def model(spark):
-    return train(examples(spark, 20))
+@pytest.fixture
+def with_stored_run(stored_run, monkeypatch):
+    """Lets the queries share one training run on the stored corpus."""
+    monkeypatch.setattr(queries, "_pretrain_and_tune", lambda corpus: stored_run)
 
 
 @pytest.mark.parametrize(("size", "limit"), [("sf0.01", 0.35), ("sf0.1", 0.1)])
@@ -114,62 +99,29 @@ def test_decoding_stops_once_enough_is_settled(model):
     assert 150 < len(start) < 250
 
 
-@pytest.mark.parametrize("n_samples", [100, 5000])
-def test_a_step_takes_32_samples_from_a_corpus_of_any_size(spark, n_samples):
-    tuning = Tuning(max_steps=400)
-    uses = schedule(spark.range(n_samples).toDF("row_no"), n_samples, tuning).toPandas()
-    a_pass = [32] * (n_samples // 32) + [n_samples % 32]
-    assert uses.groupby("step").size().tolist() == (a_pass * 400)[:400]
-    assert uses.groupby(["step", "lane"]).size().max() == 4
-    assert len(uses) == tuning.samples_seen(400, n_samples)
-    first, second = (uses[(uses.step - 1) // len(a_pass) == n].sort_values("row_no") for n in (0, 1))
-    assert first.row_no.tolist() == second.row_no.tolist() == list(range(n_samples))
-    assert first.lane.tolist() != second.lane.tolist()
-
-
-def test_fine_tuning_is_repeatable_and_leaves_the_model_frozen(spark, model):
-    frozen, accented = model.weights.copy(), align_samples(model, examples(spark, 20, ACCENT))
-    runs = (fine_tune(model, accented.repartition(n), SHORT) for n in (1, 3))
-    first, second = ([adapter.factors for _, adapter, _ in run] for run in runs)
-    assert np.array_equal(first, second)
-    assert np.array_equal(model.weights, frozen)
-
-
-def test_the_kept_adapter_has_learnt_an_accent(spark, model, tmp_path):
-    encode, folder = brute_force.encoder(SMALL_VOCAB), Folder.at(spark, str(tmp_path))
-    rows = [
-        ("train" if key >= 8 else "validation", key, encode(text), log_mel(spoken(text, ACCENT)).tolist())
-        for key, text in enumerate(texts(48, seed=2))
-    ]
-    rows.append(("train", 99, encode("ac" * 50), log_mel(spoken("a")).tolist()))
-    prepared = frame(spark, rows, "split string, row_no bigint, labels array<int>, features array<array<float>>")
-    tokenizer = Tokenizer.load(frame(spark, SMALL_VOCAB, "vocab"))
-    with pytest.raises(InputError, match="one validation sample"):
-        recognize.tune_adapter(model, prepared.where("split = 'train'"), tokenizer, str(tmp_path), Tuning())
-    entries = rows_of(recognize.tune_adapter(model, prepared, tokenizer, str(tmp_path), Tuning()).orderBy("step"))
-
-    assert [(entry["step"], entry["saved"]) for entry in entries] == [(100 * n, n % 2 == 0) for n in range(1, 21)]
-    assert spark.read.parquet(f"{tmp_path}/unusable_samples").collect() == [(99, "fewer_frames_than_characters")]
-    assert entries[0]["samples_seen"] == 50 * 40
-    logged = spark.read.parquet(f"{tmp_path}/trainer_log").orderBy("step").collect()
-    assert [(row.step, row.wer is None) for row in logged] == [(50 * n, n % 2 == 1) for n in range(1, 41)]
-    assert entries[0]["loss"] == pytest.approx((logged[0].loss + logged[1].loss) / 2)
-    assert entries[-1]["loss"] < entries[0]["loss"]
-    (best,) = (entry for entry in entries if entry["is_best"])
-    assert best == min(entries[1::2], key=lambda entry: entry["wer"])
-    kept, saved = (Adapter.load(folder, name) for name in ("adapter", f"checkpoint-{best['step']}"))
-    assert np.array_equal(kept.factors, saved.factors)
-
-    def errors(recognizer):
-        return sum(brute_force.edits(text, heard(recognizer, text, ACCENT)) for text in texts(10, seed=3))
-
-    assert errors(kept.applied_to(model)) < errors(model) / 2
-
-
-def test_generation_stops_at_the_limit(spark, model, tmp_path):
+def test_an_utterance_that_is_too_short_for_its_text_is_listed_and_left_out(spark, model, tmp_path):
+    said = [*((text, spoken(text)) for text in texts(20, seed=0)), ("ba" * 50, spoken("c"))]
+    rows = [(key, "hi_in", "train", None, text, (sound, 16_000)) for key, (text, sound) in enumerate(said)]
+    trained = recognize.pretrain(frame(spark, rows, "eval_utterances"), str(tmp_path))
+    assert np.allclose(trained.weights, model.weights, rtol=1e-3, atol=1e-3)
+    assert spark.read.parquet(f"{tmp_path}/unalignable").collect() == [(20,)]
+
+
+def test_levels_are_shuffled_once_into_tasks_that_follow_their_bytes(spark, model, tokenizer, tmp_path, monkeypatch):
+    rows = [(key, "hi_in", "test", None, None, (np.zeros(16_000), 16_000)) for key in range(26)]
+    plans = record_plans(monkeypatch, recognize, "write_table")
+    monkeypatch.setattr(skew, "BYTES_PER_TASK", 200 * N_INPUTS)
+    utterances = frame(spark, rows, "eval_utterances")
+    predictions = recognize.transcribe_benchmark({"m": model}, utterances, tokenizer, str(tmp_path))
+    assert dict(predictions["utterance_id", "batch_no"].collect()) == {key: key // 4 for key in range(26)}
+    (plan,) = plans
+    assert re.findall(r"Exchange (\w+)\((\w+)#\d+L, (\d+)\)", plan) == [("hashpartitioning", "batch_no", "13")]
+    assert (plan.count("Exchange"), plan.count("FileScan"), plan.count("ExistingRDD")) == (1, 1, 0)
+
+
+def test_generation_stops_at_the_limit(spark, model, tokenizer, tmp_path):
     said = {1: "ac cb", 2: " ".join(["cb"] * 100)}
     rows = [(key, "hi_in", "test", None, text, (spoken(text), 16_000)) for key, text in said.items()]
-    tokenizer = Tokenizer.load(frame(spark, SMALL_VOCAB, "vocab"))
     utterances = frame(spark, rows, "eval_utterances")
     predictions = recognize.transcribe_benchmark({"m": model}, utterances, tokenizer, str(tmp_path))
     short, long = rows_of(predictions.orderBy("utterance_id"))
@@ -177,27 +129,23 @@ def test_generation_stops_at_the_limit(spark, model, tmp_path):
     assert (len(long["pred_ids"]), long["hypothesis"]) == (225, said[2][:222])
 
 
-def test_audio_of_any_rate_and_length_is_heard(spark, model, tmp_path):
+def test_audio_of_any_rate_and_length_is_heard(spark, model, tokenizer, tmp_path):
     late = np.concatenate([spoken("ac"), np.zeros(31 * 16_000), spoken("cb")])
     sounds = [(spoken("ac cb", rate=8000), 8000), (late, 16_000), ([], 16_000), ([0.5], 0), ([0.5], None), None]
     rows = [(key, "hi_in", "test", None, None, each) for key, each in enumerate(sounds)]
     utterances = frame(spark, rows, "eval_utterances")
-    tokenizer = Tokenizer.load(frame(spark, SMALL_VOCAB, "vocab"))
     predictions = recognize.transcribe_benchmark({"m": model}, utterances, tokenizer, str(tmp_path))
     assert dict(predictions["utterance_id", "hypothesis"].collect()) == {0: "ac cb", 1: "ac cb"}
     reasons = dict(spark.read.parquet(f"{tmp_path}/unheard").collect())
     assert reasons == {2: "no_audio", 3: "no_rate", 4: "no_rate", 5: "no_audio"}
 
 
-def test_one_stored_run_from_its_log_to_its_scores(spark, data_dir, monkeypatch):
-    run = queries._pretrain_and_tune(Snapshot(spark, data_dir))
-    monkeypatch.setattr(queries, "_pretrain_and_tune", lambda corpus: run)
+def test_one_stored_run_from_its_log_to_its_scores(spark, data_dir, with_stored_run):
     (counts,) = run_sql(SPLIT_COUNTS, data_dir)
-    n_used = counts["n_train"] - spark.read.parquet(f"{run[0].path}/unusable_samples").count()
     evaluations = queries.adapter_finetune(spark, data_dir).orderBy("step")
     assert evaluations.columns == "step samples_seen loss n_validation edits ref_words wer saved is_best".split()
     assert evaluations["samples_seen", "n_validation"].collect() == [
-        (Tuning().samples_seen(step, n_used), counts["n_validation"]) for step in range(100, 2001, 100)
+        (Tuning().samples_seen(step, counts["n_train"]), counts["n_validation"]) for step in range(100, 2001, 100)
     ]
 
     test_set = run_sql(
@@ -220,6 +168,25 @@ def test_one_stored_run_from_its_log_to_its_scores(spark, data_dir, monkeypatch)
     assert scores["Fine-tuned"]["improvement"] == pytest.approx(scores["Baseline"]["wer"] - scores["Fine-tuned"]["wer"])
 
 
+def test_all_stored_recordings_are_transcribed_and_compared(spark, data_dir, with_stored_run):
+    found = by_key(queries.transcribe_recordings(spark, data_dir), "file_name")
+    expected = run_sql(
+        f"""WITH {SOUND_FILES},
+        said AS (
+            SELECT audio_file AS file_name, arg_min(coalesce(full_text, transcription), row_no) AS text
+            FROM ({TRAINING_MANIFEST}) JOIN (SELECT row_no, transcript_file FROM ({LOCATE_PAIRS})) USING (row_no)
+            LEFT JOIN ({TRANSCRIPT_ALL_SEGMENTS}) whole ON whole.file_name = transcript_file GROUP BY audio_file)
+        SELECT file_name, seconds, text FROM sound_files LEFT JOIN said USING (file_name)""",
+        data_dir,
+    )
+    assert {name: (row["seconds"], row["ref_chars"]) for name, row in found.items()} == {
+        each["file_name"]: (each["seconds"], each["text"] and len(each["text"])) for each in expected
+    }
+    compared = [found[each["file_name"]] | each for each in expected if each["text"]]
+    assert all(row["char_edits"] == brute_force.edits(row["text"], row["hypothesis"]) for row in compared[:10])
+    assert sum(row["char_edits"] for row in compared) <= 0.3 * sum(row["ref_chars"] for row in compared)
+
+
 def test_fine_tuning_on_the_stored_corpus_helps_on_the_benchmark(spark, data_dir):
     rates = {row.model: row.wer_percent for row in queries.finetune_and_evaluate(spark, data_dir).collect()}
     assert rates["tuned"] < rates["baseline"] < 60
