@@ -19,9 +19,8 @@ RIDGE = 0.02
 PRIOR_ROWS_PER_PATTERN = 3
 PRIOR_SILENT_ROWS = 20
 
-# Unlabelled rows together weigh no more than the labelled ones, or than this. Otherwise, on a large corpus, the hidden
-# label would come to mean whatever best explains the votes, such as the language.
-MIN_UNLABELLED_WEIGHT = 500
+# In weighing the unlabelled rows, fewer labels than this count as this many.
+MIN_LABELLED_WEIGHT = 500
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -42,14 +41,25 @@ class LabelModel:
     correlations: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, trust: Sequence[float]) -> "LabelModel":
+    def fit(
+        cls,
+        votes: np.ndarray,
+        counts: np.ndarray,
+        labels: np.ndarray,
+        trust: Sequence[float],
+        unlabelled_weight: float = 1.0,
+    ) -> "LabelModel":
         """`votes` has a row of 0 and 1 for each pattern, with its count and its label or UNLABELLED.
 
         `trust` is each voter's accuracy as believed beforehand, which is what tells the labels apart if none is known.
+
+        All unlabelled rows count, in their true proportions, but together for at most `unlabelled_weight` times the
+        labelled ones. With infinity each counts in full, and on a large corpus the hidden label then comes to mean
+        whatever best explains the votes, such as the language.
         """
         n_voters = len(trust)
         is_known = labels != UNLABELLED
-        scale = max(counts[is_known].sum(), MIN_UNLABELLED_WEIGHT) / max(counts[~is_known].sum(), 1)
+        scale = unlabelled_weight * max(counts[is_known].sum(), MIN_LABELLED_WEIGHT) / max(counts[~is_known].sum(), 1)
         counts = np.where(is_known, counts, counts * min(scale, 1))
 
         made_up = np.vstack([votes[~is_known], np.eye(n_voters + 1, n_voters)])

@@ -1,7 +1,8 @@
 """Finding terms in texts, and learning from labelled texts which terms mark the positive ones.
 
 Words are lower-cased and stripped of the punctuation around them. A *term* is a whole word, or a stem of four to
-seven characters followed by `*`, which stands for all words that begin with it.
+seven characters followed by `*`, which stands for all words that begin with it. Words and candidate terms stay in
+tables, however many there are; only the finished lexicons are collected.
 """
 
 import string
@@ -11,26 +12,33 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechprep.functions.numbers import total
 from speechprep.llm.arrays import Words, distinct, map_texts, text_chunks
 from speechprep.llm.superminhash import shingle_sets
+from speechprep.operators.skew import counted_join
 from speechprep.runtime.scratch import stage
 
 STEM_LENGTHS = range(4, 8)
 PUNCTUATION = string.punctuation + "¡¿«»„“”‘’…"
 
+# Two texts are copies if they agree in this share of their least shingles.
 SHINGLE_WORDS = 5
+SKETCH_SHINGLES = 64
+COPY_OVERLAP = 0.75
 
-# A lexicon is chosen from this many terms, by looking at the surest few of them in each positive example.
-MAX_CANDIDATES = 2000
-CANDIDATES_PER_TEXT = 64
+# The weight of a text without copies. Weights are whole numbers, so that their sums do not depend on the order.
+ONE_TEXT = 2**20
 
-# A positive text is explained by up to three terms, and a term must explain at least two texts.
+# A positive text is explained by up to three terms, and a term must explain more than one text.
 TERMS_PER_TEXT = 3
-MIN_TEXTS_EXPLAINED = 2
+MIN_WEIGHT = 3 * ONE_TEXT // 2
+
+N_FOLDS = 5
+NO_FOLD = N_FOLDS
+FOLD_SUMS = [f"{label}_{fold}" for label in ("negative", "positive") for fold in range(N_FOLDS)]
 
 
 class Strictness(NamedTuple):
@@ -83,73 +91,128 @@ def as_sets(owners: np.ndarray, members: np.ndarray, n_owners: int) -> pa.ListAr
     return pa.ListArray.from_arrays(np.searchsorted(pairs >> 32, np.arange(n_owners + 1)), pairs.astype(np.int32))
 
 
-def learn_lexicons(labelled: DataFrame, levels: Sequence[Strictness]) -> list[list[str]]:
-    """One lexicon of each strictness from rows of `text` and `label`, whose number the caller keeps bounded.
+def weigh_examples(labelled: DataFrame) -> DataFrame:
+    """Add a `weight` and a `fold` to rows of a unique `doc_id`, a `label` and a `text`.
 
-    Texts with the same least shingle count once, or every rare word of a text with many copies would look telling.
+    Copies share the weight of one text and lie in one fold, or each rare word of a copied text would look telling.
+    A text is compared with the commonest one that has its least shingle; merely sharing a footer makes it no copy.
     """
 
     def least_shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles[:1].tobytes() for shingles in shingle_sets(texts, SHINGLE_WORDS)], pa.binary())
-
-    sketched = labelled.withColumn("sketch", map_texts(least_shingles, "text", "binary"))
-    labelled = stage(sketched.groupBy("sketch", "label").agg(F.max("text").alias("text")), "lexicon-examples")
-    counts = _count_terms(labelled)
-    return [_covering_terms(labelled, _telling_terms(counts, level)) for level in levels]
-
-
-def _count_terms(labelled: DataFrame) -> DataFrame:
-    words = labelled.select("label", "text").mapInArrow(_count_words, "word string, n_texts bigint, n_positive bigint")
-    sums = [F.sum(name).alias(name) for name in ("n_texts", "n_positive")]
+        sketches = [shingles[:SKETCH_SHINGLES].astype(np.int32) for shingles in shingle_sets(texts, SHINGLE_WORDS)]
+        return pa.array(sketches, pa.list_(pa.int32()))
+
+    examples = stage(labelled.withColumn("sketch", map_texts(least_shingles, "text", "array<int>")), "lexicon-examples")
+    sketches = examples.select("doc_id", "label", "sketch", F.hash(F.get("sketch", 0)).alias("least"))
+    counts = sketches.groupBy("least", "sketch").count()
+    commonest = F.when(F.count("*") > 1, F.max(F.struct("count", "sketch")).sketch).alias("other")
+    compared = counted_join(sketches, counts.groupBy("least").agg(commonest).dropna(), ["least"], ["doc_id"], "left")
+    n_shared, n_shingles = F.array_size(F.array_intersect("sketch", "other")), F.array_size("sketch")
+    is_copy = n_shared >= COPY_OVERLAP * F.greatest(n_shingles, F.array_size("other"))
+    family = F.xxhash64(F.when(is_copy, F.col("other")).otherwise(F.col("sketch"))).alias("family")
+
+    members = stage(compared.select("doc_id", "label", family), "lexicon-families")
+    sizes = members.groupBy("family", "label").count().where("count > 1")
+    weight = F.ceil(ONE_TEXT / F.coalesce("count", F.lit(1))).alias("weight")
+    fold = F.pmod("family", F.lit(N_FOLDS)).cast("int").alias("fold")
+    weights = counted_join(members, sizes, ["family", "label"], ["doc_id"], "left").select("doc_id", weight, fold)
+    return counted_join(examples.drop("sketch"), weights, ["doc_id"], ["doc_id"])
+
+
+def learn_lexicons(examples: DataFrame, levels: Sequence[Strictness]) -> list[list[list[str]]]:
+    """The lexicon `[fold][level]` is learned from the rows of `weigh_examples` outside that fold, or all for NO_FOLD.
+
+    Each positive text names those of its telling terms that most positive texts have, and a lexicon is what several
+    name, the most named first. This leaves out the terms that merely stand beside the real causes.
+    """
+    columns = ", ".join(f"{name} bigint" for name in FOLD_SUMS)
+    counted = examples.mapInArrow(_count_words, f"word string, {columns}")
+    words = stage(_summed(counted.where("word != ''"), "word"), "word-counts")
     stems = (F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LENGTHS)
-    forms = words.groupBy("word").agg(*sums).withColumn("term", F.explode(F.array("word", *stems)))
-    return stage(forms.where("term != ''").groupBy("term").agg(*sums).where("n_texts > 1"), "term-counts")
+    forms = words.withColumn("term", F.explode(F.array("word", *stems))).dropna(subset="term")
+    telling = _telling_terms(_summed(forms, "term"), levels)
+
+    # The terms of one word would explain its texts twice over, so a word stands for just the best of them.
+    lexicon = ["left_out", "level"]
+    offered = counted_join(forms["word", "term"], telling, ["term"], ["word"])
+    best = offered.groupBy(*lexicon, "word").agg(F.min("rank").alias("rank"))
+    found = examples.where("label = 1").mapInArrow(_list_words, "doc_id bigint, weight bigint, fold int, word string")
+    in_text = Window.partitionBy(*lexicon, "doc_id").orderBy("rank")
+    named = (
+        counted_join(found, best, ["word"], ["doc_id"])
+        .where("fold != left_out")
+        .withColumns({"place": F.dense_rank().over(in_text), "before": F.lag("rank").over(in_text)})
+        .where((F.col("place") <= TERMS_PER_TEXT) & ~F.col("rank").eqNullSafe(F.col("before")))
+        .groupBy(*lexicon, "rank")
+        .agg(F.sum("weight").alias("weight"))
+        .where(F.col("weight") >= MIN_WEIGHT)
+    )
+    lexicons = [[[] for _ in levels] for _ in range(N_FOLDS + 1)]
+    for row in sorted(named.collect(), key=lambda row: (-row.weight, row.rank)):
+        lexicons[row.left_out][row.level].append(row.rank.term)
+    return lexicons
+
+
+def _summed(counts: DataFrame, key: str) -> DataFrame:
+    return counts.groupBy(key).agg(*(F.sum(name).alias(name) for name in FOLD_SUMS))
+
+
+def _weight_outside(left_out: int, label: str) -> Column:
+    return sum(F.col(f"{label}_{fold}") for fold in range(N_FOLDS) if fold != left_out)
+
+
+def _telling_terms(terms: DataFrame, levels: Sequence[Strictness]) -> DataFrame:
+    """Each `term` for each `level` that it meets with a fold `left_out`, and its `rank` there; the least is best.
+
+    Chance is judged by the Chernoff bound on the binomial tail.
+    """
+    positive = _weight_outside(NO_FOLD, "positive")
+    weight = positive + _weight_outside(NO_FOLD, "negative")
+    terms = stage(terms.where(weight >= MIN_WEIGHT), "term-counts")
+    n_terms, all_weight, all_positive = terms.select(F.count("*"), total(weight), total(positive)).first()
+    usual = min(max(all_positive / max(all_weight, 1), 1e-12), 1 - 1e-12)
 
+    def without(fold: int) -> Column:
+        hits, misses = _weight_outside(fold, "positive"), _weight_outside(fold, "negative")
+        return F.struct(F.lit(fold).alias("left_out"), hits.alias("hits"), (hits + misses).alias("weight"))
 
-def _telling_terms(terms: DataFrame, level: Strictness) -> list[str]:
-    """The terms that meet `level`, the surest first. Chance is judged by the Chernoff bound on the binomial tail."""
-    n_terms, n_texts, n_positive = terms.select(F.count("*"), total("n_texts"), total("n_positive")).first()
-    if not 0 < n_positive < n_texts:
-        return []
-    usual, precision = n_positive / n_texts, F.col("n_positive") / F.col("n_texts")
+    precision = F.try_divide("hits", "weight")
     rest = F.coalesce((1 - precision) * F.log((1 - precision) / (1 - usual)), F.lit(0.0))
-    surprise = F.col("n_texts") * (precision * F.log(precision / usual) + rest)
-    is_surprising = surprise >= level.evidence * float(np.log(n_terms))
-    telling = terms.where((precision >= max(level.precision, usual)) & is_surprising)
-    return [row.term for row in telling.orderBy(surprise.desc(), "term").limit(MAX_CANDIDATES).collect()]
+    surprise = F.col("weight") / ONE_TEXT * (precision * F.log(precision / usual) + rest)
 
+    def if_met(number: int, level: Strictness) -> Column:
+        is_surprising = F.col("surprise") >= level.evidence * float(np.log(max(n_terms, 2)))
+        return F.when((precision >= max(level.precision, usual)) & is_surprising, number)
 
-def _covering_terms(labelled: DataFrame, candidates: Sequence[str]) -> list[str]:
-    """Few of the `candidates` that explain the positive texts, each taken for explaining the most that are left.
+    rank = F.struct((-F.col("hits")).alias("rarity"), (-F.col("surprise")).alias("doubt"), "term")
+    return (
+        terms.select("term", F.inline(F.array(*map(without, range(N_FOLDS + 1)))))
+        .withColumn("surprise", surprise)
+        .withColumn("level", F.explode(F.array(*(if_met(*numbered) for numbered in enumerate(levels)))))
+        .where(F.col("level").isNotNull())
+        .select("term", "left_out", "level", rank.alias("rank"))
+    )
 
-    This leaves out the terms that merely stand beside the real causes.
-    """
 
-    def find(texts: pa.Array) -> pa.ListArray:
-        hits = find_terms(texts, candidates)
-        return as_sets(hits.text, hits.term, len(texts))
-
-    found = F.slice(map_texts(find, "text", "array<int>"), 1, CANDIDATES_PER_TEXT)
-    surest = labelled.where("label = 1").select(found).toArrow()[0].combine_chunks()
-    texts, terms = pc.list_parent_indices(surest).to_numpy(), surest.flatten().to_numpy()
-    stems = np.array([term.removesuffix("*") for term in candidates], np.dtypes.StringDType())
-    chosen, n_wanted = [], np.full(len(surest), TERMS_PER_TEXT)
-    while len(terms) and (gains := np.bincount(terms)).max() >= MIN_TEXTS_EXPLAINED:
-        best = gains.argmax()
-        chosen.append(candidates[best])
-        explained = texts[terms == best]
-        n_wanted[explained] -= 1
-        is_akin = np.strings.startswith(stems, stems[best]) | np.strings.startswith(stems[best], stems)
-        is_left = (n_wanted[texts] > 0) & ~(is_akin[terms] & np.isin(texts, explained))
-        texts, terms = texts[is_left], terms[is_left]
-    return chosen
+def _words_once_a_text(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray]]:
+    """For each distinct word of each text, chunk by chunk: the rest of its row, and its code in a vocabulary."""
+    for batch in batches:
+        first = 0
+        for texts in text_chunks(batch["text"]):
+            words = _plain_words(texts)
+            owners, codes = np.divmod(distinct(words.owners() << 32 | words.codes), 2**32)
+            yield batch.drop_columns("text").take(first + owners), words.vocabulary, codes
+            first += len(texts)
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for label in (0, 1):
-            for texts in text_chunks(batch["text"].filter(pc.equal(batch["label"], label))):
-                words = _plain_words(texts)
-                once_a_text = distinct(words.owners() << 32 | words.codes).astype(np.int32)
-                counts = np.bincount(once_a_text, minlength=len(words.vocabulary))
-                yield pa.record_batch({"word": words.vocabulary, "n_texts": counts, "n_positive": counts * label})
+    for rows, vocabulary, codes in _words_once_a_text(batches):
+        sums = np.zeros((len(FOLD_SUMS), len(vocabulary)), np.int64)
+        cells = (rows["label"].to_numpy() * N_FOLDS + rows["fold"].to_numpy()) * np.int64(len(vocabulary)) + codes
+        np.add.at(sums.reshape(-1), cells, rows["weight"].to_numpy())
+        yield pa.record_batch({"word": vocabulary, **dict(zip(FOLD_SUMS, sums))})
+
+
+def _list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, vocabulary, codes in _words_once_a_text(batches):
+        yield rows.select(["doc_id", "weight", "fold"]).append_column("word", vocabulary.take(codes))

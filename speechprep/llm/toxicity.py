@@ -5,7 +5,8 @@ the voters are, and turns them into a soft label for each document. A logistic r
 Beside the votes it sees single terms, so it can weigh the entries of one lexicon differently.
 """
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 
 from speechprep.errors import InputError
 from speechprep.functions.draws import SEED, uniform
-from speechprep.llm.arrays import map_texts
+from speechprep.llm.arrays import map_texts, text_chunks
 from speechprep.llm.documents import bounded_sample, known_labels
 from speechprep.llm.label_model import UNLABELLED, LabelModel, sigmoid
-from speechprep.llm.lexicons import LIKELY, SURE, Hits, as_sets, find_terms, learn_lexicons
+from speechprep.llm.lexicons import LIKELY, SURE, Hits, as_sets, find_terms, learn_lexicons, weigh_examples
 from speechprep.runtime.scratch import stage
 
 MAX_LABELLED_ROWS = 50_000
@@ -27,7 +28,7 @@ MAX_EXAMPLES = 100_000
 MAX_LEARNED_VOTERS = 8
 
 RIDGE = 0.05
-DESCENT_SWEEPS = 100
+DESCENT_SWEEPS = 200
 
 # One count is collected for each pattern of votes that occurs, of which there are at most 2^MAX_VOTERS.
 MAX_VOTERS = 20
@@ -76,6 +77,10 @@ class Signals:
     voters: Sequence[Voter]
     terms: Sequence[str]
 
+    @classmethod
+    def of(cls, voters: Sequence[Voter]) -> "Signals":
+        return cls(voters, sorted({term for voter in voters for term in voter.terms}))
+
     def __len__(self) -> int:
         return len(self.voters) + len(self.terms)
 
@@ -102,30 +107,35 @@ def train_toxicity(
     voters: Sequence[Voter] = DEFAULT_VOTERS,
     max_labelled_rows: int = MAX_LABELLED_ROWS,
     max_examples: int = MAX_EXAMPLES,
+    unlabelled_weight: float = 1.0,
 ) -> ToxicityModel:
     """Train on the texts of all `docs`, helped by at most `max_labelled_rows` of `labels` (`doc_id`, `toxic`).
 
-    Those labels, chosen by a hash, yield up to eight further voters and anchor the label model. Null labels are
-    ignored, and there need be none at all. Without documents the model scores every text by the prior.
+    Those labels, chosen by a hash, yield up to eight further voters with lexicons of any size, and anchor the label
+    model. There a labelled text gets the votes of lexicons that were learned without it, so they are not flattered.
+    Null labels are ignored, and there need be none at all. Without documents the model scores every text by the prior.
 
-    The label model sees the votes on all documents. For the classifier, documents with the same signals are one
-    weighted example, and it is fitted on at most `max_examples` of these. The same rows give exactly the same model.
+    The label model sees the votes on all documents; see `LabelModel.fit` for `unlabelled_weight`. For the classifier,
+    documents with the same signals are one weighted example, and it is fitted on at most `max_examples` of these. The
+    same rows give exactly the same model.
     """
     if not 0 < len(voters) <= MAX_VOTERS - MAX_LEARNED_VOTERS:
         raise InputError(f"give 1 to {MAX_VOTERS - MAX_LEARNED_VOTERS} voters")
     known = F.broadcast(stage(bounded_sample(known_labels(labels, "toxic"), max_labelled_rows), "toxicity-labels"))
-    texts = docs.select("doc_id", _valid_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), _valid_text().alias("text"))
 
-    labelled = texts.join(known, "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    voters = [*voters, *_learned_voters(labelled)]
-    signals = Signals(voters, sorted({term for voter in voters for term in voter.terms}))
+    examples = weigh_examples(texts.join(known, "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text")))
+    learned = [_learned_voters(*lexicons) for lexicons in learn_lexicons(examples, [SURE, LIKELY])]
+    has_terms = [bool(voter.terms) for voter in learned[-1]]
+    *by_fold, signals = (Signals.of([*voters, *itertools.compress(own, has_terms)]) for own in learned)
 
     found = texts.join(known, "doc_id", "left").select(
         F.coalesce("label", F.lit(UNLABELLED)).alias("label"),
         map_texts(signals.find, "text", "array<int>").alias("signals"),
     )
     counted = stage(found.groupBy("label", "signals").count(), "toxicity-signals")
-    label_model = _fit_label_model(counted, voters)
+    rated = counted.where(F.col("label") == UNLABELLED).union(_signals_out_of_fold(examples, by_fold))
+    label_model = _fit_label_model(rated, signals.voters, unlabelled_weight)
     return _fit_classifier(*_sample_examples(counted, max_examples), signals, label_model)
 
 
@@ -152,27 +162,38 @@ def _valid_text() -> Column:
     return F.make_valid_utf8("text")
 
 
-def _learned_voters(labelled: DataFrame) -> list[Voter]:
+def _learned_voters(sure: list[str], likely: list[str]) -> list[Voter]:
     """A sure term counts by itself; the likely ones count for more the more of them a text has."""
-    sure, likely = learn_lexicons(labelled, [SURE, LIKELY])
-    # The terms that were chosen last are the least certain, so each quarter gets an accuracy of its own.
+    # The last terms of a lexicon are the least certain, so each quarter gets an accuracy of its own.
     quarter = -(-len(sure) // 4)
-    voters = [
+    return [
         *(Voter(f"sure terms {part + 1}", 0.9, sure[part * quarter :][:quarter]) for part in range(4)),
         Voter("a likely term", 0.5, sure + likely),
         Voter("two likely terms", 0.9, sure + likely, min_hits=2),
         Voter("four likely terms", 0.9, sure + likely, min_hits=4),
         Voter("dense likely terms", 0.9, sure + likely, min_hits=2, min_share=0.005),
     ]
-    return [voter for voter in voters if voter.terms]
 
 
-def _fit_label_model(counted: DataFrame, voters: Sequence[Voter]) -> LabelModel:
+def _signals_out_of_fold(examples: DataFrame, by_fold: Sequence[Signals]) -> DataFrame:
+    """`label`, `signals` and a `count` of one for each example, by the voters that its fold had no part in."""
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for fold in pc.unique(batch["fold"]).to_pylist():
+                own = batch.filter(pc.equal(batch["fold"], fold))
+                found = pa.concat_arrays([by_fold[fold].find(texts) for texts in text_chunks(own["text"])])
+                yield pa.record_batch({"label": own["label"], "signals": found})
+
+    return examples.mapInArrow(find, "label int, signals array<int>").withColumn("count", F.lit(1))
+
+
+def _fit_label_model(counted: DataFrame, voters: Sequence[Voter], unlabelled_weight: float) -> LabelModel:
     ballot = sum(F.array_contains("signals", index).cast("int") * 2**index for index in range(len(voters)))
     tally = counted.groupBy(ballot.alias("ballot"), "label").agg(F.sum("count")).toArrow()
     ballots, labels, counts = (column.to_numpy() for column in tally.sort_by("label").sort_by("ballot").columns)
     votes = ballots[:, None] >> np.arange(len(voters)) & 1
-    return LabelModel.fit(votes, counts, labels, [voter.trust for voter in voters])
+    return LabelModel.fit(votes, counts, labels, [voter.trust for voter in voters], unlabelled_weight)
 
 
 def _sample_examples(counted: DataFrame, max_examples: int) -> tuple[pa.ListArray, np.ndarray]:
@@ -188,21 +209,27 @@ def _sample_examples(counted: DataFrame, max_examples: int) -> tuple[pa.ListArra
 def _fit_classifier(
     found: pa.ListArray, counts: np.ndarray, signals: Signals, label_model: LabelModel
 ) -> ToxicityModel:
-    """Ridge logistic regression on the label model's posteriors, by Newton steps along one weight at a time."""
+    """Ridge logistic regression on the label model's posteriors, by Newton steps along the single weights.
+
+    The intercept and the voters step in turn. The terms, which may be many, step together, each the less far the more
+    of them its examples have.
+    """
     examples, given = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
-    holders = [examples[given == signal] for signal in range(len(signals))]
-    votes = np.zeros((len(counts), len(signals.voters)))
-    for voter in range(len(signals.voters)):
-        votes[holders[voter], voter] = 1
+    is_vote, votes = given < len(signals.voters), np.zeros((len(counts), len(signals.voters)))
+    votes[examples[is_vote], given[is_vote]] = 1
     soft_labels = label_model.posterior(votes)
 
+    groups = [*(given == voter for voter in range(len(signals.voters))), ~is_vote]
+    intercept = np.arange(len(counts)), np.full(len(counts), len(signals))
+    blocks = [intercept, *((examples[own], given[own]) for own in groups)]
     prior_odds = np.log(label_model.prior / (1 - label_model.prior))
     weights, log_odds = np.zeros(len(signals) + 1), np.full(len(counts), prior_odds)
     for _ in range(DESCENT_SWEEPS):
-        for place, rows in enumerate([np.arange(len(counts)), *holders]):
-            scores = sigmoid(log_odds[rows])
-            slope = counts[rows] @ (scores - soft_labels[rows]) + RIDGE * weights[place]
-            step = np.clip(slope / (counts[rows] @ (scores * (1 - scores)) + RIDGE), -1, 1)
-            weights[place] -= step
-            log_odds[rows] -= step
-    return ToxicityModel(signals, label_model, weights[1:], float(prior_odds + weights[0]))
+        for rows, places in blocks:
+            scores, n_together = sigmoid(log_odds[rows]), np.bincount(rows)[rows]
+            slopes = np.bincount(places, counts[rows] * (scores - soft_labels[rows]), len(weights)) + RIDGE * weights
+            bends = np.bincount(places, counts[rows] * scores * (1 - scores) * n_together, len(weights)) + RIDGE
+            steps = np.clip(slopes / bends, -1, 1)[places]
+            weights[places] -= steps
+            log_odds -= np.bincount(rows, steps, len(counts))
+    return ToxicityModel(signals, label_model, weights[:-1], float(prior_odds + weights[-1]))
