@@ -1,8 +1,9 @@
 """Shards that are balanced in bytes, tokens and rows at once, by vector bin packing (Panigrahy et al., 2011).
 
-A group's load is its share of one shard's capacity in each of the three. Largest first, each group goes to the
-shard whose residual capacity has the highest dot product with its load. That rule is sequential, so it is run in
-two tiers: first on the few heavy groups, then on the others in parallel lanes, each with its share of what is left.
+A group's load is its share of one shard's capacity in each of the three. Largest first, each group goes to the shard,
+of those with room for its bytes, whose residual capacity has the highest dot product with its load. So bytes are even
+wherever the groups allow it, and tokens and rows as far as that leaves a choice. The rule is sequential, so it is run
+in two tiers: first on the few heavy groups, then on the others in parallel lanes, each with its share of what is left.
 """
 
 import math
@@ -48,8 +49,9 @@ def assign_shards(loads: DataFrame, n_shards: int, groups_per_lane: int = GROUPS
     """Add `shard`, and `slot`, which counts from 0 in each shard by `doc_id`, to the rows of `measure_loads`.
 
     A group always stays together; if it overfills its shard, the others share the rest evenly. With fewer groups
-    than shards some stay empty. Repeated rows each get a slot, and null ids come first. The result depends only on
-    the rows, not on their order or partitions.
+    than shards some stay empty, and no rows give no rows. A very long text is never cut. Repeated rows each get a
+    slot, and null ids come first. Other columns pass through, unless they are named like a result. The result depends
+    only on the rows, not on their order or partitions.
     """
     if n_shards < 1:
         raise InputError("there must be at least one shard")
@@ -69,14 +71,25 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def place(loads: np.ndarray, residual: np.ndarray) -> np.ndarray:
-    """The shard for each load in turn. `residual`, one row for each shard, is used up in place."""
-    shards = np.empty(len(loads), np.int32)
+    """The shard for each load in turn. `residual`, one row for each shard, is used up in place.
+
+    The first dimension must fit. A load for which it does so nowhere goes where most of it is left.
+    """
+    shards, room = np.empty(len(loads), np.int32), residual[:, 0]
     for index, load in enumerate(loads):
-        shards[index] = shard = (residual @ load).argmax()
+        fits = room >= min(load[0], room.max())
+        shards[index] = shard = np.where(fits, np.maximum(residual, 0) @ load, -1).argmax()
         residual[shard] -= load
     return shards
 
 
+def even_level(loads: np.ndarray, totals: np.ndarray, n_shards: int) -> np.ndarray:
+    """In each dimension, what a shard gets of the `totals` once the `loads` that exceed just that have a shard each."""
+    largest = np.sort(loads, axis=0)[::-1][: n_shards - 1]
+    rests = totals - np.vstack([np.zeros_like(totals), largest.cumsum(axis=0)])
+    return (rests / (n_shards - np.arange(len(rests)))[:, None]).min(axis=0)
+
+
 def _place_groups(groups: DataFrame, n_shards: int, groups_per_lane: int) -> DataFrame:
     n_groups, *totals = groups.select(F.count("*"), *map(total, DIMENSIONS)).first()
     capacity = np.maximum(totals, 1) / n_shards
@@ -88,8 +101,11 @@ def _place_groups(groups: DataFrame, n_shards: int, groups_per_lane: int) -> Dat
         return np.column_stack([table[name].to_numpy() for name in DIMENSIONS]) * scale
 
     heavy = groups.where(share >= HEAVY_SHARE).orderBy(*largest_first).toArrow()
-    residual = np.tile(EMPHASIS, (n_shards, 1))
-    heavy_shards = pa.table({"group": heavy["group"], "shard": place(loads_of(heavy), residual)})
+    level = even_level(loads_of(heavy), totals * scale, n_shards)
+    left = np.tile(level, (n_shards, 1))
+    heavy_shards = pa.table({"group": heavy["group"], "shard": place(loads_of(heavy), left)})
+    used = level - left
+    residual = np.maximum(even_level(used, totals * scale, n_shards) - used, 0)
     all_light = np.maximum(residual.sum(axis=0), scale)
 
     def place_lane(lane: pa.Table):

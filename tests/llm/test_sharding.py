@@ -2,10 +2,12 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from speechprep.llm import queries
-from speechprep.llm.sharding import assign_shards, measure_loads, place, write_shards
-from tests.helpers import by_key, stored
+from speechprep.llm.sharding import EMPHASIS, assign_shards, measure_loads, place, write_shards
+from tests.helpers import by_key, frame, rows_of, stored
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 
 
@@ -31,6 +33,34 @@ def test_lanes_balance_all_three_loads_around_a_hot_group(spark):
     assert (loads[:-1].max() / loads[:-1].mean() < 1.03).all()
 
 
+@pytest.mark.parametrize(
+    ("crowd", "groups_per_lane"),
+    [([""] * 3000, 50_000), ([None] * 3000 + ["ok"] * 40, 150), (["Not found"] * 10_000, 50_000)],
+    ids=["empty", "null", "short"],
+)
+def test_bytes_stay_even_beside_a_crowd_of_short_texts(spark, data_dir, crowd, groups_per_lane):
+    texts = [doc["text"] for doc in stored(data_dir, "documents")] + crowd
+    docs = frame(spark, enumerate(texts), "doc_id bigint, text string")
+    sizes = loads_by_shard(rows_of(assign_shards(measure_loads(docs), 16, groups_per_lane)))["size"]
+    assert len(sizes) == 16
+    assert sizes.max() / sizes.min() < 1.02
+
+
+def test_one_lane_places_like_a_plain_sequential_packer(spark):
+    texts = [prose(n, 20 + n * n % 300) for n in range(1500)]
+    loads = measure_loads(frame(spark, enumerate(texts + texts[:50] * 4), "doc_id bigint, text string"))
+    rows = assign_shards(loads, 5).withColumns({"tie": F.xxhash64("group"), "n_rows": F.lit(1)}).toPandas()
+    groups = rows.groupby("tie")[["size", "n_tokens", "n_rows"]].sum()
+    shares = groups / groups.sum() * 5 * EMPHASIS
+
+    residuals, chosen = [np.array(EMPHASIS) for _ in range(5)], dict(zip(rows.tie, rows.shard))
+    for tie, load in sorted(zip(shares.index, shares.to_numpy()), key=lambda group: (-sum(group[1]), group[0])):
+        needed = min(load[0], max(residual[0] for residual in residuals)) - 1e-12
+        products = {shard: own.clip(0) @ load for shard, own in enumerate(residuals) if own[0] >= needed}
+        assert products[chosen[tie]] == pytest.approx(max(products.values()))
+        residuals[chosen[tie]] -= load
+
+
 def test_odd_rows_get_the_same_places_in_any_partitions(spark, tmp_path):
     loads = measure_loads(documents(spark, odd_rows()))
     sharded, again = assign_shards(loads, 3), assign_shards(loads.repartition(2, "text"), 3)
