@@ -3,34 +3,33 @@
 1. Documents with the same shingle set become one *node*, so exact copies cost nothing further.
 2. Nodes that agree in a band of their signatures share a bucket. Its most central node is its *pivot*, and the
    buckets of one pivot make a *neighbourhood*.
-3. Each pivot is verified against its neighbourhood. That unites a group of near copies in linear work.
-4. Nodes that are then still outside the main component of a neighbourhood are verified against all of it. So every
-   pair in a bucket is connected, compared, or ruled out by an exact bound (see `_thin_out`), without any cap.
+3. Each node is verified against the pivot with which it shares most buckets. That unites a group of near copies in
+   linear work, and settles most neighbourhoods.
+4. In those that still have several components, such as the pages of one template, exact filters on the rarest shingles
+   pick the pairs that need verifying (`link_sets`).
 
-Comparisons run in tiles of bounded size, and a tile returns a spanning forest rather than all its pairs.
+So every pair in a bucket is connected, verified or ruled out, without any cap. The nodes of all neighbourhoods are
+turned into sets of hashes once, and no pair is verified twice.
 """
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from speechprep.functions.numbers import total
-from speechprep.llm.arrays import map_groups, map_texts, run_starts, runs, text_chunks
-from speechprep.llm.components import connected_components, relabel, union_find
+from speechprep.llm.arrays import map_texts
+from speechprep.llm.components import relabel
 from speechprep.llm.documents import KEY, NO_ID, key_columns, unused_name, with_findings
+from speechprep.llm.jaccard_join import Linked, link_sets
+from speechprep.llm.prefix_filter import SET_WEIGHT, Threshold
+from speechprep.llm.rare_first import rare_first_sets, store_texts
 from speechprep.llm.superminhash import SLOT_TYPE, shingle_sets, signatures
+from speechprep.llm.verification import verify_pairs
 from speechprep.operators.skew import counted_join
 from speechprep.runtime.scratch import stage
 
-# In a tile a node counts for this many shingles more than it has, which also bounds the number of nodes there.
-NODE_WEIGHT = 256
-SHINGLES_AT_ONCE = 2048
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -44,7 +43,11 @@ class Similarity:
     min_percent: int = 80
     n_bands: int = 32
     band_slots: int = 5
-    block_weight: int = 500_000
+    block_weight: int = Threshold.block_weight
+
+    @property
+    def threshold(self) -> Threshold:
+        return Threshold(self.min_percent, self.block_weight)
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -52,7 +55,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
     Whole texts are compared, with A to Z lower-cased. A null text, or one without words, has no shingles and is
     linked with nothing. Rows that share an id are separate documents. A null id is the `component_id` only of a
-    group that has no other.
+    group that has no other. No rows give no rows. Other columns pass through, unless they are named like a result.
     """
 
     def columns(found: Column) -> dict[str, Column]:
@@ -87,14 +90,10 @@ def _find_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = _neighbourhoods(nodes, similarity)
     wanted = nodes.join(members, "node", "left_semi").select("node", "first.key_id", "first.key_hash")
     texts = counted_join(docs.select(*key_columns(), "text"), wanted, KEY, KEY).select("node", "text")
-    texts = stage(texts.dropDuplicates(["node"]), "candidate-texts")
-
-    labelled = nodes.select("digest", "first", F.col("node").alias("component"))
-    members = members.withColumn("component", F.col("node"))
-    stars = connected_components(_verified_links(_pivots(members), texts, similarity))
-    doubtful = _thin_out(_outsiders(relabel(members, "component", stars)), texts, similarity)
-    rest = connected_components(_verified_links(doubtful, texts, similarity))
-    labelled = relabel(relabel(labelled, "component", stars), "component", rest)
+    texts = store_texts(texts.dropDuplicates(["node"]))
+    sets = rare_first_sets(texts, similarity.shingle_words, similarity.threshold.prefix_length)
+    _, components = link_neighbourhoods(members, sets, similarity.threshold)
+    labelled = relabel(nodes.select("digest", "first", F.col("node").alias("component")), "component", components)
 
     firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
     by_digest = counted_join(labelled.drop("first"), firsts, ["component"], ["digest"]).select("digest", "first")
@@ -118,116 +117,39 @@ def _sketch(similarity: Similarity) -> Column:
 
 
 def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """`pivot`, `node` and `n_shingles` for all nodes that share a bucket with another."""
+    """`pivot`, `node` and the `count` of their common buckets, for all nodes that share a bucket with another."""
     n_bytes = similarity.band_slots * SLOT_TYPE.itemsize
     bands = [F.substring("signature", band * n_bytes + 1, n_bytes) for band in range(similarity.n_bands)]
     buckets = F.array(*(F.xxhash64(F.lit(index), band) for index, band in enumerate(bands)))
-    entries = nodes.select("node", "n_shingles", F.explode(buckets).alias("bucket"))
+    entries = nodes.select("node", F.explode(buckets).alias("bucket"))
     shared = counted_join(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"], ["node"])
 
     # The node with the most bucket mates is the likeliest to be similar to them all.
     central = stage(shared.withColumn("n_mates", F.sum("count").over(Window.partitionBy("node"))), "buckets")
     pivots = central.groupBy("bucket").agg(F.max(F.struct("n_mates", "node")).node.alias("pivot"))
-    members = counted_join(central, pivots, ["bucket"], ["node"]).select("pivot", "node", "n_shingles")
-    return stage(members.distinct(), "neighbourhoods")
-
-
-def _pivots(members: DataFrame) -> DataFrame:
-    return members.withColumn("is_probe", F.col("node") == F.col("pivot"))
-
-
-def _outsiders(members: DataFrame) -> DataFrame:
-    sizes = members.groupBy("pivot", "component").count()
-    mains = sizes.groupBy("pivot").agg(F.max(F.struct("count", "component")).component.alias("main"))
-    joined = counted_join(members, mains, ["pivot"], ["node"])
-    return joined.withColumn("is_probe", F.col("component") != F.col("main")).drop("main")
-
-
-def _n_blocks(counts: Column, similarity: Similarity) -> Column:
-    """An aggregate: the blocks that are filled by those members for which `counts` holds."""
-    return F.ceil(total(F.when(counts, F.col("n_shingles") + NODE_WEIGHT)) / similarity.block_weight)
-
-
-def _thin_out(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Spare neighbourhoods with more than a block of probes, such as the pages of one template, their hopeless pairs.
-
-    Let a node's *oddity* be its shingles that no other node there has, over its remaining ones. Two nodes can reach the
-    similarity s only if their oddities add up to at most (1 - s) / s. So a node beyond that has no partner, and every
-    link has an end within half of it. Those ends serve as the probes wherever they are the fewer.
-    """
-    members, is_probe = stage(members, "doubtful-members"), F.col("is_probe")
-    crowded = members.groupBy("pivot").agg(_n_blocks(is_probe, similarity).alias("height")).where("height > 1")
-    if crowded.isEmpty():
-        return members
-    marked = counted_join(members, crowded, ["pivot"], ["node"], "left")
-    crowd = marked.where(F.col("height").isNotNull())
-
-    def as_lists(chunk: pa.Array) -> pa.ListArray:
-        return pa.array([each.view(np.int64) for each in shingle_sets(chunk, similarity.shingle_words)])
-
-    sets = texts.join(crowd, "node", "left_semi").withColumn("set", map_texts(as_lists, "text", "array<bigint>"))
-    sole_holder = F.when(F.count("*") == 1, F.min("node")).alias("node")
-    shingles = sets.select("node", F.explode("set").alias("shingle")).groupBy("shingle").agg(sole_holder)
-    own = shingles.dropna().groupBy("node").count()
-    n_own = F.coalesce("count", F.lit(0))
-    used, room = n_own * similarity.min_percent, (F.col("n_shingles") - n_own) * (100 - similarity.min_percent)
-    viable = stage(crowd.join(own, "node", "left").where(used <= room), "viable-members")
-
-    is_end = 2 * used <= room
-    choice = viable.groupBy("pivot").agg((F.count_if(is_end) < F.count_if(is_probe)).alias("by_ends"))
-    chosen = counted_join(viable, choice, ["pivot"], ["node"])
-    thinned = chosen.withColumn("is_probe", F.when(F.col("by_ends"), is_end).otherwise(is_probe))
-    return thinned.select(members.columns).union(marked.where(F.col("height").isNull()).select(members.columns))
-
-
-def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links `a`-`b` between components, from comparing each neighbourhood's probes with all its members."""
-    grids = members.groupBy("pivot").agg(
-        _n_blocks(F.col("is_probe"), similarity).alias("height"), _n_blocks(F.lit(True), similarity).alias("width")
-    )
-    placed = counted_join(members, grids.where("height > 0"), ["pivot"], ["node"])
-
-    # A neighbourhood is a grid of tiles. A member goes to all tiles of its column, a probe also to those of its row.
-    width = F.col("width")
-    row, column = F.pmod(F.xxhash64("node"), "height"), F.pmod(F.xxhash64("node"), width)
-    in_column = F.sequence(column, F.col("height") * width - 1, width)
-    in_row = F.sequence(row * width, (row + 1) * width - 1)
-    cells = F.when(F.col("is_probe"), F.array_union(in_column, in_row)).otherwise(in_column)
-    tiles = (
-        placed.join(texts, "node")
-        .withColumn("cell", F.explode(cells))
-        .select(
-            F.xxhash64("pivot", "cell").alias("tile"),
-            (F.col("is_probe") & (F.floor(F.col("cell") / width) == row)).alias("is_probe"),
-            "component",
-            "text",
-        )
-    )
-    return map_groups(tiles, "tile", lambda tile: _link_tile(tile, similarity), "a bigint, b bigint")
-
-
-def _link_tile(tile: pa.Table, similarity: Similarity) -> Iterator[dict]:
-    chunks = (chunk for texts in tile["text"].chunks for chunk in text_chunks(texts))
-    sets = [each for chunk in chunks for each in shingle_sets(chunk, similarity.shingle_words)]
-    probes, sizes = np.flatnonzero(tile["is_probe"].to_numpy()), np.array([len(each) for each in sets])
-    shared = _intersection_sizes(sets, probes)
-    probe, other = np.nonzero(100 * shared >= similarity.min_percent * (sizes[probes, None] + sizes - shared))
-    components, places = np.unique(tile["component"].to_numpy(), return_inverse=True)
-    roots = components[union_find(len(components), places[probes[probe]], places[other])]
-    yield {"a": components[roots != components], "b": roots[roots != components]}
-
-
-def _intersection_sizes(sets: Sequence[np.ndarray], probes: np.ndarray) -> np.ndarray:
-    """Of each probe with each other set, as products of incidence matrices over the shingles that occur twice."""
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    is_new = run_starts(shingles[order])
-    is_shared = ~(is_new & np.append(is_new[1:], True))
-    owners = np.repeat(np.arange(len(sets)), [len(each) for each in sets])[order[is_shared]]
-    parts, columns = np.divmod(np.cumsum(is_new[is_shared]) - 1, SHINGLES_AT_ONCE)
-    shared = np.zeros((len(probes), len(sets)))
-    for start, end in runs(parts):
-        holds = np.zeros((len(sets), columns[end - 1] + 1), np.float32)
-        holds[owners[start:end], columns[start:end]] = 1
-        shared += holds[probes] @ holds.T
-    return shared
+    return stage(counted_join(central, pivots, ["bucket"], ["node"]).groupBy("pivot", "node").count(), "neighbourhoods")
+
+
+def link_neighbourhoods(members: DataFrame, sets: DataFrame, threshold: Threshold) -> Linked:
+    """The components of all links within neighbourhoods. A set with too many shingles of its own can have none."""
+    viable = sets.where(F.col("tokens").isNotNull()).select("node", "n_shingles")
+    members = stage(members.join(viable, "node"), "viable-members")
+    known = Linked.by(verify_pairs(_pairs_with_pivots(members, threshold), sets), threshold.min_percent)
+
+    labelled = relabel(members.withColumn("component", F.col("node")), "component", known.components)
+    is_split = (F.min("component") != F.max("component")).alias("is_split")
+    unsettled = stage(labelled.groupBy("pivot").agg(is_split).where("is_split"), "unsettled")
+    if unsettled.isEmpty():
+        return known
+    doubtful = counted_join(members, unsettled, ["pivot"], ["node"]).select("node").distinct()
+    return link_sets(counted_join(sets, doubtful, ["node"], ["node"]), threshold, known)
+
+
+def _pairs_with_pivots(members: DataFrame, threshold: Threshold) -> DataFrame:
+    """One candidate for each node. A pivot that is a member itself gets as many tiles as its neighbourhood fills."""
+    is_pivot, weight = F.col("node") == F.col("pivot"), F.sum(F.col("n_shingles") + SET_WEIGHT)
+    n_tiles = F.when(F.bool_or(is_pivot), F.ceil(weight / threshold.block_weight)).alias("n_tiles")
+    tiled = counted_join(members.where(~is_pivot), members.groupBy("pivot").agg(n_tiles).dropna(), ["pivot"], ["node"])
+    ends = F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")
+    tile = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), "n_tiles")).alias("tile")
+    return tiled.groupBy("node").agg(F.max(F.struct("count", *ends, tile)).alias("closest")).select("closest.*")

@@ -1,5 +1,4 @@
-import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,38 +10,8 @@ from speechprep.llm.near_duplicates import Similarity, drop_near_duplicates, gro
 from speechprep.llm.superminhash import FRACTION_BITS, signatures
 from speechprep.operators import skew
 from tests.helpers import by_key, frame, stored
-from tests.llm.corpus import documents, in_order, lower_ascii, odd_rows, prose, words_of
-
-
-def partition_by_hand(nodes, links) -> dict:
-    groups = {node: {node} for node in nodes}
-    for a, b in links:
-        if groups[a] is not groups[b]:
-            united = groups[a] | groups[b]
-            groups |= dict.fromkeys(united, united)
-    return groups
-
-
-def grouped_by_hand(rows, n_words) -> list[tuple]:
-    """`n_shingles` and `component_id` of each row, from all pairs that share a shingle."""
-    holders, sizes, links = defaultdict(list), [], []
-    for own, (_, text, *_) in enumerate(rows):
-        words = words_of(lower_ascii(text or ""))
-        shingles = {tuple(words[start : start + n_words]) for start in range(max(len(words) - n_words + 1, 1))} - {()}
-        sizes.append(len(shingles))
-        shared = Counter(other for shingle in shingles for other in holders[shingle])
-        links += [(own, other) for other, n in shared.items() if 100 * n >= 80 * (sizes[own] + sizes[other] - n)]
-        for shingle in shingles:
-            holders[shingle].append(own)
-    groups = partition_by_hand(range(len(rows)), links)
-    return [(size, min({rows[n][0] for n in groups[own]} - {None}, default=None)) for own, size in enumerate(sizes)]
-
-
-def edited(text: str, n_edits: int, seed: int) -> str:
-    words = text.split()
-    for place in random.Random(seed).sample(range(len(words)), n_edits):
-        words[place] = f"edit{seed}"
-    return " ".join(words)
+from tests.llm import by_hand
+from tests.llm.corpus import documents, edited, in_order, odd_rows, prose, template_pages
 
 
 def hard_rows() -> list[tuple]:
@@ -83,30 +52,27 @@ def test_signatures_estimate_similarity_with_less_variance_than_minhash():
     assert agreement.var() < 0.7 * (0.8 * 0.2 / 160)
 
 
-@pytest.mark.parametrize(("block_weight", "max_broadcast"), [(500_000, 1_000_000), (6000, 30)])
+@pytest.mark.parametrize(("block_weight", "max_broadcast"), [(500_000, 1_000_000), (20_000, 30)])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block_weight, max_broadcast):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast)
     rows = hard_rows()
     grouped = group_near_duplicates(documents(spark, rows), Similarity(shingle_words=4, block_weight=block_weight))
     found = in_order(grouped, len(rows))
-    assert [(row["n_shingles"], row["component_id"]) for row in found] == grouped_by_hand(rows, 4)
+    assert [(row["n_shingles"], row["component_id"]) for row in found] == by_hand.similar_groups(rows, 4, 80)
     assert [row["kept"] for row in found[:4]] == [True, False, True, True]
 
 
-def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
-    n_probes, verify = [], near_duplicates._verified_links
-
-    def counting(members, *rest):
-        n_probes.append(members.where("is_probe").select("node").distinct().count())
-        return verify(members, *rest)
-
-    monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+def test_pages_of_one_template_take_few_comparisons_and_none_twice(spark, monkeypatch):
+    linked, link = [], near_duplicates.link_neighbourhoods
+    monkeypatch.setattr(near_duplicates, "link_neighbourhoods", lambda *given: linked.append(link(*given)) or linked[0])
     own_words = [5, 5] + [18, 22, 40] * 100
-    rows = [(n, " ".join([prose(2, 103), *(f"own{n}x{k}" for k in range(own))])) for n, own in enumerate(own_words)]
-    grouped = group_near_duplicates(documents(spark, rows), Similarity(shingle_words=4, block_weight=1000))
-    expected = [n if own > 20 else 0 for n, own in enumerate(own_words)]
-    assert [row["component_id"] for row in in_order(grouped, len(rows))] == expected
-    assert n_probes[1] < 30
+    texts = [" ".join([prose(2, 103), *(f"own{n}x{k}" for k in range(own))]) for n, own in enumerate(own_words)]
+    rows = list(enumerate(texts + template_pages(500, 20)))
+    grouped = in_order(group_near_duplicates(documents(spark, rows), Similarity(shingle_words=4)), len(rows))
+
+    assert [(row["n_shingles"], row["component_id"]) for row in grouped] == by_hand.similar_groups(rows, 4, 80)
+    pairs = linked[0].overlaps["a", "b"].collect()
+    assert len(pairs) == len(set(pairs)) < len(rows)
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -121,7 +87,7 @@ def test_one_row_of_each_group_stays(spark):
 def test_components_are_joined_across_tasks(spark):
     links = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1200)] + [(-1, -2), (-2, -1)]
     found = dict(connected_components(frame(spark, links, "a bigint, b bigint"), links_per_task=120).collect())
-    groups = partition_by_hand({node for link in links for node in link}, links)
+    groups = by_hand.partition({node for link in links for node in link}, links)
     assert {node: {other for other in found if found[other] == found[node]} for node in found} == groups
 
 
@@ -133,4 +99,4 @@ def test_stored_documents(spark, data_dir):
     grouped = by_key(queries.near_duplicate_groups(spark, data_dir), "doc_id")
     rows = [(doc["doc_id"], doc["text"]) for doc in stored(data_dir, "documents")]
     found = [(grouped[doc_id]["n_shingles"], grouped[doc_id]["component_id"]) for doc_id, _ in rows]
-    assert found == grouped_by_hand(rows, 4)
+    assert found == by_hand.similar_groups(rows, 4, 80)
