@@ -19,6 +19,17 @@ WITH parsed AS (
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
         coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
     FROM pages
+), divided AS (
+    SELECT *, replace(host || path, '\', '/') AS address,
+        regexp_replace(split_part(address, '/', 1), '(?s)^.*@|:\d*$', '', 'g') AS domain_name,
+        string_split(url_decode(regexp_extract(address, '(?s)/(.*)', 1)), '/') AS segments
+    FROM parsed
+), resolved AS (
+    SELECT page_id, host, path, lower('.' || trim(url_decode(domain_name), '.') || list_reduce(segments,
+        lambda so_far, segment: CASE WHEN segment = '..' THEN regexp_replace(so_far, '/[^/]*$', '')
+            WHEN segment IN ('', '.') THEN so_far ELSE so_far || '/' || segment END,
+        '') || if(segments[-1] IN ('', '.', '..'), '/', '')) AS canonical
+    FROM divided
 ), policy(verdict, domain, prefix) AS (
     VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
         ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
@@ -32,8 +43,8 @@ WITH parsed AS (
     SELECT *,
         (SELECT max((len(domain || prefix), domain || prefix, verdict)) FROM policy
             WHERE ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)) AS site,
-        (SELECT arg_min(pattern, place) FROM low_value WHERE regexp_matches('.' || host || path, expression)) AS pattern
-    FROM parsed
+        (SELECT arg_min(pattern, place) FROM low_value WHERE regexp_matches(canonical, expression)) AS pattern
+    FROM resolved
 )
 SELECT page_id, host, path, site[2] AS rule, coalesce(site[3], if(pattern IS NULL, 'allow', 'block')) AS verdict,
     coalesce('*.' || site[2] || '**', pattern) AS "glob"

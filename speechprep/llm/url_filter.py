@@ -1,12 +1,16 @@
 """Allow or block URLs by glob rules, all tried at once by one automaton. The job is map-only.
 
-Globs see the canonical URL: a dot, the lower-case host and the path, without scheme, query or fragment. With the dot
-in front, `*.example.org/**` covers a domain and all its subdomains, but not `badexample.org`.
+Globs see the `canonical` URL, so that no other spelling of an address slips past them: a dot, the host and the path,
+without scheme, user, port, query or fragment. With the dot in front, `*.example.org/**` covers a domain and all its
+subdomains, but not `badexample.org`.
 """
 
+import re
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import batched
+from urllib.parse import unquote_to_bytes
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speechprep.errors import InputError
+from speechprep.functions.numbers import total
 from speechprep.llm.arrays import as_bytes, map_texts
 from speechprep.llm.documents import with_derived
 from speechprep.llm.wildcards import GlobAutomaton, escape
@@ -24,6 +29,9 @@ HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Machine words of automaton state that a task holds at a time.
 STATE_WORDS = 2**18
 
+# Every byte of a glob is a bit of the automaton's state, and every task holds the automaton.
+MAX_GLOB_BYTES = 500_000
+
 # Hosts and paths that are seldom worth training on: advertising, spam, gambling, adult sites, logins and binaries.
 LOW_VALUE_GLOBS = (
     "*.ads[.-]**",
@@ -41,11 +49,15 @@ LOW_VALUE_GLOBS = (
 
 @dataclass(frozen=True)
 class UrlRule:
-    """`name` is what the column `rule` shows for the URLs that this rule decides."""
+    """`name` is what the column `rule` shows for the URLs that this rule decides.
+
+    The glob is matched with the `canonical` URL, which is in lower case, or with host and path `as_written`.
+    """
 
     verdict: str
     glob: str
     name: str | None = None
+    as_written: bool = False
 
     def __post_init__(self):
         if self.verdict not in (ALLOW, BLOCK):
@@ -55,14 +67,14 @@ class UrlRule:
 def site_rules(entries: Iterable[tuple[str, str]]) -> list[UrlRule]:
     """Rules from entries such as `("block", "example.org/es/")`, for a host, its subdomains and a start of the path.
 
-    They are ordered so that the longest wins, and `block` among equally long ones.
+    They take the path as it is written, and are ordered so that the longest wins, and `block` among equally long ones.
     """
     rules = []
     for verdict, site in sorted(entries, key=lambda entry: (-len(entry[1]), entry[0] != BLOCK, entry[1])):
         host, slash, path = site.partition("/")
         rest = f"/{escape(path)}**"
         for ending in [rest] if slash else [rest, ""]:
-            rules.append(UrlRule(verdict, f"*.{escape(host.encode().lower().decode())}{ending}", site))
+            rules.append(UrlRule(verdict, f"*.{escape(host.encode().lower().decode())}{ending}", site, as_written=True))
     return rules
 
 
@@ -70,23 +82,52 @@ def low_value_rules() -> list[UrlRule]:
     return [UrlRule(BLOCK, glob) for glob in LOW_VALUE_GLOBS]
 
 
+def read_rules(table: DataFrame, max_glob_bytes: int = MAX_GLOB_BYTES) -> list[UrlRule]:
+    """Rules from rows of `priority`, `verdict`, `glob` and `name`. The highest priority wins, and `block` on a tie.
+
+    Rows without a glob are ignored. It is an error if the globs are together too long for one automaton.
+    """
+    table = table.dropna(subset="glob")
+    if table.agg(total(F.octet_length("glob") + 1)).first()[0] > max_glob_bytes:
+        raise InputError(f"the globs have more than {max_glob_bytes} bytes; filter by them in several passes")
+    ordered = table.orderBy(F.desc("priority"), F.desc("verdict"), "glob", "name")
+    return [UrlRule(*row) for row in ordered["verdict", "glob", "name"].collect()]
+
+
+def canonical(address: bytes) -> bytes:
+    """The one spelling of `.<host><path>`, by the rules that browsers and servers resolve it with.
+
+    User, port and the host's closing dot go, and escapes are decoded. Backslashes are slashes, empty and dot segments
+    are resolved, no path is a single slash, and A to Z are lower-cased throughout.
+    """
+    authority, _, path = address[1:].replace(b"\\", b"/").partition(b"/")
+    host = unquote_to_bytes(re.sub(rb":\d*+\Z", b"", authority.rpartition(b"@")[2])).replace(b"/", b"%2f").strip(b".")
+    segments = []
+    for segment in unquote_to_bytes(path).split(b"/"):
+        if segment == b"..":
+            del segments[-1:]
+        elif segment not in (b"", b"."):
+            segments.append(segment)
+    is_folder = segment in (b"", b".", b"..")
+    return b"/".join([b"." + host, *segments, *[b""] * is_folder]).lower()
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW) -> DataFrame:
     """Add the `host` and `path` of `url`, and the `rule`, `glob` and `verdict` of the first rule that matches.
 
     The host runs from the first `://` to a `/`, `?` or `#`, with A to Z lower-cased, and the path from there to a
     `?` or `#`. Both are empty if the URL is null or has no `://`. Without a match `rule` and `glob` are null and the
-    verdict is `default`. URLs of any length are matched whole, and every row by itself, repeated or not.
+    verdict is `default`. URLs of any length are matched whole, and every row by itself, repeated or not. No rows give
+    no rows. Other columns pass through, unless they are named like a result.
     """
-    automaton = GlobAutomaton.compile([rule.glob for rule in rules])
     unmatched = {"rule": None, "glob": None, "verdict": default}
-    outcomes = [unmatched, *({"rule": rule.name, "glob": rule.glob, "verdict": rule.verdict} for rule in rules)]
+    outcomes = [*({"rule": rule.name, "glob": rule.glob, "verdict": rule.verdict} for rule in rules), unmatched]
     outcomes = pa.array(outcomes, pa.struct([(name, pa.string()) for name in unmatched]))
-    at_once = max(STATE_WORDS // automaton.n_words, 1)
+    first_as_written, first_canonical = _matcher(rules, as_written=True), _matcher(rules, as_written=False)
 
-    def decide(canonical: pa.Array) -> pa.Array:
-        urls = as_bytes(canonical)
-        matches = [automaton.first_matches(urls[first : first + at_once]) for first in range(0, len(urls), at_once)]
-        return outcomes.take(np.concatenate(matches) + 1)
+    def decide(addresses: pa.Array) -> pa.Array:
+        written = as_bytes(addresses)
+        return outcomes.take(np.minimum(first_as_written(written), first_canonical(list(map(canonical, written)))))
 
     def part(index: int) -> Column:
         return F.coalesce(F.regexp_extract("url", HOST_AND_PATH, index), F.lit(""))
@@ -95,3 +136,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
     parsed = pages.withColumns({"host": host, "path": part(2)})
     outcome = map_texts(decide, F.concat(F.lit("."), "host", "path"), "rule string, glob string, verdict string")
     return with_derived(parsed, outcome, lambda decided: {name: decided[name] for name in unmatched})
+
+
+def _matcher(rules: Sequence[UrlRule], as_written: bool) -> Callable[[list[bytes]], np.ndarray]:
+    """A function that gives for each URL the place of the first matching rule of this kind, or else `len(rules)`."""
+    places = [place for place, rule in enumerate(rules) if rule.as_written == as_written]
+    automaton = GlobAutomaton.compile([rules[place].glob for place in places])
+    places, at_once = np.array([*places, len(rules)]), max(STATE_WORDS // automaton.n_words, 1)
+    return lambda urls: places[np.concatenate([automaton.first_matches(some) for some in batched(urls, at_once)])]

@@ -20,6 +20,9 @@ NO_BYTE = BYTES < 0
 NOT_SLASH = BYTES != ord("/")
 UTF8_CONTINUATION = BYTES >> 6 == 2
 
+# A step on arrays has a fixed cost, which pays only while at least this many texts take it.
+MIN_TEXTS_IN_STEP = 16
+
 
 def escape(literal: str) -> str:
     """The glob that matches exactly `literal`."""
@@ -57,19 +60,25 @@ class GlobAutomaton:
         return self.advances.shape[1]
 
     def first_matches(self, texts: Sequence[bytes]) -> np.ndarray:
-        """For each UTF-8 text the index of the first pattern that matches it, or -1. All texts advance in step."""
+        """For each UTF-8 text the index of the first pattern that matches it, or -1.
+
+        All texts advance in step, and the few longest then run to their ends by themselves.
+        """
         lengths = np.fromiter(map(len, texts), np.intp, len(texts))
         content = np.frombuffer(b"".join(texts), np.uint8)
         shortest_first = np.argsort(lengths)
         starts, lengths = (np.cumsum(lengths) - lengths)[shortest_first], lengths[shortest_first]
 
         states = np.tile(self._mask(self.start_bits), (len(texts), 1))
-        for position in range(lengths.max(initial=0)):
+        n_in_step = lengths[:-MIN_TEXTS_IN_STEP].max(initial=0)
+        for position in range(n_in_step):
             n_done = np.searchsorted(lengths, position, side="right")
             state, byte = states[n_done:], content[starts[n_done:] + position]
             shifted = state << 1
             shifted[:, 1:] |= state[:, :-1] >> 63
             state[:] = shifted & self.advances[byte] | state & self.stays[byte]
+        for row in np.flatnonzero(lengths > n_in_step):
+            states[row] = self._run_alone(states[row], texts[shortest_first[row]][n_in_step:])
 
         ended = states[np.argsort(shortest_first)] & self._mask(self.end_bits)
         word = (ended != 0).argmax(axis=1)
@@ -77,6 +86,14 @@ class GlobAutomaton:
         lowest_bit = 64 * word + np.bitwise_count(~bits & (bits - 1))
         return np.where(bits != 0, np.searchsorted(self.end_bits, lowest_bit), -1)
 
+    def _run_alone(self, words: np.ndarray, text: bytes) -> np.ndarray:
+        """The same steps with all the words of one state as a single integer."""
+        masks = {byte: (_as_integer(self.advances[byte]), _as_integer(self.stays[byte])) for byte in set(text)}
+        state = _as_integer(words)
+        for advance, stay in map(masks.get, text):
+            state = state << 1 & advance | state & stay
+        return np.frombuffer(state.to_bytes(words.nbytes, "little"), words.dtype)
+
     def _mask(self, bits: np.ndarray) -> np.ndarray:
         return _pack(np.isin(np.arange(64 * self.n_words), bits)[None])
 
@@ -108,3 +125,7 @@ def _members(listing: bytes) -> np.ndarray:
 def _pack(bits: np.ndarray) -> np.ndarray:
     padded = np.ascontiguousarray(np.pad(bits, ((0, 0), (0, -bits.shape[1] % 64))))
     return np.packbits(padded, axis=1, bitorder="little").view("<u8")
+
+
+def _as_integer(words: np.ndarray) -> int:
+    return int.from_bytes(words.tobytes(), "little")

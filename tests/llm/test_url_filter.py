@@ -1,24 +1,27 @@
+import posixpath
 import re
+from urllib.parse import unquote, urlsplit
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from speechprep.errors import InputError
-from speechprep.llm import url_filter
+from speechprep.llm import queries, url_filter
 from speechprep.llm.queries import SITE_POLICY
 from speechprep.llm.wildcards import GlobAutomaton, escape
-from tests.helpers import frame, plan_of
+from tests.helpers import by_key, frame, plan_of, stored
 
 AS_REGEX = {"**": ".*", "*": "[^/]*", "?": "[^/]", "[a-b/]": "[a-b/]", "[!a]": "[^a]", r"\*": r"\*", ".": r"\."}
 AS_REGEX |= {letter: letter for letter in "ab/é"}
+GLOBS = url_filter.LOW_VALUE_GLOBS
 RULES = [*url_filter.site_rules(SITE_POLICY), *url_filter.low_value_rules()]
 
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(
     st.lists(st.lists(st.sampled_from(list(AS_REGEX)), max_size=6), max_size=40),
-    st.lists(st.text("ab/é*.😀\n", max_size=6), max_size=12),
+    st.lists(st.text("ab/é*.😀\n", max_size=6), max_size=30),
 )
 def test_globs_match_like_regular_expressions(globs, texts):
     patterns = ("".join(map(AS_REGEX.get, glob)).replace("[^/]*[^/]*", ".*") for glob in globs)
@@ -59,6 +62,63 @@ def test_the_longest_rule_decides(spark):
     assert rows == [(url, 3, *outcome) for url, outcome in expected.items()] * 2
 
 
+RESPELLED = [
+    "http://a.net/x.EXE",
+    "http://a.net/%77p-admin/",
+    "http://a.net//wp-admin/",
+    "http://a.net/./wp-admin/",
+    "http://a.net/b/../../wp-admin/.",
+    "http://a.net\\wp-admin\\",
+    "http://a.xxx",
+    "http://a.xxx.:80/",
+    "http://u@ads.a.net",
+    "http://%41ds.a.net/",
+]
+HARMLESS = ["http://casino@a.net/", "http://a.net/wp-admin/../b", "http://a.net/x.exe/", "http://a.net/?x.exe"]
+
+
+def verdict_by_hand(url: str | None) -> tuple[str | None, str]:
+    parts = urlsplit(url if "://" in (url or "") else "")
+    for verdict, site in sorted(SITE_POLICY, key=lambda rule: -len(rule[1])):
+        domain, _, start = site.partition("/")
+        if f".{parts.netloc.lower()}".endswith(f".{domain}") and parts.path.startswith(f"/{start}"):
+            return site, verdict
+    parts = urlsplit(parts.geturl().replace("\\", "/"))
+    path = unquote(parts.path).lower()
+    path = posixpath.normpath(f"/{path.lstrip('/')}").rstrip("/") + "/" * (posixpath.basename(path) in ("", ".", ".."))
+    canonical = f".{unquote(parts.hostname or '').lower().strip('.')}{path}"
+    patterns = (re.sub(r"\[.*?]|\*\*|[*.]", lambda part: AS_REGEX.get(part[0], part[0]), glob) for glob in GLOBS)
+    return None, "block" if any(re.fullmatch(pattern, canonical) for pattern in patterns) else "allow"
+
+
+def test_no_other_spelling_slips_past_a_glob(spark):
+    judged = url_filter.judge_urls(frame(spark, zip(RESPELLED + HARMLESS), "url string"), RULES).collect()
+    assert [row.verdict for row in judged] == ["block"] * len(RESPELLED) + ["allow"] * len(HARMLESS)
+    assert all((row.rule, row.verdict) == verdict_by_hand(row.url) for row in judged)
+
+
+def test_stored_pages(spark, data_dir):
+    judged = by_key(queries.url_verdicts(spark, data_dir), "page_id")
+    expected = {page["page_id"]: verdict_by_hand(page["url"]) for page in stored(data_dir, "pages")}
+    assert {page_id: (row["rule"], row["verdict"]) for page_id, row in judged.items()} == expected
+
+
+def test_a_very_long_url_goes_on_by_itself():
+    texts = [b".a/b.exe"] * 40 + [b".a/" + b"x" * 200_000 + ending for ending in (b".zip", b".zip ")]
+    expected = [GLOBS.index("*/**.exe")] * 40 + [GLOBS.index("*/**.zip"), -1]
+    assert GlobAutomaton.compile(GLOBS).first_matches(texts).tolist() == expected
+
+
+def test_rules_from_a_table(spark):
+    rows = [(1, "allow", "**", "all"), (2, "allow", "*.b/ok/**", "ok"), (1, "block", "*.b/**", "b"), (9, None, None)]
+    table = frame(spark, rows, "priority int, verdict string, glob string, name string")
+    pages = frame(spark, [("x://a.b/OK/",), ("x://a.b:1",), ("x://c",)], "url string")
+    judged = url_filter.judge_urls(pages, url_filter.read_rules(table))
+    assert [row.rule for row in judged.collect()] == ["ok", "b", "all"]
+    with pytest.raises(InputError, match="several passes"):
+        url_filter.read_rules(table, max_glob_bytes=10)
+
+
 def test_a_rule_without_path_and_a_default(spark):
     pages = frame(spark, [("a://b.C",), ("a://c/d",), ("a://cc",)], "url string")
     judged = url_filter.judge_urls(pages, url_filter.site_rules([("allow", "C")]), default="block")
