@@ -5,7 +5,8 @@ their means and of their standard deviations. As 2 x.y = |x|^2 + |y|^2 - |x - y|
 the upper bound x.y <= n (mean_x mean_y + std_x std_y). Shorter segments give tighter bounds, so pairs are tested from
 coarse to fine against the k-th best score so far, and only the survivors are scored exactly.
 
-Queries and candidates are dealt into blocks, and a task sees one block of each, so either side may be of any size.
+Queries and candidates are dealt into blocks, and a task sees one block of each, so either side may be of any size. A
+first pass over a small share of the candidates gives each query the score to beat with which it enters all other tiles.
 """
 
 import math
@@ -18,16 +19,19 @@ from pyspark.sql import functions as F
 
 from speechprep.errors import InputError
 from speechprep.llm.arrays import map_groups
+from speechprep.runtime.scratch import stage
+from speechprep.runtime.session import parallelism
 
-QUERIES_PER_BLOCK = 8192
-CANDIDATES_PER_BLOCK = 8192
+BLOCK_BYTES = 32 * 2**20
+SEED_ONE_IN = 8
 QUERIES_AT_ONCE = 32
-FIRST_CANDIDATES = 128
+SLAB_SIZES = (128, 8192)
 
-MAX_SCORE = 2**63 - 1
 # Bounds are widened by this share of the product of the norms, which is far more than their rounding errors.
 BOUND_SLACK = 1e-9
 
+FOUND = "query_id bigint, query_key bigint, query_copies bigint, vec_id bigint, score bigint"
+
 
 def quantize(vector: Column | str, scale: int) -> Column:
     """`floor(scale * x)` of each component. Null if the vector is null, or has a null or non-finite component."""
@@ -35,47 +39,52 @@ def quantize(vector: Column | str, scale: int) -> Column:
     return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def top_k(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    queries_per_block: int = QUERIES_PER_BLOCK,
-    candidates_per_block: int = CANDIDATES_PER_BLOCK,
-) -> DataFrame:
+def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and `score` of each query's `k` best candidates, or of all if fewer.
 
     Both sides have `vec_id` and a `vector` of integers without nulls, as `quantize` makes it; a row in which either
-    is null takes no part. A query never finds a row with its own id. Ties go to the smaller id. Repeated rows each
-    count, as queries and as candidates. Shorter vectors are filled up with zeros, and scores stop at 2^63 - 1 either
-    way.
+    is null takes no part, and other columns are ignored. A query never finds a row with its own id. Ties go to the
+    smaller id. Repeated rows each count, as queries and as candidates. If a side is empty, so is the result. Shorter
+    vectors are filled up with zeros, and a score that does not fit into 64 bits is an error.
     """
     if k < 1:
         raise InputError("k must be at least 1")
-    n_query_blocks = math.ceil(max(queries.count(), 1) / queries_per_block)
-    n_candidate_blocks = math.ceil(max(candidates.count(), 1) / candidates_per_block)
-
-    def dealt(rows: DataFrame, is_query: bool, n_own: int, n_other: int) -> DataFrame:
-        distinct = rows.groupBy(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>")).count()
-        keyed = distinct.toDF("vec_id", "vector", "copies").dropna().withColumn("key", F.xxhash64("vec_id", "vector"))
-        own, other = F.pmod("key", F.lit(n_own)), F.col("other").cast("bigint")
-        tile = own * n_other + other if is_query else other * n_own + own
-        spread = keyed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        return spread.select(*keyed.columns, F.lit(is_query).alias("is_query"), tile.alias("tile"))
-
-    tiles = dealt(queries, True, n_query_blocks, n_candidate_blocks).unionByName(
-        dealt(candidates, False, n_candidate_blocks, n_query_blocks)
-    )
-    schema = "query_id bigint, query_key bigint, query_copies bigint, vec_id bigint, score bigint"
-    found = map_groups(tiles, "tile", lambda tile: _search_tile(tile, k), schema)
-    rank = F.row_number().over(Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id"))
+    rows = stage(_distinct(queries, is_query=True).union(_distinct(candidates, is_query=False)), "vectors")
+    is_query, longest = F.col("is_query"), F.max(F.array_size("vector"))
+    n_queries, n_candidates, n_components = rows.select(F.count_if(is_query), F.count_if(~is_query), longest).first()
+    per_block = max(block_bytes // (8 * (len(rows.columns) + (n_components or 0))), 1)
+    height, width = (math.ceil(max(n_rows, 1) / per_block) for n_rows in (n_queries, n_candidates))
+
+    def best_of(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id"))
+        return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    def search(askers: DataFrame, others: DataFrame, width: int) -> DataFrame:
+        row, column = F.pmod("key", F.lit(height)), F.pmod("key", F.lit(width))
+        in_row = askers.withColumn("tile", F.explode(F.sequence(row * width, (row + 1) * width - 1)))
+        in_column = others.withColumn("tile", F.explode(F.sequence(column, F.lit(height * width - 1), F.lit(width))))
+        tiles = in_row.unionByName(in_column, allowMissingColumns=True)
+        return map_groups(tiles, "tile", lambda tile: search_tile(tile, k), FOUND)
+
+    is_seed = F.pmod(F.xxhash64("key"), F.lit(max(width, SEED_ONE_IN))) == 0
+    unseeded = rows.where(is_query).withColumn("to_beat", F.lit(None).cast("bigint"))
+    first = stage(best_of(search(unseeded, rows.where(~is_query & is_seed), 1)), "first-neighbours")
+    floors = first.where(F.col("rank") == k)["query_id", "query_key", "score"].toDF("vec_id", "key", "to_beat")
+    seeded = rows.where(is_query).join(floors, ["vec_id", "key"], "left")
+    rest = search(seeded, rows.where(~is_query & ~is_seed), max(width, parallelism(rows.sparkSession) // height))
     return (
-        found.withColumn("rank", rank)
-        .where(F.col("rank") <= k)
+        best_of(rest.union(first.drop("rank")))
         .withColumn("query_copy", F.explode(F.sequence(F.lit(1), "query_copies")))
         .select("query_id", "rank", "vec_id", "score")
     )
 
 
+def _distinct(rows: DataFrame, is_query: bool) -> DataFrame:
+    counted = rows.groupBy(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>")).count()
+    marks = {"key": F.xxhash64("vec_id", "vector"), "is_query": F.lit(is_query)}
+    return counted.toDF("vec_id", "vector", "copies").dropna().withColumns(marks)
+
+
 def segment_widths(n_components: int) -> list[int]:
     """From a few segments a vector down to segments of two components."""
     return [4**power for power in range(int(math.log(max(n_components / 2, 1), 4)), 0, -1)] + [2]
@@ -84,50 +93,51 @@ def segment_widths(n_components: int) -> list[int]:
 def segment_statistics(vectors: np.ndarray, width: int) -> np.ndarray:
     """Scaled means and deviations, such that the inner product of two rows is at least that of their vectors."""
     padded = np.pad(vectors.astype(float), ((0, 0), (0, -vectors.shape[1] % width)))
-    segments = padded.reshape(len(vectors), -1, width)
+    segments = padded.reshape(len(vectors), padded.shape[1] // width, width)
     slack = np.linalg.norm(padded, axis=1) * math.sqrt(BOUND_SLACK)
     return np.column_stack([segments.mean(axis=2) * math.sqrt(width), segments.std(axis=2) * math.sqrt(width), slack])
 
 
-def _search_tile(tile: pa.Table, k: int) -> Iterator[dict]:
+def search_tile(tile: pa.Table, k: int) -> Iterator[dict]:
+    """Rows of `FOUND`: each query's `k` best candidates in the tile, of those that reach its score `to_beat`."""
     ids, keys, copies, is_query = (tile[name].to_numpy() for name in ("vec_id", "key", "copies", "is_query"))
+    floors = tile["to_beat"].cast(pa.float64(), safe=False).fill_null(-np.inf).to_numpy()
     vectors = _as_matrix(tile["vector"].combine_chunks())
     levels = [segment_statistics(vectors, width) for width in segment_widths(vectors.shape[1])]
-    may_overflow = np.square(vectors, dtype=float).sum(axis=1).max() > MAX_SCORE / 2
-    all_queries = np.flatnonzero(is_query)
+    # Queries that are coarsely alike are taken together, since they rule out the same candidates.
+    all_queries = np.flatnonzero(is_query)[np.lexsort(levels[0][is_query].T > 0)]
     candidates = np.repeat(np.flatnonzero(~is_query), np.minimum(copies[~is_query], k))
-    # Each slab is as large as all before it, which have set the score to beat.
-    slabs = [slab for slab in np.split(candidates, FIRST_CANDIDATES << np.arange(24)) if len(slab)]
+    # At first each slab is as large as all before it, which have raised the score to beat.
+    smallest, largest = SLAB_SIZES
+    cuts = [*smallest << np.arange((largest // smallest).bit_length() - 1), *range(largest, len(candidates), largest)]
+    slabs = [slab for slab in np.split(candidates, cuts) if len(slab)]
 
     for first in range(0, len(all_queries), QUERIES_AT_ONCE):
         queries = all_queries[first : first + QUERIES_AT_ONCE]
-        to_beat = np.full(len(queries), -np.inf)
-        best = np.empty((3, 0), np.int64)
+        to_beat, best = floors[queries], np.empty((3, 0), np.int64)
         for slab in slabs:
-            is_open = ids[queries, None] != ids[slab]
             for statistics in levels:
-                is_open &= statistics[queries] @ statistics[slab].T >= to_beat[:, None]
-                survives = is_open.any(axis=0)
-                slab, is_open = slab[survives], is_open[:, survives]
-            asker, place = np.nonzero(is_open)
-            scores = _inner_products(vectors[queries[asker]], vectors[slab[place]], may_overflow)
-            best = np.hstack([best, np.stack([asker, ids[slab[place]], scores])[:, scores >= to_beat[asker]]])
+                slab = slab[(statistics[queries] @ statistics[slab].T >= to_beat[:, None]).any(axis=0)]
+            scores = inner_products(vectors[queries], vectors[slab])
+            asker, place = np.nonzero((scores >= to_beat[:, None]) & (ids[queries, None] != ids[slab]))
+            best = np.hstack([best, np.stack([asker, ids[slab[place]], scores[asker, place]])])
             best = best[:, np.lexsort((best[1], -best[2], best[0]))]
             rank = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) + 1
-            last = (rank == k) & (best[2] > -MAX_SCORE)
-            to_beat[best[0, last]] = best[2, last]
+            to_beat[best[0, rank == k]] = best[2, rank == k]
             best = best[:, rank <= k]
         rows = queries[best[0]]
         asked = {"query_id": ids[rows], "query_key": keys[rows], "query_copies": copies[rows]}
         yield {**asked, "vec_id": best[1], "score": best[2]}
 
 
-def _inner_products(left: np.ndarray, right: np.ndarray, may_overflow: bool) -> np.ndarray:
-    exact = np.einsum("ij,ij->i", left, right)
-    if may_overflow:
-        rough = np.einsum("ij,ij->i", left, right, dtype=float)
-        exact[rough >= MAX_SCORE], exact[rough <= -MAX_SCORE] = MAX_SCORE, -MAX_SCORE
-    return exact
+def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Of all pairs, exactly. Doubles are far faster than integers, and are exact as long as no sum reaches 2^53."""
+    rough_left, rough_right = left.astype(float), right.astype(float)
+    if np.abs(rough_left).sum(axis=1).max() * np.abs(rough_right).max(initial=0) < 2**52:
+        return (rough_left @ rough_right.T).astype(np.int64)
+    if (np.abs(rough_left) @ np.abs(rough_right).T).max() * (1 + BOUND_SLACK) >= 2**63:
+        raise InputError("a score does not fit into 64 bits; quantize the vectors with a smaller scale")
+    return left @ right.T
 
 
 def _as_matrix(vectors: pa.ListArray) -> np.ndarray:

@@ -1,10 +1,14 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from speechprep.errors import InputError
+from speechprep.llm import queries as production
 from speechprep.llm import search
-from tests.helpers import frame
+from tests.helpers import frame, stored
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
@@ -19,8 +23,9 @@ def best_by_hand(queries, candidates, k) -> Counter:
 
 
 def found_by_spark(spark, queries, candidates, k, **blocks) -> Counter:
-    found = search.top_k(frame(spark, queries, VECTORS), frame(spark, candidates, VECTORS), k, **blocks)
-    return Counter(found.collect())
+    clashing = dict.fromkeys(["count", "key", "tile", "score", "rank", "is_query", "to_beat"], F.lit("ignored"))
+    sides = (frame(spark, rows, VECTORS).withColumns(clashing) for rows in (queries, candidates))
+    return Counter(search.top_k(*sides, k, **blocks).collect())
 
 
 def test_bounds_hold_and_tighten():
@@ -32,7 +37,7 @@ def test_bounds_hold_and_tighten():
     assert (bounds[-2] >= bounds[-1]).all()
 
 
-@pytest.mark.parametrize("blocks", [{}, {"queries_per_block": 20, "candidates_per_block": 300}])
+@pytest.mark.parametrize("blocks", [{}, {"block_bytes": 4000}])
 def test_ties_copies_and_odd_rows(spark, blocks):
     vectors = np.random.default_rng(1).integers(-2, 3, (900, 9))
     vectors[::3] = vectors[0]
@@ -47,9 +52,36 @@ def test_fewer_candidates_than_wanted(spark, rows):
     assert found_by_spark(spark, rows, rows, 5) == best_by_hand(rows, rows, 5)
 
 
-def test_scores_stop_at_the_largest_integer(spark):
-    rows = [(1, [2**40]), (2, [2**40]), (3, [-(2**40)])]
-    assert found_by_spark(spark, rows[:1], rows, 2) == Counter([(1, 1, 2, 2**63 - 1), (1, 2, 3, 1 - 2**63)])
+def test_scores_are_exact_or_refused():
+    assert search.inner_products(np.array([[2**31, 1]]), np.array([[2**31, 1]])).tolist() == [[2**62 + 1]]
+    with pytest.raises(InputError, match="64 bits"):
+        search.inner_products(np.array([[2**40]]), np.array([[-(2**40)]]))
+
+
+def test_bounds_spare_most_scores_of_smooth_vectors_and_more_with_a_score_to_beat(monkeypatch):
+    walks = np.random.default_rng(2).normal(size=(20_000, 64)).cumsum(axis=1)
+    vectors = np.floor(256 * walks / np.linalg.norm(walks, axis=1, keepdims=True)).astype(np.int64)
+    ids, fifth_best = np.arange(len(vectors)), np.sort(vectors[:400] @ vectors[400:].T)[:, -5]
+    columns = {"vec_id": ids, "key": ids, "copies": ids**0, "is_query": ids < 400, "vector": list(vectors)}
+    score, shares = search.inner_products, []
+
+    def counting(left, right):
+        shares[-1] += len(left) * len(right) / (400 * 19_600)
+        return score(left, right)
+
+    monkeypatch.setattr(search, "inner_products", counting)
+    for to_beat in (pa.nulls(len(ids), pa.int64()), np.resize(fifth_best, len(ids))):
+        shares.append(0)
+        found = pa.concat_tables(map(pa.table, search.search_tile(pa.table(columns | {"to_beat": to_beat}), 5)))
+        assert found.to_pandas().groupby("query_id").score.min().tolist() == fifth_best.tolist()
+    assert shares[1] < shares[0] < 0.15
+
+
+def test_stored_embeddings(spark, data_dir):
+    rows = stored(data_dir, "embeddings")
+    vectors = [(row["vec_id"], np.floor(256 * np.array(row["embedding"])).astype(int).tolist()) for row in rows]
+    expected = best_by_hand([row for row in vectors if row[0] % 50 == 0], vectors, 5)
+    assert Counter(production.nearest_vectors(spark, data_dir).collect()) == expected
 
 
 def test_only_finite_vectors_are_quantized(spark):
