@@ -1,7 +1,8 @@
 """Remove lines that many documents share, such as menus and footers, from all but the newest of them.
 
-The corpus goes through `LineRuns` in batches of falling ids, so the first batch that brings a line also holds its
-keeper. Only hashes and line numbers are shuffled until the last step, which brings the verdicts to the texts.
+The corpus goes through `LineRuns` in batches of falling ids, so a line that earlier batches have shown to be shared
+never enters a run again. Only hashes and line numbers are shuffled until the last step, which brings the verdicts to
+the texts.
 """
 
 from itertools import pairwise
@@ -13,6 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from speechprep.errors import InputError
 from speechprep.functions.structs import let
 from speechprep.llm.arrays import as_bytes, map_texts
 from speechprep.llm.documents import KEY, key_columns, task_count, with_findings
@@ -44,25 +46,31 @@ def hash_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     return docs.select(*key_columns(), lines.alias("lines")).select(*KEY, F.inline("lines"))
 
 
-def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_documents: int = 3, n_batches: int = 4) -> DataFrame:
+def drop_shared_lines(
+    docs: DataFrame, min_chars: int = 20, min_documents: int = 3, n_batches: int = 4, seen: LineRuns | None = None
+) -> DataFrame:
     """Replace `text` by the lines that stay, and add `n_lines` (before) and `n_dropped`.
 
     A line of `hash_lines` that at least `min_documents` documents have is dropped from all but the largest `doc_id`
     among them, where it stays however often it occurs. Rows that share an id count as one document, and a null id
-    as the smallest. A null or empty text is one empty line, and stays as it is. No row is ever dropped, and the
-    result is the same for any `n_batches`.
+    as the smallest. A null or empty text is one empty line, and stays as it is; a very long one is taken whole. No row
+    is ever dropped or added, and the result is the same for any `n_batches`. Other columns pass through, unless they
+    are named like a result.
+
+    `seen` are the stored runs of earlier crawls, to which this one is added. Its documents then come out just as if
+    all crawls had been cleaned together, without the earlier texts being read again.
     """
     spark = docs.sparkSession
+    seen = seen or LineRuns(spark, scratch_dir(spark, "line-runs"), task_count(docs), min_documents)
+    if not 0 < min_documents <= seen.depth:
+        raise InputError("min_documents must be positive, and no more than the depth of the runs")
     lines = stage(hash_lines(docs, min_chars), "line-hashes")
-    seen = LineRuns(spark, scratch_dir(spark, "line-runs"), task_count(docs))
     for in_batch in _newest_first(lines, n_batches):
         seen.add(lines.where(in_batch))
 
-    repeats = lines.join(seen.read().withColumnRenamed("keeper", "key_id"), ["line_hash", "key_id"], "left_anti")
-    repeats = stage(repeats, "line-repeats")
-    n_documents = F.count_distinct("key_id") + 1
-    shared = repeats.groupBy("line_hash").agg(n_documents.alias("n")).where(F.col("n") >= min_documents).drop("n")
-    dropped = counted_join(repeats, shared, ["line_hash"], KEY)
+    shared = seen.read().where(F.array_size("holders") >= min_documents)
+    keepers = shared.select("line_hash", F.get("holders", 0).alias("keeper"))
+    dropped = counted_join(lines, keepers, ["line_hash"], KEY).where(F.col("key_id") < F.col("keeper"))
     by_document = dropped.groupBy(*KEY).agg(F.collect_set("line_no").alias("line_nos"))
     return with_findings(docs, stage(by_document, "dropped-lines"), _without_lines)
 

@@ -1,7 +1,7 @@
 """The lines seen so far, as levelled, sorted runs of their hashes.
 
-A run is a Parquet table that is bucketed and sorted by `line_hash`, and no hash is in two runs. All runs have the same
-buckets, so a batch is shuffled once and then merged with them where they lie, and compaction needs no shuffle either.
+A run is a Parquet table that is bucketed and sorted by `line_hash`, with the largest few ids that hold each line. All
+runs have the same buckets, so only a batch is shuffled; it is merged with them where they lie, and so is a compaction.
 """
 
 import uuid
@@ -9,18 +9,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from speechprep.runtime.folder import hadoop_path
 from speechprep.runtime.scratch import FREE_SHUFFLES
-from speechprep.runtime.session import settings
+from speechprep.runtime.session import SHUFFLE_PARTITIONS, overridden, settings
 
-RUN_SCHEMA = "line_hash binary, keeper bigint"
+RUN_SCHEMA = "line_hash binary, holders array<bigint>"
 
 MERGE_SETTINGS = {
-    **FREE_SHUFFLES,
     # Each bucket is read by one task and so written as one file, whose order the planner may then rely on.
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
@@ -33,40 +33,57 @@ class Run:
 
 
 class LineRuns:
-    """Runs in `folder`. To carry on in a later job, pass the same `n_buckets` and the `runs` that this one ended with.
+    """Runs in `folder` that know the `depth` largest ids of each line, and so whether that many documents have it.
 
     Once a level has `fanout` runs they are compacted into one of the next level, so a batch meets only
-    logarithmically many. Runs are never changed or removed: an older list of them stays a valid snapshot.
+    logarithmically many. Runs are never changed or removed: an older list of them stays a valid snapshot. To carry on
+    in a later job, pass the same `n_buckets` and `depth`, and the `runs` that this one ended with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int, fanout: int = 2, runs: Sequence[Run] = ()):
-        self.spark, self.n_buckets, self.fanout, self.runs = spark, n_buckets, max(fanout, 2), list(runs)
-        self.folder = hadoop_path(spark, folder)[1].toString()
+    def __init__(
+        self, spark: SparkSession, folder: str, n_buckets: int, depth: int, fanout: int = 2, runs: Sequence[Run] = ()
+    ):
+        self.spark, self.n_buckets, self.depth, self.fanout = spark, n_buckets, depth, max(fanout, 2)
+        self.folder, self.runs = hadoop_path(spark, folder)[1].toString(), list(runs)
 
     def add(self, lines: DataFrame) -> DataFrame:
-        """Add a batch of `line_hash` and `key_id`. Return its new hashes, with their largest id as `keeper`."""
-        keepers = lines.groupBy("line_hash").agg(F.max("key_id").alias("keeper"))
-        new = keepers.repartition(self.n_buckets, "line_hash")
+        """Add a batch of `line_hash` and `key_id`. Return its run: the lines for which no other one knew as much."""
+        place = F.row_number().over(Window.partitionBy("line_hash").orderBy(F.desc("key_id")))
+        largest = lines["line_hash", "key_id"].distinct().withColumn("place", place).where(F.col("place") <= self.depth)
+        by_place = [F.max(F.when(F.col("place") == n + 1, F.col("key_id"))) for n in range(self.depth)]
+        new = largest.groupBy("line_hash").agg(F.slice(F.array(*by_place), 1, F.max("place")).alias("holders"))
         for run in self.runs:
-            new = new.join(self._open(run).hint("merge"), "line_hash", "left_anti")
+            known = self._open(run).toDF("known_hash", "known").hint("merge")
+            is_covered = (F.col("line_hash") == F.col("known_hash")) & (self._united("known") == F.col("known"))
+            new = new.join(known, is_covered, "left_anti")
         own = self._write(new, level=0)
         self.runs.append(own)
 
         while len(full := [run for run in self.runs if run.level == self.runs[-1].level]) >= self.fanout:
-            merged = self._write(reduce(_merge, map(self._open, full)), full[0].level + 1)
+            merged = self._write(reduce(self._merge, map(self._open, full)), full[0].level + 1)
             self.runs = [run for run in self.runs if run not in full] + [merged]
         return self._open(own)
 
     def read(self) -> DataFrame:
-        """Every `line_hash` so far, and its `keeper`."""
-        return self.spark.read.schema(RUN_SCHEMA).parquet(*(run.path for run in self.runs))
+        """Every `line_hash` so far and its `holders`, the largest first."""
+        if not self.runs:
+            return self.spark.createDataFrame([], RUN_SCHEMA)
+        return reduce(self._merge, map(self._open, self.runs))
+
+    def _merge(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        both = older.join(newer.withColumnRenamed("holders", "newer").hint("merge"), "line_hash", "full")
+        return both.select("line_hash", F.coalesce(self._united("newer"), "holders", "newer").alias("holders"))
+
+    def _united(self, others: str) -> Column:
+        return F.slice(F.sort_array(F.array_union("holders", others), asc=False), 1, self.depth)
 
     # Spark knows of buckets only through its catalog, so a run is entered there for a moment as an external table.
 
     def _write(self, rows: DataFrame, level: int) -> Run:
         name = f"line_run_{level}_{uuid.uuid4().hex}"
         run = Run(level, f"{self.folder}/{name}")
-        with settings(self.spark, MERGE_SETTINGS):
+        into_buckets = {SHUFFLE_PARTITIONS: str(self.n_buckets)}
+        with settings(self.spark, FREE_SHUFFLES), overridden(self.spark, MERGE_SETTINGS | into_buckets):
             writer = rows.write.bucketBy(self.n_buckets, "line_hash").sortBy("line_hash")
             writer.saveAsTable(name, format="parquet", path=run.path)
         self.spark.sql(f"DROP TABLE {name}")
@@ -80,8 +97,3 @@ class LineRuns:
             return self.spark.table(name)
         finally:
             self.spark.sql(f"DROP TABLE {name}")
-
-
-def _merge(older: DataFrame, newer: DataFrame) -> DataFrame:
-    both = older.join(newer.withColumnRenamed("keeper", "newer").hint("merge"), "line_hash", "full")
-    return both.select("line_hash", F.coalesce("keeper", "newer").alias("keeper"))

@@ -1,13 +1,17 @@
+import random
+from collections import defaultdict
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
+from speechprep.errors import InputError
 from speechprep.llm.line_dedup import drop_shared_lines
-from speechprep.llm.line_runs import LineRuns
+from speechprep.llm.line_runs import MERGE_SETTINGS, LineRuns
+from speechprep.runtime.session import overridden
 from tests.helpers import frame, plan_of
-from tests.llm.corpus import documents, in_order, odd_rows
+from tests.llm.corpus import documents, in_order, lower_ascii, odd_rows, prose
 
 FOOTER, PAIR, SHORT = "é" * 19 + "a", "only two documents have this", "é" * 19
 
@@ -45,29 +49,51 @@ def test_a_long_text_loses_most_of_its_lines(spark):
 def test_runs_are_sorted_compacted_and_carried_on(spark, tmp_path):
     runs, levels = [], []
     for number in range(5):
-        seen = LineRuns(spark, f"{tmp_path}/line runs", n_buckets=3, runs=runs)
-        new = seen.add(batch(spark, number, range(10 * number + 10)))
-        assert sorted(new.collect()) == [(bytes([line]), number) for line in range(10 * number, 10 * number + 10)]
+        seen = LineRuns(spark, f"{tmp_path}/line runs", n_buckets=3, depth=1, runs=runs)
+        new = seen.add(batch(spark, -number, range(10 * number + 10)))
+        assert sorted(new.collect()) == [(bytes([line]), [-number]) for line in range(10 * number, 10 * number + 10)]
         runs = seen.runs
         levels.append([run.level for run in runs])
     assert levels == [[0], [1], [1, 0], [2], [2, 0]]
-    assert sorted(seen.read().collect()) == [(bytes([line]), line // 10) for line in range(50)]
+    assert sorted(seen.read().collect()) == [(bytes([line]), [-(line // 10)]) for line in range(50)]
     buckets = [pq.read_table(part)[0].to_pylist() for part in Path(urlparse(runs[0].path).path).glob("part-*")]
     assert len(buckets) == 3
     assert all(bucket == sorted(bucket) for bucket in buckets)
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("line_run")]
 
 
+def test_stored_runs_clean_a_later_crawl_as_if_all_came_together(spark, tmp_path):
+    chance, lines = random.Random(0), [prose(n, 2 + n % 6) for n in range(150)]
+    docs = [(chance.randrange(150), "\n".join(chance.choices(lines, range(150), k=4))) for _ in range(120)]
+    runs, holders = [], defaultdict(set)
+
+    def stays(line, doc_id):
+        ids = holders[lower_ascii(line)]
+        return len(line) < 20 or len(ids) < 3 or doc_id == max(ids)
+
+    for crawl in (docs[:50], docs[50:], docs[40:60]):
+        for doc_id, line in ((doc_id, line) for doc_id, text in crawl for line in text.split("\n")):
+            holders[lower_ascii(line)].add(doc_id)
+        seen = LineRuns(spark, str(tmp_path), n_buckets=3, depth=3, runs=runs)
+        cleaned = in_order(drop_shared_lines(documents(spark, crawl), n_batches=1, seen=seen), len(crawl))
+        expected = ["\n".join(line for line in text.split("\n") if stays(line, doc_id)) for doc_id, text in crawl]
+        assert [row["text"] for row in cleaned] == expected != [text for _, text in crawl]
+        runs = seen.runs
+    with pytest.raises(InputError, match="depth"):
+        drop_shared_lines(documents(spark, docs), min_documents=4, seen=seen)
+
+
 def test_only_the_batch_is_shuffled(spark, tmp_path, monkeypatch):
-    seen, plans = LineRuns(spark, str(tmp_path), n_buckets=8), []
+    seen, plans = LineRuns(spark, str(tmp_path), n_buckets=8, depth=3), []
     seen.add(batch(spark, 1, range(20)))
     write = seen._write
     monkeypatch.setattr(seen, "_write", lambda rows, level: plans.append(plan_of(rows)) or write(rows, level))
-    seen.add(batch(spark, 0, range(30)))
+    with overridden(spark, MERGE_SETTINGS):
+        seen.add(batch(spark, 0, range(30)))
     merge, compaction = plans
     assert "SortMergeJoin" in merge and "LeftAnti" in merge
-    assert merge.count("Exchange") == 1
-    assert "Exchange" not in compaction
+    assert "Exchange" not in merge[merge.index("LocalTableScan") :] + compaction
+    assert "row_number(), 3, Partial" in merge
 
 
 def test_no_documents(spark):
