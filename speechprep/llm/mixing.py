@@ -47,6 +47,9 @@ def mix_sources(
     `size` is a whole number, by default the words in the text; null counts as 0. A document of size 0 gets no copy,
     and nor does a source without a positive weight. Null is a source like any other. Rows that agree in source,
     `doc_id` (null too) and size get the same number of copies, and so are rounded as if they were one document.
+
+    A very long document is taken whole or not at all. No rows give no rows. Other columns pass through, unless they are
+    named like a result.
     """
     size = F.greatest((word_count("text") if size is None else size).cast("bigint"), F.lit(0))
     # In a struct a null source equals itself.

@@ -55,11 +55,14 @@ class SumOfSquaresPacker:
         self.fewer[gap], self.more[gap] = 1 - 2 * count if count else NO_SUCH_GAP, 2 * count + 1
 
 
-def plan_pools(docs: DataFrame) -> tuple[int, bool]:
-    """`n_pools` and `has_crowd` for `pack_pieces`, from the ids alone: equal rows also have the same `doc_id`."""
-    crowds = F.count_if(F.col("count") > DOCUMENTS_PER_POOL)
+def plan_pools(docs: DataFrame, documents_per_pool: int = DOCUMENTS_PER_POOL) -> tuple[int, bool]:
+    """`n_pools` and `has_crowd` for `pack_pieces`, from the ids alone: equal rows also have the same `doc_id`.
+
+    Each pool leaves about one sequence partly empty, so larger pools pack more tightly, and in fewer tasks.
+    """
+    crowds = F.count_if(F.col("count") > documents_per_pool)
     n_rows, n_crowds = docs.groupBy("doc_id").count().select(total("count"), crowds).first()
-    return math.ceil(max(n_rows, 1) / DOCUMENTS_PER_POOL), n_crowds > 0
+    return math.ceil(max(n_rows, 1) / documents_per_pool), n_crowds > 0
 
 
 def pack_pieces(pieces: DataFrame, max_tokens: int, n_pools: int, has_crowd: bool = False) -> DataFrame:
@@ -67,7 +70,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, n_pools: int, has_crowd: boo
 
     A sequence's pieces lie end to end from offset 0. Equal lengths are taken in the order of a hash of their rows, and
     each repeated row gets a place of its own, so the layout does not depend on the input's order or partitions. Ids
-    may be null or repeated.
+    may be null or repeated. No rows give no rows. Other columns pass through, unless they are named like a result.
 
     No hash tells equal rows apart. `has_crowd` says that they may be more than one pool should get; the pieces are
     then numbered, at the cost of another shuffle, and dealt to the pools in turn.
@@ -97,9 +100,12 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, n_pools: int, has_crowd: boo
     return unwrap(packed, "sequence_id", "offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int, documents_per_pool: int = DOCUMENTS_PER_POOL
+) -> DataFrame:
     """`tokenize_pieces`, then `pack_pieces`: only a document that is longer than a sequence is cut."""
-    return pack_pieces(tokenize_pieces(docs, tokenizer_path, max_tokens, end_id), max_tokens, *plan_pools(docs))
+    pieces = tokenize_pieces(docs, tokenizer_path, max_tokens, end_id)
+    return pack_pieces(pieces, max_tokens, *plan_pools(docs, documents_per_pool))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     A byte of the UTF-8 text is removed if it lies in a window that also begins anywhere else in the input, in the same
     text or another, overlapping or not. No occurrence is spared, and repeated rows repeat each other, whatever their
     ids. Windows never cross documents. A null text is empty, and a text shorter than a window stays whole. Runs may
-    end inside a character, which is why `kept_bytes` is binary.
+    end inside a character, which is why `kept_bytes` is binary. A very long text is searched whole, in segments that
+    are spread over the tasks. No rows give no rows. Other columns pass through, unless they are named like a result.
     """
     texts = docs.select("doc_id", "text")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0))

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from speechprep.errors import InputError
 from speechprep.llm import packing, queries, tokens
 from speechprep.llm.tokens import text_encoder, tokenize_pieces
-from tests.helpers import rows_of, stored
+from tests.helpers import frame, rows_of, stored
 from tests.llm.corpus import documents, odd_rows, prose
 
 AWKWARD = ["<|endoftext|>", "'s", "'", "e\u0301", "\u0301", "İ", "Σ", "ß", "É", "Ab", "1", ".", "!?"]
@@ -87,15 +87,24 @@ def test_documents_come_back_out_of_their_sequences(spark, tokenizer):
     assert restored == {row_no: pack_ids([*each.ids, 1]) for row_no, each in enumerate(encoded)}
 
 
-def test_a_crowd_of_equal_rows_is_dealt_to_all_pools(spark, monkeypatch):
-    monkeypatch.setattr(packing, "DOCUMENTS_PER_POOL", 50)
+def test_ten_pools_pack_within_a_percent_of_the_bound(spark):
+    chance = random.Random(0)
+    lengths = [min(int(chance.lognormvariate(6, 1.2)) + 1, 4096) for _ in range(20_000)]
+    pieces = frame(spark, enumerate(lengths), "doc_id bigint, length bigint")
+    assert packing.plan_pools(pieces, 2000) == (10, False)
+    filled = sequence_lengths(rows_of(packing.pack_pieces(pieces, 4096, 10)))
+    assert (sum(filled), max(filled)) == (sum(lengths), 4096)
+    assert len(filled) <= 1.01 * sum(lengths) / 4096
+
+
+def test_a_crowd_of_equal_rows_is_dealt_to_all_pools(spark):
     rows = [(n, prose(n, n % 9), "a") for n in range(200)] + [(None, "one and the same", "a")] * 100
     docs = documents(spark, rows).select("doc_id", "text")
-    assert packing.plan_pools(docs) == (6, True)
-    assert packing.plan_pools(docs.dropna()) == (4, False)
+    assert packing.plan_pools(docs, 50) == (6, True)
+    assert packing.plan_pools(docs.dropna(), 50) == (4, False)
 
     first, second = (
-        rows_of(packing.pack_documents(each, queries.tokenizer_path(), 64, 1).drop("ids"))
+        rows_of(packing.pack_documents(each, queries.tokenizer_path(), 64, 1, documents_per_pool=50).drop("ids"))
         for each in (docs, docs.coalesce(1))
     )
     assert sorted(map(str, first)) == sorted(map(str, second))
