@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
-Each stage is a function of `(spark, docs, data_dir)`. All but the last return the columns they were given.
+Each stage is a function of `(spark, docs, data_dir)`. All but the last return the columns they were given, whatever
+their names. Every stage takes texts of any length whole, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,21 @@ from speechprep.llm.near_duplicates import Similarity, drop_near_duplicates
 from speechprep.llm.packing import pack_documents
 from speechprep.llm.toxicity import toxicity_score, train_toxicity
 from speechprep.runtime.scratch import stage
-from speechprep.runtime.session import set_defaults
+from speechprep.runtime.session import overridden
 
 # Spark hands texts to Python in batches of up to 64 MB, of which both sides hold several copies outside the heap.
 JOB_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """A stage's rows are computed only when its caller writes them, so this outlasts the stage. `run` undoes it."""
+    for key, value in JOB_SETTINGS.items():
+        spark.conf.set(key, value)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the rows whose text scores 0.7 or more. Null and empty texts stay, and repeated rows share their fate."""
-    set_defaults(spark, JOB_SETTINGS)
+    _use_small_batches(spark)
     model = train_toxicity(docs, production.training_labels(spark, data_dir))
     return docs.where(toxicity_score(model) < production.TOXIC_FROM)
 
@@ -32,7 +39,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Every row stays, even if it loses all its lines. A null text stays null, and a null id counts as the smallest.
     """
-    set_defaults(spark, JOB_SETTINGS)
+    _use_small_batches(spark)
     rows = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     cleaned = drop_shared_lines(rows.withColumn("row", F.col("row").withField("text", F.lit(""))))
     row = F.col("row").withField("text", F.col("text"))
@@ -43,7 +50,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of near duplicates. Texts without words are in no group."""
-    set_defaults(spark, JOB_SETTINGS)
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, min_percent=80))
 
 
@@ -56,7 +63,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row for each piece of each copy, with its token `ids` and its place. A null text is just the closing id."""
-    set_defaults(spark, JOB_SETTINGS)
+    _use_small_batches(spark)
     texts = docs.select("doc_id", "text")
     return pack_documents(texts, production.tokenizer_path(), production.SEQUENCE_TOKENS, production.END_OF_DOCUMENT)
 
@@ -73,7 +80,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`. Each one reads what the one before wrote to the shared folder."""
     docs = production.read_table(spark, data_dir, "documents")
-    *earlier, (_, last) = STAGES
-    for name, apply in earlier:
-        docs = stage(apply(spark, docs, data_dir), name)
-    return last(spark, docs, data_dir)
+    with overridden(spark, JOB_SETTINGS):
+        for name, apply in STAGES:
+            docs = stage(apply(spark, docs, data_dir), name)
+    return docs

@@ -6,14 +6,15 @@ import pytest
 import corpus_pipeline
 from speechprep.runtime.scratch import stage
 from tests.helpers import arrow_table, rows_of
-from tests.llm.corpus import odd_rows, prose
+from tests.llm.corpus import CLASHING, odd_rows, prose
 
-DOCUMENTS = "doc_id bigint, text string, source string, n_chars bigint, score string, copies string, n_lines string"
+EXTRA = [*CLASHING, *"score label weight fold copies rate n_lines n_dropped kept component_id node length ids".split()]
+DOCUMENTS = "doc_id bigint, text string, source string, n_chars bigint" + "".join(f", {name} string" for name in EXTRA)
 FOOTER = "a footer that many of these pages have"
 
 
 def write_tables(folder, rows, labels) -> str:
-    docs = [(doc_id, text, source, text and len(text) or None, "a", "b", "c") for doc_id, text, source in rows]
+    docs = [(doc_id, text, source, text and len(text) or None, *EXTRA) for doc_id, text, source in rows]
     pq.write_table(arrow_table(docs, DOCUMENTS), folder / "documents.parquet")
     pq.write_table(arrow_table(labels, "doc_id bigint, toxic int"), folder / "labels.parquet")
     return str(folder)
@@ -21,7 +22,7 @@ def write_tables(folder, rows, labels) -> str:
 
 @pytest.fixture
 def written(monkeypatch) -> dict:
-    """What each stage but the last hands on."""
+    """What each stage hands on."""
     tables = {}
     monkeypatch.setattr(corpus_pipeline, "stage", lambda rows, name: tables.setdefault(name, stage(rows, name)))
     return tables
@@ -32,8 +33,11 @@ def test_every_stage_takes_effect(spark, tmp_path, written):
     rows = [(n, f"{prose(n, 50)}{' you idiot' * (n % 10 == 0)}\n{FOOTER}", "ab"[n % 2]) for n in range(100, 200)]
     rows += [(300, prose(101, 50) + " more", "a"), *odd_rows()]
     data_dir = write_tables(tmp_path, rows, [(n, int(n % 10 == 0)) for n in range(100, 200)])
+    settings = spark.conf.getAll
     pieces = rows_of(corpus_pipeline.run(spark, data_dir))
+    assert spark.conf.getAll == settings
 
+    del written["packing"]
     assert all(table.dtypes == spark.createDataFrame([], DOCUMENTS).dtypes for table in written.values())
     clean, without_lines, distinct, mixed = (rows_of(table) for table in written.values())
     ids = [Counter(row["doc_id"] for row in table) for table in (clean, without_lines, distinct, mixed)]
@@ -44,7 +48,7 @@ def test_every_stage_takes_effect(spark, tmp_path, written):
     assert ids[1] - ids[2] == Counter([300, -7])
     assert set(ids[3]) < set(ids[2])
     assert max(Counter(row["text"] for row in mixed).values()) == 2
-    assert {(row["score"], row["copies"], row["n_lines"]) for row in mixed} == {("a", "b", "c")}
+    assert all(row[name] == name for row in clean + without_lines + distinct + mixed for name in EXTRA)
     assert Counter(piece["doc_id"] for piece in pieces if piece["piece"] == 0) == ids[3]
 
 
