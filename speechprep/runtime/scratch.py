@@ -29,7 +29,8 @@ def shared_root(spark: SparkSession) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, onto storage that outlives any executor, in the partitions they have."""
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    # The columns are named anew: Spark cannot join a checkpoint to a plan that still computes the very same ones.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:

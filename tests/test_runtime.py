@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from speechprep.errors import InputError
-from speechprep.runtime.scratch import scratch_dir, shared_root, stage
+from speechprep.runtime.scratch import checkpoint, scratch_dir, shared_root, stage
 from speechprep.runtime.session import overridden, parallelism, set_defaults
 from speechprep.sources.snapshot import Snapshot
 from speechprep.sources.tables import write_table
@@ -36,6 +36,11 @@ def test_scratch_folders_are_new_and_shared(spark):
     assert first.startswith(shared_root(spark))
 
 
+def test_a_checkpoint_can_be_joined_to_its_source(spark):
+    keyed = spark.range(6).selectExpr("id % 2 AS key")
+    assert keyed.join(checkpoint(keyed).groupBy("key").count(), "key").where("count = 3").count() == 6
+
+
 def test_defaults_yield_to_what_the_user_has_set(spark):
     assert set_defaults(spark, {"spark.sql.shuffle.partitions": "3"}) == []
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
