@@ -21,7 +21,6 @@ from speechprep.runtime.session import parallelism
 MIN_HOT_KEYS = 1000
 ROWS_PER_SALT = 100_000
 SAMPLED_PER_SALT = 100
-PAYLOADS_PER_SALT = 20
 FILES_PER_TASK = 1000
 BYTES_PER_TASK = 64 * 2**20
 MAX_BROADCAST_ROWS = 1_000_000
@@ -103,23 +102,6 @@ def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys) if n_keys <= MAX_BROADCAST_ROWS else keys, keys.columns, "left_semi")
 
 
-def attach_payload(rows: DataFrame, payloads: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """A left join to large values, such as audio, which are shuffled once.
-
-    Compressed payloads look small when they are not. So the hint keeps Spark from broadcasting or sorting them,
-    and the explicit number of tasks from merging their partitions.
-    """
-    rows = checkpoint(rows)
-    n_rows = rows.count()
-    if n_rows <= MAX_BROADCAST_ROWS:
-        wanted = rows.select(F.xxhash64(*on).alias("_wanted"))
-        payloads = payloads.join(F.broadcast(wanted), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
-    n_tasks = tasks_for_files(rows.sparkSession, n_rows)
-    salted, copies, key = _salt(rows, payloads, on, spread_by, PAYLOADS_PER_SALT, n_tasks)
-    built = salted.repartition(n_tasks, *key).hint("shuffle_hash")
-    return built.join(copies.repartition(n_tasks, *key), key, "left").drop("_salt")
-
-
 def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int, n_tasks: int) -> pa.Table:
     """The hash `_key` of the keys that a sample shows to have over `rows_per_salt` rows, and the `_salts` they need.
 

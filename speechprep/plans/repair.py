@@ -11,12 +11,13 @@ from speechprep.errors import InputError
 from speechprep.functions.urls import WEB_PREFIX
 from speechprep.operators.audio import with_header
 from speechprep.operators.cache import AUDIO, TRANSCRIPT, is_kind, standard_name
-from speechprep.operators.skew import attach_payload, deal_out, salted_join
+from speechprep.operators.skew import deal_out, salted_join
 from speechprep.operators.transcripts import extract_transcripts
 from speechprep.operators.transfers import distinct_requests, first_requests, transfer_tasks
 from speechprep.runtime.batches import extend_rows
 from speechprep.runtime.folder import Folder, is_plain_name
 from speechprep.runtime.scratch import checkpoint, stage
+from speechprep.sources.addresses import ADDRESS, read_addressed, with_addresses
 from speechprep.sources.files import read_files, read_formats, with_checksum
 from speechprep.sources.stores import ObjectStore
 from speechprep.sources.tables import report_skipped, write_table
@@ -74,7 +75,7 @@ def find_damage(tasks: DataFrame, cache: Folder) -> DataFrame:
 def _judge(formats: DataFrame, transcripts: DataFrame) -> DataFrame:
     both = formats.unionByName(extract_transcripts(transcripts), allowMissingColumns=True)
     damage = F.when(F.col("status") != "ok", F.col("status")).when(F.col("is_cut_off"), "cut_off")
-    return both.select("file_name", "kind", damage.alias("damage"))
+    return both.select(*transcripts.drop("content").columns, damage.alias("damage"))
 
 
 def _first_sound(requests: DataFrame, store: ObjectStore) -> DataFrame:
@@ -84,12 +85,11 @@ def _first_sound(requests: DataFrame, store: ObjectStore) -> DataFrame:
     """
     requests = checkpoint(requests.withColumn("offer", standard_name(F.sha2("url", 256), F.col("kind"))))
     asked = requests.groupBy(F.col("offer").alias("file_name"), "kind", "url").agg(F.min("row_no").alias("row_no"))
-    offers = stage(store.fetch(asked)["file_name", "kind", "content"].dropna(), "offers")
+    offers = with_addresses(stage(store.fetch(asked)["file_name", "kind", "content"].dropna(), "offers"))
     judged = _judge(with_header(offers.where(is_kind(AUDIO))), offers)
-    sound = judged.where(F.col("damage").isNull()).select(F.col("file_name").alias("offer"))
+    sound = judged.where(F.col("damage").isNull()).select(F.col("file_name").alias("offer"), *ADDRESS)
     chosen = first_requests(salted_join(requests["file_name", "row_no", "offer"], sound, ["offer"], ["file_name"]))
-    contents = offers.select(F.col("file_name").alias("offer"), "content")
-    return attach_payload(chosen, contents, ["offer"], ["file_name"]).drop("offer")
+    return read_addressed(chosen.drop("offer"), "content", spread_by="file_name")
 
 
 def _replace(cache: Folder, quarantine: Folder, name: str, content: bytes) -> dict:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from speechprep.operators.skew import tasks_for_files
 from speechprep.runtime.batches import extend_rows
 from speechprep.runtime.folder import REACHABLE_URI, open_uri
-from speechprep.runtime.lineage import has_row_index, steps_after_scan
-from speechprep.runtime.scratch import stage
+from speechprep.runtime.lineage import has_row_index, is_plain_scan, steps_after_scan
+from speechprep.runtime.scratch import checkpoint, stage
 
 ADDRESS = ("data_file", "data_row")
 
@@ -31,14 +31,19 @@ def with_addresses(table: DataFrame) -> DataFrame:
     return stored.withColumns({"data_file": file.file_path, "data_row": file.row_index})
 
 
-def read_addressed(rows: DataFrame, column: str, spread_by: str) -> DataFrame:
-    """The table's binary `column` in place of the `ADDRESS` of `rows`, which should be cheap to read.
+def in_address_order(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Deal rows with an `ADDRESS` into equally large ranges, in the order that suits a `ColumnCursor`.
 
     `spread_by` tells apart the rows with one address, so that a value in great demand is handed out by several tasks.
     """
+    rows = rows if is_plain_scan(rows) else checkpoint(rows)
     n_tasks = tasks_for_files(rows.sparkSession, rows.count())
-    in_order = rows.repartitionByRange(n_tasks, *ADDRESS, spread_by).sortWithinPartitions(*ADDRESS)
-    cursor, adds = ColumnCursor(column), f"{column} binary"
+    return rows.repartitionByRange(n_tasks, *ADDRESS, spread_by).sortWithinPartitions(*ADDRESS)
+
+
+def read_addressed(rows: DataFrame, column: str, spread_by: str) -> DataFrame:
+    """The rows `in_address_order`, with the table's binary `column` in place of their `ADDRESS`."""
+    in_order, cursor, adds = in_address_order(rows, spread_by), ColumnCursor(column), f"{column} binary"
     return extend_rows(in_order, lambda *address: {column: cursor.value(*address)}, ADDRESS, adds, ADDRESS)
 
 

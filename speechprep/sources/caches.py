@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from speechprep.operators.audio import sample_features, with_format
 from speechprep.operators.cache import AUDIO, TRANSCRIPT, claimed_names, is_kind
-from speechprep.operators.skew import attach_payload, deal_out, tasks_for_files
+from speechprep.operators.skew import deal_out, salted_join, tasks_for_files
 from speechprep.runtime.folder import Folder
 from speechprep.runtime.scratch import checkpoint
+from speechprep.sources.addresses import ADDRESS, ColumnCursor, in_address_order, with_addresses
 from speechprep.sources.files import read_files, read_formats, with_size
 
 
@@ -50,7 +51,7 @@ class FolderCache:
 
 @dataclass(frozen=True)
 class TableCache:
-    """Rows of `file_name` and `content`. Audio is shuffled once, in its file form, to the samples that use it."""
+    """Rows of `file_name` and `content`. Tasks read the audio of their samples by its address, so none is shuffled."""
 
     files: DataFrame
 
@@ -65,6 +66,7 @@ class TableCache:
         return CachedFiles(files.where(is_kind(AUDIO)).drop("content"), transcripts)
 
     def with_features(self, samples: DataFrame, whole: bool = False) -> DataFrame:
-        sounds = self.files.where(is_kind(AUDIO)).select(F.col("file_name").alias("audio_file"), "content")
-        attached = attach_payload(samples, sounds, ["audio_file"], ["row_no"])
-        return sample_features(attached.drop("audio_file"), whole=whole)
+        sounds = with_addresses(self.files).where(is_kind(AUDIO))["file_name", *ADDRESS].toDF("audio_file", *ADDRESS)
+        located = in_address_order(salted_join(samples, sounds, ["audio_file"], ["row_no"]), "row_no")
+        addressed, cursor = located.withColumn("audio_file", F.struct(*ADDRESS)).drop(*ADDRESS), ColumnCursor("content")
+        return sample_features(addressed, "audio_file", lambda address: cursor.value(*address.values()), whole)

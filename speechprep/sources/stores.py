@@ -21,9 +21,9 @@ from pyspark.sql.types import StructType
 
 from speechprep.errors import InputError
 from speechprep.functions.urls import STORE_SCHEME, object_url
-from speechprep.operators.skew import counted_join, deal_out, salted_join
+from speechprep.operators.skew import among, counted_join, deal_out, salted_join
 from speechprep.runtime.folder import Folder
-from speechprep.runtime.scratch import stage
+from speechprep.runtime.scratch import checkpoint, stage
 from speechprep.sources.addresses import ADDRESS, read_addressed, with_addresses
 
 OBJECT_URL = f"(?s)^({STORE_SCHEME}[^/]+)/(.+)"
@@ -54,10 +54,11 @@ class TableStore:
 
     @functools.cached_property
     def index(self) -> DataFrame:
-        """`bucket`, `url`, `n_bytes` and `ADDRESS` of all objects."""
+        """`bucket`, `url`, `n_bytes` and `ADDRESS` of all objects, sorted so that looking up a few skips the rest."""
         bucket = F.concat(F.lit(STORE_SCHEME), "bucket_name").alias("bucket")
         n_bytes = F.length("content").cast("bigint").alias("n_bytes")
-        return stage(with_addresses(self.objects).select(bucket, _url(), n_bytes, *ADDRESS), "store-index")
+        entries = with_addresses(self.objects).select(bucket, _url(), n_bytes, *ADDRESS)
+        return stage(entries.sortWithinPartitions("url"), "store-index")
 
     @functools.cached_property
     def buckets(self) -> DataFrame:
@@ -74,8 +75,9 @@ class TableStore:
             .when(F.col("is_readable").isNull(), "no_object")
             .when(~F.col("is_readable"), "denied")
         )
-        objects = self.index.select("url", F.col("n_bytes").isNotNull().alias("is_readable"), *ADDRESS)
-        asked = requests.withColumn("bucket", F.regexp_extract("url", OBJECT_URL, 1))
+        asked = checkpoint(requests.withColumn("bucket", F.regexp_extract("url", OBJECT_URL, 1)))
+        is_readable = F.col("n_bytes").isNotNull().alias("is_readable")
+        objects = among(self.index, asked.select("url")).select("url", is_readable, *ADDRESS)
         looked_up = salted_join(asked, objects, ["url"], ["file_name"], "left")
         judged = counted_join(looked_up, self.buckets, ["bucket"], ["file_name"], "left").withColumn("cause", cause)
 

@@ -1,5 +1,4 @@
 import math
-import re
 from dataclasses import replace
 
 import numpy as np
@@ -199,13 +198,14 @@ def test_ten_times_the_unsorted_utterances_take_no_more_jobs(spark, tokenizer, t
     assert 0 < n_jobs[1] <= n_jobs[0]
 
 
-def test_audio_is_attached_once_for_both_sides(spark, tokenizer, tmp_path, written_plans):
+def test_audio_is_read_once_for_both_sides_and_never_shuffled(spark, tokenizer, tmp_path, written_plans):
     cache = TableCache(write_table(files_frame(spark, FILES), f"{tmp_path}/files"))
     manifest = frame(spark, [(n, str(n), n % 2) for n in range(1, 13)], "manifest")
     prepared = prepare_training_set(manifest, cache, tokenizer, f"{tmp_path}/out", DOCUMENTED)
     assert dict(prepared.groupBy("split").count().collect()) == {"train": 10, "validation": 2}
     (plan,) = written_plans
-    assert len(re.findall(r"FileScan parquet \[[^]]*content#", plan)) == plan.count("ShuffledHashJoin") == 1
+    assert plan.count("MapInArrow") == 1
+    assert "content#" not in plan
 
 
 def test_feature_batches_are_padded_with_silence_where_they_lie(spark, tokenizer, tmp_path, written_plans):

@@ -49,17 +49,6 @@ def test_salting_does_not_change_a_join(skewed, lookup, monkeypatch, how, max_ho
     assert_same_rows(salted, rows_of(skewed.join(lookup, "key", how)))
 
 
-@pytest.mark.parametrize("limit", [5999, 6000])
-def test_a_hot_payload_is_spread_and_never_broadcast(skewed, lookup, monkeypatch, limit):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
-    attached = skew.attach_payload(skewed, lookup, ["key"], ["id"])
-    assert "ShuffledHashJoin" in plan_of(attached)
-    assert plan_of(attached).count("Exchange hashpartitioning(key") == 2
-    assert_same_rows(attached, rows_of(skewed.join(lookup, "key", "left")))
-    tasks = attached.select("key", "value", F.spark_partition_id().alias("task")).toPandas().query("key == 0").task
-    assert tasks.value_counts().max() < len(tasks) / 3
-
-
 def test_rows_are_dealt_out_even_after_grouping_by_the_same_key(spark, skewed):
     dealt = skew.deal_out(skewed.select("key").distinct(), "key")
     assert dealt.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
