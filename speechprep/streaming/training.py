@@ -11,6 +11,15 @@ from speechprep.runtime.scratch import checkpoint
 from speechprep.sources.versioned import KeyedTable
 from speechprep.streaming.job import StreamJob, first_arrivals
 
+# A sample's state has either its counts or its ids, but always one schema, so a restart may bring another vocabulary.
+SAMPLE_STATE = {
+    "logged_at": "timestamp",
+    "edits": "int",
+    "ref_words": "int",
+    "pred_ids": "array<int>",
+    "label_ids": "array<int>",
+}
+
 
 class ValidationScores(StreamJob):
     """Keeps the word error rate of each evaluation current from token predictions that come late or twice."""
@@ -28,10 +37,11 @@ class ValidationScores(StreamJob):
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         rows = score_rows(arrivals, self.tokenizer) if self.scores_early else arrivals
-        return first_arrivals(rows, SAMPLE, [name for name in rows.columns if name not in SAMPLE])
+        unknown = {name: F.lit(None).cast(kind) for name, kind in SAMPLE_STATE.items() if name not in rows.columns}
+        return first_arrivals(rows.withColumns(unknown), SAMPLE, list(SAMPLE_STATE))
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        scored = batch if self.scores_early else score_rows(batch, self.tokenizer)
+        scored = batch if self.scores_early else score_rows(batch.drop("edits", "ref_words"), self.tokenizer)
         added = scored.withColumns({"n_samples": F.lit(1), "last_logged_at": F.col("logged_at")})
         added = checkpoint(_totals(added))
         earlier = self.scores.read(before=batch_id, only=added.select(EVALUATION))

@@ -91,10 +91,10 @@ def test_every_audio_file_lands_in_one_table_after_a_crash(spark, corpus, tmp_pa
     assert_same_rows(names, run_sql("SELECT file_name FROM cache_files WHERE file_name LIKE '%.wav'", corpus.folder))
 
 
-@pytest.mark.parametrize("max_broadcast_tokens", [1000, 1])
-def test_scores_with_late_repeats_after_a_crash(spark, corpus, tmp_path, max_broadcast_tokens):
-    job = ValidationScores(spark, str(tmp_path), Tokenizer.load(corpus["vocab"], max_broadcast_tokens))
-    deliver(job, corpus["val_predictions"].where("hour(logged_at) > 0"), "val_predictions")
+@pytest.mark.parametrize("limits", [(1000, 1), (1, 1000)])
+def test_scores_with_late_repeats_after_a_crash_and_with_another_tokenizer(spark, corpus, tmp_path, limits):
+    first, job = (ValidationScores(spark, str(tmp_path), Tokenizer.load(corpus["vocab"], n)) for n in limits)
+    deliver(first, corpus["val_predictions"].where("hour(logged_at) > 0"), "val_predictions")
     deliver(job, corpus["val_predictions"], "val_predictions", crash=True)
     assert_same_rows(job.result(), run_sql(streams_sql.STREAM_VALIDATION_WER, corpus.folder))
 
