@@ -26,7 +26,8 @@ from speechprep.operators.skew import counted_join
 from speechprep.recognizer.adapters import Optimizer, Tuning, batch_loss
 from speechprep.recognizer.model import Recognizer, frames_of
 from speechprep.runtime.batches import extend_rows
-from speechprep.runtime.scratch import scratch_dir
+from speechprep.runtime.scratch import FREE_SHUFFLES, scratch_dir
+from speechprep.runtime.session import settings
 
 UPDATE_SCHEMA = (
     "step bigint, pass_no bigint, row_nos array<bigint>, n_samples int, "
@@ -124,7 +125,8 @@ def _advance(uses: DataFrame, model: Recognizer, optimizer: Optimizer, last_step
             yield pa.RecordBatch.from_pylist([{"arrays": reached.arrays().ravel(), "updates": updates}], fields)
 
     in_order = uses.repartitionById(tuning.lanes, "lane").sortWithinPartitions("step", "batch_no", "row_no")
-    lanes = in_order.mapInArrow(train_lane, schema).toArrow()
+    with settings(uses.sparkSession, FREE_SHUFFLES):
+        lanes = in_order.mapInArrow(train_lane, schema).toArrow()
     updates = pa.Table.from_struct_array(lanes["updates"].combine_chunks().flatten())
     return Progress(optimizer.moved_to(last_step, np.mean(lanes["arrays"].to_pylist(), axis=0)), updates)
 
