@@ -1,8 +1,7 @@
-import duckdb
 import pytest
 
 from speechprep.llm import queries, queries_sql
-from tests.helpers import assert_same_rows, plan_of
+from tests.helpers import assert_same_rows, plan_of, run_sql
 
 
 @pytest.mark.parametrize(
@@ -11,14 +10,11 @@ from tests.helpers import assert_same_rows, plan_of
         pytest.param(queries.nearest_vectors, queries_sql.NEAREST_VECTORS, id="nearest_vectors"),
         pytest.param(queries.url_verdicts, queries_sql.URL_VERDICTS, id="url_verdicts"),
         pytest.param(queries.shared_line_removal, queries_sql.SHARED_LINE_REMOVAL, id="shared_line_removal"),
+        pytest.param(queries.similar_document_groups, queries_sql.SIMILAR_DOCUMENT_GROUPS, id="similar_documents"),
     ],
 )
 def test_query_equals_its_statement(spark, data_dir, query, sql):
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings", "pages"):
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        expected = connection.sql(sql).to_arrow_table().to_pylist()
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
 
 
 def test_urls_are_judged_without_reading_the_pages(spark, data_dir):

@@ -1,6 +1,7 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,15 @@ def test_odd_rows_meet_their_targets_with_tilted_rates(mixed):
     assert_balanced(rows)
 
 
+def test_rates_equal_those_found_by_bisection(mixed):
+    for _, own in mixed.where("size > 0").toPandas().groupby("source", dropna=False):
+        low, high = -1, 1
+        for _ in range(80):
+            rates = np.exp(np.minimum((tilt := (low + high) / 2) * own["size"], math.log(2)))
+            low, high = (tilt, high) if rates @ own["size"] < own.target.iloc[0] else (low, tilt)
+        assert own.rate.tolist() == pytest.approx(rates.tolist(), rel=1e-3)
+
+
 def test_copies_are_written_out_without_python(mixed):
     copies = repeat_copies(mixed)
     assert not any(word in plan_of(copies) for word in ("Python", "Pandas", "Arrow"))

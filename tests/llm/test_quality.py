@@ -45,6 +45,28 @@ def test_a_far_point_is_isolated_first():
     assert np.median(scores) < 0.5
 
 
+def test_scores_equal_those_of_walking_each_tree():
+    points = np.random.default_rng(1).integers(0, 4, (24, 3)).astype(float)
+    forest = IsolationForest.fit(points, 20, len(points), seed=2)
+
+    def path_length(tree, point):
+        node, others = 1, points
+        while np.isfinite(cut := forest.cuts[tree, node]):
+            feature = forest.features[tree, node]
+            goes_right = int(point[feature] > cut)
+            node, others = 2 * node + goes_right, others[(others[:, feature] > cut) == goes_right]
+        return node.bit_length() - 1 + expected_path_length(len(others))
+
+    lengths = np.mean([[path_length(tree, point) for point in points] for tree in range(20)], axis=0)
+    assert forest.scores(points) == pytest.approx(2 ** (-lengths / expected_path_length(len(points))))
+
+
+def test_tied_scores_share_the_verdict_of_most_of_their_labels(spark):
+    measured = rule_statistics(documents(spark, [(n, prose(0, 80)) for n in range(5)]))
+    model = fit_quality_model(measured, frame(spark, enumerate([0, 0, 1]), LABELS))
+    assert judge_quality(measured, model)["anomaly", "kept"].collect() == [(pytest.approx(0.5), False)] * 5
+
+
 def test_equal_points_are_all_ordinary():
     assert [expected_path_length(n) for n in (1, 2, 3)] == pytest.approx([0, 1, 5 / 3])
     assert IsolationForest.fit(np.ones((50, 2)), 10, 32, seed=1).scores(np.ones((2, 2))) == pytest.approx(0.5)
