@@ -22,12 +22,15 @@ def with_size(names: DataFrame, folder: Folder) -> DataFrame:
 
 
 def with_checksum(names: DataFrame, folder: Folder) -> DataFrame:
-    """Add `n_bytes` and `sha256` of each `file_name` as it lies in the folder, null if it does not."""
+    """Add `n_bytes` and `sha256` of each `file_name` as it lies in the folder, null as far as they cannot be read."""
 
     def measure(name):
-        if folder.size(name) is None:
+        if (n_bytes := folder.size(name)) is None:
             return {}
-        content = folder.read(name)
+        try:
+            content = folder.read(name)
+        except PermissionError:
+            return {"n_bytes": n_bytes}
         return {"n_bytes": len(content), "sha256": hashlib.sha256(content).hexdigest()}
 
     return extend_rows(names, measure, ["file_name"], "n_bytes bigint, sha256 string")

@@ -93,3 +93,15 @@ def test_a_file_that_cannot_be_quarantined_stays(spark, repair, cache, tmp_path)
     assert by_key(spark.read.parquet(f"{tmp_path}/out/still_damaged"), "file_name")["1.wav"]["error"]
     with pytest.raises(InputError, match="another folder"):
         repair(quarantine="cache")
+
+
+def test_a_file_that_may_not_be_read_is_listed_and_left_alone(repair, cache):
+    class Guarded(Folder):
+        def open(self, name):
+            if name == "4.wav":
+                raise PermissionError(name)
+            return super().open(name)
+
+    found = by_key(repair(folder=Guarded(cache.fs, cache.root, cache.path)), "file_name")["4.wav"]
+    assert list(found.values()) == ["4.wav", "audio", "bad", "unrepaired", None, len(SOUND), None]
+    assert cache.read("4.wav") == SOUND
