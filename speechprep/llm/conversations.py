@@ -8,6 +8,7 @@ the best chain of these is chosen from the costs alone, and then each part is re
 same wherever the cuts fall.
 """
 
+import functools
 import hashlib
 import itertools
 import math
@@ -152,7 +153,7 @@ def _repaired(parts: DataFrame, is_whole: bool) -> DataFrame:
 
     counts = ", ".join(f"{name} bigint" for name in COUNTS)
     returns = f"{counts}, audit string, steps array<struct<source int, role string>>"
-    plan = _per_row(_plan_part, returns, F.transform("rows", _flags), *map(F.col, ("neighbour", "before", "after")))
+    plan = _per_batch(_plan_parts, returns, F.transform("rows", _flags), *map(F.col, ("neighbour", "before", "after")))
     return parts.withColumn("plan", plan).select(
         "conversation.conv_id",
         "part",
@@ -163,10 +164,14 @@ def _repaired(parts: DataFrame, is_whole: bool) -> DataFrame:
 
 
 def _per_row(compute: Callable, returns: str, *columns: Column) -> Column:
+    return _per_batch(functools.partial(map, compute), returns, *columns)
+
+
+def _per_batch(compute: Callable[..., Iterable], returns: str, *columns: Column) -> Column:
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def by_batch(*arrays: pa.Array) -> pa.Array:
-        return pa.array(map(compute, *(array.to_pylist() for array in arrays)), kind)
+        return pa.array(compute(*(array.to_pylist() for array in arrays)), kind)
 
     return F.arrow_udf(by_batch, returns)(*columns)
 
@@ -175,12 +180,17 @@ def _turns(flags: list[dict]) -> tuple[Turn, ...]:
     return tuple(Turn(row["initial"], SURCHARGES.get(row["fault"], 0)) for row in flags)
 
 
-def _plan_part(flags: list[dict], neighbour: dict | None, before: str, after: str) -> dict:
+def _plan_parts(*columns: list) -> Iterator[dict]:
+    """Many conversations have the same roles and faults, and a batch searches each such pattern once."""
+    return map(functools.partial(_plan_part, functools.cache(cheapest_repair)), *columns)
+
+
+def _plan_part(solve: Callable, flags: list[dict], neighbour: dict | None, before: str, after: str) -> dict:
     """The counts and the audit, and for each message the `source` row and the new `role`, where it has one."""
     rows = [neighbour, *flags] if neighbour else flags
     numbers = [row["turn"] for row in rows if row["turn"] is not None]
     initials = [row["initial"] for row in rows]
-    repair, steps, sources, last = cheapest_repair(_turns(flags), before, after), [], itertools.count(), before
+    repair, steps, sources, last = solve(_turns(flags), before, after), [], itertools.count(), before
     for edit in repair.audit:
         source = None if edit == search.INSERT else next(sources)
         if edit != search.DELETE:

@@ -4,7 +4,6 @@ A sound conversation is empty, or has an optional system turn and then pairs of
 of the search is a number of turns dealt with, and who spoke last.
 """
 
-import functools
 import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -33,7 +32,6 @@ def next_speaker(last: str) -> str:
     return ASSISTANT if last == USER else USER
 
 
-@functools.lru_cache(maxsize=256)
 def cheapest_repair(turns: tuple[Turn, ...], before: str = NOBODY, after: str = END) -> Repair | None:
     """The least cost, and of its audits the first in ASCII order, that leads from the speaker `before` to `after`.
 
