@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from speechprep.errors import InputError
 from speechprep.functions.numbers import total
-from speechprep.llm.arrays import map_groups, pack_rows, ranges, unpack_rows
+from speechprep.llm.arrays import map_groups, pack_rows, ranges, runs, unpack_rows
 from speechprep.llm.components import spanning_forest, union_find
 from speechprep.operators.skew import counted_join
 from speechprep.runtime.scratch import stage
@@ -31,6 +31,7 @@ SUFFIX_PARTS = 64 * SUFFIX_WORDS
 # In a tile a set counts for this many tokens more than it has, which also bounds the number of sets there.
 SET_WEIGHT = 1024
 ENTRIES_AT_ONCE = 256
+TOKENS_AT_ONCE = 2**17
 
 # Two entries of a list that agree in one of these need not be paired there.
 CLASS_KINDS = ("component", "previous")
@@ -71,8 +72,8 @@ def prefix_entries(sets: DataFrame, threshold: Threshold) -> DataFrame:
 
     def enter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), ENTRIES_AT_ONCE):
-                yield _entries_of(batch[first : first + ENTRIES_AT_ONCE], threshold)
+            for start, end in runs(np.cumsum(batch["n_shingles"].to_numpy()) // TOKENS_AT_ONCE):
+                yield _entries_of(batch[start:end], threshold)
 
     schema = "token bigint, previous bigint, node bigint, size bigint, position bigint, parities binary"
     entries = stage(sets.where(F.col("tokens").isNotNull()).mapInArrow(enter, schema), "prefixes")
