@@ -39,7 +39,7 @@ class FolderCache:
     def inspect(self, manifest: DataFrame, with_headers: bool = True) -> CachedFiles:
         names = claimed_names(manifest, AUDIO)
         if with_headers:
-            audio = read_formats(names, self.folder)
+            audio = read_formats(names, self.folder).drop("is_cut_off")
         else:
             audio = with_size(names, self.folder).dropna().select("file_name")
         return CachedFiles(audio, read_files(claimed_names(manifest, TRANSCRIPT), self.folder))
