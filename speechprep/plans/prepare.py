@@ -21,6 +21,7 @@ from speechprep.operators.splits import TRAIN, VALIDATION, VALIDATION_SHARE, spl
 from speechprep.operators.tokenizer import BOS, Tokenizer
 from speechprep.plans.assemble import NO_PAIRS, list_rejects, match_cache
 from speechprep.runtime.scratch import checkpoint
+from speechprep.runtime.session import small_batches
 from speechprep.sources.caches import Cache
 from speechprep.sources.sidecars import PLACE, attach, with_places
 from speechprep.sources.tables import SIGNAL_OPTIONS, read_checked, report_skipped, write_table, write_tables
@@ -120,7 +121,8 @@ def prepare_benchmark_set(
     batched = attach(benchmark.usable(chosen, *PLACE), layout.drop("utterance_id", "position"))
     labelled = batching.pad_labels(tokenizer.encode(batched, "raw_transcription"))
     featured = audio.waveform_features(labelled.drop("raw_transcription", "bos_stripped"))
-    return write_table(featured, f"{output_dir}/batches", **SIGNAL_OPTIONS)
+    with small_batches(utterances.sparkSession):
+        return write_table(featured, f"{output_dir}/batches", **SIGNAL_OPTIONS)
 
 
 def write_feature_batches(
@@ -145,7 +147,8 @@ def write_feature_batches(
 
     padded = batching.pad_features(batching.pad_labels(batched(TRAIN).unionByName(batched(VALIDATION))))
     counted = padded.drop("bos_stripped").withColumn("n_tokens", F.array_size(without_mask(F.col("labels"))))
-    return write_tables(counted, output_dir, "split", {side: f"{side}_batches" for side in SIDES}, **SIGNAL_OPTIONS)
+    with small_batches(spark):
+        return write_tables(counted, output_dir, "split", {side: f"{side}_batches" for side in SIDES}, **SIGNAL_OPTIONS)
 
 
 def store_benchmark(utterances: DataFrame, output_dir: str) -> DataFrame:

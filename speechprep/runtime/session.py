@@ -28,6 +28,14 @@ AUDIO_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Spark reads 4,096 rows at a time and hands Python 64 MB, which for audio or features adds up to gigabytes a task.
+SMALL_BATCHES = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 def build_session(app_name: str = "speechprep", conf: Mapping[str, str] | None = None) -> SparkSession:
     spark = SparkSession.builder.appName(app_name).config(map={**START_SETTINGS, **(conf or {})}).getOrCreate()
@@ -54,6 +62,11 @@ def settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]
             spark.conf.unset(key)
 
 
+def small_batches(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
+    """A block whose jobs move audio or features within bounded memory, also in a session that was made elsewhere."""
+    return settings(spark, SMALL_BATCHES)
+
+
 @contextlib.contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply `values` for the length of a block, whatever the session has, and then put that back."""

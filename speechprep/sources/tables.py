@@ -39,7 +39,14 @@ SCHEMAS = {
 }
 
 # Waveforms and spectrograms make rows of a megabyte that never repeat: no dictionary, and frequent size checks.
-SIGNAL_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "4"}
+# A reader never takes more than a row group at a time, so small groups bound its memory whatever its settings are.
+SIGNAL_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "4",
+    "parquet.page.size.row.check.max": "16",
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.block.row.count.limit": "256",
+}
 
 # The files that Spark writes for a table with their checksums, and the folders that an unfinished write leaves.
 TABLE_FILE = re.compile(r"\.?(_SUCCESS|part-\d+-[0-9a-f-]{36}[\w.-]*\.parquet)(\.crc)?")
