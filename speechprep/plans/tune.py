@@ -21,6 +21,7 @@ from speechprep.recognizer.runs import Best, Checkpoint, Run
 from speechprep.recognizer.training import decoding_batches, feature_levels, generate
 from speechprep.recognizer.updates import Progress, align_samples, fine_tune
 from speechprep.runtime.folder import Folder
+from speechprep.runtime.session import small_batches
 from speechprep.sources.caches import Cache
 from speechprep.sources.sidecars import PLACE, with_places
 from speechprep.sources.tables import read_checked, report_skipped, require_columns, write_table
@@ -73,7 +74,8 @@ def begin_run(
         raise InputError(TOO_FEW_SAMPLES)
     levels = _examples(held_out, tokenizer, *PLACE).withColumnRenamed("text", "reference")
     batches = decoding_batches(levels, held_out.select(*PLACE, "row_no", "n_frames"), "row_no")
-    write_table(batches, run.folder.below(VALIDATION_TABLE).path)
+    with small_batches(prepared.sparkSession):
+        write_table(batches, run.folder.below(VALIDATION_TABLE).path)
     run.begin(_settings(model, tuning) | origin)
 
 
@@ -95,7 +97,8 @@ def finish_run(run: Run, model: Recognizer, tokenizer: Tokenizer, tuning: Tuning
     for progress in fine_tune(model, samples, tuning, optimizer):
         step, adapter = progress.optimizer.step, progress.optimizer.adapter
         heard = generate(batches, {TUNED: adapter.applied_to(model)}, tokenizer)
-        rates = score_pairs(heard).agg(*error_sums("n_validation")).first()
+        with small_batches(run.spark):
+            rates = score_pairs(heard).agg(*error_sums("n_validation")).first()
         is_checkpoint = step % tuning.save_every == 0
         if is_checkpoint and (best is None or rates.edits < best.edits):
             best = Best(step, rates.edits, adapter)
@@ -141,7 +144,8 @@ def train_adapter(
 def _store_aligned(model: Recognizer, prepared: DataFrame, tokenizer: Tokenizer, folder: Folder) -> DataFrame:
     """Write the aligned training samples, and list those that teach nothing in `unusable_samples`."""
     examples = _examples(prepared.where(F.col("split") == TRAIN), tokenizer)
-    aligned = write_table(align_samples(model, examples), folder.below(SAMPLES_TABLE).path)
+    with small_batches(prepared.sparkSession):
+        aligned = write_table(align_samples(model, examples), folder.below(SAMPLES_TABLE).path)
     report_skipped(aligned["row_no", "reason"].dropna(), f"{folder.path}/unusable_samples", "unusable samples")
     return aligned
 

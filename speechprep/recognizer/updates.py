@@ -27,7 +27,7 @@ from speechprep.recognizer.adapters import Optimizer, Tuning, batch_loss
 from speechprep.recognizer.model import Recognizer, frames_of
 from speechprep.runtime.batches import extend_rows
 from speechprep.runtime.scratch import FREE_SHUFFLES, scratch_dir
-from speechprep.runtime.session import settings
+from speechprep.runtime.session import settings, small_batches
 
 UPDATE_SCHEMA = (
     "step bigint, pass_no bigint, row_nos array<bigint>, n_samples int, "
@@ -107,7 +107,8 @@ def _stretches(samples: DataFrame, n_done: int, tuning: Tuning) -> Iterator[tupl
     needed = due.groupBy(floor_div(F.col("step") - 1, tuning.eval_every).alias("stretch"), "row_no").agg(uses)
     stored = counted_join(samples.select("row_no", "frames", "targets"), needed, ["row_no"], ["row_no"])
     path = f"{scratch_dir(samples.sparkSession, 'stretches')}/table"
-    stored.write.parquet(path, partitionBy="stretch")
+    with small_batches(samples.sparkSession):
+        stored.write.parquet(path, partitionBy="stretch")
 
     reader = samples.sparkSession.read.schema(stored.drop("stretch").schema)
     for first in range(n_done, tuning.max_steps, tuning.eval_every):
@@ -125,7 +126,7 @@ def _advance(uses: DataFrame, model: Recognizer, optimizer: Optimizer, last_step
             yield pa.RecordBatch.from_pylist([{"arrays": reached.arrays().ravel(), "updates": updates}], fields)
 
     in_order = uses.repartitionById(tuning.lanes, "lane").sortWithinPartitions("step", "batch_no", "row_no")
-    with settings(uses.sparkSession, FREE_SHUFFLES):
+    with settings(uses.sparkSession, FREE_SHUFFLES), small_batches(uses.sparkSession):
         lanes = in_order.mapInArrow(train_lane, schema).toArrow()
     updates = pa.Table.from_struct_array(lanes["updates"].combine_chunks().flatten())
     return Progress(optimizer.moved_to(last_step, np.mean(lanes["arrays"].to_pylist(), axis=0)), updates)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_BATCH_BYTES = 16 * 2**20
+MAX_BATCH_BYTES = 4 * 2**20
 
 
 def extend_rows(
@@ -43,6 +43,8 @@ def extend_rows(
                     results, n_bytes = {}, 0
             if results:
                 yield assemble(batch, results)
+        # The worker outlives the task, and would keep Arrow's freed buffers while it idles.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(extend, StructType([rows.schema[name] for name in kept] + added.fields))
 
@@ -67,6 +69,8 @@ def to_numpy(cell: pa.ListScalar) -> np.ndarray | None:
 
 
 def _cells(column: pa.Array) -> Iterable:
+    if pa.types.is_binary(column.type):
+        return (cell.as_py() for cell in column)
     return map(to_numpy, column) if pa.types.is_list(column.type) else column.to_pylist()
 
 

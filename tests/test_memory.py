@@ -4,13 +4,48 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from speechprep.plans import prepare
-from tests.helpers import arrow_table
+from speechprep.plans import prepare, recognize, tune
+from speechprep.recognizer.adapters import Tuning
+from speechprep.recognizer.runs import Run
+from speechprep.runtime import batches
+from speechprep.sources.snapshot import Snapshot
+from tests.helpers import SMALL_VOCAB, arrow_table, tone, wav
+from tests.odd_corpus import write_corpus
+
+N_FILES = 64
+RECORDING = wav(tone(500, 7, 48_000), 48_000)
+
+
+def large_corpus(folder, cached: bytes | None) -> str:
+    """Recordings of 43 MB in the store, each `cached` as these bytes if at all, and 15 MB of audio in each split."""
+    audio = [(f"{n}.wav", None, cached) for n in range(N_FILES) if cached is not None]
+    splits = enumerate(["train", "test"] * 24)
+    tables = {
+        "vocab": SMALL_VOCAB,
+        "manifest": [(n, str(n), 1, f"gs://b/{n}", f"gs://b/{n}.json", 7.0) for n in range(N_FILES + 1)],
+        "bucket_objects": [("b", str(n), RECORDING) for n in range(N_FILES)],
+        "cache_files": [*audio, *((f"{n}_trans.json", None, b'["a"]') for n in range(N_FILES))],
+        "eval_utterances": [(n, "hi_in", split, None, "a", (tone(500, 10), 16_000)) for n, split in splits],
+    }
+    return write_corpus(folder, tables)
+
+
+def refuse_large_batches(monkeypatch) -> None:
+    """Makes every task fail whose Python helper is handed more than 6 MB at once."""
+    cells = batches._cells
+
+    def checked(column):
+        if column.nbytes > 6e6:
+            raise MemoryError(f"a batch of {column.nbytes} bytes")
+        return cells(column)
+
+    monkeypatch.setattr(batches, "_cells", checked)
 
 
 @pytest.fixture
-def plain(spark):
+def plain(spark, monkeypatch):
     """A session without the settings of `build_session`, which a job must leave as it found it."""
+    refuse_large_batches(monkeypatch)
     session = spark.newSession()
     before = session.conf.getAll
     yield session
@@ -31,3 +66,18 @@ def test_written_batches_can_be_read_a_few_rows_at_a_time(plain, tokenizer, tmp_
     assert sum(group.num_rows for group in groups) == n_rows
     assert max(group.num_rows for group in groups) <= 256
     assert max(group.total_byte_size for group in groups) < 16e6
+
+
+def test_pretraining_takes_few_waveforms_at_a_time(plain, tmp_path):
+    utterances = Snapshot(plain, large_corpus(tmp_path, None))["eval_utterances"].coalesce(1)
+    assert recognize.pretrain(utterances, f"{tmp_path}/model").alphabet == " a"
+
+
+def test_a_run_takes_few_features_at_a_time(plain, model, tokenizer, tmp_path):
+    schema = "row_no bigint, split string, labels array<int>, n_frames int, features array<array<float>>"
+    features, splits = list(np.zeros((3000, 80), np.float32)), enumerate(["train", "validation"] * 10)
+    pq.write_table(arrow_table([(*each, [7], 3000, features) for each in splits], schema), tmp_path / "prepared")
+    run = Run.at(plain, f"{tmp_path}/run")
+    tune.begin_run(run, model, plain.read.parquet(f"{tmp_path}/prepared"), tokenizer, Tuning())
+    assert plain.read.parquet(f"{tmp_path}/run/{tune.SAMPLES_TABLE}").count() == 10
+    assert plain.read.parquet(f"{tmp_path}/run/{tune.VALIDATION_TABLE}").count() == 3
