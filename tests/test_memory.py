@@ -81,3 +81,11 @@ def test_a_run_takes_few_features_at_a_time(plain, model, tokenizer, tmp_path):
     tune.begin_run(run, model, plain.read.parquet(f"{tmp_path}/prepared"), tokenizer, Tuning())
     assert plain.read.parquet(f"{tmp_path}/run/{tune.SAMPLES_TABLE}").count() == 10
     assert plain.read.parquet(f"{tmp_path}/run/{tune.VALIDATION_TABLE}").count() == 3
+
+
+def test_the_benchmark_is_heard_a_few_waveforms_at_a_time(plain, model, tokenizer, tmp_path):
+    rows = [(n, "hi_in", "test", None, "a", (tone(500, 10), 16_000)) for n in range(24)]
+    pq.write_table(arrow_table(rows, "eval_utterances"), tmp_path / "utterances")
+    utterances = plain.read.parquet(f"{tmp_path}/utterances")
+    predictions = recognize.transcribe_benchmark({"m": model}, utterances, tokenizer, f"{tmp_path}/out")
+    assert dict(predictions["utterance_id", "hypothesis"].collect()) == dict.fromkeys(range(24), "a")
