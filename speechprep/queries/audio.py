@@ -8,7 +8,8 @@ from speechprep.operators import audio
 from speechprep.operators.augment import NOISE_ONLY, SPEED_ONLY, VOLUME_ONLY, augment, plan_augmentation
 from speechprep.operators.cache import AUDIO, is_kind
 from speechprep.plans.prepare import store_waveforms
-from speechprep.runtime.scratch import scratch_dir
+from speechprep.runtime.scratch import scratch_dir, stage
+from speechprep.runtime.session import small_batches
 from speechprep.sources.files import scan_folder
 from speechprep.sources.snapshot import Snapshot
 
@@ -20,7 +21,8 @@ def _waveforms(spark: SparkSession, data_dir: str) -> DataFrame:
 def wav_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every WAV file of the cache folder, giving format and level and marking the damaged ones."""
     folder = Snapshot(spark, data_dir).unpack_files("cache_files", scratch_dir(spark, "cache"))
-    return audio.audio_levels(scan_folder(spark, folder, is_kind(AUDIO)))
+    with small_batches(spark):
+        return stage(audio.audio_levels(scan_folder(spark, folder, is_kind(AUDIO))), "levels")
 
 
 def wav_resample(spark: SparkSession, data_dir: str) -> DataFrame:

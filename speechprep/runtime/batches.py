@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from speechprep.runtime.session import small_batches
+
 MAX_BATCH_BYTES = 4 * 2**20
 
 
@@ -51,7 +53,8 @@ def extend_rows(
 
 def for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
     """Call `action` in the tasks with the values of every row."""
-    drain(extend_rows(rows, action, rows.columns, "unused boolean", drop=rows.columns))
+    with small_batches(rows.sparkSession):
+        drain(extend_rows(rows, action, rows.columns, "unused boolean", drop=rows.columns))
 
 
 def drain(rows: DataFrame) -> None:

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from speechprep.plans import prepare, recognize, tune
+from speechprep.queries.audio import wav_decode
 from speechprep.recognizer.adapters import Tuning
 from speechprep.recognizer.runs import Run
 from speechprep.runtime import batches
@@ -89,3 +90,8 @@ def test_the_benchmark_is_heard_a_few_waveforms_at_a_time(plain, model, tokenize
     utterances = plain.read.parquet(f"{tmp_path}/utterances")
     predictions = recognize.transcribe_benchmark({"m": model}, utterances, tokenizer, f"{tmp_path}/out")
     assert dict(predictions["utterance_id", "hypothesis"].collect()) == dict.fromkeys(range(24), "a")
+
+
+def test_files_are_unpacked_and_decoded_a_few_at_a_time(plain, tmp_path):
+    decoded = wav_decode(plain, large_corpus(tmp_path, RECORDING))
+    assert decoded["status", "n_samples"].collect() == [("ok", 7 * 48_000)] * N_FILES
