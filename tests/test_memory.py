@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from speechprep.plans import prepare, recognize, tune
+from speechprep.queries import downloads
 from speechprep.queries.audio import wav_decode
 from speechprep.recognizer.adapters import Tuning
 from speechprep.recognizer.runs import Run
@@ -95,3 +96,8 @@ def test_the_benchmark_is_heard_a_few_waveforms_at_a_time(plain, model, tokenize
 def test_files_are_unpacked_and_decoded_a_few_at_a_time(plain, tmp_path):
     decoded = wav_decode(plain, large_corpus(tmp_path, RECORDING))
     assert decoded["status", "n_samples"].collect() == [("ok", 7 * 48_000)] * N_FILES
+
+
+def test_samples_are_downloaded_a_few_at_a_time(plain, tmp_path):
+    samples = downloads.download_and_assemble(plain, large_corpus(tmp_path, None))
+    assert dict(samples["row_no", "is_new"].collect()) == dict.fromkeys(range(N_FILES), True)
