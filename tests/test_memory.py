@@ -101,3 +101,8 @@ def test_files_are_unpacked_and_decoded_a_few_at_a_time(plain, tmp_path):
 def test_samples_are_downloaded_a_few_at_a_time(plain, tmp_path):
     samples = downloads.download_and_assemble(plain, large_corpus(tmp_path, None))
     assert dict(samples["row_no", "is_new"].collect()) == dict.fromkeys(range(N_FILES), True)
+
+
+def test_failures_are_listed_beside_large_objects(plain, tmp_path):
+    failures = downloads.download_retry(plain, large_corpus(tmp_path, None))
+    assert failures["row_no", "cause"].collect() == [(N_FILES, "no_object")] * 2
