@@ -128,7 +128,8 @@ def fetch_objects(
     copied = _copy(requests.where(~is_invalid), store, target)
     status = F.when(is_invalid, "invalid").when(F.col("cause").isNull(), "fetched").otherwise("failed")
     all_requests = copied.unionByName(requests.where(is_invalid), allowMissingColumns=True)
-    outcomes = write_table(all_requests.withColumn("status", status), f"{report_dir}/outcomes")
+    with small_batches(manifest.sparkSession):
+        outcomes = write_table(all_requests.withColumn("status", status), f"{report_dir}/outcomes")
     failures = outcomes.where("status != 'fetched'").select("row_no", "kind", "raw_url", "status", "cause", "message")
     report_skipped(failures, f"{report_dir}/failed_urls", "failed URLs")
     return outcomes.select("row_no", "kind", "raw_url", "file_name", "status")

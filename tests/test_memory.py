@@ -106,3 +106,9 @@ def test_samples_are_downloaded_a_few_at_a_time(plain, tmp_path):
 def test_failures_are_listed_beside_large_objects(plain, tmp_path):
     failures = downloads.download_retry(plain, large_corpus(tmp_path, None))
     assert failures["row_no", "cause"].collect() == [(N_FILES, "no_object")] * 2
+
+
+@pytest.mark.parametrize("query", [downloads.download_corpus, downloads.object_fetch])
+def test_objects_are_copied_a_few_at_a_time(plain, tmp_path, query):
+    fetched = query(plain, large_corpus(tmp_path, None)).where("status = 'fetched'")
+    assert fetched.select("n_bytes").collect() == [(len(RECORDING),)] * N_FILES
