@@ -5,6 +5,8 @@ of one file are spread over the cluster like so many short files. Each cut is mo
 which the tasks on both sides find by themselves; a word is thus cut only where there is no pause.
 """
 
+import itertools
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import numpy as np
@@ -16,14 +18,17 @@ from speechprep.functions.signal import WINDOW_SECONDS, log_mel, resample
 from speechprep.functions.wav import WavHeader, read_header, read_samples
 from speechprep.operators.skew import deal_out, tasks_for_files
 from speechprep.operators.tokenizer import Tokenizer
-from speechprep.recognizer.model import SILENCE, Recognizer, to_levels
-from speechprep.runtime.batches import extend_rows
+from speechprep.recognizer.model import SILENCE, Recognizer, decode_batch, to_levels
+from speechprep.runtime.batches import extend_rows_together
 from speechprep.runtime.folder import Folder
 
 # How far a cut may move either way, and the length of the quiet moment that it looks for.
 REACH_SECONDS = 1
 PAUSE_SECONDS = 0.02
 
+# A task decodes this many segments of similar length together.
+SEGMENTS_AT_ONCE = 64
+
 
 def transcribe_segments(formats: DataFrame, folder: Folder, model: Recognizer, tokenizer: Tokenizer) -> DataFrame:
     """`file_name`, `segment_no`, `start` and `end` in seconds, `text` and its `pred_ids` for each segment.
@@ -33,20 +38,26 @@ def transcribe_segments(formats: DataFrame, folder: Folder, model: Recognizer, t
     """
     seconds = F.col("n_samples") / F.col("sampling_rate")
     n_segments = F.when(seconds <= WINDOW_SECONDS, 1).otherwise(F.ceil(seconds / (WINDOW_SECONDS - 2 * REACH_SECONDS)))
-    files = formats.select("file_name", n_segments.cast("int").alias("n_segments"))
+    files = formats.select("file_name", n_segments.cast("int").alias("n_segments"), seconds.alias("seconds"))
     segments = files.withColumn("segment_no", F.explode(F.sequence(F.lit(0), F.col("n_segments") - 1)))
     n_tasks = tasks_for_files(formats.sparkSession, files.agg(total("n_segments")).first()[0])
 
-    def listen(name: str, n_segments: int, segment_no: int) -> dict:
+    def read(name: str, n_segments: int, segment_no: int) -> tuple[dict, bytes]:
         with folder.open(name) as source:
             header = read_header(source)
             start, end = (find_cut(source, header, cut_no, n_segments) for cut_no in (segment_no, segment_no + 1))
             samples = read_samples(source, header, start, end)
-        text = model.transcribe(to_levels(log_mel(resample(samples, header.sampling_rate)))) if samples.any() else ""
-        return {"start": start / header.sampling_rate, "end": end / header.sampling_rate, "text": text}
+        levels = to_levels(log_mel(resample(samples, header.sampling_rate))) if samples.any() else b""
+        return {"start": start / header.sampling_rate, "end": end / header.sampling_rate}, levels
+
+    def listen(own: Iterable[tuple]) -> Iterator[dict]:
+        for some in itertools.batched(itertools.starmap(read, own), SEGMENTS_AT_ONCE):
+            spans, levels = zip(*some)
+            yield from (span | {"text": text} for span, (text,) in zip(spans, decode_batch([model], levels)))
 
     dealt = deal_out(segments, "file_name", "segment_no", n_tasks=n_tasks)
-    heard = extend_rows(dealt, listen, dealt.columns, "start double, end double, text string", ["n_segments"])
+    dealt = dealt.sortWithinPartitions("seconds").drop("seconds")
+    heard = extend_rows_together(dealt, listen, dealt.columns, "start double, end double, text string", ["n_segments"])
     return tokenizer.decode(tokenizer.encode(heard, "text", into="pred_ids"), text="pred_ids")
 
 

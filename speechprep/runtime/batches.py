@@ -1,5 +1,7 @@
 """Run a Python helper over rows that are megabytes each, within bounded memory."""
 
+import functools
+import itertools
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
@@ -22,6 +24,17 @@ def extend_rows(
     it as NumPy arrays. A scalar UDF would have to hold the results for a whole input batch, which for ten
     thousand file names are gigabytes; here results go back to Spark as soon as they fill a batch.
     """
+    return extend_rows_together(rows, functools.partial(itertools.starmap, compute), reads, adds, drop)
+
+
+def extend_rows_together(
+    rows: DataFrame,
+    compute: Callable[[Iterable[tuple]], Iterable[dict | None]],
+    reads: Sequence[str],
+    adds: str,
+    drop: Sequence[str] = (),
+) -> DataFrame:
+    """`extend_rows` for a `compute` that takes the values of many rows, and gives their results in the same order."""
     kept = [name for name in rows.columns if name not in drop]
     added = StructType.fromDDL(adds)
     added_fields = list(to_arrow_schema(added))
@@ -36,8 +49,8 @@ def extend_rows(
     def extend(batches):
         for batch in batches:
             results, n_bytes = {}, 0
-            for place, values in enumerate(zip(*(_cells(batch[name]) for name in reads))):
-                if (result := compute(*values)) is not None:
+            for place, result in enumerate(compute(zip(*(_cells(batch[name]) for name in reads)))):
+                if result is not None:
                     results[place] = result
                     n_bytes += sum(map(_weight, result.values()))
                 if n_bytes >= MAX_BATCH_BYTES:
