@@ -112,3 +112,9 @@ def test_failures_are_listed_beside_large_objects(plain, tmp_path):
 def test_objects_are_copied_a_few_at_a_time(plain, tmp_path, query):
     fetched = query(plain, large_corpus(tmp_path, None)).where("status = 'fetched'")
     assert fetched.select("n_bytes").collect() == [(len(RECORDING),)] * N_FILES
+
+
+def test_damaged_files_are_replaced_a_few_at_a_time(plain, tmp_path):
+    # The cached files are cut off on purpose.
+    repairs = downloads.cache_repair(plain, large_corpus(tmp_path, RECORDING[:100]))
+    assert repairs["outcome", "n_bytes"].collect() == [("replaced", len(RECORDING))] * N_FILES
