@@ -17,7 +17,16 @@ from speechprep.functions.signal import N_MELS, SAMPLING_RATE, resample, whole_l
 from speechprep.operators.batching import assign_batches
 from speechprep.operators.skew import tasks_for_bytes
 from speechprep.operators.tokenizer import Tokenizer
-from speechprep.recognizer.model import FULL_LEVEL, N_INPUTS, SILENCE, Recognizer, decode_batch, frames_of, to_levels
+from speechprep.recognizer.model import (
+    FULL_LEVEL,
+    N_INPUTS,
+    SILENCE,
+    Recognizer,
+    align_batch,
+    decode_batch,
+    frames_of,
+    to_levels,
+)
 from speechprep.runtime.batches import extend_rows
 from speechprep.runtime.lineage import is_plain_scan
 from speechprep.runtime.scratch import checkpoint
@@ -75,12 +84,15 @@ def _frame_sums(examples: DataFrame, alphabet: str, model: Recognizer | None) ->
     """The sum of each character's frames, and below these the sum of all frames' outer products."""
     shape = (len(alphabet) + N_INPUTS, N_INPUTS)
 
+    def aligned(batch):
+        own = list(zip(batch["levels"].to_pylist(), batch["text"].to_pylist()))
+        guessed = (_spread_evenly(len(frames_of(levels)), text, alphabet) for levels, text in own)
+        return zip(own, align_batch(model, own) if model else guessed)
+
     def add_up(batches):
         sums = np.zeros(shape, np.int64)
-        for example in (row for batch in batches for row in batch.to_pylist()):
-            levels, text = example["levels"], example["text"]
+        for (levels, _), places in (example for batch in batches for example in aligned(batch)):
             frames = frames_of(levels).astype(np.float64)
-            places = model.align(levels, text) if model else _spread_evenly(len(frames), text, alphabet)
             frames, places = frames[places != LOSS_MASK], places[places != LOSS_MASK]
             np.add.at(sums, places, frames.astype(np.int64))
             sums[len(alphabet) :] += (frames.T @ frames).astype(np.int64)

@@ -24,8 +24,8 @@ from speechprep.functions.numbers import floor_div
 from speechprep.operators.batching import assign_batches
 from speechprep.operators.skew import counted_join
 from speechprep.recognizer.adapters import Optimizer, Tuning, batch_loss
-from speechprep.recognizer.model import Recognizer, frames_of
-from speechprep.runtime.batches import extend_rows
+from speechprep.recognizer.model import Recognizer, align_batch, frames_of
+from speechprep.runtime.batches import extend_rows_together
 from speechprep.runtime.scratch import FREE_SHUFFLES, scratch_dir
 from speechprep.runtime.session import settings, small_batches
 
@@ -53,18 +53,19 @@ def align_samples(model: Recognizer, examples: DataFrame) -> DataFrame:
     A sample that is left without frames has a `reason`. It keeps its place in the passes, but teaches nothing.
     """
 
-    def align(levels, text):
-        targets = model.align(levels, text)
-        counts = targets != LOSS_MASK
-        reason = "fewer_frames_than_characters" if len(targets) < len(text) else "no_known_character"
-        return {
-            "frames": frames_of(levels)[counts].tobytes(),
-            "targets": targets[counts].astype(np.int32).tobytes(),
-            "reason": None if counts.any() else reason,
-        }
+    def align(rows: Iterable[tuple[bytes, str]]) -> Iterator[dict]:
+        batch = list(rows)
+        for (levels, text), targets in zip(batch, align_batch(model, batch)):
+            counts = targets != LOSS_MASK
+            reason = "fewer_frames_than_characters" if len(targets) < len(text) else "no_known_character"
+            yield {
+                "frames": frames_of(levels)[counts].tobytes(),
+                "targets": targets[counts].astype(np.int32).tobytes(),
+                "reason": None if counts.any() else reason,
+            }
 
     adds = "frames binary, targets binary, reason string"
-    return extend_rows(examples, align, ["levels", "text"], adds, ["levels", "text"])
+    return extend_rows_together(examples, align, ["levels", "text"], adds, ["levels", "text"])
 
 
 def schedule(samples: DataFrame, n_samples: int, tuning: Tuning) -> DataFrame:

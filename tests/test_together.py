@@ -4,13 +4,15 @@ import numpy as np
 import pytest
 
 from speechprep.functions.signal import whole_log_mel
+from speechprep.recognizer import model as search
 from speechprep.recognizer import recordings
-from speechprep.recognizer.model import N_INPUTS, STRETCH_FRAMES, decode_batch, to_levels
+from speechprep.recognizer.model import N_INPUTS, STRETCH_FRAMES, align_batch, decode_batch, to_levels
+from speechprep.recognizer.updates import align_samples
 from speechprep.runtime.folder import Folder
 from speechprep.sources.files import read_formats
 from speechprep.sources.listing import list_files
-from tests.helpers import fill, wav
-from tests.speech import spoken, texts
+from tests.helpers import fill, rows_of, wav
+from tests.speech import examples, spoken, texts
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +48,19 @@ def test_recordings_are_decoded_together(spark, model, tokenizer, tmp_path, monk
     segments = recordings.transcribe_segments(read_formats(list_files(spark, folder), folder), folder, model, tokenizer)
     assert dict(segments["file_name", "text"].collect()) == said
     assert 0 < n_searches.value <= spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("n_characters", [50, 2048])
+def test_an_alignment_does_not_depend_on_what_is_aligned_beside_it(model, utterances, monkeypatch, n_characters):
+    monkeypatch.setattr(search, "CHARACTERS_AT_ONCE", n_characters)
+    batch = [*utterances, (utterances[0][0], "ac" * 100)]
+    assert [each.tolist() for each in align_batch(model, batch)] == [model.align(*each).tolist() for each in batch]
+
+
+def test_samples_are_aligned_together(spark, model, monkeypatch):
+    samples = examples(spark, 60).coalesce(1)
+    alone = {row["row_no"]: model.align(row["levels"], row["text"]) for row in rows_of(samples)}
+    n_searches = count_calls(spark, monkeypatch, search, "_align_together")
+    aligned = {row["row_no"]: row["targets"] for row in rows_of(align_samples(model, samples))}
+    assert aligned == {key: targets[targets >= 0].astype(np.int32).tobytes() for key, targets in alone.items()}
+    assert 0 < n_searches.value <= 3
