@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 SAMPLES_TABLE, VALIDATION_TABLE = "tuning_samples", "tuning_validation"
 TOO_FEW_SAMPLES = "fine-tuning needs at least one usable training sample and one validation sample"
 
+# Every evaluation decodes all validation samples again, this many batches side by side.
+BATCHES_AT_ONCE = 32
+
 
 def prepare_whole(
     manifest: DataFrame, cache: Cache, tokenizer: Tokenizer, output_dir: str, recipe: Recipe = STANDARD
@@ -96,7 +99,7 @@ def finish_run(run: Run, model: Recognizer, tokenizer: Tokenizer, tuning: Tuning
 
     for progress in fine_tune(model, samples, tuning, optimizer):
         step, adapter = progress.optimizer.step, progress.optimizer.adapter
-        heard = generate(batches, {TUNED: adapter.applied_to(model)}, tokenizer)
+        heard = generate(batches, {TUNED: adapter.applied_to(model)}, tokenizer, BATCHES_AT_ONCE)
         with small_batches(run.spark):
             rates = score_pairs(heard).agg(*error_sums("n_validation")).first()
         is_checkpoint = step % tuning.save_every == 0

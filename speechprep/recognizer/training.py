@@ -144,19 +144,24 @@ def decoding_batches(rows: DataFrame, lengths: DataFrame, key: str) -> DataFrame
     return batched.groupBy("batch_no").agg(F.collect_list(F.struct(*rows.drop(*PLACE).columns)).alias("members"))
 
 
-def generate(batches: DataFrame, models: Mapping[str, Recognizer], tokenizer: Tokenizer) -> DataFrame:
+def generate(
+    batches: DataFrame, models: Mapping[str, Recognizer], tokenizer: Tokenizer, batches_at_once: int = 1
+) -> DataFrame:
     """Each member of `decoding_batches` once per named `model`, with `pred_ids` and their `hypothesis` for `levels`.
 
-    A batch is decoded together, and decoding stops once all its members have reached the token limit.
+    A batch is decoded together, and decoding stops once all its members have reached the token limit. Several
+    `batches_at_once` give the same texts in less time.
     """
     n_ids = tokenizer.length_bound()
 
     @F.arrow_udf("array<array<string>>")
     def listen(levels: pa.Array) -> pa.Array:
-        heard = [
-            decode_batch(list(models.values()), batch.as_py(), lambda text: n_ids(text) >= GENERATION_LIMIT)
-            for batch in levels
-        ]
+        heard = []
+        for first in range(0, len(levels), batches_at_once):
+            some = levels.slice(first, batches_at_once).to_pylist()
+            members = [member for batch in some for member in batch]
+            texts = iter(decode_batch(list(models.values()), members, lambda text: n_ids(text) >= GENERATION_LIMIT))
+            heard += [[next(texts) for _ in batch] for batch in some]
         return pa.array(heard, pa.list_(pa.list_(pa.string())))
 
     rows = F.transform("members", lambda member: member.dropFields("levels"))

@@ -2,17 +2,21 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from speechprep.functions.signal import whole_log_mel
+from speechprep.plans import tune
 from speechprep.recognizer import model as search
-from speechprep.recognizer import recordings
+from speechprep.recognizer import recordings, training
+from speechprep.recognizer.adapters import Tuning
 from speechprep.recognizer.model import N_INPUTS, STRETCH_FRAMES, align_batch, decode_batch, to_levels
+from speechprep.recognizer.runs import Run
 from speechprep.recognizer.updates import align_samples
 from speechprep.runtime.folder import Folder
 from speechprep.sources.files import read_formats
 from speechprep.sources.listing import list_files
 from tests.helpers import fill, rows_of, wav
-from tests.speech import examples, spoken, texts
+from tests.speech import examples, prepared_accent, spoken, texts
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +68,15 @@ def test_samples_are_aligned_together(spark, model, monkeypatch):
     aligned = {row["row_no"]: row["targets"] for row in rows_of(align_samples(model, samples))}
     assert aligned == {key: targets[targets >= 0].astype(np.int32).tobytes() for key, targets in alone.items()}
     assert 0 < n_searches.value <= 3
+
+
+def test_an_evaluation_decodes_its_batches_side_by_side(spark, model, tokenizer, tmp_path, monkeypatch):
+    samples = prepared_accent(spark)
+    copies = samples.where("split = 'validation'").crossJoin(spark.range(1, 20))
+    prepared = samples.union(copies.withColumn("row_no", F.col("row_no") + 100 * F.col("id")).drop("id"))
+    run = Run.at(spark, str(tmp_path))
+    tuning = Tuning(warmup_steps=1, max_steps=2, log_every=2, eval_every=2, save_every=2)
+    tune.begin_run(run, model, prepared, tokenizer, tuning)
+    n_searches = count_calls(spark, monkeypatch, training, "decode_batch")
+    assert tune.finish_run(run, model, tokenizer, tuning).select("n_validation").collect() == [(160,)]
+    assert 0 < n_searches.value <= spark.sparkContext.defaultParallelism
