@@ -11,6 +11,7 @@ from speechprep.operators.cache import AUDIO, TRANSCRIPT, claimed_names, is_kind
 from speechprep.operators.skew import deal_out, salted_join, tasks_for_files
 from speechprep.runtime.folder import Folder
 from speechprep.runtime.scratch import checkpoint
+from speechprep.runtime.session import small_batches
 from speechprep.sources.addresses import ADDRESS, ColumnCursor, in_address_order, with_addresses
 from speechprep.sources.files import read_files, read_formats, with_size
 
@@ -61,7 +62,8 @@ class TableCache:
             # Both kinds lie in the same column, which is thus read once and kept without the audio.
             content = F.col("content")
             apart = {"wav": F.when(is_kind(AUDIO), content), "content": F.when(is_kind(TRANSCRIPT), content)}
-            files = checkpoint(with_format(files.withColumns(apart), "wav"))
+            with small_batches(files.sparkSession):
+                files = checkpoint(with_format(files.withColumns(apart), "wav"))
         transcripts = files.where(is_kind(TRANSCRIPT)).select("file_name", "content")
         return CachedFiles(files.where(is_kind(AUDIO)).drop("content"), transcripts)
 

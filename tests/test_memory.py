@@ -7,9 +7,11 @@ import pytest
 from speechprep.plans import prepare, recognize, tune
 from speechprep.queries import downloads
 from speechprep.queries.audio import wav_decode
+from speechprep.queries.datasets import prepare_documented_recipe
 from speechprep.recognizer.adapters import Tuning
 from speechprep.recognizer.runs import Run
 from speechprep.runtime import batches
+from speechprep.sources import caches
 from speechprep.sources.snapshot import Snapshot
 from tests.helpers import SMALL_VOCAB, arrow_table, tone, wav
 from tests.odd_corpus import write_corpus
@@ -118,3 +120,14 @@ def test_damaged_files_are_replaced_a_few_at_a_time(plain, tmp_path):
     # The cached files are cut off on purpose.
     repairs = downloads.cache_repair(plain, large_corpus(tmp_path, RECORDING[:100]))
     assert repairs["outcome", "n_bytes"].collect() == [("replaced", len(RECORDING))] * N_FILES
+
+
+def test_a_cache_table_is_inspected_a_few_files_at_a_time(plain, tmp_path, monkeypatch):
+    def through_python(files, source):
+        return with_format(batches.extend_rows(files, lambda _: {}, [source], "unset int").drop("unset"), source)
+
+    # Every file takes the way of those whose header the JVM cannot read.
+    with_format = caches.with_format
+    monkeypatch.setattr(caches, "with_format", through_python)
+    samples = prepare_documented_recipe(plain, large_corpus(tmp_path, RECORDING))
+    assert samples.select("n_source").collect() == [(7 * 16_000,)] * N_FILES
