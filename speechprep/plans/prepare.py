@@ -24,7 +24,14 @@ from speechprep.runtime.scratch import checkpoint
 from speechprep.runtime.session import small_batches
 from speechprep.sources.caches import Cache
 from speechprep.sources.sidecars import PLACE, attach, with_places
-from speechprep.sources.tables import SIGNAL_OPTIONS, read_checked, report_skipped, write_table, write_tables
+from speechprep.sources.tables import (
+    SIGNAL_OPTIONS,
+    WAVEFORM_OPTIONS,
+    read_checked,
+    report_skipped,
+    write_table,
+    write_tables,
+)
 
 log = logging.getLogger(__name__)
 
@@ -158,6 +165,7 @@ def store_benchmark(utterances: DataFrame, output_dir: str) -> DataFrame:
 
 def store_waveforms(files: DataFrame, output_dir: str) -> DataFrame:
     """Write the table `waveforms` of all audio as 16 kHz mono; the rest is listed in `undecodable_audio`."""
-    waveforms = write_table(audio.resampled(files), f"{output_dir}/waveforms", **SIGNAL_OPTIONS)
-    report_skipped(audio.undecodable(files, waveforms), f"{output_dir}/undecodable_audio", "undecodable files")
+    with small_batches(files.sparkSession):
+        waveforms = write_table(audio.resampled(files), f"{output_dir}/waveforms", **WAVEFORM_OPTIONS)
+        report_skipped(audio.undecodable(files, waveforms), f"{output_dir}/undecodable_audio", "undecodable files")
     return waveforms

@@ -46,8 +46,13 @@ SIGNAL_OPTIONS = {
     "parquet.page.size.row.check.max": "16",
     "parquet.block.size": str(8 * 2**20),
     "parquet.block.row.count.limit": "256",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
 }
 
+# Waveforms are twice the size of their spectrograms and, unlike these, gain from a wider search for repeats.
+WAVEFORM_OPTIONS = SIGNAL_OPTIONS | {"parquet.compression.codec.zstd.level": "5", "parquet.page.size": str(4 * 2**20)}
+
 # The files that Spark writes for a table with their checksums, and the folders that an unfinished write leaves.
 TABLE_FILE = re.compile(r"\.?(_SUCCESS|part-\d+-[0-9a-f-]{36}[\w.-]*\.parquet)(\.crc)?")
 WORK_FOLDER = re.compile(r"_temporary|\.spark-staging-[0-9a-f-]{36}")

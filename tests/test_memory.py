@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from speechprep.operators.audio import resampled
 from speechprep.plans import prepare, recognize, tune
 from speechprep.queries import downloads
 from speechprep.queries.audio import wav_decode
@@ -13,7 +14,7 @@ from speechprep.recognizer.runs import Run
 from speechprep.runtime import batches
 from speechprep.sources import caches
 from speechprep.sources.snapshot import Snapshot
-from tests.helpers import SMALL_VOCAB, arrow_table, tone, wav
+from tests.helpers import SMALL_VOCAB, arrow_table, by_key, files_frame, tone, wav
 from tests.odd_corpus import write_corpus
 
 N_FILES = 64
@@ -131,3 +132,10 @@ def test_a_cache_table_is_inspected_a_few_files_at_a_time(plain, tmp_path, monke
     monkeypatch.setattr(caches, "with_format", through_python)
     samples = prepare_documented_recipe(plain, large_corpus(tmp_path, RECORDING))
     assert samples.select("n_source").collect() == [(7 * 16_000,)] * N_FILES
+
+
+def test_waveforms_are_stored_compactly_and_without_loss(plain, tmp_path):
+    noise = np.random.default_rng(0).normal(0, 0.1, (8, 80_000))
+    files = files_frame(plain, {f"{n}.wav": wav(samples) for n, samples in enumerate(noise)})
+    assert by_key(prepare.store_waveforms(files, str(tmp_path)), "file_name") == by_key(resampled(files), "file_name")
+    assert sum(path.stat().st_size for path in tmp_path.glob("waveforms/*.parquet")) < 2.75 * noise.size
