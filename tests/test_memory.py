@@ -9,6 +9,7 @@ from speechprep.plans import prepare, recognize, tune
 from speechprep.queries import downloads
 from speechprep.queries.audio import wav_decode
 from speechprep.queries.datasets import prepare_documented_recipe
+from speechprep.queries.streams import stream_download
 from speechprep.recognizer.adapters import Tuning
 from speechprep.recognizer.runs import Run
 from speechprep.runtime import batches
@@ -139,3 +140,10 @@ def test_waveforms_are_stored_compactly_and_without_loss(plain, tmp_path):
     files = files_frame(plain, {f"{n}.wav": wav(samples) for n, samples in enumerate(noise)})
     assert by_key(prepare.store_waveforms(files, str(tmp_path)), "file_name") == by_key(resampled(files), "file_name")
     assert sum(path.stat().st_size for path in tmp_path.glob("waveforms/*.parquet")) < 2.75 * noise.size
+
+
+def test_a_stream_copies_a_few_objects_at_a_time(plain, tmp_path):
+    folder = large_corpus(tmp_path, None)
+    objects = [("b", str(n), RECORDING * 2) for n in range(N_FILES)]
+    pq.write_table(arrow_table(objects, "bucket_objects"), f"{folder}/bucket_objects.parquet")
+    assert stream_download(plain, folder).select("n_bytes").collect() == [(2 * len(RECORDING),)] * N_FILES
