@@ -80,3 +80,9 @@ def test_an_evaluation_decodes_its_batches_side_by_side(spark, model, tokenizer,
     n_searches = count_calls(spark, monkeypatch, training, "decode_batch")
     assert tune.finish_run(run, model, tokenizer, tuning).select("n_validation").collect() == [(160,)]
     assert 0 < n_searches.value <= spark.sparkContext.defaultParallelism
+
+
+def test_pretraining_aligns_its_utterances_together(spark, model, monkeypatch):
+    n_searches = count_calls(spark, monkeypatch, search, "_align_together")
+    assert np.array_equal(training.train(examples(spark, 20).coalesce(1)).weights, model.weights)
+    assert 0 < n_searches.value <= 3
