@@ -71,7 +71,7 @@ def fetch_missing(tasks: DataFrame, store: ObjectStore, cache: Folder, journal_d
 
 def _copy(requests: DataFrame, store: ObjectStore, target: Folder) -> DataFrame:
     """The requests that were tried, with the file's `n_bytes`, or else a `cause` and `message`."""
-    written = write_files(store.fetch(requests), target)
+    written = write_files(store.fetch(requests, by_address=True), target)
     cause = F.when(F.col("error").isNotNull(), "unwritable").otherwise(F.col("cause"))
     return written.withColumns({"cause": cause, "message": F.coalesce("error", "message")}).drop("error")
 

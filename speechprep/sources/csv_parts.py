@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from speechprep.functions.numbers import total
 from speechprep.operators.skew import deal_out, tasks_for_bytes, tasks_for_files
-from speechprep.runtime.batches import extend_rows
+from speechprep.runtime.batches import extend_rows, for_each_row
 from speechprep.runtime.scratch import checkpoint
 
 BLOCK_BYTES = 8 * 2**20
@@ -62,17 +62,33 @@ def read_parts(parts: DataFrame, open_file: Opener) -> DataFrame:
 
     def read(name: str, start: int, end: int) -> dict:
         try:
-            with io.BufferedReader(open_file(name)) as source:
-                header = _header(source) if start else b""
-                source.seek(start)
-                return {"content": header + source.read(end - start)}
+            return {"content": _read_part(open_file, name, start, end)}
         except PermissionError:
             return {}
 
+    return extend_rows(_deal_parts(parts), read, ["file_name", "start", "end"], "content binary", ["start", "end"])
+
+
+def copy_parts(parts: DataFrame, open_file: Opener, write: Callable[[str, bytes], None]) -> None:
+    """`write` each part as a whole CSV file under its `part_name`, in the worker that reads it."""
+
+    def copy(part_name: str, name: str, start: int, end: int) -> None:
+        write(part_name, _read_part(open_file, name, start, end))
+
+    for_each_row(_deal_parts(parts).select("part_name", "file_name", "start", "end"), copy)
+
+
+def _deal_parts(parts: DataFrame) -> DataFrame:
     n_parts, n_bytes = parts.agg(F.count("*"), total(F.col("end") - F.col("start"))).first()
     n_tasks = max(tasks_for_files(parts.sparkSession, n_parts), tasks_for_bytes(parts.sparkSession, n_bytes))
-    dealt = deal_out(parts, "file_name", "start", n_tasks=n_tasks)
-    return extend_rows(dealt, read, ["file_name", "start", "end"], "content binary", ["start", "end"])
+    return deal_out(parts, "file_name", "start", n_tasks=n_tasks)
+
+
+def _read_part(open_file: Opener, name: str, start: int, end: int) -> bytes:
+    with io.BufferedReader(open_file(name)) as source:
+        header = _header(source) if start else b""
+        source.seek(start)
+        return header + source.read(end - start)
 
 
 def _parts_between_borders(blocks: DataFrame) -> DataFrame:

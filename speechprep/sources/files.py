@@ -13,6 +13,7 @@ from speechprep.functions.wav import read_header
 from speechprep.operators.audio import HEADER_COLUMNS, describe_format
 from speechprep.runtime.batches import extend_rows
 from speechprep.runtime.folder import Folder
+from speechprep.sources.addresses import ADDRESS, ColumnCursor
 from speechprep.sources.listing import list_files
 
 
@@ -75,8 +76,10 @@ def write_files(files: DataFrame, folder: Folder) -> DataFrame:
     """Write each `content` under its `file_name`, and give `n_bytes` or an `error` in its place.
 
     A file that is there already is left alone and counts as written, so a task can run again safely. Rows without
-    content pass through.
+    content pass through. Rows may hold the `ADDRESS` of their content instead. The worker that writes a file then
+    reads it too, so a task needs no second worker, and no batch of contents ever forms.
     """
+    cursor = ColumnCursor("content")
 
     def write(name, content):
         if content is None:
@@ -89,4 +92,8 @@ def write_files(files: DataFrame, folder: Folder) -> DataFrame:
                 return {"error": str(error)}
         return {"n_bytes": folder.size(name)}
 
-    return extend_rows(files, write, ["file_name", "content"], "n_bytes bigint, error string", drop=["content"])
+    def copy(name, data_file, data_row):
+        return {} if data_file is None else write(name, cursor.value(data_file, data_row))
+
+    compute, source = (write, ["content"]) if "content" in files.columns else (copy, ADDRESS)
+    return extend_rows(files, compute, ["file_name", *source], "n_bytes bigint, error string", drop=source)

@@ -12,11 +12,10 @@ from speechprep.errors import InputError
 from speechprep.functions.cells import MISSING_SPELLINGS, decimal_number, null_if_missing
 from speechprep.operators.exports import REQUIRED_COLUMNS
 from speechprep.operators.numbering import number_rows
-from speechprep.runtime.batches import for_each_row
 from speechprep.runtime.folder import REACHABLE_URI, Folder, open_uri
 from speechprep.runtime.lineage import stored_bytes
 from speechprep.runtime.scratch import checkpoint, scratch_dir
-from speechprep.sources.csv_parts import BLOCK_BYTES, plan_parts, read_parts
+from speechprep.sources.csv_parts import BLOCK_BYTES, copy_parts, plan_parts
 from speechprep.sources.tables import require_columns
 
 TEXT_COLUMNS = ("recording_id", "speaker_id", "rec_url_gcp", "transcription_url_gcp")
@@ -82,9 +81,9 @@ def in_small_parts(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTE
     (is_worth_it,) = files.agg(F.bool_and(can_seek) & (F.max("n_bytes") > block_bytes)).first()
     if not is_worth_it or listing.columns[-1] != "content":
         return path
-    parts = read_parts(number_rows(plan_parts(files, open_uri, block_bytes), ["file_name", "start"]), open_uri)
+    parts = number_rows(plan_parts(files, open_uri, block_bytes), ["file_name", "start"])
     folder = Folder.at(spark, scratch_dir(spark, "sheet-parts"))
-    for_each_row(parts.select(F.format_string("part-%012d.csv", "position").alias("name"), "content"), folder.write)
+    copy_parts(parts.withColumn("part_name", F.format_string("part-%012d.csv", "position")), open_uri, folder.write)
     return folder.path
 
 

@@ -24,7 +24,7 @@ from speechprep.functions.urls import STORE_SCHEME, object_url
 from speechprep.operators.skew import among, counted_join, deal_out, salted_join
 from speechprep.runtime.folder import Folder
 from speechprep.runtime.scratch import checkpoint, stage
-from speechprep.sources.addresses import ADDRESS, read_addressed, with_addresses
+from speechprep.sources.addresses import ADDRESS, in_address_order, read_addressed, with_addresses
 
 OBJECT_URL = f"(?s)^({STORE_SCHEME}[^/]+)/(.+)"
 
@@ -35,11 +35,12 @@ FILES_AT_ONCE = 8
 
 
 class ObjectStore(Protocol):
-    def fetch(self, requests: DataFrame) -> DataFrame:
+    def fetch(self, requests: DataFrame, by_address: bool = False) -> DataFrame:
         """Try each `file_name`'s requests in the order of their `row_no`, up to the first `url` that works.
 
         Returns the requests that were tried, with the object's `content` or else a `message` and a `cause`: 'bad_url',
         'no_bucket', 'no_object', 'denied' or 'unavailable'. The caller keeps the requests for one file bounded.
+        Asked `by_address`, a store that is kept as a table gives the `ADDRESS` of the content in its place.
         """
 
 
@@ -68,7 +69,7 @@ class TableStore:
         """The requests whose object can be read, with its size as `n_bytes`."""
         return salted_join(requests, self.index["url", "n_bytes"].dropna(), ["url"], spread_by=["file_name"])
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
+    def fetch(self, requests: DataFrame, by_address: bool = False) -> DataFrame:
         cause = (
             F.when(F.col("bucket") == "", "bad_url")
             .when(F.col("has_bucket").isNull(), "no_bucket")
@@ -86,7 +87,8 @@ class TableStore:
         tried = judged.withColumn("is_late", F.col("row_no") > first_working).where("is_late IS NOT TRUE")
         message = F.concat("url", F.lit(": "), F.replace("cause", F.lit("_"), F.lit(" "))).alias("message")
         tried = stage(tried.select(*requests.columns, "cause", message, *ADDRESS), "store-requests")
-        fetched = read_addressed(tried.where(works), "content", spread_by="file_name")
+        found = tried.where(works)
+        fetched = in_address_order(found, "file_name") if by_address else read_addressed(found, "content", "file_name")
         return fetched.unionByName(tried.where(~works).drop(*ADDRESS), allowMissingColumns=True)
 
     def readable(self) -> DataFrame:
@@ -121,7 +123,7 @@ class FileStore:
         mirror = Folder.existing(spark, location)
         return cls(mirror.fs, f"{mirror.root}/", n_tries)
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
+    def fetch(self, requests: DataFrame, by_address: bool = False) -> DataFrame:
         schema = StructType([*requests.schema, *StructType.fromDDL("content binary, cause string, message string")])
         fields = to_arrow_schema(schema)
 

@@ -1,6 +1,7 @@
 """Audio and features move in small portions, also in a session with Spark's own settings. All sound is made up."""
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,6 +15,7 @@ from speechprep.recognizer.adapters import Tuning
 from speechprep.recognizer.runs import Run
 from speechprep.runtime import batches
 from speechprep.sources import caches
+from speechprep.sources.sheets import read_manifest
 from speechprep.sources.snapshot import Snapshot
 from tests.helpers import SMALL_VOCAB, arrow_table, by_key, files_frame, tone, wav
 from tests.odd_corpus import write_corpus
@@ -48,6 +50,18 @@ def refuse_large_batches(monkeypatch) -> None:
     monkeypatch.setattr(batches, "_cells", checked)
 
 
+def refuse_bytes_from_python(monkeypatch) -> None:
+    """Makes every task fail whose Python helper hands bytes back to Spark, from where a second worker takes them."""
+    to_arrow = batches._to_arrow
+
+    def checked(values, arrow_type):
+        if pa.types.is_binary(arrow_type):
+            raise MemoryError(f"a batch of {len(values)} contents")
+        return to_arrow(values, arrow_type)
+
+    monkeypatch.setattr(batches, "_to_arrow", checked)
+
+
 @pytest.fixture
 def plain(spark, monkeypatch):
     """A session without the settings of `build_session`, which a job must leave as it found it."""
@@ -112,6 +126,22 @@ def test_failures_are_listed_beside_large_objects(plain, tmp_path):
     assert failures["row_no", "cause"].collect() == [(N_FILES, "no_object")] * 2
 
 
+def test_an_object_is_written_by_the_worker_that_reads_it(plain, tmp_path, monkeypatch):
+    refuse_bytes_from_python(monkeypatch)
+    outcomes, failures = downloads._download(plain, large_corpus(tmp_path, None))
+    assert outcomes.where("status = 'fetched'").select("n_bytes").collect() == [(len(RECORDING),)] * N_FILES
+    assert failures["row_no", "cause"].collect() == [(N_FILES, "no_object")] * 2
+
+
+def test_a_part_of_a_sheet_is_written_by_the_worker_that_reads_it(spark, tmp_path, monkeypatch):
+    refuse_bytes_from_python(monkeypatch)
+    header = "row_no,recording_id,rec_url_gcp,transcription_url_gcp,duration"
+    lines = [header, *(f'{n},"a\n{n}",x,y,1' for n in range(50))]
+    (tmp_path / "sheet.csv").write_text("\n".join(lines))
+    sheet = read_manifest(spark, f"{tmp_path}/sheet.csv", block_bytes=200)
+    assert sorted(sheet["row_no", "recording_id"].collect()) == [(n, f"a\n{n}") for n in range(50)]
+
+
 @pytest.mark.parametrize("query", [downloads.download_corpus, downloads.object_fetch])
 def test_objects_are_copied_a_few_at_a_time(plain, tmp_path, query):
     fetched = query(plain, large_corpus(tmp_path, None)).where("status = 'fetched'")
