@@ -31,7 +31,10 @@ from speechprep.runtime.batches import extend_rows
 
 FORMAT_COLUMNS = "status string, sampling_rate int, channels int, n_samples bigint"
 HEADER_COLUMNS = f"{FORMAT_COLUMNS}, is_cut_off boolean"
-FEATURE_COLUMNS = "n_samples bigint, n_frames int, feature_rms double, features array<array<float>>"
+MEASURE_COLUMNS = "n_samples bigint, n_frames int, feature_rms double"
+FEATURE_COLUMNS = f"{MEASURE_COLUMNS}, features array<array<float>>"
+PACKED_COLUMNS = f"{MEASURE_COLUMNS}, features binary"
+PACKED_FLOAT = "<f4"
 
 
 def describe_format(header: WavHeader | None) -> dict:
@@ -128,12 +131,17 @@ def file_features(files: DataFrame) -> DataFrame:
 
 
 def sample_features(
-    samples: DataFrame, source: str = "content", load: Callable[..., bytes] | None = None, whole: bool = False
+    samples: DataFrame,
+    source: str = "content",
+    load: Callable[..., bytes] | None = None,
+    whole: bool = False,
+    packed: bool = False,
 ) -> DataFrame:
     """Features of the WAV bytes in the column `source`, or of those that `load` finds by it, in its place.
 
     Samples that carry `PARAMETERS` are augmented by them first; `n_source` is their length before that. Features
     cover the first 30 seconds unless they are to be `whole`, and `silence_level` is the value that pads them.
+    `packed` features are the same floats as one binary value, which Spark moves whole instead of number by number.
     """
     parameters = [name for name in PARAMETERS if name in samples.columns]
 
@@ -141,13 +149,29 @@ def sample_features(
         if (sound := _at_16k(load(file) if load else file)) is None:
             return None
         source_rate, waveform = sound
-        changed = augmented(waveform, **dict(zip(parameters, values)))
-        return {"source_rate": source_rate, "n_source": len(waveform), **_features(changed, whole)}
+        found = _features(augmented(waveform, **dict(zip(parameters, values))), whole)
+        if packed:
+            found["features"] = found["features"].astype(PACKED_FLOAT, copy=False).tobytes()
+        return {"source_rate": source_rate, "n_source": len(waveform), **found}
 
-    adds = f"source_rate int, n_source bigint, {FEATURE_COLUMNS}, silence_level float"
+    adds = f"source_rate int, n_source bigint, {PACKED_COLUMNS if packed else FEATURE_COLUMNS}, silence_level float"
     return extend_rows(samples, compute, [source, *parameters], adds, [source])
 
 
+def feature_matrix(features: np.ndarray | bytes) -> np.ndarray:
+    """One sample's features, packed or not, as frames by bands."""
+    return np.frombuffer(features, PACKED_FLOAT).reshape(-1, N_MELS) if isinstance(features, bytes) else features
+
+
+def unpack_features(samples: DataFrame) -> DataFrame:
+    """The samples with their `features` as lists of frames, whether they were packed or not."""
+    if ("features", "binary") not in samples.dtypes:
+        return samples
+    packed, adds = samples.withColumnRenamed("features", "_packed"), "features array<array<float>>"
+    unpacked = extend_rows(packed, lambda value: {"features": feature_matrix(value)}, ["_packed"], adds, ["_packed"])
+    return unpacked.select(samples.columns)
+
+
 def has_sound() -> Column:
     """Whether the struct `audio` holds any samples."""
     return F.coalesce(F.array_size("audio.samples") > 0, F.lit(False))

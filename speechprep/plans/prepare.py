@@ -64,12 +64,17 @@ DOCUMENTED = Recipe(HEAVY, normalize_text=True, validation_share=0.15, stratify_
 
 
 def prepare_training_set(
-    manifest: DataFrame, cache: Cache, tokenizer: Tokenizer, output_dir: str, recipe: Recipe = STANDARD
+    manifest: DataFrame,
+    cache: Cache,
+    tokenizer: Tokenizer,
+    output_dir: str,
+    recipe: Recipe = STANDARD,
+    packed: bool = False,
 ) -> DataFrame:
     """Write the tables `train` and `validation` in place of older ones, and return both as read back.
 
     Both come from one pass over the audio and are committed together. What is skipped is listed in
-    `rejected_transcripts` and `undecodable_audio`.
+    `rejected_transcripts` and `undecodable_audio`. `packed` features suit tables that only Python goes on to read.
     """
     matched = checkpoint(match_cache(manifest, cache, join_segments=recipe.join_segments))
     list_rejects(matched, output_dir)
@@ -83,14 +88,16 @@ def prepare_training_set(
         raise InputError(NO_PAIRS)
     log.info("%(loaded)d samples are loaded: %(train)d for training, %(validation)d for validation", sizes)
 
-    featured = cache.with_features(_plan_samples(samples, tokenizer, recipe), recipe.whole_audio).drop("noise_seed")
+    planned = _plan_samples(samples, tokenizer, recipe)
+    featured = cache.with_features(planned, recipe.whole_audio, packed).drop("noise_seed")
     return write_tables(featured, output_dir, "split", {side: side for side in SIDES}, **SIGNAL_OPTIONS)
 
 
 def read_prepared(spark: SparkSession, prepared_dir: str, side: str) -> DataFrame:
-    """One of the tables of `prepare_training_set`."""
+    """One of the tables of `prepare_training_set`, with its features unpacked."""
     required = ["row_no", "labels", "n_frames", "features", "silence_level"]
-    return read_checked(spark, f"{prepared_dir}/{side}", required, f"the {side} table").withColumn("split", F.lit(side))
+    table = read_checked(spark, f"{prepared_dir}/{side}", required, f"the {side} table")
+    return audio.unpack_features(table).withColumn("split", F.lit(side))
 
 
 def _split_samples(matched: DataFrame, recipe: Recipe) -> DataFrame:

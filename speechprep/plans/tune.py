@@ -38,8 +38,8 @@ BATCHES_AT_ONCE = 32
 def prepare_whole(
     manifest: DataFrame, cache: Cache, tokenizer: Tokenizer, output_dir: str, recipe: Recipe = STANDARD
 ) -> DataFrame:
-    """`prepare_training_set` with every recording heard to its end."""
-    return prepare_training_set(manifest, cache, tokenizer, output_dir, replace(recipe, whole_audio=True))
+    """`prepare_training_set` with every recording heard to its end, and with packed features."""
+    return prepare_training_set(manifest, cache, tokenizer, output_dir, replace(recipe, whole_audio=True), packed=True)
 
 
 def start_or_resume(

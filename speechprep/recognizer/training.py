@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from speechprep.functions.labels import GENERATION_LIMIT, LOSS_MASK
 from speechprep.functions.numbers import total
 from speechprep.functions.signal import N_MELS, SAMPLING_RATE, resample, whole_log_mel
+from speechprep.operators.audio import feature_matrix
 from speechprep.operators.batching import assign_batches
 from speechprep.operators.skew import tasks_for_bytes
 from speechprep.operators.tokenizer import Tokenizer
@@ -53,8 +54,12 @@ def waveform_levels(waveforms: DataFrame) -> DataFrame:
 
 
 def feature_levels(rows: DataFrame) -> DataFrame:
-    """The model's input `levels` in place of stored log-mel `features`."""
-    return extend_rows(rows, lambda frames: {"levels": to_levels(frames)}, ["features"], "levels binary", ["features"])
+    """The model's input `levels` in place of stored log-mel `features`, packed or not."""
+
+    def convert(features):
+        return {"levels": to_levels(feature_matrix(features))}
+
+    return extend_rows(rows, convert, ["features"], "levels binary", ["features"])
 
 
 def can_align() -> Column:

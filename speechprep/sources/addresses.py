@@ -10,18 +10,23 @@ import itertools
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from speechprep.operators.skew import tasks_for_files
 from speechprep.runtime.batches import extend_rows
 from speechprep.runtime.folder import REACHABLE_URI, open_uri
 from speechprep.runtime.lineage import has_row_index, is_plain_scan, steps_after_scan
 from speechprep.runtime.scratch import checkpoint, stage
+from speechprep.runtime.session import parallelism
 
 ADDRESS = ("data_file", "data_row")
 
 VALUES_AT_ONCE = 16
 READ_BUFFER_BYTES = 2**20
 
+# A task decodes a row group from its start. With ever more tasks to a file, that grows with the square of its size.
+RANGES_PER_FILE_OR_CORE = 4
+
 
 def with_addresses(table: DataFrame) -> DataFrame:
     """Add each row's `ADDRESS`. Rows are copied first unless they lie unchanged in Parquet that tasks can open."""
@@ -37,7 +42,8 @@ def in_address_order(rows: DataFrame, spread_by: str) -> DataFrame:
     `spread_by` tells apart the rows with one address, so that a value in great demand is handed out by several tasks.
     """
     rows = rows if is_plain_scan(rows) else checkpoint(rows)
-    n_tasks = tasks_for_files(rows.sparkSession, rows.count())
+    spark, (n_rows, n_files) = rows.sparkSession, rows.agg(F.count("*"), F.count_distinct("data_file")).first()
+    n_tasks = min(tasks_for_files(spark, n_rows), RANGES_PER_FILE_OR_CORE * max(n_files, parallelism(spark)))
     return rows.repartitionByRange(n_tasks, *ADDRESS, spread_by).sortWithinPartitions(*ADDRESS)
 
 

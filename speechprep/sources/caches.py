@@ -27,7 +27,7 @@ class Cache(Protocol):
     def inspect(self, manifest: DataFrame, with_headers: bool = True) -> CachedFiles:
         """At least those files that `manifest` can use."""
 
-    def with_features(self, samples: DataFrame, whole: bool = False) -> DataFrame:
+    def with_features(self, samples: DataFrame, whole: bool = False, packed: bool = False) -> DataFrame:
         """`sample_features` of each sample's `audio_file`, spread evenly however often a file is used."""
 
 
@@ -45,9 +45,9 @@ class FolderCache:
             audio = with_size(names, self.folder).dropna().select("file_name")
         return CachedFiles(audio, read_files(claimed_names(manifest, TRANSCRIPT), self.folder))
 
-    def with_features(self, samples: DataFrame, whole: bool = False) -> DataFrame:
-        n_tasks = tasks_for_files(samples.sparkSession, samples.count())
-        return sample_features(deal_out(samples, "row_no", n_tasks=n_tasks), "audio_file", self.folder.read, whole)
+    def with_features(self, samples: DataFrame, whole: bool = False, packed: bool = False) -> DataFrame:
+        dealt = deal_out(samples, "row_no", n_tasks=tasks_for_files(samples.sparkSession, samples.count()))
+        return sample_features(dealt, "audio_file", self.folder.read, whole, packed)
 
 
 @dataclass(frozen=True)
@@ -67,8 +67,8 @@ class TableCache:
         transcripts = files.where(is_kind(TRANSCRIPT)).select("file_name", "content")
         return CachedFiles(files.where(is_kind(AUDIO)).drop("content"), transcripts)
 
-    def with_features(self, samples: DataFrame, whole: bool = False) -> DataFrame:
+    def with_features(self, samples: DataFrame, whole: bool = False, packed: bool = False) -> DataFrame:
         sounds = with_addresses(self.files).where(is_kind(AUDIO))["file_name", *ADDRESS].toDF("audio_file", *ADDRESS)
         located = in_address_order(salted_join(samples, sounds, ["audio_file"], ["row_no"]), "row_no")
         addressed, cursor = located.withColumn("audio_file", F.struct(*ADDRESS)).drop(*ADDRESS), ColumnCursor("content")
-        return sample_features(addressed, "audio_file", lambda address: cursor.value(*address.values()), whole)
+        return sample_features(addressed, "audio_file", lambda address: cursor.value(*address.values()), whole, packed)

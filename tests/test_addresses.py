@@ -4,8 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from speechprep.operators import skew
 from speechprep.runtime.folder import Folder
-from speechprep.sources.addresses import ColumnCursor
+from speechprep.sources.addresses import ColumnCursor, in_address_order
 from speechprep.sources.stores import TableStore
 from speechprep.streaming.downloads import Downloader
 from tests.helpers import arrow_table, contents_of, frame, plan_of
@@ -58,6 +59,12 @@ def test_an_object_in_great_demand_is_handed_out_by_several_tasks_without_a_shuf
     assert rows.task.value_counts().max() < 450
 
 
+def test_more_rows_in_the_same_files_do_not_make_more_tasks_decode_them(store, monkeypatch):
+    monkeypatch.setattr(skew, "FILES_PER_TASK", 2)
+    for rows in (store.index.where("data_row < 25"), store.index):
+        assert in_address_order(rows, "url").rdd.getNumPartitions() == 16
+
+
 def test_computed_objects_are_served_as_computed(spark, store):
     changed = TableStore(store.objects.withColumn("content", F.substring("content", 8, 3)))
     assert changed.fetch(frame(spark, [("a", 0, "gs://b/123")], REQUESTS)).first().content == b"123"

@@ -61,6 +61,16 @@ def test_an_alignment_does_not_depend_on_what_is_aligned_beside_it(model, uttera
     assert [each.tolist() for each in align_batch(model, batch)] == [model.align(*each).tolist() for each in batch]
 
 
+def test_a_stretch_is_swept_again_only_if_its_choices_are_too_many_to_keep(model, utterances, monkeypatch):
+    (levels, text), swept, scores = utterances[1], [], search.Recognizer.scores
+    monkeypatch.setattr(search.Recognizer, "scores", lambda *given: swept.append(given[2]) or scores(*given))
+    targets, firsts = model.align(levels, text), list(range(0, len(levels) // N_INPUTS, STRETCH_FRAMES))
+    assert swept == firsts and len(firsts) > 2
+    monkeypatch.setattr(search, "MAX_KEPT_CHOICES", 0)
+    assert np.array_equal(model.align(levels, text), targets)
+    assert swept == [*firsts, *firsts, *reversed(firsts[:-1])]
+
+
 def test_samples_are_aligned_together(spark, model, monkeypatch):
     samples = examples(spark, 60).coalesce(1)
     alone = {row["row_no"]: model.align(row["levels"], row["text"]) for row in rows_of(samples)}

@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from speechprep.errors import InputError
-from speechprep.plans import recognize, tune
+from speechprep.plans import prepare, recognize, tune
 from speechprep.queries import models as queries
 from speechprep.queries.samples_sql import SPLIT_COUNTS
 from speechprep.recognizer import updates
 from speechprep.recognizer.adapters import ACCUMULATED, Adapter, Optimizer, Tuning, batch_loss
 from speechprep.recognizer.model import inputs_of
 from speechprep.recognizer.runs import Run
+from speechprep.recognizer.training import feature_levels
 from speechprep.recognizer.updates import align_samples, fine_tune, schedule
 from speechprep.runtime.folder import Folder, draft_name
 from speechprep.runtime.scratch import stage
@@ -111,6 +112,22 @@ def test_a_stretch_reads_only_its_own_samples(spark):
     assert [spark.read.parquet(*uses.inputFiles()).count() for _, uses in stretches] == [20 * 32] * 2
 
 
+def test_features_for_tuning_are_packed_without_loss(spark, tokenizer, tmp_path):
+    files = {f"{n}.wav": wav(spoken(text)) for n, text in enumerate(texts(4, seed=1))}
+    files |= {f"{n}_trans.json": b'["ac"]' for n in range(4)}
+    manifest = frame(spark, [(n, str(n)) for n in range(4)], "manifest")
+    corpus = manifest, FolderCache(Folder.at(spark, fill(tmp_path / "cache", files))), tokenizer
+    packed = tune.prepare_whole(*corpus, f"{tmp_path}/packed")
+    lists = prepare.prepare_training_set(*corpus, f"{tmp_path}/lists", prepare.Recipe(whole_audio=True))
+    assert ("features", "binary") in packed.dtypes
+    assert by_key(feature_levels(packed), "row_no") == by_key(feature_levels(lists), "row_no")
+    for side in prepare.SIDES:
+        unpacked, plain = (prepare.read_prepared(spark, f"{tmp_path}/{name}", side) for name in ("packed", "lists"))
+        assert unpacked.dtypes == plain.dtypes
+        assert by_key(unpacked, "row_no") == by_key(plain, "row_no")
+    assert prepare.write_feature_batches(spark, f"{tmp_path}/packed", tokenizer, f"{tmp_path}/batches").count() == 4
+
+
 def test_a_trained_adapter_is_saved_with_its_log(spark, model, prepared, tokenizer, tmp_path):
     with pytest.raises(InputError, match="at least one training sample"):
         tune.train_adapter(model, prepared.where("split != 'train'"), tokenizer, str(tmp_path), EXACT)
