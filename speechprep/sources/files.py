@@ -16,6 +16,8 @@ from speechprep.runtime.folder import Folder
 from speechprep.sources.addresses import ADDRESS, ColumnCursor
 from speechprep.sources.listing import list_files
 
+CHECKSUM_BLOCK_BYTES = 4 * 2**20
+
 
 def with_size(names: DataFrame, folder: Folder) -> DataFrame:
     """Add `n_bytes` to each `file_name`, null if the folder lacks it, without listing the folder."""
@@ -29,10 +31,14 @@ def with_checksum(names: DataFrame, folder: Folder) -> DataFrame:
         if (n_bytes := folder.size(name)) is None:
             return {}
         try:
-            content = folder.read(name)
+            with folder.open(name) as source:
+                digest, n_read, size = hashlib.sha256(), 0, source.size()
+                while block := source.read(min(CHECKSUM_BLOCK_BYTES, size - n_read)):
+                    digest.update(block)
+                    n_read += len(block)
         except PermissionError:
             return {"n_bytes": n_bytes}
-        return {"n_bytes": len(content), "sha256": hashlib.sha256(content).hexdigest()}
+        return {"n_bytes": n_read, "sha256": digest.hexdigest()}
 
     return extend_rows(names, measure, ["file_name"], "n_bytes bigint, sha256 string")
 

@@ -1,5 +1,8 @@
 """Audio and features move in small portions, also in a session with Spark's own settings. All sound is made up."""
 
+import hashlib
+import io
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,10 +17,12 @@ from speechprep.queries.streams import stream_download
 from speechprep.recognizer.adapters import Tuning
 from speechprep.recognizer.runs import Run
 from speechprep.runtime import batches
+from speechprep.runtime.folder import Folder
 from speechprep.sources import caches
+from speechprep.sources.files import with_checksum
 from speechprep.sources.sheets import read_manifest
 from speechprep.sources.snapshot import Snapshot
-from tests.helpers import SMALL_VOCAB, arrow_table, by_key, files_frame, tone, wav
+from tests.helpers import SMALL_VOCAB, arrow_table, by_key, files_frame, fill, frame, tone, wav
 from tests.odd_corpus import write_corpus
 
 N_FILES = 64
@@ -177,3 +182,27 @@ def test_a_stream_copies_a_few_objects_at_a_time(plain, tmp_path):
     objects = [("b", str(n), RECORDING * 2) for n in range(N_FILES)]
     pq.write_table(arrow_table(objects, "bucket_objects"), f"{folder}/bucket_objects.parquet")
     assert stream_download(plain, folder).select("n_bytes").collect() == [(2 * len(RECORDING),)] * N_FILES
+
+
+def test_a_stream_passes_no_object_through_spark(plain, tmp_path, monkeypatch):
+    refuse_bytes_from_python(monkeypatch)
+    added = stream_download(plain, large_corpus(tmp_path, None))
+    assert added["n_bytes", "sha256"].collect() == [(len(RECORDING), hashlib.sha256(RECORDING).hexdigest())] * N_FILES
+
+
+def test_a_long_recording_is_hashed_block_by_block(spark, tmp_path):
+    class SmallReads(io.FileIO):
+        def read(self, n_bytes=-1):
+            if len(block := super().read(n_bytes)) > 6e6:
+                raise MemoryError(f"a read of {len(block)} bytes")
+            return block
+
+    class WatchedFolder(Folder):
+        def open(self, name):
+            return pa.PythonFile(SmallReads(f"{self.root}/{name}"), "r")
+
+    contents = {"empty": b"", "short": RECORDING, "two blocks": bytes(8 * 2**20), "long": RECORDING * 20}
+    names = frame(spark, [(name,) for name in contents], "file_name string")
+    assert sorted(with_checksum(names, WatchedFolder.at(spark, fill(tmp_path, contents))).collect()) == sorted(
+        (name, len(content), hashlib.sha256(content).hexdigest()) for name, content in contents.items()
+    )
