@@ -8,6 +8,7 @@ is asked for and not the table's size, and the values are never shuffled.
 import bisect
 import itertools
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ ADDRESS = ("data_file", "data_row")
 VALUES_AT_ONCE = 16
 READ_BUFFER_BYTES = 2**20
 
+# Arrow keeps the buffers that it frees. Left alone, they come to twice what a worker needs for the page it is reading.
+RELEASE_AFTER_BYTES = 4 * 2**20
+
 # A task decodes a row group from its start. With ever more tasks to a file, that grows with the square of its size.
 RANGES_PER_FILE_OR_CORE = 4
 
@@ -66,6 +70,9 @@ class ColumnCursor:
             self._enter_group(bisect.bisect_right(self._group_starts, row) - 1)
         while row >= self._first + len(self._held):
             self._first, self._held = self._first + len(self._held), next(self._batches)[self.column]
+            self._decoded_bytes += self._held.nbytes
+            if self._decoded_bytes >= RELEASE_AFTER_BYTES:
+                self._release()
         return self._held[row - self._first].as_py()
 
     def _open(self, uri: str) -> None:
@@ -77,3 +84,8 @@ class ColumnCursor:
     def _enter_group(self, group: int) -> None:
         self._batches = self._file.iter_batches(VALUES_AT_ONCE, [group], [self.column], use_threads=False)
         (self._first, self._group_end), self._held = self._group_starts[group : group + 2], ()
+        self._release()
+
+    def _release(self) -> None:
+        pa.default_memory_pool().release_unused()
+        self._decoded_bytes = 0

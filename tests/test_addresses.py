@@ -1,5 +1,8 @@
 """A store that is kept as a table opens only what holds the objects that are asked for."""
 
+from types import SimpleNamespace
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +52,23 @@ def test_a_cursor_skips_row_groups_and_decodes_none_twice(data_files, monkeypatc
     assert cursor.value(data_files[1].as_uri(), 81) == b"object 181"
 
 
+def test_a_cursor_hands_back_freed_memory_as_it_goes(spark, tmp_path, monkeypatch):
+    rows, path = [("b", str(n), b"%04d" % n * 25_000) for n in range(640)], tmp_path / "objects.parquet"
+    pq.write_table(arrow_table(rows, "bucket_objects"), path, row_group_size=320)
+    before, in_use, cursor = pa.total_allocated_bytes(), [], ColumnCursor("content")
+    pool = SimpleNamespace(release_unused=lambda: in_use.append(pa.total_allocated_bytes() - before))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+
+    # The last row of a group lies behind 32 MB that are decoded and dropped.
+    assert cursor.value(path.as_uri(), 319) == rows[319][2]
+    assert len(in_use) >= 6
+
+    # That group's pages are handed back before those of the next are read.
+    in_use.clear()
+    assert cursor.value(path.as_uri(), 320) == rows[320][2]
+    assert in_use[0] < 1e6
+
+
 def test_an_object_in_great_demand_is_handed_out_by_several_tasks_without_a_shuffle(spark, store):
     wanted = {f"{n}.wav": 7 if n % 4 else n // 4 for n in range(1200)}
     fetched = store.fetch(frame(spark, [(name, 0, f"gs://b/{n}") for name, n in wanted.items()], REQUESTS))
